@@ -1,43 +1,108 @@
-"""How much of each sample is measured, imputable or out of reach. The input is ``Cohort.gaps``."""
+"""How much of each sample is measured, imputable or out of reach.
+
+Gaps that cannot be filled are counted without being listed: the catalogue's sites are numbered
+once, and the number of sites between two positions is then a subtraction.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.columns import SAMPLE
-from methylmend.functions.estimates import interpolated_methylation, within_reach
-
-
-def yield_per_chromosome(gaps: DataFrame, reach: int) -> DataFrame:
-    """Per sample and chromosome: what was trusted, what is imputed, and why the rest is not."""
-    trusted = F.col("methylation").isNotNull()
-    enclosed = ~trusted & F.col("b_dist").isNotNull() & F.col("f_dist").isNotNull()
-    imputed = enclosed & within_reach(reach)
-    return gaps.groupBy(SAMPLE, "chr").agg(
-        F.count("*").alias("n_eligible"),
-        F.count_if(trusted).alias("n_trusted"),
-        F.count_if(imputed).alias("n_imputed"),
-        F.count_if(enclosed & ~imputed).alias("n_too_far"),
-        F.count_if(~trusted & ~enclosed).alias("n_no_neighbour"),
-        (F.count_if(trusted | imputed) / F.count("*")).alias("filled_share"),
-        F.avg("methylation").alias("mean_trusted"),
-        F.avg(F.when(imputed, interpolated_methylation())).alias("mean_imputed"),
-    )
+from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
+from methylmend.operators.alignment import for_every_sample
+from methylmend.operators.joins import join_sites
+from methylmend.operators.neighbours import GENOME
+from methylmend.operators.numbering import number_rows
+from methylmend.operators.series import Series, grid_points_on, nearest_anchors, with_shared_reach
 
 
-def runs_of_gaps(gaps: DataFrame, reach: int) -> DataFrame:
-    """Unbroken stretches of gaps. The gaps of one stretch are those with the same neighbours."""
-    return (
-        gaps.where(F.col("methylation").isNull())
-        .groupBy(SAMPLE, "chr", "b_start", "f_start")
+def yield_per_chromosome(values: DataFrame, sites: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per sample and chromosome: what is trusted, what is imputed, and why the rest is neither."""
+    numbered = number_rows(sites.select(*SITE), SITE, "site_no")
+    imputed, value = F.col("imputed"), F.col("methylation")
+    trusted_at = F.when(~imputed, F.col("start_pos"))
+    filled = (
+        values.groupBy(SAMPLE, "chr")
         .agg(
-            F.min("start_pos").alias("first_pos"),
-            F.max("start_pos").alias("last_pos"),
-            F.count("*").alias("n_sites"),
-            F.count_if(within_reach(reach)).alias("n_imputable"),
+            F.count_if(~imputed).alias("n_trusted"),
+            F.count(F.when(imputed, value)).alias("n_imputed"),
+            F.avg(F.when(~imputed, value)).alias("mean_trusted"),
+            F.avg(F.when(imputed, value)).alias("mean_imputed"),
+            F.min(trusted_at).alias("from_pos"),
+            F.max(trusted_at).alias("to_pos"),
+        )
+        .join(numbered.toDF("chr", "from_pos", "from_no"), ["from_pos", "chr"], "left")
+        .join(numbered.toDF("chr", "to_pos", "to_no"), ["to_pos", "chr"], "left")
+        .withColumn("n_enclosed", F.col("to_no") - F.col("from_no") + 1)
+    )
+    n_eligible, n_enclosed = F.col("last_no") - F.col("first_no") + 1, F.col("n_enclosed")
+    n_filled = F.col("n_trusted") + F.col("n_imputed")
+    return (
+        _chromosomes(numbered, samples)
+        .join(filled, [SAMPLE, "chr"], "left")
+        .fillna(0, ["n_trusted", "n_imputed", "n_enclosed"])
+        .select(
+            SAMPLE,
+            "chr",
+            n_eligible.alias("n_eligible"),
+            "n_trusted",
+            "n_imputed",
+            (n_enclosed - n_filled).alias("n_too_far"),
+            (n_eligible - n_enclosed).alias("n_no_neighbour"),
+            (n_filled / n_eligible).alias("filled_share"),
+            "mean_trusted",
+            "mean_imputed",
+        )
+    )
+
+
+def runs_of_gaps(trusted: DataFrame, sites: DataFrame, samples: DataFrame, reach: int) -> DataFrame:
+    """Unbroken stretches of gaps, and how many sites of each are within ``reach`` of both ends.
+
+    A run lies between two consecutive *stops*: trusted sites, or marks beyond a chromosome's ends.
+    """
+    numbered = number_rows(sites.select(*SITE), SITE, "site_no")
+    beyond_ends = F.explode(F.array(F.col("first_no") - 1, F.col("last_no") + 1)).alias("site_no")
+    stops = join_sites(trusted.select(*SAMPLE_SITE), numbered, "inner", SITE).unionByName(
+        _chromosomes(numbered, samples).select(SAMPLE, "chr", beyond_ends), allowMissingColumns=True
+    )
+    by_number = Series(GENOME.keys, "site_no", tile_bits=14)
+    n_sites = F.col("after.position") - F.col("site_no") - 1
+    runs = (
+        nearest_anchors(stops, by_number, F.struct("start_pos"), include_self=False)
+        .where(n_sites > 0)
+        .select(
+            SAMPLE,
+            "chr",
+            (F.col("site_no") + 1).alias("first_no"),
+            (F.col("after.position") - 1).alias("last_no"),
+            n_sites.alias("n_sites"),
+            F.col("start_pos").alias("b_start"),
+            F.col("after.value.start_pos").alias("f_start"),
         )
+    )
+    spans = with_shared_reach(runs.dropna(), F.col("b_start"), F.col("f_start"), reach)
+    imputable = (
+        grid_points_on(spans, sites.select(*SITE), GENOME, reach)
+        .groupBy("first_no", SAMPLE)
+        .agg(F.count("*").alias("n_imputable"))
+    )
+    positions = numbered.drop("chr")
+    return (
+        runs.join(positions.toDF("last_pos", "last_no"), "last_no")
+        .join(positions.toDF("first_pos", "first_no"), "first_no")
+        .join(imputable, ["first_no", SAMPLE], "left")
+        .fillna({"n_imputable": 0})
         .select(
             SAMPLE, "chr", "first_pos", "last_pos", "n_sites", "b_start", "f_start", "n_imputable"
         )
     )
+
+
+def _chromosomes(numbered: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per sample and chromosome, the numbers of the first and the last site."""
+    bounds = numbered.groupBy("chr").agg(
+        F.min("site_no").alias("first_no"), F.max("site_no").alias("last_no")
+    )
+    return for_every_sample(bounds, samples, key=["chr"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from methylmend.analysis.sites import site_matrix
 from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
 from methylmend.functions.statistics import NOISE, mean_difference, pearson
+from methylmend.operators.joins import join_sites
 from methylmend.operators.numbering import number_samples
 from methylmend.operators.pairwise import sums_between_tracks
 from methylmend.runtime.scratch import materialise
@@ -54,10 +55,9 @@ def choose_donors(correlations: DataFrame, n_donors: int = 3) -> DataFrame:
 
 def borrow_from_donors(trusted: DataFrame, result: DataFrame, donors: DataFrame) -> DataFrame:
     """For the sites that a sample's ``result`` lacks, the mean of its donors' trusted values."""
+    lent = trusted.select(F.col(SAMPLE).alias("donor"), *SITE, "methylation")
     return (
-        trusted.select(F.col(SAMPLE).alias("donor"), *SITE, "methylation")
-        .join(broadcast_if_small(donors), "donor")
-        .join(result.select(*SAMPLE_SITE), SAMPLE_SITE, "left_anti")
+        join_sites(lent.join(broadcast_if_small(donors), "donor"), result, "left_anti")
         .groupBy(*SAMPLE_SITE)
         .agg(F.avg("methylation").alias("methylation"), F.count("*").alias("n_donors"))
     )

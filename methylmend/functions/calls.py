@@ -27,14 +27,14 @@ def is_valid_call() -> Column:
     Coverage and percentage may be unknown. NaN fails the range test, since Spark orders it
     above every number.
     """
-    start = F.col("start_pos")
-    placed = (
-        F.col("chr").isNotNull() & (start >= 0) & (F.col("end_pos") == F.try_add(start, F.lit(1)))
-    )
+    start, end = F.col("start_pos"), F.col("end_pos")
+    coverage, percent = F.col("coverage"), F.col("percent_methylated")
     return (
-        F.coalesce(placed, F.lit(False))
-        & F.coalesce(F.col("coverage") >= 0, F.lit(True))
-        & F.coalesce(F.col("percent_methylated").between(0, 100), F.lit(True))
+        F.col("chr").isNotNull()
+        & (start.isNotNull() & (start >= 0))
+        & (end.isNotNull() & end.eqNullSafe(F.try_add(start, F.lit(1))))
+        & (coverage.isNull() | (coverage >= 0))
+        & (percent.isNull() | percent.between(0, 100))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
 from methylmend.functions.estimates import clip_percent
 from methylmend.operators.alignment import for_every_sample
+from methylmend.operators.joins import join_sites
 from methylmend.operators.numbering import number_rows, number_samples
 from methylmend.options import SearchOptions
 from methylmend.runtime.scratch import materialise
@@ -27,8 +28,7 @@ def complete_matrix(trusted: DataFrame, samples: DataFrame, holdout_every: int =
         *SAMPLE_SITE, "sample_no", role, "methylation"
     )
     return (
-        estimate_cells(cells.where(F.col("cell_role") == "train"))
-        .join(cells, SAMPLE_SITE, "left")
+        join_sites(estimate_cells(cells.where(F.col("cell_role") == "train")), cells, "left")
         .fillna({"cell_role": "gap"})
         .select(*SAMPLE_SITE, "cell_role", "methylation", "estimate")
     )

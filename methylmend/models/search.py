@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from methylmend.columns import FEATURES, LABEL, SAMPLE, SAMPLE_SITE
-from methylmend.functions.statistics import mean_absolute, root_mean_square
 from methylmend.models.cells import FILLED_FEATURES, GRID_SHAPE, model_inputs
 from methylmend.models.linear import ALL_FOLDS, fit_without_each_fold, linear_prediction
 from methylmend.models.trees import CANDIDATES, RECIPES, grow
 from methylmend.options import SearchOptions
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, spread
+from methylmend.runtime.sizing import broadcast_if_small, evaluate, spread
 
 STACKED = ["linear_pred", "forest_pred", "boosted_pred"]
 
@@ -67,7 +66,7 @@ class ModelSearch:
             for n in range(_FOLD_DRAWS)
         ]
         n_complete = F.count(F.col("b_dist") + F.col("f_dist"))
-        return materialise(
+        return evaluate(
             self.stored_training.groupBy(self.key).agg(
                 F.count("*").alias("n_train"),
                 n_complete.alias("n_complete"),
@@ -92,24 +91,9 @@ class ModelSearch:
         ``fit_seconds`` is a tree model's time over all folds. The linear models and the
         ensembles are each fitted in one job for the whole cohort, and show that job's time.
         """
-        predictions = F.concat(
-            F.array("ensemble_pred", "linear_pred"), F.slice("tree_preds", 1, F.col("n_finished"))
-        )
-        error = F.col("prediction") - F.col(LABEL)
-        log_error = F.log((F.greatest("prediction", F.lit(0.0)) + 1) / (F.col(LABEL) + 1))
-        errors = (
-            self._held_out.select(
-                self.key, LABEL, F.posexplode(predictions).alias("index", "prediction")
-            )
-            .where(F.col("prediction").isNotNull())
-            .groupBy(self.key, (F.col("index") + _ENSEMBLE).alias("model_no"))
-            .agg(
-                F.count("*").alias("n_train"),
-                mean_absolute(error).alias("mae"),
-                F.avg(error * error).alias("mse"),
-                root_mean_square(log_error).alias("rmsle"),
-            )
-        )
+        n_trees = min(len(CANDIDATES), self.options.max_models - 1)
+        trees = [F.get("tree_preds", number) for number in range(n_trees)]
+        errors = _errors(self._held_out, self.key, [*map(F.col, ["ensemble_pred", "linear_pred"]), *trees])
         model_no = F.col("model_no")
         seconds = (
             F.when(model_no == _LINEAR, self._linear.seconds)
@@ -117,8 +101,10 @@ class ModelSearch:
             .otherwise(F.get("tree_seconds", model_no))
         )
         by_error = Window.partitionBy(self.key).orderBy("mae", "model_id")
-        return materialise(
-            errors.join(self._members, self.key)
+        return evaluate(
+            errors.withColumn("model_no", F.col("index") + _ENSEMBLE)
+            .join(self._members, self.key)
+            .where(F.col("mae").isNotNull() & (model_no < F.col("n_finished")))
             .withColumn("model_id", _lookup(_MODEL_IDS, model_no))
             .select(
                 self.key,
@@ -152,7 +138,7 @@ class ModelSearch:
             )
             .otherwise(_blend(F.lit(0.0), F.lit(0.0), [own_no], [F.lit(1.0)]))
         )
-        chosen = materialise(
+        chosen = evaluate(
             self.leaderboard.where(F.col("model_rank") == 1)
             .join(self._members, key)
             .join(self._linear.weights, key)
@@ -170,7 +156,8 @@ class ModelSearch:
                 f"{key} string, cell_effects array<double>",
             )
         )
-        return materialise(chosen.drop("tree_nos", "tree_shares").join(effects, key, "left"))
+        models = chosen.drop("tree_nos", "tree_shares").join(effects.hint("merge"), key, "left")
+        return materialise(models)
 
     def _fold(self, draw: Column) -> Column:
         shuffled = F.xxhash64(*SAMPLE_SITE, F.lit(self.options.seed))
@@ -219,9 +206,10 @@ class ModelSearch:
         per_fold = self._tree_scores.where(F.col("trials").isNotNull()).withColumn(
             "n_finished", F.min(F.size("trials")).over(Window.partitionBy(key))
         )
-        finished = F.posexplode_outer(F.slice("trials", 1, F.col("n_finished")))
+        finished = F.explode_outer(F.slice(F.lit(list(range(len(CANDIDATES)))), 1, "n_finished"))
         per_model = (
-            per_fold.select(key, finished.alias("model_no", "trial"))
+            per_fold.withColumn("model_no", finished)
+            .withColumn("trial", F.get("trials", "model_no"))
             .groupBy(key, "model_no")
             .agg(F.sum("trial.squared_error").alias("error"), F.sum("trial.seconds").alias("secs"))
         )
@@ -286,6 +274,27 @@ class _TimedFit:
         return cls(broadcast_if_small(fits), time.monotonic() - started)
 
 
+def _errors(rows: DataFrame, key: str, predictions: list[Column]) -> DataFrame:
+    """Per ``key`` and ``index`` into ``predictions``: the measures of error, in one aggregation."""
+    named = rows.select(key, LABEL, *[p.alias(f"p{i}") for i, p in enumerate(predictions)])
+    measures = [
+        F.expr(
+            f"""named_struct(
+                'mae', sum(abs(p{i} - {LABEL})) / count(*),
+                'mse', sum(pow(p{i} - {LABEL}, 2)) / count(*),
+                'rmsle', sqrt(sum(pow(ln((greatest(p{i}, 0) + 1) / ({LABEL} + 1)), 2)) / count(*))
+            )"""
+        )
+        for i in range(len(predictions))
+    ]
+    return (
+        named.groupBy(key)
+        .agg(F.count("*").alias("n_train"), F.array(*measures).alias("measures"))
+        .select(key, "n_train", F.posexplode("measures").alias("index", "measure"))
+        .select(key, "n_train", "index", "measure.*")
+    )
+
+
 def _lookup(values: list[str], model_no: Column) -> Column:
     return F.lit(values)[model_no - _ENSEMBLE]
 

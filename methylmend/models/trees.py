@@ -6,7 +6,7 @@ Every function takes ``cells`` (their numbers), ``count`` (training rows per cel
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,7 @@ class Recipe:
     family: str
     depth: int
     min_leaf_rows: int
-    sizes: tuple[int, ...]
+    sizes: Sequence[int]
     learning_rate: float = 1.0
 
 
@@ -36,13 +36,10 @@ class Candidate:
 
 
 RECIPES = [
-    Recipe("forest", depth=5, min_leaf_rows=5, sizes=(8, 16)),
-    Recipe("boosted", depth=3, min_leaf_rows=10, sizes=(15, 30, 45), learning_rate=0.25),
-    Recipe("boosted", depth=2, min_leaf_rows=5, sizes=(15, 30, 45, 60), learning_rate=0.3),
-    Recipe("forest", depth=7, min_leaf_rows=20, sizes=(8, 16)),
-    Recipe("boosted", depth=4, min_leaf_rows=20, sizes=(15, 30, 45), learning_rate=0.2),
-    Recipe("forest", depth=9, min_leaf_rows=50, sizes=(8, 16)),
-    Recipe("boosted", depth=5, min_leaf_rows=50, sizes=(15, 30, 45), learning_rate=0.15),
+    Recipe("forest", depth=7, min_leaf_rows=20, sizes=range(8, 21, 4)),
+    Recipe("boosted", depth=5, min_leaf_rows=30, sizes=range(10, 36, 5), learning_rate=0.25),
+    Recipe("boosted", depth=3, min_leaf_rows=5, sizes=range(10, 36, 5), learning_rate=0.3),
+    Recipe("forest", depth=4, min_leaf_rows=3, sizes=range(8, 17, 4)),
 ]
 
 # The order of the search: every recipe at its smallest size first, so that a short budget still

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
 from methylmend.operators.coverage import UNMEASURED
+from methylmend.operators.joins import join_sites
 from methylmend.runtime.sizing import sized_lookup, spread
 
 SEX_CHROMOSOMES = ("X", "Y")
@@ -31,7 +32,7 @@ def drop_chromosomes(sites: DataFrame, names: Sequence[str] = SEX_CHROMOSOMES) -
 
 def exclude_blacklist(sites: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Leave out the rows at exactly the blacklisted positions."""
-    return sites.join(blacklist.select(*SITE), SITE, "left_anti").select(*sites.columns)
+    return join_sites(sites, blacklist.select(*SITE).distinct(), "left_anti", SITE)
 
 
 def eligible_sites(
@@ -41,41 +42,36 @@ def eligible_sites(
 ) -> DataFrame:
     """The sites that may appear in a result and serve as neighbours."""
     sites = distinct_sites(drop_chromosomes(catalogue, excluded_chromosomes))
-    if blacklist is None:
-        return sites
-    return exclude_blacklist(sites, blacklist.select(*SITE).distinct())
+    return sites if blacklist is None else exclude_blacklist(sites, blacklist)
 
 
 def mark_eligible(measurements: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``eligible``, and the catalogue's ``end_pos`` where it is true."""
     listed = sites.select(*SITE, "end_pos", F.lit(True).alias("eligible"))
-    return measurements.join(listed, SITE, "left").select(
-        *measurements.columns, "end_pos", F.col("eligible").isNotNull().alias("eligible")
-    )
+    return join_sites(measurements, listed, "left", SITE).fillna({"eligible": False})
 
 
-def for_every_sample(sites: DataFrame, samples: DataFrame) -> DataFrame:
-    """One row per site and sample, for the results that are defined to be that dense.
+def for_every_sample(
+    rows: DataFrame, samples: DataFrame, key: Sequence[str] = tuple(SITE)
+) -> DataFrame:
+    """Each of ``rows`` for each of ``samples``, for the results that are defined to be that dense.
 
-    The sites are spread over the cluster first and then copied once per *slot*; each sample
+    The rows are spread over the cluster by ``key`` and copied once per *slot*; each sample
     hashes to one slot and is attached by an equi-join. So the work is that of writing the
     output, and it is even whether there are ten samples or a million.
     """
     lookup, n_samples = sized_lookup(samples)
     n_slots = max(n_samples, 1)
     return (
-        spread(sites, *SITE)
+        spread(rows, *key)
         .withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(n_slots - 1))))
         .join(lookup.withColumn("_slot", F.pmod(F.hash(SAMPLE), F.lit(n_slots))), "_slot")
-        .select(*samples.columns, *sites.columns)
+        .select(*samples.columns, *rows.columns)
     )
 
 
 def join_catalogue(measured: DataFrame, sites: DataFrame, samples: DataFrame) -> DataFrame:
     """One row per sample and site, with the measurement and its status where there is one."""
     values = measured.select(*SAMPLE_SITE, "strand", "methylation", "total_coverage", "status")
-    return (
-        for_every_sample(sites.select(*SITE, "end_pos"), samples.select(SAMPLE).distinct())
-        .join(values, SAMPLE_SITE, "left")
-        .fillna({"status": UNMEASURED})
-    )
+    grid = for_every_sample(sites.select(*SITE, "end_pos"), samples)
+    return join_sites(grid, values, "left").fillna({"status": UNMEASURED})

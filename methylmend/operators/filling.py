@@ -17,6 +17,7 @@ from methylmend.functions.estimates import (
     sample_label,
 )
 from methylmend.operators.coverage import is_trusted, mask_untrusted
+from methylmend.operators.joins import join_sites
 from methylmend.operators.neighbours import reachable_gaps
 from methylmend.operators.series import Series, bridges
 
@@ -42,7 +43,7 @@ def interpolate_within(measured: DataFrame, sites: DataFrame, reach: int) -> Dat
     """
     trusted = measured.where(is_trusted())
     distrusted = measured.where(~is_trusted()).select(*SAMPLE_SITE, "strand", "total_coverage")
-    gaps = reachable_gaps(trusted, sites, reach).join(distrusted, SAMPLE_SITE, "left")
+    gaps = join_sites(reachable_gaps(trusted, sites, reach), distrusted, "left")
     return as_result(trusted, F.col("methylation"), F.lit(False)).unionByName(
         as_result(gaps, interpolated_methylation(), F.lit(True))
     )
@@ -60,7 +61,7 @@ def values_within(trusted: DataFrame, sites: DataFrame, reach: int) -> DataFrame
 def merge_predictions(aligned: DataFrame, predictions: DataFrame) -> DataFrame:
     """Mask the untrusted values and add ``prediction``, null for sites that were not scored."""
     predicted = predictions.select(*SAMPLE_SITE, "prediction")
-    return mask_untrusted(aligned).join(predicted, SAMPLE_SITE, "left")
+    return join_sites(mask_untrusted(aligned), predicted, "left")
 
 
 def fill_prediction(merged: DataFrame) -> DataFrame:

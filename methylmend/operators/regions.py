@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
-from methylmend.operators.neighbours import GENOME
+from methylmend.operators.neighbours import CHROMOSOMES, GENOME
 from methylmend.operators.series import Series, running_max, running_sum
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import broadcast_if_small, spread
 
-CHROMOSOMES = Series(keys=("chr",), position="start_pos")
-
 
 def proper_regions(regions: DataFrame) -> DataFrame:
     """The regions that can hold a site. Starts are inclusive and ends exclusive."""

@@ -9,6 +9,7 @@ from methylmend.columns import CALL_COLUMNS, CALL_KEY, SAMPLE_SITE, SITE
 from methylmend.functions.estimates import interpolated_methylation
 from methylmend.functions.statistics import NOISE
 from methylmend.operators.alignment import placed
+from methylmend.operators.joins import join_sites
 from methylmend.operators.neighbours import with_neighbours
 
 
@@ -39,7 +40,7 @@ def apply_revisions(calls: DataFrame, revisions: DataFrame) -> DataFrame:
     """Replace, add and withdraw calls. ``revision_id`` is null for an untouched call."""
     deciding = deciding_revisions(revisions)
     revised = deciding.where(~F.col("withdrawn")).select(*CALL_COLUMNS, "revision_id")
-    untouched = calls.join(deciding.select(*CALL_KEY), CALL_KEY, "left_anti")
+    untouched = join_sites(calls, deciding.select(*CALL_KEY), "left_anti", CALL_KEY)
     return revised.unionByName(untouched, allowMissingColumns=True)
 
 
@@ -54,9 +55,9 @@ def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "delete")
         .when(~same, "update")
     )
+    sides = old.select(*SAMPLE_SITE, row.alias("old")), new.select(*SAMPLE_SITE, row.alias("new"))
     return (
-        old.select(*SAMPLE_SITE, row.alias("old"))
-        .join(new.select(*SAMPLE_SITE, row.alias("new")), SAMPLE_SITE, "full")
+        join_sites(*sides, "full")
         .where(change_type.isNotNull())
         .select(
             *SAMPLE_SITE,
@@ -121,7 +122,7 @@ def apply_blacklist_changes(result: DataFrame, changes: DataFrame) -> DataFrame:
     """Give the updated rows their new value and drop the other changed rows."""
     new_value = F.col("new_methylation")
     return (
-        result.join(changes, SAMPLE_SITE, "left")
+        join_sites(result, changes, "left")
         .where(F.col("change_type").isNull() | new_value.isNotNull())
         .withColumn("methylation", F.coalesce(new_value, "methylation"))
         .select(*result.columns)

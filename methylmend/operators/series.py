@@ -168,32 +168,35 @@ def running_max(rows: DataFrame, series: Series, values: Mapping[str, Column]) -
 def bridges(anchors: DataFrame, series: Series, value: Column, reach: int) -> DataFrame:
     """The stretches that can be interpolated, found from the anchors alone.
 
-    One row per pair of consecutive anchors, ``before`` and ``after``, with the range ``first``
-    to ``last`` of the positions between them that are within ``reach`` of both. Pairs without
-    such a position are left out. A range is never longer than ``reach``.
+    One row per pair of consecutive anchors, ``before`` and ``after``, ``with_shared_reach``.
     """
-    own, following = F.col(series.position), F.col("after.position")
+    own = F.col(series.position)
     known = anchors.where(value.isNotNull()).select(*series.keys, own, value.alias("_value"))
-    paired = nearest_anchors(known, series, F.col("_value"), reach=2 * reach, include_self=False)
-    return (
-        paired.where(following.isNotNull())
-        .select(
-            *series.keys,
-            F.struct(own.alias("position"), F.col("_value").alias("value")).alias("before"),
-            "after",
-            F.greatest(own + 1, following - reach).alias("first"),
-            F.least(following - 1, own + reach).alias("last"),
-        )
-        .where(F.col("first") <= F.col("last"))
+    paired = (
+        nearest_anchors(known, series, F.col("_value"), reach=2 * reach, include_self=False)
+        .where(F.col("after").isNotNull())
+        .withColumn("before", F.struct(own.alias("position"), F.col("_value").alias("value")))
+        .select(*series.keys, "before", "after")
     )
+    return with_shared_reach(paired, F.col("before.position"), F.col("after.position"), reach)
+
+
+def with_shared_reach(pairs: DataFrame, lower: Column, upper: Column, reach: int) -> DataFrame:
+    """Add ``first`` and ``last``: the range between two positions that is within ``reach`` of both.
+
+    Pairs without such a range are dropped. A range is never longer than ``reach``.
+    """
+    return pairs.withColumns(
+        {"first": F.greatest(lower + 1, upper - reach), "last": F.least(upper - 1, lower + reach)}
+    ).where(F.col("first") <= F.col("last"))
 
 
 def grid_points_on(spans: DataFrame, grid: DataFrame, series: Series, reach: int) -> DataFrame:
-    """Join the rows of ``bridges`` to the rows of ``grid`` that lie in their ranges.
+    """Join ``spans``, such as ``bridges``, to the rows of ``grid`` from ``first`` to ``last``.
 
     ``grid`` has the position column and those keys on which the grid depends. Both sides are put
     in bins of at least a quarter of ``reach``, which makes the range join an equi-join in which
-    a bridge appears at most five times.
+    a span appears at most five times.
     """
     bin_bits = (reach // 4).bit_length()
     position = F.col(series.position)

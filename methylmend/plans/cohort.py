@@ -23,6 +23,7 @@ from methylmend.operators.neighbours import reachable_gaps, with_neighbours, wit
 from methylmend.operators.strands import deepest_strand, keep_strands, merge_strands
 from methylmend.options import ImputeOptions
 from methylmend.runtime.scratch import materialise
+from methylmend.runtime.sizing import evaluate
 from methylmend.sources.parquet import read_blacklist, read_catalogue
 
 MODEL_COLUMNS = [*SAMPLE_SITE, LABEL, *FEATURES]
@@ -51,13 +52,13 @@ class Cohort:
     Attributes:
         measurements: The output of ``measure``, or a stored table of prepared samples.
         sites: The output of ``load_sites``. Several stages read it.
-        samples: Rows that name every sample, also those without a usable call.
+        roll: Rows that name every sample, also those without a usable call.
         options: The thresholds.
     """
 
     measurements: DataFrame
     sites: DataFrame
-    samples: DataFrame
+    roll: DataFrame
     options: ImputeOptions = ImputeOptions()
 
     @classmethod
@@ -66,11 +67,16 @@ class Cohort:
         calls: DataFrame,
         sites: DataFrame,
         options: ImputeOptions = ImputeOptions(),
-        samples: DataFrame | None = None,
+        roll: DataFrame | None = None,
     ) -> Cohort:
         """Start from calls as the caller wrote them. Invalid ones are left out."""
-        names = calls.select(SAMPLE) if samples is None else samples
-        return cls(measure(valid_calls(calls), options), sites, names, options)
+        measurements = measure(valid_calls(calls), options)
+        return cls(measurements, sites, calls if roll is None else roll, options)
+
+    @cached_property
+    def samples(self) -> DataFrame:
+        """One row per sample."""
+        return evaluate(self.roll.select(SAMPLE).distinct())
 
     @cached_property
     def rated(self) -> DataFrame:

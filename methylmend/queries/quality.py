@@ -47,13 +47,14 @@ def uncatalogued_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sample and chromosome: what was measured, what interpolation adds, what stays empty."""
     cohort = Study(spark, data_dir).cohort()
-    return completeness.yield_per_chromosome(cohort.gaps, cohort.options.max_distance)
+    return completeness.yield_per_chromosome(cohort.values, cohort.sites, cohort.samples)
 
 
 def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's unbroken stretches of gaps, and how much of each can be imputed."""
     cohort = Study(spark, data_dir).cohort()
-    return completeness.runs_of_gaps(cohort.gaps, cohort.options.max_distance)
+    reach = cohort.options.max_distance
+    return completeness.runs_of_gaps(cohort.trusted, cohort.sites, cohort.samples, reach)
 
 
 def approx_coverage_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:

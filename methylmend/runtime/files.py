@@ -5,12 +5,23 @@ Only names, sizes and short notes pass through here. Rows are read and written b
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_pattern(path: str) -> str:
+    """Spark's readers take a path for a pattern. This is the pattern that matches only ``path``."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def scanned_name(spark: SparkSession, name: str) -> str:
+    """A file name with the URL escapes that it has in a scan's ``_metadata.file_name``."""
+    return spark.sparkContext._jvm.java.net.URI(None, None, f"/{name}", None).getRawPath()[1:]
+
+
 @dataclass(frozen=True)
 class FileInfo:
     """A file of a folder. ``location`` is its full path, with the scheme and unescaped."""

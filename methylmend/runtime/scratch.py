@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from methylmend.runtime.files import ScratchFolder
+from methylmend.runtime.files import ScratchFolder, escape_pattern
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,7 +47,7 @@ def materialise(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "rows")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(escape_pattern(path))
 
 
 @contextmanager

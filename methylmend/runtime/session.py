@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A partition that turns out to be this small is joined by hashing instead of sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A call takes about five bytes in Parquet, so the default of 4 MB is a million rows.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Lets streaming batches and successive jobs share generated code.

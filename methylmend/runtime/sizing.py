@@ -15,23 +15,35 @@ from methylmend.runtime.scratch import materialise
 MAX_BROADCAST_ROWS = 200_000
 
 
+def evaluate(frame: DataFrame) -> DataFrame:
+    """Compute a narrow table that is usually short, such as one row per sample, once and now.
+
+    Up to ``MAX_BROADCAST_ROWS`` rows are kept in memory; a longer table goes to scratch space.
+    """
+    return _evaluate(frame)[0]
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Prepare a narrow lookup table, such as one row per sample, for a join to a large one.
+    """``evaluate`` a lookup table and prepare it for a join to a large one.
 
-    If it has at most ``MAX_BROADCAST_ROWS`` rows it is computed now and marked for broadcast,
-    so the large side is never shuffled on a key as coarse as the sample. A longer table is left
-    to a shuffle join, where adaptive execution splits the hot keys.
+    A short table is broadcast, so that the large side is never shuffled on a key as coarse as
+    the sample. A longer one takes a shuffle join, where adaptive execution splits the hot keys.
     """
     return sized_lookup(frame)[0]
 
 
 def sized_lookup(frame: DataFrame) -> tuple[DataFrame, int]:
     """The result of ``broadcast_if_small``, and its number of rows."""
+    rows, n_rows = _evaluate(frame)
+    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge"), n_rows
+
+
+def _evaluate(frame: DataFrame) -> tuple[DataFrame, int]:
     head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS:
-        return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema)), head.num_rows
+        return frame.sparkSession.createDataFrame(head, frame.schema), head.num_rows
     stored = materialise(frame)
-    return stored.hint("merge"), stored.count()
+    return stored, stored.count()
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:

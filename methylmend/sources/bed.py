@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from methylmend.functions.calls import is_valid_call
 from methylmend.runtime.files import FileInfo, Folder
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
-from methylmend.sources.text_files import decode_file_name, readable_paths
+from methylmend.sources.text_files import readable_paths
 
 INVALID_CALL = "invalid_call"
 
@@ -88,8 +88,8 @@ class Delivery:
 
 def read_bed_files(spark: SparkSession, files: Sequence[BedFile]) -> Delivery:
     """Read plain and gzipped BED files in one scan. Plain files are split between tasks."""
-    paths, true_names = readable_paths(spark, files)
-    return parse_file_blocks(file_blocks(spark.read.text(paths)), true_names)
+    paths, file_names = readable_paths(spark, files)
+    return parse_file_blocks(file_blocks(spark.read.text(paths)), file_names)
 
 
 def file_blocks(text: DataFrame) -> DataFrame:
@@ -101,11 +101,12 @@ def file_blocks(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_file_blocks(blocks: DataFrame, true_names: Mapping[str, str] | None = None) -> Delivery:
+def parse_file_blocks(blocks: DataFrame, file_names: DataFrame | None = None) -> Delivery:
     """Parse the output of ``file_blocks`` once, and number each file's lines without a sort.
 
     A task reads a split in order, so row ids count its lines, and the line counts of a file's
-    earlier splits give the offset. Only faulty lines keep their text.
+    earlier splits give the offset. Only faulty lines keep their text. ``file_names`` is the
+    table from ``readable_paths``, if the scan was of its paths.
     """
     block = ["scanned_file", "block_start"]
     parsed = materialise(
@@ -118,14 +119,14 @@ def parse_file_blocks(blocks: DataFrame, true_names: Mapping[str, str] | None =
     offsets = (
         parsed.groupBy(*block)
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
-        .select(
-            *block,
-            (lines_before + 1 - F.col("first_id")).alias("offset"),
-            decode_file_name(F.col("scanned_file")).alias("file_path"),
-        )
-        .replace(dict(true_names or {}), subset="file_path")
-        .withColumn(SAMPLE, bed.sample_of_file(F.col("file_path")))
+        .select(*block, (lines_before + 1 - F.col("first_id")).alias("offset"))
     )
+    if file_names is None:
+        unescaped = F.url_decode(F.replace("scanned_file", F.lit("+"), F.lit("%2B")))
+        offsets = offsets.withColumn("file_path", unescaped)
+    else:
+        offsets = offsets.join(file_names.toDF("scanned_file", "file_path"), "scanned_file")
+    offsets = offsets.withColumn(SAMPLE, bed.sample_of_file(F.col("file_path")))
     line_no = F.col("row_id") + F.col("offset")
     return Delivery(
         parsed.join(broadcast_if_small(offsets), block)

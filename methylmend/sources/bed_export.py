@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from methylmend.columns import IMPUTED_LABEL, RESULT_COLUMNS, SAMPLE, SITE
 from methylmend.runtime.files import FileInfo, Folder
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
-from methylmend.sources.text_files import decode_file_name, readable_paths, write_text_files
+from methylmend.sources.text_files import readable_paths, write_text_files
 
 # The fields of an exported line: name in the header, column in the result, and type.
 EXPORT_FIELDS = [
@@ -41,12 +41,15 @@ def write_bed_files(result: DataFrame, samples: Sequence[str], output_dir: str)
     Values are not rounded and null is an empty field. A sample without rows gets the header.
     """
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for _, name, _ in EXPORT_FIELDS]
-    lines = result.select(
-        F.col(SAMPLE).alias("file_key"), *SITE, F.concat_ws("\t", *fields).alias("line")
+    write_text_files(
+        result,
+        output_dir,
+        key=SAMPLE,
+        names={sample: export_name(sample) for sample in samples},
+        order=SITE,
+        line=F.concat_ws("\t", *fields),
+        header="\t".join(title for title, _, _ in EXPORT_FIELDS),
     )
-    names = {sample: export_name(sample) for sample in samples}
-    header = "\t".join(title for title, _, _ in EXPORT_FIELDS)
-    write_text_files(lines, SITE, names, output_dir, header)
 
 
 def export_samples(result: DataFrame, samples: DataFrame, output_dir: str) -> None:
@@ -68,7 +71,7 @@ def list_exports(spark: SparkSession, output_dir: str) -> dict[str, FileInfo]:
 
 def read_exports(spark: SparkSession, output_dir: str) -> DataFrame:
     """All exported rows of a folder, with the sample taken from the file name."""
-    paths, true_names = readable_paths(spark, list_exports(spark, output_dir).values())
+    paths, file_names = readable_paths(spark, list_exports(spark, output_dir).values())
     rows = spark.read.csv(
         paths,
         schema=", ".join(f"`{title}` {data_type}" for title, _, data_type in EXPORT_FIELDS),
@@ -78,12 +81,14 @@ def read_exports(spark: SparkSession, output_dir: str) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     )
+    samples = file_names.withColumn(SAMPLE, F.regexp_extract("file_name", f"(?s){_EXPORT_NAME}", 1))
     return (
-        rows.withColumn("file_name", decode_file_name(F.col("_metadata.file_name")))
-        .replace(true_names, subset="file_name")
-        .withColumn(SAMPLE, F.regexp_extract("file_name", f"(?s){_EXPORT_NAME}", 1))
+        rows.withColumn("scanned_file", F.col("_metadata.file_name"))
+        .join(broadcast_if_small(samples), "scanned_file")
         .withColumnsRenamed({title: name for title, name, _ in EXPORT_FIELDS})
+        # An empty field is null, except where a result row cannot be null.
         .fillna({"chr": ""})
+        .withColumn("sample_label", F.coalesce("sample_label", F.when(F.isnotnull("strand"), "")))
         .select(*RESULT_COLUMNS)
     )
 

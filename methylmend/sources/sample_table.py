@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from methylmend.columns import SAMPLE
-from methylmend.runtime.files import Folder, ScratchFolder
+from methylmend.runtime.files import Folder, ScratchFolder, escape_pattern
 from methylmend.runtime.sizing import local_frame
 
 MAX_LISTED_PARTITIONS = 10_000
@@ -45,7 +45,7 @@ class SampleTable:
         stored_columns = [name for name in self.columns if name not in self.partition_by]
         rows = (
             self.spark.read.schema(self.schema)
-            .parquet(str(self.path))
+            .parquet(escape_pattern(self.path))
             .dropna(how="all", subset=stored_columns)
             # Spark reads the folder of an empty name as null.
             .fillna({SAMPLE: ""})
@@ -95,7 +95,7 @@ class SampleTable:
         return Folder(self.spark, f"{self.path}/_journal")
 
     def _saved(self, entry: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(entry.location)
+        return self.spark.read.schema(self.schema).parquet(escape_pattern(entry.location))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gathers a small sample into one file and splits a large one over many tasks.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 import shutil
 from collections.abc import Iterable, Mapping, Sequence
@@ -10,9 +11,8 @@ from uuid import uuid4
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from methylmend.runtime.files import FileInfo, Folder
+from methylmend.runtime.files import FileInfo, Folder, escape_pattern, scanned_name
 from methylmend.runtime.scratch import scratch_path, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
 
@@ -20,37 +20,42 @@ _COPY_BUFFER_BYTES = 8 << 20
 
 
 def write_text_files(
-    lines: DataFrame,
-    order: Sequence[str],
-    names: Mapping[str, str],
+    rows: DataFrame,
     folder: str,
+    *,
+    key: str,
+    names: Mapping[str, str],
+    order: Sequence[str],
+    line: Column,
     header: str | None = None,
 ) -> None:
     """Write one sorted file per key. A file appears whole or not at all and replaces an older one.
 
-    The lines are sorted and written in ranges by as many tasks as their number needs, however
-    unevenly they fall on the files. What is left for one task per file is to copy those bytes
-    end to end, in constant memory.
+    The rows are sorted, formatted and written in ranges by as many tasks as their number needs,
+    however unevenly they fall on the files. What is left for one task per file is to copy those
+    bytes end to end, in constant memory.
 
     Args:
-        lines: The columns ``file_key`` and ``line``, and those in ``order``.
-        order: The columns that order a file's lines.
-        names: The file name for each key. A key without lines gets just the header, and a name
-            that ends in ``.gz`` is compressed.
+        rows: What to write.
         folder: Where the files go.
+        key: The string column that assigns a row to a file.
+        names: The file name for each key. A key without rows gets just the header, and a name
+            that ends in ``.gz`` is compressed.
+        order: The columns that order a file's lines.
+        line: A row's text.
         header: The first line of every file.
     """
-    spark = lines.sparkSession
+    spark = rows.sparkSession
     target = Folder(spark, folder).create().location
-    numbers = local_frame(spark, enumerate(names), "file_no int, file_key string")
+    numbers = local_frame(spark, enumerate(names), f"file_no int, {key} string")
     head = b"" if header is None else f"{header}\n".encode()
     with scratch_scope():
         parts = scratch_path(spark, "parts")
         (
-            lines.join(broadcast_if_small(numbers), "file_key")
+            rows.join(broadcast_if_small(numbers), key)
             .repartitionByRange("file_no", *order)
             .sortWithinPartitions("file_no", *order)
-            .select("file_no", "line")
+            .select("file_no", line)
             .write.partitionBy("file_no")
             .text(parts, compression="none")
         )
@@ -64,40 +69,30 @@ def write_text_files(
         )
 
 
-def readable_paths(
-    spark: SparkSession, files: Iterable[FileInfo]
-) -> tuple[list[str], dict[str, str]]:
-    """Paths at which Spark's readers find exactly these files, and the true names of any copies.
+def readable_paths(spark: SparkSession, files: Iterable[FileInfo]) -> tuple[list[str], DataFrame]:
+    """Paths at which Spark's readers find exactly these files, and a table of their names.
 
-    The readers take paths for patterns, silently skip a name that begins with ``_``, and fail on
-    one with ``:``. Files with such names are read from a copy in the scratch space.
+    The table leads from ``scanned_file``, as ``_metadata.file_name`` will give it, to the true
+    ``file_name``. The readers silently skip a name that begins with ``_`` and fail on one with
+    ``:``, so such a file is read from a copy in the scratch space.
     """
-    locations, copies, true_names = [], [], {}
+    locations, copies, names = [], [], []
     for file in files:
-        location = file.location
-        if not has_plain_name(file.name):
-            alias = uuid4().hex + (".gz" if file.name.endswith(".gz") else "")
-            location = scratch_path(spark, alias)
+        name, location = file.name, file.location
+        if not has_plain_name(name):
+            name = uuid4().hex + (".gz" if name.endswith(".gz") else "")
+            location = scratch_path(spark, name)
             copies.append((file.location, location))
-            true_names[alias] = file.name
         locations.append(escape_pattern(location))
+        names.append((scanned_name(spark, name), file.name))
     _run_in_tasks(spark, _copy, copies)
-    return locations, true_names
+    return locations, local_frame(spark, names, "scanned_file string, file_name string")
 
 
 def has_plain_name(name: str) -> bool:
     return not name.startswith("_") and ":" not in name
 
 
-def escape_pattern(location: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
-
-
-def decode_file_name(escaped: Column) -> Column:
-    """Undo the URL escapes in ``_metadata.file_name``, where a plus sign is not a blank."""
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-
 def _run_in_tasks(spark: SparkSession, action, arguments: list[tuple]) -> None:
     if arguments:
         context = spark.sparkContext
@@ -135,8 +130,10 @@ def _join_parts(parts_folder: str, target: str, head: bytes) -> None:
     parent = target_path.rpartition("/")[0]
     target_fs.create_dir(parent)
     draft = f"{parent}/.draft-{uuid4().hex}"
-    compression = "gzip" if target.endswith(".gz") else None
-    with target_fs.open_output_stream(draft, compression=compression) as writer:
+    with (
+        target_fs.open_output_stream(draft, compression=None) as raw,
+        gzip.open(raw, "wb", compresslevel=1) if target.endswith(".gz") else raw as writer,
+    ):
         writer.write(head)
         for part in parts:
             with parts_fs.open_input_stream(part.path, compression=None) as reader:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from methylmend.runtime.files import Folder
+from methylmend.runtime.files import Folder, escape_pattern
 from methylmend.runtime.scratch import scratch_scope
 from methylmend.sources.bed import file_blocks, list_bed_files
-from methylmend.sources.text_files import escape_pattern, has_plain_name
+from methylmend.sources.text_files import has_plain_name
 
 # A file that is moved in keeps its old date, and by default Spark ignores it after a week.
 _ANY_AGE = "36500d"
@@ -20,7 +22,7 @@ def watch_parquet(
     spark: SparkSession, folder: str, schema: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
-    return _reader(spark, max_files_per_batch).schema(schema).parquet(_pattern(spark, folder))
+    return _reader(spark, max_files_per_batch).schema(schema).parquet(escape_pattern(folder))
 
 
 def watch_bed_files(
@@ -34,8 +36,12 @@ def watch_bed_files(
     unseen = [file.name for file in list_bed_files(spark, folder) if not has_plain_name(file.name)]
     if unseen:
         raise ValueError(f"rename these files, which a stream cannot read: {unseen}")
-    reader = _reader(spark, max_files_per_batch).option("pathGlobFilter", "*.{bed,bed.gz}")
-    return file_blocks(reader.text(_pattern(spark, folder)))
+    # A recursive listing keeps Spark from taking subfolders for partitions. They stay unread.
+    lines = _reader(spark, max_files_per_batch).text(
+        escape_pattern(folder), pathGlobFilter="*.{bed,bed.gz}", recursiveFileLookup=True
+    )
+    depth = len(re.split("/+", Folder(spark, folder).location))
+    return file_blocks(lines.where(F.size(F.split("_metadata.file_path", "/+")) == depth + 1))
 
 
 def on_each_batch(
@@ -60,7 +66,3 @@ def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamR
     if max_files_per_batch is None:
         return reader
     return reader.option("maxFilesPerTrigger", max_files_per_batch)
-
-
-def _pattern(spark: SparkSession, folder: str) -> str:
-    return escape_pattern(Folder(spark, folder).location)
