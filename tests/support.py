@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import gzip
+import io
 import os
+from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -21,6 +24,10 @@ def start_session(checkpoint_dir: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.driver.memory": "6g",
+            # On tiny tables, compiling and allocating cost more than the work itself.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=512m -Xms2g",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -76,6 +83,15 @@ def site_calls(sample: str, chrom: str, start: int, coverage: int, percent: floa
     ]
 
 
+def revision(
+    revision_id: int, sample: str, start: int, day: int, coverage: int | None, strand: str = "+"
+) -> tuple:
+    """A revision on chromosome 1, made on ``day``. No coverage means that it withdraws the call."""
+    withdrawn, moment = coverage is None, datetime(2025, 3, day)
+    call = (sample, "1", start, start + 1, strand, coverage, None if withdrawn else 100.0)
+    return (revision_id, *call, withdrawn, moment, moment)
+
+
 def bed_line(chrom, start, end, strand, coverage, percent) -> str:
     fields = [chrom, start, end, ".", 0, strand, start, end, "0,0,0", coverage, percent]
     return "\t".join("" if field is None else str(field) for field in fields)
@@ -86,3 +102,15 @@ def write_bed(path: Path, calls: list[tuple], header: str = "track name=test") -
     text = "\n".join([header, *(bed_line(*call[1:]) for call in calls)]) + "\n"
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(gzip.compress(text.encode()) if path.suffix == ".gz" else text.encode())
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    plan = plan_of(frame)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
