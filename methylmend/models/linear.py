@@ -32,8 +32,8 @@ def named_weights(weights: Column) -> list[Column]:
 
 def fit_linear(training: DataFrame, min_rows: int = SearchOptions.min_rows) -> DataFrame:
     """``n_train`` and the least-squares ``weights`` of each sample that has enough complete rows."""
-    moments = _moments(training.dropna(subset=FEATURES), [SAMPLE], FEATURES, F.lit(1.0))
-    n_train = F.col("_m0").cast("bigint")
+    moments = _moments(training.dropna(subset=FEATURES), [SAMPLE], FEATURES)
+    n_train = F.col("_m0_0").cast("bigint")
     return moments.where(n_train >= min_rows).select(
         SAMPLE, n_train.alias("n_train"), _solution(moments, non_negative=False)
     )
@@ -66,14 +66,14 @@ def fit_without_each_fold(
     features: Sequence[str],
     folds: int,
     *,
-    weight: Column | None = None,
+    weight: str | None = None,
     non_negative: bool = False,
 ) -> DataFrame:
     """Per ``key`` and ``fold``, the ``weights`` fitted on the other folds, and on ``ALL_FOLDS``.
 
     Moments are additive, so all these fits together cost one pass over the rows.
     """
-    per_fold = _moments(rows, [key, "fold"], features, F.lit(1.0) if weight is None else weight)
+    per_fold = _moments(rows, [key, "fold"], features, weight)
     moments = (
         per_fold.withColumnRenamed("fold", "_own")
         .withColumn("fold", F.explode(F.sequence(F.lit(ALL_FOLDS), F.lit(folds - 1))))
@@ -85,12 +85,15 @@ def fit_without_each_fold(
 
 
 def _moments(
-    rows: DataFrame, keys: list[str], features: Sequence[str], weight: Column
+    rows: DataFrame, keys: list[str], features: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """The sums of all products of 1, the features and the label; ``_m0`` is the total weight."""
-    terms = [F.lit(1.0), *(F.col(name).cast("double") for name in [*features, LABEL])]
-    products = [weight * a * b for a, b in combinations_with_replacement(terms, 2)]
-    return rows.groupBy(*keys).agg(*[F.sum(p).alias(f"_m{i}") for i, p in enumerate(products)])
+    """The sums of all products of 1, the features and the label; ``_m0_0`` is the total weight."""
+    terms = ["1D", *(f"double({name})" for name in [*features, LABEL])]
+    sums = [
+        F.expr(f"sum({weight or 1} * {terms[i]} * {terms[j]}) AS _m{i}_{j}")
+        for i, j in combinations_with_replacement(range(len(terms)), 2)
+    ]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def _moment_names(moments: DataFrame) -> list[str]:
@@ -100,13 +103,13 @@ def _moment_names(moments: DataFrame) -> list[str]:
 def _solution(moments: DataFrame, non_negative: bool) -> Column:
     @F.pandas_udf("array<double>")
     def solve(groups: pd.Series) -> pd.Series:
-        return pd.Series([solve_moments(group, non_negative) for group in groups], dtype=object)
+        return pd.Series([_solve(group, non_negative) for group in groups], dtype=object)
 
     return solve(F.array(*_moment_names(moments))).alias("weights")
 
 
-def solve_moments(moments: np.ndarray, non_negative: bool = False) -> np.ndarray:
-    """Intercept and slopes from one group's moments. Redundant features share or lose weight."""
+def _solve(moments: np.ndarray, non_negative: bool = False) -> np.ndarray:
+    """Intercept and slopes from one group's moments. Collinear features share their weight."""
     size = int(np.sqrt(2 * len(moments)))
     products = np.zeros((size, size))
     products[np.triu_indices(size)] = moments / moments[0]

@@ -5,28 +5,25 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from methylmend.columns import FEATURES, LABEL, SAMPLE, SAMPLE_SITE
-from methylmend.models.cells import FILLED_FEATURES, GRID_SHAPE, model_inputs
+from methylmend.models.cells import FILLED_FEATURES, model_inputs
+from methylmend.models.fitting import cross_validate_trees, refit_trees
 from methylmend.models.linear import ALL_FOLDS, fit_without_each_fold, linear_prediction
-from methylmend.models.trees import CANDIDATES, RECIPES, grow
+from methylmend.models.trees import CANDIDATES
 from methylmend.options import SearchOptions
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, evaluate, spread
+from methylmend.runtime.sizing import broadcast_if_small, evaluate
 
 STACKED = ["linear_pred", "forest_pred", "boosted_pred"]
 
-# Models are numbered: the tree candidates from 0, in their order, and these two before them.
-_ENSEMBLE, _LINEAR = -2, -1
-_MODEL_IDS = ["ensemble", "linear", *(candidate.model_id for candidate in CANDIDATES)]
-_FAMILIES = ["ensemble", "linear", *(candidate.recipe.family for candidate in CANDIDATES)]
+# A model's number is its place in these lists, which begin with the tree candidates.
+_MODEL_IDS = [*(candidate.model_id for candidate in CANDIDATES), "linear", "ensemble"]
+_FAMILIES = [*(candidate.recipe.family for candidate in CANDIDATES), "linear", "ensemble"]
+_LINEAR, _ENSEMBLE = _MODEL_IDS.index("linear"), _MODEL_IDS.index("ensemble")
 
 _FOLD_DRAWS = 8
 
@@ -60,11 +57,11 @@ class ModelSearch:
         A tiny sample could by chance leave a fold empty, so it uses the first of several
         random splits that fills them all.
         """
-        folds = self.options.folds
-        fills_all_folds = [
-            F.when(F.bit_count(F.bit_or(F.pow(2, self._fold(F.lit(n))).cast("int"))) == folds, n)
-            for n in range(_FOLD_DRAWS)
+        folds_seen = [
+            F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), self._fold(F.lit(draw)))))
+            for draw in range(_FOLD_DRAWS)
         ]
+        full = [F.when(seen == self.options.folds, draw) for draw, seen in enumerate(folds_seen)]
         n_complete = F.count(F.col("b_dist") + F.col("f_dist"))
         return evaluate(
             self.stored_training.groupBy(self.key).agg(
@@ -72,7 +69,7 @@ class ModelSearch:
                 n_complete.alias("n_complete"),
                 (n_complete >= self.options.min_rows).alias("has_model"),
                 F.array(*[F.avg(feature) for feature in FEATURES]).alias("feature_means"),
-                F.coalesce(*fills_all_folds, F.lit(0)).alias("fold_draw"),
+                F.coalesce(*full, F.lit(0)).alias("fold_draw"),
             )
         )
 
@@ -91,25 +88,33 @@ class ModelSearch:
         ``fit_seconds`` is a tree model's time over all folds. The linear models and the
         ensembles are each fitted in one job for the whole cohort, and show that job's time.
         """
-        n_trees = min(len(CANDIDATES), self.options.max_models - 1)
-        trees = [F.get("tree_preds", number) for number in range(n_trees)]
-        errors = _errors(self._held_out, self.key, [*map(F.col, ["ensemble_pred", "linear_pred"]), *trees])
-        model_no = F.col("model_no")
+        tried = range(min(len(CANDIDATES), self.options.max_models - 1))
+        predictions = {
+            **{number: F.get("tree_preds", number) for number in tried},
+            _LINEAR: F.col("linear_pred"),
+            _ENSEMBLE: F.col("ensemble_pred"),
+        }
+        number, n_finished = F.col("model_no"), F.col("n_finished")
+        finished = (
+            F.when(number == _LINEAR, True)
+            .when(number == _ENSEMBLE, n_finished > 0)
+            .otherwise(number < n_finished)
+        )
         seconds = (
-            F.when(model_no == _LINEAR, self._linear.seconds)
-            .when(model_no == _ENSEMBLE, self._stack.seconds)
-            .otherwise(F.get("tree_seconds", model_no))
+            F.when(number == _LINEAR, self._linear.seconds)
+            .when(number == _ENSEMBLE, self._stack.seconds)
+            .otherwise(F.get("tree_seconds", number))
         )
         by_error = Window.partitionBy(self.key).orderBy("mae", "model_id")
         return evaluate(
-            errors.withColumn("model_no", F.col("index") + _ENSEMBLE)
+            _errors(self._held_out, self.key, predictions)
             .join(self._members, self.key)
-            .where(F.col("mae").isNotNull() & (model_no < F.col("n_finished")))
-            .withColumn("model_id", _lookup(_MODEL_IDS, model_no))
+            .where(finished)
+            .withColumn("model_id", F.lit(_MODEL_IDS)[number])
             .select(
                 self.key,
                 "model_id",
-                _lookup(_FAMILIES, model_no).alias("family"),
+                F.lit(_FAMILIES)[number].alias("family"),
                 F.row_number().over(by_error).alias("model_rank"),
                 "n_train",
                 "mae",
@@ -127,18 +132,16 @@ class ModelSearch:
         Any leader is a blend of the linear model and up to two tree models. Its linear share is
         folded into ``weights``, and its tree shares into ``cell_effects``.
         """
-        key, seed = self.key, self.options.seed
-        family, stack = F.col("family"), F.col("stack")
-        own_no = F.array_position(F.lit(_MODEL_IDS), F.col("model_id")).cast("int") - 1 + _ENSEMBLE
+        key, family, stack = self.key, F.col("family"), F.col("stack")
+        nothing, whole = F.lit(0.0), F.lit(1.0)
+        own_no = F.array_position(F.lit(_MODEL_IDS), F.col("model_id")) - 1
+        stacked_trees = [(F.col("forest_no"), stack[2]), (F.col("boosted_no"), stack[3])]
         blend = (
-            F.when(family == "linear", _blend(F.lit(0.0), F.lit(1.0), [], []))
-            .when(
-                family == "ensemble",
-                _blend(stack[0], stack[1], ["forest_no", "boosted_no"], [stack[2], stack[3]]),
-            )
-            .otherwise(_blend(F.lit(0.0), F.lit(0.0), [own_no], [F.lit(1.0)]))
+            F.when(family == "linear", _blend(nothing, whole, []))
+            .when(family == "ensemble", _blend(stack[0], stack[1], stacked_trees))
+            .otherwise(_blend(nothing, nothing, [(own_no, whole)]))
         )
-        chosen = evaluate(
+        blends = evaluate(
             self.leaderboard.where(F.col("model_rank") == 1)
             .join(self._members, key)
             .join(self._linear.weights, key)
@@ -147,17 +150,9 @@ class ModelSearch:
             .join(self.census.select(key, "feature_means"), key)
             .select(key, "model_id", "feature_means", F.inline(F.array(blend)))
         )
-        with_trees = chosen.where(F.size("tree_nos") > 0).select(key, "tree_nos", "tree_shares")
-        effects = (
-            spread(self._cells.select(key, "cell", "n", LABEL).join(with_trees, key), key)
-            .groupBy(key)
-            .applyInPandas(
-                lambda cells: _refit_trees(cells, key, seed),
-                f"{key} string, cell_effects array<double>",
-            )
-        )
-        models = chosen.drop("tree_nos", "tree_shares").join(effects.hint("merge"), key, "left")
-        return materialise(models)
+        # The planner cannot know how wide the effects are, and must not broadcast them.
+        effects = refit_trees(self._cells, blends, key, self.options.seed).hint("merge")
+        return materialise(blends.drop("tree_nos", "tree_shares").join(effects, key, "left"))
 
     def _fold(self, draw: Column) -> Column:
         shuffled = F.xxhash64(*SAMPLE_SITE, F.lit(self.options.seed))
@@ -173,66 +168,47 @@ class ModelSearch:
 
     @cached_property
     def _cells(self) -> DataFrame:
-        """Per sample, fold and cell: the number of rows and their mean label and features."""
+        """Per sample, fold and cell: row count, mean label and features, and tree predictions."""
         means = [F.avg(name).alias(name) for name in [LABEL, *FILLED_FEATURES]]
-        return materialise(
-            self._rows.groupBy(self.key, "fold", "cell").agg(F.count("*").alias("n"), *means)
-        )
+        summary = self._rows.groupBy(self.key, "fold", "cell").agg(F.count("*").alias("n"), *means)
+        return materialise(cross_validate_trees(summary, self.key, self.options))
 
     @cached_property
     def _linear(self) -> _TimedFit:
         fits = fit_without_each_fold(self._rows, self.key, FILLED_FEATURES, self.options.folds)
         return _TimedFit.of(fits.withColumnRenamed("weights", "linear"))
 
-    @cached_property
-    def _tree_scores(self) -> DataFrame:
-        """Per sample, fold and cell: ``tree_preds``, from each candidate fitted without the fold."""
-        key, options = self.key, self.options
-        left_out = F.explode(F.sequence(F.lit(0), F.lit(options.folds - 1))).alias("left_out")
-        return materialise(
-            spread(self._cells.select(key, "fold", "cell", "n", LABEL, left_out), key, "left_out")
-            .groupBy(key, "left_out")
-            .applyInArrow(
-                lambda cells: _score_fold(cells, key, options),
-                f"{key} string, fold int, cell int, tree_preds array<double>, "
-                "trials array<struct<squared_error: double, seconds: double>>",
-            )
-        )
-
     @cached_property
     def _members(self) -> DataFrame:
         """Per sample: how many tree candidates every fold finished, and each family's best."""
-        key = self.key
-        per_fold = self._tree_scores.where(F.col("trials").isNotNull()).withColumn(
-            "n_finished", F.min(F.size("trials")).over(Window.partitionBy(key))
-        )
-        finished = F.explode_outer(F.slice(F.lit(list(range(len(CANDIDATES)))), 1, "n_finished"))
+        key, number = self.key, F.col("model_no")
+        all_numbers = F.sequence(F.lit(0), F.lit(len(CANDIDATES) - 1))
         per_model = (
-            per_fold.withColumn("model_no", finished)
-            .withColumn("trial", F.get("trials", "model_no"))
-            .groupBy(key, "model_no")
+            self._cells.where(F.col("trials").isNotNull())
+            .withColumn("n_finished", F.min(F.size("trials")).over(Window.partitionBy(key)))
+            .withColumn("model_no", F.explode_outer(F.slice(all_numbers, 1, "n_finished")))
+            .withColumn("trial", F.get("trials", number))
+            .groupBy(key, number)
             .agg(F.sum("trial.squared_error").alias("error"), F.sum("trial.seconds").alias("secs"))
         )
 
         def best_of(family: str) -> Column:
-            in_family = _lookup(_FAMILIES, F.col("model_no")) == family
-            return F.min(F.when(in_family, F.struct("error", "model_no")))["model_no"]
+            in_family = F.get(F.lit(_FAMILIES), number) == family
+            return F.min(F.when(in_family, F.struct("error", number)))["model_no"]
 
-        timings = F.array_sort(F.collect_list(F.struct("model_no", "secs")))
+        timings = F.array_sort(F.collect_list(F.struct(number, "secs")))
         return broadcast_if_small(
             per_model.groupBy(key).agg(
-                F.count("model_no").cast("int").alias("n_finished"),
+                F.count(number).alias("n_finished"),
                 best_of("forest").alias("forest_no"),
                 best_of("boosted").alias("boosted_no"),
                 timings["secs"].alias("tree_seconds"),
             )
         )
 
-    def _with_base_predictions(self, rows: DataFrame) -> DataFrame:
-        cell = [self.key, "fold", "cell"]
+    def _with_stack_inputs(self, scored: DataFrame) -> DataFrame:
         return (
-            rows.join(self._tree_scores.select(*cell, "tree_preds").hint("shuffle_hash"), cell)
-            .join(self._members, self.key)
+            scored.join(self._members, self.key)
             .join(self._linear.weights, [self.key, "fold"])
             .withColumns(
                 {
@@ -246,20 +222,21 @@ class ModelSearch:
     @cached_property
     def _stack(self) -> _TimedFit:
         """Non-negative weights of the three held-out predictions, learned on the cell summary."""
-        cells = self._with_base_predictions(self._cells).fillna(0.0, STACKED)
+        cells = self._with_stack_inputs(self._cells).fillna(0.0, STACKED)
         fits = fit_without_each_fold(
-            cells, self.key, STACKED, self.options.folds, weight=F.col("n"), non_negative=True
+            cells, self.key, STACKED, self.options.folds, weight="n", non_negative=True
         )
         return _TimedFit.of(fits.withColumnRenamed("weights", "stack"))
 
     @cached_property
     def _held_out(self) -> DataFrame:
-        stack = F.col("stack")
-        terms = (stack[i] * F.coalesce(name, F.lit(0.0)) for i, name in enumerate(STACKED, 1))
+        cell, stack = [self.key, "fold", "cell"], F.col("stack")
+        scored = self._rows.join(self._cells.select(*cell, "tree_preds").hint("shuffle_hash"), cell)
+        terms = (stack[i] * F.zeroifnull(name) for i, name in enumerate(STACKED, 1))
         return (
-            self._with_base_predictions(self._rows)
+            self._with_stack_inputs(scored)
             .join(self._stack.weights, [self.key, "fold"])
-            .withColumn("ensemble_pred", F.when(F.col("n_finished") > 0, sum(terms, stack[0])))
+            .withColumn("ensemble_pred", sum(terms, stack[0]))
         )
 
 
@@ -274,89 +251,29 @@ class _TimedFit:
         return cls(broadcast_if_small(fits), time.monotonic() - started)
 
 
-def _errors(rows: DataFrame, key: str, predictions: list[Column]) -> DataFrame:
-    """Per ``key`` and ``index`` into ``predictions``: the measures of error, in one aggregation."""
-    named = rows.select(key, LABEL, *[p.alias(f"p{i}") for i, p in enumerate(predictions)])
-    measures = [
-        F.expr(
-            f"""named_struct(
-                'mae', sum(abs(p{i} - {LABEL})) / count(*),
-                'mse', sum(pow(p{i} - {LABEL}, 2)) / count(*),
-                'rmsle', sqrt(sum(pow(ln((greatest(p{i}, 0) + 1) / ({LABEL} + 1)), 2)) / count(*))
-            )"""
-        )
-        for i in range(len(predictions))
-    ]
+def _errors(rows: DataFrame, key: str, predictions: dict[int, Column]) -> DataFrame:
+    """Per ``key`` and ``model_no``, the errors of that model's predictions, in one aggregation."""
+    measures = ", ".join(
+        f"""{n}, named_struct(
+            'mae', sum(abs(p{n} - {LABEL})) / count(*),
+            'mse', sum((p{n} - {LABEL}) * (p{n} - {LABEL})) / count(*),
+            'rmsle', sqrt(sum(pow(ln((greatest(p{n}, 0) + 1) / ({LABEL} + 1)), 2)) / count(*)))"""
+        for n in predictions
+    )
     return (
-        named.groupBy(key)
-        .agg(F.count("*").alias("n_train"), F.array(*measures).alias("measures"))
-        .select(key, "n_train", F.posexplode("measures").alias("index", "measure"))
-        .select(key, "n_train", "index", "measure.*")
+        rows.select(key, LABEL, *[value.alias(f"p{n}") for n, value in predictions.items()])
+        .groupBy(key)
+        .agg(F.count("*").alias("n_train"), F.expr(f"map({measures})").alias("by_model"))
+        .select(key, "n_train", F.explode("by_model").alias("model_no", "errors"))
+        .select(key, "n_train", "model_no", "errors.*")
     )
 
 
-def _lookup(values: list[str], model_no: Column) -> Column:
-    return F.lit(values)[model_no - _ENSEMBLE]
-
-
-def _blend(offset: Column, linear_share: Column, tree_nos: list, tree_shares: list) -> Column:
+def _blend(offset: Column, linear_share: Column, trees: list[tuple[Column, Column]]) -> Column:
+    """A constant, a share of the linear model, and numbered tree models with their shares."""
     scaled = [linear_share * F.col("linear")[i] for i in range(len(FEATURES) + 1)]
     return F.struct(
         F.array(offset + scaled[0], *scaled[1:]).alias("weights"),
-        F.array(*tree_nos).cast("array<int>").alias("tree_nos"),
-        F.array(*tree_shares).cast("array<double>").alias("tree_shares"),
+        F.array(*[number for number, _ in trees]).cast("array<int>").alias("tree_nos"),
+        F.array(*[share for _, share in trees]).cast("array<double>").alias("tree_shares"),
     )
-
-
-def _score_fold(summary: pa.Table, key: str, options: SearchOptions) -> pa.Table:
-    """Fit candidates on one sample's other folds until a budget is spent; predict this fold's cells.
-
-    The first row also carries ``trials``: each candidate's squared error and fitting time.
-    """
-    summary = summary.sort_by([("cell", "ascending"), ("fold", "ascending")])
-    n, label = summary["n"].to_numpy(), summary[LABEL].to_numpy()
-    held_out = summary["fold"].to_numpy() == summary["left_out"].to_numpy()
-    cells, index = np.unique(summary["cell"].to_numpy(), return_inverse=True)
-    count, mean = _pool(index, np.where(held_out, 0, n), label, len(cells))
-
-    # The folds and the final fit run in separate tasks, and each gets an equal share of the time.
-    deadline = time.monotonic() + options.max_runtime_secs / (options.folds + 1)
-    growing = {recipe: grow(recipe, cells, count, mean, options.seed) for recipe in RECIPES}
-    seconds = dict.fromkeys(RECIPES, 0.0)
-    predictions, trials = [], []
-    for candidate in CANDIDATES[: options.max_models - 1]:
-        started = time.monotonic()
-        if started >= deadline or not count.any():
-            break
-        prediction = next(growing[candidate.recipe])[index[held_out]]
-        seconds[candidate.recipe] += time.monotonic() - started
-        predictions.append(prediction)
-        trials.append((n[held_out] @ (prediction - label[held_out]) ** 2, seconds[candidate.recipe]))
-
-    scored = summary.filter(held_out).select([key, "fold", "cell"])
-    offsets = np.arange(len(scored) + 1, dtype=np.int32) * len(predictions)
-    by_cell = pa.ListArray.from_arrays(offsets, np.array(predictions, dtype=float).T.ravel())
-    trial = pa.struct({"squared_error": pa.float64(), "seconds": pa.float64()})
-    once = pa.array([None if row else trials for row in range(len(scored))], pa.list_(trial))
-    return scored.append_column("tree_preds", by_cell).append_column("trials", once)
-
-
-def _refit_trees(summary: pd.DataFrame, key: str, seed: int) -> pd.DataFrame:
-    """The blended prediction of a leader's tree models, fitted on all folds, for every cell."""
-    summary = summary.sort_values(["cell", LABEL])
-    cells = np.arange(np.prod(GRID_SHAPE))
-    count, mean = _pool(summary["cell"], summary["n"], summary[LABEL], len(cells))
-    leader = summary.iloc[0]
-    effects = np.zeros(len(cells))
-    for model_no, share in zip(leader["tree_nos"], leader["tree_shares"]):
-        if share > 0:
-            recipe, n_trees = CANDIDATES[model_no].recipe, CANDIDATES[model_no].n_trees
-            sizes = grow(recipe, cells, count, mean, seed)
-            effects += share * next(islice(sizes, recipe.sizes.index(n_trees), None))
-    return pd.DataFrame({key: [leader[key]], "cell_effects": [effects]})
-
-
-def _pool(index, n, label, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row count and mean label per cell, from summaries of the same cells in several folds."""
-    count = np.bincount(index, n, n_cells)
-    return count, np.bincount(index, n * label, n_cells) / np.maximum(count, 1)

@@ -23,7 +23,7 @@ from methylmend.sources import schemas
 from methylmend.sources.bed import BedFile, describe_files, find_bed_files, read_bed_files
 from methylmend.sources.bed_export import list_exports, read_exports, write_bed_files
 from methylmend.sources.progress import Completion, ProgressLog
-from methylmend.sources.sample_table import SampleTable
+from methylmend.sources.sample_table import SampleTable, samples_without
 
 logger = logging.getLogger(__name__)
 
@@ -130,9 +130,8 @@ class FolderRun:
         files = [file for sample in samples for file in self._files[sample]]
         with scratch_scope():
             names = describe_files(spark, files).select(SAMPLE)
-            delivery = read_bed_files(spark, files)
-            self.output.quarantine.replace(delivery.rejected, names)
-            cohort = Cohort.from_calls(delivery.calls, sites, job.options, names)
+            calls = read_calls(spark, files, self.output.quarantine)
+            cohort = Cohort.from_calls(calls, sites, job.options, names)
             if job.method == "model":
                 result = impute_with_search(cohort, job.search, self.output.models)
             else:
@@ -199,8 +198,16 @@ def load_folder(
     files = find_bed_files(spark, input_dir, names)
     samples = describe_files(spark, files).select(SAMPLE)
     with scratch_scope():
-        delivery = read_bed_files(spark, files)
-        OutputFolder(spark, store_dir).quarantine.replace(delivery.rejected, samples)
-        measurements = materialise(measure(valid_calls(delivery.calls), options))
-        table.replace(with_coverage_excess(measurements, options.ceiling_quantile), samples)
+        calls = read_calls(spark, files, OutputFolder(spark, store_dir).quarantine)
+        measurements = materialise(measure(valid_calls(calls), options))
+        prepared = with_coverage_excess(measurements, options.ceiling_quantile)
+        table.replace(prepared, samples_without(samples, measurements))
     return table
+
+
+def read_calls(spark: SparkSession, files: Sequence[BedFile], quarantine: SampleTable) -> DataFrame:
+    """The calls of some BED files. Their samples' lost lines replace those in ``quarantine``."""
+    delivery = read_bed_files(spark, files)
+    faultless = samples_without(describe_files(spark, files), delivery.rejected)
+    quarantine.replace(delivery.rejected, faultless)
+    return delivery.calls

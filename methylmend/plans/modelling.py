@@ -16,7 +16,7 @@ from methylmend.operators.filling import fill_from_predictions
 from methylmend.options import SearchOptions
 from methylmend.plans.cohort import Cohort
 from methylmend.runtime.sizing import broadcast_if_small
-from methylmend.sources.sample_table import SampleTable
+from methylmend.sources.sample_table import SampleTable, samples_without
 
 logger = logging.getLogger(__name__)
 
@@ -55,7 +55,8 @@ class ModelFolder:
         """Replace the reports on ``samples``, including those that have no training row."""
         names = samples.select(F.col(search.key).alias(SAMPLE)).distinct()
         sizes = names.join(search.census.withColumnRenamed(search.key, SAMPLE), SAMPLE, "left")
-        self.leaderboard.replace(search.leaderboard.withColumnRenamed(search.key, SAMPLE), names)
+        leaderboard = search.leaderboard.withColumnRenamed(search.key, SAMPLE)
+        self.leaderboard.replace(leaderboard, samples_without(names, leaderboard))
         self.training_sizes.replace(sizes.fillna(0).fillna(False))
         logger.info("wrote leaderboards and training sizes to %s", self.path)
 

@@ -20,7 +20,7 @@ from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
 from methylmend.runtime.scratch import materialise
 from methylmend.sources import schemas
-from methylmend.sources.sample_table import SampleTable, only_partitions
+from methylmend.sources.sample_table import SampleTable, only_partitions, samples_without
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,9 @@ class CallStore:
         options: ImputeOptions = ImputeOptions(),
         samples: DataFrame | None = None,
     ) -> Cohort:
+        """All stored samples, or the given ones, with their calls as they stand."""
         calls = self.read(samples)
-        return Cohort(measure(calls, options), sites, calls, options)
+        return Cohort(measure(calls, options), sites, calls if samples is None else samples, options)
 
 
 def in_order_of_arrival(revisions: DataFrame, n_deliveries: int) -> list[DataFrame]:
@@ -89,6 +90,13 @@ def in_order_of_arrival(revisions: DataFrame, n_deliveries: int) -> list[DataFra
     return [revisions.where(delivery_no == number) for number in range(len(cuts))]
 
 
+def store_interpolation(cohort: Cohort, results: SampleTable) -> None:
+    """Replace the stored rows of the cohort's samples, also of those that now have none."""
+    unlimited = cohort.options.reach is None
+    emptied = None if unlimited else samples_without(cohort.roll, cohort.trusted)
+    results.replace(cohort.interpolated, emptied)
+
+
 def reimpute_samples(
     results: SampleTable,
     store: CallStore,
@@ -105,7 +113,7 @@ def reimpute_samples(
     fresh = materialise(store.cohort(sites, options, revised).interpolated)
     changes = materialise(result_changes(results.read(revised), fresh))
     changed = changes.select(SAMPLE).distinct()
-    results.replace(only_partitions(fresh, changed), changed)
+    results.replace(only_partitions(fresh, changed), samples_without(changed, fresh))
     return changes
 
 
@@ -118,7 +126,9 @@ def apply_blacklist(
     """
     if max_distance <= 0:
         raise ValueError("a result without a distance limit must be imputed again instead")
+    results.recover()
     changes = materialise(blacklist_changes(results.read(), blacklist, max_distance))
     changed = changes.select(SAMPLE).distinct()
-    results.replace(apply_blacklist_changes(results.read(changed), changes), changed)
+    remaining = apply_blacklist_changes(results.read(changed), changes)
+    results.rewrite(remaining, samples_without(changed, remaining))
     return changes

@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from methylmend.columns import CALL_COLUMNS, SAMPLE
@@ -14,10 +14,11 @@ from methylmend.functions import bed
 from methylmend.functions.calls import is_valid_call
 from methylmend.runtime.files import FileInfo, Folder
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, local_frame
-from methylmend.sources.text_files import readable_paths
+from methylmend.runtime.sizing import broadcast_if_small, local_frame, spread
+from methylmend.sources.text_files import readable_paths, true_name
 
 INVALID_CALL = "invalid_call"
+LARGE_GZIP_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -73,23 +74,27 @@ class Delivery:
     @property
     def calls(self) -> DataFrame:
         """One row per well-formed line, typed but not yet cleaned, with ``file_path``."""
-        readable = F.col("fault").isNull() | (F.col("fault") == INVALID_CALL)
-        return self.lines.where(~F.col("is_first") & readable).select("file_path", *CALL_COLUMNS)
+        return self.lines.where(~F.col("is_first") & _readable()).select("file_path", *CALL_COLUMNS)
 
     @property
     def rejected(self) -> DataFrame:
         """Every line that imputation loses, other than a real header, with the reason."""
-        readable = F.col("fault").isNull() | (F.col("fault") == INVALID_CALL)
-        reason = F.when(~F.col("is_first"), F.col("fault")).when(readable, "data_as_header")
+        reason = F.when(~F.col("is_first"), F.col("fault")).when(_readable(), "data_as_header")
         return self.lines.where(reason.isNotNull()).select(
             SAMPLE, "file_path", "line_no", reason.alias("reason"), "line_text"
         )
 
 
 def read_bed_files(spark: SparkSession, files: Sequence[BedFile]) -> Delivery:
-    """Read plain and gzipped BED files in one scan. Plain files are split between tasks."""
-    paths, file_names = readable_paths(spark, files)
-    return parse_file_blocks(file_blocks(spark.read.text(paths)), file_names)
+    """Read plain and gzipped BED files in one scan.
+
+    Plain files are split between tasks, but a gzipped one cannot be. If one is large enough to
+    hold up the job, its task only unpacks it, and the whole cluster parses the lines.
+    """
+    lines = spark.read.text(readable_paths(spark, files))
+    fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    lopsided = any(f.gzipped and f.size > max(fair_share, LARGE_GZIP_BYTES) for f in files)
+    return parse_file_blocks(file_blocks(lines), deal_out=lopsided)
 
 
 def file_blocks(text: DataFrame) -> DataFrame:
@@ -101,16 +106,17 @@ def file_blocks(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_file_blocks(blocks: DataFrame, file_names: DataFrame | None = None) -> Delivery:
+def parse_file_blocks(blocks: DataFrame, *, deal_out: bool = False) -> Delivery:
     """Parse the output of ``file_blocks`` once, and number each file's lines without a sort.
 
     A task reads a split in order, so row ids count its lines, and the line counts of a file's
-    earlier splits give the offset. Only faulty lines keep their text. ``file_names`` is the
-    table from ``readable_paths``, if the scan was of its paths.
+    earlier splits give the offset. Only faulty lines keep their text. ``deal_out`` shuffles the
+    lines before they are parsed.
     """
     block = ["scanned_file", "block_start"]
+    counted = blocks.withColumn("row_id", F.monotonically_increasing_id())
     parsed = materialise(
-        parse_lines(blocks.withColumn("row_id", F.monotonically_increasing_id())).withColumn(
+        parse_lines(spread(counted, "row_id") if deal_out else counted).withColumn(
             "line_text", F.when(F.col("fault").isNotNull(), F.col("line_text"))
         )
     )
@@ -120,13 +126,9 @@ def parse_file_blocks(blocks: DataFrame, file_names: DataFrame | None = None) ->
         parsed.groupBy(*block)
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_lines"))
         .select(*block, (lines_before + 1 - F.col("first_id")).alias("offset"))
+        .withColumn("file_path", true_name(F.col("scanned_file")))
+        .withColumn(SAMPLE, bed.sample_of_file(F.col("file_path")))
     )
-    if file_names is None:
-        unescaped = F.url_decode(F.replace("scanned_file", F.lit("+"), F.lit("%2B")))
-        offsets = offsets.withColumn("file_path", unescaped)
-    else:
-        offsets = offsets.join(file_names.toDF("scanned_file", "file_path"), "scanned_file")
-    offsets = offsets.withColumn(SAMPLE, bed.sample_of_file(F.col("file_path")))
     line_no = F.col("row_id") + F.col("offset")
     return Delivery(
         parsed.join(broadcast_if_small(offsets), block)
@@ -164,3 +166,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fault", fault)
         .drop("_fields")
     )
+
+
+def _readable() -> Column:
+    return F.col("fault").isNull() | (F.col("fault") == INVALID_CALL)

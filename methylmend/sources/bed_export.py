@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylmend.columns import IMPUTED_LABEL, RESULT_COLUMNS, SAMPLE, SITE
-from methylmend.runtime.files import FileInfo, Folder
+from methylmend.runtime.files import FileInfo, Folder, scanned_name
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
-from methylmend.sources.text_files import readable_paths, write_text_files
+from methylmend.sources.text_files import readable_name, readable_paths, write_text_files
 
 # The fields of an exported line: name in the header, column in the result, and type.
 EXPORT_FIELDS = [
@@ -71,9 +71,9 @@ def list_exports(spark: SparkSession, output_dir: str) -> dict[str, FileInfo]:
 
 def read_exports(spark: SparkSession, output_dir: str) -> DataFrame:
     """All exported rows of a folder, with the sample taken from the file name."""
-    paths, file_names = readable_paths(spark, list_exports(spark, output_dir).values())
+    exports = list_exports(spark, output_dir)
     rows = spark.read.csv(
-        paths,
+        readable_paths(spark, exports.values()),
         schema=", ".join(f"`{title}` {data_type}" for title, _, data_type in EXPORT_FIELDS),
         sep="\t",
         quote="",
@@ -81,7 +81,8 @@ def read_exports(spark: SparkSession, output_dir: str) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     )
-    samples = file_names.withColumn(SAMPLE, F.regexp_extract("file_name", f"(?s){_EXPORT_NAME}", 1))
+    scanned = [(sample, scanned_name(spark, readable_name(f.name))) for sample, f in exports.items()]
+    samples = local_frame(spark, scanned, "sample_name string, scanned_file string")
     return (
         rows.withColumn("scanned_file", F.col("_metadata.file_name"))
         .join(broadcast_if_small(samples), "scanned_file")

@@ -22,7 +22,7 @@ _SAVED, _APPLIED = "_SAVED", "_APPLIED"
 class SampleTable:
     """A Parquet folder partitioned by sample, and by any further columns in ``partition_by``.
 
-    Writing the same rows again changes nothing, so a job that is repeated after a failure
+    Replacing with the same rows again changes nothing, so a job that is repeated after a failure
     neither loses nor doubles rows. One job at a time may write to a table.
     """
 
@@ -42,49 +42,43 @@ class SampleTable:
         """All rows, or only those of ``partitions``: rows with some of the partition columns."""
         if not self.exists():
             return local_frame(self.spark, [], self.schema)
-        stored_columns = [name for name in self.columns if name not in self.partition_by]
+        columns = self.columns
         rows = (
-            self.spark.read.schema(self.schema)
-            .parquet(escape_pattern(self.path))
-            .dropna(how="all", subset=stored_columns)
+            self._scan(self.path)
+            .dropna(how="all", subset=[name for name in columns if name not in self.partition_by])
             # Spark reads the folder of an empty name as null.
             .fillna({SAMPLE: ""})
-            .select(*self.columns)
+            .select(*columns)
         )
         return rows if partitions is None else only_partitions(rows, partitions)
 
-    def replace(self, rows: DataFrame, partitions: DataFrame | None = None) -> None:
-        """Replace the partitions that occur in ``rows`` or in ``partitions``, and no others.
+    def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """Replace the partitions that occur in ``rows``, and clear those in ``emptied``.
 
-        Name the ``partitions`` if some may be left without rows, or if ``rows`` is derived from
-        this table. The rows are then saved in a journal first, from which ``recover`` can finish
-        an interrupted replacement. Spark cannot overwrite a partition with nothing, so an emptied
-        one gets a row of nulls, which ``read`` skips.
+        Spark cannot overwrite a partition with nothing, so a cleared one gets a single row of
+        nulls, which ``read`` skips.
         """
         self.recover()
-        rows = rows.select(*self.columns)
-        if partitions is None or not self.exists():
-            self._write(rows, "overwrite")
-            return
+        self._write(self._with_placeholders(rows, emptied), "overwrite")
+
+    def rewrite(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+        """``replace``, for rows that are derived from the ones they replace.
 
+        A stop between removing a partition and moving the new one in would lose such rows for
+        good. So they are saved in a journal first, from which ``recover`` finishes the work.
+        """
         entry = ScratchFolder(self.spark, self._journal.location)
-        rows.write.mode("append").parquet(entry.location)
-        keys = list(self.partition_by)
-        emptied = partitions.select(*keys).subtract(self._saved(entry).select(*keys).distinct())
-        placeholders = rows.limit(0).unionByName(emptied, allowMissingColumns=True)
-        placeholders.write.mode("append").parquet(entry.location)
+        self._with_placeholders(rows, emptied).write.mode("append").parquet(entry.location)
         entry.write_note(_SAVED, "")
-        self._write(self._saved(entry), "overwrite")
-        entry.write_note(_APPLIED, "")
+        self._apply(entry)
         entry.discard()
 
     def recover(self) -> None:
-        """Finish a replacement that a stop interrupted. Call it before reading in order to write."""
+        """Finish an interrupted ``rewrite``. Call it before reading the rows to be rewritten."""
         for entry in self._journal.subfolders():
             notes = {file.name for file in entry.files()}
             if _SAVED in notes and _APPLIED not in notes:
-                self._write(self._saved(entry), "overwrite")
-                entry.write_note(_APPLIED, "")
+                self._apply(entry)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Unlike ``replace``, this leaves it to the caller not to add them twice."""
@@ -94,8 +88,18 @@ class SampleTable:
     def _journal(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_journal")
 
-    def _saved(self, entry: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(escape_pattern(entry.location))
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(escape_pattern(path))
+
+    def _apply(self, entry: Folder) -> None:
+        self._write(self._scan(entry.location), "overwrite")
+        entry.write_note(_APPLIED, "")
+
+    def _with_placeholders(self, rows: DataFrame, emptied: DataFrame | None) -> DataFrame:
+        rows = rows.select(*self.columns)
+        if emptied is None or not self.exists():
+            return rows
+        return rows.unionByName(emptied.select(*self.partition_by), allowMissingColumns=True)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gathers a small sample into one file and splits a large one over many tasks.
@@ -108,6 +112,11 @@ class SampleTable:
         )
 
 
+def samples_without(samples: DataFrame, rows: DataFrame) -> DataFrame:
+    """The samples that have none of ``rows``."""
+    return samples.select(SAMPLE).distinct().subtract(rows.select(SAMPLE).distinct())
+
+
 def only_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     """Keep the given partitions; a short list becomes a filter that leaves the rest unread."""
     keys = partitions.columns

@@ -5,14 +5,17 @@ from __future__ import annotations
 import gzip
 import re
 import shutil
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from methylmend.runtime.files import FileInfo, Folder, escape_pattern, scanned_name
+from methylmend.runtime.files import FileInfo, Folder, escape_pattern
 from methylmend.runtime.scratch import scratch_path, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
 
@@ -69,28 +72,42 @@ def write_text_files(
         )
 
 
-def readable_paths(spark: SparkSession, files: Iterable[FileInfo]) -> tuple[list[str], DataFrame]:
-    """Paths at which Spark's readers find exactly these files, and a table of their names.
+def readable_name(name: str) -> str:
+    """The name under which Spark can read a file: its own if possible, else an alias.
 
-    The table leads from ``scanned_file``, as ``_metadata.file_name`` will give it, to the true
-    ``file_name``. The readers silently skip a name that begins with ``_`` and fail on one with
-    ``:``, so such a file is read from a copy in the scratch space.
+    The readers silently skip a name that begins with ``_``, and fail on one that holds ``:``.
     """
-    locations, copies, names = [], [], []
+    if not name.startswith("_") and ":" not in name:
+        return name
+    return f"{name.encode().hex()}.alias" + (".gz" if name.endswith(".gz") else "")
+
+
+def true_name(scanned: Column) -> Column:
+    """A file's own name, from the escaped ``_metadata.file_name`` of the file or of its alias."""
+    aliased = F.decode(F.unhex(F.substring_index(scanned, ".", 1)), "UTF-8")
+    unescaped = F.url_decode(F.replace(scanned, F.lit("+"), F.lit("%2B")))
+    return F.when(scanned.rlike(r"\.alias(\.gz)?$"), aliased).otherwise(unescaped)
+
+
+def readable_paths(
+    spark: SparkSession, files: Iterable[FileInfo], alias_dir: str | None = None
+) -> list[str]:
+    """Paths at which Spark's readers find exactly these files.
+
+    A file that needs an alias is copied to ``alias_dir``, by default in the scratch space, unless
+    it is there already.
+    """
+    aliases = Folder(spark, alias_dir or scratch_path(spark, "aliases")).create()
+    present = {file.name for file in aliases.files()}
+    paths, copies = [], []
     for file in files:
-        name, location = file.name, file.location
-        if not has_plain_name(name):
-            name = uuid4().hex + (".gz" if name.endswith(".gz") else "")
-            location = scratch_path(spark, name)
+        name = readable_name(file.name)
+        location = file.location if name == file.name else f"{aliases.location}/{name}"
+        if name != file.name and name not in present:
             copies.append((file.location, location))
-        locations.append(escape_pattern(location))
-        names.append((scanned_name(spark, name), file.name))
+        paths.append(escape_pattern(location))
     _run_in_tasks(spark, _copy, copies)
-    return locations, local_frame(spark, names, "scanned_file string, file_name string")
-
-
-def has_plain_name(name: str) -> bool:
-    return not name.startswith("_") and ":" not in name
+    return paths
 
 
 def _run_in_tasks(spark: SparkSession, action, arguments: list[tuple]) -> None:
@@ -108,37 +125,39 @@ def _open(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
-def _copy(source: str, target: str) -> None:
-    source_fs, source_path = _open(source)
-    target_fs, target_path = _open(target)
-    draft = f"{target_path}.draft-{uuid4().hex}"
-    with (
-        source_fs.open_input_stream(source_path, compression=None) as reader,
-        target_fs.open_output_stream(draft, compression=None) as writer,
-    ):
+@contextmanager
+def _whole_file(location: str) -> Iterator[BinaryIO]:
+    """Write to a hidden draft of this attempt, so that a lost or repeated task does no harm."""
+    file_system, path = _open(location)
+    parent = path.rpartition("/")[0]
+    draft = f"{parent}/.draft-{uuid4().hex}"
+    file_system.create_dir(parent)
+    with file_system.open_output_stream(draft, compression=None) as writer:
+        yield writer
+    file_system.move(draft, path)
+
+
+def _append(file_system: fs.FileSystem, path: str, writer: BinaryIO) -> None:
+    with file_system.open_input_stream(path, compression=None) as reader:
         shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
-    target_fs.move(draft, target_path)
+
+
+def _copy(source: str, target: str) -> None:
+    with _whole_file(target) as writer:
+        _append(*_open(source), writer)
 
 
 def _join_parts(parts_folder: str, target: str, head: bytes) -> None:
-    """Each attempt writes a draft of its own, so a lost or repeated task does no harm."""
-    parts_fs, parts_path = _open(parts_folder)
-    listing = parts_fs.get_file_info(fs.FileSelector(parts_path, allow_not_found=True))
+    file_system, path = _open(parts_folder)
+    listing = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
     parts = sorted((part for part in listing if part.base_name.startswith("part-")), key=_rank)
-
-    target_fs, target_path = _open(target)
-    parent = target_path.rpartition("/")[0]
-    target_fs.create_dir(parent)
-    draft = f"{parent}/.draft-{uuid4().hex}"
     with (
-        target_fs.open_output_stream(draft, compression=None) as raw,
+        _whole_file(target) as raw,
         gzip.open(raw, "wb", compresslevel=1) if target.endswith(".gz") else raw as writer,
     ):
         writer.write(head)
         for part in parts:
-            with parts_fs.open_input_stream(part.path, compression=None) as reader:
-                shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
-    target_fs.move(draft, target_path)
+            _append(file_system, part.path, writer)
 
 
 def _rank(part: fs.FileInfo) -> tuple[int, int]:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from methylmend.runtime.files import Folder, escape_pattern
 from methylmend.runtime.scratch import scratch_scope
 from methylmend.sources.bed import file_blocks, list_bed_files
-from methylmend.sources.text_files import has_plain_name
+from methylmend.sources.text_files import readable_paths
 
 # A file that is moved in keeps its old date, and by default Spark ignores it after a week.
 _ANY_AGE = "36500d"
@@ -26,22 +26,27 @@ def watch_parquet(
 
 
 def watch_bed_files(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, alias_dir: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of the BED files that appear, each whole, directly in a folder.
 
-    Spark's file stream cannot see a name that begins with ``_`` or holds ``:``, so such a file
-    is an error here rather than a silent loss.
+    Spark's file stream cannot read a name that begins with ``_`` or holds ``:``. Such files are
+    copied to ``alias_dir``, which is watched too and must last as long as the checkpoint. That
+    happens here, so one that arrives while the stream runs is read at its next start.
     """
-    unseen = [file.name for file in list_bed_files(spark, folder) if not has_plain_name(file.name)]
-    if unseen:
-        raise ValueError(f"rename these files, which a stream cannot read: {unseen}")
+    readable_paths(spark, list_bed_files(spark, folder), alias_dir)
+    aliased = _reader(spark, max_files_per_batch).text(escape_pattern(alias_dir))
+
     # A recursive listing keeps Spark from taking subfolders for partitions. They stay unread.
-    lines = _reader(spark, max_files_per_batch).text(
+    listed = _reader(spark, max_files_per_batch).text(
         escape_pattern(folder), pathGlobFilter="*.{bed,bed.gz}", recursiveFileLookup=True
     )
     depth = len(re.split("/+", Folder(spark, folder).location))
-    return file_blocks(lines.where(F.size(F.split("_metadata.file_path", "/+")) == depth + 1))
+    direct = listed.where(
+        (F.size(F.split("_metadata.file_path", "/+")) == depth + 1)
+        & ~F.col("_metadata.file_name").contains(":")
+    )
+    return file_blocks(direct).unionByName(file_blocks(aliased))
 
 
 def on_each_batch(

@@ -11,6 +11,8 @@ from methylmend.columns import SAMPLE
 from methylmend.operators.calls import valid_calls
 from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
+from methylmend.plans.updates import store_interpolation
+from methylmend.runtime.sizing import evaluate
 from methylmend.sources import schemas
 from methylmend.sources.bed import Delivery, parse_file_blocks
 from methylmend.sources.sample_table import SampleTable
@@ -61,8 +63,8 @@ def impute_arrivals(
     def impute(batch: DataFrame) -> None:
         delivery = parse_file_blocks(batch)
         store.add(delivery)
-        samples = delivery.lines.select(SAMPLE).distinct()
+        samples = evaluate(delivery.lines.select(SAMPLE).distinct())
         cohort = Cohort(measure(store.calls.read(samples), options), sites, samples, options)
-        results.replace(cohort.interpolated, samples)
+        store_interpolation(cohort, results)
 
     return on_each_batch(lines, checkpoint, impute)

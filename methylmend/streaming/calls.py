@@ -52,7 +52,7 @@ class MergedSites:
         arrived = split_strands(valid_calls(calls))
         touched = arrived.select(SAMPLE, zone).distinct()
         pairs = pair_strands(table.read(touched).drop("zone").unionByName(arrived))
-        table.replace(pairs.select("*", zone), touched)
+        table.rewrite(pairs.select("*", zone))
 
 
 def merge_arriving_calls(calls: DataFrame, sites: MergedSites, checkpoint: str) -> DataStreamWriter:

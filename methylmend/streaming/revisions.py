@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from methylmend.columns import SAMPLE
 from methylmend.operators.calls import valid_calls
 from methylmend.options import ImputeOptions
-from methylmend.plans.updates import CallStore
+from methylmend.plans.updates import CallStore, store_interpolation
+from methylmend.runtime.sizing import evaluate
 from methylmend.sources.sample_table import SampleTable
 from methylmend.streaming.arrivals import on_each_batch
 
@@ -29,7 +30,7 @@ def impute_revisions(
 
     def refresh(batch: DataFrame) -> None:
         store.merge(batch)
-        samples = valid_calls(batch).select(SAMPLE).distinct()
-        results.replace(store.cohort(sites, options, samples).interpolated, samples)
+        samples = evaluate(valid_calls(batch).select(SAMPLE).distinct())
+        store_interpolation(store.cohort(sites, options, samples), results)
 
     return on_each_batch(revisions, checkpoint, refresh)

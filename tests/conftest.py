@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from methylmend.runtime.sizing import local_frame
 from tests.odd_study import write_odd_study
-from tests.support import start_session, study_dir
+from tests.support import assert_scalable_plan, start_session, study_dir
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +38,30 @@ def conf(spark):
     yield change
     for name, value in original.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """Runs the jobs of a module's selected tests side by side; yields their futures by job.
+
+    On tiny tables a job spends most of its time in planning, which uses a single core. A test
+    names its job in the parameter ``job``, and the module says where it runs in ``data_dir``.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    jobs = [item.callspec.params["job"] for item in selected if "job" in item.fixturenames]
+    data_dir = request.getfixturevalue("data_dir")
+
+    def run(job):
+        result = job(spark, data_dir)
+        assert_scalable_plan(result)
+        return result.toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in dict.fromkeys(jobs)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started, job) -> pa.Table:
+    """The rows of the test's ``job``."""
+    return started[job].result()

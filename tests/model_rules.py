@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from methylmend.columns import FEATURES, SAMPLE, SAMPLE_SITE
 from methylmend.queries.shared_sql import stages
@@ -27,9 +27,9 @@ def interpolation(rows: pd.DataFrame) -> pd.Series:
 
 
 def assert_model_result(
-    result: DataFrame, data_dir: str, shared: bool = False, **options
+    result: pa.Table, data_dir: str, shared: bool = False, **options
 ) -> pd.DataFrame:
-    found = result.toArrow().to_pandas().set_index(SAMPLE_SITE).sort_index()
+    found = result.to_pandas().set_index(SAMPLE_SITE).sort_index()
     masked, scoring = stage(data_dir, "masked", **options), stage(data_dir, "scoring", **options)
     if not shared:
         scoring = with_model(scoring, stage(data_dir, "training", **options))

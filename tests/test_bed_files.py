@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from methylmend.columns import RESULT_COLUMNS
-from methylmend.sources import schemas
+from methylmend.sources import bed, schemas
 from methylmend.sources.bed import find_bed_files, read_bed_files
 from methylmend.sources.bed_export import read_exports, summarise_exports, write_bed_files
 from methylmend.sources.parquet import read_catalogue
@@ -73,6 +73,16 @@ def test_a_file_split_between_tasks_loses_only_its_first_line(spark, tmp_path, c
     ]
 
 
+def test_a_large_gzipped_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bed, "LARGE_GZIP_BYTES", 0)
+    calls = [("s", "1", n, n + 1, "+", -1 if n == 77 else 1, 1.0) for n in range(2, 200)]
+    write_bed(tmp_path / "s.bed.gz", calls)
+    delivery = read(spark, tmp_path)
+    assert len(delivery.lines.inputFiles()) > 1
+    assert rows(delivery.calls.drop("file_path")) == calls
+    assert rows(delivery.rejected, "line_no") == [(77,)]
+
+
 def test_files_with_awkward_names_are_read(spark, tmp_path):
     samples = ["_first", "a+b c%20", "star*", "[1]{2}", "12:30", "Größe"]
     folder = tmp_path / "in [put]"

@@ -19,18 +19,18 @@ from tests.support import study_dir
 
 
 @pytest.fixture(scope="module")
-def study() -> str:
+def data_dir() -> str:
     return study_dir("sf0.01")
 
 
 @pytest.fixture(scope="module")
-def training(study) -> pd.DataFrame:
-    return with_model(stage(study, "training"), stage(study, "training"))
+def training(data_dir) -> pd.DataFrame:
+    return with_model(stage(data_dir, "training"), stage(data_dir, "training"))
 
 
 @pytest.fixture(scope="module")
-def scoring(study, training) -> pd.DataFrame:
-    return with_model(stage(study, "scoring"), training)
+def scoring(data_dir, training) -> pd.DataFrame:
+    return with_model(stage(data_dir, "scoring"), training)
 
 
 @pytest.fixture(scope="module")
@@ -50,21 +50,27 @@ def linear_predictions(scoring, least_squares) -> pd.Series:
     return pd.Series((design(scoring) * weights.to_numpy()).sum(axis=1), scoring.index)
 
 
+def on(job):
+    return pytest.mark.parametrize("job", [job])
+
+
 def design(rows: pd.DataFrame) -> np.ndarray:
     return np.column_stack([np.ones(len(rows)), rows[FEATURES]])
 
 
 def by_site(result) -> pd.DataFrame:
-    return result.toArrow().to_pandas().set_index(SAMPLE_SITE).sort_index()
+    return result.to_pandas().set_index(SAMPLE_SITE).sort_index()
 
 
-def test_linear_model_fit(spark, study, least_squares):
-    fits = modelling.linear_model_fit(spark, study).toPandas().set_index("sample_name").sort_index()
+@on(modelling.linear_model_fit)
+def test_linear_model_fit(result, least_squares):
+    fits = result.to_pandas().set_index("sample_name").sort_index()
     np.testing.assert_allclose(fits, least_squares, rtol=1e-8)
 
 
-def test_least_absolute_error_fit(spark, study, training):
-    fits = modelling.least_absolute_error_fit(spark, study).toPandas().set_index("sample_name")
+@on(modelling.least_absolute_error_fit)
+def test_least_absolute_error_fit(result, training):
+    fits = result.to_pandas().set_index("sample_name")
     assert set(fits.index) == set(training.index.get_level_values("sample_name"))
     for name, rows in training.groupby("sample_name"):
         errors = design(rows) @ fits.loc[name, WEIGHT_NAMES].to_numpy(float) - rows.methylation
@@ -73,41 +79,35 @@ def test_least_absolute_error_fit(spark, study, training):
         assert lowest <= fits.mae[name] <= 1.001 * lowest
 
 
-def test_impute_linear(spark, study, linear_predictions):
-    result = assert_model_result(modelling.impute_linear(spark, study), study)
-    predicted = result.methylation[linear_predictions.index]
+@on(modelling.impute_linear)
+def test_impute_linear(result, data_dir, linear_predictions):
+    predicted = assert_model_result(result, data_dir).methylation[linear_predictions.index]
     np.testing.assert_allclose(predicted, linear_predictions.clip(0, 100), rtol=1e-8)
 
 
-def test_the_steps_from_prediction_to_result(spark, study, linear_predictions):
-    trusted = stage(study, "masked").methylation
-    filled = trusted.fillna(linear_predictions)
-    merged = by_site(stages.merge_predictions(spark, study))
-    for found, expected in [
-        (by_site(stages.key_predictions(spark, study)).prediction, linear_predictions),
-        (merged.prediction, linear_predictions.reindex(trusted.index)),
-        (merged.methylation, trusted),
-        (by_site(stages.fill_prediction(spark, study)).methylation, filled),
-        (by_site(stages.clip_percent(spark, study)).methylation, filled.clip(0, 100)),
-    ]:
-        pd.testing.assert_series_equal(found, expected, check_names=False, rtol=1e-8)
-
-
-def test_impute_model(spark, study):
-    assert_model_result(modelling.impute_model(spark, study), study)
-
-
-def test_impute_model_unlimited(spark, odd_study):
-    result = modelling.impute_model_unlimited(spark, odd_study)
-    assert_model_result(result, odd_study, max_distance=None, blacklist=False)
+@pytest.mark.parametrize(
+    "job",
+    [stages.key_predictions, stages.merge_predictions, stages.fill_prediction, stages.clip_percent],
+)
+def test_the_steps_from_prediction_to_result(job, result, data_dir, linear_predictions):
+    trusted = stage(data_dir, "masked").methylation
+    expected = {
+        stages.key_predictions: {"prediction": linear_predictions},
+        stages.merge_predictions: {"methylation": trusted, "prediction": linear_predictions},
+        stages.fill_prediction: {"methylation": trusted.fillna(linear_predictions)},
+        stages.clip_percent: {"methylation": trusted.fillna(linear_predictions).clip(0, 100)},
+    }
+    pd.testing.assert_frame_equal(by_site(result), pd.DataFrame(expected[job]), rtol=1e-8)
 
 
-def test_impute_shared_model(spark, odd_study):
-    assert_model_result(modelling.impute_shared_model(spark, odd_study), odd_study, shared=True)
+@on(modelling.impute_model)
+def test_impute_model(result, data_dir):
+    assert_model_result(result, data_dir)
 
 
-def test_model_leaderboard(spark, study, least_squares):
-    board = modelling.model_leaderboard(spark, study).toPandas()
+@on(modelling.model_leaderboard)
+def test_model_leaderboard(result, least_squares):
+    board = result.to_pandas()
     leaders = board[board.model_rank == 1].set_index("sample_name").sort_index()
     assert leaders.n_train.to_dict() == least_squares.n_train.to_dict()
     assert (board.groupby("sample_name").family.nunique() == 4).all()
@@ -115,8 +115,9 @@ def test_model_leaderboard(spark, study, least_squares):
     assert len(ratio) > 0 and ratio.between(0.7, 1.02).all()
 
 
-def test_stacked_ensemble(spark, study, training):
-    found = by_site(modelling.stacked_ensemble(spark, study))
+@on(modelling.stacked_ensemble)
+def test_stacked_ensemble(result, training):
+    found = by_site(result)
     pd.testing.assert_series_equal(found.methylation, training.methylation)
     assert np.isfinite(found).all(axis=None)
     for _, rows in found.groupby("sample_name"):
@@ -127,8 +128,9 @@ def test_stacked_ensemble(spark, study, training):
             assert errors.ensemble_pred <= 1.05 * errors.min()
 
 
-def test_predict_missing(spark, study, scoring):
-    found = by_site(modelling.predict_missing(spark, study))
+@on(modelling.predict_missing)
+def test_predict_missing(result, scoring):
+    found = by_site(result)
     pd.testing.assert_frame_equal(found[FEATURES], scoring[FEATURES])
     assert np.isfinite(found.prediction).all()
     assert (found.groupby("sample_name").model_id.nunique() == 1).all()
@@ -150,8 +152,9 @@ def test_stored_models_are_not_trained_again(spark, tmp_path):
     assert set(tried.values()) == {3}
 
 
-def test_model_vs_interpolation(spark, study, training):
-    found = by_site(modelling.model_vs_interpolation(spark, study))
+@on(modelling.model_vs_interpolation)
+def test_model_vs_interpolation(result, training):
+    found = by_site(result)
     held_out = training.index.get_level_values("start_pos") // 1000 % 5 == 2
     expected = with_model(training[held_out], training[~held_out])
     pd.testing.assert_series_equal(found.interpolated, interpolation(expected), check_names=False)
@@ -160,16 +163,18 @@ def test_model_vs_interpolation(spark, study, training):
     assert 0.7 < errors.predicted / errors.interpolated < 1.1
 
 
-def test_feature_importance(spark, study):
-    found = modelling.feature_importance(spark, study).toPandas()
+@on(modelling.feature_importance)
+def test_feature_importance(result):
+    found = result.to_pandas()
     share = found.groupby("feature").importance.mean()
     assert (found.groupby("sample_name").feature_rank.sum() == 1 + 2 + 3 + 4).all()
     assert min(share.b_meth, share.f_meth) > max(share.b_dist, share.f_dist)
 
 
-def test_low_rank_completion(spark, study):
-    found = by_site(modelling.low_rank_completion(spark, study))
-    cells = stage(study, "masked").reset_index()
+@on(modelling.low_rank_completion)
+def test_low_rank_completion(result, data_dir):
+    found = by_site(result)
+    cells = stage(data_dir, "masked").reset_index()
     number = cells.sample_name.rank(method="dense").astype(int) - 1
     cells["cell_role"] = np.select(
         [cells.methylation.isna(), (cells.start_pos + number) % 10 == 0], ["gap", "holdout"], "train"

@@ -15,7 +15,7 @@ from methylmend.columns import FEATURES
 from methylmend.models.cells import GRID_SHAPE
 from methylmend.models.explain import permutation_importance
 from methylmend.models.least_absolute import fit_least_absolute, minimise_absolute_error
-from methylmend.models.linear import WEIGHT_NAMES, describe_linear_fits, solve_moments
+from methylmend.models.linear import WEIGHT_NAMES, describe_linear_fits, fit_without_each_fold
 from methylmend.models.scoring import predict
 from methylmend.models.search import ModelSearch
 from methylmend.models.trees import Recipe, grow
@@ -92,13 +92,19 @@ def test_least_squares_equals_a_direct_solution(awkward):
         assert fits.mae[name] == pytest.approx(np.abs(expected - y).mean(), abs=1e-7)
 
 
-def test_non_negative_weights_drop_a_harmful_feature():
-    x = np.random.default_rng(0).normal(size=(500, 2))
-    terms = np.column_stack([np.ones(500), x, 3 + 2 * x[:, 0] - x[:, 1]])
-    moments = (terms.T @ terms)[np.triu_indices(4)]
-    assert solve_moments(moments) == pytest.approx([3, 2, -1])
-    alone = np.linalg.lstsq(terms[:, :2], terms[:, 3], rcond=None)[0]
-    assert solve_moments(moments, non_negative=True) == pytest.approx([*alone, 0])
+def test_non_negative_weights_drop_a_harmful_feature(frame):
+    table = pd.DataFrame(np.random.default_rng(0).normal(size=(500, 2)), columns=["a", "b"])
+    table = table.assign(methylation=3 + 2 * table.a - table.b, fold=table.index % 2, key="k")
+    schema = "a double, b double, methylation double, fold int, key string"
+    rows = frame(table.itertuples(index=False), schema)
+    for fit in fit_without_each_fold(rows, "key", ["a", "b"], 2).collect():
+        assert fit.weights == pytest.approx([3, 2, -1])
+
+    fits = fit_without_each_fold(rows, "key", ["a", "b"], 2, non_negative=True).collect()
+    assert len(fits) == 3
+    for fit in fits:
+        others = table[table.fold != fit.fold]
+        assert fit.weights == pytest.approx([*np.polyfit(others.a, others.methylation, 1)[::-1], 0])
 
 
 def test_the_absolute_error_solver_finds_the_best_plane_through_five_rows():

@@ -28,14 +28,14 @@ def test_names_survive_as_partitions(table, frame):
 def test_replacing_touches_only_the_named_samples(table, frame):
     table.replace(frame([("a", 1), ("b", 2), ("c", 3)], SCHEMA))
     for _ in range(2):
-        table.replace(frame([("a", 9)], SCHEMA), frame(["a", "b"], "sample_name string"))
+        table.replace(frame([("a", 9)], SCHEMA), frame(["b"], "sample_name string"))
         assert rows(table.read()) == [("a", 9), ("c", 3)]
 
 
 def test_reading_some_samples_prunes_the_others(table, frame, monkeypatch):
     table.replace(frame([("a", 1), ("b", 2), ("c", 3)], SCHEMA))
     wanted = frame(["a", "c", "c"], "sample_name string")
-    assert "PartitionFilters: [" in plan_of(table.read(wanted))
+    assert "PartitionFilters: [coalesce(sample_name" in plan_of(table.read(wanted))
     assert rows(table.read(wanted)) == [("a", 1), ("c", 3)]
     assert table.read(wanted.limit(0)).isEmpty()
 
@@ -43,7 +43,7 @@ def test_reading_some_samples_prunes_the_others(table, frame, monkeypatch):
     assert rows(table.read(wanted)) == [("a", 1), ("c", 3)]
 
 
-def test_an_interrupted_replacement_is_finished_once(table, frame, monkeypatch):
+def test_an_interrupted_rewrite_is_finished_once(table, frame, monkeypatch):
     table.replace(frame([("a", 1), ("b", 2)], SCHEMA))
     write = SampleTable._write
 
@@ -53,7 +53,7 @@ def test_an_interrupted_replacement_is_finished_once(table, frame, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SampleTable, "_write", stop_halfway)
-        table.replace(table.read().selectExpr("sample_name", "value * 10 AS value"), table.read())
+        table.rewrite(table.read().selectExpr("sample_name", "value * 10 AS value"))
     table.recover()
     assert rows(table.read()) == [("a", 10), ("b", 20)]
 

@@ -71,7 +71,8 @@ def test_each_file_is_ingested_exactly_once(spark, tmp_path, inbox, checkpoint,
     store = IngestedFiles(spark, str(tmp_path / "store"))
 
     def job():
-        return ingest_bed_files(watch_bed_files(spark, str(inbox), 1), store, checkpoint)
+        lines = watch_bed_files(spark, str(inbox), str(tmp_path / "aliases"), 1)
+        return ingest_bed_files(lines, store, checkpoint)
 
     call = ("", "CHR1", 0, 1, "*", 5, 1.0)
     write_bed(inbox / "a b.bed", [call, call, ("", "chr1", 0, 5, "+", 5, 1.0)])
@@ -93,7 +94,8 @@ def test_a_further_file_redoes_its_sample_alone(
     store = IngestedFiles(spark, str(tmp_path / "store"))
 
     def job():
-        return impute_arrivals(watch_bed_files(spark, str(inbox)), store, sites, results, checkpoint)
+        lines = watch_bed_files(spark, str(inbox), str(tmp_path / "aliases"))
+        return impute_arrivals(lines, store, sites, results, checkpoint)
 
     for sample in "ab":
         write_bed(inbox / f"{sample}.bed", sample_calls(sample))
