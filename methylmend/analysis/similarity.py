@@ -9,11 +9,10 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from methylmend.analysis.sites import site_matrix
 from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
 from methylmend.functions.statistics import NOISE, mean_difference, pearson
 from methylmend.operators.joins import join_sites
-from methylmend.operators.numbering import number_samples
+from methylmend.operators.matrix import site_matrix
 from methylmend.operators.pairwise import sums_between_tracks
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
@@ -63,17 +62,15 @@ def borrow_from_donors(trusted: DataFrame, result: DataFrame, donors: DataFrame)
     )
 
 
-def principal_components(result: DataFrame, n_components: int = 3) -> DataFrame:
-    """Each sample's score on the leading components, over the sites that all samples have.
+def principal_components(values: DataFrame, samples: DataFrame, n_components: int = 3) -> DataFrame:
+    """The scores of the numbered ``samples`` on their leading components, over the shared sites.
 
     Values are centred per site and not scaled. A component is signed so that its largest score
     is positive, and left out if it explains nothing. The sites stay distributed: only the
     scores, a few numbers per sample, come back from MLlib.
     """
-    rows = materialise(result.select(*SAMPLE_SITE, "methylation", "imputed").dropna())
-    samples = number_samples(rows)
     n_samples = samples.count()
-    centred = materialise(_centre_complete_sites(site_matrix(rows, samples), n_samples))
+    centred = materialise(_centre_complete_sites(site_matrix(values, samples), n_samples))
     squares = F.aggregate("centred", F.lit(0.0), lambda total, value: total + value * value)
     n_sites, total = centred.agg(F.count("*"), F.sum(squares)).first()
 
@@ -91,7 +88,7 @@ def principal_components(result: DataFrame, n_components: int = 3) -> DataFrame:
             ]
     schema = "sample_no bigint, component int, score double, variance_share double"
     return (
-        samples.join(local_frame(result.sparkSession, scores, schema), "sample_no")
+        samples.join(local_frame(values.sparkSession, scores, schema), "sample_no")
         .where(F.col("variance_share") >= NOISE)
         .withColumn("n_sites", F.lit(n_sites).cast("bigint"))
         .drop("sample_no")

@@ -19,7 +19,7 @@ SKETCH_SCHEMA = "sample_name string, sketch binary"
 def estimate_ceilings(
     merged: DataFrame, quantile: float = ImputeOptions.ceiling_quantile, rank_error: float = 1e-4
 ) -> DataFrame:
-    """Each sample's coverage ceiling to within ``rank_error``, and exactly how many sites reach it."""
+    """Each sample's ceiling to within ``rank_error``, and exactly how many sites reach it."""
     coverages = materialise(merged.select(SAMPLE, "total_coverage"))
     estimate = F.percentile_approx("total_coverage", quantile, int(1 / rank_error))
     estimates = coverages.groupBy(SAMPLE).agg(estimate.alias("ceiling_estimate"))
@@ -35,7 +35,7 @@ def estimate_ceilings(
 
 
 def sketch_sites(covered: DataFrame, log_registers: int = 14) -> DataFrame:
-    """A HyperLogLog sketch of each sample's sites: 8 KB and about 0.8% error at the default size."""
+    """A HyperLogLog sketch of each sample's sites, by default of 8 KB and about 0.8% error."""
     sketch = F.hll_sketch_agg(F.xxhash64(*SITE), log_registers)
     return covered.groupBy(SAMPLE).agg(sketch.alias("sketch"))
 

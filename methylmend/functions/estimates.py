@@ -1,4 +1,4 @@
-"""Expressions over a row and its two neighbours (``b_dist``, ``f_dist``, ``b_meth``, ``f_meth``)."""
+"""Expressions over a row and its two neighbours, given by the columns in ``FEATURES``."""
 
 from __future__ import annotations
 

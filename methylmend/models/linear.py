@@ -31,7 +31,7 @@ def named_weights(weights: Column) -> list[Column]:
 
 
 def fit_linear(training: DataFrame, min_rows: int = SearchOptions.min_rows) -> DataFrame:
-    """``n_train`` and the least-squares ``weights`` of each sample that has enough complete rows."""
+    """``n_train`` and the least-squares ``weights`` of each sample with enough complete rows."""
     moments = _moments(training.dropna(subset=FEATURES), [SAMPLE], FEATURES)
     n_train = F.col("_m0_0").cast("bigint")
     return moments.where(n_train >= min_rows).select(

@@ -1,78 +1,131 @@
-"""Imputation across samples, by a low-rank model of the site-by-sample matrix."""
+"""Imputation across samples, by a low-rank model of the site-by-sample matrix.
+
+The model is the site's mean plus a product of site and sample factors, fitted by alternating
+least squares. The matrix is tall and thin, and MLlib's ALS would gather each sample's whole
+column in one task. Here the matrix stays split by site: a task solves the factors of its own
+sites and returns a few sums per sample, so an iteration is one scan and moves no values.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
+from methylmend.columns import SAMPLE_SITE, SITE
 from methylmend.functions.estimates import clip_percent
-from methylmend.operators.alignment import for_every_sample
-from methylmend.operators.joins import join_sites
-from methylmend.operators.numbering import number_rows, number_samples
+from methylmend.operators.matrix import site_matrix
+from methylmend.operators.numbering import number_samples
 from methylmend.options import SearchOptions
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small
+from methylmend.runtime.sizing import broadcast_if_small, local_frame
 
 
-def complete_matrix(trusted: DataFrame, samples: DataFrame, holdout_every: int = 10) -> DataFrame:
-    """Estimate every cell, and hold some trusted values out so that the estimates can be judged.
-
-    ``cell_role`` is ``train``, ``holdout`` or ``gap``. The held-out cells are staggered by the
-    sample's number among ``samples``, so that no site loses all its values.
-    """
-    held_out = (F.col("start_pos") + F.col("sample_no")) % holdout_every == 0
-    role = F.when(held_out, "holdout").otherwise("train").alias("cell_role")
-    cells = trusted.join(broadcast_if_small(number_samples(samples)), SAMPLE).select(
-        *SAMPLE_SITE, "sample_no", role, "methylation"
-    )
-    return (
-        join_sites(estimate_cells(cells.where(F.col("cell_role") == "train")), cells, "left")
-        .fillna({"cell_role": "gap"})
-        .select(*SAMPLE_SITE, "cell_role", "methylation", "estimate")
-    )
-
-
-def estimate_cells(
-    known: DataFrame,
+def complete_matrix(
+    trusted: DataFrame,
+    samples: DataFrame,
+    *,
     rank: int = 3,
     penalty: float = 2.0,
     iterations: int = 8,
+    holdout_every: int = 10,
     seed: int = SearchOptions.seed,
 ) -> DataFrame:
-    """An ``estimate`` for every sample of ``known``, which carries ``sample_no``, at every site.
+    """An ``estimate`` for every cell whose sample and whose site both have a value to learn from.
 
-    The model is the site's mean plus a product of site and sample factors, which alternating
-    least squares fits to the deviations from that mean. ``penalty`` is in percentage points: a
-    factor that explains less is shrunk to nothing. MLlib allows up to 2^31 sites.
+    ``cell_role`` is ``train``, ``gap``, or ``holdout`` for a trusted value that is kept from the
+    fit so that the estimates can be judged. The held-out cells are staggered by sample, so that
+    no site loses all its values. ``penalty`` is in percentage points: a factor that explains less
+    is shrunk to nothing.
     """
-    site_means = known.groupBy(*SITE).agg(F.avg("methylation").alias("site_mean"))
-    sites = number_rows(site_means, SITE, "site_no")
-    if sites.isEmpty():
-        return known.select(*SAMPLE_SITE, F.col("methylation").alias("estimate"))
-
-    deviation = (F.col("methylation") - F.col("site_mean")).alias("deviation")
-    n_blocks = known.sparkSession.sparkContext.defaultParallelism
-    model = ALS(
-        userCol="site_no",
-        itemCol="sample_no",
-        ratingCol="deviation",
-        rank=rank,
-        regParam=penalty,
-        maxIter=iterations,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=seed,
-    ).fit(known.join(sites, SITE).select("site_no", "sample_no", deviation))
-
-    site_factors = sites.join(model.userFactors.toDF("site_no", "site_factors"), "site_no")
-    sample_factors = (
-        known.select(SAMPLE, "sample_no")
-        .distinct()
-        .join(model.itemFactors.toDF("sample_no", "sample_factors"), "sample_no")
+
+    def held_out(sample_no: Column) -> Column:
+        return (F.col("start_pos") + sample_no) % holdout_every == 0
+
+    numbered = number_samples(samples)
+    known = F.transform("methylations", lambda value, number: F.when(~held_out(number), value))
+    matrix = materialise(
+        site_matrix(trusted.withColumn("imputed", F.lit(False)), numbered)
+        .select(*SITE, "methylations", F.explode(F.array(known)).alias("known"))
+        .where(F.array_max("known").isNotNull())
+    )
+
+    factors = np.random.default_rng(seed).normal(size=(numbered.count(), rank))
+    learned: list[int] = []
+    for _ in range(iterations):
+        factors, learned = _improve(matrix, factors, penalty)
+
+    @F.arrow_udf("array<double>")
+    def estimate(cells: pa.Array) -> pa.Array:
+        means, _, _, site_factors = _fit_sites(cells, factors, penalty)
+        return _as_lists(means + site_factors @ factors.T)
+
+    cells = F.arrays_zip("methylations", "estimates")
+    value = F.col("cell.methylations")
+    role = F.when(value.isNull(), "gap").when(held_out(F.col("sample_no")), "holdout")
+    with_factors = local_frame(trusted.sparkSession, zip(learned), "sample_no bigint")
+    return (
+        matrix.withColumn("estimates", estimate("known"))
+        .select(*SITE, F.posexplode(cells).alias("sample_no", "cell"))
+        .join(broadcast_if_small(numbered.join(with_factors, "sample_no")), "sample_no")
+        .select(
+            *SAMPLE_SITE,
+            role.otherwise("train").alias("cell_role"),
+            value.alias("methylation"),
+            clip_percent(F.col("cell.estimates")).alias("estimate"),
+        )
     )
-    product = sum(F.col("site_factors")[i] * F.col("sample_factors")[i] for i in range(rank))
-    return for_every_sample(materialise(site_factors), sample_factors).select(
-        *SAMPLE_SITE, clip_percent(F.col("site_mean") + product).alias("estimate")
+
+
+def _improve(
+    matrix: DataFrame, factors: np.ndarray, penalty: float
+) -> tuple[np.ndarray, list[int]]:
+    """One iteration: the next sample factors, and the numbers of the samples that have values."""
+    rank = factors.shape[1]
+
+    def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(factors), rank, rank + 1))
+        for batch in batches:
+            _, deviations, present, sites = _fit_sites(batch["known"], factors, penalty)
+            sums[..., :rank] += _penalised_products(present.T, sites, penalty)
+            sums[..., rank] += deviations.T @ sites
+        seen = np.flatnonzero(sums[:, 0, 0])
+        flat = sums[seen].reshape(len(seen), rank * (rank + 1))
+        yield pa.record_batch({"sample_no": seen, "sums": _as_lists(flat)})
+
+    totals = (
+        matrix.select("known")
+        .mapInArrow(normal_equations, "sample_no bigint, sums array<double>")
+        .groupBy("sample_no")
+        .agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(rank * (rank + 1))]))
+        .collect()
     )
+    learned = [sample_no for sample_no, _ in totals]
+    equations = np.reshape([sums for _, sums in totals], (-1, rank, rank + 1))
+    improved = np.zeros_like(factors)
+    improved[learned] = np.linalg.solve(equations[..., :rank], equations[..., rank:])[..., 0]
+    return improved, learned
+
+
+def _fit_sites(cells: pa.Array, factors: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:
+    """For a block of matrix rows: means, deviations, which cells are present, and site factors."""
+    values = cells.flatten().to_numpy(zero_copy_only=False).reshape(len(cells), len(factors))
+    means = np.nanmean(values, axis=1, keepdims=True)
+    deviations, present = np.nan_to_num(values - means), np.isfinite(values).astype(float)
+    products = _penalised_products(present, factors, penalty)
+    site_factors = np.linalg.solve(products, (deviations @ factors)[..., None])[..., 0]
+    return means, deviations, present, site_factors
+
+
+def _penalised_products(present: np.ndarray, factors: np.ndarray, penalty: float) -> np.ndarray:
+    """Per row of ``present``, the left side of its ridge regression on ``factors``."""
+    outer = factors[:, :, None] * factors[:, None, :] + penalty * np.eye(factors.shape[1])
+    return np.tensordot(present, outer, axes=1)
+
+
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(offsets, rows.ravel())

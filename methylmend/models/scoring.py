@@ -26,7 +26,7 @@ def predict(rows: DataFrame, models: DataFrame, key: str = SAMPLE) -> DataFrame:
     linear = broadcast_if_small(models.select(key, "model_id", "feature_means", "weights"))
     effects = models.select(key, F.posexplode("cell_effects").alias("cell", "effect"))
     prediction = linear_prediction(F.col("weights"), FILLED_FEATURES) + F.zeroifnull("effect")
-    # The effects are far larger than their compressed files, so the planner must not broadcast them.
+    # The effects are far larger than their compressed files, and must not be broadcast.
     return (
         rows.join(linear, key)
         .withColumns(model_inputs(F.col("feature_means")))

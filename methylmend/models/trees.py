@@ -91,7 +91,8 @@ def _tree(
         n_nodes = 1 << level
         shape = (n_nodes, n_features, n_bins)
         slot = (slots + node[used] * n_features * n_bins).ravel()
-        n_left, left = (np.bincount(slot, t, np.prod(shape)).reshape(shape).cumsum(2) for t in terms)
+        histograms = (np.bincount(slot, term, np.prod(shape)).reshape(shape) for term in terms)
+        n_left, left = (histogram.cumsum(axis=2) for histogram in histograms)
         n_right, right = n_left[..., -1:] - n_left, left[..., -1:] - left
 
         gain = left**2 / np.maximum(n_left, 1) + right**2 / np.maximum(n_right, 1)

@@ -7,7 +7,7 @@ sweep along the chromosome, at a cost of sites plus regions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
@@ -16,6 +16,8 @@ from methylmend.operators.series import Series, running_max, running_sum
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import broadcast_if_small, spread
 
+_UNIT = float(1 << 23)
+
 
 def proper_regions(regions: DataFrame) -> DataFrame:
     """The regions that can hold a site. Starts are inclusive and ends exclusive."""
@@ -39,7 +41,7 @@ def region_means(result: DataFrame, regions: DataFrame, series: Series = GENOME)
     """Each sample's mean methylation in each region, with and without the imputed values.
 
     A region's totals are the running totals at its last base less those before its first. They
-    are kept as decimals, so that the subtraction is exact however long the chromosome is.
+    are kept as integers, so that the subtraction is exact however long the chromosome is.
     """
     rows = materialise(result.select(*SAMPLE_SITE, "methylation", "imputed").dropna())
     borders = proper_regions(regions).select(
@@ -55,16 +57,16 @@ def region_means(result: DataFrame, regions: DataFrame, series: Series = GENOME)
         .withColumn("_probe", F.lit(True))
     )
 
-    exact = F.col("methylation").cast("decimal(18, 15)")
+    value, imputed = F.col("methylation"), F.col("imputed")
     terms = {
         "n_sites": F.col("_probe").isNull().cast("bigint"),
-        "n_imputed": F.col("imputed").cast("bigint"),
-        "sum_trusted": F.when(~F.col("imputed"), exact),
-        "sum_imputed": F.when(F.col("imputed"), exact),
+        "n_imputed": imputed.cast("bigint"),
+        **_to_fixed_point("all", value),
+        **_to_fixed_point("trusted", F.when(~imputed, value)),
     }
     totals = running_sum(rows.unionByName(probes, allowMissingColumns=True), series, terms)
     signed = {name: F.when(F.col("closes"), F.col(name)).otherwise(-F.col(name)) for name in terms}
-    n_sites, sum_trusted = F.col("n_sites"), F.col("sum_trusted").cast("double")
+    n_sites, n_trusted = F.col("n_sites"), F.col("n_sites") - F.col("n_imputed")
     return (
         totals.where("_probe")
         .join(borders, SITE)
@@ -76,7 +78,17 @@ def region_means(result: DataFrame, regions: DataFrame, series: Series = GENOME)
             SAMPLE,
             "n_sites",
             "n_imputed",
-            ((sum_trusted + F.col("sum_imputed")) / n_sites).alias("mean_methylation"),
-            F.try_divide(sum_trusted, n_sites - F.col("n_imputed")).alias("mean_trusted"),
+            (_from_fixed_point("all") / n_sites).alias("mean_methylation"),
+            F.try_divide(_from_fixed_point("trusted"), n_trusted).alias("mean_trusted"),
         )
     )
+
+
+def _to_fixed_point(name: str, percent: Column) -> dict[str, Column]:
+    """Two integers that hold a percentage to 1e-14, with room to add up ten billion of them."""
+    coarse = F.floor(percent * _UNIT)
+    return {f"{name}_coarse": coarse, f"{name}_fine": F.floor((percent * _UNIT - coarse) * _UNIT)}
+
+
+def _from_fixed_point(name: str) -> Column:
+    return (F.col(f"{name}_coarse") + F.col(f"{name}_fine") / _UNIT) / _UNIT

@@ -137,24 +137,24 @@ def running(
     stretches, as addition does for ``sum`` and ``greatest`` for ``max``. ``rows`` is read twice.
     """
     tile_keys = [TILE, *series.keys]
-    tiled = rows.withColumns({TILE: series.tile_of(F.col(series.position)), **values})
+    tiled = rows.withColumn(TILE, series.tile_of(F.col(series.position)))
     earlier_tiles = series.across_tiles().rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         tiled.groupBy(*tile_keys)
-        .agg(*[aggregate(F.col(name)).alias(name) for name in values])
+        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
         .select(
             *tile_keys,
             *[aggregate(F.col(name)).over(earlier_tiles).alias(f"_{name}") for name in values],
         )
     )
-    in_tile = tiled.join(carried, tile_keys).withColumns(
-        {name: aggregate(F.col(name)).over(series.inside_tile()) for name in values}
+    in_tile = tiled.withColumns(
+        {name: aggregate(value).over(series.inside_tile()) for name, value in values.items()}
     )
     totals = [
         F.coalesce(combine(F.col(f"_{name}"), F.col(name)), name, f"_{name}").alias(name)
         for name in values
     ]
-    return in_tile.select(*[name for name in rows.columns if name not in values], *totals)
+    return in_tile.join(carried, tile_keys).select(*rows.columns, *totals)
 
 
 def running_sum(rows: DataFrame, series: Series, values: Mapping[str, Column]) -> DataFrame:

@@ -40,16 +40,16 @@ class ModelFolder:
     @property
     def leaderboard(self) -> SampleTable:
         """Every model that was tried, with its errors and its fitting time."""
-        return SampleTable(self.spark, f"{self.path}/leaderboard", _LEADERBOARD_SCHEMA)
+        return self._table("leaderboard", _LEADERBOARD_SCHEMA)
 
     @property
     def training_sizes(self) -> SampleTable:
         """Every sample's number of training rows; ``has_model`` is false if they are too few."""
-        return SampleTable(self.spark, f"{self.path}/training_sizes", _SIZES_SCHEMA)
+        return self._table("training_sizes", _SIZES_SCHEMA)
 
     @property
     def leaders(self) -> SampleTable:
-        return SampleTable(self.spark, f"{self.path}/leaders", MODEL_SCHEMA)
+        return self._table("leaders", MODEL_SCHEMA)
 
     def report(self, search: ModelSearch, samples: DataFrame) -> None:
         """Replace the reports on ``samples``, including those that have no training row."""
@@ -75,6 +75,9 @@ class ModelFolder:
         """Predict the gaps of the samples that have a stored model. Nothing is trained."""
         return predict(cohort.scoring_rows, self.leaders.read())
 
+    def _table(self, name: str, schema: str) -> SampleTable:
+        return SampleTable(self.spark, f"{self.path}/{name}", schema, few_rows=True)
+
 
 def impute_with_search(
     cohort: Cohort, options: SearchOptions = SearchOptions(), reports: ModelFolder | None = None

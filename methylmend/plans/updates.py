@@ -78,7 +78,8 @@ class CallStore:
     ) -> Cohort:
         """All stored samples, or the given ones, with their calls as they stand."""
         calls = self.read(samples)
-        return Cohort(measure(calls, options), sites, calls if samples is None else samples, options)
+        roll = calls if samples is None else samples
+        return Cohort(measure(calls, options), sites, roll, options)
 
 
 def in_order_of_arrival(revisions: DataFrame, n_deliveries: int) -> list[DataFrame]:

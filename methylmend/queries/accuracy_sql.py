@@ -53,7 +53,8 @@ PARAMETER_SWEEP = " UNION ALL ".join(
 
 REPLICATE_ACCURACY = f"""{WITH_STAGES},
 registered AS (SELECT * FROM flagged JOIN sample_sheet USING (sample_name))
-SELECT a.sample_name, b.sample_name AS replicate_name, if(a.imputed, 'imputed', 'trusted') AS origin,
+SELECT a.sample_name, b.sample_name AS replicate_name,
+       if(a.imputed, 'imputed', 'trusted') AS origin,
        count(*) AS n_sites, avg(abs(a.methylation - b.methylation)) AS mae,
        {correlation("a.methylation", "b.methylation")} AS correlation
 FROM registered a JOIN registered b USING (specimen, chr, start_pos)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from methylmend.analysis import similarity, sites
 from methylmend.columns import SAMPLE
+from methylmend.operators.matrix import site_matrix
 from methylmend.operators.numbering import number_samples
 from methylmend.operators.regions import region_means
 from methylmend.queries.study import Study
@@ -18,7 +19,7 @@ def methylation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort, folder = Study(spark, data_dir).cohort(), scratch_path(spark, "matrix")
     samples = number_samples(cohort.samples)
     samples.write.parquet(f"{folder}/samples")
-    sites.site_matrix(cohort.values, samples).write.parquet(f"{folder}/values")
+    site_matrix(cohort.values, samples).write.parquet(f"{folder}/values")
     return spark.read.parquet(f"{folder}/values")
 
 
@@ -55,4 +56,5 @@ def impute_from_similar_samples(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sample_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples on their first three principal components: tissue, group and batch effects."""
-    return similarity.principal_components(Study(spark, data_dir).cohort().values)
+    cohort = Study(spark, data_dir).cohort()
+    return similarity.principal_components(cohort.values, number_samples(cohort.trusted))

@@ -118,7 +118,8 @@ aligned AS (
     LEFT JOIN deepest USING (sample_name, chr, start_pos)
     LEFT JOIN ceilings USING (sample_name)),
 trusted AS (SELECT * FROM aligned WHERE status = 'trusted'),
-masked AS (SELECT * REPLACE (if(status = 'trusted', methylation, NULL) AS methylation) FROM aligned),
+masked AS (
+    SELECT * REPLACE (if(status = 'trusted', methylation, NULL) AS methylation) FROM aligned),
 gaps AS ({_nearest_values("masked")}),
 flagged AS (
     SELECT sample_name, chr, start_pos, end_pos, strand,

@@ -36,5 +36,6 @@ SELECT sample_name, chr, start_pos,
             WHEN now.methylation IS NULL THEN 'unreachable' ELSE 'update' END AS change_type,
        was.methylation AS old_methylation, now.methylation AS new_methylation
 FROM was LEFT JOIN now USING (sample_name, chr, start_pos)
-LEFT JOIN (SELECT DISTINCT chr, start_pos, true AS listed FROM blacklist_sites) USING (chr, start_pos)
+LEFT JOIN (SELECT DISTINCT chr, start_pos, true AS listed FROM blacklist_sites)
+    USING (chr, start_pos)
 WHERE now.methylation IS NULL OR abs(was.methylation - now.methylation) > 1e-9"""

@@ -152,7 +152,7 @@ def parse_archive(files: DataFrame, lines: DataFrame) -> Delivery:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to ``line_text`` the columns of its call, and ``fault``: what is wrong with it, or null."""
+    """Add to ``line_text`` the columns of its call, and its ``fault``, null if it has none."""
     line, fields = F.col("line_text"), F.col("_fields")
     fault = (
         F.when(F.size(fields) < bed.MIN_FIELDS, "too_few_fields")

@@ -81,7 +81,7 @@ def read_exports(spark: SparkSession, output_dir: str) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     )
-    scanned = [(sample, scanned_name(spark, readable_name(f.name))) for sample, f in exports.items()]
+    scanned = [(s, scanned_name(spark, readable_name(file.name))) for s, file in exports.items()]
     samples = local_frame(spark, scanned, "sample_name string, scanned_file string")
     return (
         rows.withColumn("scanned_file", F.col("_metadata.file_name"))

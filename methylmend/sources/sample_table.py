@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from methylmend.columns import SAMPLE
 from methylmend.runtime.files import Folder, ScratchFolder, escape_pattern
-from methylmend.runtime.sizing import local_frame
+from methylmend.runtime.sizing import local_frame, spread
 
 MAX_LISTED_PARTITIONS = 10_000
 
@@ -23,13 +23,15 @@ class SampleTable:
     """A Parquet folder partitioned by sample, and by any further columns in ``partition_by``.
 
     Replacing with the same rows again changes nothing, so a job that is repeated after a failure
-    neither loses nor doubles rows. One job at a time may write to a table.
+    neither loses nor doubles rows. One job at a time may write to a table. Set ``few_rows`` for a
+    table of summaries, whose cost lies in the number of its files and not in their size.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str] = (SAMPLE,)
+    few_rows: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -103,11 +105,12 @@ class SampleTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gathers a small sample into one file and splits a large one over many tasks.
+        keys = self.partition_by
+        arranged = spread(rows, *keys) if self.few_rows else rows.hint("rebalance", *keys)
         (
-            rows.hint("rebalance", *self.partition_by)
-            .write.mode(mode)
+            arranged.write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_by)
+            .partitionBy(*keys)
             .parquet(str(self.path))
         )
 

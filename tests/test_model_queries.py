@@ -176,15 +176,15 @@ def test_low_rank_completion(result, data_dir):
     found = by_site(result)
     cells = stage(data_dir, "masked").reset_index()
     number = cells.sample_name.rank(method="dense").astype(int) - 1
-    cells["cell_role"] = np.select(
-        [cells.methylation.isna(), (cells.start_pos + number) % 10 == 0], ["gap", "holdout"], "train"
-    )
+    held_out = (cells.start_pos + number) % 10 == 0
+    cells["cell_role"] = np.select([cells.methylation.isna(), held_out], ["gap", "holdout"], "train")
     known = cells.methylation.where(cells.cell_role == "train")
     cells["site_mean"] = known.groupby([cells.chr, cells.start_pos]).transform("mean")
     learnable = cells.site_mean.notna() & (known.groupby(cells.sample_name).transform("count") > 0)
     cells = cells[learnable].set_index(SAMPLE_SITE)
 
-    pd.testing.assert_frame_equal(found.drop(columns="estimate"), cells[["cell_role", "methylation"]])
+    given = ["cell_role", "methylation"]
+    pd.testing.assert_frame_equal(found[given], cells[given])
     assert found.estimate.between(0, 100).all()
     truth = cells.methylation[cells.cell_role == "holdout"]
     ratio = (found.estimate - truth).abs().mean() / (cells.site_mean - truth).abs().mean()

@@ -44,6 +44,10 @@ def stepped(table):
     return 20 + 60 * ((table.b_meth >= 50) & (table.f_dist < 120))
 
 
+def large_enough(rows):
+    return rows.where("sample_name != 'too small'").toPandas().groupby("sample_name")
+
+
 def design(table: pd.DataFrame) -> np.ndarray:
     return np.column_stack([np.ones(len(table)), table[FEATURES]])
 
@@ -85,7 +89,7 @@ def awkward(training):
 def test_least_squares_equals_a_direct_solution(awkward):
     fits = describe_linear_fits(awkward).toPandas().set_index("sample_name")
     assert len(fits) == 6
-    for name, table in awkward.where("sample_name != 'too small'").toPandas().groupby("sample_name"):
+    for name, table in large_enough(awkward):
         x, y = design(table), table.methylation.to_numpy()
         expected = x @ np.linalg.lstsq(x, y, rcond=None)[0]
         assert x @ fits.loc[name, WEIGHT_NAMES].to_numpy(float) == pytest.approx(expected, abs=1e-7)
@@ -120,7 +124,7 @@ def test_the_absolute_error_solver_finds_the_best_plane_through_five_rows():
 def test_least_absolute_fit_is_within_its_tolerance_of_the_optimum(awkward):
     fits = fit_least_absolute(awkward).toPandas().set_index("sample_name")
     assert len(fits) == 6
-    for name, table in awkward.where("sample_name != 'too small'").toPandas().groupby("sample_name"):
+    for name, table in large_enough(awkward):
         x, y = design(table), table.methylation.to_numpy()
         mae = np.abs(y - x @ fits.loc[name, WEIGHT_NAMES].to_numpy(float)).mean()
         assert fits.mae[name] == pytest.approx(mae, abs=1e-9)
@@ -182,7 +186,7 @@ def test_rows_without_neighbours_get_a_prediction(search, frame):
     assert found.prediction.to_numpy() == pytest.approx([50, 78, 22], abs=2)
 
 
-def test_a_fold_is_predicted_without_its_own_labels(search, training):
+def test_a_fold_is_predicted_without_its_own_labels(training):
     options, table = SearchOptions(max_models=3), sample("s", 600, stepped)
     before = ModelSearch(training(table), options).out_of_fold.orderBy("start_pos").toPandas()
     own = (before.fold == 0).to_numpy()

@@ -147,10 +147,14 @@ def test_coverage_counts_add_up_across_restarts(
     def job():
         return track_coverage(watch_parquet(spark, str(inbox), schemas.CALLS), table, checkpoint)
 
-    for coverages, run in [([0, 7, None], lambda job: catch_up(job())), ([7, 9, -1], fail_then_resume)]:
+    def deliver(*coverages) -> None:
         calls = frame([("s", "1", 0, 1, "+", n, 1.0) for n in coverages], schemas.CALLS)
         calls.write.mode("append").parquet(str(inbox))
-        run(job)
+
+    deliver(0, 7, None)
+    catch_up(job())
+    deliver(7, 9, -1)
+    fail_then_resume(job)
     assert rows(table.read()) == [("s", 0, 1, 1.0), ("s", 7, 2, 0.75), ("s", 9, 1, 0.25)]
 
 

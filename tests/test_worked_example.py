@@ -63,7 +63,7 @@ def cohort(calls, sites):
 
 
 def values(result) -> dict:
-    return {(c, start): value for c, start, value in rows(result, "chr", "start_pos", "methylation")}
+    return {(c, at): value for c, at, value in rows(result, "chr", "start_pos", "methylation")}
 
 
 def test_strands_are_merged_by_coverage(cohort):
