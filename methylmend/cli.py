@@ -63,7 +63,10 @@ def parse_job(argv: Sequence[str] | None = None) -> tuple[FolderJob, bool]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    job, resume = parse_job(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("methylmend").setLevel(logging.INFO)
-    impute_folder(build_session(), job, resume=resume)
+    try:
+        job, resume = parse_job(argv)
+        impute_folder(build_session(), job, resume=resume)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"methylmend: error: {error}") from error

@@ -52,13 +52,13 @@ class Cohort:
     Attributes:
         measurements: The output of ``measure``, or a stored table of prepared samples.
         sites: The output of ``load_sites``. Several stages read it.
-        roll: Rows that name every sample, also those without a usable call.
+        roster: Rows that name every sample, also those without a usable call.
         options: The thresholds.
     """
 
     measurements: DataFrame
     sites: DataFrame
-    roll: DataFrame
+    roster: DataFrame
     options: ImputeOptions = ImputeOptions()
 
     @classmethod
@@ -67,16 +67,16 @@ class Cohort:
         calls: DataFrame,
         sites: DataFrame,
         options: ImputeOptions = ImputeOptions(),
-        roll: DataFrame | None = None,
+        roster: DataFrame | None = None,
     ) -> Cohort:
         """Start from calls as the caller wrote them. Invalid ones are left out."""
         measurements = measure(valid_calls(calls), options)
-        return cls(measurements, sites, calls if roll is None else roll, options)
+        return cls(measurements, sites, calls if roster is None else roster, options)
 
     @cached_property
     def samples(self) -> DataFrame:
         """One row per sample."""
-        return evaluate(self.roll.select(SAMPLE).distinct())
+        return evaluate(self.roster.select(SAMPLE).distinct())
 
     @cached_property
     def rated(self) -> DataFrame:

@@ -17,6 +17,7 @@ from methylmend.operators.coverage import with_coverage_excess
 from methylmend.options import ImputeOptions, SearchOptions
 from methylmend.plans.cohort import Cohort, load_sites, measure
 from methylmend.plans.modelling import ModelFolder, impute_with_search
+from methylmend.runtime.files import version_of
 from methylmend.runtime.scratch import materialise, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
 from methylmend.sources import schemas
@@ -109,8 +110,8 @@ class FolderRun:
     def unfinished(self) -> list[str]:
         """The samples that are not complete.
 
-        A sample is complete if the record says that its file was made from today's input files
-        and options, and the file still has the recorded size.
+        A sample is complete if the record says that its file was made from today's input files,
+        catalogue, blacklist and options, and the file still has the recorded size.
         """
         completions = self._progress.completions()
         exports = list_exports(self._spark, self._job.output_dir)
@@ -152,11 +153,15 @@ class FolderRun:
     def _run_no(self) -> int:
         return self._progress.begin_run()
 
-    def _fingerprint(self, sample: str) -> str:
+    @cached_property
+    def _settings(self) -> tuple:
         job = self._job
-        settings = (str(job.sites), str(job.blacklist), job.method, job.options, job.search)
+        tables = [version_of(self._spark, path) for path in (job.sites, job.blacklist) if path]
+        return tables, job.method, job.options, job.search
+
+    def _fingerprint(self, sample: str) -> str:
         inputs = [(file.name, file.size, file.modified_ms) for file in self._files[sample]]
-        return hashlib.sha256(repr((settings, inputs)).encode()).hexdigest()
+        return hashlib.sha256(repr((self._settings, inputs)).encode()).hexdigest()
 
 
 def impute_folder(

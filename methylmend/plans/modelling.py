@@ -15,7 +15,7 @@ from methylmend.models.search import ModelSearch
 from methylmend.operators.filling import fill_from_predictions
 from methylmend.options import SearchOptions
 from methylmend.plans.cohort import Cohort
-from methylmend.runtime.sizing import broadcast_if_small
+from methylmend.runtime.sizing import broadcast_if_small, evaluate
 from methylmend.sources.sample_table import SampleTable, samples_without
 
 logger = logging.getLogger(__name__)
@@ -54,11 +54,13 @@ class ModelFolder:
     def report(self, search: ModelSearch, samples: DataFrame) -> None:
         """Replace the reports on ``samples``, including those that have no training row."""
         names = samples.select(F.col(search.key).alias(SAMPLE)).distinct()
-        sizes = names.join(search.census.withColumnRenamed(search.key, SAMPLE), SAMPLE, "left")
+        census = search.census.withColumnRenamed(search.key, SAMPLE)
+        sizes = evaluate(names.join(census, SAMPLE, "left").fillna(0).fillna(False))
         leaderboard = search.leaderboard.withColumnRenamed(search.key, SAMPLE)
         self.leaderboard.replace(leaderboard, samples_without(names, leaderboard))
-        self.training_sizes.replace(sizes.fillna(0).fillna(False))
-        logger.info("wrote leaderboards and training sizes to %s", self.path)
+        self.training_sizes.replace(sizes)
+        too_small = sizes.where(~F.col("has_model")).count()
+        logger.info("reports are in %s; %d samples are too small for a model", self.path, too_small)
 
     def train_missing(self, cohort: Cohort, options: SearchOptions = SearchOptions()) -> None:
         """Search for the samples that have no stored model yet, and store their leaders."""

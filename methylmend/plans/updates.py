@@ -78,8 +78,8 @@ class CallStore:
     ) -> Cohort:
         """All stored samples, or the given ones, with their calls as they stand."""
         calls = self.read(samples)
-        roll = calls if samples is None else samples
-        return Cohort(measure(calls, options), sites, roll, options)
+        roster = calls if samples is None else samples
+        return Cohort(measure(calls, options), sites, roster, options)
 
 
 def in_order_of_arrival(revisions: DataFrame, n_deliveries: int) -> list[DataFrame]:
@@ -94,7 +94,7 @@ def in_order_of_arrival(revisions: DataFrame, n_deliveries: int) -> list[DataFra
 def store_interpolation(cohort: Cohort, results: SampleTable) -> None:
     """Replace the stored rows of the cohort's samples, also of those that now have none."""
     unlimited = cohort.options.reach is None
-    emptied = None if unlimited else samples_without(cohort.roll, cohort.trusted)
+    emptied = None if unlimited else samples_without(cohort.roster, cohort.trusted)
     results.replace(cohort.interpolated, emptied)
 
 

@@ -9,6 +9,7 @@ import re
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +23,23 @@ def scanned_name(spark: SparkSession, name: str) -> str:
     return spark.sparkContext._jvm.java.net.URI(None, None, f"/{name}", None).getRawPath()[1:]
 
 
+def version_of(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """Total size and date of the file or folder at ``path``, or of each that a pattern matches."""
+    file_system, pattern = _resolve(spark, path)
+    return [
+        (file_system.getContentSummary(status.getPath()).getLength(), status.getModificationTime())
+        for status in file_system.globStatus(pattern) or []
+    ]
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path in full."""
+    context = spark.sparkContext
+    given = context._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system = given.getFileSystem(context._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(given)
+
+
 @dataclass(frozen=True)
 class FileInfo:
     """A file of a folder. ``location`` is its full path, with the scheme and unescaped."""
@@ -37,11 +55,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        context = spark.sparkContext
-        self._hadoop_path = context._jvm.org.apache.hadoop.fs.Path
-        given = self._hadoop_path(str(path))
-        self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
+        self._fs, self._path = _resolve(spark, path)
         self.location: str = self._path.toString()
 
     def exists(self) -> bool:
@@ -89,8 +103,8 @@ class Folder:
         if not self._fs.rename(draft, self._child(name)):
             raise OSError(f"could not write {self.location}/{name}")
 
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.location}/{name}")
+    def _child(self, name: str) -> JavaObject:
+        return _resolve(self._spark, f"{self.location}/{name}")[1]
 
 
 class ScratchFolder(Folder):

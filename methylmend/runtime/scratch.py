@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from methylmend.runtime.files import ScratchFolder, escape_pattern
+from methylmend.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +27,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="methylmend-"))
     return context.getCheckpointDir()

@@ -34,3 +34,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from methylmend.runtime.scratch import materialise
+from methylmend.runtime.session import is_local
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -52,8 +53,11 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     row is about to be multiplied or to cost much computing.
     """
     spark = frame.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    n_tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # A cluster may be able to grow beyond the cores that it has at this moment.
+        n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(n_tasks, *keys)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import gzip
 import re
 import shutil
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
@@ -62,14 +63,8 @@ def write_text_files(
             .write.partitionBy("file_no")
             .text(parts, compression="none")
         )
-        _run_in_tasks(
-            spark,
-            _join_parts,
-            [
-                (f"{parts}/file_no={number}", f"{target}/{name}", head)
-                for number, name in enumerate(names.values())
-            ],
-        )
+        routes = [(f"{parts}/file_no={n}", f"{target}/{v}") for n, v in enumerate(names.values())]
+        _run_in_tasks(spark, partial(_join_parts, head=head), routes)
 
 
 def readable_name(name: str) -> str:
@@ -110,11 +105,11 @@ def readable_paths(
     return paths
 
 
-def _run_in_tasks(spark: SparkSession, action, arguments: list[tuple]) -> None:
-    if arguments:
-        context = spark.sparkContext
-        tasks = min(len(arguments), context.defaultParallelism)
-        context.parallelize(arguments, tasks).foreach(lambda call: action(*call))
+def _run_in_tasks(
+    spark: SparkSession, copy: Callable[[str, str], None], routes: list[tuple[str, str]]
+) -> None:
+    if routes:
+        local_frame(spark, routes, "source string, target string").foreach(lambda row: copy(*row))
 
 
 def _open(location: str) -> tuple[fs.FileSystem, str]:

@@ -120,7 +120,10 @@ def test_a_stopped_run_is_resumed(spark, job, monkeypatch):
     assert folder.FolderRun(spark, other_options).unfinished() == ["a", "b", "c"]
     finished.write_text(finished.read_text()[:-9])
     write_bed(Path(job.input_dir, "c.bed.gz"), [])
-    assert folder.FolderRun(spark, job).unfinished() == ["a", "c"]
+    respelled = replace(job, sites=job.sites.replace("/sites", "/./sites"))
+    assert folder.FolderRun(spark, respelled).unfinished() == ["a", "c"]
+    pq.write_table(pa.table({"chr": ["1"], "start": [20]}), job.blacklist)
+    assert folder.FolderRun(spark, job).unfinished() == ["a", "b", "c"]
 
 
 def test_model_mode_reports_its_searches(spark, job):

@@ -177,7 +177,8 @@ def test_low_rank_completion(result, data_dir):
     cells = stage(data_dir, "masked").reset_index()
     number = cells.sample_name.rank(method="dense").astype(int) - 1
     held_out = (cells.start_pos + number) % 10 == 0
-    cells["cell_role"] = np.select([cells.methylation.isna(), held_out], ["gap", "holdout"], "train")
+    is_gap = cells.methylation.isna()
+    cells["cell_role"] = np.select([is_gap, held_out], ["gap", "holdout"], "train")
     known = cells.methylation.where(cells.cell_role == "train")
     cells["site_mean"] = known.groupby([cells.chr, cells.start_pos]).transform("mean")
     learnable = cells.site_mean.notna() & (known.groupby(cells.sample_name).transform("count") > 0)
