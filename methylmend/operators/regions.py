@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
+from methylmend.operators.alignment import for_every_sample
 from methylmend.operators.neighbours import CHROMOSOMES, GENOME
 from methylmend.operators.series import Series, running_max, running_sum
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, spread
 
 _UNIT = float(1 << 23)
 
@@ -51,11 +51,8 @@ def region_means(result: DataFrame, regions: DataFrame, series: Series = GENOME)
             F.lit(2), F.col("start_pos") - 1, F.lit(False), F.col("end_pos") - 1, F.lit(True)
         ).alias("start_pos", "closes"),
     )
-    probes = (
-        spread(borders.select(*SITE).distinct(), *SITE)
-        .join(broadcast_if_small(rows.select(SAMPLE, "chr").distinct()), "chr")
-        .withColumn("_probe", F.lit(True))
-    )
+    positions = borders.select(*SITE).distinct().withColumn("_probe", F.lit(True))
+    probes = for_every_sample(positions, rows.select(SAMPLE).distinct())
 
     value, imputed = F.col("methylation"), F.col("imputed")
     terms = {

@@ -21,11 +21,16 @@ TILE = "_tile"
 
 @dataclass(frozen=True)
 class Series:
-    """Names the columns that identify a series and the integer column that orders it."""
+    """Names the columns that identify a series and the integer column that orders it.
+
+    Tiles are ``2 ** tile_bits`` wide and the bins of range joins at least ``2 ** bin_bits``.
+    Neither affects any result.
+    """
 
     keys: Sequence[str]
     position: str
     tile_bits: int = 18
+    bin_bits: int = 8
 
     @property
     def tile_width(self) -> int:
@@ -195,10 +200,10 @@ def grid_points_on(spans: DataFrame, grid: DataFrame, series: Series, reach: int
     """Join ``spans``, such as ``bridges``, to the rows of ``grid`` from ``first`` to ``last``.
 
     ``grid`` has the position column and those keys on which the grid depends. Both sides are put
-    in bins of at least a quarter of ``reach``, which makes the range join an equi-join in which
-    a span appears at most five times.
+    in bins, which makes the range join an equi-join. Narrow bins limit the candidates where the
+    grid is dense; they widen with ``reach``, the longest span, so that a span has few bins.
     """
-    bin_bits = (reach // 4).bit_length()
+    bin_bits = max(series.bin_bits, (reach // 32).bit_length())
     position = F.col(series.position)
     bins = F.sequence(F.shiftright("first", bin_bits), F.shiftright("last", bin_bits))
     shared_keys = [key for key in series.keys if key in grid.columns]

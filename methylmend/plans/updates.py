@@ -20,7 +20,7 @@ from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
 from methylmend.runtime.scratch import materialise
 from methylmend.sources import schemas
-from methylmend.sources.sample_table import SampleTable, only_partitions, samples_without
+from methylmend.sources.sample_table import SampleTable, restrict_to, samples_without
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,18 @@ class CallStore:
     def load(self, calls: DataFrame) -> None:
         """Store the cleaned calls of some samples, and quarantine their invalid rows."""
         self._calls.replace(best_calls(valid_calls(calls)))
-        self.rejected_calls.replace(invalid_calls(calls))
+        invalid = invalid_calls(calls)
+        self.rejected_calls.replace(invalid, samples_without(calls, invalid))
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in a delivery of revisions, at a cost that does not depend on the stored calls.
 
         Only what is news gets written, so repeats and the order of deliveries change nothing.
         """
-        self._revisions.append(newer_revisions(valid_calls(delivery), self._revisions.read()))
-        known = self.rejected_revisions.read()
-        invalid = invalid_calls(delivery).distinct().join(known, "revision_id", "left_anti")
+        known = self._revisions.read(delivery.select(SAMPLE))
+        self._revisions.append(newer_revisions(valid_calls(delivery), known))
+        rejected = self.rejected_revisions.read()
+        invalid = invalid_calls(delivery).distinct().join(rejected, "revision_id", "left_anti")
         self.rejected_revisions.append(invalid)
 
     def read(self, samples: DataFrame | None = None) -> DataFrame:
@@ -114,7 +116,7 @@ def reimpute_samples(
     fresh = materialise(store.cohort(sites, options, revised).interpolated)
     changes = materialise(result_changes(results.read(revised), fresh))
     changed = changes.select(SAMPLE).distinct()
-    results.replace(only_partitions(fresh, changed), samples_without(changed, fresh))
+    results.replace(restrict_to(fresh, changed), samples_without(changed, fresh))
     return changes
 
 

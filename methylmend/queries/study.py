@@ -14,7 +14,7 @@ from methylmend.plans.cohort import Cohort, load_sites
 from methylmend.runtime.scratch import scratch_path
 from methylmend.sources import schemas
 from methylmend.sources.parquet import read_blacklist, read_catalogue, read_table
-from methylmend.sources.sample_table import SampleTable, only_partitions
+from methylmend.sources.sample_table import SampleTable, restrict_to
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class Study:
         only: DataFrame | None = None,
     ) -> Cohort:
         """All samples, or ``only`` those that a table names."""
-        calls = self.calls() if only is None else only_partitions(self.calls(), only.select(SAMPLE))
+        calls = self.calls() if only is None else restrict_to(self.calls(), only.select(SAMPLE))
         return Cohort.from_calls(calls, self.sites(use_blacklist), options)
 
 

@@ -52,7 +52,7 @@ class SampleTable:
             .fillna({SAMPLE: ""})
             .select(*columns)
         )
-        return rows if partitions is None else only_partitions(rows, partitions)
+        return rows if partitions is None else restrict_to(rows, partitions)
 
     def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Replace the partitions that occur in ``rows``, and clear those in ``emptied``.
@@ -120,10 +120,10 @@ def samples_without(samples: DataFrame, rows: DataFrame) -> DataFrame:
     return samples.select(SAMPLE).distinct().subtract(rows.select(SAMPLE).distinct())
 
 
-def only_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Keep the given partitions; a short list becomes a filter that leaves the rest unread."""
-    keys = partitions.columns
-    wanted = partitions.distinct()
+def restrict_to(rows: DataFrame, selection: DataFrame) -> DataFrame:
+    """Keep the rows that match ``selection``. A short one becomes a filter, which prunes scans."""
+    keys = selection.columns
+    wanted = selection.distinct()
     listed = wanted.limit(MAX_LISTED_PARTITIONS + 1).collect()
     if len(listed) > MAX_LISTED_PARTITIONS:
         return rows.join(wanted, keys, "left_semi").select(*rows.columns)

@@ -24,7 +24,7 @@ from methylmend.operators.series import (
 from tests.support import rows
 
 SCHEMA = "key int, at bigint, value double"
-SERIES = Series(keys=("key",), position="at", tile_bits=4)
+SERIES = Series(keys=("key",), position="at", tile_bits=4, bin_bits=2)
 
 
 def random_series(seed: int) -> list[tuple]:
