@@ -1,6 +1,6 @@
 """Imputation across samples, by a low-rank model of the site-by-sample matrix.
 
-The model is the site's mean plus a product of site and sample factors, fitted by alternating
+The model is a site's offset plus a product of site and sample factors, fitted by alternating
 least squares. The matrix is tall and thin, and MLlib's ALS would gather each sample's whole
 column in one task. Here the matrix stays split by site: a task solves the factors of its own
 sites and returns a few sums per sample, so an iteration is one scan and moves no values.
@@ -60,8 +60,8 @@ def complete_matrix(
 
     @F.arrow_udf("array<double>")
     def estimate(cells: pa.Array) -> pa.Array:
-        means, _, _, site_factors = _fit_sites(cells, factors, penalty)
-        return _as_lists(means + site_factors @ factors.T)
+        offsets, _, _, site_factors = _fit_sites(cells, factors, penalty)
+        return _as_lists(offsets + site_factors @ factors.T)
 
     cells = F.arrays_zip("methylations", "estimates")
     value = F.col("cell.methylations")
@@ -111,13 +111,19 @@ def _improve(
 
 
 def _fit_sites(cells: pa.Array, factors: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:
-    """For a block of matrix rows: means, deviations, which cells are present, and site factors."""
+    """For a block of matrix rows: offsets, deviations from them, present cells and site factors.
+
+    The offset is fitted along with the factors. A plain mean would lean towards whichever kind of
+    sample happens to cover the site.
+    """
     values = cells.flatten().to_numpy(zero_copy_only=False).reshape(len(cells), len(factors))
-    means = np.nanmean(values, axis=1, keepdims=True)
-    deviations, present = np.nan_to_num(values - means), np.isfinite(values).astype(float)
-    products = _penalised_products(present, factors, penalty)
-    site_factors = np.linalg.solve(products, (deviations @ factors)[..., None])[..., 0]
-    return means, deviations, present, site_factors
+    present, values = np.isfinite(values).astype(float), np.nan_to_num(values)
+    terms = np.column_stack([np.ones(len(factors)), factors])
+    products = _penalised_products(present, terms, penalty)
+    products[:, 0, 0] = present.sum(axis=1)
+    solution = np.linalg.solve(products, (values @ terms)[..., None])[..., 0]
+    offsets = solution[:, :1]
+    return offsets, (values - offsets) * present, present, solution[:, 1:]
 
 
 def _penalised_products(present: np.ndarray, factors: np.ndarray, penalty: float) -> np.ndarray:

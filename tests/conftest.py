@@ -41,7 +41,7 @@ def conf(spark):
 
 
 @pytest.fixture(scope="module")
-def started(request, spark):
+def started(request, spark, data_dir):
     """Runs the jobs of a module's selected tests side by side; yields their futures by job.
 
     On tiny tables a job spends most of its time in planning, which uses a single core. A test
@@ -49,7 +49,6 @@ def started(request, spark):
     """
     selected = [item for item in request.session.items if item.module is request.module]
     jobs = [item.callspec.params["job"] for item in selected if "job" in item.fixturenames]
-    data_dir = request.getfixturevalue("data_dir")
 
     def run(job):
         result = job(spark, data_dir)

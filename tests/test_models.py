@@ -16,6 +16,7 @@ from methylmend.models.cells import GRID_SHAPE
 from methylmend.models.explain import permutation_importance
 from methylmend.models.least_absolute import fit_least_absolute, minimise_absolute_error
 from methylmend.models.linear import WEIGHT_NAMES, describe_linear_fits, fit_without_each_fold
+from methylmend.models.low_rank import complete_matrix
 from methylmend.models.scoring import predict
 from methylmend.models.search import ModelSearch
 from methylmend.models.trees import Recipe, grow
@@ -224,3 +225,17 @@ def test_importance_finds_the_features_that_matter(search):
     assert share["straight", "b_meth"] > 0.8
     assert share["stepped", "b_meth"] + share["stepped", "f_dist"] > 0.97
     assert share["stepped"].sum() == pytest.approx(1)
+
+
+def test_low_rank_completion_learns_two_tissues_and_skips_cells_without_evidence(frame):
+    random = np.random.default_rng(1)
+    level, effect = random.uniform(30, 70, 300), random.uniform(-25, 25, 300)
+    truth = {(f"s{n:02}", at): level[at] + (-1) ** n * effect[at] for n, at in np.ndindex(12, 300)}
+    known = [(name, "1", at, value) for (name, at), value in truth.items() if random.random() < 0.8]
+    only_held_out = [("s00", "2", 10, 50.0), ("t", "1", 8, 50.0)]
+    schema = "sample_name string, chr string, start_pos bigint, methylation double"
+    trusted = frame(known + only_held_out, schema)
+    found = complete_matrix(trusted, trusted).toPandas().set_index(["sample_name", "start_pos"])
+    assert sorted(found.index) == sorted(truth)
+    errors = (found.estimate - pd.Series(truth).rename_axis(found.index.names)).abs()
+    assert errors.groupby(found.cell_role).mean().max() < np.abs(effect).mean() / 3
