@@ -16,6 +16,7 @@ from methylmend.runtime.sizing import local_frame, spread
 MAX_LISTED_PARTITIONS = 10_000
 
 _SAVED, _APPLIED = "_SAVED", "_APPLIED"
+_STRIPE_BITS, _N_STRIPES = 20, 4
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,9 @@ class SampleTable:
         A stop between removing a partition and moving the new one in would lose such rows for
         good. So they are saved in a journal first, from which ``recover`` finishes the work.
         """
+        if not self.exists():
+            self.replace(rows)
+            return
         entry = ScratchFolder(self.spark, self._journal.location)
         self._with_placeholders(rows, emptied).write.mode("append").parquet(entry.location)
         entry.write_note(_SAVED, "")
@@ -104,16 +108,28 @@ class SampleTable:
         return rows.unionByName(emptied.select(*self.partition_by), allowMissingColumns=True)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gathers a small sample into one file and splits a large one over many tasks.
-        keys = self.partition_by
-        arranged = spread(rows, *keys) if self.few_rows else rows.hint("rebalance", *keys)
         (
-            arranged.write.mode(mode)
+            self._arranged(rows)
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*keys)
+            .partitionBy(*self.partition_by)
             .parquet(str(self.path))
         )
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather a small sample into few files, and split a large one over many tasks.
+
+        A few stripes by position even out the tasks when there are hardly more samples than cores.
+        """
+        keys = self.partition_by
+        if self.few_rows:
+            return spread(rows, *keys)
+        if "start_pos" not in rows.columns:
+            return rows.hint("rebalance", *keys)
+        stripe = F.pmod(F.shiftright("start_pos", _STRIPE_BITS), F.lit(_N_STRIPES))
+        striped = rows.withColumn("_stripe", stripe)
+        return striped.hint("rebalance", *keys, "_stripe").drop("_stripe")
+
 
 def samples_without(samples: DataFrame, rows: DataFrame) -> DataFrame:
     """The samples that have none of ``rows``."""
