@@ -8,6 +8,8 @@ model is just a value per cell.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ PERCENT_BINS = 20
 
 # Bins per feature, in the order of ``FEATURES``.
 GRID_SHAPE = (len(DISTANCE_EDGES) + 1, len(DISTANCE_EDGES) + 1, PERCENT_BINS, PERCENT_BINS)
+N_CELLS = math.prod(GRID_SHAPE)
 
 
 def cell_of(b_dist: Column, f_dist: Column, b_meth: Column, f_meth: Column) -> Column:

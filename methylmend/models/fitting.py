@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import LABEL
-from methylmend.models.cells import GRID_SHAPE
+from methylmend.models.cells import N_CELLS
 from methylmend.models.trees import CANDIDATES, RECIPES, grow
 from methylmend.options import SearchOptions
 from methylmend.runtime.sizing import spread
@@ -83,7 +83,7 @@ def _score_fold(summary: pa.Table, options: SearchOptions) -> pa.Table:
 
 def _refit(summary: pa.Table, key: str, seed: int) -> pa.Table:
     summary, n, label = _in_order(summary)
-    cells = np.arange(np.prod(GRID_SHAPE))
+    cells = np.arange(N_CELLS)
     count, mean = _pool(summary["cell"].to_numpy(), n, label, len(cells))
     (blend,) = summary.slice(0, 1).to_pylist()
     effects = np.zeros(len(cells))

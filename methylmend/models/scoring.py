@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE
-from methylmend.models.cells import FILLED_FEATURES, model_inputs
+from methylmend.models.cells import FILLED_FEATURES, N_CELLS, model_inputs
 from methylmend.models.linear import linear_prediction
-from methylmend.runtime.sizing import broadcast_if_small
+from methylmend.runtime.sizing import lookup_of_size, sized_lookup
 
 # A model predicts the linear function in ``weights`` plus the effect of the row's cell.
 # ``cell_effects`` is null for a purely linear model.
@@ -23,13 +23,12 @@ def predict(rows: DataFrame, models: DataFrame, key: str = SAMPLE) -> DataFrame:
 
     The other columns travel with the features, so a prediction never has to find its site again.
     """
-    linear = broadcast_if_small(models.select(key, "model_id", "feature_means", "weights"))
+    linear, n_models = sized_lookup(models.select(key, "model_id", "feature_means", "weights"))
     effects = models.select(key, F.posexplode("cell_effects").alias("cell", "effect"))
     prediction = linear_prediction(F.col("weights"), FILLED_FEATURES) + F.zeroifnull("effect")
-    # The effects are far larger than their compressed files, and must not be broadcast.
     return (
         rows.join(linear, key)
         .withColumns(model_inputs(F.col("feature_means")))
-        .join(effects.hint("shuffle_hash"), [key, "cell"], "left")
+        .join(lookup_of_size(effects, n_models * N_CELLS), [key, "cell"], "left")
         .select(*rows.columns, "model_id", prediction.alias("prediction"))
     )

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from methylmend.columns import FEATURES, LABEL, SAMPLE, SAMPLE_SITE
-from methylmend.models.cells import FILLED_FEATURES, model_inputs
+from methylmend.models.cells import FILLED_FEATURES, N_CELLS, model_inputs
 from methylmend.models.fitting import cross_validate_trees, refit_trees
 from methylmend.models.linear import ALL_FOLDS, fit_without_each_fold, linear_prediction
 from methylmend.models.trees import CANDIDATES
 from methylmend.options import SearchOptions
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, evaluate
+from methylmend.runtime.sizing import broadcast_if_small, evaluate, lookup_of_size, sized_lookup
 
 STACKED = ["linear_pred", "forest_pred", "boosted_pred"]
 
@@ -158,11 +158,17 @@ class ModelSearch:
         shuffled = F.xxhash64(*SAMPLE_SITE, F.lit(self.options.seed))
         return F.pmod(F.xxhash64(shuffled, draw), F.lit(self.options.folds)).cast("int")
 
+    @cached_property
+    def _modelled(self) -> tuple[DataFrame, int]:
+        """The samples that get a model, and their number."""
+        census = self.census.where("has_model")
+        return sized_lookup(census.select(self.key, "feature_means", "fold_draw"))
+
     @cached_property
     def _rows(self) -> DataFrame:
         """The rows of the samples that get a model, with fold, cell and filled features."""
-        modelled = self.census.where("has_model").select(self.key, "feature_means", "fold_draw")
-        return self.stored_training.join(broadcast_if_small(modelled), self.key).withColumns(
+        modelled, _ = self._modelled
+        return self.stored_training.join(modelled, self.key).withColumns(
             {**model_inputs(F.col("feature_means")), "fold": self._fold(F.col("fold_draw"))}
         )
 
@@ -231,10 +237,12 @@ class ModelSearch:
     @cached_property
     def _held_out(self) -> DataFrame:
         cell, stack = [self.key, "fold", "cell"], F.col("stack")
-        scored = self._rows.join(self._cells.select(*cell, "tree_preds").hint("shuffle_hash"), cell)
+        _, n_modelled = self._modelled
+        most_cells = n_modelled * self.options.folds * N_CELLS
+        by_cell = lookup_of_size(self._cells.select(*cell, "tree_preds"), most_cells)
         terms = (stack[i] * F.zeroifnull(name) for i, name in enumerate(STACKED, 1))
         return (
-            self._with_stack_inputs(scored)
+            self._with_stack_inputs(self._rows.join(by_cell, cell))
             .join(self._stack.weights, [self.key, "fold"])
             .withColumn("ensemble_pred", sum(terms, stack[0]))
         )

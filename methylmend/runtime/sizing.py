@@ -38,6 +38,11 @@ def sized_lookup(frame: DataFrame) -> tuple[DataFrame, int]:
     return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge"), n_rows
 
 
+def lookup_of_size(frame: DataFrame, max_rows: int) -> DataFrame:
+    """Prepare a lookup table whose length is bounded in advance, but hidden from the planner."""
+    return frame.hint("broadcast" if max_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
+
+
 def _evaluate(frame: DataFrame) -> tuple[DataFrame, int]:
     head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS:
