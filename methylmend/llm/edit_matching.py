@@ -11,7 +11,7 @@ from typing import NamedTuple
 import ahocorasick
 
 # Kana and Han characters, each of which counts as a word.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 

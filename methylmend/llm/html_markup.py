@@ -50,7 +50,9 @@ _CONTENT_NAMES = _words("content main")
 NO_CLAIM, CONTENT_CLAIM, NAMED_CLAIM, TAGGED_CLAIM = 1.0, 1.2, 1.5, 2.0
 
 _PAGE_SPECIFIC = re.compile(r"(?:author|category|has|is|js|no|tag|with)[-_]")
-_SERIAL = re.compile(r"((?:article|entry|id|item|node|page|post|story)[-_]?)\d+|[\da-f]*\d{3}[\da-f]*")
+_SERIAL = re.compile(
+    r"((?:article|entry|id|item|node|page|post|story)[-_]?)\d+|[\da-f]*\d{3}[\da-f]*"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_NAME_CHARS = 100

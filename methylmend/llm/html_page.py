@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -15,7 +16,10 @@ from methylmend.llm import html_markup as markup
 
 # The share of a container's prose that counts for the container around it.
 _DECAY = 0.7
+_ARTICLE_CHARS = 250
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.85
+# Python refuses to convert very long numbers, and eight digits are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -65,7 +69,7 @@ class Page(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[int, Element, str]] = []
         self._block_no = 0
-        self.feed(html.removeprefix("﻿"))
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         self.close()
         self._clear_wrappers()
         self._add_up()
@@ -155,23 +159,23 @@ class Page(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
     def _clear_wrappers(self) -> None:
-        """What surrounds ``main``, or a claimed container with the headline, is no clutter."""
-        headed, wrappers = set(), set()
+        """What surrounds ``main``, or a headline together with its text, is no clutter."""
+        headed, wrappers, held = set(), set(), Counter()
         for element in reversed(self._elements):
             if element.dropped:
                 continue
-            has_headline = not element.suspect and (element.tag == "h1" or element in headed)
-            if has_headline:
-                headed.add(element.parent)
-            is_article = has_headline and element.claim > markup.NO_CLAIM and not self._in_header(element)
+            held[element] += element.prose
+            if element.tag in ("article", "form") and element in headed:
+                element.suspect = False
+            has_text = element.claim >= markup.NAMED_CLAIM or held[element] >= _ARTICLE_CHARS
+            is_article = element in headed and has_text and not element.suspect
             if is_article or element.tag == "main" or element in wrappers:
                 element.suspect = False
                 wrappers.add(element.parent)
-
-    @staticmethod
-    def _in_header(element: Element) -> bool:
-        parent = element.parent
-        return not element.in_article and "header" in (parent.step or parent.tag)
+            if not element.suspect:
+                held[element.parent] += held[element]
+                if element.tag == "h1" or element in headed:
+                    headed.add(element.parent)
 
     def _add_up(self) -> None:
         """Sum from the leaves up, leaving clutter out, and then drop all that lies within it."""
@@ -194,5 +198,6 @@ def _is_menu(element: Element) -> bool:
         element.n_links >= _MENU_LINKS
         and element.tag in ("div", "ol", "td", "ul")
         and not element.in_article
+        and element.inner_claim == markup.NO_CLAIM
         and element.link_chars >= _MENU_LINK_SHARE * (element.link_chars + element.prose)
     )

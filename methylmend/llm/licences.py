@@ -65,7 +65,8 @@ def scan_licences(
         raise ValueError("threshold must be above 0 and at most 1")
     wordings = [set(_words(text.encode())) for _, text in templates]
     vocabulary = {word: token for token, word in enumerate(sorted(set().union(*wordings)))}
-    sought = [(_spaced(words), label) for p, label in phrases.items() if (words := _words(p.encode()))]
+    split = [(_words(phrase.encode()), label) for phrase, label in phrases.items()]
+    sought = [(_spaced(words), label) for words, label in split if words]
     reading = map_texts(F.col(text_column), lambda: partial(_read, vocabulary, sought), _READING)
     readings = materialise(
         documents.select(F.col(id_column).alias("id"), reading.alias("reading")).select(

@@ -16,10 +16,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.llm.tasks import as_matrix
+from methylmend.llm.tasks import as_matrix, map_vectors
 
 Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -55,12 +55,6 @@ class PUModel:
     def predict(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid((self.inputs(features) * self.weights).sum(axis=1))
 
-    def probability(self, features: Column) -> Column:
-        def predict(batch: pa.Array) -> pa.Array:
-            return pa.array(self.predict(as_matrix(batch)))
-
-        return F.arrow_udf(predict, "double")(features)
-
 
 def fit_pu_model(
     positives: np.ndarray,
@@ -166,14 +160,10 @@ def _score_bins(scores: np.ndarray) -> np.ndarray:
 
 
 def _count_score_bins(model: PUModel, rows: DataFrame) -> np.ndarray:
-    number = F.floor(model.probability(F.col("features")) * _SCORE_BINS)
+    number = F.floor(map_vectors(F.col("features"), model.predict) * _SCORE_BINS)
     counts = dict(rows.select(number.alias("bin")).groupBy("bin").count().collect())
     return np.array([counts.get(i, 0) for i in range(_SCORE_BINS + 1)])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
-def _softplus(margins: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, margins)

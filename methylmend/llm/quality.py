@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.llm.pu_learning import PUModel, fit_pu_model
-from methylmend.llm.tasks import as_matrix
+from methylmend.llm.tasks import as_matrix, map_vectors
 from methylmend.llm.text_features import FEATURE_NAMES, text_features
 from methylmend.runtime.scratch import materialise
 
@@ -29,7 +29,7 @@ class QualityClassifier:
     """Scores a text from 0 to 1: the probability that it is of the trusted kind.
 
     A score depends on the whole text and on nothing else, so repeated rows score alike and null
-    ids do not matter. A null text scores like an empty one.
+    ids do not matter. A text that is null or has no words scores 0.
     """
 
     model: PUModel
@@ -43,7 +43,7 @@ class QualityClassifier:
         prior: float | None = None,
         max_positives: int = 20_000,
     ) -> QualityClassifier:
-        """Learn from two tables of ``measure_documents``. If one is empty, all texts score 0.5.
+        """Learn from two tables of ``measure_documents``. If one is empty, words score 0.5.
 
         Args:
             trusted: Documents that are known to be good. They may be among the others too.
@@ -60,11 +60,12 @@ class QualityClassifier:
         return cls(fit_pu_model(as_matrix(positives), unlabelled, prior))
 
     def score(self, text: Column) -> Column:
-        return self.model.probability(text_features(text))
+        return map_vectors(text_features(text), self._predict)
 
     def score_measured(self, measured: DataFrame) -> DataFrame:
         """``doc_id`` and ``score`` for a table of ``measure_documents``."""
-        return measured.select("doc_id", self.model.probability(F.col("features")).alias("score"))
+        score = map_vectors(F.col("features"), self._predict)
+        return measured.select("doc_id", score.alias("score"))
 
     def keep_good(
         self,
@@ -75,3 +76,7 @@ class QualityClassifier:
     ) -> DataFrame:
         """The rows that score ``threshold`` or more, with all their columns and no shuffle."""
         return documents.where(self.score(F.col(text_column)) >= threshold)
+
+    def _predict(self, features: np.ndarray) -> np.ndarray:
+        has_words = features[:, FEATURE_NAMES.index("length")] > 0
+        return self.model.predict(features) * has_words

@@ -138,7 +138,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES``, or else by how much spam its host carries."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, mentions_spam(F.col("html")), URL_RULES)
+    return judge_urls(pages, mentions_spam(F.concat_ws(" ", "url", "html")), URL_RULES)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

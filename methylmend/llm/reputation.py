@@ -80,11 +80,13 @@ def _with_posterior(nodes: DataFrame, ancestors: list[str]) -> DataFrame:
     weight = (strength + 1) / (strength + F.col("n_labelled"))
     told, told_bad = weight * F.col("n_labelled"), weight * F.col("n_bad")
     parents = nodes.groupBy(*ancestors).agg(
-        F.count("*").alias("n_rows"), F.sum(told).alias("n_labelled"), F.sum(told_bad).alias("n_bad")
+        F.count("*").alias("n_rows"),
+        F.sum(told).alias("n_labelled"),
+        F.sum(told_bad).alias("n_bad"),
     )
     if ancestors:
-        key, posterior = F.struct(*ancestors), F.struct("alpha", "beta")
-        table = _with_posterior(parents, ancestors[1:]).withColumns({"key": key, "value": posterior})
+        key, value = F.struct(*ancestors), F.struct("alpha", "beta")
+        table = _with_posterior(parents, ancestors[1:]).withColumns({"key": key, "value": value})
         nodes = look_up(nodes, key, table, "parent")
         alpha, beta = F.col("parent.alpha"), F.col("parent.beta")
     else:

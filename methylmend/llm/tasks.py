@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -35,7 +34,7 @@ def map_texts(
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def map_batches(batches):
+    def map_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
             rows = zip(*batch) if isinstance(batch, tuple) else zip(batch)
@@ -43,7 +42,16 @@ def map_texts(
             yield pa.array(results, arrow_type)
 
     utf8 = F.coalesce(text.cast("string"), F.lit("")).cast("binary")
-    return F.arrow_udf(map_batches, spark_type, ArrowUDFType.SCALAR_ITER)(utf8, *others)
+    return F.arrow_udf(map_batches, spark_type)(utf8, *others)
+
+
+def map_vectors(vectors: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Apply a function from a matrix to one number per row, to lists of equal length."""
+
+    def map_batch(batch: pa.Array) -> pa.Array:
+        return pa.array(function(as_matrix(batch)), pa.float64())
+
+    return F.arrow_udf(map_batch, "double")(vectors)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

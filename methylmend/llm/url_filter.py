@@ -71,7 +71,9 @@ def judge_urls(
         (alpha / (alpha + beta)).alias("bad_rate"),
         lower_bound(alpha, beta, confidence).alias("bad_rate_low"),
     )
-    hosts = host_reputation(outcomes, suffixes).withColumns({"key": F.col("host"), "value": estimate})
+    hosts = host_reputation(outcomes, suffixes).withColumns(
+        {"key": F.col("host"), "value": estimate}
+    )
     parts = outcomes.select(
         "id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
@@ -102,7 +104,10 @@ def mentions_spam(text: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
 def _deciding_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     fitting = [
-        F.when(r.fits(host, path), F.struct(F.lit(r.name).alias("name"), F.lit(r.verdict).alias("verdict")))
-        for r in ordered
+        F.when(
+            rule.fits(host, path),
+            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
+        )
+        for rule in ordered
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
