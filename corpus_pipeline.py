@@ -40,7 +40,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_balanced_sample(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, evening out sources, languages and topics, null ones too."""
-    profiled = with_profile(docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("row")))
+    whole_row = F.struct("*").alias("row")
+    profiled = with_profile(docs.select("doc_id", "text", "source", "lang", whole_row))
     return balanced_mixture(profiled).sample(profiled).select("row.*")
 
 
