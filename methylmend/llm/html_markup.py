@@ -47,7 +47,7 @@ _ARTICLE_NAMES = _words("article entry hentry post story")
 _CONTENT_NAMES = _words("content main")
 
 # How much more the prose of a container counts if its markup claims that it holds the article.
-NO_CLAIM, CONTENT_CLAIM, NAMED_CLAIM, TAGGED_CLAIM = 1.0, 1.2, 1.5, 2.0
+NO_CLAIM, CONTENT_CLAIM, NAMED_CLAIM, TAGGED_CLAIM = 1.0, 1.2, 2.0, 2.5
 
 _PAGE_SPECIFIC = re.compile(r"(?:author|category|has|is|js|no|tag|with)[-_]")
 _SERIAL = re.compile(

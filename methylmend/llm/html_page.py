@@ -15,7 +15,8 @@ import xxhash
 from methylmend.llm import html_markup as markup
 
 # The share of a container's prose that counts for the container around it.
-_DECAY = 0.7
+_DECAY = 0.5
+_UNNAMED_STEPS = ("div", "td")
 _ARTICLE_CHARS = 250
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.85
 # Python refuses to convert very long numbers, and eight digits are beyond Unicode already.
@@ -33,6 +34,7 @@ class Element:
     block_depth: int = 0
     claim: float = markup.NO_CLAIM
     inner_claim: float = markup.NO_CLAIM
+    has_blocks: bool = False
     in_article: bool = False
     suspect: bool = False
     dropped: bool = False
@@ -54,9 +56,13 @@ class Element:
     @property
     def score(self) -> float:
         """All its prose if it makes the strongest claim around, else mostly its own paragraphs."""
-        if self.claim > markup.NO_CLAIM and self.claim >= self.inner_claim:
-            return self.claim * self.prose
-        return self.near_prose
+        claims = self.claim > markup.NO_CLAIM and self.claim >= self.inner_claim
+        return self.claim * self.prose if claims else self.near_prose
+
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether it is part of the text around it: no container, or an unnamed leaf."""
+        return not self.step or (self.step in _UNNAMED_STEPS and not self.has_blocks)
 
 
 class Page(HTMLParser):
@@ -73,6 +79,7 @@ class Page(HTMLParser):
         self.close()
         self._clear_wrappers()
         self._add_up()
+        self._claim_by_headline()
         self.containers = [e for e in self._elements if e.step and not e.dropped]
 
     def best(self) -> Element:
@@ -85,7 +92,7 @@ class Page(HTMLParser):
         if not found:
             return []
         best = max(found, key=lambda container: container.score)
-        if best.step in ("div", "td"):
+        if best.step in _UNNAMED_STEPS:
             return [best]
         return [container for container in found if container.parent is best.parent]
 
@@ -184,7 +191,8 @@ class Page(HTMLParser):
             if not element.dropped:
                 parent = element.parent
                 parent.prose += element.prose
-                parent.near_prose += element.near_prose * (_DECAY if element.step else 1)
+                parent.near_prose += element.near_prose * (1 if element.is_paragraph else _DECAY)
+                parent.has_blocks |= element.has_blocks or element.tag in markup.BLOCK_TAGS
                 parent.link_chars += element.link_chars
                 parent.n_links += element.n_links
                 if element.prose:
@@ -192,6 +200,33 @@ class Page(HTMLParser):
         for element in self._elements[1:]:
             element.dropped |= element.parent.dropped
 
+    def _claim_by_headline(self) -> None:
+        """The smallest container with the headline and more text is as good as named an article."""
+        if headline := self._headline():
+            holders = (
+                e
+                for e in headline.lineage()
+                if e.claim >= markup.NAMED_CLAIM or (e.step and e.prose > 1.5 * headline.prose)
+            )
+            if (holder := next(holders, None)) and holder.parent:
+                holder.claim = max(holder.claim, markup.NAMED_CLAIM)
+
+    def _headline(self) -> Element | None:
+        """The longest heading that the title repeats, or else the first ``h1``.
+
+        One within a claimed article goes before any other.
+        """
+        title, words = [], defaultdict(list)
+        for _, element, text in self._runs:
+            if element.tag == "title":
+                title += text.split()
+            elif element.tag in markup.HEADING_TAGS and not element.dropped:
+                words[element] += text.split()
+        title = " ".join(title)
+        repeated = {e: e.prose * (" ".join(heading) in title) for e, heading in words.items()}
+        likely = [e for e in words if repeated[e] or (e.tag == "h1" and e.prose)]
+        return max(likely, key=lambda e: (e.in_article, repeated[e]), default=None)
+
 
 def _is_menu(element: Element) -> bool:
     return (

@@ -41,7 +41,8 @@ def test_pieces_lose_no_occurrence_within_the_budget(patterns, parts, rate):
 
 
 def test_case_punctuation_and_width_are_ignored():
-    assert plain_words("“STRAßE”,\nｆｕｌｌ_stop 東京") == ["strasse", "full", "stop", "東", "京"]
+    words = plain_words("“STRAßE”,\nｆｕｌｌ_stop 東京")
+    assert words == ["strasse", "full", "stop", "東", "京"]
 
 
 @pytest.mark.parametrize("max_block_chars", [10**6, 250])

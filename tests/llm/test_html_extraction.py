@@ -43,6 +43,21 @@ def test_a_page_alone(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        f"<h2>News</h2><p>{LONG}",
+        f"<div class=k4><h2>News</h2></div><div class=k5><p>{LONG}</div>",
+        f"<div><h2>News</h2></div><div>{LONG}</div>",
+    ],
+    ids=["flat", "nested", "unnamed"],
+)
+def test_the_headline_shows_the_article_among_meaningless_classes(story):
+    remarks = f"<div class=k6><p>{LONG[:150]}</div>" * 5
+    page = f"<div class=k1><h1>Me</h1></div><div class=k2>{story}</div><div class=k3>{remarks}"
+    assert alone(f"<title>Me: News</title><div class=k0>{page}") == f"News\n{LONG}"
+
+
 def test_paths_leave_out_what_differs_between_pages():
     one = Page("<div id=page><div class='post post-7 tag-cats col-8'>a").best()
     other = Page("<p><div id=page><b><div class='col-8 post-123 post'>a").best()
