@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,10 +73,12 @@ def account_for_calls(
     sites: DataFrame,
     blacklist: DataFrame,
     options: ImputeOptions = ImputeOptions(),
+    excluded_chromosomes: Sequence[str] = SEX_CHROMOSOMES,
 ) -> DataFrame:
     """Per sample and ``outcome``, the number of input rows that end there when strands are merged.
 
-    A sample's counts add up to its rows in ``calls``.
+    A sample's counts add up to its rows in ``calls``. Calls on any of the
+    ``excluded_chromosomes`` have the outcome ``sex_chromosome``.
     """
     valid = valid_calls(calls)
     plus, minus = F.col("plus"), F.col("minus")
@@ -86,7 +90,7 @@ def account_for_calls(
     )
     loss = (
         F.when(F.col("total_coverage").isNull(), "no_reads")
-        .when(F.col("chr").isin(*SEX_CHROMOSOMES), "sex_chromosome")
+        .when(F.col("chr").isin(*excluded_chromosomes), "sex_chromosome")
         .when(F.col("listed"), "blacklisted")
         .when(~F.col("eligible"), "not_in_catalogue")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from methylmend.columns import SAMPLE, SITE
+from methylmend.columns import SAMPLE, SITE, VALUE_COLUMNS
 from methylmend.functions.statistics import NOISE, denoise
 from methylmend.runtime.sizing import broadcast_if_small
 
@@ -32,7 +32,7 @@ def most_variable(result: DataFrame, n_samples: int, top: int = 1000) -> DataFra
 def compare_groups(
     result: DataFrame, sample_sheet: DataFrame, case: str = "case", control: str = "control"
 ) -> DataFrame:
-    """Welch's t statistic at every site with two values in each of two study groups."""
+    """Welch's t and its degrees of freedom at every site with two values in each study group."""
     group = F.col("study_group")
     members = sample_sheet.where(group.isin(case, control)).select(SAMPLE, group)
     summaries = [
@@ -40,15 +40,54 @@ def compare_groups(
         for side, name in (("case", case), ("control", control))
         for measure, aggregate in (("n", F.count), ("mean", F.avg), ("var", F.var_samp))
     ]
-    variance = F.col("var_case") / F.col("n_case") + F.col("var_control") / F.col("n_control")
+    n_case, n_control = F.col("n_case"), F.col("n_control")
+    of_case, of_control = F.col("var_case") / n_case, F.col("var_control") / n_control
+    variance = of_case + of_control
+    freedom = F.try_divide(variance**2, of_case**2 / (n_case - 1) + of_control**2 / (n_control - 1))
     difference = denoise(F.col("mean_case") - F.col("mean_control"))
     return (
         result.join(broadcast_if_small(members), SAMPLE)
         .groupBy(*SITE)
         .agg(F.count(F.when(F.col("imputed"), F.col("methylation"))).alias("n_imputed"), *summaries)
-        .where((F.col("n_case") >= 2) & (F.col("n_control") >= 2))
-        .withColumn("t_statistic", F.when(variance >= NOISE, difference / F.sqrt(variance)))
+        .where((n_case >= 2) & (n_control >= 2))
         .select(
-            *SITE, "n_case", "n_control", "n_imputed", "mean_case", "mean_control", "t_statistic"
+            *SITE,
+            n_case,
+            n_control,
+            "n_imputed",
+            "mean_case",
+            "mean_control",
+            F.when(variance >= NOISE, difference / F.sqrt(variance)).alias("t_statistic"),
+            freedom.alias("freedom"),
         )
     )
+
+
+def outlying_values(
+    result: DataFrame, min_trusted: int = 20, n_ranges: float = 3.0, min_margin: float = 10.0
+) -> DataFrame:
+    """The values that lie far beyond the quartiles of their site's trusted values.
+
+    Far is ``n_ranges`` interquartile ranges, and at least ``min_margin``. Quartiles are exact, at
+    the nearest rank. Sites with fewer than ``min_trusted`` trusted values are not judged.
+    """
+    value, n_trusted = F.col("methylation"), F.col("n_trusted")
+    site = Window.partitionBy("start_pos", "chr")
+    ranked = result.where(value.isNotNull()).withColumns(
+        {
+            "index": F.row_number().over(site.orderBy("imputed", value)) - 1,
+            "n_trusted": F.count_if(~F.col("imputed")).over(site),
+        }
+    )
+    quartiles = {
+        name: F.max(F.when(F.col("index") == F.floor((n_trusted - 1) * q + 0.5), value)).over(site)
+        for name, q in (("lower_quartile", 0.25), ("upper_quartile", 0.75))
+    }
+    lower, upper = map(F.col, quartiles)
+    margin = F.greatest(n_ranges * (upper - lower), F.lit(min_margin)) + NOISE
+    direction = F.when(lower - value > margin, "low").when(value - upper > margin, "high")
+    return (
+        ranked.withColumns(quartiles)
+        .where((n_trusted >= min_trusted) & direction.isNotNull())
+        .select(*VALUE_COLUMNS, direction.alias("direction"), n_trusted, lower, upper)
+    )

@@ -26,6 +26,12 @@ def parse_job(argv: Sequence[str] | None = None) -> tuple[FolderJob, bool]:
     add("--blacklist", help="Parquet list of positions to leave out")
     add("--method", choices=METHODS, default=FolderJob.method, help="interpolate, or train models")
     add("--resume", action="store_true", help="skip the samples that are complete")
+    add("--no-header", action="store_true", help="the files begin with a call, not a header")
+    add(
+        "--exclude-chromosomes",
+        default=",".join(FolderJob.excluded_chromosomes),
+        help="catalogue names, separated by commas; empty to impute all",
+    )
     add("--min-cov", type=int, default=ImputeOptions.min_cov, help="lowest trusted coverage")
     add(
         "--max-distance",
@@ -58,6 +64,8 @@ def parse_job(argv: Sequence[str] | None = None) -> tuple[FolderJob, bool]:
             keep_single_strand=args.keep_single_strand,
         ),
         search=SearchOptions(max_runtime_secs=args.max_runtime_secs, max_models=args.max_models),
+        header=not args.no_header,
+        excluded_chromosomes=tuple(filter(None, args.exclude_chromosomes.split(","))),
     )
     return job, args.resume
 

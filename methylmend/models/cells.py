@@ -2,55 +2,66 @@
 
 Like all histogram-based tree learners, ours split on bins. With four features the bins form a
 small grid, and a squared-error tree depends on its rows only through the count and the mean
-label in each cell. So that summary stands in exactly for any number of rows, and a fitted
-model is just a value per cell.
+label in each cell. So that summary stands in exactly for any number of rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from methylmend.columns import FEATURES
 
 FILLED_FEATURES = [f"{feature}_filled" for feature in FEATURES]
 
-DISTANCE_EDGES = (8, 20, 50, 120, 300, 600, 1500)
-PERCENT_BINS = 20
 
-# Bins per feature, in the order of ``FEATURES``.
-GRID_SHAPE = (len(DISTANCE_EDGES) + 1, len(DISTANCE_EDGES) + 1, PERCENT_BINS, PERCENT_BINS)
-N_CELLS = math.prod(GRID_SHAPE)
+def bin_edges(training: DataFrame, key: str, shape: tuple[int, ...]) -> DataFrame:
+    """Per ``key``, ``edges``: the values at which each feature's second and later bins begin.
 
-
-def cell_of(b_dist: Column, f_dist: Column, b_meth: Column, f_meth: Column) -> Column:
-    """The number of a row's cell. A null distance falls in the farthest bin."""
-    bins = [*map(_distance_bin, (b_dist, f_dist)), *map(_percent_bin, (b_meth, f_meth))]
-    cell = F.lit(0)
-    for size, bin_no in zip(GRID_SHAPE, bins):
-        cell = cell * size + bin_no
-    return cell
-
-
-def _distance_bin(distance: Column) -> Column:
-    passed = sum((distance >= edge).cast("int") for edge in DISTANCE_EDGES)
-    return F.coalesce(passed, F.lit(len(DISTANCE_EDGES)))
-
-
-def _percent_bin(percent: Column) -> Column:
-    return F.least((percent * PERCENT_BINS / 100).cast("int"), F.lit(PERCENT_BINS - 1))
-
-
-def model_inputs(means: Column) -> dict[str, Column]:
-    """A row's ``cell`` and its four features without nulls, as ``<feature>_filled``.
+    They are quantiles of a fine histogram, by half points and by eighths of a doubling of
+    distance. Its counts enter by their cube roots, so that rare long distances get bins too.
+    """
+    steps = [F.floor(F.pow(2, F.floor(8 * F.log2(name)) / 8)) for name in FEATURES[:2]]
+    steps += [F.floor(2 * F.col(name)) / 2 for name in FEATURES[2:]]
+    feature, weight = Window.partitionBy(key, "feature"), F.cbrt("count")
+    below = (F.sum(weight).over(feature.orderBy("step")) - weight / 2) / F.sum(weight).over(feature)
+    starts = [F.expr(f"collect_list(if(feature = {i}, start, NULL))") for i in range(len(shape))]
+    return (
+        training.select(key, F.posexplode(F.array(*steps)).alias("feature", "step"))
+        .dropna()
+        .groupBy(key, "feature", "step")
+        .count()
+        .repartition(key)
+        .withColumn("bin", F.floor(below * F.lit(list(shape))[F.col("feature")]))
+        .groupBy(key, "feature", "bin")
+        .agg(F.min("step").alias("start"))
+        .groupBy(key)
+        .agg(F.array(*[F.slice(F.sort_array(s), 2, max(shape)) for s in starts]).alias("edges"))
+    )
+
+
+def with_model_inputs(rows: DataFrame, shape: tuple[int, ...]) -> DataFrame:
+    """Add ``cell``, by a row's ``edges``, and its features without nulls as ``<feature>_filled``.
 
     Without a distance limit a site may lack a neighbour. Its value is then taken from the other
-    side, and whatever is still missing from ``means``, the training means of the features.
+    side, and whatever is still missing from ``feature_means``. On the grid, a missing distance
+    falls in the farthest bin.
     """
-    b_meth = F.coalesce("b_meth", "f_meth", means[2])
-    f_meth = F.coalesce("f_meth", "b_meth", means[3])
-    filled = [F.coalesce("b_dist", means[0]), F.coalesce("f_dist", means[1]), b_meth, f_meth]
-    cell = cell_of(F.col("b_dist"), F.col("f_dist"), b_meth, f_meth)
-    return {**dict(zip(FILLED_FEATURES, filled)), "cell": cell}
+    known = ["b_dist", "f_dist", "b_meth, f_meth", "f_meth, b_meth"]
+    filled = [f"coalesce({names}, feature_means[{i}])" for i, names in enumerate(known)]
+    values = [*(f"coalesce({name}, double('inf'))" for name in FEATURES[:2]), *FILLED_FEATURES[2:]]
+    bins = [f"{name}_bin" for name in FEATURES]
+    rows = rows.withColumns(
+        dict(zip(FILLED_FEATURES, map(F.expr, filled))) | dict.fromkeys(bins, F.lit(0))
+    )
+    # A binary search of the edges, unrolled so that it stays in generated code.
+    for power in reversed(range((max(shape) - 1).bit_length())):
+        step, advanced = 1 << power, {}
+        for i, (name, value) in enumerate(zip(bins, values)):
+            passed = f"{value} >= get(edges[{i}], {name} + {step - 1})"
+            advanced[name] = F.expr(f"{name} + if({passed}, {step}, 0)")
+        rows = rows.withColumns(advanced)
+    cell = " + ".join(f"{name} * {math.prod(shape[i + 1 :])}" for i, name in enumerate(bins))
+    return rows.withColumn("cell", F.expr(cell))

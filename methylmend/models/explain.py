@@ -29,7 +29,7 @@ def permutation_importance(
     rows = _with_stranger(training, seed)
     variants = [_variant(None), *map(_variant, FEATURES)]
     errors = (
-        predict(rows.select(SAMPLE, LABEL, F.inline(F.array(*variants))), models)
+        predict(rows.select(*SAMPLE_SITE, LABEL, F.inline(F.array(*variants))), models)
         .groupBy(SAMPLE, "model_id", "feature")
         .agg(mean_absolute(F.col("prediction") - F.col(LABEL)).alias("error"))
     )

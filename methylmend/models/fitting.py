@@ -1,109 +1,154 @@
-"""The two steps of a search that run in Python, each on one sample's cell summary.
+"""The two steps of a search that run in Python, each on one sample's summary.
 
-A summary has at most one row per fold and cell, however many training rows it stands for.
+A summary has a row per fold and cell, and one per fold with the linear moments, however many
+training rows it stands for.
 """
 
 from __future__ import annotations
 
 import time
-from itertools import islice
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
 from methylmend.columns import LABEL
-from methylmend.models.cells import N_CELLS
-from methylmend.models.trees import CANDIDATES, RECIPES, grow
+from methylmend.models.cells import FILLED_FEATURES
+from methylmend.models.linear import solve_moments
+from methylmend.models.scoring import TREES, read_models
+from methylmend.models.trees import Recipe, Tree, draw_recipe, grow, sum_of_leaves
 from methylmend.options import SearchOptions
-from methylmend.runtime.sizing import spread
 
+# Models are numbered in the order in which they are tried, and tree models follow these two.
+ENSEMBLE_NO, LINEAR_NO = 0, 1
 
-def cross_validate_trees(cells: DataFrame, key: str, options: SearchOptions) -> DataFrame:
-    """Add ``tree_preds`` to a cell summary: each candidate's prediction without the cell's fold.
+# A model of one fold. Its trial was fitted without the next fold too, and judged on that one.
+# It is ``offset`` plus the models numbered ``parts``, weighted by ``shares``.
+FIT_FIELDS = (
+    "model_no int, run_no int, family string, settings string, seconds double, "
+    f"weights array<double>, trees {TREES}, trial_trees {TREES}, trial_error double, "
+    "offset double, parts array<int>, shares array<double>"
+)
+REFIT_FIELDS = f"weights array<double>, trees {TREES}"
 
-    Candidates are fitted in their order until a budget is spent. One row of each fold also gets
-    ``trials``, the squared error and the fitting time of each finished candidate.
-    """
-    left_out = F.explode(F.sequence(F.lit(0), F.lit(options.folds - 1)))
-    schema = (
-        f"{cells.schema.toNullable().toDDL()}, tree_preds array<double>, "
-        "trials array<struct<squared_error: double, seconds: double>>"
-    )
-    return (
-        spread(cells.withColumn("left_out", left_out), key, "left_out")
-        .groupBy(key, "left_out")
-        .applyInArrow(lambda summary: _score_fold(summary, options), schema)
-    )
-
-
-def refit_trees(cells: DataFrame, blends: DataFrame, key: str, seed: int) -> DataFrame:
-    """``cell_effects`` per sample: its candidates ``tree_nos``, weighted by ``tree_shares``.
-
-    They are fitted on all folds and evaluated on every cell of the grid.
+_N_TERMS = len(FILLED_FEATURES) + 2
+_NO_WEIGHTS = np.zeros(len(FILLED_FEATURES) + 1)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Some folds of a summary, pooled. ``terms`` are 1 and each cell's features and label."""
+
+    bins: np.ndarray
+    count: np.ndarray
+    terms: np.ndarray
+    moments: np.ndarray
+
+    @classmethod
+    def pool(cls, summary: pa.Table, options: SearchOptions) -> _Cells:
+        summary = summary.sort_by([("cell", "ascending"), ("own_fold", "ascending")])
+        moments = pc.list_flatten(summary["moments"]).to_numpy()
+        summary = summary.filter(pc.field("cell").is_valid())
+        cells, index = np.unique(summary["cell"].to_numpy(), return_inverse=True)
+        sums = np.array([np.bincount(index, summary[c]) for c in ["n", *FILLED_FEATURES, LABEL]])
+        bins = np.array(np.unravel_index(cells, options.grid_shape), np.int8)
+        per_fold = moments.reshape(-1, _N_TERMS * (_N_TERMS + 1) // 2)
+        return cls(bins, sums[0], sums / sums[0], per_fold.sum(axis=0))
+
+    def fit(self, model_no: int, seed: int) -> tuple[np.ndarray, list[Tree]]:
+        if model_no == LINEAR_NO:
+            return solve_moments(self.moments), []
+        return _NO_WEIGHTS, grow(_recipe(model_no, seed), self.bins, self.count, self.terms[-1])
+
+    def predict(self, weights: np.ndarray, trees: list[Tree]) -> np.ndarray:
+        return weights @ self.terms[:-1] + sum_of_leaves(trees, self.bins)
+
+
+def search_fold(summary: pa.Table, earlier: pa.Table, options: SearchOptions) -> list[dict]:
+    """Fit the models that ``earlier`` lacks until a budget is spent, and stack the best.
+
+    ``summary`` has only the other folds, so a fold's labels cannot reach its own models. The
+    ensemble's members and weights are chosen on the next fold, by trials that did not see it.
     """
-    wanted = blends.where(F.size("tree_nos") > 0).select(key, "tree_nos", "tree_shares")
-    return (
-        spread(cells.select(key, "fold", "cell", "n", LABEL).join(wanted, key), key)
-        .groupBy(key)
-        .applyInArrow(
-            lambda summary: _refit(summary, key, seed), f"{key} string, cell_effects array<double>"
-        )
-    )
-
-
-def _score_fold(summary: pa.Table, options: SearchOptions) -> pa.Table:
-    summary, n, label = _in_order(summary)
-    held_out = summary["fold"].to_numpy() == summary["left_out"].to_numpy()
-    cells, index = np.unique(summary["cell"].to_numpy(), return_inverse=True)
-    count, mean = _pool(index, np.where(held_out, 0, n), label, len(cells))
+    is_judge = pc.field("own_fold") == (summary["fold"][0].as_py() + 1) % options.folds
+    parts = (summary, summary.filter(~is_judge), summary.filter(is_judge))
+    others, rest, judge = (_Cells.pool(part, options) for part in parts)
+    fits = {fit["model_no"]: fit for fit in read_models(earlier)}
+    known, run_no = set(fits), 1 + max((fit["run_no"] for fit in fits.values()), default=0)
 
     # The folds and the final fit run in separate tasks, and each gets an equal share of the time.
     deadline = time.monotonic() + options.max_runtime_secs / (options.folds + 1)
-    growing = {recipe: grow(recipe, cells, count, mean, options.seed) for recipe in RECIPES}
-    seconds = dict.fromkeys(RECIPES, 0.0)
-    predictions, trials = [], []
-    for candidate in CANDIDATES[: options.max_models - 1]:
-        started, recipe = time.monotonic(), candidate.recipe
-        if started >= deadline or not count.any():
+    for number in range(LINEAR_NO, options.max_models + 1):
+        if number > LINEAR_NO and time.monotonic() >= deadline:
             break
-        prediction = next(growing[recipe])[index[held_out]]
-        seconds[recipe] += time.monotonic() - started
-        predictions.append(prediction)
-        trials.append((np.sum(n[held_out] * (prediction - label[held_out]) ** 2), seconds[recipe]))
-
-    scored = summary.filter(held_out).drop_columns("left_out")
-    offsets = np.arange(len(scored) + 1, dtype=np.int32) * len(predictions)
-    by_cell = pa.ListArray.from_arrays(offsets, np.array(predictions, dtype=float).T.ravel())
-    trial = pa.struct({"squared_error": pa.float64(), "seconds": pa.float64()})
-    once = pa.array([None if row else trials for row in range(len(scored))], pa.list_(trial))
-    return scored.append_column("tree_preds", by_cell).append_column("trials", once)
-
-
-def _refit(summary: pa.Table, key: str, seed: int) -> pa.Table:
-    summary, n, label = _in_order(summary)
-    cells = np.arange(N_CELLS)
-    count, mean = _pool(summary["cell"].to_numpy(), n, label, len(cells))
-    (blend,) = summary.slice(0, 1).to_pylist()
-    effects = np.zeros(len(cells))
-    for number, share in zip(blend["tree_nos"], blend["tree_shares"]):
-        if share > 0:
-            recipe, n_trees = CANDIDATES[number].recipe, CANDIDATES[number].n_trees
-            sizes = grow(recipe, cells, count, mean, seed)
-            effects += share * next(islice(sizes, recipe.sizes.index(n_trees), None))
-    return pa.table({key: [blend[key]], "cell_effects": [effects]})
-
-
-def _in_order(summary: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The summary in an order that does not depend on the shuffle, its counts and its labels."""
-    summary = summary.sort_by([("cell", "ascending"), ("fold", "ascending")])
-    return summary, summary["n"].to_numpy(), summary[LABEL].to_numpy()
-
-
-def _pool(
-    index: np.ndarray, n: np.ndarray, label: np.ndarray, n_cells: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row count and mean label per cell, over all the folds in a summary."""
-    count = np.bincount(index, n, n_cells)
-    return count, np.bincount(index, n * label, n_cells) / np.maximum(count, 1)
+        if number not in known:
+            fits[number] = _candidate(number, others, rest, judge, options.seed)
+    if len(fits) > 1:
+        fits[ENSEMBLE_NO] = _ensemble(fits, rest, judge)
+    return [fit | {"run_no": run_no} for number, fit in fits.items() if number not in known]
+
+
+def refit(summary: pa.Table, winners: pa.Table, options: SearchOptions) -> list[dict]:
+    """Fit a sample's best model on all folds. An ensemble gets the mean of its folds' shares."""
+    cells, shares = _Cells.pool(summary, options), {}
+    for fit in winners.sort_by("fold").to_pylist():
+        for number, share in zip(fit["parts"], fit["shares"]):
+            shares[number] = shares.get(number, 0) + share / len(winners)
+    parts = [(share, *cells.fit(number, options.seed)) for number, share in shares.items() if share]
+    return [_blend(pc.mean(winners["offset"]).as_py(), parts)]
+
+
+def _recipe(model_no: int, seed: int) -> Recipe:
+    return draw_recipe(model_no - LINEAR_NO - 1, seed)
+
+
+def _candidate(number: int, others: _Cells, rest: _Cells, judge: _Cells, seed: int) -> dict:
+    started = time.monotonic()
+    recipe = None if number == LINEAR_NO else _recipe(number, seed)
+    trial = rest.fit(number, seed)
+    return {
+        **_blend(0.0, [(1.0, *others.fit(number, seed))]),
+        "model_no": number,
+        "parts": [number],
+        "family": recipe.family if recipe else "linear",
+        "settings": repr(recipe) if recipe else "least squares",
+        "trial_trees": trial[1],
+        "trial_error": judge.count @ (judge.predict(*trial) - judge.terms[-1]) ** 2,
+        "seconds": time.monotonic() - started,
+    }
+
+
+def _ensemble(fits: dict[int, dict], rest: _Cells, judge: _Cells) -> dict:
+    """The best model of each family, under non-negative weights."""
+    started, best = time.monotonic(), {}
+    for fit in sorted(fits.values(), key=lambda fit: (fit["trial_error"], fit["model_no"])):
+        best.setdefault(fit["family"], fit)
+    linear = solve_moments(rest.moments)
+    trials = [
+        judge.predict(linear if family == "linear" else _NO_WEIGHTS, fit["trial_trees"])
+        for family, fit in best.items()
+    ]
+    terms = np.array([judge.terms[0], *trials, judge.terms[-1]])
+    products = (terms * judge.count) @ terms.T
+    offset, *shares = solve_moments(products[np.triu_indices(len(terms))], non_negative=True)
+    members = list(best.values())
+    return {
+        **_blend(offset, [(s, fit["weights"], fit["trees"]) for s, fit in zip(shares, members)]),
+        "model_no": ENSEMBLE_NO,
+        "parts": [fit["model_no"] for fit in members],
+        "family": "ensemble",
+        "settings": "best of each family",
+        "seconds": time.monotonic() - started,
+    }
+
+
+def _blend(offset: float, parts: list[tuple[float, np.ndarray, list[Tree]]]) -> dict:
+    """A weighted sum of models is again linear weights and a list of trees."""
+    weights = sum((share * np.asarray(linear) for share, linear, _ in parts), _NO_WEIGHTS)
+    return {
+        "offset": offset,
+        "shares": [share for share, _, _ in parts],
+        "weights": [offset + weights[0], *weights[1:]],
+        "trees": [tree.scaled(share) for share, _, trees in parts if share for tree in trees],
+    }

@@ -15,9 +15,6 @@ from methylmend.functions.statistics import mean_absolute, root_mean_square
 from methylmend.options import SearchOptions
 from methylmend.runtime.sizing import broadcast_if_small
 
-# The fold number of a fit that leaves no fold out.
-ALL_FOLDS = -1
-
 WEIGHT_NAMES = ["intercept", *(f"w_{feature}" for feature in FEATURES)]
 
 
@@ -32,10 +29,17 @@ def named_weights(weights: Column) -> list[Column]:
 
 def fit_linear(training: DataFrame, min_rows: int = SearchOptions.min_rows) -> DataFrame:
     """``n_train`` and the least-squares ``weights`` of each sample with enough complete rows."""
-    moments = _moments(training.dropna(subset=FEATURES), [SAMPLE], FEATURES)
-    n_train = F.col("_m0_0").cast("bigint")
-    return moments.where(n_train >= min_rows).select(
-        SAMPLE, n_train.alias("n_train"), _solution(moments, non_negative=False)
+
+    @F.pandas_udf("array<double>")
+    def solve(groups: pd.Series) -> pd.Series:
+        return pd.Series([solve_moments(group) for group in groups], dtype=object)
+
+    return (
+        training.dropna(subset=FEATURES)
+        .groupBy(SAMPLE)
+        .agg(F.count("*").alias("n_train"), moments_of(FEATURES).alias("moments"))
+        .where(F.col("n_train") >= min_rows)
+        .select(SAMPLE, "n_train", solve("moments").alias("weights"))
     )
 
 
@@ -60,59 +64,21 @@ def describe_linear_fits(training: DataFrame, min_rows: int = SearchOptions.min_
     )
 
 
-def fit_without_each_fold(
-    rows: DataFrame,
-    key: str,
-    features: Sequence[str],
-    folds: int,
-    *,
-    weight: str | None = None,
-    non_negative: bool = False,
-) -> DataFrame:
-    """Per ``key`` and ``fold``, the ``weights`` fitted on the other folds, and on ``ALL_FOLDS``.
+def moments_of(features: Sequence[str]) -> Column:
+    """An aggregate: the sums of all products of 1, the features and the label, the count first.
 
-    Moments are additive, so all these fits together cost one pass over the rows.
+    Moments are additive, so the fits on any choices of folds together cost one pass over the rows.
     """
-    per_fold = _moments(rows, [key, "fold"], features, weight)
-    moments = (
-        per_fold.withColumnRenamed("fold", "_own")
-        .withColumn("fold", F.explode(F.sequence(F.lit(ALL_FOLDS), F.lit(folds - 1))))
-        .where(F.col("fold") != F.col("_own"))
-        .groupBy(key, "fold")
-        .agg(*[F.sum(name).alias(name) for name in _moment_names(per_fold)])
-    )
-    return moments.select(key, "fold", _solution(moments, non_negative))
-
-
-def _moments(
-    rows: DataFrame, keys: list[str], features: Sequence[str], weight: str | None = None
-) -> DataFrame:
-    """The sums of all products of 1, the features and the label; ``_m0_0`` is the total weight."""
     terms = ["1D", *(f"double({name})" for name in [*features, LABEL])]
-    sums = [
-        F.expr(f"sum({weight or 1} * {terms[i]} * {terms[j]}) AS _m{i}_{j}")
-        for i, j in combinations_with_replacement(range(len(terms)), 2)
-    ]
-    return rows.groupBy(*keys).agg(*sums)
-
-
-def _moment_names(moments: DataFrame) -> list[str]:
-    return [name for name in moments.columns if name.startswith("_m")]
-
-
-def _solution(moments: DataFrame, non_negative: bool) -> Column:
-    @F.pandas_udf("array<double>")
-    def solve(groups: pd.Series) -> pd.Series:
-        return pd.Series([_solve(group, non_negative) for group in groups], dtype=object)
-
-    return solve(F.array(*_moment_names(moments))).alias("weights")
+    sums = [f"sum({one} * {other})" for one, other in combinations_with_replacement(terms, 2)]
+    return F.expr(f"array({', '.join(sums)})")
 
 
-def _solve(moments: np.ndarray, non_negative: bool = False) -> np.ndarray:
+def solve_moments(moments: np.ndarray, non_negative: bool = False) -> np.ndarray:
     """Intercept and slopes from one group's moments. Collinear features share their weight."""
     size = int(np.sqrt(2 * len(moments)))
     products = np.zeros((size, size))
-    products[np.triu_indices(size)] = moments / moments[0]
+    products[np.triu_indices(size)] = moments / max(moments[0], 1)
     products += np.triu(products, 1).T
     means = products[0, 1:]
     covariance = products[1:, 1:] - np.outer(means, means)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE_SITE, SITE
 from methylmend.functions.estimates import clip_percent
+from methylmend.functions.statistics import NOISE
 from methylmend.operators.matrix import site_matrix
 from methylmend.operators.numbering import number_samples
 from methylmend.options import SearchOptions
@@ -30,7 +31,7 @@ def complete_matrix(
     *,
     rank: int = 3,
     penalty: float = 2.0,
-    iterations: int = 8,
+    tolerance: float = 1e-3,
     holdout_every: int = 10,
     seed: int = SearchOptions.seed,
 ) -> DataFrame:
@@ -39,8 +40,11 @@ def complete_matrix(
     ``cell_role`` is ``train``, ``gap``, or ``holdout`` for a trusted value that is kept from the
     fit so that the estimates can be judged. The held-out cells are staggered by sample, so that
     no site loses all its values. ``penalty`` is in percentage points: a factor that explains less
-    is shrunk to nothing.
+    is shrunk to nothing. The fit ends when an iteration lowers the penalised squared error by
+    no more than the share ``tolerance``.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
 
     def held_out(sample_no: Column) -> Column:
         return (F.col("start_pos") + sample_no) % holdout_every == 0
@@ -54,9 +58,11 @@ def complete_matrix(
     )
 
     factors = np.random.default_rng(seed).normal(size=(numbered.count(), rank))
-    learned: list[int] = []
-    for _ in range(iterations):
-        factors, learned = _improve(matrix, factors, penalty)
+    previous = np.inf
+    factors, learned, loss = _improve(matrix, factors, penalty)
+    while NOISE < loss < (1 - tolerance) * previous:
+        previous = loss
+        factors, learned, loss = _improve(matrix, factors, penalty)
 
     @F.arrow_udf("array<double>")
     def estimate(cells: pa.Array) -> pa.Array:
@@ -82,32 +88,38 @@ def complete_matrix(
 
 def _improve(
     matrix: DataFrame, factors: np.ndarray, penalty: float
-) -> tuple[np.ndarray, list[int]]:
-    """One iteration: the next sample factors, and the numbers of the samples that have values."""
+) -> tuple[np.ndarray, list[int], float]:
+    """One iteration: the next sample factors, the samples that have values, and the loss.
+
+    It collects one short row per sample, whose number ``site_matrix`` has checked.
+    """
     rank = factors.shape[1]
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(factors), rank, rank + 1))
+        squares = np.zeros(len(factors))
         for batch in batches:
             _, deviations, present, sites = _fit_sites(batch["known"], factors, penalty)
             sums[..., :rank] += _penalised_products(present.T, sites, penalty)
             sums[..., rank] += deviations.T @ sites
+            squares += (deviations**2).sum(axis=0) + penalty * (sites**2).sum(axis=1) @ present
         seen = np.flatnonzero(sums[:, 0, 0])
         flat = sums[seen].reshape(len(seen), rank * (rank + 1))
-        yield pa.record_batch({"sample_no": seen, "sums": _as_lists(flat)})
+        yield pa.record_batch({"sample_no": seen, "sums": _as_lists(flat), "total": squares[seen]})
 
     totals = (
         matrix.select("known")
-        .mapInArrow(normal_equations, "sample_no bigint, sums array<double>")
+        .mapInArrow(normal_equations, "sample_no bigint, sums array<double>, total double")
         .groupBy("sample_no")
-        .agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(rank * (rank + 1))]))
+        .agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(rank * (rank + 1))]), F.sum("total"))
         .collect()
     )
-    learned = [sample_no for sample_no, _ in totals]
-    equations = np.reshape([sums for _, sums in totals], (-1, rank, rank + 1))
+    learned = [sample_no for sample_no, _, _ in totals]
+    equations = np.reshape([sums for _, sums, _ in totals], (-1, rank, rank + 1))
     improved = np.zeros_like(factors)
     improved[learned] = np.linalg.solve(equations[..., :rank], equations[..., rank:])[..., 0]
-    return improved, learned
+    explained = np.sum(improved[learned] * equations[..., rank])
+    return improved, learned, sum(total for _, _, total in totals) - explained
 
 
 def _fit_sites(cells: pa.Array, factors: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:

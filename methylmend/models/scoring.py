@@ -1,20 +1,33 @@
-"""Predicting with fitted models. Models are rows of a table, so this is two joins and no Python."""
+"""Predicting with fitted models, which are rows of a table.
+
+Each sample's rows are dealt into even slices by a hash of the site, and its model is sent to each
+slice. So neither a large sample nor a common combination of features makes a large task, and
+nothing that grows with the number of models is broadcast.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.columns import SAMPLE
-from methylmend.models.cells import FILLED_FEATURES, N_CELLS, model_inputs
-from methylmend.models.linear import linear_prediction
-from methylmend.runtime.sizing import lookup_of_size, sized_lookup
+from methylmend.columns import FEATURES, SAMPLE, SAMPLE_SITE
+from methylmend.models.trees import Tree, distinct_cells, sum_of_leaves
+from methylmend.runtime.scratch import materialise
+from methylmend.runtime.sizing import broadcast_if_small, spread
+
+ROWS_PER_SLICE = 200_000
+
+TREES = "array<struct<features: array<tinyint>, thresholds: array<tinyint>, leaves: array<double>>>"
 
-# A model predicts the linear function in ``weights`` plus the effect of the row's cell.
-# ``cell_effects`` is null for a purely linear model.
+# A model predicts the linear function in ``weights`` plus the sum of its ``trees``, which split
+# on the bins between ``edges``. ``search_id`` stands for the rows and options of its search.
 MODEL_SCHEMA = (
-    "sample_name string, model_id string, feature_means array<double>, weights array<double>, "
-    "cell_effects array<double>"
+    "sample_name string, model_id string, search_id bigint, feature_means array<double>, "
+    f"edges array<array<double>>, weights array<double>, trees {TREES}"
 )
 
 
@@ -23,12 +36,66 @@ def predict(rows: DataFrame, models: DataFrame, key: str = SAMPLE) -> DataFrame:
 
     The other columns travel with the features, so a prediction never has to find its site again.
     """
-    linear, n_models = sized_lookup(models.select(key, "model_id", "feature_means", "weights"))
-    effects = models.select(key, F.posexplode("cell_effects").alias("cell", "effect"))
-    prediction = linear_prediction(F.col("weights"), FILLED_FEATURES) + F.zeroifnull("effect")
-    return (
-        rows.join(linear, key)
-        .withColumns(model_inputs(F.col("feature_means")))
-        .join(lookup_of_size(effects, n_models * N_CELLS), [key, "cell"], "left")
-        .select(*rows.columns, "model_id", prediction.alias("prediction"))
-    )
+
+    def score(block: pa.Table, own: list[dict]) -> pa.Table:
+        (prediction,) = predictions(block, own)
+        named = block.append_column("model_id", pa.repeat(own[0]["model_id"], len(block)))
+        return named.append_column("prediction", [prediction])
+
+    rows = materialise(rows)
+    sizes = rows.groupBy(key).count().join(models.select(key), key, "left_semi")
+    schema = f"{rows.schema.toDDL()}, model_id string, prediction double"
+    return apply_models(rows, sizes, models, [key], score, schema)
+
+
+def apply_models(
+    rows: DataFrame,
+    sizes: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, list[dict]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``function`` with each slice of the rows of one value of ``keys``, and their models.
+
+    ``sizes`` lists the first key's values that have models, with the ``count`` of rows to slice.
+    """
+    key, group = keys[0], [*keys, "_slice"]
+    n_slices = F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slice")
+    counts = broadcast_if_small(sizes.select(key, n_slices))
+    own_slice = F.pmod(F.xxhash64(*SAMPLE_SITE), "_slice")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slice") - 1))
+    sliced = spread(rows.join(counts, key).withColumn("_slice", own_slice), *group)
+    copied = spread(models.join(counts, key).withColumn("_slice", every_slice), *group)
+
+    def apply(block: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.table({})
+        return function(block.drop_columns("_slice"), read_models(own))
+
+    return sliced.groupBy(*group).cogroup(copied.groupBy(*group)).applyInArrow(apply, schema)
+
+
+def predictions(rows: pa.Table, models: Sequence[dict]) -> Iterator[np.ndarray]:
+    """Each model's predictions. The models are of one sample; nulls are filled as in training."""
+    given = np.array([rows[name].cast(pa.float64(), safe=False) for name in FEATURES])
+    given[2:] = np.where(np.isnan(given[2:]), given[:1:-1], given[2:])
+    filled = np.where(np.isnan(given), np.array(models[0]["feature_means"])[:, None], given)
+    # NaN sorts last, which puts a missing distance in the farthest bin.
+    binned = zip(models[0]["edges"], [*given[:2], *filled[2:]])
+    bins = [np.searchsorted(edges, values, side="right") for edges, values in binned]
+    cell_bins, index = distinct_cells(np.array(bins))
+    for model in models:
+        intercept, *slopes = model["weights"]
+        linear = sum((slope * x for slope, x in zip(slopes, filled)), intercept)
+        yield linear + sum_of_leaves(model["trees"], cell_bins)[index]
+
+
+def read_models(models: pa.Table) -> list[dict]:
+    """Rows as dictionaries, with their trees as arrays."""
+    with_trees = [name for name in models.column_names if name.endswith("trees")]
+    rows = models.drop_columns(with_trees).to_pylist()
+    for name in with_trees:
+        for row, trees in zip(rows, models[name]):
+            row[name] = [Tree(*(part.values.to_numpy() for part in t.values())) for t in trees]
+    return rows

@@ -2,48 +2,60 @@
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from methylmend.columns import FEATURES, LABEL, SAMPLE, SAMPLE_SITE
-from methylmend.models.cells import FILLED_FEATURES, N_CELLS, model_inputs
-from methylmend.models.fitting import cross_validate_trees, refit_trees
-from methylmend.models.linear import ALL_FOLDS, fit_without_each_fold, linear_prediction
-from methylmend.models.trees import CANDIDATES
+from methylmend.models.cells import FILLED_FEATURES, bin_edges, with_model_inputs
+from methylmend.models.fitting import (
+    ENSEMBLE_NO,
+    FIT_FIELDS,
+    LINEAR_NO,
+    REFIT_FIELDS,
+    refit,
+    search_fold,
+)
+from methylmend.models.linear import moments_of
+from methylmend.models.scoring import apply_models, predictions
 from methylmend.options import SearchOptions
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, evaluate, lookup_of_size, sized_lookup
+from methylmend.runtime.sizing import broadcast_if_small, evaluate, local_frame, spread
 
-STACKED = ["linear_pred", "forest_pred", "boosted_pred"]
-
-# A model's number is its place in these lists, which begin with the tree candidates.
-_MODEL_IDS = [*(candidate.model_id for candidate in CANDIDATES), "linear", "ensemble"]
-_FAMILIES = [*(candidate.recipe.family for candidate in CANDIDATES), "linear", "ensemble"]
-_LINEAR, _ENSEMBLE = _MODEL_IDS.index("linear"), _MODEL_IDS.index("ensemble")
+STACKED = ["linear_pred", "forest_pred", "boosted_pred", "ensemble_pred"]
 
 _FOLD_DRAWS = 8
+# Fits differ much in length, so there are several tasks for each core.
+_FITTING_WAVES = 4
 
 
 @dataclass(frozen=True)
 class ModelSearch:
     """Fits linear, forest and boosted models and their ensemble, and ranks them by held-out error.
 
-    The training rows are scanned four times, however many samples, models and folds there are:
-    for the census, the linear moments, the cell summary and the errors. Nothing is sampled.
+    The training rows are scanned five times, however many samples, models and folds there are:
+    for the census, the bins, the linear moments, the cell summary and the errors. Nothing is
+    sampled.
 
     Attributes:
         training: Rows as in ``Cohort.training_rows``.
         options: The budgets, which hold for each value of ``key``.
         key: The string column that says which rows are fitted together.
+        earlier: The ``new_fits`` of earlier runs. Those that were made from the same rows, folds
+            and grid count towards ``max_models``, and are not made again.
     """
 
     training: DataFrame
     options: SearchOptions = SearchOptions()
     key: str = SAMPLE
+    earlier: DataFrame | None = None
 
     @cached_property
     def stored_training(self) -> DataFrame:
@@ -57,231 +69,217 @@ class ModelSearch:
         A tiny sample could by chance leave a fold empty, so it uses the first of several
         random splits that fills them all.
         """
+        options = self.options
         folds_seen = [
             F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), self._fold(F.lit(draw)))))
             for draw in range(_FOLD_DRAWS)
         ]
-        full = [F.when(seen == self.options.folds, draw) for draw, seen in enumerate(folds_seen)]
+        full = [F.when(seen == options.folds, draw) for draw, seen in enumerate(folds_seen)]
         n_complete = F.count(F.col("b_dist") + F.col("f_dist"))
+        rows_digest = F.bit_xor(F.xxhash64(*SAMPLE_SITE, LABEL, *FEATURES))
+        setup = F.lit(repr((options.seed, options.folds, options.grid_shape)))
         return evaluate(
             self.stored_training.groupBy(self.key).agg(
                 F.count("*").alias("n_train"),
                 n_complete.alias("n_complete"),
-                (n_complete >= self.options.min_rows).alias("has_model"),
+                (n_complete >= options.min_rows).alias("has_model"),
                 F.array(*[F.avg(feature) for feature in FEATURES]).alias("feature_means"),
                 F.coalesce(*full, F.lit(0)).alias("fold_draw"),
+                F.xxhash64(rows_digest, setup).alias("search_id"),
             )
         )
 
+    @cached_property
+    def new_fits(self) -> DataFrame:
+        """What this run adds to ``earlier``: one row per sample, fold and model."""
+        return self._made.where(F.col("model_no") != ENSEMBLE_NO).join(
+            self._modelled.select(self.key, "search_id"), self.key
+        )
+
     @cached_property
     def out_of_fold(self) -> DataFrame:
-        """Each training row with predictions from models that were fitted without its fold.
+        """Each training row with predictions from models that never saw its fold.
 
         These are the linear model, the best forest, the best boosted model and their ensemble.
         """
-        return self._held_out.select(*SAMPLE_SITE, LABEL, "fold", *STACKED, "ensemble_pred")
+        sites = self._rows.select(*SAMPLE_SITE, LABEL, "fold").schema.toDDL()
+        return self._on_held_out(_stacked, ", ".join([sites, *(f"{c} double" for c in STACKED)]))
 
     @cached_property
-    def leaderboard(self) -> DataFrame:
-        """Every finished model with its held-out errors, ranked by mean absolute error.
-
-        ``fit_seconds`` is a tree model's time over all folds. The linear models and the
-        ensembles are each fitted in one job for the whole cohort, and show that job's time.
-        """
-        tried = range(min(len(CANDIDATES), self.options.max_models - 1))
-        predictions = {
-            **{number: F.get("tree_preds", number) for number in tried},
-            _LINEAR: F.col("linear_pred"),
-            _ENSEMBLE: F.col("ensemble_pred"),
-        }
-        number, n_finished = F.col("model_no"), F.col("n_finished")
-        finished = (
-            F.when(number == _LINEAR, True)
-            .when(number == _ENSEMBLE, n_finished > 0)
-            .otherwise(number < n_finished)
+    def trials(self) -> DataFrame:
+        """``leaderboard`` with each model's ``model_no``, ``run_no`` and ``settings``."""
+        key, n_train = self.key, F.sum("n")
+        sums = self._on_held_out(
+            partial(_error_sums, key),
+            f"{key} string, fold int, model_no int, run_no int, family string, settings string, "
+            "seconds double, n bigint, absolute double, squared double, logarithmic double",
         )
-        seconds = (
-            F.when(number == _LINEAR, self._linear.seconds)
-            .when(number == _ENSEMBLE, self._stack.seconds)
-            .otherwise(F.get("tree_seconds", number))
-        )
-        by_error = Window.partitionBy(self.key).orderBy("mae", "model_id")
+        fold_seconds = [F.max(F.when(F.col("fold") == n, F.col("seconds"))) for n in self._folds]
+        by_error = Window.partitionBy(key).orderBy("mae", "model_id")
         return evaluate(
-            _errors(self._held_out, self.key, predictions)
-            .join(self._members, self.key)
-            .where(finished)
-            .withColumn("model_id", F.lit(_MODEL_IDS)[number])
-            .select(
-                self.key,
-                "model_id",
-                F.lit(_FAMILIES)[number].alias("family"),
-                F.row_number().over(by_error).alias("model_rank"),
-                "n_train",
-                "mae",
-                "mse",
-                F.sqrt("mse").alias("rmse"),
-                "rmsle",
-                seconds.alias("fit_seconds"),
+            sums.repartition(key)
+            .groupBy(key, "model_no", "family", "settings")
+            .agg(
+                F.max("run_no").alias("run_no"),
+                n_train.alias("n_train"),
+                (F.sum("absolute") / n_train).alias("mae"),
+                (F.sum("squared") / n_train).alias("mse"),
+                F.sqrt(F.sum("logarithmic") / n_train).alias("rmsle"),
+                sum(map(F.zeroifnull, fold_seconds)).alias("fit_seconds"),
             )
+            # A model that some fold had no time for has not been judged on all rows.
+            .join(self._modelled.select(key, "n_train"), [key, "n_train"])
+            .withColumns({"model_id": _model_id(), "rmse": F.greatest(F.sqrt("mse"), "mae")})
+            .withColumn("model_rank", F.row_number().over(by_error))
         )
 
-    @cached_property
-    def leaders(self) -> DataFrame:
-        """Each sample's best model, fitted again on all its rows, in the form ``scoring`` reads.
+    @property
+    def leaderboard(self) -> DataFrame:
+        """Every finished model with its held-out errors, ranked by mean absolute error.
 
-        Any leader is a blend of the linear model and up to two tree models. Its linear share is
-        folded into ``weights``, and its tree shares into ``cell_effects``.
+        ``fit_seconds`` is its fitting time over all folds.
         """
-        key, family, stack = self.key, F.col("family"), F.col("stack")
-        nothing, whole = F.lit(0.0), F.lit(1.0)
-        own_no = F.array_position(F.lit(_MODEL_IDS), F.col("model_id")) - 1
-        stacked_trees = [(F.col("forest_no"), stack[2]), (F.col("boosted_no"), stack[3])]
-        blend = (
-            F.when(family == "linear", _blend(nothing, whole, []))
-            .when(family == "ensemble", _blend(stack[0], stack[1], stacked_trees))
-            .otherwise(_blend(nothing, nothing, [(own_no, whole)]))
-        )
-        blends = evaluate(
-            self.leaderboard.where(F.col("model_rank") == 1)
-            .join(self._members, key)
-            .join(self._linear.weights, key)
-            .join(self._stack.weights, [key, "fold"])
-            .where(F.col("fold") == ALL_FOLDS)
-            .join(self.census.select(key, "feature_means"), key)
-            .select(key, "model_id", "feature_means", F.inline(F.array(blend)))
+        errors = ["mae", "mse", "rmse", "rmsle"]
+        names = [self.key, "model_id", "family", "model_rank", "n_train", *errors, "fit_seconds"]
+        return self.trials.select(*names)
+
+    @cached_property
+    def winners(self) -> DataFrame:
+        """Each sample's best ``model_id`` and ``model_no``, with its ``search_id``."""
+        best = self.trials.where(F.col("model_rank") == 1).select(self.key, "model_id", "model_no")
+        return best.join(self._modelled.select(self.key, "search_id"), self.key)
+
+    @cached_property
+    def leaders(self) -> DataFrame:
+        """Each sample's best model, fitted again on all its rows, in the form ``scoring`` reads."""
+        return self.fit_on_all_rows(self.winners)
+
+    def fit_on_all_rows(self, winners: DataFrame) -> DataFrame:
+        """``leaders``, for some rows of ``winners``."""
+        key, winners = self.key, broadcast_if_small(winners)
+        folds = self._fits.join(winners.select(key, "model_no"), [key, "model_no"])
+        fitted = _in_tasks(
+            self._summary.join(winners.select(key), key),
+            folds.select(key, "fold", "offset", "parts", "shares"),
+            [key],
+            partial(refit, options=self.options),
+            REFIT_FIELDS,
         )
-        # The planner cannot know how wide the effects are, and must not broadcast them.
-        effects = refit_trees(self._cells, blends, key, self.options.seed).hint("merge")
-        return materialise(blends.drop("tree_nos", "tree_shares").join(effects, key, "left"))
+        described = fitted.join(winners.select(key, "model_id"), key).join(self._modelled, key)
+        names = [key, "model_id", "search_id", "feature_means", "edges", "weights", "trees"]
+        return materialise(described.select(*names))
+
+    @property
+    def _folds(self) -> list[int]:
+        return list(range(self.options.folds))
 
     def _fold(self, draw: Column) -> Column:
         shuffled = F.xxhash64(*SAMPLE_SITE, F.lit(self.options.seed))
         return F.pmod(F.xxhash64(shuffled, draw), F.lit(self.options.folds)).cast("int")
 
     @cached_property
-    def _modelled(self) -> tuple[DataFrame, int]:
-        """The samples that get a model, and their number."""
-        census = self.census.where("has_model")
-        return sized_lookup(census.select(self.key, "feature_means", "fold_draw"))
+    def _modelled(self) -> DataFrame:
+        """The census of the samples that get a model, with their ``edges``."""
+        edges = bin_edges(self.stored_training, self.key, self.options.grid_shape)
+        return broadcast_if_small(edges.join(self.census.where("has_model"), self.key))
 
     @cached_property
     def _rows(self) -> DataFrame:
-        """The rows of the samples that get a model, with fold, cell and filled features."""
-        modelled, _ = self._modelled
-        return self.stored_training.join(modelled, self.key).withColumns(
-            {**model_inputs(F.col("feature_means")), "fold": self._fold(F.col("fold_draw"))}
-        )
+        rows = self.stored_training.join(self._modelled, self.key)
+        return rows.withColumn("fold", self._fold(F.col("fold_draw")))
 
     @cached_property
-    def _cells(self) -> DataFrame:
-        """Per sample, fold and cell: row count, mean label and features, and tree predictions."""
-        means = [F.avg(name).alias(name) for name in [LABEL, *FILLED_FEATURES]]
-        summary = self._rows.groupBy(self.key, "fold", "cell").agg(F.count("*").alias("n"), *means)
-        return materialise(cross_validate_trees(summary, self.key, self.options))
+    def _summary(self) -> DataFrame:
+        """Per sample and ``own_fold``: the sums of each cell, and in one more row the moments."""
+        rows = with_model_inputs(self._rows, self.options.grid_shape)
+        fold = F.col("fold").alias("own_fold")
+        sums = [F.sum(name).alias(name) for name in [*FILLED_FEATURES, LABEL]]
+        cells = rows.groupBy(self.key, fold, "cell").agg(F.count("*").alias("n"), *sums)
+        moments = rows.groupBy(self.key, fold).agg(moments_of(FILLED_FEATURES).alias("moments"))
+        # Spark's Arrow writer takes quadratic time over a long run of null arrays.
+        cells = cells.withColumn("moments", F.array())
+        return materialise(cells.unionByName(moments, allowMissingColumns=True))
 
     @cached_property
-    def _linear(self) -> _TimedFit:
-        fits = fit_without_each_fold(self._rows, self.key, FILLED_FEATURES, self.options.folds)
-        return _TimedFit.of(fits.withColumnRenamed("weights", "linear"))
+    def _reused(self) -> DataFrame:
+        fields = f"{self.key} string, fold int, {FIT_FIELDS}"
+        nothing = local_frame(self.training.sparkSession, [], fields)
+        if self.earlier is None:
+            return nothing
+        same_search = self.earlier.join(self._modelled, [self.key, "search_id"], "left_semi")
+        within_budget = same_search.where(F.col("model_no") <= self.options.max_models)
+        return within_budget.select(*nothing.columns)
 
     @cached_property
-    def _members(self) -> DataFrame:
-        """Per sample: how many tree candidates every fold finished, and each family's best."""
-        key, number = self.key, F.col("model_no")
-        all_numbers = F.sequence(F.lit(0), F.lit(len(CANDIDATES) - 1))
-        per_model = (
-            self._cells.where(F.col("trials").isNotNull())
-            .withColumn("n_finished", F.min(F.size("trials")).over(Window.partitionBy(key)))
-            .withColumn("model_no", F.explode_outer(F.slice(all_numbers, 1, "n_finished")))
-            .withColumn("trial", F.get("trials", number))
-            .groupBy(key, number)
-            .agg(F.sum("trial.squared_error").alias("error"), F.sum("trial.seconds").alias("secs"))
-        )
-
-        def best_of(family: str) -> Column:
-            in_family = F.get(F.lit(_FAMILIES), number) == family
-            return F.min(F.when(in_family, F.struct("error", number)))["model_no"]
-
-        timings = F.array_sort(F.collect_list(F.struct(number, "secs")))
-        return broadcast_if_small(
-            per_model.groupBy(key).agg(
-                F.count(number).alias("n_finished"),
-                best_of("forest").alias("forest_no"),
-                best_of("boosted").alias("boosted_no"),
-                timings["secs"].alias("tree_seconds"),
-            )
+    def _made(self) -> DataFrame:
+        """This run's models for each ``fold``, from the summaries of the other folds."""
+        others = F.explode(F.array_remove(F.lit(self._folds), F.col("own_fold")))
+        summaries = self._summary.withColumn("fold", others)
+        fit = partial(search_fold, options=self.options)
+        return materialise(
+            _in_tasks(summaries, self._reused, [self.key, "fold"], fit, FIT_FIELDS, _FITTING_WAVES)
         )
 
-    def _with_stack_inputs(self, scored: DataFrame) -> DataFrame:
-        return (
-            scored.join(self._members, self.key)
-            .join(self._linear.weights, [self.key, "fold"])
-            .withColumns(
-                {
-                    "linear_pred": linear_prediction(F.col("linear"), FILLED_FEATURES),
-                    "forest_pred": F.get("tree_preds", "forest_no"),
-                    "boosted_pred": F.get("tree_preds", "boosted_no"),
-                }
-            )
+    @property
+    def _fits(self) -> DataFrame:
+        return self._made.unionByName(self._reused).drop("trial_trees")
+
+    def _on_held_out(self, function: Callable, schema: str) -> DataFrame:
+        key = self.key
+        return apply_models(
+            self._rows.select(*self.stored_training.columns, "fold"),
+            self._modelled.select(key, (F.col("n_train") / self.options.folds).alias("count")),
+            self._fits.join(self._modelled.select(key, "feature_means", "edges"), key),
+            [key, "fold"],
+            function,
+            schema,
         )
 
-    @cached_property
-    def _stack(self) -> _TimedFit:
-        """Non-negative weights of the three held-out predictions, learned on the cell summary."""
-        cells = self._with_stack_inputs(self._cells).fillna(0.0, STACKED)
-        fits = fit_without_each_fold(
-            cells, self.key, STACKED, self.options.folds, weight="n", non_negative=True
-        )
-        return _TimedFit.of(fits.withColumnRenamed("weights", "stack"))
 
-    @cached_property
-    def _held_out(self) -> DataFrame:
-        cell, stack = [self.key, "fold", "cell"], F.col("stack")
-        _, n_modelled = self._modelled
-        most_cells = n_modelled * self.options.folds * N_CELLS
-        by_cell = lookup_of_size(self._cells.select(*cell, "tree_preds"), most_cells)
-        terms = (stack[i] * F.zeroifnull(name) for i, name in enumerate(STACKED, 1))
-        return (
-            self._with_stack_inputs(self._rows.join(by_cell, cell))
-            .join(self._stack.weights, [self.key, "fold"])
-            .withColumn("ensemble_pred", sum(terms, stack[0]))
+def _in_tasks(
+    summaries: DataFrame,
+    models: DataFrame,
+    keys: list[str],
+    fit: Callable[..., list[dict]],
+    fields: str,
+    waves: int = 1,
+) -> DataFrame:
+    """The ``keys`` and the rows that ``fit`` makes of each group's summary and models."""
+    schema = StructType([*summaries.select(*keys).schema, *StructType.fromDDL(fields)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(summary: pa.Table, own: pa.Table) -> pa.Table:
+        groups = summary.select(keys)[:1].to_pylist()
+        rows = [group | row for group in groups for row in fit(summary, own)]
+        return pa.Table.from_pylist(rows, arrow_schema)
+
+    left, right = (spread(side, *keys, waves=waves).groupBy(*keys) for side in (summaries, models))
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _model_id() -> Column:
+    numbered = F.format_string("%s_%03d", "family", "model_no")
+    return F.when(F.col("model_no") > LINEAR_NO, numbered).otherwise(F.col("family"))
+
+
+def _error_sums(key: str, rows: pa.Table, models: list[dict]) -> pa.Table:
+    label, sums = rows[LABEL].to_numpy(), []
+    for model, predicted in zip(models, predictions(rows, models)):
+        log_error = np.log1p(np.maximum(predicted, 0)) - np.log1p(label)
+        sums.append(
+            {name: model[name] for name in (key, "family", "settings", "seconds")}
+            | {name: np.int32(model[name]) for name in ("fold", "model_no", "run_no")}
+            | {"n": len(label), "absolute": np.abs(predicted - label).sum()}
+            | {"squared": np.sum((predicted - label) ** 2), "logarithmic": np.sum(log_error**2)}
         )
+    return pa.Table.from_pylist(sums)
 
 
-@dataclass(frozen=True)
-class _TimedFit:
-    weights: DataFrame
-    seconds: float
-
-    @classmethod
-    def of(cls, fits: DataFrame) -> _TimedFit:
-        started = time.monotonic()
-        return cls(broadcast_if_small(fits), time.monotonic() - started)
-
-
-def _errors(rows: DataFrame, key: str, predictions: dict[int, Column]) -> DataFrame:
-    """Per ``key`` and ``model_no``, the errors of that model's predictions, in one aggregation."""
-    measures = ", ".join(
-        f"""{n}, named_struct(
-            'mae', sum(abs(p{n} - {LABEL})) / count(*),
-            'mse', sum((p{n} - {LABEL}) * (p{n} - {LABEL})) / count(*),
-            'rmsle', sqrt(sum(pow(ln((greatest(p{n}, 0) + 1) / ({LABEL} + 1)), 2)) / count(*)))"""
-        for n in predictions
-    )
-    return (
-        rows.select(key, LABEL, *[value.alias(f"p{n}") for n, value in predictions.items()])
-        .groupBy(key)
-        .agg(F.count("*").alias("n_train"), F.expr(f"map({measures})").alias("by_model"))
-        .select(key, "n_train", F.explode("by_model").alias("model_no", "errors"))
-        .select(key, "n_train", "model_no", "errors.*")
-    )
-
-
-def _blend(offset: Column, linear_share: Column, trees: list[tuple[Column, Column]]) -> Column:
-    """A constant, a share of the linear model, and numbered tree models with their shares."""
-    scaled = [linear_share * F.col("linear")[i] for i in range(len(FEATURES) + 1)]
-    return F.struct(
-        F.array(offset + scaled[0], *scaled[1:]).alias("weights"),
-        F.array(*[number for number, _ in trees]).cast("array<int>").alias("tree_nos"),
-        F.array(*[share for _, share in trees]).cast("array<double>").alias("tree_shares"),
-    )
+def _stacked(rows: pa.Table, models: list[dict]) -> pa.Table:
+    """The predictions of the ensemble and its members; null for those that were not fitted."""
+    top = min(models, key=lambda model: model["model_no"])
+    shown = [model for model in models if model is top or model["model_no"] in top["parts"]]
+    found = dict(zip((f"{model['family']}_pred" for model in shown), predictions(rows, shown)))
+    sites = {name: rows[name] for name in [*SAMPLE_SITE, LABEL, "fold"]}
+    missing = pa.nulls(len(rows), pa.float64())
+    return pa.table(sites | {name: found.get(name, missing) for name in STACKED})

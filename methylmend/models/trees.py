@@ -1,109 +1,147 @@
 """Forests and boosted trees on the cell summary that Spark has aggregated (see ``cells``).
 
-Every function takes ``cells`` (their numbers), ``count`` (training rows per cell) and ``mean``
-(their mean label), and returns a prediction per cell. A cell with count 0 is only predicted.
+``bins`` has a row per feature and a column per cell. A model is a list of trees, and predicts the
+sum of their leaves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from methylmend.models.cells import GRID_SHAPE
+_NO_SPLIT = np.iinfo(np.int8).max
+
+
+class Tree(NamedTuple):
+    """A complete binary tree, by levels. Bins above a node's threshold go to the right."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def scaled(self, share: float) -> Tree:
+        return self._replace(leaves=share * self.leaves)
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A way to grow trees one after another. Each of ``sizes`` trees makes a candidate model."""
+    """How to grow a model. It sees every ``distance_step`` bins of a distance as one."""
 
     family: str
     depth: int
     min_leaf_rows: int
-    sizes: Sequence[int]
-    learning_rate: float = 1.0
-
-
-@dataclass(frozen=True)
-class Candidate:
-    recipe: Recipe
     n_trees: int
-
-    @property
-    def model_id(self) -> str:
-        return f"{self.recipe.family}_depth{self.recipe.depth}_trees{self.n_trees}"
-
-
-RECIPES = [
-    Recipe("forest", depth=7, min_leaf_rows=20, sizes=range(8, 21, 4)),
-    Recipe("boosted", depth=5, min_leaf_rows=30, sizes=range(10, 36, 5), learning_rate=0.25),
-    Recipe("boosted", depth=3, min_leaf_rows=5, sizes=range(10, 36, 5), learning_rate=0.3),
-    Recipe("forest", depth=4, min_leaf_rows=3, sizes=range(8, 17, 4)),
-]
-
-# The order of the search: every recipe at its smallest size first, so that a short budget still
-# compares families, and a larger model only adds trees to a smaller one.
-CANDIDATES = [
-    Candidate(recipe, recipe.sizes[step])
-    for step in range(max(len(recipe.sizes) for recipe in RECIPES))
-    for recipe in RECIPES
-    if step < len(recipe.sizes)
-]
-
-
-def grow(
-    recipe: Recipe, cells: np.ndarray, count: np.ndarray, mean: np.ndarray, seed: int
-) -> Iterator[np.ndarray]:
-    """Yield the predictions of the recipe's model at each of its sizes."""
-    bins = np.array(np.unravel_index(cells, GRID_SHAPE))
-    random = np.random.default_rng(seed)
-    prediction = np.full(len(cells), np.average(mean, weights=count))
-    for n_trees in range(1, recipe.sizes[-1] + 1):
-        if recipe.family == "forest":
-            drawn = random.poisson(count)
-            tree = _tree(recipe, bins, drawn if drawn.any() else count, mean, random)
-            prediction = prediction + (tree - prediction) / n_trees
-        else:
-            tree = _tree(recipe, bins, count, mean - prediction)
-            prediction = prediction + recipe.learning_rate * tree
-        if n_trees in recipe.sizes:
-            yield prediction
-
-
-def _tree(
-    recipe: Recipe,
-    bins: np.ndarray,
-    count: np.ndarray,
-    target: np.ndarray,
-    random: np.random.Generator | None = None,
+    learning_rate: float = 1.0
+    distance_step: int = 1
+    seed: int = 0
+
+
+def draw_recipe(number: int, seed: int) -> Recipe:
+    """The recipe that a search tries as its ``number``-th, from 0. There is no last one.
+
+    The families alternate. Their first recipes are sound defaults, and the others are random:
+    cheap ones at first, and with more trees and finer bins as the search goes on.
+    """
+    random = np.random.default_rng([abs(seed), number])
+    own_seed, min_rows = int(random.integers(1 << 31)), round(2 ** random.uniform(1.5, 6.5))
+    size = random.uniform(0.6, 1.2) * math.sqrt(max(1, number / 12))
+    step = int(random.choice([2, 4, 4] if number < 20 else [1, 2, 4]))
+    if number == 0:
+        return Recipe("forest", 7, 20, 8, seed=own_seed)
+    if number == 1:
+        return Recipe("boosted", 4, 10, 16, 0.3)
+    if number % 2 == 0:
+        depth = int(random.integers(5, 8))
+        return Recipe("forest", depth, min_rows, round(8 * size), 1.0, step, own_seed)
+    n_trees = round(14 * size)
+    rate = round(random.uniform(3, 6) / n_trees, 6)
+    return Recipe("boosted", int(random.integers(2, 6)), min_rows, n_trees, rate, step)
+
+
+def grow(recipe: Recipe, bins: np.ndarray, count: np.ndarray, mean: np.ndarray) -> list[Tree]:
+    """Fit to cells that have ``count`` training rows with the ``mean`` label."""
+    # A group of bins goes by its last, so that its threshold holds for all of them.
+    steps = np.array([[recipe.distance_step]] * 2 + [[1]] * 2, np.int8)
+    bins, index = distinct_cells((bins // steps + 1) * steps - 1)
+    count, total = np.bincount(index, count), np.bincount(index, count * mean)
+    grower = _Grower(recipe, bins)
+    if recipe.family == "forest":
+        random, mean = np.random.default_rng(recipe.seed), total / count
+        draws = (random.poisson(count).astype(float) for _ in range(recipe.n_trees))
+        fits = (grower.tree(n if n.any() else count, mean, random) for n in draws)
+        return [tree.scaled(1 / recipe.n_trees) for tree, _ in fits]
+
+    level, no_splits = total.sum() / max(count.sum(), 1), np.empty(0, np.int8)
+    trees, residual = [Tree(no_splits, no_splits, np.array([level]))], total / count - level
+    for _ in range(recipe.n_trees):
+        tree, leaf = grower.tree(count, residual)
+        trees.append(tree.scaled(recipe.learning_rate))
+        residual -= trees[-1].leaves.take(leaf)
+    return trees
+
+
+def distinct_cells(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of ``bins``, and which of them each column is."""
+    packed = np.ascontiguousarray(bins.T, np.int8).view(np.int32).ravel()
+    cells, index = np.unique(packed, return_inverse=True)
+    return np.ascontiguousarray(cells.view(np.int8).reshape(-1, len(bins)).T), index
+
+
+def sum_of_leaves(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
+    cells, total = np.arange(bins.shape[1]), np.zeros(bins.shape[1])
+    for features, thresholds, leaves in trees:
+        node, starts = np.zeros_like(cells), features.astype(np.intp) * len(cells)
+        for depth in range(len(features).bit_length()):
+            level = slice((1 << depth) - 1, None)
+            node = _descend(node, starts[level], thresholds[level], bins, cells)
+        total += leaves.take(node)
+    return total
+
+
+def _descend(
+    node: np.ndarray, start: np.ndarray, threshold: np.ndarray, bins: np.ndarray, cells: np.ndarray
 ) -> np.ndarray:
-    """One tree, grown a level at a time. With ``random``, each node ignores a random feature."""
-    n_features, n_bins = len(GRID_SHAPE), max(GRID_SHAPE)
-    used = np.flatnonzero(count)
-    rows, total = count[used].astype(float), count[used] * target[used]
-    slots = bins[:, used] + n_bins * np.arange(n_features)[:, None]
-    terms = np.tile(rows, n_features), np.tile(total, n_features)
-
-    every_cell = np.arange(bins.shape[1])
-    node = np.zeros_like(every_cell)
-    for level in range(recipe.depth):
-        n_nodes = 1 << level
-        shape = (n_nodes, n_features, n_bins)
-        slot = (slots + node[used] * n_features * n_bins).ravel()
-        histograms = (np.bincount(slot, term, np.prod(shape)).reshape(shape) for term in terms)
-        n_left, left = (histogram.cumsum(axis=2) for histogram in histograms)
-        n_right, right = n_left[..., -1:] - n_left, left[..., -1:] - left
-
-        gain = left**2 / np.maximum(n_left, 1) + right**2 / np.maximum(n_right, 1)
-        gain[np.minimum(n_left, n_right) < recipe.min_leaf_rows] = -1
-        if random is not None:
-            gain[np.arange(n_nodes), random.integers(n_features, size=n_nodes)] = -1
-        gain = gain.reshape(n_nodes, -1)
-        feature, threshold = np.divmod(gain.argmax(1), n_bins)
-        threshold[gain.max(1) < 0] = n_bins
-        node = 2 * node + (bins[feature[node], every_cell] > threshold[node])
-
-    n_leaves = 1 << recipe.depth
-    leaf_rows = np.bincount(node[used], rows, n_leaves)
-    return (np.bincount(node[used], total, n_leaves) / np.maximum(leaf_rows, 1))[node]
+    """Each cell's node on the next level. A node's feature begins at ``start`` in ``bins``."""
+    return node + node + (bins.take(start.take(node) + cells) > threshold.take(node))
+
+
+class _Grower:
+    """Grows trees on one set of cells, a level at a time."""
+
+    def __init__(self, recipe: Recipe, bins: np.ndarray) -> None:
+        self.recipe, self.bins, self.cells = recipe, bins, np.arange(bins.shape[1])
+        self.shape = len(bins), int(bins.max(initial=0)) + 1
+        self.slots = bins + self.shape[1] * np.arange(len(bins))[:, None]
+
+    def tree(
+        self, count: np.ndarray, target: np.ndarray, random: np.random.Generator | None = None
+    ) -> tuple[Tree, np.ndarray]:
+        """One tree and each cell's leaf. With ``random``, each node ignores a random feature."""
+        (n_features, n_bins), total = self.shape, count * target
+        terms = [np.concatenate([term] * n_features) for term in (count, total)]
+        node, splits = np.zeros_like(self.cells), []
+        for level in range(self.recipe.depth):
+            n_nodes = 1 << level
+            slot = (self.slots + node * (n_features * n_bins)).ravel()
+            sums = np.array([np.bincount(slot, t, n_nodes * n_features * n_bins) for t in terms])
+            to_left = sums.reshape(2, n_nodes, n_features, n_bins).cumsum(axis=3)
+            (n_left, left), (n_right, right) = to_left, to_left[..., -1:] - to_left
+
+            gain = left**2 / np.maximum(n_left, 1) + right**2 / np.maximum(n_right, 1)
+            gain[np.minimum(n_left, n_right) < self.recipe.min_leaf_rows] = -1
+            if random is not None:
+                gain[np.arange(n_nodes), random.integers(n_features, size=n_nodes)] = -1
+            gain = gain.reshape(n_nodes, -1)
+            feature, threshold = np.divmod(gain.argmax(1), n_bins)
+            threshold[gain.max(1) < 0] = _NO_SPLIT
+            splits.append((feature, threshold))
+            node = _descend(node, feature * len(node), threshold, self.bins, self.cells)
+
+        n_leaves = 1 << self.recipe.depth
+        leaf_rows = np.bincount(node, count, n_leaves)
+        leaves = np.bincount(node, total, n_leaves) / np.maximum(leaf_rows, 1)
+        return Tree(*np.hstack(splits).astype(np.int8), leaves), node

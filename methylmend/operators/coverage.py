@@ -19,18 +19,19 @@ def coverage_histogram(measurements: DataFrame, *aggregates: Column) -> DataFram
     of the sample's. Read counts repeat so much that each task reduces its rows to a few hundred
     per sample before the shuffle; the sites themselves are never sorted.
     """
+    return _accumulated(count_coverages(measurements, *aggregates))
+
+
+def count_coverages(measurements: DataFrame, *aggregates: Column) -> DataFrame:
+    """``n`` per sample and known total coverage."""
+    known = measurements.where(F.col("total_coverage").isNotNull())
+    return known.groupBy(SAMPLE, "total_coverage").agg(F.count("*").alias("n"), *aggregates)
+
+
+def _accumulated(counts: DataFrame) -> DataFrame:
     sample = Window.partitionBy(SAMPLE)
-    return (
-        measurements.where(F.col("total_coverage").isNotNull())
-        .groupBy(SAMPLE, "total_coverage")
-        .agg(F.count("*").alias("n"), *aggregates)
-        .withColumns(
-            {
-                "n_below": F.sum("n").over(sample.orderBy("total_coverage")) - F.col("n"),
-                "n_sites": F.sum("n").over(sample),
-            }
-        )
-    )
+    n_below = F.sum("n").over(sample.orderBy("total_coverage")) - F.col("n")
+    return counts.withColumns({"n_below": n_below, "n_sites": F.sum("n").over(sample)})
 
 
 def holds_index(index: Column) -> Column:
@@ -42,9 +43,14 @@ def coverage_ceilings(
     measurements: DataFrame, quantile: float = ImputeOptions.ceiling_quantile
 ) -> DataFrame:
     """Each sample's exact coverage quantile: the value at the nearest rank, not interpolated."""
+    return ceilings_of_counts(count_coverages(measurements), quantile)
+
+
+def ceilings_of_counts(counts: DataFrame, quantile: float) -> DataFrame:
+    """``coverage_ceilings``, from the result of ``count_coverages``."""
     nearest_rank = F.floor((F.col("n_sites") - 1) * float(quantile) + 0.5)
     return (
-        coverage_histogram(measurements)
+        _accumulated(counts)
         .where(holds_index(nearest_rank))
         .select(
             SAMPLE,

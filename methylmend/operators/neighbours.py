@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE
-from methylmend.operators.series import Series, bridges, grid_points_on, nearest_anchors
+from methylmend.operators.alignment import for_every_sample
+from methylmend.operators.series import (
+    TILE,
+    Series,
+    anchors_on_grid,
+    bridges,
+    grid_points_on,
+    nearest_anchors,
+)
 
 GENOME = Series(keys=(SAMPLE, "chr"), position="start_pos")
 CHROMOSOMES = Series(keys=("chr",), position="start_pos")
@@ -28,6 +36,18 @@ def with_other_neighbours(rows: DataFrame, reach: int | None, series: Series = G
     return _flatten(found)
 
 
+def every_site_with_neighbours(
+    measured: DataFrame, sites: DataFrame, samples: DataFrame, series: Series = GENOME
+) -> DataFrame:
+    """Every sample at every catalogue site, with its nearest values at any distance.
+
+    ``measured`` has catalogue sites only. Its other columns are null where a sample has no row.
+    """
+    tiles = sites.select("chr", series.tile_of(F.col("start_pos")).alias(TILE)).distinct()
+    every_tile = for_every_sample(tiles, samples, tiles.columns)
+    return _flatten(anchors_on_grid(measured, every_tile, sites, series, F.col("methylation")))
+
+
 def reachable_gaps(
     known: DataFrame, sites: DataFrame, reach: int, series: Series = GENOME
 ) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE, SAMPLE_SITE, SITE
-from methylmend.operators.alignment import for_every_sample
 from methylmend.operators.neighbours import CHROMOSOMES, GENOME
 from methylmend.operators.series import Series, running_max, running_sum
 from methylmend.runtime.scratch import materialise
 
 _UNIT = float(1 << 23)
+_BIN_BITS = [12, 15, 18, 21, 24, 63]
 
 
 def proper_regions(regions: DataFrame) -> DataFrame:
@@ -44,15 +44,15 @@ def region_means(result: DataFrame, regions: DataFrame, series: Series = GENOME)
     are kept as integers, so that the subtraction is exact however long the chromosome is.
     """
     rows = materialise(result.select(*SAMPLE_SITE, "methylation", "imputed").dropna())
-    borders = proper_regions(regions).select(
+    borders = materialise(nearby_samples(proper_regions(regions), rows)).select(
         "region_id",
+        SAMPLE,
         "chr",
         F.stack(
             F.lit(2), F.col("start_pos") - 1, F.lit(False), F.col("end_pos") - 1, F.lit(True)
         ).alias("start_pos", "closes"),
     )
-    positions = borders.select(*SITE).distinct().withColumn("_probe", F.lit(True))
-    probes = for_every_sample(positions, rows.select(SAMPLE).distinct())
+    probes = borders.select(*SAMPLE_SITE).distinct().withColumn("_probe", F.lit(True))
 
     value, imputed = F.col("methylation"), F.col("imputed")
     terms = {
@@ -66,7 +66,7 @@ def region_means(result: DataFrame, regions: DataFrame, series: Series = GENOME)
     n_sites, n_trusted = F.col("n_sites"), F.col("n_sites") - F.col("n_imputed")
     return (
         totals.where("_probe")
-        .join(borders, SITE)
+        .join(borders, SAMPLE_SITE[::-1])
         .groupBy("region_id", SAMPLE)
         .agg(*[F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in signed.items()])
         .where(n_sites > 0)
@@ -81,6 +81,32 @@ def region_means(result: DataFrame, regions: DataFrame, series: Series = GENOME)
     )
 
 
+def nearby_samples(regions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pair each proper region with the samples that have a row in it, or about its length away.
+
+    A region is looked up in bins of the narrowest width that is at least its length, so it lies
+    in two at most, however long it is.
+    """
+    length = F.col("end_pos") - F.col("start_pos")
+    fitting = F.coalesce(*[F.when(F.shiftright(length - 1, bits) == 0, bits) for bits in _BIN_BITS])
+    first, last = F.expr("shiftright(start_pos, bits)"), F.expr("shiftright(end_pos - 1, bits)")
+    narrowest = F.shiftleft(F.shiftright("start_pos", _BIN_BITS[0]), _BIN_BITS[0])
+    occupied = (
+        rows.select(SAMPLE, "chr", narrowest.alias("start_pos"))
+        .distinct()
+        .withColumn("bits", F.explode(F.lit(_BIN_BITS)))
+        .select(SAMPLE, "chr", "bits", first.alias("bin"))
+        .distinct()
+    )
+    return (
+        regions.withColumn("bits", fitting)
+        .withColumn("bin", F.explode(F.sequence(first, last)))
+        .join(occupied, ["bin", "bits", "chr"])
+        .select(SAMPLE, *regions.columns)
+        .distinct()
+    )
+
+
 def _to_fixed_point(name: str, percent: Column) -> dict[str, Column]:
     """Two integers that hold a percentage to 1e-14, with room to add up ten billion of them."""
     coarse = F.floor(percent * _UNIT)

@@ -48,6 +48,8 @@ class SearchOptions:
         seed: Seed of the folds and of the randomised learners.
         folds: Number of cross-validation folds.
         min_rows: Fewest training rows with both neighbours for which a sample gets a model.
+        distance_bins: Bins in which trees see each distance. Their edges follow the data.
+        percent_bins: The same for each neighbour's methylation.
     """
 
     max_runtime_secs: float = 3600
@@ -55,11 +57,20 @@ class SearchOptions:
     seed: int = 1234
     folds: int = 3
     min_rows: int = 20
+    distance_bins: int = 16
+    percent_bins: int = 16
 
     def __post_init__(self) -> None:
         if self.max_runtime_secs <= 0 or self.max_models < 1:
             raise ValueError("max_runtime_secs and max_models must be positive")
-        if not 2 <= self.folds <= 10:
-            raise ValueError(f"folds must lie in 2..10, not {self.folds}")
+        if not 3 <= self.folds <= 10:
+            raise ValueError(f"folds must lie in 3..10, not {self.folds}")
         if self.min_rows < 5 * self.folds:
             raise ValueError("min_rows must allow at least five rows per fold")
+        if not all(2 <= n_bins <= 40 for n_bins in self.grid_shape):
+            raise ValueError("distance_bins and percent_bins must lie in 2..40")
+
+    @property
+    def grid_shape(self) -> tuple[int, ...]:
+        """Bins per feature, in the order of ``FEATURES``."""
+        return self.distance_bins, self.distance_bins, self.percent_bins, self.percent_bins

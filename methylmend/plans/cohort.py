@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,29 +11,46 @@ from pyspark.sql import functions as F
 
 from methylmend.columns import FEATURES, LABEL, MERGED_COLUMNS, SAMPLE, SAMPLE_SITE, VALUE_COLUMNS
 from methylmend.functions.estimates import within_reach
-from methylmend.operators.alignment import eligible_sites, join_catalogue, mark_eligible
+from methylmend.operators.alignment import (
+    SEX_CHROMOSOMES,
+    eligible_sites,
+    join_catalogue,
+    mark_eligible,
+)
 from methylmend.operators.calls import best_calls, valid_calls
 from methylmend.operators.coverage import (
+    UNMEASURED,
     is_trusted,
     mask_untrusted,
     measurement_status,
     with_coverage_excess,
 )
 from methylmend.operators.filling import interpolate_gaps, interpolate_within, values_within
-from methylmend.operators.neighbours import reachable_gaps, with_neighbours, with_other_neighbours
+from methylmend.operators.neighbours import (
+    every_site_with_neighbours,
+    reachable_gaps,
+    with_other_neighbours,
+)
 from methylmend.operators.strands import deepest_strand, keep_strands, merge_strands
 from methylmend.options import ImputeOptions
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import evaluate
 from methylmend.sources.parquet import read_blacklist, read_catalogue
+from methylmend.sources.sample_table import samples_without
 
 MODEL_COLUMNS = [*SAMPLE_SITE, LABEL, *FEATURES]
 
 
-def load_sites(spark: SparkSession, catalogue: str, blacklist: str | None = None) -> DataFrame:
+def load_sites(
+    spark: SparkSession,
+    catalogue: str,
+    blacklist: str | None = None,
+    excluded_chromosomes: Sequence[str] = SEX_CHROMOSOMES,
+) -> DataFrame:
     """The eligible sites of a Parquet catalogue and an optional blacklist, worked out once."""
-    excluded = read_blacklist(spark, blacklist) if blacklist else None
-    return materialise(eligible_sites(read_catalogue(spark, catalogue), excluded))
+    listed = read_blacklist(spark, blacklist) if blacklist else None
+    sites = eligible_sites(read_catalogue(spark, catalogue), listed, excluded_chromosomes)
+    return materialise(sites)
 
 
 def measure(valid: DataFrame, options: ImputeOptions = ImputeOptions()) -> DataFrame:
@@ -54,12 +72,14 @@ class Cohort:
         sites: The output of ``load_sites``. Several stages read it.
         roster: Rows that name every sample, also those without a usable call.
         options: The thresholds.
+        prepared: Whether the measurements' own ``coverage_excess`` holds, or ceilings are taken.
     """
 
     measurements: DataFrame
     sites: DataFrame
     roster: DataFrame
     options: ImputeOptions = ImputeOptions()
+    prepared: bool = False
 
     @classmethod
     def from_calls(
@@ -73,6 +93,22 @@ class Cohort:
         measurements = measure(valid_calls(calls), options)
         return cls(measurements, sites, calls if roster is None else roster, options)
 
+    @classmethod
+    def from_prepared(
+        cls,
+        prepared: DataFrame,
+        sites: DataFrame,
+        options: ImputeOptions = ImputeOptions(),
+        roster: DataFrame | None = None,
+    ) -> Cohort:
+        """Start from rows as ``load_folder`` stores them, under the ceilings that they were given.
+
+        A methylation outside 0..100 counts as missing.
+        """
+        value = F.col("methylation")
+        checked = prepared.withColumn("methylation", F.when(value.between(0, 100), value))
+        return cls(checked, sites, prepared if roster is None else roster, options, prepared=True)
+
     @cached_property
     def samples(self) -> DataFrame:
         """One row per sample."""
@@ -84,8 +120,10 @@ class Cohort:
 
         Sites that are not eligible are still here, because they count towards the ceiling.
         """
-        located = mark_eligible(self.measurements.select(*MERGED_COLUMNS), self.sites)
-        rated = with_coverage_excess(materialise(located), self.options.ceiling_quantile)
+        columns = [*MERGED_COLUMNS, "coverage_excess"] if self.prepared else MERGED_COLUMNS
+        rated = materialise(mark_eligible(self.measurements.select(*columns), self.sites))
+        if not self.prepared:
+            rated = with_coverage_excess(rated, self.options.ceiling_quantile)
         return rated.withColumn("status", measurement_status(self.options.min_cov))
 
     @cached_property
@@ -107,7 +145,7 @@ class Cohort:
     @cached_property
     def gaps(self) -> DataFrame:
         """``aligned``, masked, with the nearest trusted sites at any distance."""
-        return with_neighbours(mask_untrusted(self.aligned), reach=None)
+        return self._on_every_site(mask_untrusted(self.measured).select(*MERGED_COLUMNS, "status"))
 
     @cached_property
     def interpolated(self) -> DataFrame:
@@ -120,6 +158,11 @@ class Cohort:
             return interpolate_gaps(self.gaps)
         return interpolate_within(self.measured, self.sites, self.options.reach)
 
+    @property
+    def without_result(self) -> DataFrame | None:
+        """The samples that have no row in ``interpolated``. Without a distance limit all have."""
+        return None if self.options.reach is None else samples_without(self.roster, self.trusted)
+
     @cached_property
     def values(self) -> DataFrame:
         """``interpolated`` with only ``methylation`` and ``imputed``, which saves a join."""
@@ -143,7 +186,7 @@ class Cohort:
         """
         reach = self.options.reach
         if reach is None:
-            described = with_neighbours(self.aligned.select(*SAMPLE_SITE, LABEL, "status"), None)
+            described = self._on_every_site(self.measured.select(*SAMPLE_SITE, LABEL, "status"))
             return described.where(~is_trusted()).select(*MODEL_COLUMNS)
 
         value, zero = F.col(LABEL), F.lit(0).cast("bigint")
@@ -152,3 +195,7 @@ class Cohort:
         )
         empty = reachable_gaps(self.measured, self.sites, reach)
         return weak.unionByName(empty, allowMissingColumns=True).select(*MODEL_COLUMNS)
+
+    def _on_every_site(self, measured: DataFrame) -> DataFrame:
+        found = every_site_with_neighbours(measured, self.sites, self.samples)
+        return found.fillna({"status": UNMEASURED})

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from methylmend.columns import SAMPLE
+from methylmend.operators.alignment import SEX_CHROMOSOMES
 from methylmend.operators.calls import valid_calls
 from methylmend.operators.coverage import with_coverage_excess
 from methylmend.options import ImputeOptions, SearchOptions
@@ -46,6 +47,8 @@ class FolderJob:
         method: ``fast`` interpolates; ``model`` searches a regressor for each sample.
         options: The thresholds, and whether strands are merged.
         search: The budgets of the ``model`` method.
+        header: Whether each file's first line is a header. If not, it is read like any other.
+        excluded_chromosomes: Names, as the catalogue spells them, of chromosomes to leave out.
     """
 
     input_dir: str
@@ -56,6 +59,8 @@ class FolderJob:
     method: str = "fast"
     options: ImputeOptions = ImputeOptions()
     search: SearchOptions = SearchOptions()
+    header: bool = True
+    excluded_chromosomes: Sequence[str] = SEX_CHROMOSOMES
 
     def __post_init__(self) -> None:
         for required in ("input_dir", "sites", "output_dir"):
@@ -131,7 +136,7 @@ class FolderRun:
         files = [file for sample in samples for file in self._files[sample]]
         with scratch_scope():
             names = describe_files(spark, files).select(SAMPLE)
-            calls = read_calls(spark, files, self.output.quarantine)
+            calls = read_calls(spark, files, self.output.quarantine, job.header)
             cohort = Cohort.from_calls(calls, sites, job.options, names)
             if job.method == "model":
                 result = impute_with_search(cohort, job.search, self.output.models)
@@ -147,7 +152,8 @@ class FolderRun:
 
     @cached_property
     def _sites(self) -> DataFrame:
-        return load_sites(self._spark, self._job.sites, self._job.blacklist)
+        job = self._job
+        return load_sites(self._spark, job.sites, job.blacklist, job.excluded_chromosomes)
 
     @cached_property
     def _run_no(self) -> int:
@@ -157,7 +163,8 @@ class FolderRun:
     def _settings(self) -> tuple:
         job = self._job
         tables = [version_of(self._spark, path) for path in (job.sites, job.blacklist) if path]
-        return tables, job.method, job.options, job.search
+        excluded = sorted(job.excluded_chromosomes)
+        return tables, job.method, job.options, job.search, job.header, excluded
 
     def _fingerprint(self, sample: str) -> str:
         inputs = [(file.name, file.size, file.modified_ms) for file in self._files[sample]]
@@ -193,26 +200,30 @@ def load_folder(
     store_dir: str,
     names: str | Sequence[str] | None = None,
     options: ImputeOptions = ImputeOptions(),
+    header: bool = True,
 ) -> SampleTable:
     """Parse and merge a folder once, for later runs with any catalogue or thresholds.
 
     The samples that are loaded replace their rows in ``<store_dir>/samples`` and their lost lines
-    in ``<store_dir>/quarantine``. The rows of the returned table can start a ``Cohort``.
+    in ``<store_dir>/quarantine``. All chromosomes are stored: ``load_sites`` chooses among them
+    later, when ``Cohort.from_prepared`` starts from the returned table.
     """
     table = SampleTable(spark, f"{store_dir}/samples", schemas.PREPARED)
     files = find_bed_files(spark, input_dir, names)
     samples = describe_files(spark, files).select(SAMPLE)
     with scratch_scope():
-        calls = read_calls(spark, files, OutputFolder(spark, store_dir).quarantine)
+        calls = read_calls(spark, files, OutputFolder(spark, store_dir).quarantine, header)
         measurements = materialise(measure(valid_calls(calls), options))
         prepared = with_coverage_excess(measurements, options.ceiling_quantile)
         table.replace(prepared, samples_without(samples, measurements))
     return table
 
 
-def read_calls(spark: SparkSession, files: Sequence[BedFile], quarantine: SampleTable) -> DataFrame:
+def read_calls(
+    spark: SparkSession, files: Sequence[BedFile], quarantine: SampleTable, header: bool = True
+) -> DataFrame:
     """The calls of some BED files. Their samples' lost lines replace those in ``quarantine``."""
-    delivery = read_bed_files(spark, files)
+    delivery = read_bed_files(spark, files, header)
     faultless = samples_without(describe_files(spark, files), delivery.rejected)
     quarantine.replace(delivery.rejected, faultless)
     return delivery.calls

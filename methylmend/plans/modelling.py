@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE
+from methylmend.models.fitting import FIT_FIELDS
 from methylmend.models.linear import fit_linear, predict_linear
 from methylmend.models.scoring import MODEL_SCHEMA, predict
 from methylmend.models.search import ModelSearch
 from methylmend.operators.filling import fill_from_predictions
 from methylmend.options import SearchOptions
 from methylmend.plans.cohort import Cohort
+from methylmend.runtime.scratch import materialise, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, evaluate
 from methylmend.sources.sample_table import SampleTable, samples_without
 
@@ -51,6 +54,10 @@ class ModelFolder:
     def leaders(self) -> SampleTable:
         return self._table("leaders", MODEL_SCHEMA)
 
+    @property
+    def _fits(self) -> SampleTable:
+        return self._table("fits", f"sample_name string, search_id bigint, fold int, {FIT_FIELDS}")
+
     def report(self, search: ModelSearch, samples: DataFrame) -> None:
         """Replace the reports on ``samples``, including those that have no training row."""
         names = samples.select(F.col(search.key).alias(SAMPLE)).distinct()
@@ -62,16 +69,43 @@ class ModelFolder:
         too_small = sizes.where(~F.col("has_model")).count()
         logger.info("reports are in %s; %d samples are too small for a model", self.path, too_small)
 
-    def train_missing(self, cohort: Cohort, options: SearchOptions = SearchOptions()) -> None:
-        """Search for the samples that have no stored model yet, and store their leaders."""
+    def train_missing(
+        self, cohort: Cohort, options: SearchOptions = SearchOptions(), samples_per_batch: int = 250
+    ) -> None:
+        """Search for the samples that have no stored model yet, and store their leaders.
+
+        They are stored in batches of about ``samples_per_batch``, the most that a stop can cost.
+        """
         training, samples = cohort.training_rows, cohort.samples
         if self.leaders.exists():
             trained = broadcast_if_small(self.leaders.read().select(SAMPLE))
             training = training.join(trained, SAMPLE, "left_anti")
             samples = samples.join(trained, SAMPLE, "left_anti")
-        search = ModelSearch(training, options)
-        self.report(search, samples)
-        self.leaders.replace(search.leaders)
+        n_batches = math.ceil(samples.count() / samples_per_batch)
+        batch = F.pmod(F.hash(SAMPLE), F.lit(n_batches))
+        training = training.withColumn("batch", batch)
+        if n_batches > 1:
+            training = materialise(training, partition_by=["batch"])
+        for number in range(n_batches):
+            with scratch_scope():
+                search = ModelSearch(training.where(f"batch = {number}").drop("batch"), options)
+                self.report(search, samples.where(batch == number))
+                self.leaders.replace(search.leaders)
+
+    def extend(self, cohort: Cohort, options: SearchOptions = SearchOptions()) -> ModelSearch:
+        """Start each sample's stored search, or continue it up to these budgets.
+
+        No fit is made twice. A sample whose training rows have changed starts afresh. The reports
+        are written anew, and so is each leader that has changed.
+        """
+        search = ModelSearch(cohort.training_rows, options, earlier=self._fits.read())
+        self._fits.append(search.new_fits)
+        self.report(search, cohort.samples)
+        same = [SAMPLE, "model_id", "search_id"]
+        lasting = self.leaders.read().select(*same).where(F.col("model_id") != "ensemble")
+        changed = search.winners.join(lasting, same, "left_anti")
+        self.leaders.replace(search.fit_on_all_rows(changed))
+        return search
 
     def score(self, cohort: Cohort) -> DataFrame:
         """Predict the gaps of the samples that have a stored model. Nothing is trained."""

@@ -44,33 +44,42 @@ class CallStore:
         return SampleTable(self.spark, f"{self.path}/rejected_revisions", schemas.REVISIONS)
 
     @property
-    def _calls(self) -> SampleTable:
+    def loaded(self) -> SampleTable:
+        """The cleaned calls, before any revision."""
         return SampleTable(self.spark, f"{self.path}/calls", schemas.CALLS)
 
     @property
-    def _revisions(self) -> SampleTable:
-        return SampleTable(self.spark, f"{self.path}/revisions", schemas.REVISIONS)
+    def revisions(self) -> SampleTable:
+        """The revisions that were news when they came, with the number of that merge."""
+        schema = f"{schemas.REVISIONS}, merge_no bigint"
+        return SampleTable(self.spark, f"{self.path}/revisions", schema)
 
     def load(self, calls: DataFrame) -> None:
-        """Store the cleaned calls of some samples, and quarantine their invalid rows."""
-        self._calls.replace(best_calls(valid_calls(calls)))
-        invalid = invalid_calls(calls)
+        """Replace the cleaned calls and the quarantined rows of the samples in ``calls``."""
+        valid, invalid = valid_calls(calls), invalid_calls(calls)
+        self.loaded.replace(best_calls(valid), samples_without(calls, valid))
         self.rejected_calls.replace(invalid, samples_without(calls, invalid))
 
+    def last_merges(self, samples: DataFrame | None = None) -> DataFrame:
+        """The highest ``merge_no`` of each sample that has been revised."""
+        return self.revisions.read(samples).groupBy(SAMPLE).agg(F.max("merge_no").alias("merge_no"))
+
     def merge(self, delivery: DataFrame) -> None:
         """Take in a delivery of revisions, at a cost that does not depend on the stored calls.
 
         Only what is news gets written, so repeats and the order of deliveries change nothing.
         """
-        known = self._revisions.read(delivery.select(SAMPLE))
-        self._revisions.append(newer_revisions(valid_calls(delivery), known))
+        known = self.revisions.read(delivery.select(SAMPLE))
+        merge_no = F.lit(1 + (known.agg(F.max("merge_no")).first()[0] or 0)).cast("bigint")
+        news = newer_revisions(valid_calls(delivery), known)
+        self.revisions.append(news.withColumn("merge_no", merge_no))
         rejected = self.rejected_revisions.read()
         invalid = invalid_calls(delivery).distinct().join(rejected, "revision_id", "left_anti")
         self.rejected_revisions.append(invalid)
 
     def read(self, samples: DataFrame | None = None) -> DataFrame:
         """The calls as they stand, with the id of the revision that decided each, if one did."""
-        return apply_revisions(self._calls.read(samples), self._revisions.read(samples))
+        return apply_revisions(self.loaded.read(samples), self.revisions.read(samples))
 
     def cohort(
         self,
@@ -95,9 +104,7 @@ def in_order_of_arrival(revisions: DataFrame, n_deliveries: int) -> list[DataFra
 
 def store_interpolation(cohort: Cohort, results: SampleTable) -> None:
     """Replace the stored rows of the cohort's samples, also of those that now have none."""
-    unlimited = cohort.options.reach is None
-    emptied = None if unlimited else samples_without(cohort.roster, cohort.trusted)
-    results.replace(cohort.interpolated, emptied)
+    results.replace(cohort.interpolated, cohort.without_result)
 
 
 def reimpute_samples(

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylmend.analysis import similarity, sites
+from methylmend.analysis.significance import significant_regions, with_significance
 from methylmend.columns import SAMPLE
 from methylmend.operators.matrix import site_matrix
 from methylmend.operators.numbering import number_samples
 from methylmend.operators.regions import region_means
-from methylmend.queries.study import Study
-from methylmend.runtime.scratch import scratch_path
+from methylmend.queries.study import Output, Study
 
 
-def methylation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the site-by-sample matrix, with the order of its samples beside it."""
-    cohort, folder = Study(spark, data_dir).cohort(), scratch_path(spark, "matrix")
-    samples = number_samples(cohort.samples)
-    samples.write.parquet(f"{folder}/samples")
-    site_matrix(cohort.values, samples).write.parquet(f"{folder}/values")
-    return spark.read.parquet(f"{folder}/values")
+def methylation_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the site-by-sample ``matrix``, and the order of its samples as ``matrix_samples``."""
+    cohort, output = Study(spark, data_dir).cohort(), Output(spark, output_dir)
+    samples = output.save(number_samples(cohort.samples), "matrix_samples")
+    return output.save(site_matrix(cohort.values, samples), "matrix")
 
 
 def most_variable_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,17 @@ def most_variable_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def differential_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases against controls at every site, with how much of the evidence was imputed."""
-    study = Study(spark, data_dir)
-    compared = study.sample_sheet().where(F.col("study_group").isin("case", "control"))
-    return sites.compare_groups(study.cohort(only=compared).values, compared)
+    return _compared_sites(Study(spark, data_dir)).drop("freedom")
+
+
+def differential_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches where cases and controls differ, with significance adjusted for all sites."""
+    return significant_regions(with_significance(_compared_sites(Study(spark, data_dir))))
+
+
+def cohort_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Epimutations of the prepared samples: values far outside what the cohort shows at a site."""
+    return sites.outlying_values(Study(spark, data_dir).capture_cohort().values)
 
 
 def region_methylation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +66,8 @@ def sample_principal_components(spark: SparkSession, data_dir: str) -> DataFrame
     """The samples on their first three principal components: tissue, group and batch effects."""
     cohort = Study(spark, data_dir).cohort()
     return similarity.principal_components(cohort.values, number_samples(cohort.trusted))
+
+
+def _compared_sites(study: Study) -> DataFrame:
+    compared = study.sample_sheet().where(F.col("study_group").isin("case", "control"))
+    return sites.compare_groups(study.cohort(only=compared).values, compared)

@@ -1,5 +1,6 @@
-"""The results of ``comparison``, other than the principal components, in DuckDB SQL."""
+"""The results of ``comparison``, where SQL can state them, in DuckDB SQL."""
 
+from methylmend.queries.interpolation_sql import WITH_PREPARED
 from methylmend.queries.shared_sql import WITH_STAGES, correlation, denoised
 
 METHYLATION_MATRIX = f"""{WITH_STAGES}
@@ -32,6 +33,19 @@ SELECT chr, start_pos, a.n AS n_case, b.n AS n_control, a.n_imputed + b.n_impute
 FROM per_group a JOIN per_group b USING (chr, start_pos)
 WHERE a.study_group = 'case' AND b.study_group = 'control'"""
 
+COHORT_OUTLIERS = f"""{WITH_PREPARED},
+ranges AS (
+    SELECT chr, start_pos, count(*) AS n_trusted,
+           list_sort(list(methylation))[(n_trusted + 1) // 4 + 1] AS lower_quartile,
+           list_sort(list(methylation))[(3 * n_trusted - 1) // 4 + 1] AS upper_quartile
+    FROM flagged WHERE NOT imputed GROUP BY chr, start_pos HAVING n_trusted >= 20)
+SELECT sample_name, chr, start_pos, methylation, imputed,
+       if(methylation < lower_quartile, 'low', 'high') AS direction,
+       n_trusted, lower_quartile, upper_quartile
+FROM flagged JOIN ranges USING (chr, start_pos)
+WHERE greatest(lower_quartile - methylation, methylation - upper_quartile)
+      > greatest(3 * (upper_quartile - lower_quartile), 10) + 1e-9"""
+
 REGION_METHYLATION = f"""{WITH_STAGES}
 SELECT region_id, sample_name, count(*) AS n_sites, count(*) FILTER (imputed) AS n_imputed,
        avg(methylation) AS mean_methylation, avg(methylation) FILTER (NOT imputed) AS mean_trusted

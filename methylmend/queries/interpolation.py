@@ -13,31 +13,45 @@ from methylmend.operators.regions import exclude_regions
 from methylmend.operators.series import Series
 from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
-from methylmend.queries.study import Study, publish
-from methylmend.runtime.scratch import materialise, scratch_path
+from methylmend.queries.study import Output, Study
+from methylmend.runtime.scratch import materialise
 from methylmend.sources.bed_export import export_samples, summarise_exports
 
 
-def impute_fast(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_fast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the trusted values, and fill every gap that has one within 1000 bases on each side."""
-    return publish(Study(spark, data_dir).cohort().interpolated)
+    return Output(spark, output_dir).publish(Study(spark, data_dir).cohort().interpolated)
 
 
-def impute_fast_unlimited(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_fast_unlimited(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Interpolate over any distance and without a blacklist, so every sample has every site."""
     cohort = Study(spark, data_dir).cohort(ImputeOptions(max_distance=0), use_blacklist=False)
-    return publish(cohort.interpolated)
+    return Output(spark, output_dir).publish(cohort.interpolated)
 
 
-def impute_fast_uncollapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_fast_uncollapsed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Interpolate without merging strands, for calls that are merged already or have no strand."""
-    return publish(Study(spark, data_dir).cohort(ImputeOptions(collapse=False)).interpolated)
+    cohort = Study(spark, data_dir).cohort(ImputeOptions(collapse=False))
+    return Output(spark, output_dir).publish(cohort.interpolated)
 
 
-def impute_fast_single_strand(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_fast_single_strand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Interpolate, and also trust well-covered sites that were called on one strand only."""
     cohort = Study(spark, data_dir).cohort(ImputeOptions(keep_single_strand=True))
-    return publish(cohort.interpolated)
+    return Output(spark, output_dir).publish(cohort.interpolated)
+
+
+def impute_prepared_samples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Interpolate stored samples on another catalogue and thresholds, without reading any file."""
+    return Output(spark, output_dir).publish(Study(spark, data_dir).capture_cohort().interpolated)
 
 
 def impute_region_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +70,12 @@ def impute_pooled_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select(*RESULT_COLUMNS).withColumnRenamed(SAMPLE, "specimen")
 
 
-def write_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the interpolated cohort as one BED file per sample, and list what each file holds."""
     cohort = Study(spark, data_dir).cohort()
-    output_dir = scratch_path(spark, "export")
-    export_samples(cohort.interpolated, cohort.samples, output_dir)
-    return summarise_exports(spark, output_dir)
+    folder = Output(spark, output_dir).path("export")
+    export_samples(cohort.interpolated, cohort.samples, folder)
+    return summarise_exports(spark, folder)
 
 
 def fill_event_series(spark: SparkSession, data_dir: str) -> DataFrame:

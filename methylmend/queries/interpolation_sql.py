@@ -1,6 +1,6 @@
 """The results of ``interpolation`` in DuckDB SQL."""
 
-from methylmend.queries.shared_sql import WITH_STAGES, stages
+from methylmend.queries.shared_sql import INTERPOLATION, WITH_STAGES, nearest_values, stages
 
 IMPUTE_FAST = f"{WITH_STAGES} SELECT * FROM result"
 
@@ -52,3 +52,23 @@ UNION ALL
 SELECT user_id, hour_no + step,
        (filled_value * (f_hour - hour_no - step) + f_value * step) / (f_hour - hour_no), true
 FROM spans, range(1, 7) steps(step) WHERE f_hour - hour_no - step BETWEEN 1 AND 6"""
+
+WITH_PREPARED = f"""
+WITH kit AS (
+    SELECT chr, start_pos, max(end_pos) AS end_pos
+    FROM capture_sites ANTI JOIN blacklist_sites USING (chr, start_pos)
+    WHERE chr NOT IN ('X', 'Y') AND start_pos >= 0 GROUP BY chr, start_pos),
+masked AS (
+    SELECT sample_name, chr, start_pos, end_pos, strand, total_coverage,
+           if(p.methylation BETWEEN 0 AND 100 AND total_coverage >= 8 AND coverage_excess < 0,
+              p.methylation, NULL) AS methylation
+    FROM (SELECT * FROM (SELECT DISTINCT sample_name FROM prepared_samples), kit)
+    LEFT JOIN prepared_samples p USING (sample_name, chr, start_pos)),
+flagged AS (
+    SELECT sample_name, chr, start_pos, end_pos, strand,
+           if(g.methylation IS NULL, 'imputed', sample_name) AS sample_label,
+           coalesce(g.methylation, {INTERPOLATION}) AS methylation, total_coverage,
+           g.methylation IS NULL AS imputed
+    FROM ({nearest_values("masked")}) g WHERE b_dist <= 500 AND f_dist <= 500)"""
+
+IMPUTE_PREPARED_SAMPLES = f"{WITH_PREPARED} SELECT * EXCLUDE (imputed) FROM flagged"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from methylmend.columns import LABEL
+from methylmend.columns import LABEL, SAMPLE
 from methylmend.models.explain import compare_methods, permutation_importance, predict_held_out
 from methylmend.models.least_absolute import fit_least_absolute
 from methylmend.models.linear import describe_linear_fits
@@ -17,8 +18,8 @@ from methylmend.plans.modelling import (
     impute_with_search,
     impute_with_shared_model,
 )
-from methylmend.queries.study import Study, publish
-from methylmend.runtime.scratch import materialise, scratch_path
+from methylmend.queries.study import Output, Study
+from methylmend.runtime.scratch import materialise
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,50 +32,72 @@ def scoring_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).cohort().scoring_rows
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Search regressors for each sample and rank them by held-out mean absolute error.
 
     The stored leaderboard also has the root mean squared log error and the fitting times.
     """
-    cohort, folder = Study(spark, data_dir).cohort(), _model_folder(spark)
+    cohort, folder = Study(spark, data_dir).cohort(), _model_folder(spark, output_dir)
     folder.report(ModelSearch(cohort.training_rows), cohort.samples)
     return folder.leaderboard.read().drop("rmsle", "fit_seconds")
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold predictions of one linear, one forest and one boosted model, and their stack."""
-    training = Study(spark, data_dir).cohort().training_rows
-    return ModelSearch(training, SearchOptions(max_models=3)).out_of_fold
+    """Out-of-fold predictions of the best linear, forest and boosted model, and their stack."""
+    return ModelSearch(Study(spark, data_dir).cohort().training_rows).out_of_fold
 
 
-def predict_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_model_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a search of 20 models, continue it to 40, and show what each further model buys."""
+    cohort, folder = Study(spark, data_dir).cohort(), _model_folder(spark, output_dir)
+    folder.extend(cohort)
+    trials = folder.extend(cohort, SearchOptions(max_models=40)).trials
+    best_mae = F.min("mae").over(Window.partitionBy(SAMPLE).orderBy("model_no")).alias("best_mae")
+    return trials.where(F.col("family") != "ensemble").select(
+        SAMPLE, "model_no", "run_no", "family", "settings", "n_train", "mae", best_mae
+    )
+
+
+def predict_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each sample's best model, then score the gaps with nothing but the stored models."""
-    cohort, folder = Study(spark, data_dir).cohort(), _model_folder(spark)
+    cohort, folder = Study(spark, data_dir).cohort(), _model_folder(spark, output_dir)
     folder.train_missing(cohort)
     return folder.score(cohort).drop(LABEL)
 
 
-def impute_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill each sample's gaps with its best regressor, and keep every eligible site."""
     cohort = Study(spark, data_dir).cohort()
-    return publish(impute_with_search(cohort, reports=_model_folder(spark)))
+    result = impute_with_search(cohort, reports=_model_folder(spark, output_dir))
+    return Output(spark, output_dir).publish(result)
 
 
-def impute_model_unlimited(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_model_unlimited(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Model mode without distance limit or blacklist: even a gap without neighbours is filled."""
     cohort = Study(spark, data_dir).cohort(ImputeOptions(max_distance=0), use_blacklist=False)
-    return publish(impute_with_search(cohort, reports=_model_folder(spark)))
+    result = impute_with_search(cohort, reports=_model_folder(spark, output_dir))
+    return Output(spark, output_dir).publish(result)
 
 
-def impute_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill each sample's gaps with its least-squares model."""
-    return publish(impute_with_least_squares(Study(spark, data_dir).cohort()))
+    result = impute_with_least_squares(Study(spark, data_dir).cohort())
+    return Output(spark, output_dir).publish(result)
 
 
-def impute_shared_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_shared_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fill all samples, including the shallow ones, with one regressor for the whole cohort."""
     cohort = Study(spark, data_dir).cohort()
-    return publish(impute_with_shared_model(cohort, reports=_model_folder(spark)))
+    result = impute_with_shared_model(cohort, reports=_model_folder(spark, output_dir))
+    return Output(spark, output_dir).publish(result)
 
 
 def linear_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +110,15 @@ def least_absolute_error_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_least_absolute(Study(spark, data_dir).cohort().training_rows)
 
 
-def model_vs_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_vs_interpolation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Held-out trusted sites, estimated both by a trained model and by interpolation.
 
-    Each sample's two mean absolute errors are stored as a report.
+    Each sample's two mean absolute errors are stored as ``method_comparison``.
     """
     held_out = materialise(predict_held_out(Study(spark, data_dir).cohort().training_rows))
-    compare_methods(held_out).write.parquet(scratch_path(spark, "method_comparison"))
+    Output(spark, output_dir).save(compare_methods(held_out), "method_comparison")
     return held_out
 
 
@@ -109,5 +134,5 @@ def low_rank_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_matrix(cohort.trusted, cohort.samples)
 
 
-def _model_folder(spark: SparkSession) -> ModelFolder:
-    return ModelFolder(spark, scratch_path(spark, "models"))
+def _model_folder(spark: SparkSession, output_dir: str | None) -> ModelFolder:
+    return ModelFolder(spark, Output(spark, output_dir).path("models"))

@@ -8,23 +8,26 @@ from methylmend.columns import FEATURES, SAMPLE_SITE
 from methylmend.operators import alignment
 from methylmend.operators.calls import best_calls, invalid_calls, valid_calls
 from methylmend.operators.coverage import coverage_ceilings
-from methylmend.queries.study import Study, store
+from methylmend.queries.study import Output, Study
 from methylmend.sources import schemas
 from methylmend.sources.bed import parse_archive
 
 
-def validate_bed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_bed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine and list every delivered line that imputation would lose, with the reason."""
     study = Study(spark, data_dir)
     delivery = parse_archive(study.delivered_files(), study.delivered_lines())
-    quarantine = store(delivery.rejected, "quarantine", schemas.REJECTED_LINES)
+    output = Output(spark, output_dir)
+    quarantine = output.store(delivery.rejected, "quarantine", schemas.REJECTED_LINES)
     return quarantine.read().select("file_path", "line_no", "reason", "line_text")
 
 
-def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One valid call per sample, position and strand. Impossible rows are quarantined."""
     calls = Study(spark, data_dir).calls()
-    store(invalid_calls(calls), "quarantine", schemas.CALLS)
+    Output(spark, output_dir).store(invalid_calls(calls), "rejected_calls", schemas.CALLS)
     return best_calls(valid_calls(calls))
 
 

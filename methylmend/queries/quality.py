@@ -8,8 +8,8 @@ from methylmend.analysis import completeness, quality, sketches
 from methylmend.operators.calls import valid_calls
 from methylmend.operators.coverage import with_coverage_excess
 from methylmend.operators.strands import covered_sites
-from methylmend.queries.study import Study, store
-from methylmend.runtime.scratch import materialise, scratch_path
+from methylmend.queries.study import Output, Study
+from methylmend.runtime.scratch import materialise
 
 
 def sample_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,13 @@ def catalogue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_catalogue(study.catalogue(), study.blacklist(), called)
 
 
-def propose_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sites that pile up reads in most samples as a table that serves as a blacklist."""
-    study, path = Study(spark, data_dir), scratch_path(spark, "proposed_blacklist")
+def propose_blacklist(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the sites that pile up reads in most samples as the table ``proposed_blacklist``."""
+    study, output = Study(spark, data_dir), Output(spark, output_dir)
     prepared = with_coverage_excess(materialise(study.merged().drop("strand", "methylation")))
-    quality.pile_up_sites(prepared, study.blacklist()).write.parquet(path)
-    return spark.read.parquet(path)
+    return output.save(quality.pile_up_sites(prepared, study.blacklist()), "proposed_blacklist")
 
 
 def uncatalogued_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +63,13 @@ def approx_coverage_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_ceilings(Study(spark, data_dir).merged())
 
 
-def approx_covered_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_covered_sites(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a sketch of each sample's sites, and estimate samples, tissues and cohort from them."""
     study = Study(spark, data_dir)
     per_sample = sketches.sketch_sites(covered_sites(valid_calls(study.calls())))
-    stored = store(per_sample, "site_sketches", sketches.SKETCH_SCHEMA)
+    stored = Output(spark, output_dir).store(per_sample, "site_sketches", sketches.SKETCH_SCHEMA)
     return sketches.estimate_covered_sites(stored.read(), study.sample_sheet())
 
 

@@ -53,6 +53,7 @@ def stages(
     collapse: bool = True,
     keep_single_strand: bool = False,
     site_filter: str = "true",
+    excluded: tuple[str, str] = ("X", "Y"),
 ) -> str:
     """Every stage from ``calls`` to ``result``, for the body of a WITH clause.
 
@@ -107,7 +108,7 @@ catalogue AS (
 eligible AS (
     SELECT * FROM catalogue site
     {"ANTI JOIN blacklist_sites USING (chr, start_pos)" if blacklist else ""}
-    WHERE site.chr NOT IN ('X', 'Y') AND {site_filter}),
+    WHERE site.chr NOT IN {excluded} AND {site_filter}),
 aligned AS (
     SELECT sample_name, chr, start_pos, end_pos, strand, methylation, total_coverage,
            CASE WHEN strand IS NULL THEN 'unmeasured'
@@ -120,7 +121,7 @@ aligned AS (
 trusted AS (SELECT * FROM aligned WHERE status = 'trusted'),
 masked AS (
     SELECT * REPLACE (if(status = 'trusted', methylation, NULL) AS methylation) FROM aligned),
-gaps AS ({_nearest_values("masked")}),
+gaps AS ({nearest_values("masked")}),
 flagged AS (
     SELECT sample_name, chr, start_pos, end_pos, strand,
            if(status = 'trusted', sample_name, 'imputed') AS sample_label,
@@ -139,10 +140,10 @@ training AS (
     FROM between_trusted WHERE {near}),
 scoring AS (
     SELECT sample_name, chr, start_pos, methylation, b_dist, f_dist, b_meth, f_meth
-    FROM ({_nearest_values("aligned")}) WHERE status <> 'trusted' AND {near})"""
+    FROM ({nearest_values("aligned")}) WHERE status <> 'trusted' AND {near})"""
 
 
-def _nearest_values(table: str) -> str:
+def nearest_values(table: str) -> str:
     return f"""
     SELECT *, start_pos - b_start AS b_dist, f_start - start_pos AS f_dist
     FROM (SELECT *,

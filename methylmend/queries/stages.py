@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from methylmend.columns import MERGED_COLUMNS, RESULT_COLUMNS, SAMPLE, SAMPLE_SITE
 from methylmend.functions import calls as call_functions
 from methylmend.functions import strands as strand_functions
-from methylmend.functions.estimates import within_reach
 from methylmend.models.search import ModelSearch
 from methylmend.operators import alignment, filling, strands
 from methylmend.operators.calls import best_calls, valid_calls
 from methylmend.operators.coverage import mask_untrusted, with_coverage_excess
-from methylmend.operators.neighbours import with_neighbours, with_other_neighbours
+from methylmend.operators.neighbours import reachable_gaps, with_other_neighbours
 from methylmend.plans.modelling import impute_with_least_squares, least_squares_predictions
-from methylmend.queries.study import Study, store
+from methylmend.queries.study import Output, Study
 from methylmend.runtime.scratch import materialise
 from methylmend.sources import schemas
 from methylmend.sources.bed import parse_archive
@@ -89,10 +88,10 @@ def coverage_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_coverage_excess(materialise(coverages))
 
 
-def cast_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The calls as a stored table of prepared samples, in its declared types."""
     prepared = with_coverage_excess(materialise(Study(spark, data_dir).merged()))
-    return store(prepared, "samples", schemas.PREPARED).read()
+    return Output(spark, output_dir).store(prepared, "samples", schemas.PREPARED).read()
 
 
 def scan_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +158,10 @@ def next_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose two trusted neighbours are both within the distance limit."""
     cohort = Study(spark, data_dir).cohort()
-    reach = cohort.options.reach
-    found = with_neighbours(mask_untrusted(cohort.aligned), reach)
-    return found.where(within_reach(reach)).select(*SAMPLE_SITE, "b_dist", "f_dist")
+    zero = F.lit(0).cast("bigint")
+    trusted = cohort.trusted.select(*SAMPLE_SITE, zero.alias("b_dist"), zero.alias("f_dist"))
+    gaps = reachable_gaps(cohort.trusted, cohort.sites, cohort.options.reach)
+    return trusted.unionByName(gaps.select(*trusted.columns))
 
 
 def interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +185,8 @@ def sample_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model that each sample's search ends with, fitted on all its rows."""
-    leaders = ModelSearch(Study(spark, data_dir).cohort().training_rows).leaders
-    has_trees = F.col("cell_effects").isNotNull().alias("has_trees")
-    return leaders.select(SAMPLE, "model_id", "weights", has_trees)
+    """The model that each sample's search ends with, fitted on all its rows, for ``predict``."""
+    return ModelSearch(Study(spark, data_dir).cohort().training_rows).leaders
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from methylmend.operators.calls import valid_calls
 from methylmend.operators.strands import merge_strands
 from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, load_sites
+from methylmend.runtime.files import escape_pattern
 from methylmend.runtime.scratch import scratch_path
 from methylmend.sources import schemas
 from methylmend.sources.parquet import read_blacklist, read_catalogue, read_table
@@ -70,18 +71,40 @@ class Study:
         calls = self.calls() if only is None else restrict_to(self.calls(), only.select(SAMPLE))
         return Cohort.from_calls(calls, self.sites(use_blacklist), options)
 
+    def capture_cohort(self) -> Cohort:
+        """The stored, prepared samples on the catalogue and thresholds of their capture kit."""
+        sites = load_sites(self.spark, self.path("capture_sites"), self.path("blacklist_sites"))
+        prepared = self.table("prepared_samples", schemas.PREPARED)
+        return Cohort.from_prepared(prepared, sites, ImputeOptions(min_cov=8, max_distance=500))
 
-def new_table(spark: SparkSession, name: str, schema: str) -> SampleTable:
-    """An empty table in the session's checkpoint folder."""
-    return SampleTable(spark, scratch_path(spark, name), schema)
-
-
-def store(rows: DataFrame, name: str, schema: str) -> SampleTable:
-    table = new_table(rows.sparkSession, name, schema)
-    table.replace(rows)
-    return table
 
+@dataclass(frozen=True)
+class Output:
+    """Where a job leaves its tables: in ``folder``, or without one in scratch space."""
 
-def publish(result: DataFrame) -> DataFrame:
-    """Store an imputed cohort, one partition per sample, and return the stored rows."""
-    return store(result, "imputed", schemas.RESULT).read().select(*RESULT_COLUMNS)
+    spark: SparkSession
+    folder: str | None = None
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}" if self.folder else scratch_path(self.spark, name)
+
+    def table(self, name: str, schema: str) -> SampleTable:
+        return SampleTable(self.spark, self.path(name), schema)
+
+    def store(self, rows: DataFrame, name: str, schema: str) -> SampleTable:
+        """Write a new table with one partition per sample."""
+        table = self.table(name, schema)
+        if table.exists():
+            raise FileExistsError(f"{table.path} exists already")
+        table.append(rows)
+        return table
+
+    def save(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write a new plain table, and return its rows."""
+        path = self.path(name)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(escape_pattern(path))
+
+    def publish(self, result: DataFrame) -> DataFrame:
+        """Store an imputed cohort as ``imputed``, and return the stored rows."""
+        return self.store(result, "imputed", schemas.RESULT).read().select(*RESULT_COLUMNS)

@@ -11,37 +11,43 @@ from methylmend.plans.updates import (
     in_order_of_arrival,
     reimpute_samples,
 )
-from methylmend.queries.study import Study, store
-from methylmend.runtime.scratch import scratch_path
+from methylmend.queries.study import Output, Study
 from methylmend.sources import schemas
 
 
-def upsert_call_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_call_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the cleaned calls, then merge the log of corrections in, delivery by delivery."""
     study = Study(spark, data_dir)
-    calls = store_calls(study)
+    calls = store_calls(study, Output(spark, output_dir))
     for delivery in in_order_of_arrival(study.revisions(), n_deliveries=3):
         calls.merge(delivery)
     return calls.read()
 
 
-def reimpute_revised_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def reimpute_revised_calls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring a stored imputation up to date after corrections, and list the rows that changed."""
-    study = Study(spark, data_dir)
-    calls, sites, revisions = store_calls(study), study.sites(), study.revisions()
-    results = store(calls.cohort(sites).interpolated, "imputed", schemas.RESULT)
+    study, output = Study(spark, data_dir), Output(spark, output_dir)
+    calls, sites, revisions = store_calls(study, output), study.sites(), study.revisions()
+    results = output.store(calls.cohort(sites).interpolated, "imputed", schemas.RESULT)
     calls.merge(revisions)
     return reimpute_samples(results, calls, valid_calls(revisions), sites)
 
 
-def reimpute_new_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def reimpute_new_blacklist(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the blacklist to an imputation stored without it, and list the rows that changed."""
     study = Study(spark, data_dir)
-    results = store(study.cohort(use_blacklist=False).interpolated, "imputed", schemas.RESULT)
+    unfiltered = study.cohort(use_blacklist=False).interpolated
+    results = Output(spark, output_dir).store(unfiltered, "imputed", schemas.RESULT)
     return apply_blacklist(results, study.blacklist())
 
 
-def store_calls(study: Study) -> CallStore:
-    calls = CallStore(study.spark, scratch_path(study.spark, "call_store"))
+def store_calls(study: Study, output: Output) -> CallStore:
+    calls = CallStore(study.spark, output.path("call_store"))
     calls.load(study.calls())
     return calls

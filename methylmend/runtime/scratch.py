@@ -23,14 +23,12 @@ _made_in_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch", d
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="methylmend-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -43,11 +41,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder.location}/{name}"
 
 
-def materialise(frame: DataFrame) -> DataFrame:
+def materialise(frame: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Compute ``frame`` now and return it as a scan of the stored rows."""
     spark = frame.sparkSession
     path = scratch_path(spark, "rows")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(escape_pattern(path))
 
 

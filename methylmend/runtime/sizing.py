@@ -13,12 +13,13 @@ from methylmend.runtime.scratch import materialise
 from methylmend.runtime.session import is_local
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def evaluate(frame: DataFrame) -> DataFrame:
     """Compute a narrow table that is usually short, such as one row per sample, once and now.
 
-    Up to ``MAX_BROADCAST_ROWS`` rows are kept in memory; a longer table goes to scratch space.
+    A table within both limits of a broadcast is kept in memory; any other goes to scratch space.
     """
     return _evaluate(frame)[0]
 
@@ -34,8 +35,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 def sized_lookup(frame: DataFrame) -> tuple[DataFrame, int]:
     """The result of ``broadcast_if_small``, and its number of rows."""
-    rows, n_rows = _evaluate(frame)
-    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge"), n_rows
+    rows, n_rows, is_small = _evaluate(frame)
+    return rows.hint("broadcast" if is_small else "merge"), n_rows
 
 
 def lookup_of_size(frame: DataFrame, max_rows: int) -> DataFrame:
@@ -43,26 +44,27 @@ def lookup_of_size(frame: DataFrame, max_rows: int) -> DataFrame:
     return frame.hint("broadcast" if max_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
 
 
-def _evaluate(frame: DataFrame) -> tuple[DataFrame, int]:
+def _evaluate(frame: DataFrame) -> tuple[DataFrame, int, bool]:
     head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS:
-        return frame.sparkSession.createDataFrame(head, frame.schema), head.num_rows
+    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
+        return frame.sparkSession.createDataFrame(head, frame.schema), head.num_rows, True
     stored = materialise(frame)
-    return stored, stored.count()
+    return stored, stored.count(), False
 
 
-def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(frame: DataFrame, *keys: str | Column, waves: int = 1) -> DataFrame:
     """Partition by ``keys`` over the whole cluster, however few bytes ``frame`` has.
 
     Adaptive execution sizes partitions by their bytes, which leaves too few of them when each
-    row is about to be multiplied or to cost much computing.
+    row is about to be multiplied or to cost much computing. ``waves`` tasks per core even out
+    groups of very different cost.
     """
     spark = frame.sparkSession
     n_tasks = spark.sparkContext.defaultParallelism
     if not is_local(spark):
         # A cluster may be able to grow beyond the cores that it has at this moment.
         n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(n_tasks, *keys)
+    return frame.repartition(max(n_tasks, waves * spark.sparkContext.defaultParallelism), *keys)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -67,25 +67,30 @@ def describe_files(spark: SparkSession, files: Sequence[BedFile]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The parsed lines of some BED files. Each file's first line is taken for its header."""
+    """The parsed lines of some BED files. With ``header``, each file's first line is skipped."""
 
     lines: DataFrame
+    header: bool = True
+
+    @property
+    def _is_data(self) -> Column:
+        return ~F.col("is_first") if self.header else F.lit(True)
 
     @property
     def calls(self) -> DataFrame:
         """One row per well-formed line, typed but not yet cleaned, with ``file_path``."""
-        return self.lines.where(~F.col("is_first") & _readable()).select("file_path", *CALL_COLUMNS)
+        return self.lines.where(self._is_data & _readable()).select("file_path", *CALL_COLUMNS)
 
     @property
     def rejected(self) -> DataFrame:
         """Every line that imputation loses, other than a real header, with the reason."""
-        reason = F.when(~F.col("is_first"), F.col("fault")).when(_readable(), "data_as_header")
+        reason = F.when(self._is_data, F.col("fault")).when(_readable(), "data_as_header")
         return self.lines.where(reason.isNotNull()).select(
             SAMPLE, "file_path", "line_no", reason.alias("reason"), "line_text"
         )
 
 
-def read_bed_files(spark: SparkSession, files: Sequence[BedFile]) -> Delivery:
+def read_bed_files(spark: SparkSession, files: Sequence[BedFile], header: bool = True) -> Delivery:
     """Read plain and gzipped BED files in one scan.
 
     Plain files are split between tasks, but a gzipped one cannot be. If one is large enough to
@@ -94,7 +99,7 @@ def read_bed_files(spark: SparkSession, files: Sequence[BedFile]) -> Delivery:
     lines = spark.read.text(readable_paths(spark, files))
     fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
     lopsided = any(f.gzipped and f.size > max(fair_share, LARGE_GZIP_BYTES) for f in files)
-    return parse_file_blocks(file_blocks(lines), deal_out=lopsided)
+    return parse_file_blocks(file_blocks(lines), header=header, deal_out=lopsided)
 
 
 def file_blocks(text: DataFrame) -> DataFrame:
@@ -106,7 +111,9 @@ def file_blocks(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_file_blocks(blocks: DataFrame, *, deal_out: bool = False) -> Delivery:
+def parse_file_blocks(
+    blocks: DataFrame, *, header: bool = True, deal_out: bool = False
+) -> Delivery:
     """Parse the output of ``file_blocks`` once, and number each file's lines without a sort.
 
     A task reads a split in order, so row ids count its lines, and the line counts of a file's
@@ -133,7 +140,8 @@ def parse_file_blocks(blocks: DataFrame, *, deal_out: bool = False) -> Delivery:
     return Delivery(
         parsed.join(broadcast_if_small(offsets), block)
         .withColumns({"line_no": line_no, "is_first": line_no == 1})
-        .drop(*block, "row_id", "offset")
+        .drop(*block, "row_id", "offset"),
+        header,
     )
 
 

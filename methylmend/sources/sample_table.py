@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from methylmend.columns import SAMPLE
 from methylmend.runtime.files import Folder, ScratchFolder, escape_pattern
-from methylmend.runtime.sizing import local_frame, spread
+from methylmend.runtime.sizing import evaluate, local_frame, spread
 
 MAX_LISTED_PARTITIONS = 10_000
+MAX_APPENDED_FILES = 500
 
 _SAVED, _APPLIED = "_SAVED", "_APPLIED"
 _STRIPE_BITS, _N_STRIPES = 20, 4
@@ -45,24 +47,15 @@ class SampleTable:
         """All rows, or only those of ``partitions``: rows with some of the partition columns."""
         if not self.exists():
             return local_frame(self.spark, [], self.schema)
-        columns = self.columns
-        rows = (
-            self._scan(self.path)
-            .dropna(how="all", subset=[name for name in columns if name not in self.partition_by])
-            # Spark reads the folder of an empty name as null.
-            .fillna({SAMPLE: ""})
-            .select(*columns)
-        )
+        # Spark reads the folder of an empty name as null.
+        rows = self._scan(self.path).fillna({SAMPLE: ""}).select(*self.columns)
         return rows if partitions is None else restrict_to(rows, partitions)
 
     def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
-        """Replace the partitions that occur in ``rows``, and clear those in ``emptied``.
-
-        Spark cannot overwrite a partition with nothing, so a cleared one gets a single row of
-        nulls, which ``read`` skips.
-        """
+        """Replace the partitions that occur in ``rows``, and clear those in ``emptied``."""
         self.recover()
-        self._write(self._with_placeholders(rows, emptied), "overwrite")
+        self._clear(emptied)
+        self._write(rows.select(*self.columns), "overwrite")
 
     def rewrite(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """``replace``, for rows that are derived from the ones they replace.
@@ -74,7 +67,9 @@ class SampleTable:
             self.replace(rows)
             return
         entry = ScratchFolder(self.spark, self._journal.location)
-        self._with_placeholders(rows, emptied).write.mode("append").parquet(entry.location)
+        rows.select(*self.columns).write.parquet(f"{entry.location}/rows")
+        if emptied is not None:
+            emptied.select(*self.partition_by).write.parquet(f"{entry.location}/emptied")
         entry.write_note(_SAVED, "")
         self._apply(entry)
         entry.discard()
@@ -90,6 +85,26 @@ class SampleTable:
         """Add rows. Unlike ``replace``, this leaves it to the caller not to add them twice."""
         self._write(rows.select(*self.columns), "append")
 
+    def overgrown(self, appended: Column) -> DataFrame:
+        """The samples whose ``appended`` rows are most of their rows, or fill too many files.
+
+        Compacting only these keeps all the rewriting in proportion to what has been appended.
+        """
+        n_appended = F.col("n_appended")
+        too_many = (2 * F.sum(n_appended) > F.sum("n_rows")) | (
+            F.count_if(n_appended > 0) > MAX_APPENDED_FILES
+        )
+        return evaluate(
+            self.read()
+            .select(SAMPLE, appended.alias("appended"), F.input_file_name().alias("file"))
+            .groupBy(SAMPLE, "file")
+            .agg(F.count("*").alias("n_rows"), F.count_if("appended").alias("n_appended"))
+            .groupBy(SAMPLE)
+            .agg(too_many.alias("due"))
+            .where("due")
+            .select(SAMPLE)
+        )
+
     @property
     def _journal(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_journal")
@@ -98,14 +113,21 @@ class SampleTable:
         return self.spark.read.schema(self.schema).parquet(escape_pattern(path))
 
     def _apply(self, entry: Folder) -> None:
-        self._write(self._scan(entry.location), "overwrite")
+        if Folder(self.spark, f"{entry.location}/emptied").exists():
+            self._clear(self._scan(f"{entry.location}/emptied"))
+        self._write(self._scan(f"{entry.location}/rows"), "overwrite")
         entry.write_note(_APPLIED, "")
 
-    def _with_placeholders(self, rows: DataFrame, emptied: DataFrame | None) -> DataFrame:
-        rows = rows.select(*self.columns)
-        if emptied is None or not self.exists():
-            return rows
-        return rows.unionByName(emptied.select(*self.partition_by), allowMissingColumns=True)
+    def _clear(self, partitions: DataFrame | None) -> None:
+        """Overwrite those of ``partitions`` that have rows with a file that has none."""
+        if partitions is None or not self.exists():
+            return
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder")
+        stored = self._scan(self.path).select(*self.partition_by, folder).fillna({SAMPLE: ""})
+        occupied = restrict_to(stored, partitions.select(*self.partition_by))
+        nothing = local_frame(self.spark, [], self.schema).drop(*self.partition_by)
+        for (location,) in evaluate(occupied.select("_folder").distinct()).toLocalIterator():
+            nothing.write.parquet(unquote(location), mode="overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (

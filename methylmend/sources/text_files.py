@@ -5,20 +5,15 @@ from __future__ import annotations
 import gzip
 import re
 import shutil
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import partial
-from typing import BinaryIO
-from urllib.parse import quote
-from uuid import uuid4
-
-from pyarrow import fs
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylmend.runtime.files import FileInfo, Folder, escape_pattern
 from methylmend.runtime.scratch import scratch_path, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
+from methylmend.runtime.task_files import open_location, whole_file
 
 _COPY_BUFFER_BYTES = 8 << 20
 
@@ -51,6 +46,8 @@ def write_text_files(
     """
     spark = rows.sparkSession
     target = Folder(spark, folder).create().location
+    for subfolder in {name.rpartition("/")[0] for name in names.values()} - {""}:
+        Folder(spark, f"{target}/{subfolder}").create()
     numbers = local_frame(spark, enumerate(names), f"file_no int, {key} string")
     head = b"" if header is None else f"{header}\n".encode()
     with scratch_scope():
@@ -63,8 +60,11 @@ def write_text_files(
             .write.partitionBy("file_no")
             .text(parts, compression="none")
         )
-        routes = [(f"{parts}/file_no={n}", f"{target}/{v}") for n, v in enumerate(names.values())]
-        _run_in_tasks(spark, partial(_join_parts, head=head), routes)
+        jobs = {
+            f"{target}/{name}": _parts_in_order(Folder(spark, f"{parts}/file_no={number}"))
+            for number, name in enumerate(names.values())
+        }
+        _join_in_tasks(spark, jobs, head=head, compress=True)
 
 
 def readable_name(name: str) -> str:
@@ -94,68 +94,45 @@ def readable_paths(
     """
     aliases = Folder(spark, alias_dir or scratch_path(spark, "aliases")).create()
     present = {file.name for file in aliases.files()}
-    paths, copies = [], []
+    paths, copies = [], {}
     for file in files:
         name = readable_name(file.name)
         location = file.location if name == file.name else f"{aliases.location}/{name}"
         if name != file.name and name not in present:
-            copies.append((file.location, location))
+            copies[location] = [file]
         paths.append(escape_pattern(location))
-    _run_in_tasks(spark, _copy, copies)
+    _join_in_tasks(spark, copies)
     return paths
 
 
-def _run_in_tasks(
-    spark: SparkSession, copy: Callable[[str, str], None], routes: list[tuple[str, str]]
-) -> None:
-    if routes:
-        local_frame(spark, routes, "source string, target string").foreach(lambda row: copy(*row))
-
-
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-
-
-@contextmanager
-def _whole_file(location: str) -> Iterator[BinaryIO]:
-    """Write to a hidden draft of this attempt, so that a lost or repeated task does no harm."""
-    file_system, path = _open(location)
-    parent = path.rpartition("/")[0]
-    draft = f"{parent}/.draft-{uuid4().hex}"
-    file_system.create_dir(parent)
-    with file_system.open_output_stream(draft, compression=None) as writer:
-        yield writer
-    file_system.move(draft, path)
+def _join_in_tasks(spark: SparkSession, jobs: Mapping[str, list[FileInfo]], **options) -> None:
+    """Make each target file from its pieces, in one task per target."""
+    if jobs:
+        listed = [(to, [(p.location, p.size) for p in pieces]) for to, pieces in jobs.items()]
+        schema = "target string, pieces array<struct<location: string, size: bigint>>"
+        local_frame(spark, listed, schema).foreach(lambda job: _join(*job, **options))
 
 
-def _append(file_system: fs.FileSystem, path: str, writer: BinaryIO) -> None:
-    with file_system.open_input_stream(path, compression=None) as reader:
-        shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
-
-
-def _copy(source: str, target: str) -> None:
-    with _whole_file(target) as writer:
-        _append(*_open(source), writer)
-
-
-def _join_parts(parts_folder: str, target: str, head: bytes) -> None:
-    file_system, path = _open(parts_folder)
-    listing = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    parts = sorted((part for part in listing if part.base_name.startswith("part-")), key=_rank)
+def _join(
+    target: str, pieces: Sequence[tuple[str, int]], head: bytes = b"", compress: bool = False
+) -> None:
+    """Fail, and leave no file, unless this task sees every piece as the job listed it."""
+    packed = compress and target.endswith(".gz")
     with (
-        _whole_file(target) as raw,
-        gzip.open(raw, "wb", compresslevel=1) if target.endswith(".gz") else raw as writer,
+        whole_file(target) as raw,
+        gzip.open(raw, "wb", compresslevel=1) if packed else raw as writer,
     ):
         writer.write(head)
-        for part in parts:
-            _append(file_system, part.path, writer)
+        for location, size in pieces:
+            file_system, path = open_location(location)
+            with file_system.open_input_file(path) as reader:
+                if reader.size() != size:
+                    raise OSError(f"{location} has {reader.size()} bytes instead of {size}")
+                shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
 
 
-def _rank(part: fs.FileInfo) -> tuple[int, int]:
+def _parts_in_order(folder: Folder) -> list[FileInfo]:
     """Spark names a part after the number of its task and its number within the task."""
-    task, piece = re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", part.base_name).groups()
-    return int(task), int(piece)
+    named = [(re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", f.name), f) for f in folder.files()]
+    ranked = {(int(match[1]), int(match[2])): file for match, file in named if match}
+    return [ranked[rank] for rank in sorted(ranked)]

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from methylmend.runtime.files import Folder, escape_pattern
 from methylmend.runtime.scratch import scratch_scope
-from methylmend.sources.bed import file_blocks, list_bed_files
+from methylmend.sources.bed import Delivery, file_blocks, list_bed_files, parse_file_blocks
 from methylmend.sources.text_files import readable_paths
 
+logger = logging.getLogger(__name__)
+
+POLL_SECONDS = 5.0
+BATCHES_PER_UPKEEP = 20
+
 # A file that is moved in keeps its old date, and by default Spark ignores it after a week.
 _ANY_AGE = "36500d"
 
@@ -25,16 +34,64 @@ def watch_parquet(
     return _reader(spark, max_files_per_batch).schema(schema).parquet(escape_pattern(folder))
 
 
-def watch_bed_files(
-    spark: SparkSession, folder: str, alias_dir: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of the BED files that appear, each whole, directly in a folder.
+@dataclass(frozen=True)
+class BedWatch:
+    """A stream of ``lines``, and the ``poll`` that brings oddly named files within its sight."""
+
+    lines: DataFrame
+    poll: Callable[[], object]
+    header: bool
+
+    def on_each_delivery(
+        self, checkpoint: str, action: Callable[[Delivery], None]
+    ) -> DataStreamWriter:
+        """Run ``action`` on the parsed files of every batch."""
+
+        def run(batch: DataFrame, _batch_id: int) -> None:
+            with scratch_scope():
+                action(parse_file_blocks(batch, header=self.header))
+
+        writer = _PollingWriter(self.lines, self.poll)
+        return writer.option("checkpointLocation", str(checkpoint)).foreachBatch(run)
 
-    Spark's file stream cannot read a name that begins with ``_`` or holds ``:``. Such files are
-    copied to ``alias_dir``, which is watched too and must last as long as the checkpoint. That
-    happens here, so one that arrives while the stream runs is read at its next start.
+
+class _PollingWriter(DataStreamWriter):
+    """Polls once before its query starts, and then for as long as the query runs."""
+
+    def __init__(self, stream: DataFrame, poll: Callable[[], object]) -> None:
+        super().__init__(stream)
+        self._poll = poll
+
+    def start(self, *arguments, **options) -> StreamingQuery:
+        self._poll()
+        query = super().start(*arguments, **options)
+        Thread(target=self._keep_polling, args=[query], daemon=True).start()
+        return query
+
+    def _keep_polling(self, query: StreamingQuery) -> None:
+        time.sleep(POLL_SECONDS)
+        while query.isActive:
+            try:
+                self._poll()
+            except Exception:
+                logger.exception("could not take in all new files; trying again")
+            time.sleep(POLL_SECONDS)
+
+
+def watch_bed_files(
+    spark: SparkSession,
+    folder: str,
+    alias_dir: str,
+    max_files_per_batch: int | None = None,
+    header: bool = True,
+) -> BedWatch:
+    """The BED files that appear, each whole, directly in a folder.
+
+    Spark's file stream cannot read a name that begins with ``_`` or holds ``:``. While the job
+    runs, such files are copied to ``alias_dir``, which is watched too and must last as long as
+    the checkpoint.
     """
-    readable_paths(spark, list_bed_files(spark, folder), alias_dir)
+    Folder(spark, alias_dir).create()
     aliased = _reader(spark, max_files_per_batch).text(escape_pattern(alias_dir))
 
     # A recursive listing keeps Spark from taking subfolders for partitions. They stay unread.
@@ -46,17 +103,26 @@ def watch_bed_files(
         (F.size(F.split("_metadata.file_path", "/+")) == depth + 1)
         & ~F.col("_metadata.file_name").contains(":")
     )
-    return file_blocks(direct).unionByName(file_blocks(aliased))
+    return BedWatch(
+        file_blocks(direct).unionByName(file_blocks(aliased)),
+        lambda: readable_paths(spark, list_bed_files(spark, folder), alias_dir),
+        header,
+    )
 
 
 def on_each_batch(
-    stream: DataFrame, checkpoint: str, action: Callable[[DataFrame], None]
+    stream: DataFrame,
+    checkpoint: str,
+    action: Callable[[DataFrame], None],
+    upkeep: Callable[[], None] | None = None,
 ) -> DataStreamWriter:
-    """Run ``action`` on every batch, and free its scratch space afterwards."""
+    """Run ``action`` on every batch, now and then ``upkeep`` too, and free the scratch space."""
 
-    def run(batch: DataFrame, _batch_id: int) -> None:
+    def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             action(batch)
+            if upkeep and (batch_id + 1) % BATCHES_PER_UPKEEP == 0:
+                upkeep()
 
     return stream.writeStream.option("checkpointLocation", str(checkpoint)).foreachBatch(run)
 

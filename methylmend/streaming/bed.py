@@ -14,9 +14,9 @@ from methylmend.plans.cohort import Cohort, measure
 from methylmend.plans.updates import store_interpolation
 from methylmend.runtime.sizing import evaluate
 from methylmend.sources import schemas
-from methylmend.sources.bed import Delivery, parse_file_blocks
+from methylmend.sources.bed import Delivery
 from methylmend.sources.sample_table import SampleTable
-from methylmend.streaming.arrivals import on_each_batch
+from methylmend.streaming.arrivals import BedWatch
 
 _BY_FILE = (SAMPLE, "file_path")
 
@@ -42,13 +42,13 @@ class IngestedFiles:
         self.quarantine.replace(delivery.rejected)
 
 
-def ingest_bed_files(lines: DataFrame, store: IngestedFiles, checkpoint: str) -> DataStreamWriter:
+def ingest_bed_files(files: BedWatch, store: IngestedFiles, checkpoint: str) -> DataStreamWriter:
     """Add each file from ``watch_bed_files`` to ``store``, exactly once."""
-    return on_each_batch(lines, checkpoint, lambda batch: store.add(parse_file_blocks(batch)))
+    return files.on_each_delivery(checkpoint, store.add)
 
 
 def impute_arrivals(
-    lines: DataFrame,
+    files: BedWatch,
     store: IngestedFiles,
     sites: DataFrame,
     results: SampleTable,
@@ -60,11 +60,10 @@ def impute_arrivals(
     Earlier files are not parsed again, and the other samples are neither read nor written.
     """
 
-    def impute(batch: DataFrame) -> None:
-        delivery = parse_file_blocks(batch)
+    def impute(delivery: Delivery) -> None:
         store.add(delivery)
         samples = evaluate(delivery.lines.select(SAMPLE).distinct())
         cohort = Cohort(measure(store.calls.read(samples), options), sites, samples, options)
         store_interpolation(cohort, results)
 
-    return on_each_batch(lines, checkpoint, impute)
+    return files.on_each_delivery(checkpoint, impute)

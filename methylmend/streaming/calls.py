@@ -18,11 +18,9 @@ HISTOGRAM_SCHEMA = "sample_name string, coverage bigint, n_calls bigint, share_a
 
 _READING = "struct<coverage: bigint, percent_methylated: double>"
 _PAIRS_SCHEMA = (
-    f"sample_name string, zone bigint, chr string, start_pos bigint, plus {_READING}, "
-    f"minus {_READING}"
+    f"sample_name string, chr string, start_pos bigint, plus {_READING}, minus {_READING}, "
+    "compacted boolean"
 )
-# A zone is a range of 2^26 positions, so that a few late calls do not rewrite a whole sample.
-_ZONE_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -31,6 +29,9 @@ class MergedSites:
 
     The table itself is the stream's state. No call is ever too late, so a state store would have
     to hold a second copy of every site for good.
+
+    Pairing gives the same result in any order and however often a call is seen. So a batch only
+    appends its own pairs, even if it is a repeat, and readers pair them with the rest.
     """
 
     spark: SparkSession
@@ -38,26 +39,29 @@ class MergedSites:
 
     @property
     def _pairs(self) -> SampleTable:
-        return SampleTable(self.spark, f"{self.path}/sites", _PAIRS_SCHEMA, (SAMPLE, "zone"))
+        return SampleTable(self.spark, f"{self.path}/sites", _PAIRS_SCHEMA)
 
     def read(self, keep_single_strand: bool = False) -> DataFrame:
         """The rows that ``merge_strands`` gives for all calls so far."""
-        return merge_pairs(self._pairs.read(), keep_single_strand)
+        return merge_pairs(pair_strands(self._pairs.read()), keep_single_strand)
 
     def absorb(self, calls: DataFrame) -> None:
-        """Merge calls into the zones that they touch. Doing so twice changes nothing."""
+        """Take in calls, without reading or rewriting anything that is stored."""
+        self._pairs.recover()
+        pairs = pair_strands(split_strands(valid_calls(calls)))
+        self._pairs.append(pairs.withColumn("compacted", F.lit(False)))
+
+    def compact(self) -> None:
+        """Rewrite, with one row per site, the samples to which much has been appended."""
         table = self._pairs
         table.recover()
-        zone = F.shiftright("start_pos", _ZONE_BITS).alias("zone")
-        arrived = split_strands(valid_calls(calls))
-        touched = arrived.select(SAMPLE, zone).distinct()
-        pairs = pair_strands(table.read(touched).drop("zone").unionByName(arrived))
-        table.rewrite(pairs.select("*", zone))
+        due = table.overgrown(appended=~F.col("compacted"))
+        table.rewrite(pair_strands(table.read(due)).withColumn("compacted", F.lit(True)))
 
 
 def merge_arriving_calls(calls: DataFrame, sites: MergedSites, checkpoint: str) -> DataStreamWriter:
     """Keep ``sites`` current, however far apart a site's strands or its rival calls arrive."""
-    return on_each_batch(calls, checkpoint, sites.absorb)
+    return on_each_batch(calls, checkpoint, sites.absorb, upkeep=sites.compact)
 
 
 def track_coverage(calls: DataFrame, histograms: SampleTable, checkpoint: str) -> DataStreamWriter:

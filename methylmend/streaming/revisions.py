@@ -5,32 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from methylmend.columns import SAMPLE
-from methylmend.operators.calls import valid_calls
-from methylmend.options import ImputeOptions
-from methylmend.plans.updates import CallStore, store_interpolation
-from methylmend.runtime.sizing import evaluate
-from methylmend.sources.sample_table import SampleTable
+from methylmend.plans.revised import RevisedImputation
 from methylmend.streaming.arrivals import on_each_batch
 
 
 def impute_revisions(
-    revisions: DataFrame,
-    store: CallStore,
-    sites: DataFrame,
-    results: SampleTable,
-    checkpoint: str,
-    options: ImputeOptions = ImputeOptions(),
+    revisions: DataFrame, results: RevisedImputation, checkpoint: str
 ) -> DataStreamWriter:
-    """Merge each batch into ``store``, then replace the results of the samples that it names.
+    """Merge each batch into the calls behind ``results``, and patch the rows that change.
 
-    Revisions may be late, repeated or out of order. Whole samples are imputed again because a
-    revision can move a sample's ceiling; samples without a revision are not read.
+    Revisions may be late, repeated or out of order. One that decides nothing writes nothing.
     """
 
     def refresh(batch: DataFrame) -> None:
-        store.merge(batch)
-        samples = evaluate(valid_calls(batch).select(SAMPLE).distinct())
-        store_interpolation(store.cohort(sites, options, samples), results)
+        results.store.merge(batch)
+        results.refresh()
 
-    return on_each_batch(revisions, checkpoint, refresh)
+    return on_each_batch(revisions, checkpoint, refresh, upkeep=results.compact)

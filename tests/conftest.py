@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from methylmend.runtime.sizing import local_frame
 from tests.odd_study import write_odd_study
@@ -46,6 +47,7 @@ def started(request, spark, data_dir):
 
     On tiny tables a job spends most of its time in planning, which uses a single core. A test
     names its job in the parameter ``job``, and the module says where it runs in ``data_dir``.
+    The plan of each result is checked, and so is that of every table written on the way.
     """
     selected = [item for item in request.session.items if item.module is request.module]
     jobs = [item.callspec.params["job"] for item in selected if "job" in item.fixturenames]
@@ -55,7 +57,16 @@ def started(request, spark, data_dir):
         assert_scalable_plan(result)
         return result.toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_scalable_plan(writer._df)
+            write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        for name in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
         yield {job: pool.submit(run, job) for job in dict.fromkeys(jobs)}
         pool.shutdown(cancel_futures=True)
 

@@ -80,6 +80,11 @@ def _odd_rows() -> dict[str, list[tuple]]:
             (sample, "", "", ["case", "control"][number % 2], None)
             for number, sample in enumerate(ODD_SAMPLES)
         ],
+        "capture_sites": [("chr7", start, start + 2) for start in _STARTS],
+        "prepared_samples": [
+            ("odd", "chr7", start, "+/-", value, 8, -1)
+            for start, value in zip(_STARTS[28:], [0.0, float("nan"), -1.0, 100.5, None, 100.0])
+        ],
         "events": [
             (-1, datetime(1969, 12, 31, 20, 59), -1, None, 1.0, None),
             (-2, datetime(1970, 1, 1, 3), -1, None, 8.0, None),

@@ -36,6 +36,8 @@ def start_session(checkpoint_dir: Path) -> SparkSession:
 
 
 def study_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from methylmend.columns import RESULT_COLUMNS
-from methylmend.sources import bed, schemas
+from methylmend.sources import bed, schemas, text_files
 from methylmend.sources.bed import find_bed_files, read_bed_files
 from methylmend.sources.bed_export import read_exports, summarise_exports, write_bed_files
 from methylmend.sources.parquet import read_catalogue
@@ -144,3 +147,15 @@ def test_a_catalogue_is_read_by_column_name(spark, frame, tmp_path):
     frame([("1", 10)], "chr string, start int").write.parquet(path + "_short")
     with pytest.raises(AnalysisException, match="end_pos"):
         read_catalogue(spark, path + "_short")
+
+
+@pytest.mark.parametrize("fault", [{"location": "file:/not/shared"}, {"size": 1}])
+def test_an_export_fails_if_its_task_misses_a_part(frame, tmp_path, monkeypatch, fault):
+    listed = text_files._parts_in_order
+    monkeypatch.setattr(
+        text_files, "_parts_in_order", lambda folder: [replace(p, **fault) for p in listed(folder)]
+    )
+    result = frame([("s", "1", 0, 2, "+/-", "s", 1.0, 10, False)], schemas.RESULT)
+    with pytest.raises(Py4JJavaError, match="/not/shared|instead of 1"):
+        write_bed_files(result, ["s"], str(tmp_path))
+    assert not list(tmp_path.iterdir())

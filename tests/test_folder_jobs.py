@@ -19,7 +19,7 @@ from methylmend import (
 )
 from methylmend.columns import RESULT_COLUMNS
 from methylmend.plans import folder
-from tests.support import assert_same_rows, rows, site_calls, write_bed
+from tests.support import assert_same_rows, bed_line, rows, site_calls, write_bed
 
 
 def two_trusted_sites(low: float) -> list[tuple]:
@@ -71,10 +71,12 @@ def test_the_command_line_writes_one_file_per_sample(spark, job):
 def test_every_option_is_on_the_command_line():
     arguments = (
         "in sites out --names a,b --blacklist bad --method model --resume --min-cov 5 "
-        "--max-distance 0 --no-collapse --keep-single-strand --max-runtime-secs 9 --max-models 2"
+        "--max-distance 0 --no-collapse --keep-single-strand --max-runtime-secs 9 --max-models 2 "
+        "--no-header --exclude-chromosomes Y,MT"
     )
     options, search = ImputeOptions(5, 0, False, True), SearchOptions(9, 2)
     expected = FolderJob("in", "sites", "out", "a,b", "bad", "model", options, search)
+    expected = replace(expected, header=False, excluded_chromosomes=("Y", "MT"))
     assert cli.parse_job(arguments.split()) == (expected, True)
 
 
@@ -84,6 +86,18 @@ def test_a_job_needs_its_paths_and_a_known_method(job, missing):
         replace(job, **{missing: None})
 
 
+def test_a_headerless_file_keeps_its_first_call_and_x_can_be_imputed(spark, job):
+    catalogue = {"chr": ["X"] * 3, "start": [0, 10, 40], "end": [2, 12, 42]}
+    pq.write_table(pa.table(catalogue), job.sites)
+    first, *others = [("", "chrX", *call[2:]) for call in two_trusted_sites(0.0)]
+    write_bed(Path(job.input_dir, "x.bed"), others, header=bed_line(*first[1:]))
+    job = replace(job, names="^x", header=False, excluded_chromosomes=())
+    output = impute_folder(spark, job)
+    assert rows(output.read(), "start_pos", "methylation") == [(0, 0), (10, 10), (40, 40)]
+    assert output.quarantine.read().isEmpty()
+    assert folder.FolderRun(spark, replace(job, header=True)).unfinished() == ["x"]
+
+
 def test_unselected_files_are_not_read(spark, job):
     # Not gzip at all, made up for this test: reading it would fail the job.
     Path(job.input_dir, "broken.bed.gz").write_text("not compressed")

@@ -12,10 +12,11 @@ from methylmend import ModelFolder, SearchOptions
 from methylmend.columns import FEATURES, SAMPLE_SITE
 from methylmend.models.least_absolute import minimise_absolute_error
 from methylmend.models.linear import WEIGHT_NAMES
+from methylmend.models.scoring import predict
 from methylmend.queries import modelling, stages
 from methylmend.queries.study import Study
 from tests.model_rules import assert_model_result, interpolation, stage, with_model
-from tests.support import study_dir
+from tests.support import assert_same_rows, study_dir
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +138,27 @@ def test_predict_missing(result, scoring):
     assert (found.prediction - interpolation(found)).abs().mean() < 15
 
 
+@on(stages.model_search)
+def test_the_returned_models_predict_like_the_stored_ones(spark, result, started, data_dir):
+    running = started.get(modelling.predict_missing)
+    stored = running.result() if running else modelling.predict_missing(spark, data_dir).toArrow()
+    gaps = spark.createDataFrame(stored).drop("model_id", "prediction")
+    assert_same_rows(predict(gaps, spark.createDataFrame(result)), stored)
+
+
+@on(modelling.extend_model_search)
+def test_extend_model_search(result, least_squares):
+    trials = result.to_pandas().sort_values("model_no").groupby("sample_name")
+    assert list(trials.groups) == list(least_squares.index)
+    for name, models in trials:
+        assert models.model_no.tolist() == list(range(1, 41))
+        assert models.run_no.tolist() == [1] * 20 + [2] * 20
+        assert models.best_mae.tolist() == models.mae.cummin().tolist()
+        if least_squares.n_train[name] >= 2000:
+            assert models.mae.nunique() == 40
+            assert 0.7 <= models.mae.min() / least_squares.mae[name] <= 1.05
+
+
 def test_stored_models_are_not_trained_again(spark, tmp_path):
     cohort = Study(spark, study_dir("sf0.001")).cohort()
     first = cohort.training_rows.groupBy("sample_name").count().orderBy("count").tail(1)[0][0]
@@ -145,7 +167,7 @@ def test_stored_models_are_not_trained_again(spark, tmp_path):
     folder.train_missing(one, SearchOptions(max_models=1))
     (stored,) = folder.leaders.read().inputFiles()
 
-    folder.train_missing(cohort, SearchOptions(max_models=2))
+    folder.train_missing(cohort, SearchOptions(max_models=2), samples_per_batch=8)
     assert stored in folder.leaders.read().inputFiles()
     tried = dict(folder.leaderboard.read().groupBy("sample_name").count().collect())
     assert tried.pop(first) == 1

@@ -9,17 +9,18 @@ import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from methylmend import SearchOptions
 from methylmend.columns import FEATURES
-from methylmend.models.cells import GRID_SHAPE
+from methylmend.models import scoring
 from methylmend.models.explain import permutation_importance
 from methylmend.models.least_absolute import fit_least_absolute, minimise_absolute_error
-from methylmend.models.linear import WEIGHT_NAMES, describe_linear_fits, fit_without_each_fold
+from methylmend.models.linear import WEIGHT_NAMES, describe_linear_fits, moments_of, solve_moments
 from methylmend.models.low_rank import complete_matrix
 from methylmend.models.scoring import predict
 from methylmend.models.search import ModelSearch
-from methylmend.models.trees import Recipe, grow
+from methylmend.models.trees import Recipe, grow, sum_of_leaves
 
 SCHEMA = (
     "sample_name string, chr string, start_pos bigint, methylation double, "
@@ -99,17 +100,14 @@ def test_least_squares_equals_a_direct_solution(awkward):
 
 def test_non_negative_weights_drop_a_harmful_feature(frame):
     table = pd.DataFrame(np.random.default_rng(0).normal(size=(500, 2)), columns=["a", "b"])
-    table = table.assign(methylation=3 + 2 * table.a - table.b, fold=table.index % 2, key="k")
-    schema = "a double, b double, methylation double, fold int, key string"
-    rows = frame(table.itertuples(index=False), schema)
-    for fit in fit_without_each_fold(rows, "key", ["a", "b"], 2).collect():
-        assert fit.weights == pytest.approx([3, 2, -1])
-
-    fits = fit_without_each_fold(rows, "key", ["a", "b"], 2, non_negative=True).collect()
-    assert len(fits) == 3
-    for fit in fits:
-        others = table[table.fold != fit.fold]
-        assert fit.weights == pytest.approx([*np.polyfit(others.a, others.methylation, 1)[::-1], 0])
+    table = table.assign(methylation=3 + 2 * table.a - table.b, fold=table.index % 2)
+    rows = frame(table.itertuples(index=False), "a double, b double, methylation double, fold int")
+    moments = dict(rows.groupBy("fold").agg(moments_of(["a", "b"])).collect())
+    for folds in ([0], [1], [0, 1]):
+        pooled, used = np.sum([moments[n] for n in folds], axis=0), table[table.fold.isin(folds)]
+        assert solve_moments(pooled) == pytest.approx([3, 2, -1])
+        without_b = [*np.polyfit(used.a, used.methylation, 1)[::-1], 0]
+        assert solve_moments(pooled, non_negative=True) == pytest.approx(without_b)
 
 
 def test_the_absolute_error_solver_finds_the_best_plane_through_five_rows():
@@ -136,10 +134,9 @@ def test_a_tree_on_cell_summaries_equals_an_mllib_tree_on_the_rows(frame):
     random = np.random.default_rng(5)
     bins = random.integers(0, (3, 3, 12, 12), (4000, 4))
     label = np.sin(bins[:, 2]) * 20 + bins[:, 0] * bins[:, 3] + random.normal(size=4000)
-    cells, index = np.unique(np.ravel_multi_index(bins.T, GRID_SHAPE), return_inverse=True)
-    count = np.bincount(index)
-    one_tree = Recipe("boosted", depth=4, min_leaf_rows=30, sizes=(1,))
-    (ours,) = grow(one_tree, cells, count, np.bincount(index, label) / count, seed=0)
+    cells, index, count = np.unique(bins, axis=0, return_inverse=True, return_counts=True)
+    one_tree = Recipe("boosted", depth=4, min_leaf_rows=30, n_trees=1)
+    ours = sum_of_leaves(grow(one_tree, cells.T, count, np.bincount(index, label) / count), cells.T)
 
     table = frame(
         [(n, *row, y) for n, (row, y) in enumerate(zip(bins.tolist(), label))],
@@ -188,12 +185,12 @@ def test_rows_without_neighbours_get_a_prediction(search, frame):
 
 
 def test_a_fold_is_predicted_without_its_own_labels(training):
-    options, table = SearchOptions(max_models=3), sample("s", 600, stepped)
+    options, table = SearchOptions(max_models=7), sample("s", 600, stepped)
     before = ModelSearch(training(table), options).out_of_fold.orderBy("start_pos").toPandas()
     own = (before.fold == 0).to_numpy()
     table.loc[own, "methylation"] = 0.0
     after = ModelSearch(training(table), options).out_of_fold.orderBy("start_pos").toPandas()
-    base = ["linear_pred", "forest_pred", "boosted_pred"]
+    base = ["linear_pred", "forest_pred", "boosted_pred", "ensemble_pred"]
     assert after[base][own].to_numpy() == pytest.approx(before[base][own].to_numpy())
     assert (after[base][~own].mean() < before[base][~own].mean() - 5).all()
 
@@ -219,6 +216,47 @@ def test_a_search_stops_when_a_budget_is_spent(training, options, families):
     assert predict(table, search.leaders).dropna().count() == 300
 
 
+def test_a_search_is_continued_to_forty_different_models_without_refitting(search):
+    options, rows = SearchOptions(max_models=40), search.stored_training
+    changed = rows.where("sample_name = 'stepped' OR (sample_name = 'straight' AND start_pos > 0)")
+    longer = ModelSearch(changed, options, earlier=search.new_fits)
+    before, after = (
+        found.trials.where("sample_name = 'stepped' AND model_no > 0").sort("model_no").toPandas()
+        for found in (search, longer)
+    )
+    assert after.run_no.tolist() == [1] * 20 + [2] * 20
+    assert after.mae.nunique() == after.settings.nunique() == 40
+    kept = ["mae", "fit_seconds"]
+    pd.testing.assert_frame_equal(after[kept][:20], before[kept])
+    n_fitted = dict(longer.new_fits.groupBy("sample_name").count().collect())
+    assert n_fitted == {"stepped": 3 * 20, "straight": 3 * 40}
+
+
+def test_a_step_at_a_rare_long_distance_is_learned(training):
+    table = sample("s", 6000, lambda table: 80.0)
+    table.loc[:399, "f_dist"] = np.geomspace(1000, 30_000, 400).astype(int)
+    table.loc[table.f_dist >= 5000, "methylation"] -= 60
+    leaders = ModelSearch(training(table), SearchOptions(max_models=3)).leaders
+    probes = training(sample("s", 3, straight).assign(f_dist=[2000, 3000, 15_000]))
+    found = predict(probes, leaders).orderBy("f_dist").toPandas()
+    assert found.prediction.to_numpy() == pytest.approx([80, 80, 20], abs=6)
+
+
+def test_a_common_cell_or_a_large_sample_makes_no_large_task(spark, search, conf, monkeypatch):
+    conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(scoring, "ROWS_PER_SLICE", 200)
+    rows = spark.range(45_000).selectExpr(
+        "string(if(id % 3 = 0, 0, id div 6 % 50)) AS sample_name",
+        "'1' AS chr",
+        "id AS start_pos",
+        *[f"id % 2 * (id % {97 - 7 * i}) AS {name}" for i, name in enumerate(FEATURES)],
+    )
+    names = F.explode(F.sequence(F.lit(0), F.lit(49)).cast("array<string>"))
+    models = search.leaders.where("sample_name = 'stepped'").withColumn("sample_name", names)
+    sizes = predict(rows, models).select(F.spark_partition_id()).toPandas().value_counts()
+    assert sizes.sum() == 45_000 and sizes.max() < 2 * sizes.median()
+
+
 def test_importance_finds_the_features_that_matter(search):
     found = permutation_importance(search.stored_training, search.leaders).toPandas()
     share = found.set_index(["sample_name", "feature"]).importance

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from methylmend.queries import comparison, comparison_sql, interpolation, interpolation_sql
+from methylmend.operators.regions import nearby_samples
+from methylmend.queries import comparison, comparison_sql, interpolation, interpolation_sql, stages
 from methylmend.queries.study import Study
 from methylmend.runtime import sizing
 from tests.support import assert_same_rows, plan_of, run_sql
@@ -28,6 +29,20 @@ def test_calls_are_filtered_at_the_scan_and_combined_before_their_only_shuffle(s
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(start_pos,0\)", plan)
 
 
+def test_the_distance_gate_builds_no_grid_of_samples_and_sites(spark, odd_study):
+    assert "_slot" not in plan_of(stages.distance_gate(spark, odd_study))
+
+
+def test_a_sparse_sample_meets_only_the_regions_near_it(spark):
+    regions = spark.range(20_000).selectExpr(
+        "id AS region_id", "'1' AS chr", "id * 5000 AS start_pos", "id * 5000 + 900 AS end_pos"
+    )
+    one_site_each = spark.range(50).selectExpr(
+        "string(id) AS sample_name", "'1' AS chr", "id * 1000000 + 7 AS start_pos"
+    )
+    assert 50 <= nearby_samples(regions, one_site_each).count() <= 100
+
+
 def test_unused_columns_are_not_read(spark, odd_study):
     study = Study(spark, odd_study)
     assert "reason" not in plan_of(study.blacklist())

@@ -14,7 +14,9 @@ from methylmend.functions.time import hour_number
 from methylmend.operators.filling import fill_regular_grid
 from methylmend.operators.numbering import number_rows
 from methylmend.operators.series import (
+    TILE,
     Series,
+    anchors_on_grid,
     bridges,
     grid_points_on,
     nearest_anchors,
@@ -62,6 +64,20 @@ def test_nearest_anchors(frame, reach, include_self):
     )
 
 
+def test_every_grid_point_gets_its_anchors_from_the_rows_alone(frame):
+    points, grid = random_series(seed=2), range(-200, 200)
+    tiles = frame([(key, at) for key in range(6) for at in range(-13, 13)], f"key int, {TILE} long")
+    found = anchors_on_grid(
+        frame(points, SCHEMA), tiles, frame(zip(grid), "at bigint"), SERIES, F.col("value")
+    )
+    own = {(key, at): value for key, at, value in points}
+    assert rows(found) == [
+        (key, at, own.get((key, at)), *neighbours_by_brute_force(points, key, at, None, True))
+        for key in range(6)
+        for at in grid
+    ]
+
+
 @pytest.mark.parametrize("reach", [1, 3, 8, 50])
 def test_bridges_reach_exactly_the_grid_points_near_both_anchors(frame, reach):
     points, grid = random_series(seed=2), range(-210, 210, 3)

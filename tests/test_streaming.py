@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from methylmend.plans.revised import RevisedImputation
 from methylmend.plans.updates import CallStore
 from methylmend.sources import schemas
 from methylmend.sources.sample_table import SampleTable
+from methylmend.streaming import arrivals
 from methylmend.streaming.arrivals import catch_up, watch_bed_files, watch_parquet
 from methylmend.streaming.bed import IngestedFiles, impute_arrivals, ingest_bed_files
 from methylmend.streaming.calls import (
@@ -88,6 +91,27 @@ def test_each_file_is_ingested_exactly_once(spark, tmp_path, inbox, checkpoint,
     assert rows(store.quarantine.read(), "line_no", "reason") == [(4, "invalid_call")]
 
 
+def test_oddly_named_files_reach_a_stream_that_is_never_restarted(
+    spark, tmp_path, inbox, checkpoint, monkeypatch
+):
+    monkeypatch.setattr(arrivals, "POLL_SECONDS", 0.1)
+    store, aliases = IngestedFiles(spark, str(tmp_path / "store")), tmp_path / "aliases"
+    files = watch_bed_files(spark, str(inbox), str(aliases))
+    query = ingest_bed_files(files, store, checkpoint).start()
+    try:
+        for name in ("_b.bed", "c:d.bed"):
+            write_bed(tmp_path / name, [("", "1", 0, 1, "+", 5, 1.0)])
+            (tmp_path / name).rename(inbox / name)
+        deadline = time.monotonic() + 60
+        while len(list(aliases.glob("*.alias"))) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(store.calls.read(), "sample_name") == [("_b",), ("c:d",)]
+
+
 def test_a_further_file_redoes_its_sample_alone(
     spark, tmp_path, inbox, checkpoint, sites, results, fail_then_resume
 ):
@@ -139,6 +163,26 @@ def test_strands_are_paired_across_batches(
     ]
 
 
+def test_a_late_call_writes_one_row_and_compaction_changes_no_result(spark, frame, tmp_path):
+    merged = MergedSites(spark, str(tmp_path))
+    early = [(s, "1", at, at + 1, "+", 5, 10.0) for s in "st" for at in range(0, 10_000, 2)]
+
+    def n_stored() -> int:
+        return spark.read.parquet(f"{tmp_path}/sites").count()
+
+    for _ in range(2):
+        merged.absorb(frame(early, schemas.CALLS))
+    merged.compact()
+    files = set(tmp_path.rglob("*.parquet"))
+    assert n_stored() == 10_000
+
+    merged.absorb(frame([("s", "1", 1, 2, "-", 5, 30.0)], schemas.CALLS))
+    merged.compact()
+    assert n_stored() == 10_001 and files < set(tmp_path.rglob("*.parquet"))
+    assert merged.read().count() == 10_000
+    assert rows(merged.read().dropna()) == [("s", "1", 0, "+/-", 20, 10)]
+
+
 def test_coverage_counts_add_up_across_restarts(
     spark, frame, tmp_path, inbox, checkpoint, fail_then_resume
 ):
@@ -159,15 +203,16 @@ def test_coverage_counts_add_up_across_restarts(
 
 
 def test_results_follow_late_and_repeated_revisions(
-    spark, frame, tmp_path, inbox, checkpoint, sites, results, fail_then_resume
+    spark, frame, tmp_path, inbox, checkpoint, sites, fail_then_resume
 ):
     store = CallStore(spark, str(tmp_path / "calls"))
     store.load(frame(sample_calls("s"), schemas.CALLS))
-    results.replace(store.cohort(sites).interpolated)
+    results = RevisedImputation(store, sites, str(tmp_path / "results"))
+    results.rebuild()
 
     def job():
         revisions = watch_parquet(spark, str(inbox), schemas.REVISIONS)
-        return impute_revisions(revisions, store, sites, results, checkpoint)
+        return impute_revisions(revisions, results, checkpoint)
 
     def deliver(*revisions) -> None:
         frame(revisions, schemas.REVISIONS).write.mode("append").parquet(str(inbox))

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from methylmend import Cohort, ImputeOptions
+from methylmend.plans.revised import RevisedImputation
 from methylmend.plans.updates import CallStore, apply_blacklist, reimpute_samples
 from methylmend.queries.study import Study
-from methylmend.sources import schemas
+from methylmend.sources import sample_table, schemas
 from methylmend.sources.sample_table import SampleTable
 from tests.support import assert_same_rows, revision, rows, site_calls, study_dir
 
@@ -68,3 +71,67 @@ def test_a_blacklist_applied_later_equals_one_applied_at_once(spark, tmp_path, m
     at_once = Cohort.from_calls(study.calls(), sites.subtract(blacklist), options)
     assert_same_rows(results.read(), at_once.interpolated)
     assert apply_blacklist(results, blacklist, max_distance).isEmpty()
+
+
+def test_reloading_replaces_even_with_nothing_and_quarantines_rows_of_nulls(spark, frame, tmp_path):
+    store = CallStore(spark, str(tmp_path))
+    store.load(frame(site_calls("s %", "1", 0, 5, 1.0), schemas.CALLS))
+    invalid = [("s %", *[None] * 6), ("s %", "1", 0, 9, "+", 5, 1.0)]
+    store.load(frame(invalid, schemas.CALLS))
+    assert rows(store.rejected_calls.read()) == invalid
+    assert rows(store.read()) == rows(spark.read.parquet(store.loaded.path)) == []
+
+
+@pytest.fixture
+def revised(spark, frame, tmp_path):
+    """Builds the imputation of a sample with 500 measured sites, 20 bases apart."""
+
+    def build(options: ImputeOptions) -> RevisedImputation:
+        draw, store = random.Random(0), CallStore(spark, str(tmp_path / "calls"))
+        levels = [(at, draw.randint(4, 40), draw.random()) for at in range(0, 10_000, 20)]
+        calls = [call for level in levels for call in site_calls("s", "1", *level)]
+        store.load(frame(calls, schemas.CALLS))
+        sites = frame([("1", at, at + 2) for at in range(0, 10_000, 10)], schemas.CATALOGUE)
+        results = RevisedImputation(store, sites, str(tmp_path / "results"), options)
+        results.rebuild()
+        return results
+
+    return build
+
+
+def take_in(results: RevisedImputation, revisions) -> None:
+    results.store.merge(revisions)
+    results.refresh()
+    anew = results.store.cohort(results.sites, results.options)
+    assert_same_rows(results.read(), anew.interpolated)
+
+
+def test_a_revision_writes_its_surroundings_and_an_old_one_nothing(
+    spark, frame, tmp_path, revised, monkeypatch
+):
+    results, news = revised(ImputeOptions()), revision(2, "s", 5000, day=5, coverage=6)
+    take_in(results, frame([news], schemas.REVISIONS))
+    patched = rows(spark.read.parquet(f"{results.path}/rows").where("version > 0"), "start_pos")
+    assert (5000,) in patched and len(patched) < 10
+
+    files = set(tmp_path.rglob("*.parquet"))
+    results.store.merge(frame([news, revision(1, "s", 5000, day=4, coverage=9)], schemas.REVISIONS))
+    results.refresh()
+    results.compact()
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+    before = results.read().toArrow()
+    monkeypatch.setattr(sample_table, "MAX_APPENDED_FILES", 0)
+    results.compact()
+    assert_same_rows(spark.read.parquet(f"{results.path}/rows").select(before.column_names), before)
+
+
+@pytest.mark.parametrize(("max_distance", "collapse"), [(30, True), (0, False)])
+def test_patches_follow_a_moving_ceiling(frame, revised, max_distance, collapse):
+    results = revised(ImputeOptions(10, max_distance, collapse, ceiling_quantile=0.8))
+    draw = random.Random(1)
+    revisions = [
+        revision(n, "s", draw.randrange(0, 3000, 10) + n % 2, 1, [None, 90, 90][n % 3], "+-"[n % 2])
+        for n in range(90)
+    ]
+    take_in(results, frame([*revisions, revision(99, "new", 0, 1, 12)], schemas.REVISIONS))
