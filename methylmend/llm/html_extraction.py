@@ -82,7 +82,8 @@ def extract_main_text(
     )
     # Every page has the path of its body, so that path's count is the size of the host.
     sizes = votes.groupBy(F.col("host").alias("key")).agg(F.max("n_pages").alias("n_rows"))
-    guided = look_up(pages, url_host(F.col("url")), sizes.join(winners, "key", "left"), "winners")
+    hosts = sizes.join(winners, "key", "left")
+    guided = look_up(pages, url_host(F.col("url")), hosts, "winners", wide=True)
     extract = map_texts(F.col("html"), lambda: _extract, _EXTRACT, F.col("winners"))
     return guided.select("id", "url", extract.alias("extract")).select(
         F.col("id").alias(id_column), F.col("url").alias(url_column), "extract.*"

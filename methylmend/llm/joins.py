@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.runtime.scratch import materialise
+from methylmend.runtime.sizing import MAX_BROADCAST_BYTES
 
 MIN_ROWS_PER_SLICE = 100
 
+_ENTRY_OVERHEAD_BYTES = 128
+
 
 def fresh_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -21,18 +24,24 @@ def fresh_name(frame: DataFrame, stem: str) -> str:
     return name
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, key: Column, table: DataFrame, name: str, *, wide: bool = False
+) -> DataFrame:
     """Give each row the column ``name``: the ``value`` that ``table`` has for its key, or null.
 
     ``table`` has one row per ``key``, of which null is one, and says in ``n_rows`` how many of
     ``rows`` have that key. A key with more than one shuffle partition's share of them is salted
     into slices of that size. There are fewer such keys than partitions, so their list is
     broadcast. The table itself is stored first, which lets Spark pick the join by its true size.
+
+    For ``wide`` rows such as whole texts, whose shuffle costs far more than the table's, the table
+    is broadcast up to a measured size of ``MAX_BROADCAST_BYTES``.
     """
     table = materialise(table.select("key", "n_rows", "value"))
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = table.agg(F.sum("n_rows")).first()[0] or 0
-    per_slice = max(MIN_ROWS_PER_SLICE, math.ceil(total / n_partitions))
+    entry_bytes = F.octet_length(F.struct("key", "value").cast("string")) + _ENTRY_OVERHEAD_BYTES
+    total, n_bytes = table.agg(F.sum("n_rows"), F.sum(entry_bytes if wide else F.lit(0))).first()
+    per_slice = max(MIN_ROWS_PER_SLICE, math.ceil((total or 0) / n_partitions))
     n_slices = F.greatest(F.ceil(F.col("n_rows") / per_slice), F.lit(1))
 
     own, hot, found = (fresh_name(rows, stem) for stem in ("key", "hot", "found"))
@@ -41,6 +50,8 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
     slices = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_slices - 1))).select(
         F.struct("key", "salt", "value").alias(found)
     )
+    if wide and (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        slices = F.broadcast(slices)
     # The salt comes from the row's content, so a repeated task sends each row where it went before.
     hashable = [rows[i] for i, (_, kind) in enumerate(rows.dtypes) if _is_hashable(kind)]
     slice_no = F.pmod(F.xxhash64(own, *hashable), F.col(hot)["n"])

@@ -115,7 +115,7 @@ def drop_near_duplicates(
         .where(~F.col("value") | (F.col("n_rows") > 1))
     )
     stays = fresh_name(documents, "stays")
-    judged = look_up(documents, identity, exceptions, stays)
+    judged = look_up(documents, identity, exceptions, stays, wide=True)
     kept = judged.where(F.col(stays).isNull()).drop(stays)
     if not exceptions.where("value").count():
         return kept

@@ -55,7 +55,7 @@ def write_archives(
     )
     revisits = (F.octet_length("payload") >= min_revisit_bytes) & (page_id != F.col("original"))
     (
-        look_up(payloads, F.col("digest"), copied, "original")
+        look_up(payloads, F.col("digest"), copied, "original", wide=True)
         .withColumn("original", F.when(revisits, F.col("original")))
         .select(_record(crawled_at))
         .write.option("zlib.compress.level", "BEST_SPEED")
