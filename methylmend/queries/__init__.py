@@ -1,8 +1,8 @@
 """Ready-made jobs on a study folder (see ``study``), each a function of ``(spark, data_dir)``.
 
 A job that stores tables takes an ``output_dir`` for them. Without one they go to scratch space,
-and last only as long as the application. To choose thresholds, call the function
-that the job is made from.
+and last only as long as the application. To choose thresholds, call the function that the job is
+made from.
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL. The tests
 compare the two.
