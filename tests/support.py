@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import gzip
-import io
 import os
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -108,9 +106,9 @@ def write_bed(path: Path, calls: list[tuple], header: str = "track name=test") -
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` prints, without going through the output that all threads share."""
+    utilities = frame.sparkSession.sparkContext._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable_plan(frame: DataFrame) -> None:
