@@ -32,6 +32,12 @@ def version_of(spark: SparkSession, path: str) -> list[tuple[int, int]]:
     ]
 
 
+def remove_own_file(spark: SparkSession, location: str) -> None:
+    """Remove one file that the caller has just written. A folder with content is never removed."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, False)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the path in full."""
     context = spark.sparkContext

@@ -5,19 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from methylmend.columns import SAMPLE
-from methylmend.runtime.files import Folder, ScratchFolder, escape_pattern
+from methylmend.runtime.files import Folder, ScratchFolder, escape_pattern, remove_own_file
 from methylmend.runtime.sizing import evaluate, local_frame, spread
 
 MAX_LISTED_PARTITIONS = 10_000
 MAX_APPENDED_FILES = 500
 
 _SAVED, _APPLIED = "_SAVED", "_APPLIED"
+_MARK = "_cleared_by"
 _STRIPE_BITS, _N_STRIPES = 20, 4
 
 
@@ -48,7 +50,8 @@ class SampleTable:
         if not self.exists():
             return local_frame(self.spark, [], self.schema)
         # Spark reads the folder of an empty name as null.
-        rows = self._scan(self.path).fillna({SAMPLE: ""}).select(*self.columns)
+        stored = self._scan(self.path).fillna({SAMPLE: ""})
+        rows = stored.where(F.col(_MARK).isNull()).select(*self.columns)
         return rows if partitions is None else restrict_to(rows, partitions)
 
     def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
@@ -110,24 +113,31 @@ class SampleTable:
         return Folder(self.spark, f"{self.path}/_journal")
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(escape_pattern(path))
+        reader = self.spark.read.schema(f"{self.schema}, {_MARK} string")
+        return reader.parquet(escape_pattern(path))
 
     def _apply(self, entry: Folder) -> None:
         if Folder(self.spark, f"{entry.location}/emptied").exists():
             self._clear(self._scan(f"{entry.location}/emptied"))
-        self._write(self._scan(f"{entry.location}/rows"), "overwrite")
+        self._write(self._scan(f"{entry.location}/rows").drop(_MARK), "overwrite")
         entry.write_note(_APPLIED, "")
 
     def _clear(self, partitions: DataFrame | None) -> None:
-        """Overwrite those of ``partitions`` that have rows with a file that has none."""
+        """Empty those of ``partitions`` that have rows.
+
+        Spark cannot overwrite a partition with nothing. So each gets a file with one marked row,
+        and these files of our own are then taken away. ``read`` skips any that a stop has left.
+        """
         if partitions is None or not self.exists():
             return
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder")
-        stored = self._scan(self.path).select(*self.partition_by, folder).fillna({SAMPLE: ""})
-        occupied = restrict_to(stored, partitions.select(*self.partition_by))
-        nothing = local_frame(self.spark, [], self.schema).drop(*self.partition_by)
-        for (location,) in evaluate(occupied.select("_folder").distinct()).toLocalIterator():
-            nothing.write.parquet(unquote(location), mode="overwrite")
+        keys, token = self.partition_by, uuid4().hex
+        occupied = evaluate(self.read(partitions.select(*keys)).select(*keys).distinct())
+        if occupied.isEmpty():
+            return
+        self._write(occupied.withColumn(_MARK, F.lit(token)), "overwrite")
+        own_files = self._scan(self.path).where(F.col(_MARK) == token).select("_metadata.file_path")
+        for (location,) in evaluate(own_files).toLocalIterator():
+            remove_own_file(self.spark, unquote(location))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (

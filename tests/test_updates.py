@@ -79,7 +79,8 @@ def test_reloading_replaces_even_with_nothing_and_quarantines_rows_of_nulls(spar
     invalid = [("s %", *[None] * 6), ("s %", "1", 0, 9, "+", 5, 1.0)]
     store.load(frame(invalid, schemas.CALLS))
     assert rows(store.rejected_calls.read()) == invalid
-    assert rows(store.read()) == rows(spark.read.parquet(store.loaded.path)) == []
+    as_others_read = spark.read.schema(schemas.CALLS).parquet(store.loaded.path)
+    assert rows(store.read()) == rows(as_others_read) == []
 
 
 @pytest.fixture
