@@ -49,7 +49,7 @@ class _Cells:
     def pool(cls, summary: pa.Table, options: SearchOptions) -> _Cells:
         summary = summary.sort_by([("cell", "ascending"), ("own_fold", "ascending")])
         moments = pc.list_flatten(summary["moments"]).to_numpy()
-        summary = summary.filter(pc.field("cell").is_valid())
+        summary = summary.filter(summary["cell"].is_valid())
         cells, index = np.unique(summary["cell"].to_numpy(), return_inverse=True)
         sums = np.array([np.bincount(index, summary[c]) for c in ["n", *FILLED_FEATURES, LABEL]])
         bins = np.array(np.unravel_index(cells, options.grid_shape), np.int8)
@@ -71,7 +71,7 @@ def search_fold(summary: pa.Table, earlier: pa.Table, options: SearchOptions) ->
     ``summary`` has only the other folds, so a fold's labels cannot reach its own models. The
     ensemble's members and weights are chosen on the next fold, by trials that did not see it.
     """
-    is_judge = pc.field("own_fold") == (summary["fold"][0].as_py() + 1) % options.folds
+    is_judge = summary["own_fold"].to_numpy() == (summary["fold"][0].as_py() + 1) % options.folds
     parts = (summary, summary.filter(~is_judge), summary.filter(is_judge))
     others, rest, judge = (_Cells.pool(part, options) for part in parts)
     fits = {fit["model_no"]: fit for fit in read_models(earlier)}

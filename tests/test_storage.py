@@ -32,6 +32,13 @@ def test_replacing_touches_only_the_named_samples(table, frame):
         assert rows(table.read()) == [("a", 9), ("c", 3)]
 
 
+def test_a_marker_that_a_stop_leaves_behind_is_no_row(table, frame, monkeypatch):
+    table.replace(frame([("a", None), ("b", 2)], SCHEMA))
+    monkeypatch.setattr(sample_table, "remove_own_file", lambda spark, location: None)
+    table.replace(frame([], SCHEMA), frame(["b"], "sample_name string"))
+    assert rows(table.read()) == [("a", None)]
+
+
 def test_reading_some_samples_prunes_the_others(table, frame, monkeypatch):
     table.replace(frame([("a", 1), ("b", 2), ("c", 3)], SCHEMA))
     wanted = frame(["a", "c", "c"], "sample_name string")
