@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylmend.analysis import similarity, sites
+from methylmend.analysis.segments import segment_values
 from methylmend.analysis.significance import significant_regions, with_significance
 from methylmend.columns import SAMPLE
 from methylmend.operators.matrix import site_matrix
@@ -50,6 +51,11 @@ def region_methylation(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_means(study.cohort().values, study.regions())
 
 
+def methylation_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's stretches of even methylation: islands and domains, without an annotation."""
+    return segment_values(Study(spark, data_dir).cohort().values)
+
+
 def sample_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two samples, which shows swaps, replicates and outliers."""
     return similarity.correlate_samples(Study(spark, data_dir).cohort().trusted)
