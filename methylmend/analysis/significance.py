@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from methylmend.functions.distributions import Beta
 from methylmend.operators.neighbours import CHROMOSOMES
 from methylmend.operators.numbering import number_rows
 from methylmend.operators.series import Series, nearest_anchors, running, running_max
@@ -16,21 +15,9 @@ from methylmend.runtime.scratch import materialise
 
 
 def two_sided_p(t: np.ndarray, freedom: np.ndarray) -> np.ndarray:
-    """Both tails of Student's t distribution, by the incomplete beta's continued fraction."""
+    """Both tails of Student's t distribution."""
     tail, centre = freedom / (freedom + t * t), t * t / (freedom + t * t)
-    # The fraction converges fast only on one side of the mean; the other follows by symmetry.
-    mirrored = tail > (freedom + 2) / (freedom + 5)
-    a, b = np.where(mirrored, 0.5, freedom / 2), np.where(mirrored, freedom / 2, 0.5)
-    x, rest = np.where(mirrored, centre, tail), np.where(mirrored, tail, centre)
-    fraction = np.ones_like(x)
-    for m in range(60 + 4 * math.isqrt(int(freedom.max(initial=0))), 0, -1):
-        fraction = 1 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)) / fraction
-        odd = (a + m - 1) * (a + b + m - 1) * x / ((a + 2 * m - 2) * (a + 2 * m - 1))
-        fraction = 1 - odd / fraction
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    beta = np.exp(log_gamma(a) + log_gamma(b) - log_gamma(a + b))
-    area = x**a * rest**b / (a * beta * fraction)
-    return np.where(mirrored, 1 - area, area)
+    return Beta(freedom / 2, np.full(len(t), 0.5)).below(tail, centre)
 
 
 def with_significance(compared: DataFrame) -> DataFrame:
