@@ -14,6 +14,7 @@ from methylmend.runtime.session import is_local
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_REREAD_BYTES = 64 << 20
 
 
 def evaluate(frame: DataFrame) -> DataFrame:
@@ -45,13 +46,21 @@ def lookup_of_size(frame: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _evaluate(frame: DataFrame) -> tuple[DataFrame, int, bool]:
-    head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    # A table that turns out long is needed again. Only a small input is cheaper to read twice.
+    stored = materialise(frame) if _input_bytes(frame) > MAX_REREAD_BYTES else None
+    head = (stored or frame).limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         return frame.sparkSession.createDataFrame(head, frame.schema), head.num_rows, True
-    stored = materialise(frame)
+    stored = stored or materialise(frame)
     return stored, stored.count(), False
 
 
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of the tables that ``frame`` is computed from, as the planner knows it."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
+
+
 def spread(frame: DataFrame, *keys: str | Column, waves: int = 1) -> DataFrame:
     """Partition by ``keys`` over the whole cluster, however few bytes ``frame`` has.
 

@@ -56,6 +56,23 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, monkeypatch):
     assert "Broadcast" not in plan_of(large.join(sizing.broadcast_if_small(spark.range(6)), "id"))
 
 
+@pytest.mark.parametrize("n_rows", [5, 6])
+def test_a_lookup_from_a_large_input_is_computed_once(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(sizing, "MAX_REREAD_BYTES", 30)
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    lookup = sizing.broadcast_if_small(spark.range(0, n_rows, 1, 1).mapInArrow(count, "id long"))
+    joined = spark.range(100).join(lookup, "id")
+    assert joined.count() == n_computed.value == n_rows
+    assert ("Broadcast" in plan_of(joined)) == (n_rows == 5)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
