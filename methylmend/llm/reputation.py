@@ -8,11 +8,13 @@ the priors are is estimated at each level from how much siblings differ.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from methylmend.functions.distributions import Beta
 from methylmend.llm.joins import look_up
 from methylmend.llm.urls import bare_host, public_suffix, registered_domain, url_host
 from methylmend.runtime.scratch import materialise
@@ -20,6 +22,9 @@ from methylmend.runtime.scratch import materialise
 # A prior counts for so many pages: at least, at most, and where no siblings can be compared.
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 2.0, 1000.0, 10.0
 
+# Where nearly all labels agree, rounding can take a shape down to zero.
+_MIN_SHAPE = 1e-12
+
 
 def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = ()) -> DataFrame:
     """Each bare host's posterior for its rate of bad pages, Beta(``alpha``, ``beta``).
@@ -46,10 +51,15 @@ def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = ()) -> DataFr
 
 
 def lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The rate that a beta variable exceeds with this probability, by Wilson's approximation."""
-    z, n = NormalDist().inv_cdf(confidence), alpha + beta
-    bound = (alpha + z * z / 2 - z * F.sqrt(alpha * beta / n + z * z / 4)) / (n + z * z)
-    return F.greatest(bound, F.lit(0.0))
+    """The rate that a beta variable exceeds with this probability."""
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must be above 0 and below 1")
+
+    def quantile(a: pa.Array, b: pa.Array) -> pa.Array:
+        shapes = (np.maximum(shape.to_numpy(), _MIN_SHAPE) for shape in (a, b))
+        return pa.array(Beta(*shapes).quantile(1 - confidence))
+
+    return F.arrow_udf(quantile, "double")(alpha, beta)
 
 
 def prior_strength(children: DataFrame, parent: Sequence[str]) -> float:

@@ -61,7 +61,8 @@ def judge_urls(
 
     ``bad`` is a page's label, and null where it has none. A URL that is null or lacks ``://`` has
     an empty host and path, and is judged with the others of its kind. Every input row gives one
-    output row, whatever its id. Other columns are ignored.
+    output row, whatever its id. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     outcomes = materialise(
         pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), bad.alias("bad"))

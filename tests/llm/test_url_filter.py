@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from methylmend.llm.reputation import lower_bound, prior_strength
+from methylmend.llm.reputation import host_reputation, lower_bound, prior_strength
 from methylmend.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mentions_spam
 from methylmend.llm.urls import bare_host, public_suffix, registered_domain
 from tests.support import rows
@@ -36,12 +36,12 @@ def test_the_strength_of_a_simulated_prior_is_recovered(frame):
     assert prior_strength(table, ["domain"]) == pytest.approx(12, rel=0.15)
 
 
-def test_the_bound_is_close_to_the_beta_quantile(frame):
-    shapes = [(3.0, 9.0), (20.0, 5.0), (400.0, 300.0), (0.2, 30.0)]
+def test_the_bound_is_the_beta_quantile(frame):
+    shapes = [(3.0, 9.0), (20.0, 5.0), (400.0, 300.0), (0.2, 30.0), (5.0, 1.0), (3.0, 0.1)]
     bounds = frame(shapes, "a double, b double").select(lower_bound(F.col("a"), F.col("b"), 0.95))
     draw = np.random.default_rng(0)
-    quantiles = [np.quantile(draw.beta(*shape, 100_000), 0.05) for shape in shapes]
-    assert [row[0] for row in bounds.collect()] == pytest.approx(quantiles, abs=0.03)
+    quantiles = [np.quantile(draw.beta(*shape, 1_000_000), 0.05) for shape in shapes]
+    assert [row[0] for row in bounds.collect()] == pytest.approx(quantiles, abs=0.002)
 
 
 def test_evidence_is_shared_within_a_domain_and_weighed_by_its_amount(frame):
@@ -55,10 +55,14 @@ def test_evidence_is_shared_within_a_domain_and_weighed_by_its_amount(frame):
     judged = judge_urls(frame(pages, PAGES), F.col("bad"), max_bad_rate=0.3)
 
     verdicts = {row.host: row for row in judged.collect()}
+    for posterior in host_reputation(frame(pages, PAGES)).collect():
+        drawn = np.random.default_rng(0).beta(posterior.alpha, posterior.beta, 200_000)
+        below = np.mean(drawn < verdicts[posterior.host].bad_rate_low)
+        assert below == pytest.approx(0.05, abs=0.003)
     blocked = {host for host, row in verdicts.items() if row.verdict == BLOCK}
-    assert blocked == {"hacked.fine1.test", *(f"h{h}.farm.test" for h in range(4))}
+    assert blocked == {"hacked.fine1.test", "new.farm.test", *(f"h{h}.farm.test" for h in range(4))}
     rates = [verdicts[host].bad_rate for host in ("new.fine2.test", "x.y", "new.farm.test")]
-    # A host without labels inherits its domain's rate, but too vaguely to be blocked for it.
+    # A host without labels inherits its domain's rate, and without a known domain the crawl's.
     assert rates == sorted(rates) and rates[0] < 0.2 and rates[2] > 0.7
 
 
