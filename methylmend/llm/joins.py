@@ -53,7 +53,7 @@ def look_up(
     if wide and (n_bytes or 0) <= MAX_BROADCAST_BYTES:
         slices = F.broadcast(slices)
     # The salt comes from the row's content, so a repeated task sends each row where it went before.
-    hashable = [rows[i] for i, (_, kind) in enumerate(rows.dtypes) if _is_hashable(kind)]
+    hashable = [_quoted(column) for column, kind in rows.dtypes if _is_hashable(kind)]
     slice_no = F.pmod(F.xxhash64(own, *hashable), F.col(hot)["n"])
     matches = F.col(own).eqNullSafe(F.col(found)["key"]) & (F.col(salt) == F.col(found)["salt"])
     return (
@@ -66,5 +66,9 @@ def look_up(
     )
 
 
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"
+
+
 def _is_hashable(data_type: str) -> bool:
     return "map<" not in data_type and "variant" not in data_type

@@ -7,7 +7,10 @@ from methylmend.runtime.scratch import materialise
 from tests.llm.corpus import junk, prose
 from tests.support import rows
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, topic string, score long"
+CLASHING = "score key value n_rows n_tokens row _row _key fingerprint selected meta.a".split()
+DOCUMENTS = "doc_id long, text string, lang string, source string, topic string, " + ", ".join(
+    f"`{name}` long" for name in CLASHING
+)
 ITEM = prose(999, 30)
 
 
@@ -25,8 +28,9 @@ def test_each_stage_removes_its_own_kind_only(spark, frame, corpus_dir):
     copies = {2000: clean[5], 2001: clean[299] + " Again.", 2002: clean[None]}
     leaks = {3000: f"{prose(600)}\n{ITEM}"}
     texts = [*(clean | spoiled | copies | leaks).items(), (7, clean[7])]
+    extras = range(len(CLASHING))
     given = [
-        (i, text, [None, "en", "en"][n % 3], "big" if n % 5 else "small", "own", 1)
+        (i, text, [None, "en", "en"][n % 3], "big" if n % 5 else "small", "own", *extras)
         for i, text in texts
         for n in [i or 0]
     ]
