@@ -8,7 +8,7 @@ containers from the body down, without what differs from page to page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.llm.html_page import Page
@@ -46,7 +46,7 @@ def extract_main_text(
     *,
     min_votes: int = 2,
     min_agreement: float = 0.5,
-    max_templates: int = 32,
+    max_listed_paths: int = 32,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
@@ -54,42 +54,87 @@ def extract_main_text(
     """Each row's id, url, main ``text``, its container's ``path`` and ``by_consensus``.
 
     The text has one line per block, with character references decoded and white space collapsed.
-    A page that has none of its host's winning paths is extracted at its own best container, as is
-    one whose url is null or has no host. Null html gives empty text, and markup may be broken in
-    any way. Every input row votes and gives one output row, whatever its id. Other columns are
-    ignored.
+    Of its host's winning paths, a page uses the one with the highest agreement, then by votes and
+    by spelling. A page that has none of them is extracted at its own best container, as is one
+    whose url is null or has no host. Null html gives empty text, and markup may be of any length
+    and broken in any way. Every input row votes and gives one output row, whatever its id. Other
+    columns are ignored, and an empty table gives an empty result.
 
     Args:
         pages: The crawl, which is read twice.
         min_votes: Votes that a path needs to win.
         min_agreement: The share of the pages that have a path which must vote for it.
-        max_templates: Winning paths per host, by votes. Of those that a page has, the one with
-            the highest agreement is used, then by votes and by spelling.
+        max_listed_paths: The most winning paths that are sent along with each page of a host.
+            The pages of a host with more are read again, and joined to the winners by their own
+            paths. The result is the same.
     """
     pages = pages.select(F.col(id_column), F.col(url_column), F.col(html_column))
-    pages = pages.toDF("id", "url", "html")
+    pages = pages.toDF("id", "url", "html").withColumn("host", url_host(F.col("url")))
     votes = materialise(vote_on_paths(pages))
-    agreement = F.col("n_votes") / F.col("n_pages")
-    most_voted = Window.partitionBy("host").orderBy(F.desc("n_votes"), "path")
-    precedence = F.struct(-agreement, -F.col("n_votes"), "path", "path_key")
-    winners = (
-        votes.where((F.col("host") != "") & (F.col("n_votes") >= min_votes))
-        .where(agreement >= min_agreement)
-        .withColumn("place", F.row_number().over(most_voted))
-        .where(F.col("place") <= max_templates)
-        .groupBy(F.col("host").alias("key"))
-        .agg(F.sort_array(F.collect_list(precedence))["path_key"].alias("value"))
-    )
+    votes = votes.withColumn("precedence", _precedence(min_votes, min_agreement))
     # Every page has the path of its body, so that path's count is the size of the host.
-    sizes = votes.groupBy(F.col("host").alias("key")).agg(F.max("n_pages").alias("n_rows"))
-    hosts = sizes.join(winners, "key", "left")
-    guided = look_up(pages, url_host(F.col("url")), hosts, "winners", wide=True)
-    extract = map_texts(F.col("html"), lambda: _extract, _EXTRACT, F.col("winners"))
+    hosts = materialise(
+        votes.groupBy("host").agg(
+            F.max("n_pages").alias("n_rows"),
+            (F.count("precedence") > max_listed_paths).alias("crowded"),
+        )
+    )
+    guided = look_up(pages, F.col("host"), _winners_by_host(votes, hosts), "guide", wide=True)
+    winners = F.col("guide.winners")
+    if not hosts.where("crowded").isEmpty():
+        page = F.when(F.col("guide.crowded"), F.struct("host", F.sha1("html").alias("digest")))
+        chosen = _winners_by_page(guided.withColumn("page", page), votes)
+        guided = look_up(guided, page, chosen, "chosen", wide=True)
+        winners = F.when(F.col("guide.crowded"), F.col("chosen")).otherwise(winners)
+    extract = map_texts(F.col("html"), lambda: _extract, _EXTRACT, winners)
     return guided.select("id", "url", extract.alias("extract")).select(
         F.col("id").alias(id_column), F.col("url").alias(url_column), "extract.*"
     )
 
 
+def _precedence(min_votes: int, min_agreement: float) -> Column:
+    """Sorts a host's winning paths, the preferred one first. It is null for the others."""
+    n_votes = F.col("n_votes")
+    agreement = n_votes / F.col("n_pages")
+    wins = (F.col("host") != "") & (n_votes >= max(min_votes, 1)) & (agreement >= min_agreement)
+    return F.when(wins, F.struct(-agreement, -n_votes, "path", "path_key"))
+
+
+def _winners_by_host(votes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """A table for ``look_up``: whether a host is ``crowded``, and if not, its ``winners``."""
+    listed = (
+        votes.dropna(subset=["precedence"])
+        .join(hosts.where("crowded"), "host", "left_anti")
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("precedence"))["path_key"].alias("winners"))
+    )
+    return hosts.join(listed, "host", "left").withColumns(
+        {"key": F.col("host"), "value": F.struct("crowded", "winners")}
+    )
+
+
+def _winners_by_page(pages: DataFrame, votes: DataFrame) -> DataFrame:
+    """A table for ``look_up``: each ``page``'s preferred winner, as a list of one or none.
+
+    The rows whose ``page`` is null are not parsed, only counted.
+    """
+    html = F.when(F.col("page").isNotNull(), F.col("html"))
+    path_keys = map_texts(html, lambda: _ballot, _BALLOT)["path_key"]
+    paths = pages.select("page", "host", F.posexplode(path_keys).alias("place", "path_key"))
+    path = F.struct("host", "path_key")
+    ranked = votes.withColumns(
+        {"key": path, "n_rows": F.col("n_pages"), "value": F.col("precedence")}
+    )
+    return (
+        look_up(paths, path, ranked, "precedence")
+        .groupBy(F.col("page").alias("key"))
+        .agg(
+            F.count_if(F.col("place") == 0).alias("n_rows"),
+            F.array_compact(F.array(F.min("precedence")["path_key"])).alias("value"),
+        )
+    )
+
+
 def _ballot(html: bytes) -> list[tuple[int, str | None]]:
     page = Page(html.decode(errors="replace"))
     ballot = dict.fromkeys(container.path_key for container in page.containers)

@@ -74,7 +74,8 @@ def test_no_markup_is_too_broken(fragments):
     assert "  " not in alone("".join(fragments))
 
 
-def test_a_host_outvotes_its_misleading_pages(frame):
+@pytest.mark.parametrize("max_listed_paths", [32, 1])
+def test_a_host_outvotes_its_misleading_pages(frame, max_listed_paths):
     def story(text: str, aside: str = "aside") -> str:
         return f"<div class=k1><p>{text}</p></div><div class=k2><p>{aside}</p></div>"
 
@@ -84,6 +85,7 @@ def test_a_host_outvotes_its_misleading_pages(frame):
     misleading = story("short", aside=LONG)
     cases = [("http://a.test/", story(f"{LONG} {i}"), f"{LONG} {i}", True) for i in range(4)]
     cases += [("http://a.test/", recipe(LONG), LONG, True)] * 2
+    cases += [("http://c.test/", recipe(LONG), LONG, True)] * 2
     cases += [
         ("https://A.test/short", misleading, "short", True),
         ("http://a.test/empty", story(""), "", True),
@@ -94,10 +96,22 @@ def test_a_host_outvotes_its_misleading_pages(frame):
         (None, story("word " * 200_000), " ".join(["word"] * 200_000), False),
     ]
     given_rows = [(i or None, url, html, "x") for i, (url, html, *_) in enumerate(cases)]
-    extracted = extract_main_text(frame(given_rows, f"{PAGES}, winners string"))
+    pages = frame(given_rows, f"{PAGES}, guide string")
+    extracted = extract_main_text(pages, max_listed_paths=max_listed_paths)
     expected = [(i or None, url, text, agreed) for i, (url, _, text, agreed) in enumerate(cases)]
     assert rows(extracted.drop("path")) == expected
 
 
+def test_every_template_of_a_host_can_win(frame):
+    def page(template: int, text: str, aside: str) -> str:
+        return f"<div class=t{template}><p>{text}</p></div><div class=u{template}><p>{aside}"
+
+    stories = [(LONG, "aside"), (LONG, "aside"), ("short", LONG)]
+    cases = [(page(template, *story), story[0]) for template in range(50) for story in stories]
+    pages = frame([(i, "http://a.test/", html) for i, (html, _) in enumerate(cases)], PAGES)
+    found = rows(extract_main_text(pages), "page_id", "text", "by_consensus")
+    assert found == [(i, text, True) for i, (_, text) in enumerate(cases)]
+
+
 def test_no_pages_give_no_texts(frame):
     assert rows(extract_main_text(frame([], PAGES))) == []
