@@ -36,13 +36,17 @@ def predict(rows: DataFrame, models: DataFrame, key: str = SAMPLE) -> DataFrame:
 
     The other columns travel with the features, so a prediction never has to find its site again.
     """
+    return predict_stored(materialise(rows), models, key)
+
+
+def predict_stored(rows: DataFrame, models: DataFrame, key: str = SAMPLE) -> DataFrame:
+    """``predict`` for rows that are cheap to read twice."""
 
     def score(block: pa.Table, own: list[dict]) -> pa.Table:
         (prediction,) = predictions(block, own)
         named = block.append_column("model_id", pa.repeat(own[0]["model_id"], len(block)))
         return named.append_column("prediction", [prediction])
 
-    rows = materialise(rows)
     sizes = rows.groupBy(key).count().join(models.select(key), key, "left_semi")
     schema = f"{rows.schema.toDDL()}, model_id string, prediction double"
     return apply_models(rows, sizes, models, [key], score, schema)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from methylmend.columns import SAMPLE
 from methylmend.models.fitting import FIT_FIELDS
 from methylmend.models.linear import fit_linear, predict_linear
-from methylmend.models.scoring import MODEL_SCHEMA, predict
+from methylmend.models.scoring import MODEL_SCHEMA, predict, predict_stored
 from methylmend.models.search import ModelSearch
 from methylmend.operators.filling import fill_from_predictions
 from methylmend.options import SearchOptions
 from methylmend.plans.cohort import Cohort
+from methylmend.runtime.concurrency import side_by_side
 from methylmend.runtime.scratch import materialise, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, evaluate
 from methylmend.sources.sample_table import SampleTable, samples_without
@@ -123,9 +124,8 @@ def impute_with_search(
     Every eligible site stays in the result; one that cannot be predicted has no value.
     """
     search = ModelSearch(cohort.training_rows, options)
-    if reports:
-        reports.report(search, cohort.samples)
-    return fill_from_predictions(cohort.aligned, predict(cohort.scoring_rows, search.leaders))
+    predictions = _search_and_predict(search, cohort.scoring_rows, cohort.samples, reports)
+    return fill_from_predictions(cohort.aligned, predictions)
 
 
 def impute_with_shared_model(
@@ -138,9 +138,8 @@ def impute_with_shared_model(
         return rows.withColumn("pool", F.when(F.col(SAMPLE).isNotNull(), WHOLE_COHORT))
 
     search = ModelSearch(pooled(cohort.training_rows), options, key="pool")
-    if reports:
-        reports.report(search, pooled(cohort.samples))
-    predictions = predict(pooled(cohort.scoring_rows), search.leaders, key="pool")
+    gaps, samples = pooled(cohort.scoring_rows), pooled(cohort.samples)
+    predictions = _search_and_predict(search, gaps, samples, reports)
     return fill_from_predictions(cohort.aligned, predictions)
 
 
@@ -152,3 +151,16 @@ def least_squares_predictions(cohort: Cohort) -> DataFrame:
 def impute_with_least_squares(cohort: Cohort) -> DataFrame:
     """Model mode without a search: one aggregation to fit, and nothing left to chance."""
     return fill_from_predictions(cohort.aligned, least_squares_predictions(cohort))
+
+
+def _search_and_predict(
+    search: ModelSearch, gaps: DataFrame, samples: DataFrame, reports: ModelFolder | None
+) -> DataFrame:
+    """Gaps are described while models are ranked, and reports written while the best are refit."""
+    spark = gaps.sparkSession
+    winners, stored = side_by_side(spark, lambda: search.winners, lambda: materialise(gaps))
+    steps = [lambda: search.fit_on_all_rows(winners)]
+    if reports:
+        steps.append(lambda: reports.report(search, samples))
+    leaders, *_ = side_by_side(spark, *steps)
+    return predict_stored(stored, leaders, search.key)
