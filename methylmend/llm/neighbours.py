@@ -7,7 +7,7 @@ holds one tree and one block at a time, and passes on only its best candidates.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,8 @@ from methylmend.llm.vp_tree import VantageTree
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import spread
 
+FACTORS = (1.25, 1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0)
+
 _BUNDLES_PER_TASK = 8
 
 
@@ -82,22 +84,88 @@ class VantageIndex:
         if k < 1 or relaxation < 1:
             raise ValueError("k and relaxation must be at least 1")
         usable = _usable(queries, id_column, vector_column)
-        blocks, n_blocks = _bundle(usable, block_size, lambda *arrays: arrays)
+        candidates = self._candidates(usable, k, [relaxation], exclude_self, block_size)
+        return _best(candidates, k, "query_id")
+
+    def recall_by_factor(
+        self,
+        queries: DataFrame,
+        k: int,
+        *,
+        factors: Sequence[float] = FACTORS,
+        n_trials: int = 128,
+        exclude_self: bool = True,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+    ) -> DataFrame:
+        """For 1 and each ``relaxation`` in ``factors``: the mean ``recall`` and its ``error``.
+
+        ``n_trials`` of the queries, drawn by a hash of their id, search the whole index with
+        every factor. The error is the standard error of the mean over these queries. Without a
+        query that has a candidate there are no rows.
+        """
+        factors = sorted({1.0, *map(float, factors)})
+        if k < 1 or n_trials < 1 or factors[0] < 1:
+            raise ValueError("k, n_trials and all factors must be at least 1")
+        usable = _usable(queries, id_column, vector_column)
+        drawn = usable.select("id").distinct().orderBy(F.hash("id"), "id").limit(n_trials)
+        trials = usable.where(F.col("id").isin([row.id for row in drawn.collect()]))
+        candidates = self._candidates(trials, k, factors, exclude_self, n_trials)
+        return (
+            _best(candidates, k, "relaxation", "query_id")
+            .groupBy("query_id", "vec_id")
+            .agg(F.collect_set("relaxation").alias("found_by"))
+            .where(F.array_contains("found_by", 1.0))
+            .withColumn("relaxation", F.explode(F.lit(factors)))
+            .groupBy("relaxation", "query_id")
+            .agg(F.expr("avg(int(array_contains(found_by, relaxation)))").alias("share"))
+            .groupBy("relaxation")
+            .agg(
+                F.avg("share").alias("recall"),
+                F.sqrt(F.var_pop("share") / F.count("*")).alias("error"),
+            )
+        )
+
+    def tune(self, queries: DataFrame, k: int, min_recall: float, **options) -> float:
+        """The largest factor up to which the recall is two standard errors above ``min_recall``.
+
+        What a factor costs depends on the vectors: 4 may lose nothing among long ones of equal
+        norm, and half of the neighbours among short ones. If no factor is safe, or nothing can be
+        measured, the result is 1. ``options`` are those of ``recall_by_factor``.
+        """
+        if not 0 < min_recall <= 1:
+            raise ValueError("min_recall must be above 0 and at most 1")
+        chosen = 1.0
+        # No sample can show that a factor loses nothing.
+        if min_recall < 1:
+            for trial in sorted(self.recall_by_factor(queries, k, **options).collect()):
+                if trial.recall - 2 * trial.error < min_recall:
+                    break
+                chosen = trial.relaxation
+        return chosen
+
+    def _candidates(
+        self,
+        queries: DataFrame,
+        k: int,
+        factors: Sequence[float],
+        exclude_self: bool,
+        block_size: int,
+    ) -> DataFrame:
+        """The ``k`` nearest that each tree has for each query, under each of ``factors``."""
+        blocks, n_blocks = _bundle(queries, block_size, lambda *arrays: arrays)
         keys = ["n_dims", "shard", "block"]
         trees = _repeated(self.trees, "block", n_blocks)
         blocks = _repeated(blocks.toDF("n_dims", "block", "queries"), "shard", self.n_shards)
-        candidates = (
+        return (
             spread(trees, *keys)
             .join(spread(blocks, *keys).hint("merge"), keys)
             .select("tree", "queries")
             .mapInArrow(
-                partial(_search, k=k, relaxation=relaxation, exclude_self=exclude_self),
-                "query_id long, vec_id long, score double",
+                partial(_search, k=k, factors=factors, exclude_self=exclude_self),
+                "relaxation double, query_id long, vec_id long, score double",
             )
         )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(nearest_first).alias("rank")
-        return candidates.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -143,9 +211,19 @@ def _repeated(rows: DataFrame, name: str, times: int) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(times - 1))))
 
 
-def _search(batches: Iterator[pa.RecordBatch], **options) -> Iterator[pa.RecordBatch]:
+def _best(candidates: DataFrame, k: int, *keys: str) -> DataFrame:
+    nearest_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(nearest_first).alias("rank")
+    return candidates.select(*keys, rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], k: int, factors: Sequence[float], exclude_self: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tree, queries in zip(batch["tree"], batch["queries"]):
-            found = VantageTree(*unpack(tree.as_py())).search(*unpack(queries.as_py()), **options)
-            columns = [found.query_ids, found.ids, found.scores]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+        for packed_tree, block in zip(batch["tree"], batch["queries"]):
+            tree, queries = VantageTree(*unpack(packed_tree.as_py())), unpack(block.as_py())
+            for factor in factors:
+                query_ids, ids, scores, _ = tree.search(*queries, k, factor, exclude_self)
+                columns = [np.full(len(ids), float(factor)), query_ids, ids, scores]
+                yield pa.record_batch(columns, ["relaxation", "query_id", "vec_id", "score"])

@@ -32,6 +32,7 @@ from methylmend.llm.warc_normaliser import normalise_archives
 from methylmend.runtime.files import escape_pattern
 from methylmend.runtime.scratch import materialise, scratch_path, scratch_scope
 
+N_NEIGHBOURS, MIN_RECALL = 20, 0.97
 VOCABULARY_FILE = "piece_bpe_32k.model"
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -61,11 +62,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_neighbours(spark: SparkSession, data_dir: str, relaxation: float = 4.0) -> DataFrame:
-    """The 20 largest inner products of every twentieth vector with all the others."""
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, relaxation: float | None = None
+) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all the others.
+
+    Without a ``relaxation``, the trees prune as hard as a measured recall of ``MIN_RECALL`` allows.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     probes = vectors.where(F.col("vec_id") % 20 == 0)
-    return VantageIndex.build(vectors).search(probes, k=20, relaxation=relaxation)
+    index = VantageIndex.build(vectors)
+    if relaxation is None:
+        relaxation = index.tune(probes, N_NEIGHBOURS, MIN_RECALL)
+    return index.search(probes, N_NEIGHBOURS, relaxation=relaxation)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -62,9 +63,31 @@ def test_shards_and_blocks_together_equal_brute_force(frame):
     assert rows(found) == brute_force(usable, range(0, 301, 10), 12)
 
 
+@pytest.mark.parametrize(("n_dims", "equal_norms"), [(8, False), (32, True)])
+def test_the_tuned_factor_keeps_its_recall_on_queries_it_never_saw(frame, n_dims, equal_norms):
+    vectors = np.random.default_rng(2).normal(size=(6000, n_dims))
+    if equal_norms:
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = vectors[:600] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    exact = {(query, other) for query, row in enumerate(scores) for other in row.argsort()[-10:]}
+    table = frame(enumerate(vectors.tolist()), VECTORS)
+    index = VantageIndex.build(table, shard_size=3000, leaf_size=32)
+
+    def recall_at(factor: float) -> float:
+        found = index.search(table.where("vec_id < 600"), 10, relaxation=factor)
+        return len(exact.intersection(rows(found, "query_id", "vec_id"))) / len(exact)
+
+    factor = index.tune(table.where("vec_id >= 600"), 10, min_recall=0.93)
+    assert factor > 1 and (factor > 2) == equal_norms
+    assert recall_at(factor) >= 0.93 > recall_at(2 * factor)
+
+
 def test_empty_tables_give_no_neighbours(frame):
     nothing, one = frame([], VECTORS), frame([(1, [2.0])], VECTORS)
     assert rows(VantageIndex.build(nothing).search(one, 3)) == []
     index = VantageIndex.build(one)
     assert rows(index.search(nothing, 3)) == []
+    assert index.tune(nothing, 3, 0.9) == index.tune(one, 3, 0.9) == 1
+    assert index.tune(one, 3, min_recall=1, exclude_self=False) == 1
     assert rows(index.search(one, 3, exclude_self=False)) == [(1, 1, 1, 4.0)]
