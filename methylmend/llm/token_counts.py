@@ -1,8 +1,8 @@
 """Token counts under a unigram tokenizer, without ever building the tokens.
 
-The counts equal those of the ``tokenizers`` library's Unigram model behind its Metaspace
-pre-tokenizer, ties included. Texts are counted as they are: nothing is normalised, no special
-token is added, and the string of a special token is ordinary text.
+The counts equal those of the ``tokenizers`` library's Unigram model, ties included. A vocabulary
+that is read from a unigram tokenizer's file normalises and splits texts as that file says. No
+special token is added, and the string of a special token is ordinary text.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import math
 import re
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import ahocorasick
 import sentencepiece
+import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ WORD_MARK = "▁"
 # How much lower than the rarest piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
 _BYTE_PIECE = r"<0x[0-9A-F]{2}>"
+_MARKED_WORD = re.compile(f".[^{WORD_MARK}]*", re.DOTALL)
 _CACHED_WORDS, _CACHED_WORD_CHARS = 500_000, 40
 
 
@@ -33,15 +36,20 @@ class UnigramVocabulary:
     """Pieces with their log-probabilities.
 
     With ``byte_fallback`` an unknown character takes one token per UTF-8 byte. Without it, a
-    run of unknown characters is one token.
+    run of unknown characters is one token. ``split`` turns a text into words as the pieces spell
+    them. Without it nothing is normalised, and the text's start and every space begin a word.
     """
 
     scores: dict[str, float]
     byte_fallback: bool = False
+    split: Callable[[str], Iterable[str]] | None = field(default=None, compare=False)
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> UnigramVocabulary:
-        """The ordinary pieces of a SentencePiece model.
+        """The ordinary pieces of a SentencePiece model, with a unigram model's normaliser.
+
+        SentencePiece breaks ties by the same rule. Its count can differ where a piece spans
+        several words, or where its sums in single precision cannot tell two splits apart.
 
         A BPE model ranks its pieces instead of scoring them, so they get the probabilities of
         Zipf's law. The counts are then those of a unigram tokenizer with the same pieces, and
@@ -51,16 +59,21 @@ class UnigramVocabulary:
         reserved = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         ids = [i for i in range(len(model)) if not any(test(i) for test in reserved)]
         scores = [model.get_score(i) for i in ids]
-        if all(score.is_integer() for score in scores):
+        is_ranked = all(score.is_integer() for score in scores)
+        if is_ranked:
             ranks = range(1, len(ids) + 1)
             total = math.fsum(1 / rank for rank in ranks)
             scores = [-math.log(rank * total) for rank in ranks]
-        byte_fallback = any(map(model.is_byte, range(len(model))))
-        return cls(dict(zip(map(model.id_to_piece, ids), scores)), byte_fallback)
+
+        def split(text: str) -> list[str]:
+            return _MARKED_WORD.findall(model.normalize(text))
+
+        pieces = dict(zip(map(model.id_to_piece, ids), scores))
+        return cls(pieces, any(map(model.is_byte, range(len(model)))), None if is_ranked else split)
 
     @classmethod
     def from_tokenizer_json(cls, path: str) -> UnigramVocabulary:
-        """The ordinary pieces of a ``tokenizers`` file whose model is of the type Unigram."""
+        """The ordinary pieces, normaliser and pre-tokenizer of a ``tokenizers`` Unigram file."""
         tokenizer = json.loads(Path(path).read_bytes())
         model = tokenizer["model"]
         if model.get("type") != "Unigram":
@@ -71,7 +84,17 @@ class UnigramVocabulary:
             for i, (piece, score) in enumerate(model["vocab"])
             if i not in special and not re.fullmatch(_BYTE_PIECE, piece)
         }
-        return cls(scores, model.get("byte_fallback", False))
+        whole = tokenizers.Tokenizer.from_file(str(path))
+        normaliser, splitter = whole.normalizer, whole.pre_tokenizer
+
+        def split(text: str) -> list[str]:
+            if normaliser is not None:
+                text = normaliser.normalize_str(text)
+            if splitter is None:
+                return [text] if text else []
+            return [word for word, _ in splitter.pre_tokenize_str(text)]
+
+        return cls(scores, model.get("byte_fallback", False), split)
 
 
 def token_count(text: Column, vocabulary: UnigramVocabulary) -> Column:
@@ -111,11 +134,13 @@ class PieceCounter(dict):
     def count_text(self, utf8: bytes) -> int:
         if not utf8:
             return 0
-        text = utf8.decode(errors="replace").replace(WORD_MARK, " ")
-        return sum(map(self.__getitem__, text.removeprefix(" ").split(" ")))
+        text, split = utf8.decode(errors="replace"), self._vocabulary.split
+        # Marking a word only when it is not yet remembered saves a string for every word.
+        words = split(text) if split else text.replace(WORD_MARK, " ").removeprefix(" ").split(" ")
+        return sum(map(self.__getitem__, words))
 
     def __missing__(self, word: str) -> int:
-        count = self._viterbi(WORD_MARK + word)
+        count = self._viterbi(word if self._vocabulary.split else WORD_MARK + word)
         if len(word) <= _CACHED_WORD_CHARS:
             if len(self) >= _CACHED_WORDS:
                 self.clear()

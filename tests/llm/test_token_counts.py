@@ -1,11 +1,13 @@
 import os
+import random
 from pathlib import Path
 
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from methylmend.llm.queries import VOCABULARY_FILE
 from methylmend.llm.token_counts import PieceCounter, UnigramVocabulary, count_tokens
@@ -73,3 +75,57 @@ def test_a_saved_unigram_tokenizer_is_read_back(tmp_path):
     Tokenizer(models.BPE()).save(path)
     with pytest.raises(ValueError, match="no Unigram"):
         UnigramVocabulary.from_tokenizer_json(path)
+
+
+@pytest.fixture(scope="module")
+def tied_scores() -> dict[str, float]:
+    draw = random.Random(0)
+    stems = ["".join(draw.choices("abfié", k=draw.randint(1, 3))) for _ in range(90)]
+    pieces = ["▁", *stems[:60], *[f"▁{stem}" for stem in stems[60:]]]
+    return {piece: draw.choice([-0.5, -1.0, -1.5]) for piece in pieces}
+
+
+@pytest.fixture(scope="module")
+def untidy_texts() -> list[str]:
+    """Made-up texts with capitals, ligatures, wide letters, loose accents and odd white space."""
+    draw, parts = random.Random(1), [*"aabbfi  \t\n\xa0ABﬁａé字▁", "e\u0301"]
+    return ["".join(draw.choices(parts, k=length)) for length in [*range(200), 20_000]]
+
+
+def counts_in_spark(frame, texts: list[str], vocabulary: UnigramVocabulary) -> list[int]:
+    counted = count_tokens(frame(enumerate(texts), DOCS), vocabulary)
+    return [n_tokens for _, n_tokens in rows(counted, "doc_id", "n_tokens")]
+
+
+@pytest.mark.parametrize("marks_start", [True, False])
+def test_a_sentencepiece_unigram_model_is_counted_with_its_normaliser(
+    frame, tmp_path, tied_scores, untidy_texts, marks_start
+):
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    model = ModelProto.FromString(rules)
+    model.normalizer_spec.add_dummy_prefix = marks_start
+    model.normalizer_spec.remove_extra_whitespaces = model.normalizer_spec.escape_whitespaces = True
+    model.pieces.add(piece="<unk>", type="UNKNOWN")
+    for piece, score in tied_scores.items():
+        model.pieces.add(piece=piece, score=score)
+    (path := tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+
+    encoded = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(untidy_texts)
+    vocabulary = UnigramVocabulary.from_sentencepiece(path)
+    assert counts_in_spark(frame, untidy_texts, vocabulary) == list(map(len, encoded))
+
+
+@pytest.mark.parametrize("splits_words", [True, False])
+def test_a_saved_tokenizer_is_counted_with_its_normaliser(
+    frame, tmp_path, tied_scores, untidy_texts, splits_words
+):
+    tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *tied_scores.items()], 0))
+    tokenizer.normalizer = normalizers.Sequence([normalizers.NFKC(), normalizers.Lowercase()])
+    if splits_words:
+        steps = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Metaspace()]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+
+    expected = [len(tokenizer.encode(text)) for text in untidy_texts]
+    vocabulary = UnigramVocabulary.from_tokenizer_json(path)
+    assert counts_in_spark(frame, untidy_texts, vocabulary) == expected
