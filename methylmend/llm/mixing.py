@@ -2,24 +2,27 @@
 
 Spark reduces the corpus to its tokens per cell, a combination of one value of each dimension.
 Iterative proportional fitting rakes that table to the targets, which gives each cell a probability,
-and each document is kept by a draw of its own. Documents are never shuffled or sorted.
+and each document is kept by a draw of its own. Documents are never sorted, and shuffled only if
+the cells are too many to broadcast.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import zlib
 from collections import Counter
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.llm.joins import fresh_name
+from methylmend.llm.joins import fresh_name, look_up
+from methylmend.llm.raking import Target, Tempered, margins_of, rake, rake_in_spark
 from methylmend.llm.tasks import map_texts
+from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import MAX_BROADCAST_ROWS
 
 _log = logging.getLogger(__name__)
@@ -27,27 +30,22 @@ _log = logging.getLogger(__name__)
 _MIN_KEYWORD_BYTES = 7
 
 
-@dataclass(frozen=True)
-class Tempered:
-    """Targets in proportion to each value's own tokens to a power: 1 keeps them, 0 evens them."""
-
-    exponent: float
-
-
 @dataclass(frozen=True)
 class Mixture:
     """Sampling probabilities by cell.
 
     Attributes:
         dimensions: The columns whose values make a cell.
-        cells: Each ``cell`` as a struct, the ``tokens`` that it has, and its ``probability``.
+        cells: Each ``cell`` as a struct, its ``n_rows`` and ``tokens``, and its ``probability``.
         miss: The most by which a value's expected tokens miss its target, as a share of the
             budget. It is near 0 unless the corpus cannot meet all targets together.
+        few_cells: Whether the cells were counted and found few enough to broadcast.
     """
 
     dimensions: Sequence[str]
     cells: DataFrame
     miss: float
+    few_cells: bool
 
     def assign(
         self, documents: DataFrame, *, keys: Sequence[str] = ("doc_id",), seed: int = 0
@@ -58,11 +56,17 @@ class Mixture:
         rows with equal keys, null ones too, share a draw. An unknown cell has probability 0.
         """
         entry = fresh_name(documents, "entry")
-        table = F.broadcast(self.cells.select(F.struct("cell", "probability").alias(entry)))
+        cell = F.struct(*self.dimensions)
+        if self.few_cells:
+            table = F.broadcast(self.cells.select(F.struct("cell", "probability").alias(entry)))
+            found = documents.join(table, cell == F.col(entry)["cell"], "left")
+        else:
+            table = self.cells.withColumns({"key": F.col("cell"), "value": F.struct("probability")})
+            found = look_up(documents, cell, table, entry)
         probability = F.coalesce(F.col(entry)["probability"], F.lit(0.0))
+        lot = F.struct(probability.alias("p"), _draw(keys, seed).alias("draw"))
         return (
-            documents.join(table, F.struct(*self.dimensions) == F.col(entry)["cell"], "left")
-            .withColumn(entry, F.struct(probability.alias("p"), _draw(keys, seed).alias("draw")))
+            found.withColumn(entry, lot)
             .withColumn("probability", F.col(entry)["p"])
             .withColumn("selected", F.col(entry)["draw"] < F.col(entry)["p"])
             .drop(entry)
@@ -80,12 +84,13 @@ class Mixture:
 
 def fit_mixture(
     documents: DataFrame,
-    targets: Mapping[str, Mapping[Hashable, float] | Tempered],
+    targets: Mapping[str, Target],
     *,
     budget_share: float,
     tokens_column: str = "n_tokens",
     tolerance: float = 1e-7,
     max_sweeps: int = 2000,
+    max_local_cells: int = MAX_BROADCAST_ROWS,
 ) -> Mixture:
     """Calibrate probabilities that keep ``budget_share`` of all tokens, in the target shares.
 
@@ -95,85 +100,36 @@ def fit_mixture(
     share goes to the others. Targets that still conflict are logged and show in ``miss``.
 
     Null and negative token counts are 0, repeated rows count as often as they occur, and an
-    empty table gives an empty mixture. Dimensions are meant to be coarse: more cells than a
-    broadcast may have are an error.
+    empty table gives an empty mixture. Up to ``max_local_cells`` cells are raked in memory, and more
+    by ``rake_in_spark``. Targets that can be met give the same probabilities either way.
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("give at least one dimension, and a budget_share above 0 and at most 1")
-    n_tokens = F.sum(F.greatest(F.col(tokens_column), F.lit(0))).cast("double")
-    counted = documents.groupBy(F.struct(*targets).alias("cell")).agg(n_tokens.alias("tokens"))
-    cells = counted.orderBy("cell").limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if cells.num_rows > MAX_BROADCAST_ROWS:
-        raise ValueError(f"over {MAX_BROADCAST_ROWS} cells; group the rare values of a dimension")
-
-    tokens, combinations = cells["tokens"].to_numpy(), cells["cell"].to_pylist()
-    budget, margins = budget_share * tokens.sum(), []
     for dimension, target in targets.items():
-        values: dict[Hashable, int] = {}
-        codes = np.array([values.setdefault(c[dimension], len(values)) for c in combinations], int)
-        supply = np.bincount(codes, tokens)
-        if isinstance(target, Tempered):
-            weights = supply**target.exponent
-        else:
-            weights = np.array([target.get(value, 0) for value in values], float)
-        if not (np.isfinite(weights) & (weights >= 0)).all():
-            raise ValueError(f"the weights of {dimension} must be finite and not negative")
-        margins.append((codes, share_out(budget, weights, supply)))
-
-    probabilities, miss = rake(tokens, margins, tolerance * budget, max_sweeps)
+        numbers = [target.exponent] if isinstance(target, Tempered) else target.values()
+        if not all(0 <= number < math.inf for number in numbers):
+            raise ValueError(f"the target of {dimension} must be finite and not negative")
+    n_tokens = F.sum(F.greatest(F.col(tokens_column), F.lit(0))).cast("double")
+    cells = materialise(
+        documents.groupBy(F.struct(*targets).alias("cell")).agg(
+            F.count("*").alias("n_rows"), n_tokens.alias("tokens")
+        )
+    )
+    n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    budget, few_cells = budget_share * (total or 0), n_cells <= max_local_cells
+    limits = tolerance * budget, max_sweeps
+    if few_cells:
+        table = cells.orderBy("cell").toArrow()
+        margins = margins_of(table, targets, budget)
+        probabilities, miss = rake(table["tokens"].to_numpy(), margins, *limits)
+        table = table.append_column("probability", pa.array(probabilities, pa.float64()))
+        cells = documents.sparkSession.createDataFrame(table)
+    else:
+        cells, miss = rake_in_spark(cells, targets, budget, *limits)
     miss = miss / budget if budget else 0.0
     if miss > tolerance:
         _log.warning("the mixture misses a target by %.2g of the token budget", miss)
-    table = cells.append_column("probability", pa.array(probabilities, pa.float64()))
-    return Mixture(list(targets), documents.sparkSession.createDataFrame(table), miss)
-
-
-def share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarray:
-    """Divide a budget in proportion to ``weights``, giving nobody more than their ``supply``."""
-    spent = np.zeros(len(weights))
-    open_ = weights > 0
-    while open_.any():
-        offer = (budget - spent.sum()) * weights * open_ / weights[open_].sum()
-        short = offer > supply
-        if not short.any():
-            return spent + offer
-        spent[short] = supply[short]
-        open_ &= ~short
-    return spent
-
-
-def rake(
-    tokens: np.ndarray,
-    margins: Sequence[tuple[np.ndarray, np.ndarray]],
-    tolerance: float,
-    max_sweeps: int,
-) -> tuple[np.ndarray, float]:
-    """Iterative proportional fitting, with probabilities held to 1 at most.
-
-    A margin has each cell's value number and each value's wanted tokens. Returns the cells'
-    probabilities, and the most tokens by which they miss a wanted total.
-    """
-    log_rate = np.zeros(len(tokens))
-
-    def probabilities() -> np.ndarray:
-        return np.exp(np.minimum(log_rate, 0))
-
-    def totals(codes: np.ndarray) -> np.ndarray:
-        return np.bincount(codes, tokens * probabilities())
-
-    def miss() -> float:
-        return max(np.abs(totals(codes) - wanted).max(initial=0) for codes, wanted in margins)
-
-    for codes, wanted in margins:
-        log_rate[wanted[codes] <= 0] = -np.inf
-    for _ in range(max_sweeps):
-        if miss() <= tolerance:
-            break
-        for codes, wanted in margins:
-            reached = totals(codes)
-            factor = np.divide(wanted, reached, out=np.ones(len(wanted)), where=reached > 0)
-            log_rate += np.log(factor)[codes]
-    return probabilities(), float(miss())
+    return Mixture(list(targets), cells, miss, few_cells)
 
 
 def text_profile(text: Column, n_topics: int) -> Column:

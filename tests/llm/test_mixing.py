@@ -1,12 +1,17 @@
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from methylmend.llm.mixing import Tempered, fit_mixture, rake, share_out, text_profile
+from methylmend.llm.mixing import Tempered, fit_mixture, text_profile
+from methylmend.llm.raking import rake, share_out
 from tests.support import rows
 
 PROFILES = "doc_id long, source string, lang string, topic int, n_tokens long"
 
+in_memory_and_in_spark = pytest.mark.parametrize("plan", [{}, {"max_local_cells": 0}])
+
 
 def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
     tokens = np.array([400.0, 100, 200, 300])
@@ -18,6 +23,24 @@ def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
     assert kept[0, 0] * kept[1, 1] / (kept[0, 1] * kept[1, 0]) == pytest.approx(6)
 
 
+@settings(deadline=None)
+@given(st.integers(0, 10**6), st.floats(0.01, 1))
+def test_any_targets_give_probabilities_and_their_true_miss(seed, budget_share):
+    draw = np.random.default_rng(seed)
+    tokens = np.floor(draw.lognormal(3, 4, 30))
+    margins = []
+    for n_values in (8, 3, 2):
+        codes = np.unique(draw.integers(0, n_values, 30), return_inverse=True)[1]
+        supply = np.bincount(codes, tokens)
+        weights = draw.integers(0, 9, len(supply)).astype(float)
+        margins.append((codes, share_out(budget_share * tokens.sum(), weights, supply)))
+    with np.errstate(over="raise", invalid="raise"):
+        probabilities, miss = rake(tokens, margins, 0, 2000)
+    assert ((0 <= probabilities) & (probabilities <= 1)).all()
+    gaps = [np.bincount(codes, tokens * probabilities) - wanted for codes, wanted in margins]
+    assert miss == np.abs(np.concatenate(gaps)).max()
+
+
 def test_what_a_scarce_value_cannot_give_goes_to_the_others():
     shares = share_out(100, np.array([2.0, 1, 1, 0]), np.array([10.0, 30, 500, 500]))
     assert shares.tolist() == [10, 30, 60, 0]
@@ -44,23 +67,54 @@ def test_the_sample_follows_three_margins_at_once(frame):
     assert rows(again, "doc_id") == [(i,) for i in sorted(assigned.doc_id[assigned.selected])]
 
 
-def test_conflicting_targets_are_reported(frame, caplog):
+def test_raking_in_spark_gives_the_probabilities_of_raking_in_memory(frame, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    draw = np.random.default_rng(1)
+    hosts = [f"host{n}" if n % 3 else None for n in draw.integers(0, 400, 6000)]
+    lang = draw.choice(["en", "de", None], 6000, p=[0.6, 0.3, 0.1]).tolist()
+    topics, tokens = draw.integers(0, 3, 6000).tolist(), draw.integers(1, 200, 6000).tolist()
+    documents = frame(zip(range(6000), hosts, lang, topics, tokens), PROFILES)
+    targets = {"lang": {"en": 5, "de": 4, None: 1}, "source": Tempered(0.3), "topic": Tempered(0)}
+    local, spread = (
+        fit_mixture(documents, targets, budget_share=0.45, max_local_cells=limit)
+        for limit in (10_000, 100)
+    )
+    assert local.few_cells and not spread.few_cells and spread.miss < 1e-6
+    expected, found = (
+        dict(rows(mixture.assign(documents), "doc_id", "probability"))
+        for mixture in (local, spread)
+    )
+    assert found == pytest.approx(expected, abs=1e-5) and max(found.values()) == 1
+    assert rows(spread.sample(documents)) == rows(local.sample(documents))
+
+
+def test_more_sources_than_a_broadcast_holds_are_evened_out(spark):
+    documents = spark.range(210_000).selectExpr("id doc_id", "id source", "1 + id % 3 * 4 n_tokens")
+    mixture = fit_mixture(documents, {"source": Tempered(0)}, budget_share=0.6)
+    assigned = mixture.assign(documents).select("n_tokens", F.round("probability", 9))
+    assert not mixture.few_cells and mixture.miss < 1e-9
+    assert rows(assigned.distinct()) == [(1, 1), (5, 0.8), (9, round(4 / 9, 9))]
+
+
+@in_memory_and_in_spark
+def test_conflicting_targets_are_reported(frame, caplog, plan):
     documents = frame([(1, "a", "en", 0, 100), (2, "b", "de", 0, 100)], PROFILES)
     targets = {"source": {"a": 9, "b": 1}, "lang": {"en": 1, "de": 9}}
-    assert fit_mixture(documents, targets, budget_share=0.5).miss == pytest.approx(0.8)
+    assert fit_mixture(documents, targets, budget_share=0.5, **plan).miss == pytest.approx(0.8)
     assert "misses a target" in caplog.text
 
 
-def test_odd_rows_keep_their_columns(frame):
+@in_memory_and_in_spark
+def test_odd_rows_keep_their_columns(frame, plan):
     kept = [(None, "a", None, None, 5), (1, "a", "en", 0, 7), (1, "a", "en", 0, 7)]
     kept += [(2, "a", "en", 0, None), (3, "a", "en", 0, -4)]
-    given = [(*row, "own") for row in [*kept, (4, "unwanted", "en", 0, 9)]]
-    documents = frame(given, f"{PROFILES}, probability string")
-    mixture = fit_mixture(documents, {"source": {"a": 1, "absent": 1}}, budget_share=1)
-    assert rows(mixture.sample(documents)) == given[:-1]
+    marked = [(*row, "own") for row in [*kept, (4, "unwanted", "en", 0, 9)]]
+    documents = frame(marked, f"{PROFILES}, probability string")
+    mixture = fit_mixture(documents, {"source": {"a": 1, "absent": 1}}, budget_share=1, **plan)
+    assert rows(mixture.sample(documents)) == marked[:-1]
 
     nothing = frame([], PROFILES)
-    empty = fit_mixture(nothing, {"source": Tempered(0.5)}, budget_share=0.5)
+    empty = fit_mixture(nothing, {"source": Tempered(0.5)}, budget_share=0.5, **plan)
     assert rows(empty.sample(nothing)) == rows(empty.sample(documents)) == []
 
 
