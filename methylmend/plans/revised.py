@@ -11,7 +11,7 @@ from methylmend.columns import RESULT_COLUMNS, SAMPLE, SAMPLE_SITE
 from methylmend.functions.strands import site_start
 from methylmend.operators.coverage import ceilings_of_counts, count_coverages
 from methylmend.operators.joins import join_sites
-from methylmend.operators.revisions import apply_revisions
+from methylmend.operators.revisions import apply_revisions, result_changes
 from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
 from methylmend.plans.updates import CallStore
@@ -43,12 +43,7 @@ class RevisedImputation:
 
     def read(self, samples: DataFrame | None = None) -> DataFrame:
         """The current result, of all samples or of the given ones."""
-        stored, version = self._rows.read(samples), F.col("version")
-        base, patches = stored.where(version == 0), stored.where(version > 0)
-        untouched = join_sites(base, patches.select(*SAMPLE_SITE), "left_anti")
-        age = F.row_number().over(Window.partitionBy(*SAMPLE_SITE).orderBy(version.desc()))
-        patched = patches.withColumn("age", age).where((F.col("age") == 1) & ~F.col("deleted"))
-        return untouched.select(*_COLUMNS).unionByName(patched.select(*_COLUMNS))
+        return _latest(self._rows.read(samples))
 
     def rebuild(self, samples: DataFrame | None = None) -> None:
         """Impute all or some samples from scratch: at first, and after their calls are reloaded."""
@@ -58,15 +53,33 @@ class RevisedImputation:
         histograms = count_coverages(cohort.rated).join(merges, SAMPLE, "left").fillna(0)
         self._ledger.replace(histograms, samples_without(cohort.roster, histograms))
 
-    def refresh(self, samples: DataFrame | None = None) -> None:
-        """Catch up with the store's revisions. Without any news nothing is written."""
+    def refresh(self, samples: DataFrame | None = None) -> DataFrame:
+        """Catch up with the store's revisions. Without any news nothing is written.
+
+        Returns the samples that were behind, with the merge that each had ``done`` until now.
+        """
         reflected = self._ledger.read(samples).groupBy(SAMPLE).agg(F.max("merge_no").alias("done"))
-        states = evaluate(self.store.last_merges(samples).join(reflected, SAMPLE, "left"))
-        unknown, behind = states.where("done IS NULL"), states.where("done < merge_no")
+        states = self.store.last_merges(samples).join(reflected, SAMPLE, "left")
+        stale = evaluate(states.where("done IS NULL OR done < merge_no"))
+        unknown, behind = stale.where("done IS NULL"), stale.where("done IS NOT NULL")
         if not unknown.isEmpty():
             self.rebuild(unknown.select(SAMPLE))
         if not behind.isEmpty():
             self._patch(broadcast_if_small(behind))
+        return stale.drop("merge_no")
+
+    def changes_of(self, refreshed: DataFrame) -> DataFrame:
+        """The ``result_changes`` since the ``refresh`` that returned ``refreshed`` began.
+
+        Only patched sites are compared, so ask before the next ``compact``. All rows of a sample
+        that had to be built from scratch count as inserted.
+        """
+        stored = self._rows.read(refreshed.select(SAMPLE))
+        stored = stored.join(broadcast_if_small(refreshed), SAMPLE)
+        is_old = F.col("version") <= F.coalesce("done", F.lit(-1))
+        patched = stored.where(~is_old).select(*SAMPLE_SITE)
+        history = materialise(join_sites(stored, patched, "left_semi"))
+        return result_changes(_latest(history.where(is_old)), _latest(history))
 
     def compact(self) -> None:
         """Rebuild the samples whose patches have become a burden to readers."""
@@ -159,6 +172,16 @@ class RevisedImputation:
         return site_start(start, F.col("strand")) if self.options.collapse else start
 
 
+def _latest(stored: DataFrame) -> DataFrame:
+    """Each site's row of the highest version, unless that one deletes it."""
+    version = F.col("version")
+    base, patches = stored.where(version == 0), stored.where(version > 0)
+    untouched = join_sites(base, patches.select(*SAMPLE_SITE), "left_anti")
+    age = F.row_number().over(Window.partitionBy(*SAMPLE_SITE).orderBy(version.desc()))
+    patched = patches.withColumn("age", age).where((F.col("age") == 1) & ~F.col("deleted"))
+    return untouched.select(*_COLUMNS).unionByName(patched.select(*_COLUMNS))
+
+
 def _stretches(rows: DataFrame, stretch: Column) -> DataFrame:
     return rows.select(SAMPLE, "chr", stretch.alias("stretch")).distinct()
 

@@ -4,13 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from methylmend.operators.calls import valid_calls
-from methylmend.plans.updates import (
-    CallStore,
-    apply_blacklist,
-    in_order_of_arrival,
-    reimpute_samples,
-)
+from methylmend.plans.revised import RevisedImputation
+from methylmend.plans.updates import CallStore, apply_blacklist, in_order_of_arrival
 from methylmend.queries.study import Output, Study
 from methylmend.sources import schemas
 
@@ -29,12 +24,15 @@ def upsert_call_revisions(
 def reimpute_revised_calls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring a stored imputation up to date after corrections, and list the rows that changed."""
+    """Bring a stored imputation up to date after corrections, and list the rows that changed.
+
+    Only those rows are written again, as patches. Read the table through ``RevisedImputation``.
+    """
     study, output = Study(spark, data_dir), Output(spark, output_dir)
-    calls, sites, revisions = store_calls(study, output), study.sites(), study.revisions()
-    results = output.store(calls.cohort(sites).interpolated, "imputed", schemas.RESULT)
-    calls.merge(revisions)
-    return reimpute_samples(results, calls, valid_calls(revisions), sites)
+    results = RevisedImputation(store_calls(study, output), study.sites(), output.path("revised"))
+    results.rebuild()
+    results.store.merge(study.revisions())
+    return results.changes_of(results.refresh())
 
 
 def reimpute_new_blacklist(

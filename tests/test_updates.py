@@ -5,9 +5,11 @@ import random
 import pytest
 
 from methylmend import Cohort, ImputeOptions
+from methylmend.operators.revisions import result_changes
 from methylmend.plans.revised import RevisedImputation
 from methylmend.plans.updates import CallStore, apply_blacklist, reimpute_samples
 from methylmend.queries.study import Study
+from methylmend.runtime.scratch import materialise
 from methylmend.sources import sample_table, schemas
 from methylmend.sources.sample_table import SampleTable
 from tests.support import assert_same_rows, revision, rows, site_calls, study_dir
@@ -101,10 +103,21 @@ def revised(spark, frame, tmp_path):
 
 
 def take_in(results: RevisedImputation, revisions) -> None:
+    before = materialise(results.read())
     results.store.merge(revisions)
-    results.refresh()
-    anew = results.store.cohort(results.sites, results.options)
-    assert_same_rows(results.read(), anew.interpolated)
+    changes = results.changes_of(results.refresh())
+    anew = materialise(results.store.cohort(results.sites, results.options).interpolated)
+    assert_same_rows(results.read(), anew)
+    assert_same_rows(changes, result_changes(before, anew))
+
+
+def test_changes_are_listed_against_earlier_patches_and_only_once(frame, revised):
+    results = revised(ImputeOptions(max_distance=15))
+    take_in(results, frame([revision(1, "s", 5000, day=1, coverage=None)], schemas.REVISIONS))
+    assert results.read().where("start_pos = 5000").isEmpty()
+    take_in(results, frame([revision(2, "s", 5000, day=2, coverage=9)], schemas.REVISIONS))
+    assert results.read().where("start_pos = 5000").count() == 1
+    assert results.changes_of(results.refresh()).isEmpty()
 
 
 def test_a_revision_writes_its_surroundings_and_an_old_one_nothing(
