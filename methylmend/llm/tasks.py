@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -41,8 +43,19 @@ def map_texts(
             results = [function(*[value.as_py() for value in row]) for row in rows]
             yield pa.array(results, arrow_type)
 
-    utf8 = F.coalesce(text.cast("string"), F.lit("")).cast("binary")
-    return F.arrow_udf(map_batches, spark_type)(utf8, *others)
+    return F.arrow_udf(map_batches, spark_type)(utf8_of(text), *others)
+
+
+def utf8_of(text: Column) -> Column:
+    """A text's bytes, and none for null."""
+    return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
+
+
+def in_pieces(texts: pa.Array, n_bytes: int = 2 << 20) -> list[pa.Array]:
+    """Cut a batch between its texts, for work whose memory is a multiple of their bytes."""
+    piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(texts)]
+    return [texts[start:stop] for start, stop in pairwise(cuts)]
 
 
 def map_vectors(vectors: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
@@ -58,7 +71,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more equally long lists of numbers, as the rows of a matrix."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return lists.flatten().to_numpy().reshape(len(lists), len(lists[0]))
 
 
 def pack(*arrays: np.ndarray) -> bytes:
