@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from methylmend.llm.decontamination import Benchmark, find_contamination
 from methylmend.llm.html_extraction import extract_main_text
 from methylmend.llm.joins import fresh_name
+from methylmend.llm.lexical_search import BM25, rank_documents
 from methylmend.llm.licences import labels_of, scan_licences
+from methylmend.llm.line_dedup import drop_shared_lines
 from methylmend.llm.mixing import Mixture, Tempered, fit_mixture, text_profile
 from methylmend.llm.neighbours import VantageIndex
 from methylmend.llm.quality import DEFAULT_THRESHOLD, QualityClassifier, measure_documents
@@ -43,6 +45,7 @@ URL_RULES = (
 MIXTURE_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.7)}
 MIXTURE_BUDGET_SHARE = 0.5
 N_TOPICS = 8
+N_RANKED, RANKING = 20, BM25(k1_tenths=12, b_percent=25)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -157,6 +160,19 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_mixture(profiles).assign(profiles)
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents whose words match each benchmark item best, by BM25."""
+    documents, items = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return rank_documents(documents, items, N_RANKED, RANKING)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, and a digest of the text that stays."""
+    return drop_shared_lines(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def train_quality_classifier(measured: DataFrame, labels: DataFrame) -> QualityClassifier:
     """Trust the documents that are labelled good. A fifth of all is held out, to judge by."""
     usable = measured.where(~_held_out() | F.col("doc_id").isNull())

@@ -71,3 +71,50 @@ FROM parts p LEFT JOIN rules r
   ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
+
+RANKED_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL SELECT DISTINCT false, item_id, text FROM benchmark
+), counted AS (
+    SELECT is_document, id, term, count(*) AS tf FROM (
+        SELECT is_document, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    ) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT id) AS n_documents, sum(tf) AS total_length FROM counted WHERE is_document
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+           count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY id) AS length
+    FROM counted WHERE is_document
+), scored AS (
+    SELECT i.id AS item_id, doc_id, sum(
+        i.tf * floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT * (1000000000 * p.tf
+            // (1000 * p.tf + 12 * (75 + 25 * length * n_documents // total_length)))
+    )::BIGINT AS score
+    FROM counted i JOIN postings p USING (term), corpus WHERE NOT is_document GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""
+
+DEDUPLICATED_LINES = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS place FROM split)
+), judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

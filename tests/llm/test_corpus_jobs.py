@@ -113,3 +113,14 @@ def test_the_mixture_is_half_of_the_tokens_in_tempered_shares(result):
     tempered = mixed.groupby("lang").n_tokens.sum() ** 0.7
     shares = expected.groupby(mixed.lang).sum() / expected.sum()
     assert shares.tolist() == pytest.approx((tempered / tempered.sum()).tolist(), abs=1e-5)
+
+
+@of(queries.ranked_documents)
+def test_documents_are_ranked_as_in_sql(result, data_dir):
+    assert_same_rows(result, run_sql(queries_sql.RANKED_DOCUMENTS, data_dir))
+
+
+@of(queries.deduplicated_lines)
+def test_lines_are_dropped_as_in_sql(result, data_dir):
+    assert 0 < sum(result["n_dropped"].to_pylist()) < sum(result["n_lines"].to_pylist())
+    assert_same_rows(result, run_sql(queries_sql.DEDUPLICATED_LINES, data_dir))
