@@ -26,7 +26,6 @@ from methylmend.llm.mixing import Mixture, Tempered, fit_mixture, text_profile
 from methylmend.llm.neighbours import VantageIndex
 from methylmend.llm.quality import DEFAULT_THRESHOLD, QualityClassifier, measure_documents
 from methylmend.llm.simhash import group_near_duplicates
-from methylmend.llm.tasks import limit_batch_bytes
 from methylmend.llm.token_counts import UnigramVocabulary, count_tokens
 from methylmend.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mentions_spam
 from methylmend.llm.warc import archived_pages, read_index, read_records, write_archives
@@ -49,7 +48,6 @@ N_RANKED, RANKING = 20, BM25(k1_tenths=12, b_percent=25)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    limit_batch_bytes(spark)
     return spark.read.parquet(escape_pattern(f"{data_dir}/{name}.parquet"))
 
 
