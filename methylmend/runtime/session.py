@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A call takes about five bytes in Parquet, so the default of 4 MB is a million rows.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Keeps the batches that Python tasks get small, however long their texts are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Lets streaming batches and successive jobs share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
