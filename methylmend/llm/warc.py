@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from methylmend.llm.joins import look_up
-from methylmend.llm.tasks import BATCH_BYTES
 from methylmend.llm.warc_normaliser import GZIP, INDEX_SCHEMA, INDEX_SUFFIX, split_record
 from methylmend.runtime.files import Folder, escape_pattern
 from methylmend.runtime.sizing import spread
@@ -27,6 +26,7 @@ RESPONSE, REVISIT = "response", "revisit"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = "archive string, offset long, headers map<string, string>, http string, payload binary"
 _SPAN_BITS = 23
+_BATCH_BYTES = 8 << 20
 
 
 def write_archives(
@@ -163,7 +163,7 @@ def _fetch(
                 headers, http, payload = split_record(record)
                 records.append({**member, "headers": headers, "http": http, "payload": payload})
                 n_bytes += len(record)
-                if n_bytes >= BATCH_BYTES:
+                if n_bytes >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(records, schema)
                     records, n_bytes = [], 0
     yield pa.RecordBatch.from_pylist(records, schema)
