@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from methylmend.columns import CALL_COLUMNS, CALL_KEY, SAMPLE, SITE
 from methylmend.functions.calls import is_valid_call, normalise_chr, normalise_strand, reading
+from methylmend.operators.rivals import best_readings
 from methylmend.runtime.sizing import broadcast_if_small
 
 
@@ -25,8 +26,7 @@ def invalid_calls(calls: DataFrame) -> DataFrame:
 def best_calls(valid: DataFrame) -> DataFrame:
     """One call per sample, position and strand: the deepest, then the most methylated."""
     return (
-        valid.groupBy(*CALL_KEY)
-        .agg(F.max(reading()).alias("best"))
+        best_readings(valid.withColumn("best", reading()), CALL_KEY, "best")
         .select(*CALL_KEY, (F.col("start_pos") + 1).alias("end_pos"), "best.*")
         .select(*CALL_COLUMNS)
     )

@@ -13,6 +13,7 @@ from methylmend.functions.strands import (
     total_coverage,
     weighted_methylation,
 )
+from methylmend.operators.rivals import best_readings
 
 
 def split_strands(valid: DataFrame) -> DataFrame:
@@ -36,9 +37,7 @@ def pair_strands(split: DataFrame) -> DataFrame:
     A single aggregation settles rival calls and pairs the strands, and copies collapse before
     the shuffle. Its output is a valid input, so stored pairs can absorb later calls.
     """
-    return split.groupBy(*SAMPLE_SITE).agg(
-        F.max("plus").alias("plus"), F.max("minus").alias("minus")
-    )
+    return best_readings(split, SAMPLE_SITE, "plus", "minus")
 
 
 def drop_uncovered(pairs: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,13 @@ from methylmend import Cohort, ImputeOptions, SearchOptions
 from methylmend.functions.calls import normalise_chr
 from methylmend.operators.calls import best_calls, invalid_calls, valid_calls
 from methylmend.operators.coverage import coverage_ceilings
-from methylmend.operators.strands import deepest_strand, keep_strands, merge_strands
+from methylmend.operators.strands import (
+    deepest_strand,
+    keep_strands,
+    merge_strands,
+    pair_strands,
+    split_strands,
+)
 from methylmend.sources import schemas
 from tests.support import rows, site_calls
 
@@ -52,6 +61,27 @@ def test_the_deepest_rival_wins_and_nulls_lose(frame):
     assert rows(kept, "start_pos", "coverage", "percent_methylated") == [(0, 5, 20), (2, 0, None)]
 
 
+def test_rivals_are_settled_exactly_for_all_legal_values(frame):
+    landmarks = [0.0, 1e-7, 0.1, 33.33, 100 / 3, 100.0, *(2.0**e for e in range(-1074, 7))]
+    near = {math.nextafter(p, to, steps=n) for p in landmarks for to in (0, 100) for n in range(3)}
+    percents = [None, *sorted(near)]
+    coverages = [None, 0, 1, 2**30 - 1, 2**30, 2**53, 2**53 + 1, 2**63 - 2, 2**63 - 1]
+    ordered = [(coverage, percent) for coverage in coverages for percent in percents]
+    draw = random.Random(0)
+    contests = [(n, n + 1) for n in range(len(ordered) - 1)] + [(0,)]
+    contests += [draw.sample(range(len(ordered)), 3) for _ in range(2000)]
+    calls = [
+        ("s", "1", 2 * site + shift, None, strand, *ordered[rank])
+        for site, ranks in enumerate(contests)
+        for shift, strand, step in ((0, "+", 1), (1, "-", -1))
+        for rank in ranks[::step]
+    ]
+    pairs = pair_strands(split_strands(frame(calls, schemas.CALLS))).toArrow().sort_by("start_pos")
+    for strand in ("plus", "minus"):
+        winners = [tuple(reading.values()) for reading in pairs[strand].to_pylist()]
+        assert winners == [ordered[max(ranks)] for ranks in contests]
+
+
 def test_calls_without_reads_or_values_still_name_their_strand(frame):
     calls = [(0, "-", 4, 1.0), (10, "+", None, 80.0), (11, "-", 7, 20.0)]
     calls += [(20, "+", None, None), (21, "-", 7, 20.0)]
