@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE
 from methylmend.options import ImputeOptions
-from methylmend.runtime.sizing import broadcast_if_small
+from methylmend.runtime.sizing import sized_lookup
 
 TRUSTED, UNMEASURED = "trusted", "unmeasured"
 
@@ -68,8 +68,17 @@ def with_coverage_excess(
 
     The ceiling is taken over all the given rows, so filter afterwards. They are read twice.
     """
-    ceilings = coverage_ceilings(measurements, quantile).select(SAMPLE, "ceiling_coverage")
-    return measurements.join(broadcast_if_small(ceilings), SAMPLE, "left").select(
+    return with_excess_over(measurements, ceiling_lookup(measurements, quantile)[0])
+
+
+def ceiling_lookup(measurements: DataFrame, quantile: float) -> tuple[DataFrame, int]:
+    """The ceilings, ready for ``with_excess_over``, and the number of samples that have one."""
+    ceilings = coverage_ceilings(measurements, quantile)
+    return sized_lookup(ceilings.select(SAMPLE, "ceiling_coverage"))
+
+
+def with_excess_over(measurements: DataFrame, ceilings: DataFrame) -> DataFrame:
+    return measurements.join(ceilings, SAMPLE, "left").select(
         *measurements.columns,
         (F.col("total_coverage") - F.col("ceiling_coverage")).alias("coverage_excess"),
     )

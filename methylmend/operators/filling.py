@@ -9,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.columns import RESULT_COLUMNS, SAMPLE_SITE, VALUE_COLUMNS
+from methylmend.columns import RESULT_COLUMNS, SAMPLE_SITE
 from methylmend.functions.estimates import (
     clip_percent,
     interpolate,
     interpolated_methylation,
     sample_label,
 )
-from methylmend.operators.coverage import is_trusted, mask_untrusted
+from methylmend.operators.coverage import mask_untrusted
 from methylmend.operators.joins import join_sites
-from methylmend.operators.neighbours import reachable_gaps
 from methylmend.operators.series import Series, bridges
 
 
@@ -35,29 +34,6 @@ def interpolate_gaps(gaps: DataFrame) -> DataFrame:
     return as_result(gaps, F.coalesce(value, interpolated_methylation()), value.isNull())
 
 
-def interpolate_within(measured: DataFrame, sites: DataFrame, reach: int) -> DataFrame:
-    """The trusted sites, and the gaps that have a trusted site within ``reach`` on each side.
-
-    Trusted rows go straight to the result. A gap keeps the strand and coverage of its own
-    distrusted measurement, if it has one.
-    """
-    trusted = measured.where(is_trusted())
-    distrusted = measured.where(~is_trusted()).select(*SAMPLE_SITE, "strand", "total_coverage")
-    gaps = join_sites(reachable_gaps(trusted, sites, reach), distrusted, "left")
-    return as_result(trusted, F.col("methylation"), F.lit(False)).unionByName(
-        as_result(gaps, interpolated_methylation(), F.lit(True))
-    )
-
-
-def values_within(trusted: DataFrame, sites: DataFrame, reach: int) -> DataFrame:
-    """The rows of ``interpolate_within``, with only the columns in ``VALUE_COLUMNS``."""
-    gaps = reachable_gaps(trusted, sites, reach).withColumns(
-        {"methylation": interpolated_methylation(), "imputed": F.lit(True)}
-    )
-    kept = trusted.withColumn("imputed", F.lit(False))
-    return kept.select(*VALUE_COLUMNS).unionByName(gaps.select(*VALUE_COLUMNS))
-
-
 def merge_predictions(aligned: DataFrame, predictions: DataFrame) -> DataFrame:
     """Mask the untrusted values and add ``prediction``, null for sites that were not scored."""
     predicted = predictions.select(*SAMPLE_SITE, "prediction")

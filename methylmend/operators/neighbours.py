@@ -7,19 +7,17 @@ and ``f_start``, ``f_meth`` and ``f_dist`` for the one that follows. Any row who
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE
 from methylmend.operators.alignment import for_every_sample
-from methylmend.operators.series import (
-    TILE,
-    Series,
-    anchors_on_grid,
-    bridges,
-    grid_points_on,
-    nearest_anchors,
-)
+from methylmend.operators.grid import Grid
+from methylmend.operators.series import Series, nearest_anchors
+
+SAMPLES_PER_LANE = 256
 
 GENOME = Series(keys=(SAMPLE, "chr"), position="start_pos")
 CHROMOSOMES = Series(keys=("chr",), position="start_pos")
@@ -36,28 +34,27 @@ def with_other_neighbours(rows: DataFrame, reach: int | None, series: Series = G
     return _flatten(found)
 
 
-def every_site_with_neighbours(
-    measured: DataFrame, sites: DataFrame, samples: DataFrame, series: Series = GENOME
-) -> DataFrame:
+def site_grid(sites: DataFrame, n_samples: int) -> Grid:
+    """A catalogue as the grid for a cohort of about this size."""
+    return Grid(sites, GENOME, max(1, math.ceil(n_samples / SAMPLES_PER_LANE)))
+
+
+def every_site_with_neighbours(measured: DataFrame, grid: Grid, samples: DataFrame) -> DataFrame:
     """Every sample at every catalogue site, with its nearest values at any distance.
 
     ``measured`` has catalogue sites only. Its other columns are null where a sample has no row.
     """
-    tiles = sites.select("chr", series.tile_of(F.col("start_pos")).alias(TILE)).distinct()
+    tiles = grid.tiles.drop("count")
     every_tile = for_every_sample(tiles, samples, tiles.columns)
-    return _flatten(anchors_on_grid(measured, every_tile, sites, series, F.col("methylation")))
+    return _flatten(grid.everywhere(measured, F.col("methylation"), every_tile))
 
 
-def reachable_gaps(
-    known: DataFrame, sites: DataFrame, reach: int, series: Series = GENOME
-) -> DataFrame:
-    """The catalogue sites that lie between two known values and within ``reach`` of both.
+def reachable_sites(measured: DataFrame, grid: Grid, reach: int) -> DataFrame:
+    """The catalogue sites that have a value, or have one within ``reach`` on each side.
 
-    The catalogue is looked up only between neighbours that are close enough. So the work follows
-    what a sample measured, and a sample with few sites is cheap however large the catalogue is.
+    Measurements outside the catalogue are dropped on the way, and are nobody's neighbour.
     """
-    spans = bridges(known, series, F.col("methylation"), reach)
-    return _flatten(grid_points_on(spans, sites, series, reach))
+    return _flatten(grid.within(measured, F.col("methylation"), reach))
 
 
 def _flatten(found: DataFrame) -> DataFrame:

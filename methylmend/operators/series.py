@@ -82,36 +82,6 @@ def nearest_anchors(
     return found.withColumns(sides).select(*rows.columns, *sides)
 
 
-def anchors_on_grid(
-    rows: DataFrame, tiles: DataFrame, grid: DataFrame, series: Series, value: Column
-) -> DataFrame:
-    """``nearest_anchors`` at any distance, for every point of ``grid`` in each of ``tiles``.
-
-    ``tiles`` has the keys and ``TILE``. ``rows`` lie on those points, and lend the points their
-    other columns. The search runs on the rows alone; each then stands for the span up to the next,
-    and spans become points last. So the dense result is neither shuffled nor stored.
-    """
-    position, start = F.col(series.position), F.shiftleft(TILE, series.tile_bits)
-    tiled = _mark_anchors(rows, series, value).withColumn(TILE, series.tile_of(position))
-    # An empty row just before each tile stands for the span up to the tile's first row.
-    opened = tiled.unionByName(tiles.withColumn(series.position, start - 1), True)
-    following = F.lead(position).over(series.inside_tile())
-    last = F.coalesce(following - 1, start + (series.tile_width - 1))
-    spans = (
-        _carry_across(_search_tiles(opened, series).withColumn("last", last), series)
-        .withColumn("first", F.greatest(position, start))
-        .withColumnRenamed(series.position, "_own")
-    )
-    on_row = position == F.col("_own")
-    lent = [name for name in rows.columns if name not in (*series.keys, series.position)]
-    return grid_points_on(spans, grid, series, series.tile_width // 4).select(
-        *dict.fromkeys([*series.keys, *grid.columns]),
-        *[F.when(on_row, F.col(name)).alias(name) for name in lent],
-        F.coalesce("_anchor", "before").alias("before"),
-        F.coalesce(F.when(on_row, F.col("_anchor")), "after").alias("after"),
-    )
-
-
 def _mark_anchors(rows: DataFrame, series: Series, value: Column) -> DataFrame:
     anchor = F.struct(F.col(series.position).alias("position"), value.alias("value"))
     return rows.withColumn("_anchor", F.when(value.isNotNull(), anchor))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,18 @@ from methylmend.operators.alignment import (
 from methylmend.operators.calls import best_calls, valid_calls
 from methylmend.operators.coverage import (
     UNMEASURED,
+    ceiling_lookup,
     is_trusted,
     mask_untrusted,
     measurement_status,
-    with_coverage_excess,
+    with_excess_over,
 )
-from methylmend.operators.filling import interpolate_gaps, interpolate_within, values_within
+from methylmend.operators.filling import interpolate_gaps
+from methylmend.operators.grid import Grid
 from methylmend.operators.neighbours import (
     every_site_with_neighbours,
-    reachable_gaps,
+    reachable_sites,
+    site_grid,
     with_other_neighbours,
 )
 from methylmend.operators.strands import deepest_strand, keep_strands, merge_strands
@@ -40,6 +44,8 @@ from methylmend.sources.sample_table import samples_without
 
 MODEL_COLUMNS = [*SAMPLE_SITE, LABEL, *FEATURES]
 
+_DESCRIBED = [*MERGED_COLUMNS, "status"]
+
 
 def load_sites(
     spark: SparkSession,
@@ -60,6 +66,11 @@ def measure(valid: DataFrame, options: ImputeOptions = ImputeOptions()) -> DataF
     return keep_strands(best_calls(valid))
 
 
+class _Stored(NamedTuple):
+    rows: DataFrame
+    grid: Grid
+
+
 @dataclass(frozen=True)
 class Cohort:
     """Any number of samples on one catalogue, processed as one table.
@@ -80,6 +91,7 @@ class Cohort:
     roster: DataFrame
     options: ImputeOptions = ImputeOptions()
     prepared: bool = False
+    _store: list[_Stored] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def from_calls(
@@ -114,17 +126,19 @@ class Cohort:
         """One row per sample."""
         return evaluate(self.roster.select(SAMPLE).distinct())
 
+    @cached_property
+    def judged(self) -> DataFrame:
+        """Every measurement, eligible or not, with its ``coverage_excess`` and ``status``."""
+        return self._stored(with_eligibility=False).rows.drop("end_pos", "eligible")
+
     @cached_property
     def rated(self) -> DataFrame:
-        """Every measurement with ``end_pos``, ``eligible``, ``coverage_excess`` and ``status``.
+        """``judged`` with ``eligible`` and the catalogue's ``end_pos``.
 
         Sites that are not eligible are still here, because they count towards the ceiling.
         """
-        columns = [*MERGED_COLUMNS, "coverage_excess"] if self.prepared else MERGED_COLUMNS
-        rated = materialise(mark_eligible(self.measurements.select(*columns), self.sites))
-        if not self.prepared:
-            rated = with_coverage_excess(rated, self.options.ceiling_quantile)
-        return rated.withColumn("status", measurement_status(self.options.min_cov))
+        rows = self._stored(with_eligibility=True).rows
+        return rows if "eligible" in rows.columns else mark_eligible(rows, self.sites)
 
     @cached_property
     def measured(self) -> DataFrame:
@@ -145,7 +159,12 @@ class Cohort:
     @cached_property
     def gaps(self) -> DataFrame:
         """``aligned``, masked, with the nearest trusted sites at any distance."""
-        return self._on_every_site(mask_untrusted(self.measured).select(*MERGED_COLUMNS, "status"))
+        return self._on_every_site(mask_untrusted(self.measured).select(*_DESCRIBED))
+
+    @cached_property
+    def reachable(self) -> DataFrame:
+        """The rows of ``gaps`` whose two neighbours are within the distance limit."""
+        return self._within_reach(lambda rows: mask_untrusted(rows).select(*_DESCRIBED))
 
     @cached_property
     def interpolated(self) -> DataFrame:
@@ -154,9 +173,7 @@ class Cohort:
         Gaps out of reach are left out. Without a distance limit every site is kept, and a gap at
         the end of a chromosome is labelled as imputed but has no value.
         """
-        if self.options.reach is None:
-            return interpolate_gaps(self.gaps)
-        return interpolate_within(self.measured, self.sites, self.options.reach)
+        return interpolate_gaps(self.reachable)
 
     @property
     def without_result(self) -> DataFrame | None:
@@ -165,10 +182,9 @@ class Cohort:
 
     @cached_property
     def values(self) -> DataFrame:
-        """``interpolated`` with only ``methylation`` and ``imputed``, which saves a join."""
-        if self.options.reach is None:
-            return self.interpolated.select(*VALUE_COLUMNS)
-        return values_within(self.trusted, self.sites, self.options.reach)
+        """``interpolated`` with only ``methylation`` and ``imputed``, from trusted rows alone."""
+        reachable = self._within_reach(lambda rows: rows.where(is_trusted()).select(*_DESCRIBED))
+        return interpolate_gaps(reachable).select(*VALUE_COLUMNS)
 
     @cached_property
     def training_rows(self) -> DataFrame:
@@ -184,18 +200,39 @@ class Cohort:
         A model may learn from weak evidence, so a gap with a distrusted value of its own is its
         own neighbour at distance 0.
         """
-        reach = self.options.reach
-        if reach is None:
-            described = self._on_every_site(self.measured.select(*SAMPLE_SITE, LABEL, "status"))
-            return described.where(~is_trusted()).select(*MODEL_COLUMNS)
+        described = self._within_reach(lambda rows: rows.select(*SAMPLE_SITE, LABEL, "status"))
+        return described.where(~is_trusted()).select(*MODEL_COLUMNS)
+
+    def _stored(self, with_eligibility: bool) -> _Stored:
+        """Store the measurements once. Eligibility costs a shuffle, so the first stage decides."""
+        if not self._store:
+            columns = [*MERGED_COLUMNS, "coverage_excess"] if self.prepared else MERGED_COLUMNS
+            rows = self.measurements.select(*columns)
+            if with_eligibility:
+                rows = materialise(mark_eligible(rows, self.sites))
+            if self.prepared:
+                n_samples = self.samples.count()
+            else:
+                rows = rows if with_eligibility else materialise(rows)
+                ceilings, n_samples = ceiling_lookup(rows, self.options.ceiling_quantile)
+                rows = with_excess_over(rows, ceilings)
+            rows = rows.withColumn("status", measurement_status(self.options.min_cov))
+            self._store.append(_Stored(rows, site_grid(self.sites, n_samples)))
+        return self._store[0]
 
-        value, zero = F.col(LABEL), F.lit(0).cast("bigint")
-        weak = self.measured.where(~is_trusted() & value.isNotNull()).withColumns(
-            {"b_dist": zero, "f_dist": zero, "b_meth": value, "f_meth": value}
-        )
-        empty = reachable_gaps(self.measured, self.sites, reach)
-        return weak.unionByName(empty, allowMissingColumns=True).select(*MODEL_COLUMNS)
+    @property
+    def _grid(self) -> Grid:
+        return self._stored(with_eligibility=False).grid
 
     def _on_every_site(self, measured: DataFrame) -> DataFrame:
-        found = every_site_with_neighbours(measured, self.sites, self.samples)
+        found = every_site_with_neighbours(measured, self._grid, self.samples)
         return found.fillna({"status": UNMEASURED})
+
+    def _within_reach(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The sites near enough to the values that ``choose`` leaves of the measurements."""
+        reach = self.options.reach
+        if reach is None or reach > self._grid.series.tile_width:
+            return self._on_every_site(choose(self.measured)).where(within_reach(reach))
+        # The search itself drops what is not eligible, which spares the rows a shuffle.
+        rows = choose(self.judged if self.options.collapse else deepest_strand(self.judged))
+        return reachable_sites(rows, self._grid, reach).fillna({"status": UNMEASURED})

@@ -12,7 +12,7 @@ from methylmend.models.search import ModelSearch
 from methylmend.operators import alignment, filling, strands
 from methylmend.operators.calls import best_calls, valid_calls
 from methylmend.operators.coverage import mask_untrusted, with_coverage_excess
-from methylmend.operators.neighbours import reachable_gaps, with_other_neighbours
+from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.plans.modelling import impute_with_least_squares, least_squares_predictions
 from methylmend.queries.study import Output, Study
 from methylmend.runtime.scratch import materialise
@@ -157,11 +157,7 @@ def next_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose two trusted neighbours are both within the distance limit."""
-    cohort = Study(spark, data_dir).cohort()
-    zero = F.lit(0).cast("bigint")
-    trusted = cohort.trusted.select(*SAMPLE_SITE, zero.alias("b_dist"), zero.alias("f_dist"))
-    gaps = reachable_gaps(cohort.trusted, cohort.sites, cohort.options.reach)
-    return trusted.unionByName(gaps.select(*trusted.columns))
+    return Study(spark, data_dir).cohort().reachable.select(*SAMPLE_SITE, "b_dist", "f_dist")
 
 
 def interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +186,7 @@ def model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sample's ranked models with every measure of error, and their fitting times."""
+    """Each sample's ranked models with every measure of error, and their timings."""
     return ModelSearch(Study(spark, data_dir).cohort().training_rows).leaderboard
 
 

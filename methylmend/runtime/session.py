@@ -14,8 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A partition that turns out to be this small is joined by hashing instead of sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows that are partitioned by tile stay in place for a join on the tile and the site.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A call takes about five bytes in Parquet, so the default of 4 MB is a million rows.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 * 1024),
     # Keeps the batches that Python tasks get small, however long their texts are.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Lets streaming batches and successive jobs share generated code.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import gzip
 import os
+from collections.abc import Iterator
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -111,6 +113,33 @@ def plan_of(frame: DataFrame) -> str:
     return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+class Node(NamedTuple):
+    """A step of a physical plan: the rows that it gave, if it counts them, and the plan below."""
+
+    name: str
+    n_rows: int | None
+    text: str
+
+
+def executed_nodes(frame: DataFrame) -> Iterator[Node]:
+    """A frame's plan from the top down. Adaptive execution hides the steps, so turn it off."""
+    waiting = [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        counter, children = node.metrics().get("numOutputRows"), node.children()
+        n_rows = counter.get().value() if counter.isDefined() else None
+        yield Node(node.nodeName().strip(), n_rows, node.toString())
+        waiting += [children.apply(i) for i in reversed(range(children.size()))]
+
+
+def scanned_rows(frame: DataFrame, column: str) -> int:
+    """Compute a frame, and count the rows that its Parquet scans with this column decode."""
+    afresh = frame.select("*")
+    afresh.collect()
+    scans = (node for node in executed_nodes(afresh) if node.name == "Scan parquet")
+    return sum(scan.n_rows for scan in scans if f"{column}#" in scan.text)
+
+
 def assert_scalable_plan(frame: DataFrame) -> None:
     plan = plan_of(frame)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):

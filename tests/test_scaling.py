@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from methylmend.operators import neighbours
 from methylmend.operators.regions import nearby_samples
 from methylmend.queries import comparison, comparison_sql, interpolation, interpolation_sql, stages
 from methylmend.queries.study import Study
 from methylmend.runtime import sizing
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, executed_nodes, plan_of, run_sql
 
 
 def test_interpolation_stays_in_the_jvm_and_windows_stay_inside_tiles(spark, odd_study):
@@ -26,9 +29,38 @@ def test_calls_are_filtered_at_the_scan_and_combined_before_their_only_shuffle(s
     plan = plan_of(Study(spark, odd_study).merged())
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
     assert "partial_max" in plan
+    assert "HashAggregate" in plan and "Sort" not in plan and "ObjectHash" not in plan
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(start_pos,0\)", plan)
 
 
+@pytest.mark.parametrize("samples_per_lane", [256, 4])
+def test_calls_are_shuffled_three_times_on_their_way_to_the_stored_result(
+    spark, odd_study, conf, monkeypatch, samples_per_lane
+):
+    """To pair the strands, to bring each tile together, and to gather each sample's files."""
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conf("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(neighbours, "SAMPLES_PER_LANE", samples_per_lane)
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, *arguments, **options):
+        exchanges = (node.text for node in executed_nodes(writer._df) if node.name == "Exchange")
+        shuffles.extend(text for text in exchanges if "sample_name" in text)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    result = interpolation.impute_fast(spark, odd_study)
+    assert 2 <= len(shuffles) <= 3
+    assert_same_rows(result, run_sql(interpolation_sql.IMPUTE_FAST, odd_study))
+
+
+def test_a_limit_wider_than_a_tile_still_holds(spark, odd_study, monkeypatch):
+    narrow = replace(neighbours.GENOME, tile_bits=9)
+    monkeypatch.setattr(neighbours, "GENOME", narrow)
+    result = interpolation.impute_fast(spark, odd_study)
+    assert_same_rows(result, run_sql(interpolation_sql.IMPUTE_FAST, odd_study))
+
+
 def test_the_distance_gate_builds_no_grid_of_samples_and_sites(spark, odd_study):
     assert "_slot" not in plan_of(stages.distance_gate(spark, odd_study))
 

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from methylmend.functions.time import hour_number
 from methylmend.operators.filling import fill_regular_grid
+from methylmend.operators.grid import Grid
 from methylmend.operators.numbering import number_rows
 from methylmend.operators.series import (
     TILE,
     Series,
-    anchors_on_grid,
     bridges,
     grid_points_on,
     nearest_anchors,
     running_max,
     running_sum,
 )
-from tests.support import rows
+from tests.support import executed_nodes, rows
 
 SCHEMA = "key int, at bigint, value double"
 SERIES = Series(keys=("key",), position="at", tile_bits=4, bin_bits=2)
@@ -64,12 +64,12 @@ def test_nearest_anchors(frame, reach, include_self):
     )
 
 
-def test_every_grid_point_gets_its_anchors_from_the_rows_alone(frame):
+@pytest.mark.parametrize("n_lanes", [1, 3])
+def test_every_grid_point_gets_its_anchors_from_the_rows_alone(frame, n_lanes):
     points, grid = random_series(seed=2), range(-200, 200)
     tiles = frame([(key, at) for key in range(6) for at in range(-13, 13)], f"key int, {TILE} long")
-    found = anchors_on_grid(
-        frame(points, SCHEMA), tiles, frame(zip(grid), "at bigint"), SERIES, F.col("value")
-    )
+    indexed = Grid(frame(zip(grid), "at bigint"), SERIES, n_lanes)
+    found = indexed.everywhere(frame(points, SCHEMA), F.col("value"), tiles)
     own = {(key, at): value for key, at, value in points}
     assert rows(found) == [
         (key, at, own.get((key, at)), *neighbours_by_brute_force(points, key, at, None, True))
@@ -78,6 +78,35 @@ def test_every_grid_point_gets_its_anchors_from_the_rows_alone(frame):
     ]
 
 
+@pytest.mark.parametrize(("reach", "n_lanes"), [(0, 1), (1, 1), (5, 3), (16, 1)])
+def test_grid_points_within_reach_ignore_the_rows_off_the_grid(frame, reach, n_lanes):
+    grid = sorted(random.Random(5).sample([*range(-210, 40), *range(75, 210)], 300))
+    points = random_series(seed=2)
+    indexed = Grid(frame(zip(grid), "at bigint"), SERIES, n_lanes)
+    found = indexed.within(frame([*points, (4, 2**63 - 1, 1.0)], SCHEMA), F.col("value"), reach)
+    on_grid = [point for point in points if point[1] in grid]
+    own = {(key, at): value for key, at, value in on_grid}
+    candidates = [
+        (key, at, own.get((key, at)), *neighbours_by_brute_force(on_grid, key, at, reach, True))
+        for key in range(5)
+        for at in grid
+    ]
+    assert rows(found) == [row for row in candidates if row[-2] and row[-1]]
+
+
+@pytest.mark.parametrize("limited", [True, False])
+def test_each_candidate_of_the_join_on_ordinals_is_a_row_of_the_result(frame, conf, limited):
+    conf("spark.sql.adaptive.enabled", "false")
+    grid = Grid(frame(zip(range(-200, 200)), "at bigint"), SERIES)
+    tiles = grid.tiles.select(F.explode(F.lit([0, 1, 2, 3, 4])).alias("key"), TILE)
+    search = (grid.within, 9) if limited else (grid.everywhere, tiles)
+    found = search[0](frame(random_series(seed=2), SCHEMA), F.col("value"), search[1])
+    n_rows = len(found.collect())
+    join, candidates = [n for n in executed_nodes(found) if n.n_rows is not None][:2]
+    assert (join.name, candidates.name) == ("ShuffledHashJoin", "Generate")
+    assert join.n_rows == candidates.n_rows == n_rows
+
+
 @pytest.mark.parametrize("reach", [1, 3, 8, 50])
 def test_bridges_reach_exactly_the_grid_points_near_both_anchors(frame, reach):
     points, grid = random_series(seed=2), range(-210, 210, 3)
