@@ -32,6 +32,20 @@ def version_of(spark: SparkSession, path: str) -> list[tuple[int, int]]:
     ]
 
 
+def read_bytes(spark: SparkSession, location: str, offset: int, n_bytes: int) -> bytes:
+    """A few bytes of a file, such as those that tell its format."""
+    file_system, path = _resolve(spark, location)
+    if file_system.getUri().getScheme() == "file":
+        # The local file system would look for a checksum file, and fail on a colon in its name.
+        file_system = file_system.getRawFileSystem()
+    stream = file_system.open(path)
+    try:
+        stream.seek(offset)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def remove_own_file(spark: SparkSession, location: str) -> None:
     """Remove one file that the caller has just written. A folder with content is never removed."""
     file_system, path = _resolve(spark, location)

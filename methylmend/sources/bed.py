@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from methylmend.columns import CALL_COLUMNS, SAMPLE
 from methylmend.functions import bed
 from methylmend.functions.calls import is_valid_call
-from methylmend.runtime.files import FileInfo, Folder
+from methylmend.runtime.files import FileInfo, Folder, scanned_name
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import broadcast_if_small, local_frame, spread
-from methylmend.sources.text_files import readable_paths, true_name
+from methylmend.sources import bgzf
+from methylmend.sources.text_files import readable_name, readable_paths, true_name
 
 INVALID_CALL = "invalid_call"
 LARGE_GZIP_BYTES = 64 << 20
@@ -93,13 +94,22 @@ class Delivery:
 def read_bed_files(spark: SparkSession, files: Sequence[BedFile], header: bool = True) -> Delivery:
     """Read plain and gzipped BED files in one scan.
 
-    Plain files are split between tasks, but a gzipped one cannot be. If one is large enough to
-    hold up the job, its task only unpacks it, and the whole cluster parses the lines.
+    Plain and block-gzipped files are split between tasks, but another gzipped one cannot be. If
+    one is large enough to hold up the job, its task only unpacks it, and the whole cluster parses
+    the lines.
     """
-    lines = spark.read.text(readable_paths(spark, files))
+    blocked, others = {}, []
+    for file in files:
+        if bgzf.is_worth_splitting(spark, file):
+            blocked[scanned_name(spark, readable_name(file.name))] = file
+        else:
+            others.append(file)
+    lines = file_blocks(spark.read.text(readable_paths(spark, others)))
+    if blocked:
+        lines = lines.unionByName(bgzf.read_in_splits(spark, blocked))
     fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
-    lopsided = any(f.gzipped and f.size > max(fair_share, LARGE_GZIP_BYTES) for f in files)
-    return parse_file_blocks(file_blocks(lines), header=header, deal_out=lopsided)
+    lopsided = any(f.gzipped and f.size > max(fair_share, LARGE_GZIP_BYTES) for f in others)
+    return parse_file_blocks(lines, header=header, deal_out=lopsided)
 
 
 def file_blocks(text: DataFrame) -> DataFrame:

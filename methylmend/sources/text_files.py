@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import gzip
 import re
-import shutil
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from methylmend.runtime.files import FileInfo, Folder, escape_pattern
 from methylmend.runtime.scratch import scratch_path, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
 from methylmend.runtime.task_files import open_location, whole_file
+from methylmend.sources import bgzf
 
 _COPY_BUFFER_BYTES = 8 << 20
 
@@ -39,7 +40,7 @@ def write_text_files(
         folder: Where the files go.
         key: The string column that assigns a row to a file.
         names: The file name for each key. A key without rows gets just the header, and a name
-            that ends in ``.gz`` is compressed.
+            that ends in ``.gz`` is compressed while it is copied, to block gzip.
         order: The columns that order a file's lines.
         line: A row's text.
         header: The first line of every file.
@@ -48,23 +49,34 @@ def write_text_files(
     target = Folder(spark, folder).create().location
     for subfolder in {name.rpartition("/")[0] for name in names.values()} - {""}:
         Folder(spark, f"{target}/{subfolder}").create()
-    numbers = local_frame(spark, enumerate(names), f"file_no int, {key} string")
     head = b"" if header is None else f"{header}\n".encode()
     with scratch_scope():
         parts = scratch_path(spark, "parts")
         (
-            rows.join(broadcast_if_small(numbers), key)
-            .repartitionByRange("file_no", *order)
-            .sortWithinPartitions("file_no", *order)
+            in_file_order(rows, key, names, order)
             .select("file_no", line)
             .write.partitionBy("file_no")
             .text(parts, compression="none")
         )
-        jobs = {
-            f"{target}/{name}": _parts_in_order(Folder(spark, f"{parts}/file_no={number}"))
-            for number, name in enumerate(names.values())
-        }
-        _join_in_tasks(spark, jobs, head=head, compress=True)
+        jobs = parts_by_file(spark, parts, [f"{target}/{name}" for name in names.values()])
+        join_in_tasks(spark, jobs, partial(_join, head=head, compress=True))
+
+
+def in_file_order(
+    rows: DataFrame, key: str, keys: Iterable[str], order: Sequence[str]
+) -> DataFrame:
+    """Add ``file_no``, the place of a row's ``key`` among ``keys``, and sort in even ranges."""
+    numbers = local_frame(rows.sparkSession, enumerate(keys), f"file_no int, {key} string")
+    ranged = rows.join(broadcast_if_small(numbers), key).repartitionByRange("file_no", *order)
+    return ranged.sortWithinPartitions("file_no", *order)
+
+
+def parts_by_file(
+    spark: SparkSession, parts: str, targets: Sequence[str]
+) -> dict[str, list[FileInfo]]:
+    """For each target, in order, what Spark has written below ``parts`` for its ``file_no``."""
+    folders = (Folder(spark, f"{parts}/file_no={number}") for number in range(len(targets)))
+    return dict(zip(targets, map(_parts_in_order, folders)))
 
 
 def readable_name(name: str) -> str:
@@ -101,38 +113,47 @@ def readable_paths(
         if name != file.name and name not in present:
             copies[location] = [file]
         paths.append(escape_pattern(location))
-    _join_in_tasks(spark, copies)
+    join_in_tasks(spark, copies, _join)
     return paths
 
 
-def _join_in_tasks(spark: SparkSession, jobs: Mapping[str, list[FileInfo]], **options) -> None:
-    """Make each target file from its pieces, in one task per target."""
+def join_in_tasks(
+    spark: SparkSession,
+    jobs: Mapping[str, list[FileInfo]],
+    join: Callable[[str, Sequence[tuple[str, int]]], None],
+) -> None:
+    """Let ``join`` make each target file from its pieces, in one task per target."""
     if jobs:
         listed = [(to, [(p.location, p.size) for p in pieces]) for to, pieces in jobs.items()]
         schema = "target string, pieces array<struct<location: string, size: bigint>>"
-        local_frame(spark, listed, schema).foreach(lambda job: _join(*job, **options))
+        local_frame(spark, listed, schema).foreach(lambda job: join(*job))
+
+
+def open_piece(location: str, size: int) -> pa.NativeFile:
+    """Fail unless this task sees a piece as the job listed it."""
+    file_system, path = open_location(location)
+    if (found := file_system.get_file_info(path).size) not in (size, None):
+        raise OSError(f"{location} has {found} bytes instead of {size}")
+    return file_system.open_input_file(path)
 
 
 def _join(
     target: str, pieces: Sequence[tuple[str, int]], head: bytes = b"", compress: bool = False
 ) -> None:
-    """Fail, and leave no file, unless this task sees every piece as the job listed it."""
     packed = compress and target.endswith(".gz")
-    with (
-        whole_file(target) as raw,
-        gzip.open(raw, "wb", compresslevel=1) if packed else raw as writer,
-    ):
-        writer.write(head)
-        for location, size in pieces:
-            file_system, path = open_location(location)
-            with file_system.open_input_file(path) as reader:
-                if reader.size() != size:
-                    raise OSError(f"{location} has {reader.size()} bytes instead of {size}")
-                shutil.copyfileobj(reader, writer, _COPY_BUFFER_BYTES)
+    encode = bgzf.compress if packed else bytes
+    with whole_file(target) as writer:
+        writer.write(encode(head))
+        for piece in pieces:
+            with open_piece(*piece) as reader:
+                while text := reader.read(_COPY_BUFFER_BYTES):
+                    writer.write(encode(text))
+        if packed:
+            writer.write(bgzf.END_OF_FILE)
 
 
 def _parts_in_order(folder: Folder) -> list[FileInfo]:
     """Spark names a part after the number of its task and its number within the task."""
-    named = [(re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", f.name), f) for f in folder.files()]
+    named = [(re.fullmatch(r"part-(\d+)-.*c(\d+)\.\w+", f.name), f) for f in folder.files()]
     ranked = {(int(match[1]), int(match[2])): file for match, file in named if match}
     return [ranked[rank] for rank in sorted(ranked)]
