@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from methylmend.columns import IMPUTED_LABEL, RESULT_COLUMNS, SAMPLE, SITE
 from methylmend.runtime.files import FileInfo, Folder, scanned_name
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
+from methylmend.sources import bgzf
+from methylmend.sources.indexed_text import write_indexed_files
 from methylmend.sources.text_files import readable_name, readable_paths, write_text_files
 
 # The fields of an exported line: name in the header, column in the result, and type.
@@ -23,70 +26,92 @@ EXPORT_FIELDS = [
     ("methylation", "methylation", "double"),
     ("total_coverage", "total_coverage", "bigint"),
 ]
-_EXPORT_NAME = r"imputed_(.*)\.bed"
+_EXPORT_NAME = r"imputed_(.*)\.bed(?:\.gz)?"
+_EXPORT_SCHEMA = ", ".join(f"`{title}` {data_type}" for title, _, data_type in EXPORT_FIELDS)
+_HEADER = "\t".join(title for title, _, _ in EXPORT_FIELDS)
+_TAB_SEPARATED = {"sep": "\t", "quote": "", "mode": "FAILFAST"}
 
 MAX_FILES_PER_FOLDER = 1_000_000
 
 
-def export_name(sample: str) -> str:
+def export_name(sample: str, compress: bool = False) -> str:
     """The name of a sample's file."""
     if re.search(r"[/\t\r\n\0]", sample):
         raise ValueError(f"sample name {sample!r} cannot stand in a file name or a BED field")
-    return f"imputed_{sample}.bed"
+    return f"imputed_{sample}.bed" + (".gz" if compress else "")
 
 
-def write_bed_files(result: DataFrame, samples: Sequence[str], output_dir: str) -> None:
-    """Write the files of ``samples``, sorted by site, in place of any earlier ones.
+def write_bed_files(
+    result: DataFrame, samples: Sequence[str], output_dir: str, compress: bool = False
+) -> None:
+    """Write the files of ``samples``, sorted by site, in place of any earlier ones of that name.
 
-    Values are not rounded and null is an empty field. A sample without rows gets the header.
+    Values are not rounded and null is an empty field. A sample without rows gets the header. With
+    ``compress`` the files are block-gzipped, and have an index by which regions can be read.
     """
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for _, name, _ in EXPORT_FIELDS]
-    write_text_files(
+    write = write_indexed_files if compress else partial(write_text_files, order=SITE)
+    write(
         result,
         output_dir,
         key=SAMPLE,
-        names={sample: export_name(sample) for sample in samples},
-        order=SITE,
+        names={sample: export_name(sample, compress) for sample in samples},
         line=F.concat_ws("\t", *fields),
-        header="\t".join(title for title, _, _ in EXPORT_FIELDS),
+        header=_HEADER,
     )
 
 
-def export_samples(result: DataFrame, samples: DataFrame, output_dir: str) -> None:
+def export_samples(
+    result: DataFrame, samples: DataFrame, output_dir: str, compress: bool = False
+) -> None:
     """``write_bed_files`` for every sample that occurs in the table ``samples``."""
     names = samples.select(SAMPLE).distinct().limit(MAX_FILES_PER_FOLDER + 1).collect()
     if len(names) > MAX_FILES_PER_FOLDER:
         raise ValueError(f"over {MAX_FILES_PER_FOLDER} samples; export them to several folders")
-    write_bed_files(result, [row[SAMPLE] for row in names], output_dir)
+    write_bed_files(result, [row[SAMPLE] for row in names], output_dir, compress)
 
 
 def list_exports(spark: SparkSession, output_dir: str) -> dict[str, FileInfo]:
-    """The exported files of a folder, by sample."""
+    """The exported files of a folder, by sample. Of a plain and a compressed one, the newer."""
     return {
         match[1]: file
-        for file in Folder(spark, output_dir).files()
+        for file in sorted(Folder(spark, output_dir).files(), key=lambda file: file.modified_ms)
         if (match := re.fullmatch(_EXPORT_NAME, file.name))
     }
 
 
 def read_exports(spark: SparkSession, output_dir: str) -> DataFrame:
     """All exported rows of a folder, with the sample taken from the file name."""
-    exports = list_exports(spark, output_dir)
-    rows = spark.read.csv(
-        readable_paths(spark, exports.values()),
-        schema=", ".join(f"`{title}` {data_type}" for title, _, data_type in EXPORT_FIELDS),
-        sep="\t",
-        quote="",
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    scanned = [(s, scanned_name(spark, readable_name(file.name))) for s, file in exports.items()]
+    return read_export_files(spark, list_exports(spark, output_dir))
+
+
+def read_export_files(spark: SparkSession, exports: Mapping[str, FileInfo]) -> DataFrame:
+    """The rows of some of the files in ``list_exports``."""
+    blocked = {s: file for s, file in exports.items() if bgzf.is_worth_splitting(spark, file)}
+    others = {sample: file for sample, file in exports.items() if sample not in blocked}
+    paths = readable_paths(spark, others.values())
+    scanned = [(s, scanned_name(spark, readable_name(file.name))) for s, file in others.items()]
     samples = local_frame(spark, scanned, "sample_name string, scanned_file string")
-    return (
-        rows.withColumn("scanned_file", F.col("_metadata.file_name"))
+    rows = _as_result(
+        spark.read.csv(paths, _EXPORT_SCHEMA, header=True, enforceSchema=False, **_TAB_SEPARATED)
+        .withColumn("scanned_file", F.col("_metadata.file_name"))
         .join(broadcast_if_small(samples), "scanned_file")
-        .withColumnsRenamed({title: name for title, name, _ in EXPORT_FIELDS})
+    )
+    if not blocked:
+        return rows
+    lines = bgzf.read_in_splits(spark, blocked).drop("block_start").toDF(SAMPLE, "line")
+    return rows.unionByName(parse_export_lines(lines.where(F.col("line") != _HEADER)))
+
+
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """Result rows, from their sample and their exported ``line``."""
+    fields = F.from_csv("line", _EXPORT_SCHEMA, _TAB_SEPARATED).alias("fields")
+    return _as_result(lines.select(SAMPLE, fields).select(SAMPLE, "fields.*"))
+
+
+def _as_result(fields: DataFrame) -> DataFrame:
+    return (
+        fields.withColumnsRenamed({title: name for title, name, _ in EXPORT_FIELDS})
         # An empty field is null, except where a result row cannot be null.
         .fillna({"chr": ""})
         .withColumn("sample_label", F.coalesce("sample_label", F.when(F.isnotnull("strand"), "")))
