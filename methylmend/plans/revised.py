@@ -19,6 +19,7 @@ from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import broadcast_if_small, evaluate
 from methylmend.sources import schemas
 from methylmend.sources.sample_table import SampleTable, restrict_to, samples_without
+from methylmend.sources.stretches import covering_filter
 
 _COLUMNS = [*RESULT_COLUMNS, "imputed"]
 _STRETCH = [SAMPLE, "chr", "stretch"]
@@ -31,6 +32,8 @@ class RevisedImputation:
     A revision changes the result only around its own site, and around the few sites whose
     coverage lies between the sample's old and new ceiling. Just those rows are appended, with
     the number of the store's merge as their ``version``, and outrank the others on reading.
+    Calls and results are stored by site, so only the pages around a revision are read, unless it
+    moves the ceiling: the sites that this affects have to be searched in the whole sample.
 
     A ledger has each sample's coverage histogram and the last merge that it reflects. It is
     written last, so work that was cut short is simply done again.
@@ -77,8 +80,11 @@ class RevisedImputation:
         stored = self._rows.read(refreshed.select(SAMPLE))
         stored = stored.join(broadcast_if_small(refreshed), SAMPLE)
         is_old = F.col("version") <= F.coalesce("done", F.lit(-1))
-        patched = stored.where(~is_old).select(*SAMPLE_SITE)
-        history = materialise(join_sites(stored, patched, "left_semi"))
+        oldest = refreshed.agg(F.min(F.coalesce("done", F.lit(-1)))).first()[0]
+        news = stored.where(~is_old & (F.col("version") > F.lit(oldest)))
+        patched = materialise(_stretches(news, F.col("start_pos")))
+        nearby = stored.where(_cover(patched))
+        history = materialise(_within(nearby, F.col("start_pos"), patched))
         return result_changes(_latest(history.where(is_old)), _latest(history))
 
     def compact(self) -> None:
@@ -92,7 +98,7 @@ class RevisedImputation:
     @property
     def _rows(self) -> SampleTable:
         schema = f"{schemas.RESULT}, version bigint, deleted boolean"
-        return SampleTable(self.store.spark, f"{self.path}/rows", schema)
+        return SampleTable(self.store.spark, f"{self.path}/rows", schema, by_site=True)
 
     @property
     def _ledger(self) -> SampleTable:
@@ -107,7 +113,7 @@ class RevisedImputation:
         is_news = F.col("merge_no") > F.col("done")
         revised = materialise(_stretches(revisions.where(is_news), site))
 
-        calls = materialise(_within(loaded, site, revised))
+        calls = materialise(_within(loaded.where(_cover(revised)), site, revised))
         revisions = _within(revisions, site, revised)
         before, after = (
             count_coverages(measure(apply_revisions(calls, known), options))
@@ -132,7 +138,7 @@ class RevisedImputation:
             )
             touched = revised.unionByName(_stretches(crossed, F.col("start_pos")))
 
-        changes = self._changes_around(touched, current, samples, ceilings)
+        changes = materialise(self._changes_around(touched, current, samples, ceilings))
         self._rows.append(changes.join(behind, SAMPLE).withColumnRenamed("merge_no", "version"))
         self._ledger.replace(histograms.join(behind, SAMPLE), samples_without(samples, ceilings))
 
@@ -153,13 +159,14 @@ class RevisedImputation:
             .groupBy(*_STRETCH)
             .agg(F.bool_or(F.abs("step") <= 1).alias("exposed"))
         )
-        nearby = _within(calls, stretch_of(self._site_of_call()), surroundings)
+        cover = _cover(surroundings, reach)
+        nearby = _within(calls.where(cover), stretch_of(self._site_of_call()), surroundings)
         own, exposed = stretch_of(F.col("start_pos")), surroundings.where("exposed")
         fresh = self._interpolate(nearby, samples, ceilings)
-        return _differences(_within(stored, own, exposed), _within(fresh, own, exposed))
+        return _differences(*(_within(rows, own, exposed) for rows in (stored.where(cover), fresh)))
 
     def _interpolate(self, calls: DataFrame, samples: DataFrame, ceilings: DataFrame) -> DataFrame:
-        measured = measure(calls, self.options).join(ceilings, SAMPLE, "left")
+        measured = materialise(measure(calls, self.options)).join(ceilings, SAMPLE, "left")
         prepared = measured.withColumn("coverage_excess", F.col("total_coverage") - F.col("new"))
         return Cohort.from_prepared(prepared, self.sites, self.options, samples).interpolated
 
@@ -186,6 +193,13 @@ def _stretches(rows: DataFrame, stretch: Column) -> DataFrame:
     return rows.select(SAMPLE, "chr", stretch.alias("stretch")).distinct()
 
 
+def _cover(stretches: DataFrame, width: int = 1) -> Column:
+    """Lets a scan skip most of what lies outside stretches of this width and their last calls."""
+    start = F.col("stretch") * width
+    ends = {"start_pos": start, "end_pos": start + (width + 1)}
+    return covering_filter(stretches.withColumns(ends))
+
+
 def _within(rows: DataFrame, stretch: Column, stretches: DataFrame) -> DataFrame:
     """The rows that lie in one of ``stretches``, which may be single sites."""
     found = rows.withColumn("stretch", stretch).join(stretches, _STRETCH[::-1], "left_semi")

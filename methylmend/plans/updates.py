@@ -46,7 +46,7 @@ class CallStore:
     @property
     def loaded(self) -> SampleTable:
         """The cleaned calls, before any revision."""
-        return SampleTable(self.spark, f"{self.path}/calls", schemas.CALLS)
+        return SampleTable(self.spark, f"{self.path}/calls", schemas.CALLS, by_site=True)
 
     @property
     def revisions(self) -> SampleTable:

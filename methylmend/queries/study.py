@@ -88,12 +88,12 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}" if self.folder else scratch_path(self.spark, name)
 
-    def table(self, name: str, schema: str) -> SampleTable:
-        return SampleTable(self.spark, self.path(name), schema)
+    def table(self, name: str, schema: str, by_site: bool = False) -> SampleTable:
+        return SampleTable(self.spark, self.path(name), schema, by_site=by_site)
 
-    def store(self, rows: DataFrame, name: str, schema: str) -> SampleTable:
+    def store(self, rows: DataFrame, name: str, schema: str, by_site: bool = False) -> SampleTable:
         """Write a new table with one partition per sample."""
-        table = self.table(name, schema)
+        table = self.table(name, schema, by_site)
         if table.exists():
             raise FileExistsError(f"{table.path} exists already")
         table.append(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from methylmend.columns import SAMPLE
+from methylmend.columns import SAMPLE, SITE
 from methylmend.runtime.files import Folder, ScratchFolder, escape_pattern, remove_own_file
 from methylmend.runtime.sizing import evaluate, local_frame, spread
 
@@ -21,6 +21,13 @@ MAX_APPENDED_FILES = 500
 _SAVED, _APPLIED = "_SAVED", "_APPLIED"
 _MARK = "_cleared_by"
 _STRIPE_BITS, _N_STRIPES = 20, 4
+# Row groups and pages are what a reader can skip. Positions do not repeat, so a dictionary of them
+# would only be one more thing to read whole.
+_SKIPPABLE = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.row.count.limit": 2048,
+    "parquet.enable.dictionary#start_pos": False,
+}
 
 
 @dataclass(frozen=True)
@@ -30,6 +37,9 @@ class SampleTable:
     Replacing with the same rows again changes nothing, so a job that is repeated after a failure
     neither loses nor doubles rows. One job at a time may write to a table. Set ``few_rows`` for a
     table of summaries, whose cost lies in the number of its files and not in their size.
+
+    Set ``by_site`` for a table of which single stretches are read. Each file of a write then holds
+    one range of a sample's sites, in order, so that a ``covering_filter`` skips the other pages.
     """
 
     spark: SparkSession
@@ -37,6 +47,7 @@ class SampleTable:
     schema: str
     partition_by: Sequence[str] = (SAMPLE,)
     few_rows: bool = False
+    by_site: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -143,7 +154,7 @@ class SampleTable:
         (
             self._arranged(rows)
             .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **(_SKIPPABLE if self.by_site else {}))
             .partitionBy(*self.partition_by)
             .parquet(str(self.path))
         )
@@ -158,6 +169,8 @@ class SampleTable:
             return spread(rows, *keys)
         if "start_pos" not in rows.columns:
             return rows.hint("rebalance", *keys)
+        if self.by_site:
+            return rows.repartitionByRange(*keys, *SITE).sortWithinPartitions(*keys, *SITE)
         stripe = F.pmod(F.shiftright("start_pos", _STRIPE_BITS), F.lit(_N_STRIPES))
         striped = rows.withColumn("_stripe", stripe)
         return striped.hint("rebalance", *keys, "_stripe").drop("_stripe")
