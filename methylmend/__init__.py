@@ -13,6 +13,7 @@ from methylmend.plans.modelling import (
     impute_with_search,
     impute_with_shared_model,
 )
+from methylmend.plans.regions import impute_regions
 from methylmend.runtime.session import build_session
 
 __all__ = [
@@ -24,6 +25,7 @@ __all__ = [
     "SearchOptions",
     "build_session",
     "impute_folder",
+    "impute_regions",
     "impute_with_least_squares",
     "impute_with_search",
     "impute_with_shared_model",

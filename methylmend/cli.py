@@ -26,6 +26,7 @@ def parse_job(argv: Sequence[str] | None = None) -> tuple[FolderJob, bool]:
     add("--blacklist", help="Parquet list of positions to leave out")
     add("--method", choices=METHODS, default=FolderJob.method, help="interpolate, or train models")
     add("--resume", action="store_true", help="skip the samples that are complete")
+    add("--compress", action="store_true", help="write block-gzipped files with an index")
     add("--no-header", action="store_true", help="the files begin with a call, not a header")
     add(
         "--exclude-chromosomes",
@@ -66,6 +67,7 @@ def parse_job(argv: Sequence[str] | None = None) -> tuple[FolderJob, bool]:
         search=SearchOptions(max_runtime_secs=args.max_runtime_secs, max_models=args.max_models),
         header=not args.no_header,
         excluded_chromosomes=tuple(filter(None, args.exclude_chromosomes.split(","))),
+        compress=args.compress,
     )
     return job, args.resume
 

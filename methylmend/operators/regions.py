@@ -1,7 +1,7 @@
 """Sites against annotated intervals.
 
 Regions may be nested, repeated or as long as a chromosome, so the pairs of a site and a region
-that holds it can outnumber the sites many times over. Neither operator forms those pairs: both
+that holds it can outnumber the sites many times over. No operator forms those pairs: they
 sweep along the chromosome, at a cost of sites plus regions.
 """
 
@@ -30,11 +30,38 @@ def exclude_regions(
     sites: DataFrame, regions: DataFrame, series: Series = CHROMOSOMES
 ) -> DataFrame:
     """Leave out the sites that lie in a region: those before the furthest end begun so far."""
+    swept = _with_covered_to(sites, regions, series)
+    return swept.where(F.col("start_pos") >= F.col("_covered_to")).select(*sites.columns)
+
+
+def keep_regions(sites: DataFrame, regions: DataFrame, series: Series = CHROMOSOMES) -> DataFrame:
+    """The sites that ``exclude_regions`` leaves out."""
+    swept = _with_covered_to(sites, regions, series)
+    return swept.where(F.col("start_pos") < F.col("_covered_to")).select(*sites.columns)
+
+
+def overlapping(spans: DataFrame, regions: DataFrame, series: Series = CHROMOSOMES) -> DataFrame:
+    """The rows whose positions from ``first`` to ``last`` include one of a region."""
+    ends = spans.select("chr", F.col("last").alias("start_pos")).distinct()
+    swept = _with_covered_to(ends, regions, series).withColumnRenamed("start_pos", "last")
+    met = spans.join(swept, ["last", "chr"]).where(F.col("first") < F.col("_covered_to"))
+    return met.select(*spans.columns)
+
+
+def widened(regions: DataFrame, margin: int | None) -> DataFrame:
+    """The proper regions with ``margin`` more bases on each side. None adds all there are."""
+    last = F.lit(2**63 - 1)
+    margin = last if margin is None else F.lit(margin)
+    start, end = F.col("start_pos") - margin, F.coalesce(F.try_add("end_pos", margin), last)
+    return proper_regions(regions).withColumns({"start_pos": start, "end_pos": end})
+
+
+def _with_covered_to(sites: DataFrame, regions: DataFrame, series: Series) -> DataFrame:
+    """Add the furthest end of the regions that begin at or before each site, or 0."""
     starts = proper_regions(regions).groupBy(*SITE).agg(F.max("end_pos").alias("_region_end"))
     events = sites.unionByName(starts, allowMissingColumns=True)
     swept = running_max(events, series, {"_covered_to": F.col("_region_end")})
-    outside = F.col("start_pos") >= F.coalesce("_covered_to", F.lit(0))
-    return swept.where(F.col("_region_end").isNull() & outside).select(*sites.columns)
+    return swept.where(F.col("_region_end").isNull()).fillna({"_covered_to": 0})
 
 
 def region_means(result: DataFrame, regions: DataFrame, series: Series = GENOME) -> DataFrame:

@@ -18,6 +18,7 @@ from methylmend.operators.coverage import with_coverage_excess
 from methylmend.options import ImputeOptions, SearchOptions
 from methylmend.plans.cohort import Cohort, load_sites, measure
 from methylmend.plans.modelling import ModelFolder, impute_with_search
+from methylmend.plans.regions import read_exported_regions
 from methylmend.runtime.files import version_of
 from methylmend.runtime.scratch import materialise, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, local_frame
@@ -49,6 +50,7 @@ class FolderJob:
         search: The budgets of the ``model`` method.
         header: Whether each file's first line is a header. If not, it is read like any other.
         excluded_chromosomes: Names, as the catalogue spells them, of chromosomes to leave out.
+        compress: Write ``imputed_<sample>.bed.gz`` instead, each with an index of its positions.
     """
 
     input_dir: str
@@ -61,6 +63,7 @@ class FolderJob:
     search: SearchOptions = SearchOptions()
     header: bool = True
     excluded_chromosomes: Sequence[str] = SEX_CHROMOSOMES
+    compress: bool = False
 
     def __post_init__(self) -> None:
         for required in ("input_dir", "sites", "output_dir"):
@@ -89,9 +92,11 @@ class OutputFolder:
     def progress(self) -> ProgressLog:
         return ProgressLog(self.spark, f"{self.path}/progress")
 
-    def read(self) -> DataFrame:
-        """The rows of all imputed files."""
-        return read_exports(self.spark, self.path)
+    def read(self, regions: DataFrame | None = None) -> DataFrame:
+        """The rows of all imputed files, or only those in a table of regions."""
+        if regions is None:
+            return read_exports(self.spark, self.path)
+        return read_exported_regions(self.spark, self.path, regions)
 
     def read_completed(self) -> DataFrame:
         """The rows of the samples on record as complete, with the ``run_no`` that wrote them."""
@@ -142,7 +147,7 @@ class FolderRun:
                 result = impute_with_search(cohort, job.search, self.output.models)
             else:
                 result = cohort.interpolated
-            write_bed_files(result, samples, job.output_dir)
+            write_bed_files(result, samples, job.output_dir, job.compress)
 
         exports = list_exports(spark, job.output_dir)
         self._progress.record(
@@ -164,7 +169,7 @@ class FolderRun:
         job = self._job
         tables = [version_of(self._spark, path) for path in (job.sites, job.blacklist) if path]
         excluded = sorted(job.excluded_chromosomes)
-        return tables, job.method, job.options, job.search, job.header, excluded
+        return tables, job.method, job.options, job.search, job.header, excluded, job.compress
 
     def _fingerprint(self, sample: str) -> str:
         inputs = [(file.name, file.size, file.modified_ms) for file in self._files[sample]]
@@ -206,9 +211,10 @@ def load_folder(
 
     The samples that are loaded replace their rows in ``<store_dir>/samples`` and their lost lines
     in ``<store_dir>/quarantine``. All chromosomes are stored: ``load_sites`` chooses among them
-    later, when ``Cohort.from_prepared`` starts from the returned table.
+    later, when ``Cohort.from_prepared`` starts from the returned table. Its files are sorted by
+    site, so ``impute_regions`` and any filter on ``chr`` and ``start_pos`` read little of them.
     """
-    table = SampleTable(spark, f"{store_dir}/samples", schemas.PREPARED)
+    table = SampleTable(spark, f"{store_dir}/samples", schemas.PREPARED, by_site=True)
     files = find_bed_files(spark, input_dir, names)
     samples = describe_files(spark, files).select(SAMPLE)
     with scratch_scope():

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from methylmend.columns import RESULT_COLUMNS, SAMPLE
 from methylmend.functions.time import hour_number
 from methylmend.operators.calls import best_calls, pool_replicates, valid_calls
+from methylmend.operators.coverage import with_coverage_excess
 from methylmend.operators.filling import fill_regular_grid
 from methylmend.operators.regions import exclude_regions
 from methylmend.operators.series import Series
 from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
+from methylmend.plans.regions import impute_regions, read_exported_regions
 from methylmend.queries.study import Output, Study
 from methylmend.runtime.scratch import materialise
+from methylmend.sources import schemas
 from methylmend.sources.bed_export import export_samples, summarise_exports
 
 
@@ -78,6 +81,28 @@ def write_samples(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return summarise_exports(spark, folder)
 
 
+def impute_promoters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the cohort sorted by site, then interpolate the promoters from their surroundings."""
+    study = Study(spark, data_dir)
+    prepared = with_coverage_excess(materialise(study.merged()))
+    stored = Output(spark, output_dir).store(prepared, "samples", schemas.PREPARED, by_site=True)
+    promoters = study.regions().where(F.col("region_kind") == "promoter")
+    return impute_regions(stored.read(), study.sites(), promoters).select(*RESULT_COLUMNS)
+
+
+def fetch_exported_enhancers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the interpolated cohort compressed, and read the enhancers back through its index."""
+    study, folder = Study(spark, data_dir), Output(spark, output_dir).path("export")
+    cohort = study.cohort()
+    export_samples(cohort.interpolated, cohort.samples, folder, compress=True)
+    enhancers = study.regions().where(F.col("region_kind") == "enhancer")
+    return read_exported_regions(spark, folder, enhancers)
+
+
 def fill_event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same gap filling on another series: each user's hourly mean, with a reach of 6 hours."""
     events = spark.read.parquet(Study(spark, data_dir).path("events"))

@@ -39,6 +39,14 @@ SELECT 'imputed_' || sample_name || '.bed' AS file_name,
        avg(methylation) AS mean_methylation
 FROM samples LEFT JOIN result USING (sample_name) GROUP BY sample_name"""
 
+_IN_REGIONS_OF_KIND = f"""{IMPUTE_FAST} SEMI JOIN genome_regions r
+ON r.chr = result.chr AND r.start_pos <= result.start_pos AND result.start_pos < r.end_pos
+   AND r.region_kind ="""
+
+IMPUTE_PROMOTERS = f"{_IN_REGIONS_OF_KIND} 'promoter'"
+
+FETCH_EXPORTED_ENHANCERS = f"{_IN_REGIONS_OF_KIND} 'enhancer'"
+
 FILL_EVENT_SERIES = """
 WITH observed AS (
     SELECT user_id, floor(epoch(date_trunc('hour', ts)) / 3600)::BIGINT AS hour_no,

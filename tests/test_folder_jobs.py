@@ -68,6 +68,17 @@ def test_the_command_line_writes_one_file_per_sample(spark, job):
     assert rows(quarantine, "file_path", "line_no", "reason") == [("a.bed", 8, "invalid_call")]
 
 
+def test_a_compressed_run_can_be_read_by_region_and_resumed(spark, frame, job):
+    cli.main([job.input_dir, job.sites, job.output_dir, "--compress"])
+    assert len(list(Path(job.output_dir).glob("imputed_*.bed.gz*"))) == 6
+
+    before = snapshot(job.output_dir)
+    output = impute_folder(spark, replace(job, blacklist=None, compress=True), resume=True)
+    assert snapshot(job.output_dir) == before
+    found = output.read(frame([("1", 10, 20)], "chr string, start_pos long, end_pos long"))
+    assert rows(found, "sample_name", "start_pos", "methylation") == [("a", 10, 10), ("b", 10, 20)]
+
+
 def test_every_option_is_on_the_command_line():
     arguments = (
         "in sites out --names a,b --blacklist bad --method model --resume --min-cov 5 "
