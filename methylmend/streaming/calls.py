@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from methylmend.columns import SAMPLE
 from methylmend.operators.calls import valid_calls
 from methylmend.operators.strands import merge_pairs, pair_strands, split_strands
+from methylmend.runtime.scratch import materialise
 from methylmend.sources.sample_table import SampleTable
 from methylmend.streaming.arrivals import on_each_batch
 
@@ -67,7 +68,8 @@ def merge_arriving_calls(calls: DataFrame, sites: MergedSites, checkpoint: str)
 def track_coverage(calls: DataFrame, histograms: SampleTable, checkpoint: str) -> DataStreamWriter:
     """Keep a table (``HISTOGRAM_SCHEMA``) of how many valid calls have each coverage.
 
-    The state is one count per sample and distinct coverage, however many calls pass.
+    The state is one count per sample and distinct coverage, however many calls pass. A batch
+    rewrites only the samples of which it has calls. The table must last as long as the checkpoint.
     """
     counts = (
         valid_calls(calls)
@@ -76,10 +78,15 @@ def track_coverage(calls: DataFrame, histograms: SampleTable, checkpoint: str) -
         .agg(F.count("*").alias("n_calls"))
     )
 
-    def publish(state: DataFrame) -> None:
+    def publish(batch: DataFrame) -> None:
+        # The batch has new totals and not increments, so repeating it changes nothing.
+        changed = materialise(batch)
+        histograms.recover()
+        stored = histograms.read(changed.select(SAMPLE)).select(*changed.columns)
+        state = stored.join(changed, [SAMPLE, "coverage"], "left_anti").unionByName(changed)
         sample = Window.partitionBy(SAMPLE)
         at_least = F.sum("n_calls").over(sample.orderBy(F.desc("coverage")))
         share = at_least / F.sum("n_calls").over(sample)
-        histograms.replace(state.withColumn("share_at_least", share))
+        histograms.rewrite(state.withColumn("share_at_least", share))
 
-    return on_each_batch(counts, checkpoint, publish).outputMode("complete")
+    return on_each_batch(counts, checkpoint, publish).outputMode("update")

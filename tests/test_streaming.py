@@ -228,3 +228,18 @@ def test_results_follow_late_and_repeated_revisions(
     )
     catch_up(job())
     assert rows(results.read(), "start_pos", "methylation") == [(0, 50)]
+
+
+def test_a_batch_rewrites_only_the_histograms_of_its_own_samples(spark, frame, tmp_path):
+    table = SampleTable(spark, str(tmp_path / "histograms"), HISTOGRAM_SCHEMA)
+
+    def deliver(*readings) -> set:
+        calls = frame([(name, "1", 0, 1, "+", n, 1.0) for name, n in readings], schemas.CALLS)
+        calls.write.mode("append").parquet(str(tmp_path / "calls"))
+        stream = watch_parquet(spark, str(tmp_path / "calls"), schemas.CALLS)
+        catch_up(track_coverage(stream, table, str(tmp_path / "state")))
+        return set((tmp_path / "histograms/sample_name=a").iterdir())
+
+    assert deliver(("a", 5), ("b", 5), ("b", 7)) == deliver(("b", 7), ("b", 9))
+    expected = [("a", 5, 1, 1), ("b", 5, 1, 1), ("b", 7, 2, 0.75), ("b", 9, 1, 0.25)]
+    assert rows(table.read()) == expected
