@@ -1,7 +1,7 @@
 """The two steps of a search that run in Python, each on one sample's summary.
 
-A summary has a row per fold and cell, and one per fold with the linear moments, however many
-training rows it stands for.
+A summary has a row per fold and cell, one per fold and band (see ``cells``), and one per fold with
+the linear moments, however many training rows it stands for.
 """
 
 from __future__ import annotations
@@ -15,65 +15,102 @@ import pyarrow.compute as pc
 
 from methylmend.columns import LABEL
 from methylmend.models.cells import FILLED_FEATURES
+from methylmend.models.least_absolute import blend_for_absolute_error, minimise_absolute_error
 from methylmend.models.linear import solve_moments
 from methylmend.models.scoring import TREES, read_models
-from methylmend.models.trees import Recipe, Tree, draw_recipe, grow, sum_of_leaves
+from methylmend.models.trees import Recipe, Tree, distinct_cells, draw_recipe, grow, sum_of_leaves
 from methylmend.options import SearchOptions
 
-# Models are numbered in the order in which they are tried, and tree models follow these two.
-ENSEMBLE_NO, LINEAR_NO = 0, 1
+# Single models are numbered from 1 in the order in which they are tried. All are tree models but
+# these two, so that the first three are of three families. The ensembles stand outside the count.
+LINEAR_NO, ABSOLUTE_NO = 1, 4
+FAMILY_ENSEMBLE_NO, FULL_ENSEMBLE_NO = 0, -1
 
-# A model of one fold. Its trial was fitted without the next fold too, and judged on that one.
-# It is ``offset`` plus the models numbered ``parts``, weighted by ``shares``.
+# A model of one fold is ``offset`` plus the single models numbered ``parts``, weighted by
+# ``shares``. Only a single model has weights and trees. Its trial was fitted without the next fold
+# too, and is judged on that one.
+REFIT_FIELDS = f"weights array<double>, trees {TREES}"
 FIT_FIELDS = (
-    "model_no int, run_no int, family string, settings string, seconds double, "
-    f"weights array<double>, trees {TREES}, trial_trees {TREES}, trial_error double, "
+    f"model_no int, run_no int, family string, settings string, seconds double, {REFIT_FIELDS}, "
+    f"trial_weights array<double>, trial_trees {TREES}, "
     "offset double, parts array<int>, shares array<double>"
 )
-REFIT_FIELDS = f"weights array<double>, trees {TREES}"
 
-_N_TERMS = len(FILLED_FEATURES) + 2
+_SETTINGS = {
+    LINEAR_NO: "least squares",
+    ABSOLUTE_NO: "least absolute error",
+    FAMILY_ENSEMBLE_NO: "best of each family",
+    FULL_ENSEMBLE_NO: "all models",
+}
+_SUMS = ["n", *FILLED_FEATURES, LABEL]
 _NO_WEIGHTS = np.zeros(len(FILLED_FEATURES) + 1)
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """Some folds of a summary, pooled. ``terms`` are 1 and each cell's features and label."""
+class _Groups:
+    """Groups of rows, each in one cell. ``sums`` are their counts, features and labels."""
 
     bins: np.ndarray
-    count: np.ndarray
-    terms: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, options: SearchOptions) -> _Groups:
+        """Pool the summary rows of equal cell and band."""
+        cells = rows["cell"].to_numpy().astype(np.int64)
+        keys = cells << 32 | rows["band"].fill_null(0).to_numpy().astype(np.uint32)
+        _, first, index = np.unique(keys, return_index=True, return_inverse=True)
+        sums = np.array([np.bincount(index, rows[name]) for name in _SUMS], float)
+        return cls(np.array(np.unravel_index(cells[first], options.grid_shape), np.int8), sums)
+
+    @property
+    def count(self) -> np.ndarray:
+        return self.sums[0]
+
+    @property
+    def label(self) -> np.ndarray:
+        return self.sums[-1] / self.count
+
+    def predict(self, models: list[tuple[np.ndarray, list[Tree]]]) -> np.ndarray:
+        """Each model's mean prediction for each group."""
+        (cells, index), terms = distinct_cells(self.bins), self.sums[:-1] / self.count
+        return np.array([w @ terms + sum_of_leaves(trees, cells)[index] for w, trees in models])
+
+
+@dataclass(frozen=True)
+class _Folds:
+    """Some folds of a summary, pooled."""
+
+    cells: _Groups
+    bands: _Groups
     moments: np.ndarray
 
     @classmethod
-    def pool(cls, summary: pa.Table, options: SearchOptions) -> _Cells:
-        summary = summary.sort_by([("cell", "ascending"), ("own_fold", "ascending")])
+    def pool(cls, summary: pa.Table, options: SearchOptions) -> _Folds:
+        summary = summary.sort_by("own_fold")
         moments = pc.list_flatten(summary["moments"]).to_numpy()
-        summary = summary.filter(summary["cell"].is_valid())
-        cells, index = np.unique(summary["cell"].to_numpy(), return_inverse=True)
-        sums = np.array([np.bincount(index, summary[c]) for c in ["n", *FILLED_FEATURES, LABEL]])
-        bins = np.array(np.unravel_index(cells, options.grid_shape), np.int8)
-        per_fold = moments.reshape(-1, _N_TERMS * (_N_TERMS + 1) // 2)
-        return cls(bins, sums[0], sums / sums[0], per_fold.sum(axis=0))
+        per_fold = moments.reshape(-1, len(_SUMS) * (len(_SUMS) + 1) // 2)
+        is_band = pc.field("band").is_valid()
+        kinds = pc.field("cell").is_valid() & ~is_band, is_band
+        return cls(*(_Groups.of(summary.filter(k), options) for k in kinds), per_fold.sum(axis=0))
 
     def fit(self, model_no: int, seed: int) -> tuple[np.ndarray, list[Tree]]:
-        if model_no == LINEAR_NO:
-            return solve_moments(self.moments), []
-        return _NO_WEIGHTS, grow(_recipe(model_no, seed), self.bins, self.count, self.terms[-1])
-
-    def predict(self, weights: np.ndarray, trees: list[Tree]) -> np.ndarray:
-        return weights @ self.terms[:-1] + sum_of_leaves(trees, self.bins)
+        cells, bands = self.cells, self.bands
+        if recipe := _recipe(model_no, seed):
+            return _NO_WEIGHTS, grow(recipe, cells.bins, cells.count, cells.label)
+        if model_no == ABSOLUTE_NO and len(bands.count):
+            return minimise_absolute_error(bands.sums[:-1].T, bands.sums[-1], 1e-4)[0], []
+        return solve_moments(self.moments), []
 
 
 def search_fold(summary: pa.Table, earlier: pa.Table, options: SearchOptions) -> list[dict]:
-    """Fit the models that ``earlier`` lacks until a budget is spent, and stack the best.
+    """Fit the models that ``earlier`` lacks until a budget is spent, and combine them.
 
     ``summary`` has only the other folds, so a fold's labels cannot reach its own models. The
-    ensemble's members and weights are chosen on the next fold, by trials that did not see it.
+    ensembles' members and weights are chosen on the next fold, by trials that did not see it.
     """
     is_judge = summary["own_fold"].to_numpy() == (summary["fold"][0].as_py() + 1) % options.folds
     parts = (summary, summary.filter(~is_judge), summary.filter(is_judge))
-    others, rest, judge = (_Cells.pool(part, options) for part in parts)
+    others, rest, judge = (_Folds.pool(part, options) for part in parts)
     fits = {fit["model_no"]: fit for fit in read_models(earlier)}
     known, run_no = set(fits), 1 + max((fit["run_no"] for fit in fits.values()), default=0)
 
@@ -83,72 +120,69 @@ def search_fold(summary: pa.Table, earlier: pa.Table, options: SearchOptions) ->
         if number > LINEAR_NO and time.monotonic() >= deadline:
             break
         if number not in known:
-            fits[number] = _candidate(number, others, rest, judge, options.seed)
-    if len(fits) > 1:
-        fits[ENSEMBLE_NO] = _ensemble(fits, rest, judge)
-    return [fit | {"run_no": run_no} for number, fit in fits.items() if number not in known]
+            fits[number] = _candidate(number, others, rest, options.seed)
+    made = [fit for number, fit in fits.items() if number not in known]
+    made += _ensembles([fits[number] for number in sorted(fits)], judge.bands)
+    return [fit | {"run_no": run_no} for fit in made]
 
 
 def refit(summary: pa.Table, winners: pa.Table, options: SearchOptions) -> list[dict]:
-    """Fit a sample's best model on all folds. An ensemble gets the mean of its folds' shares."""
-    cells, shares = _Cells.pool(summary, options), {}
+    """Fit a sample's best model on all folds. An ensemble gets the mean of its folds' shares.
+
+    A weighted sum of models is again linear weights and a list of trees.
+    """
+    folds, shares = _Folds.pool(summary, options), {}
     for fit in winners.sort_by("fold").to_pylist():
         for number, share in zip(fit["parts"], fit["shares"]):
             shares[number] = shares.get(number, 0) + share / len(winners)
-    parts = [(share, *cells.fit(number, options.seed)) for number, share in shares.items() if share]
-    return [_blend(pc.mean(winners["offset"]).as_py(), parts)]
+    parts = [(share, *folds.fit(number, options.seed)) for number, share in shares.items() if share]
+    weights = sum((share * linear for share, linear, _ in parts), _NO_WEIGHTS.copy())
+    weights[0] += pc.mean(winners["offset"]).as_py()
+    trees = [tree.scaled(share) for share, _, own in parts for tree in own]
+    return [{"weights": weights, "trees": trees}]
 
 
-def _recipe(model_no: int, seed: int) -> Recipe:
-    return draw_recipe(model_no - LINEAR_NO - 1, seed)
+def _recipe(model_no: int, seed: int) -> Recipe | None:
+    if model_no in _SETTINGS:
+        return None
+    return draw_recipe(model_no - LINEAR_NO - 1 - (model_no > ABSOLUTE_NO), seed)
 
 
-def _candidate(number: int, others: _Cells, rest: _Cells, judge: _Cells, seed: int) -> dict:
-    started = time.monotonic()
-    recipe = None if number == LINEAR_NO else _recipe(number, seed)
-    trial = rest.fit(number, seed)
-    return {
-        **_blend(0.0, [(1.0, *others.fit(number, seed))]),
+def _candidate(number: int, others: _Folds, rest: _Folds, seed: int) -> dict:
+    started, recipe = time.monotonic(), _recipe(number, seed)
+    fitted = *others.fit(number, seed), *rest.fit(number, seed)
+    return dict(zip(["weights", "trees", "trial_weights", "trial_trees"], fitted)) | {
         "model_no": number,
-        "parts": [number],
         "family": recipe.family if recipe else "linear",
-        "settings": repr(recipe) if recipe else "least squares",
-        "trial_trees": trial[1],
-        "trial_error": judge.count @ (judge.predict(*trial) - judge.terms[-1]) ** 2,
-        "seconds": time.monotonic() - started,
-    }
-
-
-def _ensemble(fits: dict[int, dict], rest: _Cells, judge: _Cells) -> dict:
-    """The best model of each family, under non-negative weights."""
-    started, best = time.monotonic(), {}
-    for fit in sorted(fits.values(), key=lambda fit: (fit["trial_error"], fit["model_no"])):
-        best.setdefault(fit["family"], fit)
-    linear = solve_moments(rest.moments)
-    trials = [
-        judge.predict(linear if family == "linear" else _NO_WEIGHTS, fit["trial_trees"])
-        for family, fit in best.items()
-    ]
-    terms = np.array([judge.terms[0], *trials, judge.terms[-1]])
-    products = (terms * judge.count) @ terms.T
-    offset, *shares = solve_moments(products[np.triu_indices(len(terms))], non_negative=True)
-    members = list(best.values())
-    return {
-        **_blend(offset, [(s, fit["weights"], fit["trees"]) for s, fit in zip(shares, members)]),
-        "model_no": ENSEMBLE_NO,
-        "parts": [fit["model_no"] for fit in members],
-        "family": "ensemble",
-        "settings": "best of each family",
+        "settings": repr(recipe) if recipe else _SETTINGS[number],
+        "offset": 0.0,
+        "parts": [number],
+        "shares": [1.0],
         "seconds": time.monotonic() - started,
     }
 
 
-def _blend(offset: float, parts: list[tuple[float, np.ndarray, list[Tree]]]) -> dict:
-    """A weighted sum of models is again linear weights and a list of trees."""
-    weights = sum((share * np.asarray(linear) for share, linear, _ in parts), _NO_WEIGHTS)
-    return {
-        "offset": offset,
-        "shares": [share for share, _, _ in parts],
-        "weights": [offset + weights[0], *weights[1:]],
-        "trees": [tree.scaled(share) for share, _, trees in parts if share for tree in trees],
-    }
+def _ensembles(fits: list[dict], judge: _Groups) -> list[dict]:
+    """Of the best model of each family if there are several, and of all if there are more."""
+    trials = judge.predict([(fit["trial_weights"], fit["trial_trees"]) for fit in fits])
+    best = {}
+    for place in np.argsort(np.abs(trials - judge.label) @ judge.count, kind="stable"):
+        best.setdefault(fits[place]["family"], place)
+
+    def combine(number: int, places: list[int]) -> dict:
+        started = time.monotonic()
+        offset, *shares = blend_for_absolute_error(trials[places], judge.label, judge.count)
+        return dict.fromkeys(["weights", "trees", "trial_weights", "trial_trees"], []) | {
+            "model_no": number,
+            "family": "ensemble",
+            "settings": _SETTINGS[number],
+            "offset": offset,
+            "parts": [fits[place]["model_no"] for place in places],
+            "shares": shares,
+            "seconds": time.monotonic() - started,
+        }
+
+    ensembles = [combine(FAMILY_ENSEMBLE_NO, list(best.values()))] if len(best) > 1 else []
+    if len(fits) > len(best):
+        ensembles.append(combine(FULL_ENSEMBLE_NO, list(range(len(fits)))))
+    return ensembles

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import FEATURES, LABEL, SAMPLE
-from methylmend.models.linear import fit_linear, linear_prediction, named_weights
+from methylmend.models.linear import fit_linear, linear_prediction, named_weights, solve_moments
 from methylmend.options import SearchOptions
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import sized_lookup, spread
 
-_MAX_PASSES = 60
+_MAX_PASSES, _MAX_REWEIGHTINGS = 60, 40
+# Residuals below this share of their mean all weigh alike.
+_SMALL_RESIDUAL = 0.02
 _STEP_SCHEMA = f"{SAMPLE} string, mae double, bound double, next_plane array<double>"
 
 
@@ -98,7 +100,9 @@ def _solve_groups(groups: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def minimise_absolute_error(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+def minimise_absolute_error(
+    x: np.ndarray, y: np.ndarray, tolerance: float = 1e-6
+) -> tuple[np.ndarray, float]:
     """Weights that minimise ``sum(|y - x @ weights|)``, and a lower bound on that sum.
 
     Climbs the dual problem (maximise ``y @ u`` for ``x.T @ u = 0`` and ``|u| <= 1``) by affine
@@ -115,8 +119,28 @@ def minimise_absolute_error(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, f
         fit = np.linalg.lstsq(basis * slack[:, None], y * slack, rcond=None)[0]
         residual = y - basis @ fit
         error = np.abs(residual).sum()
-        if error - residual @ dual <= 1e-6 * error + 1e-9:
+        if error - residual @ dual <= tolerance * error + 1e-9:
             break
         step = slack**2 * residual
         dual += 0.9 * step / np.max(np.abs(step) / (1 - np.sign(step) * dual))
     return rotation[independent].T @ (fit / singular[independent]) / scale, float(residual @ dual)
+
+
+def blend_for_absolute_error(members: np.ndarray, y: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """An offset, then a non-negative weight per row of ``members``, for the least absolute error.
+
+    A column stands for ``count`` rows. Each step is a least-squares fit in which a column weighs
+    the less the further the last step missed it. Without any column all members weigh alike.
+    """
+    if not len(y):
+        return np.append(0, np.full(len(members), 1 / len(members)))
+    terms, weight, error = np.vstack([np.ones(len(y)), members, y]), count, np.inf
+    for _ in range(_MAX_REWEIGHTINGS):
+        products = (terms * (weight / weight.sum())) @ terms.T
+        blend = solve_moments(products[np.triu_indices(len(terms))], non_negative=True)
+        missed = np.abs(y - blend @ terms[:-1])
+        error, before = count @ missed / count.sum(), error
+        if error >= (1 - 2e-5) * before or error < 1e-9:
+            break
+        weight = count / np.maximum(missed, _SMALL_RESIDUAL * error)
+    return blend

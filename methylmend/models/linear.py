@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from methylmend.columns import FEATURES, LABEL, SAMPLE
 from methylmend.functions.statistics import mean_absolute, root_mean_square
+from methylmend.models.constrained import non_negative_weights
 from methylmend.options import SearchOptions
 from methylmend.runtime.sizing import broadcast_if_small
 
@@ -84,20 +85,11 @@ def solve_moments(moments: np.ndarray, non_negative: bool = False) -> np.ndarray
     covariance = products[1:, 1:] - np.outer(means, means)
     varying = np.flatnonzero(np.diag(covariance)[:-1] > 1e-12 * np.diag(products)[1:-1])
 
-    def slopes_on(chosen: Sequence[int]) -> np.ndarray:
-        chosen = np.array(chosen, dtype=int)
-        scale = np.sqrt(np.diag(covariance)[chosen])
-        correlation = covariance[np.ix_(chosen, chosen)] / np.outer(scale, scale)
-        slopes = np.zeros(size - 2)
-        slopes[chosen] = np.linalg.pinv(correlation, 1e-11) @ (covariance[chosen, -1] / scale)
-        slopes[chosen] /= scale
-        return slopes
-
+    scale, slopes = np.sqrt(np.diag(covariance)[varying]), np.zeros(size - 2)
+    correlation = covariance[np.ix_(varying, varying)] / np.outer(scale, scale)
+    target = covariance[varying, -1] / scale
     if non_negative:
-        # The optimum is the free optimum on some subset of the features, and there are few.
-        subsets = (c for n in range(len(varying) + 1) for c in combinations(varying, n))
-        feasible = (slopes for slopes in map(slopes_on, subsets) if (slopes >= 0).all())
-        best = max(feasible, key=lambda slopes: slopes @ covariance[:-1, -1])
+        slopes[varying] = non_negative_weights(correlation, target) / scale
     else:
-        best = slopes_on(varying)
-    return np.concatenate([[means[-1] - best @ means[:-1]], best])
+        slopes[varying] = np.linalg.pinv(correlation, 1e-11) @ target / scale
+    return np.concatenate([[means[-1] - slopes @ means[:-1]], slopes])

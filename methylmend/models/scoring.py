@@ -7,7 +7,7 @@ nothing that grows with the number of models is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ def predict_stored(rows: DataFrame, models: DataFrame, key: str = SAMPLE) -> Dat
     """``predict`` for rows that are cheap to read twice."""
 
     def score(block: pa.Table, own: list[dict]) -> pa.Table:
-        (prediction,) = predictions(block, own)
+        prediction = predictor(block, own[0])(own[0])
         named = block.append_column("model_id", pa.repeat(own[0]["model_id"], len(block)))
         return named.append_column("prediction", [prediction])
 
@@ -80,19 +80,22 @@ def apply_models(
     return sliced.groupBy(*group).cogroup(copied.groupBy(*group)).applyInArrow(apply, schema)
 
 
-def predictions(rows: pa.Table, models: Sequence[dict]) -> Iterator[np.ndarray]:
-    """Each model's predictions. The models are of one sample; nulls are filled as in training."""
+def predictor(rows: pa.Table, sample: dict) -> Callable[[dict], np.ndarray]:
+    """Predicts the rows by any model of a sample, whose ``feature_means`` fill nulls."""
     given = np.array([rows[name].cast(pa.float64(), safe=False) for name in FEATURES])
     given[2:] = np.where(np.isnan(given[2:]), given[:1:-1], given[2:])
-    filled = np.where(np.isnan(given), np.array(models[0]["feature_means"])[:, None], given)
+    filled = np.where(np.isnan(given), np.array(sample["feature_means"])[:, None], given)
     # NaN sorts last, which puts a missing distance in the farthest bin.
-    binned = zip(models[0]["edges"], [*given[:2], *filled[2:]])
+    binned = zip(sample["edges"], [*given[:2], *filled[2:]])
     bins = [np.searchsorted(edges, values, side="right") for edges, values in binned]
     cell_bins, index = distinct_cells(np.array(bins))
-    for model in models:
+
+    def predict_by(model: dict) -> np.ndarray:
         intercept, *slopes = model["weights"]
         linear = sum((slope * x for slope, x in zip(slopes, filled)), intercept)
-        yield linear + sum_of_leaves(model["trees"], cell_bins)[index]
+        return linear + sum_of_leaves(model["trees"], cell_bins)[index]
+
+    return predict_by
 
 
 def read_models(models: pa.Table) -> list[dict]:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,23 +13,28 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from methylmend.columns import FEATURES, LABEL, SAMPLE, SAMPLE_SITE
-from methylmend.models.cells import FILLED_FEATURES, bin_edges, with_model_inputs
+from methylmend.models import held_out
+from methylmend.models.cells import (
+    FILLED_FEATURES,
+    bin_edges,
+    sum_cells_and_bands,
+    with_model_inputs,
+)
 from methylmend.models.fitting import (
-    ENSEMBLE_NO,
+    ABSOLUTE_NO,
     FIT_FIELDS,
+    FULL_ENSEMBLE_NO,
     LINEAR_NO,
     REFIT_FIELDS,
     refit,
     search_fold,
 )
 from methylmend.models.linear import moments_of
-from methylmend.models.scoring import apply_models, predictions
+from methylmend.models.scoring import apply_models
 from methylmend.options import SearchOptions
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import broadcast_if_small, evaluate, local_frame, spread
 
-STACKED = ["linear_pred", "forest_pred", "boosted_pred", "ensemble_pred"]
-
 _FOLD_DRAWS = 8
 # Fits differ much in length, so there are several tasks for each core.
 _FITTING_WAVES = 4
@@ -38,10 +42,13 @@ _FITTING_WAVES = 4
 
 @dataclass(frozen=True)
 class ModelSearch:
-    """Fits linear, forest and boosted models and their ensemble, and ranks them by held-out error.
+    """Fits linear, forest and boosted models and two ensembles, and ranks them by held-out error.
+
+    One ensemble combines the best model of each family, and the other all models. Both are fitted
+    for the absolute error by which models are ranked, as is one of the linear models.
 
-    The training rows are scanned five times, however many samples, models and folds there are:
-    for the census, the bins, the linear moments, the cell summary and the errors. Nothing is
+    The training rows are scanned six times, however many samples, models and folds there are: for
+    the census, the bins, the linear moments, the cells, the bands and the errors. Nothing is
     sampled.
 
     Attributes:
@@ -77,7 +84,7 @@ class ModelSearch:
         full = [F.when(seen == options.folds, draw) for draw, seen in enumerate(folds_seen)]
         n_complete = F.count(F.col("b_dist") + F.col("f_dist"))
         rows_digest = F.bit_xor(F.xxhash64(*SAMPLE_SITE, LABEL, *FEATURES))
-        setup = F.lit(repr((options.seed, options.folds, options.grid_shape)))
+        setup = F.lit(repr((options.seed, options.folds, options.grid_shape, FIT_FIELDS)))
         return evaluate(
             self.stored_training.groupBy(self.key).agg(
                 F.count("*").alias("n_train"),
@@ -92,7 +99,7 @@ class ModelSearch:
     @cached_property
     def new_fits(self) -> DataFrame:
         """What this run adds to ``earlier``: one row per sample, fold and model."""
-        return self._made.where(F.col("model_no") != ENSEMBLE_NO).join(
+        return self._made.where(F.col("model_no") >= LINEAR_NO).join(
             self._modelled.select(self.key, "search_id"), self.key
         )
 
@@ -100,19 +107,30 @@ class ModelSearch:
     def out_of_fold(self) -> DataFrame:
         """Each training row with predictions from models that never saw its fold.
 
-        These are the linear model, the best forest, the best boosted model and their ensemble.
+        These are the best linear, forest and boosted model, and their ensemble.
         """
-        sites = self._rows.select(*SAMPLE_SITE, LABEL, "fold").schema.toDDL()
-        return self._on_held_out(_stacked, ", ".join([sites, *(f"{c} double" for c in STACKED)]))
+        return self._beside_labels(held_out.by_family, held_out.BY_FAMILY, self._fits)
+
+    @cached_property
+    def out_of_fold_by_model(self) -> DataFrame:
+        """``out_of_fold`` with the predictions of every single model, as the list ``model_preds``.
+
+        It is in the order of ``model_no``, and has the models that all folds had time for.
+        ``absolute_pred`` repeats that of the model fitted for absolute error, and is null if the
+        budget ended before it. ``ensemble_pred`` is that of the ensemble of all models.
+        """
+        last = F.max("model_no").over(Window.partitionBy(self.key, "fold"))
+        finished = F.min("last").over(Window.partitionBy(self.key))
+        fits = self._fits.repartition(self.key).withColumn("last", last)
+        fits = fits.withColumn("n_finished", finished)
+        return self._beside_labels(held_out.by_model, held_out.BY_MODEL, fits)
 
     @cached_property
     def trials(self) -> DataFrame:
         """``leaderboard`` with each model's ``model_no``, ``run_no`` and ``settings``."""
         key, n_train = self.key, F.sum("n")
         sums = self._on_held_out(
-            partial(_error_sums, key),
-            f"{key} string, fold int, model_no int, run_no int, family string, settings string, "
-            "seconds double, n bigint, absolute double, squared double, logarithmic double",
+            partial(held_out.error_sums, key), f"{key} string, {held_out.ERROR_SUMS}", self._fits
         )
         fold_seconds = [F.max(F.when(F.col("fold") == n, F.col("seconds"))) for n in self._folds]
         by_error = Window.partitionBy(key).orderBy("mae", "model_id")
@@ -126,6 +144,7 @@ class ModelSearch:
                 (F.sum("squared") / n_train).alias("mse"),
                 F.sqrt(F.sum("logarithmic") / n_train).alias("rmsle"),
                 sum(map(F.zeroifnull, fold_seconds)).alias("fit_seconds"),
+                (1000 * F.sum("predict_seconds") / n_train).alias("predict_ms_per_row"),
             )
             # A model that some fold had no time for has not been judged on all rows.
             .join(self._modelled.select(key, "n_train"), [key, "n_train"])
@@ -137,11 +156,11 @@ class ModelSearch:
     def leaderboard(self) -> DataFrame:
         """Every finished model with its held-out errors, ranked by mean absolute error.
 
-        ``fit_seconds`` is its fitting time over all folds.
+        ``fit_seconds`` is its fitting time over all folds, and ``predict_ms_per_row`` the time that
+        one core took to predict a held-out row. For an ensemble the latter includes its members.
         """
-        errors = ["mae", "mse", "rmse", "rmsle"]
-        names = [self.key, "model_id", "family", "model_rank", "n_train", *errors, "fit_seconds"]
-        return self.trials.select(*names)
+        figures = ["n_train", "mae", "mse", "rmse", "rmsle", "fit_seconds", "predict_ms_per_row"]
+        return self.trials.select(self.key, "model_id", "family", "model_rank", *figures)
 
     @cached_property
     def winners(self) -> DataFrame:
@@ -190,12 +209,11 @@ class ModelSearch:
 
     @cached_property
     def _summary(self) -> DataFrame:
-        """Per sample and ``own_fold``: the sums of each cell, and in one more row the moments."""
-        rows = with_model_inputs(self._rows, self.options.grid_shape)
-        fold = F.col("fold").alias("own_fold")
-        sums = [F.sum(name).alias(name) for name in [*FILLED_FEATURES, LABEL]]
-        cells = rows.groupBy(self.key, fold, "cell").agg(F.count("*").alias("n"), *sums)
-        moments = rows.groupBy(self.key, fold).agg(moments_of(FILLED_FEATURES).alias("moments"))
+        """Per sample and ``own_fold``: the sums of each cell and band, and a row of moments."""
+        shape, keys = self.options.grid_shape, [self.key, "own_fold"]
+        rows = with_model_inputs(self._rows, shape).withColumnRenamed("fold", "own_fold")
+        cells = sum_cells_and_bands(rows, keys, shape)
+        moments = rows.groupBy(*keys).agg(moments_of(FILLED_FEATURES).alias("moments"))
         # Spark's Arrow writer takes quadratic time over a long run of null arrays.
         cells = cells.withColumn("moments", F.array())
         return materialise(cells.unionByName(moments, allowMissingColumns=True))
@@ -222,14 +240,18 @@ class ModelSearch:
 
     @property
     def _fits(self) -> DataFrame:
-        return self._made.unionByName(self._reused).drop("trial_trees")
+        return self._made.unionByName(self._reused).drop("trial_weights", "trial_trees")
+
+    def _beside_labels(self, function: Callable, fields: str, fits: DataFrame) -> DataFrame:
+        labelled = self._rows.select(*held_out.LABELLED).schema.toDDL()
+        return self._on_held_out(function, f"{labelled}, {fields}", fits)
 
-    def _on_held_out(self, function: Callable, schema: str) -> DataFrame:
+    def _on_held_out(self, function: Callable, schema: str, fits: DataFrame) -> DataFrame:
         key = self.key
         return apply_models(
             self._rows.select(*self.stored_training.columns, "fold"),
             self._modelled.select(key, (F.col("n_train") / self.options.folds).alias("count")),
-            self._fits.join(self._modelled.select(key, "feature_means", "edges"), key),
+            fits.join(self._modelled.select(key, "feature_means", "edges"), key),
             [key, "fold"],
             function,
             schema,
@@ -259,27 +281,10 @@ def _in_tasks(
 
 def _model_id() -> Column:
     numbered = F.format_string("%s_%03d", "family", "model_no")
-    return F.when(F.col("model_no") > LINEAR_NO, numbered).otherwise(F.col("family"))
-
-
-def _error_sums(key: str, rows: pa.Table, models: list[dict]) -> pa.Table:
-    label, sums = rows[LABEL].to_numpy(), []
-    for model, predicted in zip(models, predictions(rows, models)):
-        log_error = np.log1p(np.maximum(predicted, 0)) - np.log1p(label)
-        sums.append(
-            {name: model[name] for name in (key, "family", "settings", "seconds")}
-            | {name: np.int32(model[name]) for name in ("fold", "model_no", "run_no")}
-            | {"n": len(label), "absolute": np.abs(predicted - label).sum()}
-            | {"squared": np.sum((predicted - label) ** 2), "logarithmic": np.sum(log_error**2)}
-        )
-    return pa.Table.from_pylist(sums)
-
-
-def _stacked(rows: pa.Table, models: list[dict]) -> pa.Table:
-    """The predictions of the ensemble and its members; null for those that were not fitted."""
-    top = min(models, key=lambda model: model["model_no"])
-    shown = [model for model in models if model is top or model["model_no"] in top["parts"]]
-    found = dict(zip((f"{model['family']}_pred" for model in shown), predictions(rows, shown)))
-    sites = {name: rows[name] for name in [*SAMPLE_SITE, LABEL, "fold"]}
-    missing = pa.nulls(len(rows), pa.float64())
-    return pa.table(sites | {name: found.get(name, missing) for name in STACKED})
+    number = F.col("model_no")
+    return (
+        F.when(number == FULL_ENSEMBLE_NO, "ensemble_all")
+        .when(number == ABSOLUTE_NO, "linear_absolute")
+        .when(number > LINEAR_NO, numbered)
+        .otherwise(F.col("family"))
+    )

@@ -29,7 +29,8 @@ WHOLE_COHORT = "all samples"
 
 _LEADERBOARD_SCHEMA = (
     "sample_name string, model_id string, family string, model_rank int, n_train bigint, "
-    "mae double, mse double, rmse double, rmsle double, fit_seconds double"
+    "mae double, mse double, rmse double, rmsle double, "
+    "fit_seconds double, predict_ms_per_row double"
 )
 _SIZES_SCHEMA = "sample_name string, n_train bigint, n_complete bigint, has_model boolean"
 
@@ -43,7 +44,7 @@ class ModelFolder:
 
     @property
     def leaderboard(self) -> SampleTable:
-        """Every model that was tried, with its errors and its fitting time."""
+        """Every model that was tried, with its errors and its fitting and prediction times."""
         return self._table("leaderboard", _LEADERBOARD_SCHEMA)
 
     @property
@@ -97,15 +98,17 @@ class ModelFolder:
         """Start each sample's stored search, or continue it up to these budgets.
 
         No fit is made twice. A sample whose training rows have changed starts afresh. The reports
-        are written anew, and so is each leader that has changed.
+        are written anew, and so is each leader that has changed. A sample that has become too
+        small for a model loses its leader.
         """
         search = ModelSearch(cohort.training_rows, options, earlier=self._fits.read())
         self._fits.append(search.new_fits)
         self.report(search, cohort.samples)
         same = [SAMPLE, "model_id", "search_id"]
-        lasting = self.leaders.read().select(*same).where(F.col("model_id") != "ensemble")
+        lasting = self.leaders.read().select(*same).where(~F.col("model_id").startswith("ensemble"))
         changed = search.winners.join(lasting, same, "left_anti")
-        self.leaders.replace(search.fit_on_all_rows(changed))
+        unmodelled = samples_without(cohort.samples, search.winners)
+        self.leaders.replace(search.fit_on_all_rows(changed), unmodelled)
         return search
 
     def score(self, cohort: Cohort) -> DataFrame:

@@ -37,11 +37,11 @@ def model_leaderboard(
 ) -> DataFrame:
     """Search regressors for each sample and rank them by held-out mean absolute error.
 
-    The stored leaderboard also has the root mean squared log error and the fitting times.
+    The stored leaderboard also has the root mean squared log error and the timings.
     """
     cohort, folder = Study(spark, data_dir).cohort(), _model_folder(spark, output_dir)
     folder.report(ModelSearch(cohort.training_rows), cohort.samples)
-    return folder.leaderboard.read().drop("rmsle", "fit_seconds")
+    return folder.leaderboard.read().drop("rmsle", "fit_seconds", "predict_ms_per_row")
 
 
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,19 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelSearch(Study(spark, data_dir).cohort().training_rows).out_of_fold
 
 
+def ensemble_all_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Out-of-fold predictions of every model of a search, and of the ensemble of them all.
+
+    The leaderboard, in which that ensemble competes with the others, is stored with its timings.
+    """
+    cohort = Study(spark, data_dir).cohort()
+    search = ModelSearch(cohort.training_rows)
+    _model_folder(spark, output_dir).report(search, cohort.samples)
+    return search.out_of_fold_by_model
+
+
 def extend_model_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

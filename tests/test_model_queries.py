@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from methylmend import ModelFolder, SearchOptions
+from methylmend import Cohort, ModelFolder, SearchOptions
 from methylmend.columns import FEATURES, SAMPLE_SITE
 from methylmend.models.least_absolute import minimise_absolute_error
 from methylmend.models.linear import WEIGHT_NAMES
@@ -129,6 +129,23 @@ def test_stacked_ensemble(result, training):
             assert errors.ensemble_pred <= 1.05 * errors.min()
 
 
+@on(modelling.ensemble_all_models)
+def test_ensemble_all_models(result, training, least_squares):
+    found = by_site(result)
+    pd.testing.assert_series_equal(found.methylation, training.methylation)
+    listed = pd.DataFrame(np.stack(found.pop("model_preds")), found.index)
+    assert listed.shape[1] == 20 and np.isfinite(found.join(listed)).all(axis=None)
+    assert listed.eq(found.absolute_pred, axis=0).all().any()
+
+    large = least_squares[least_squares.n_train >= 2000]
+    found, listed = found.loc[large.index], listed.loc[large.index]
+    assert 0.48 <= (found.methylation > found.absolute_pred).mean() <= 0.52
+    error = (found.ensemble_pred - found.methylation).abs().sum()
+    singles = listed.sub(found.methylation, axis=0).abs().groupby("sample_name").sum()
+    assert error < singles.min(axis=1).sum()
+    assert 0.7 < error / (large.n_train * large.mae).sum() < 1
+
+
 @on(modelling.predict_missing)
 def test_predict_missing(result, scoring):
     found = by_site(result)
@@ -174,6 +191,22 @@ def test_stored_models_are_not_trained_again(spark, tmp_path):
     assert set(tried.values()) == {3}
 
 
+def test_a_sample_that_has_become_too_small_loses_its_leader(spark, tmp_path):
+    def cohort_of(n_sites_in_b: int) -> Cohort:
+        sites = spark.range(60).selectExpr("'1' AS chr", "10 * id AS start_pos", "id AS end_pos")
+        measured = sites.selectExpr(
+            "explode(array('a', 'b')) AS sample_name",
+            *["chr", "start_pos", "'+/-' AS strand", "start_pos / 10 AS methylation"],
+            *["20L AS total_coverage", "-1L AS coverage_excess"],
+        ).where(f"sample_name = 'a' OR start_pos < {10 * n_sites_in_b}")
+        return Cohort.from_prepared(measured, sites)
+
+    folder = ModelFolder(spark, str(tmp_path))
+    for n_sites, with_leader in ((60, [("a",), ("b",)]), (10, [("a",)])):
+        folder.extend(cohort_of(n_sites), SearchOptions(max_models=1))
+        assert sorted(folder.leaders.read().select("sample_name").collect()) == with_leader
+
+
 @on(modelling.model_vs_interpolation)
 def test_model_vs_interpolation(result, training):
     found = by_site(result)

@@ -7,6 +7,8 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from methylmend import SearchOptions
 from methylmend.columns import FEATURES
 from methylmend.models import scoring
+from methylmend.models.constrained import non_negative_weights
 from methylmend.models.explain import permutation_importance
 from methylmend.models.least_absolute import fit_least_absolute, minimise_absolute_error
 from methylmend.models.linear import WEIGHT_NAMES, describe_linear_fits, moments_of, solve_moments
@@ -148,15 +151,18 @@ def test_a_tree_on_cell_summaries_equals_an_mllib_tree_on_the_rows(frame):
     assert ours[index] == pytest.approx(theirs.to_numpy())
 
 
-def test_the_leaderboard_ranks_twenty_models_and_their_ensemble(search):
+def test_the_leaderboard_ranks_twenty_models_and_both_ensembles(search):
     board = search.leaderboard.toPandas().sort_values(["sample_name", "mae", "model_id"])
     assert set(board.sample_name) == {"straight", "stepped", "constant"}
     for _, models in board.groupby("sample_name"):
-        assert models.model_rank.tolist() == list(range(1, 22))
+        assert models.model_rank.tolist() == list(range(1, 23))
+        assert {"linear", "linear_absolute", "ensemble", "ensemble_all"} <= set(models.model_id)
         assert set(models.family) == {"linear", "forest", "boosted", "ensemble"}
         assert models.n_train.nunique() == 1
     assert np.isfinite(board[["mae", "mse", "rmse", "rmsle", "fit_seconds"]]).all(axis=None)
     assert (board.mae <= board.rmse).all()
+    slowness = board[board.sample_name == "stepped"].groupby("family").predict_ms_per_row.min()
+    assert 0 < slowness.linear < min(slowness.forest, slowness.ensemble) < 1
 
     best = board.groupby(["sample_name", "family"]).mae.min()
     assert best["straight", "linear"] < best["straight", "forest"]
@@ -186,15 +192,66 @@ def test_rows_without_neighbours_get_a_prediction(search, frame):
 
 def test_a_fold_is_predicted_without_its_own_labels(training):
     options, table = SearchOptions(max_models=7), sample("s", 600, stepped)
-    before = ModelSearch(training(table), options).out_of_fold.orderBy("start_pos").toPandas()
+
+    def held_out() -> pd.DataFrame:
+        search = ModelSearch(training(table), options)
+        full = search.out_of_fold_by_model.withColumnRenamed("ensemble_pred", "all_pred")
+        return search.out_of_fold.toPandas().merge(full.toPandas(), sort=True)
+
+    before = held_out()
     own = (before.fold == 0).to_numpy()
     table.loc[own, "methylation"] = 0.0
-    after = ModelSearch(training(table), options).out_of_fold.orderBy("start_pos").toPandas()
-    base = ["linear_pred", "forest_pred", "boosted_pred", "ensemble_pred"]
+    after = held_out()
+    base = [f"{name}_pred" for name in "linear forest boosted ensemble absolute all".split()]
     assert after[base][own].to_numpy() == pytest.approx(before[base][own].to_numpy())
     assert (after[base][~own].mean() < before[base][~own].mean() - 5).all()
 
 
+def test_absolute_error_wins_under_heavy_tails(training):
+    table = sample("s", 6000, lambda table: 5 + 0.3 * table.b_meth, noise=0.5)
+    table.loc[np.random.default_rng(3).random(6000) < 0.2, "methylation"] = 100.0
+    search = ModelSearch(training(table))
+
+    errors = search.leaderboard.toPandas().set_index("model_id").mae
+    lowest = minimise_absolute_error(design(table), table.methylation.clip(0).to_numpy())[1] / 6000
+    assert errors.linear_absolute < 1.005 * lowest and errors.ensemble_all < 1.005 * lowest
+    assert errors.drop(["linear_absolute", "ensemble", "ensemble_all"]).min() > 1.3 * lowest
+    unseen = predict(training(sample("s", 200, straight, seed=1)), search.leaders).toPandas()
+    assert unseen.prediction.to_numpy() == pytest.approx(5 + 0.3 * unseen.b_meth, abs=1)
+
+
+def test_the_ensemble_of_all_is_a_blend_of_the_listed_models_that_are_ranked(search):
+    found = search.out_of_fold_by_model.where("sample_name = 'stepped'").toPandas()
+    trials = search.trials.where("sample_name = 'stepped'").toPandas()
+    ranked, listed = trials.set_index("model_no").mae.sort_index(), np.stack(found.model_preds)
+    errors = np.abs(listed - found[["methylation"]].to_numpy()).mean(axis=0)
+    assert errors == pytest.approx(ranked.loc[1:].to_numpy())
+
+    by_name = trials.set_index("model_id").mae
+    for column, name in (("absolute_pred", "linear_absolute"), ("ensemble_pred", "ensemble_all")):
+        assert (found[column] - found.methylation).abs().mean() == pytest.approx(by_name[name])
+    for _, fold in found.groupby("fold"):
+        members = np.column_stack([np.ones(len(fold)), np.stack(fold.model_preds)])
+        blend = np.linalg.lstsq(members, fold.ensemble_pred, rcond=None)[0]
+        assert members @ blend == pytest.approx(fold.ensemble_pred.to_numpy())
+        assert blend[1:].min() > -1e-9 and (blend[1:] > 1e-6).sum() > 1
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(0, 2**32), st.integers(1, 12), st.integers(1, 6))
+def test_non_negative_weights_are_the_best_on_any_subset(seed, n_rows, n_columns):
+    terms = np.random.default_rng(seed).integers(-2, 3, (n_rows, n_columns + 1)).astype(float)
+    x, y = terms[:, :-1], terms[:, -1]
+    lowest = y @ y
+    for size in range(1, n_columns + 1):
+        for chosen in map(list, combinations(range(n_columns), size)):
+            free = np.linalg.lstsq(x[:, chosen], y, rcond=None)[0]
+            if (free >= 0).all():
+                lowest = min(lowest, np.sum((x[:, chosen] @ free - y) ** 2))
+    weights = non_negative_weights(x.T @ x, x.T @ y)
+    assert weights.min() >= 0 and np.sum((x @ weights - y) ** 2) == pytest.approx(lowest, abs=1e-9)
+
+
 def test_every_fold_of_every_tiny_sample_has_rows(training):
     tiny = [sample(f"s{number}", 15, straight, seed=number) for number in range(400)]
     search = ModelSearch(training(*tiny), SearchOptions(max_models=1, min_rows=15))
