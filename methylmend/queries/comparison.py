@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylmend.analysis import similarity, sites
+from methylmend.analysis.clustering import cluster_by_methylation
+from methylmend.analysis.deconvolution import tissue_profiles, tissue_shares
 from methylmend.analysis.segments import segment_values
 from methylmend.analysis.significance import significant_regions, with_significance
 from methylmend.columns import SAMPLE
@@ -45,6 +47,19 @@ def cohort_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.outlying_values(Study(spark, data_dir).capture_cohort().values)
 
 
+def tissue_deconvolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tissues that make up each prepared sample, by the profiles of the main cohort."""
+    study = Study(spark, data_dir)
+    known = study.sample_sheet().dropna(subset="tissue")
+    profiles = tissue_profiles(study.cohort(only=known).values, known)
+    return tissue_shares(study.capture_cohort().values, profiles)
+
+
+def cluster_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared samples in three groups of like methylation, found without any label."""
+    return cluster_by_methylation(Study(spark, data_dir).capture_cohort().values)
+
+
 def region_methylation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's mean over promoters, genes and other regions, with and without imputation."""
     study = Study(spark, data_dir)
