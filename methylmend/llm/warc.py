@@ -15,10 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from methylmend.llm.joins import look_up
-from methylmend.llm.warc_normaliser import GZIP, INDEX_SCHEMA, INDEX_SUFFIX, split_record
-from methylmend.runtime.files import Folder, escape_pattern
+from methylmend.llm.warc_normaliser import (
+    GZIP,
+    INDEX_SCHEMA,
+    INDEX_SUFFIX,
+    split_record,
+    visible_files,
+)
+from methylmend.runtime.files import Folder
 from methylmend.runtime.sizing import spread
 from methylmend.runtime.task_files import open_location
+from methylmend.sources.text_files import readable_paths
 
 RESPONSE, REVISIT = "response", "revisit"
 
@@ -44,7 +51,7 @@ def write_archives(
 
     A null html is an empty payload, a null url is ``about:blank``, and line breaks in a url are
     percent-encoded. Every row gives a record: repeats of a response are responses, as are rows
-    with a null id. Other columns are ignored.
+    with a null id. Other columns are ignored, and an empty table gives no record.
     """
     html, page_id = F.coalesce("html", F.lit("")), F.col("page_id")
     payloads = pages.select(page_id, "url", html.alias("payload"), F.sha1(html).alias("digest"))
@@ -65,8 +72,8 @@ def write_archives(
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar indexes of a folder of normalised archives: one row per record."""
-    reader = spark.read.schema(INDEX_SCHEMA).option("pathGlobFilter", f"*{INDEX_SUFFIX}")
-    return reader.json(escape_pattern(folder), mode="FAILFAST")
+    paths = readable_paths(spark, visible_files(spark, folder, INDEX_SUFFIX))
+    return spark.read.json(paths, INDEX_SCHEMA, mode="FAILFAST")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:

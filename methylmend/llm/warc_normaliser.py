@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from methylmend.runtime.files import Folder, escape_pattern
+from methylmend.runtime.files import FileInfo, Folder
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.task_files import open_location, whole_file
 
@@ -47,10 +47,10 @@ def normalise_archives(
     """Rewrite each ``*.gz`` of ``source_dir`` into ``target_dir``, with an index beside it.
 
     Returns one row per file: ``source``, ``archive``, ``n_records``, ``n_bytes`` and ``damage``.
-    Streams of several members are taken too, and one without records gives an empty index. As
-    in all of Spark's readers, files of no bytes and names that begin with ``_`` or ``.`` are
-    not input. A task holds one compressed record at a time. Files appear whole or not at all,
-    the index last, and a repeated task writes the same bytes.
+    Streams of several members are taken too, and one without records gives an empty index. Only
+    hidden files, whose names begin with a dot, are not input. A task holds one compressed record at
+    a time. Files appear whole or not at all, the index last, and a repeated task writes the same
+    bytes.
 
     Args:
         salvage: Keep the records before a damaged place and report it, instead of failing.
@@ -62,15 +62,22 @@ def normalise_archives(
     schema = StructType.fromDDL(_REPORT)
     normalise = partial(_normalise, folder=target, salvage=salvage, level=level)
     arrow_schema = to_arrow_schema(schema)
+    sources = [file.location for file in visible_files(spark, source_dir, ".gz")]
 
     def normalise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reports = [dict(zip(schema.names, normalise(p))) for p in batch["path"].to_pylist()]
+            own = (sources[number] for number in batch["id"].to_pylist())
+            reports = [dict(zip(schema.names, normalise(source))) for source in own]
             yield pa.RecordBatch.from_pylist(reports, arrow_schema)
 
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz")
-    paths = listing.load(escape_pattern(source_dir)).select("path")
-    return materialise(paths.mapInArrow(normalise_all, schema))
+    numbers = spark.range(len(sources), numPartitions=max(len(sources), 1))
+    return materialise(numbers.mapInArrow(normalise_all, schema))
+
+
+def visible_files(spark: SparkSession, folder: str, suffix: str) -> list[FileInfo]:
+    """Unlike the listing of Spark's readers, this has the names that begin with ``_`` too."""
+    files = Folder(spark, folder).files()
+    return [file for file in files if file.name.endswith(suffix) and not file.name.startswith(".")]
 
 
 def split_record(record: bytes) -> tuple[dict[str, str], str | None, bytes]:

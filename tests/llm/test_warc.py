@@ -56,6 +56,17 @@ def test_each_record_becomes_a_member_that_the_index_points_to(spark, source, tm
     ] * 2
 
 
+def test_only_hidden_archives_are_left_out(spark, source, tmp_path):
+    names = ["12:30.warc.gz", "_b.warc.gz", "a.warc.gz"]
+    for name in [*names, ".draft.gz"]:
+        (source / name).write_bytes(gzip.compress(RECORDS[0]))
+    (source / "void.gz").touch()
+    report = rows(normalise_archives(spark, source, tmp_path / "out"), "archive", "n_records")
+    assert report == [*((name, 1) for name in names), ("void.gz", 0)]
+    records = read_records(read_index(spark, tmp_path / "out"), tmp_path / "out")
+    assert rows(records, "archive", "payload") == [(name, BLOCKS[0]) for name in names]
+
+
 def test_damage_is_reported_or_fails_the_job(spark, source, tmp_path):
     # These archives are corrupted on purpose, each after one good record.
     damaged = {
