@@ -8,6 +8,7 @@ PHRASES = {
 }
 
 # Labels, with the customary one-line notices and the key sentences of the licences' own texts.
+# Those whose few words could meet by chance are quoted, so that they must stand in a row.
 TEMPLATES = [
     ("agpl", "GNU Affero General Public License"),
     ("apache-2.0", "Apache License, Version 2.0"),
@@ -17,13 +18,14 @@ TEMPLATES = [
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    ("bsd", "under the BSD License"),
+    ("bsd", '"under the BSD"'),
     ("bsd", "SPDX-License-Identifier: BSD"),
     ("cc-by", "Creative Commons Attribution License"),
-    ("cc-by-nc", "CC BY-NC"),
+    ("cc-by-nc", '"CC BY-NC"'),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-sa", "CC BY-SA"),
+    ("cc-by-sa", '"CC BY-SA"'),
+    ("cc-by-sa", '"CC BY-NC-SA"'),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc0", "CC0 1.0 Universal"),
     (
@@ -46,7 +48,7 @@ TEMPLATES = [
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction",
     ),
-    ("mit", "under the MIT License"),
+    ("mit", '"the MIT License"'),
     ("mit", "SPDX-License-Identifier: MIT"),
     (
         "mpl-2.0",

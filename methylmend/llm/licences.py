@@ -9,6 +9,7 @@ filters of Xiao et al. (2008) rule pairs out without losing a match.
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -22,9 +23,8 @@ from methylmend.llm.tasks import map_texts
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import local_frame, lookup_of_size
 
-# A line that is longer was not broken by wrapping.
-_WRAP_BYTES = 100
-_SENTENCE_ENDS = (b".", b"!", b"?")
+# The end of a sentence, but not of "v." before "2.0", or a blank line.
+_BLOCK_END = re.compile(rb"[.!?\n](?:(?<!\n)\s++(?![0-9])|(?<=\n)[ \t\r]*+\n)")
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS,
@@ -48,26 +48,28 @@ def scan_licences(
     """Each row's id, ``n_words``, the ``places`` of phrases and the ``notices`` of templates.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A
-    block is a line, or the wrapped lines of one sentence. A place has the index of its first
-    ``word`` and its ``label``. A notice has those of its block, the index of the ``template`` and
-    its ``containment``. Both lists are sorted and complete.
+    block is a sentence, however it is wrapped, or ends at a blank line. A place has the index of
+    its first ``word`` and its ``label``. A notice has those of its block, the index of the
+    ``template`` and its ``containment``. Both lists are sorted and complete.
 
     A null text counts as empty, and a phrase or template without words matches nothing. Every
-    input row gives one output row, whatever its id. Other columns are ignored.
+    input row gives one output row, whatever its id, so an empty table gives none. Other columns
+    are ignored.
 
     Args:
         documents: The corpus, which is read once.
-        templates: Pairs of a label and a sentence.
+        templates: Pairs of a label and a sentence. In double quotes, word order counts too.
         phrases: The label of each phrase that is searched word for word.
         threshold: The share of a template's distinct words that a block must have.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    wordings = [set(_words(text.encode())) for _, text in templates]
+    wordings = [_tokens_of(text) for _, text in templates]
     vocabulary = {word: token for token, word in enumerate(sorted(set().union(*wordings)))}
     split = [(_words(phrase.encode()), label) for phrase, label in phrases.items()]
     sought = [(_spaced(words), label) for words, label in split if words]
-    reading = map_texts(F.col(text_column), lambda: partial(_read, vocabulary, sought), _READING)
+    read = partial(_read, vocabulary, [token for token in vocabulary if b" " in token], sought)
+    reading = map_texts(F.col(text_column), lambda: read, _READING)
     readings = materialise(
         documents.select(F.col(id_column).alias("id"), reading.alias("reading")).select(
             F.monotonically_increasing_id().alias("row"), "id", "reading.*"
@@ -150,19 +152,28 @@ def _prefix_entries(
             yield rank, number, wanted, n_needed, len(wanted) - position
 
 
-def _read(vocabulary: dict[bytes, int], phrases: list[tuple[bytes, str]], text: bytes) -> tuple:
-    """A text's word count, phrase places and blocks. Blocks keep only the templates' words."""
-    words, blocks, block_start = [], [], 0
-    for line in [*text.splitlines(), b""]:
-        line_words = _words(line)
-        words += line_words
-        if not line_words or len(line) > _WRAP_BYTES or line.rstrip().endswith(_SENTENCE_ENDS):
-            if known := vocabulary.keys() & words[block_start:]:
-                blocks.append((block_start, [vocabulary[word] for word in known]))
-            block_start = len(words)
-    spaced = _spaced(words)
+def _tokens_of(template: str) -> set[bytes]:
+    """A template's words. One in double quotes has their whole sequence as a further token."""
+    words, is_quoted = _words(template.encode()), template.startswith('"') and template[-1] == '"'
+    return {*words, _spaced(words)} if is_quoted and words else set(words)
+
+
+def _read(
+    vocabulary: dict[bytes, int], quoted: list[bytes], phrases: list[tuple[bytes, str]], text: bytes
+) -> tuple:
+    """A text's word count, phrase places and blocks. Blocks keep only the templates' tokens."""
+    sentences = [_words(sentence) for sentence in _BLOCK_END.split(text)]
+    spaced = _spaced([b" ".join(words) for words in sentences if words])
+    present, blocks, n_words = [sequence for sequence in quoted if sequence in spaced], [], 0
+    for words in sentences:
+        known = vocabulary.keys() & words
+        if present:
+            known.update(sequence for sequence in present if sequence in _spaced(words))
+        if known:
+            blocks.append((n_words, [vocabulary[token] for token in known]))
+        n_words += len(words)
     places = [(word, label) for phrase, label in phrases for word in _starts(phrase, spaced)]
-    return len(words), sorted(places), blocks
+    return n_words, sorted(places), blocks
 
 
 def _starts(phrase: bytes, spaced: bytes) -> Iterator[int]:

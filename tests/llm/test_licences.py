@@ -36,6 +36,11 @@ def test_notices_are_found_wrapped_reworded_and_far_into_a_text(frame):
         "Version 2.0 of the APACHE license applies.": ["apache-2.0"],
         "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
         "She studied under the dean at MIT.\nHer license came later.": [],
+        "She studied under the dean at MIT. Her driving license came later.": [],
+        "Under the dean at MIT she got a driving license": [],
+        "Send it by Friday and cc the NC office.": [],
+        **{textwrap.fill(f"{prose(3, 20)} {grant}", width): ["mit"] for width in (100, 120, 999)},
+        next(text for label, text in TEMPLATES if label == "mpl-2.0"): ["mpl-2.0"],
         prose(2): [],
         "": [],
         None: [],
