@@ -82,8 +82,11 @@ def extract_main_text(
     guided = look_up(pages, F.col("host"), _winners_by_host(votes, hosts), "guide", wide=True)
     winners = F.col("guide.winners")
     if not hosts.where("crowded").isEmpty():
-        page = F.when(F.col("guide.crowded"), F.struct("host", F.sha1("html").alias("digest")))
-        chosen = _winners_by_page(guided.withColumn("page", page), votes)
+        # The other hosts' pages need no entry, only a key that spreads them.
+        name = F.concat_ws(" ", "id", "url")
+        content = F.when(F.col("guide.crowded"), F.col("html")).otherwise(name)
+        page = F.struct("host", F.sha1(content).alias("digest"))
+        chosen = _winners_by_page(guided.where("guide.crowded").withColumn("page", page), votes)
         guided = look_up(guided, page, chosen, "chosen", wide=True)
         winners = F.when(F.col("guide.crowded"), F.col("chosen")).otherwise(winners)
     extract = map_texts(F.col("html"), lambda: _extract, _EXTRACT, winners)
@@ -92,6 +95,11 @@ def extract_main_text(
     )
 
 
+def own_main_text(html: Column) -> Column:
+    """The text of each page's own best container: one pass, without asking the rest of its host."""
+    return map_texts(html, lambda: lambda page: _extract(page, None)[0], "string")
+
+
 def _precedence(min_votes: int, min_agreement: float) -> Column:
     """Sorts a host's winning paths, the preferred one first. It is null for the others."""
     n_votes = F.col("n_votes")
@@ -114,12 +122,8 @@ def _winners_by_host(votes: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def _winners_by_page(pages: DataFrame, votes: DataFrame) -> DataFrame:
-    """A table for ``look_up``: each ``page``'s preferred winner, as a list of one or none.
-
-    The rows whose ``page`` is null are not parsed, only counted.
-    """
-    html = F.when(F.col("page").isNotNull(), F.col("html"))
-    path_keys = map_texts(html, lambda: _ballot, _BALLOT)["path_key"]
+    """A table for ``look_up``: each ``page``'s preferred winner, as a list of one or none."""
+    path_keys = map_texts(F.col("html"), lambda: _ballot, _BALLOT)["path_key"]
     paths = pages.select("page", "host", F.posexplode(path_keys).alias("place", "path_key"))
     path = F.struct("host", "path_key")
     ranked = votes.withColumns(

@@ -31,17 +31,27 @@ IMPLIED_ENDS = {
 
 # Tags, ARIA roles and words in class names or ids that mark what is never part of an article.
 _CLUTTER_TAGS = _words(
-    "aside audio button canvas dialog footer iframe label menu nav noembed noframes noscript "
-    "object script select style svg template textarea title video"
+    "audio button canvas dialog iframe label noembed noframes noscript object script select style "
+    "svg template textarea title video"
 )
+# These are clutter too, but one whose end tag is missing seems to hold the rest of the page.
+LANDMARK_TAGS = _words("aside footer menu nav")
 _CLUTTER_ROLES = _words(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
-_CLUTTER_NAMES = _words(
+COMMENT_NAMES = _words("comment commentlist comments disqus replies")
+_CLUTTER_NAMES = COMMENT_NAMES | _words(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies disqus foot footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget"
+    "consent cookie cookies foot footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related share sharing sidebar signup skip social sponsor "
+    "sponsored subscribe toolbar topbar widget"
+)
+_CLUTTER_NAMES_OUTSIDE = _CLUTTER_NAMES | {"header"}
+# Words that say where or how something is shown, and do not change what a name says it is.
+_LAYOUT_NAMES = _words(
+    "area article articles bar block body bottom box button buttons container content form icons "
+    "inner item js layout left link links list main media outer page panel post posts primary "
+    "reader right secondary section site slot stories thread top unit user wrap wrapper"
 )
 _ARTICLE_NAMES = _words("article entry hentry post story")
 _CONTENT_NAMES = _words("content main")
@@ -50,6 +60,7 @@ _CONTENT_NAMES = _words("content main")
 NO_CLAIM, CONTENT_CLAIM, NAMED_CLAIM, TAGGED_CLAIM = 1.0, 1.2, 2.0, 2.5
 
 _PAGE_SPECIFIC = re.compile(r"(?:author|category|has|is|js|no|tag|with)[-_]")
+_STATE = re.compile(r"(?:author|category|has|is|no|tag|with)[-_]")
 _SERIAL = re.compile(
     r"((?:article|entry|id|item|node|page|post|story)[-_]?)\d+|[\da-f]*\d{3}[\da-f]*"
 )
@@ -84,10 +95,25 @@ def is_clutter(tag: str, attributes: Mapping[str, str | None]) -> bool:
     )
 
 
-def is_suspect(tag: str, words: set[str], in_article: bool) -> bool:
-    """Whether an element looks like clutter, although some pages wrap everything in its kind."""
-    page_header = not in_article and (tag == "header" or "header" in words)
-    return tag == "form" or page_header or not _CLUTTER_NAMES.isdisjoint(words)
+def telling_names(attribute: str | None) -> list[str]:
+    """The names that say what an element is, unlike ``has-ads`` or ``tag-social``."""
+    return [name for name in (attribute or "").split() if not _STATE.match(name)]
+
+
+def is_suspect(tag: str, names: list[str], in_article: bool) -> bool:
+    """Whether a block looks like clutter, although some pages wrap everything in its kind.
+
+    A name counts only as a whole: ``js-comments`` does, and ``related-work`` does not.
+    """
+    marks = _CLUTTER_NAMES if in_article else _CLUTTER_NAMES_OUTSIDE
+    meanings = (name_words([name]) - _LAYOUT_NAMES for name in names)
+    by_tag = tag == "form" or tag in LANDMARK_TAGS or (tag == "header" and not in_article)
+    return by_tag or any(meaning and meaning <= marks for meaning in meanings)
+
+
+def is_doubtful(words: set[str], in_article: bool) -> bool:
+    """Whether any word of an element's names hints at clutter, which alone removes nothing."""
+    return not words.isdisjoint(_CLUTTER_NAMES if in_article else _CLUTTER_NAMES_OUTSIDE)
 
 
 def claim_of(tag: str, attributes: Mapping[str, str | None], words: set[str]) -> float:

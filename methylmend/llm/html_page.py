@@ -17,7 +17,8 @@ from methylmend.llm import html_markup as markup
 # The share of a container's prose that counts for the container around it.
 _DECAY = 0.5
 _UNNAMED_STEPS = ("div", "td")
-_ARTICLE_CHARS = 250
+# What is left of a score within a name that hints at clutter.
+_DOUBT = 0.2
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.85
 # Python refuses to convert very long numbers, and eight digits are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -25,7 +26,11 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An element, with sums over what it holds. Only a container has a ``step`` of the path."""
+    """An element, with sums over what it holds. Only a container has a ``step`` of the path.
+
+    What is ``dropped`` is never extracted. A ``suspect`` is no part of the text around it, and a
+    page never votes for what lies in it, but its host may. A ``doubtful`` name only lowers scores.
+    """
 
     tag: str
     parent: Element | None = None
@@ -36,8 +41,12 @@ class Element:
     inner_claim: float = markup.NO_CLAIM
     has_blocks: bool = False
     in_article: bool = False
+    in_comments: bool = False
+    closed: bool = False
+    doubtful: bool = False
     suspect: bool = False
     dropped: bool = False
+    trust: float = 1.0
     prose: int = 0
     near_prose: float = 0.0
     link_chars: int = 0
@@ -57,7 +66,11 @@ class Element:
     def score(self) -> float:
         """All its prose if it makes the strongest claim around, else mostly its own paragraphs."""
         claims = self.claim > markup.NO_CLAIM and self.claim >= self.inner_claim
-        return self.claim * self.prose if claims else self.near_prose
+        return self.trust * (self.claim * self.prose if claims else self.near_prose)
+
+    @property
+    def holds_claim(self) -> bool:
+        return self.inner_claim > markup.NO_CLAIM
 
     @property
     def is_paragraph(self) -> bool:
@@ -100,7 +113,7 @@ class Page(HTMLParser):
         """Their blocks in page order, one per line, without the clutter inside them."""
         inside = set(containers)
         for element in self._elements:
-            if element.parent in inside and not element.dropped:
+            if element.parent in inside and not (element.dropped or element.suspect):
                 inside.add(element)
         runs = (run for run in self._runs if run[1] in inside)
         blocks = ("".join(run[2] for run in block) for _, block in groupby(runs, itemgetter(0)))
@@ -127,6 +140,7 @@ class Page(HTMLParser):
             self._block_no += 1
         depths = self._depths[tag]
         if depths and (tag not in markup.INLINE_TAGS or depths[-1] > self._open[-1].block_depth):
+            self._open[depths[-1]].closed = True
             self._close_from(depths[-1])
 
     def handle_data(self, data: str) -> None:
@@ -146,14 +160,17 @@ class Page(HTMLParser):
         parent = self._open[-1]
         element = Element(tag, parent, path_key=parent.path_key, n_links=int(tag == "a"))
         element.block_depth = len(self._open) if tag in markup.BLOCK_TAGS else parent.block_depth
-        classes = markup.lasting_names(attributes.get("class"))
-        # A heading's id repeats its words, and the classes within code only colour it.
-        ids = [] if tag in markup.HEADING_TAGS else markup.lasting_names(attributes.get("id"))
-        in_code = self._depths["pre"] or self._depths["code"]
-        words = set() if in_code else markup.name_words(classes + ids)
+        # A heading's id repeats its words. Inline names, and those within code, only set a style.
+        given = attributes.get("class"), "" if tag in markup.HEADING_TAGS else attributes.get("id")
+        is_styled = tag in markup.INLINE_TAGS or self._depths["pre"] or self._depths["code"]
+        names = [] if is_styled else [n for value in given for n in markup.telling_names(value)]
+        words = markup.name_words(names)
         element.dropped = parent.dropped or markup.is_clutter(tag, attributes)
-        element.suspect = markup.is_suspect(tag, words, parent.in_article)
+        element.suspect = markup.is_suspect(tag, names, parent.in_article)
+        element.doubtful = markup.is_doubtful(words, parent.in_article)
+        element.in_comments = parent.in_comments or not words.isdisjoint(markup.COMMENT_NAMES)
         if tag in markup.CONTAINER_TAGS:
+            classes, ids = map(markup.lasting_names, given)
             element.step = ".".join([tag, *sorted(set(classes or ids))])
             element.path_key = xxhash.xxh64_intdigest(element.step.encode(), parent.path_key) >> 1
             element.claim = markup.claim_of(tag, attributes, words)
@@ -166,39 +183,49 @@ class Page(HTMLParser):
             self._depths[self._open.pop().tag].pop()
 
     def _clear_wrappers(self) -> None:
-        """What surrounds ``main``, or a headline together with its text, is no clutter."""
-        headed, wrappers, held = set(), set(), Counter()
-        for element in reversed(self._elements):
-            if element.dropped:
-                continue
-            held[element] += element.prose
-            if element.tag in ("article", "form") and element in headed:
-                element.suspect = False
-            has_text = element.claim >= markup.NAMED_CLAIM or held[element] >= _ARTICLE_CHARS
-            is_article = element in headed and has_text and not element.suspect
-            if is_article or element.tag == "main" or element in wrappers:
-                element.suspect = False
-                wrappers.add(element.parent)
-            if not element.suspect:
-                held[element.parent] += held[element]
-                if element.tag == "h1" or element in headed:
-                    headed.add(element.parent)
+        """A suspect is no clutter if the article lies in it, or in a suspect inside it.
+
+        That is so if it holds ``main``, or else if it has both more prose and more signs of an
+        article than the page has outside all suspects.
+        """
+        root = self._elements[0]
+        region_of, prose, claims, headings = {root: root}, Counter(), Counter(), Counter()
+        for element in self._elements:
+            if element.parent:
+                is_landmark = element.closed and element.tag in markup.LANDMARK_TAGS
+                element.dropped |= element.parent.dropped or is_landmark
+                region_of[element] = element if element.suspect else region_of[element.parent]
+            if not element.dropped:
+                region = region_of[element]
+                prose[region] += element.prose
+                claims[region] |= 2 * (element.claim >= markup.NAMED_CLAIM)
+                if element.tag in markup.HEADING_TAGS:
+                    headings[region] = max(headings[region], 1 + (element.tag == "h1"))
+        signs = claims + headings
+        rivals = [r for r in signs if signs[r] > signs[root] and prose[r] > prose[root]]
+        mains = [e for e in self._elements if e.tag == "main" and not e.dropped]
+        likeliest = max((r for r in rivals if not r.in_comments), key=prose.get, default=root)
+        for wrapper in (mains[0] if mains else likeliest).lineage():
+            wrapper.suspect = wrapper.doubtful = False
 
     def _add_up(self) -> None:
-        """Sum from the leaves up, leaving clutter out, and then drop all that lies within it."""
+        """Sum from the leaves up, leaving clutter out, and then pass the distrust down."""
         for element in reversed(self._elements[1:]):
-            element.dropped |= element.suspect or _is_menu(element)
-            if not element.dropped:
+            mostly_links = element.doubtful and element.link_chars > element.prose
+            element.suspect |= (mostly_links and not element.holds_claim) or _is_menu(element)
+            if not (element.dropped or element.suspect):
                 parent = element.parent
                 parent.prose += element.prose
-                parent.near_prose += element.near_prose * (1 if element.is_paragraph else _DECAY)
+                share = (1 if element.is_paragraph else _DECAY) * _DOUBT**element.doubtful
+                parent.near_prose += share * element.near_prose
                 parent.has_blocks |= element.has_blocks or element.tag in markup.BLOCK_TAGS
                 parent.link_chars += element.link_chars
                 parent.n_links += element.n_links
                 if element.prose:
                     parent.inner_claim = max(parent.inner_claim, element.inner_claim, element.claim)
         for element in self._elements[1:]:
-            element.dropped |= element.parent.dropped
+            own = 0 if element.suspect else _DOUBT if element.doubtful else 1
+            element.trust = min(element.parent.trust, own)
 
     def _claim_by_headline(self) -> None:
         """The smallest container with the headline and more text is as good as named an article."""
@@ -220,7 +247,7 @@ class Page(HTMLParser):
         for _, element, text in self._runs:
             if element.tag == "title":
                 title += text.split()
-            elif element.tag in markup.HEADING_TAGS and not element.dropped:
+            elif element.tag in markup.HEADING_TAGS and element.trust and not element.dropped:
                 words[element] += text.split()
         title = " ".join(title)
         repeated = {e: e.prose * (" ".join(heading) in title) for e, heading in words.items()}
@@ -233,6 +260,6 @@ def _is_menu(element: Element) -> bool:
         element.n_links >= _MENU_LINKS
         and element.tag in ("div", "ol", "td", "ul")
         and not element.in_article
-        and element.inner_claim == markup.NO_CLAIM
+        and not element.holds_claim
         and element.link_chars >= _MENU_LINK_SHARE * (element.link_chars + element.prose)
     )

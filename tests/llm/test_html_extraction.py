@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,6 +38,19 @@ def alone(html: str) -> str:
         ("<div class=menu-open><main>a</main></div><div class='has-ads tag-social'></div>", "a"),
         (f"<div class=post><h1>a</h1><div class=text>{LONG}</div></div><div>b</div>", f"a\n{LONG}"),
         ("<b><div class=content>a</b> b</div></span></div>", "a b"),
+        ("<p>It rose to <span class=share>9</span> today.", "It rose to 9 today."),
+        ("<article>a<section id=related-work>b</section><div id=social-policy>c", "a\nb\nc"),
+        ("<article>a<div class=cookie-recipe>b</div><p class=foot-note>c</article>", "a\nb\nc"),
+        ("<article>a<ul class=related-reading><li>1 <a>other story</a></ul></article>", "a"),
+        (f"<article>a<div class=js-comments>b</div><div class={'comment-' * 20}>c</div>", "a"),
+        ("<div class=content-sidebar-wrap><article><h2>a</h2>bb</article></div><p>c", "a\nbb"),
+        ("<form><h2>a</h2><p>b</form>", "a\nb"),
+        ("<nav><a>home</a><article><h1>a</h1><p>b</article>", "a\nb"),
+        ("<div class=layout-sidebar><div><h1>a</h1>b</div><div class=widget>c</div>", "a\nb"),
+        (f"<header><h1>site</h1><p>motto</header><div>{LONG}</div>", LONG),
+        (f"<div>a</div><div id=comments><h2>b</h2><article>{LONG}</article></div>", "a"),
+        (f"<div>a</div><aside><h2>b</h2>{LONG}</aside>", "a"),
+        ("<div class=ad>a</div><article></article>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:30],
@@ -113,5 +129,35 @@ def test_every_template_of_a_host_can_win(frame):
     assert found == [(i, text, True) for i, (_, text) in enumerate(cases)]
 
 
+def test_a_host_can_vouch_for_a_container_whose_name_is_suspect(frame):
+    def page(story: str) -> str:
+        return f"<div class=sidebar><div class=k1>{story}</div></div><p>A closing line"
+
+    stories = [f"<h2>News</h2>{LONG}"] * 2 + ["short"]
+    pages = frame([(i, "http://a.test/", page(story)) for i, story in enumerate(stories)], PAGES)
+    assert alone(page("short")) == "A closing line"
+    assert rows(extract_main_text(pages), "page_id", "text")[2] == (2, "short")
+
+
+@pytest.mark.parametrize("max_listed_paths", [32, 1])
+def test_the_vote_equals_a_plain_count(frame, max_listed_paths):
+    """Each page has some of five sections, and would on its own choose the longest."""
+    draw, pages = random.Random(4), []
+    for host in draw.choices("abcdef", [30, 10, 5, 3, 2, 1], k=150):
+        lengths = draw.sample(range(1, 99), draw.randint(1, 3))
+        pages.append((host, {k: "x" * n for k, n in zip(draw.sample(range(5), 3), lengths)}))
+    have = Counter((host, k) for host, sections in pages for k in sections)
+    votes = Counter((host, max(sections, key=sections.get)) for host, sections in pages)
+    expected, table = [], []
+    for i, (host, sections) in enumerate(pages):
+        ranked = sorted((-votes[host, k] / have[host, k], -votes[host, k], k) for k in sections)
+        winners = [k for share, n_votes, k in ranked if -share >= 0.5 and -n_votes >= 2]
+        expected.append((i, sections[winners[0]] if winners else max(sections.values())))
+        html = "".join(f"<article class=k{k}>{text}</article>" for k, text in sections.items())
+        table.append((i, f"http://{host}.test/", html))
+    found = extract_main_text(frame(table, PAGES), max_listed_paths=max_listed_paths)
+    assert rows(found, "page_id", "text") == expected
+
+
 def test_no_pages_give_no_texts(frame):
     assert rows(extract_main_text(frame([], PAGES))) == []
