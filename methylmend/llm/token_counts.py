@@ -27,7 +27,6 @@ WORD_MARK = "▁"
 # How much lower than the rarest piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
 _BYTE_PIECE = r"<0x[0-9A-F]{2}>"
-_MARKED_WORD = re.compile(f".[^{WORD_MARK}]*", re.DOTALL)
 _CACHED_WORDS, _CACHED_WORD_CHARS = 500_000, 40
 
 
@@ -38,18 +37,20 @@ class UnigramVocabulary:
     With ``byte_fallback`` an unknown character takes one token per UTF-8 byte. Without it, a
     run of unknown characters is one token. ``split`` turns a text into words as the pieces spell
     them. Without it nothing is normalised, and the text's start and every space begin a word.
+    With ``spans_words``, a space begins none where a piece could reach across it.
     """
 
     scores: dict[str, float]
     byte_fallback: bool = False
     split: Callable[[str], Iterable[str]] | None = field(default=None, compare=False)
+    spans_words: bool = False
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> UnigramVocabulary:
         """The ordinary pieces of a SentencePiece model, with a unigram model's normaliser.
 
-        SentencePiece breaks ties by the same rule. Its count can differ where a piece spans
-        several words, or where its sums in single precision cannot tell two splits apart.
+        SentencePiece breaks ties by the same rule. Its count can differ where its sums in single
+        precision cannot tell two splits apart.
 
         A BPE model ranks its pieces instead of scoring them, so they get the probabilities of
         Zipf's law. The counts are then those of a unigram tokenizer with the same pieces, and
@@ -65,11 +66,14 @@ class UnigramVocabulary:
             total = math.fsum(1 / rank for rank in ranks)
             scores = [-math.log(rank * total) for rank in ranks]
 
-        def split(text: str) -> list[str]:
-            return _MARKED_WORD.findall(model.normalize(text))
-
         pieces = dict(zip(map(model.id_to_piece, ids), scores))
-        return cls(pieces, any(map(model.is_byte, range(len(model)))), None if is_ranked else split)
+        word_start = re.compile(f"{_not_after(_joiners(pieces))}(?={WORD_MARK})")
+
+        def split(text: str) -> Iterable[str]:
+            return filter(None, word_start.split(model.normalize(text)))
+
+        byte_fallback = any(map(model.is_byte, range(len(model))))
+        return cls(pieces, byte_fallback, None if is_ranked else split, spans_words=True)
 
     @classmethod
     def from_tokenizer_json(cls, path: str) -> UnigramVocabulary:
@@ -113,7 +117,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``token_count`` to every row, in place of any column of that name, without a shuffle.
 
-    All other columns stay as they are, nulls and repeated rows included.
+    All other columns stay as they are, nulls and repeated rows included. An empty table stays
+    empty.
     """
     return documents.withColumn(output_column, token_count(F.col(text_column), vocabulary))
 
@@ -130,14 +135,21 @@ class PieceCounter(dict):
         for piece, score in vocabulary.scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
+        joiners = _joiners(vocabulary.scores) if vocabulary.spans_words else ""
+        self._joints = [joiner + WORD_MARK for joiner in joiners]
+        self._free_mark = re.compile(_not_after(joiners) + WORD_MARK)
 
     def count_text(self, utf8: bytes) -> int:
         if not utf8:
             return 0
         text, split = utf8.decode(errors="replace"), self._vocabulary.split
-        # Marking a word only when it is not yet remembered saves a string for every word.
-        words = split(text) if split else text.replace(WORD_MARK, " ").removeprefix(" ").split(" ")
-        return sum(map(self.__getitem__, words))
+        return sum(map(self.__getitem__, split(text) if split else self._unmarked_words(text)))
+
+    def _unmarked_words(self, text: str) -> list[str]:
+        """Marking a word only when it is not yet remembered saves a string for every word."""
+        marked = WORD_MARK + text.replace(" ", WORD_MARK).removeprefix(WORD_MARK)
+        has_joint = any(joint in marked for joint in self._joints)
+        return (self._free_mark.split(marked) if has_joint else marked.split(WORD_MARK))[1:]
 
     def __missing__(self, word: str) -> int:
         count = self._viterbi(word if self._vocabulary.split else WORD_MARK + word)
@@ -177,3 +189,13 @@ class PieceCounter(dict):
             for end, char in enumerate(word)
             if char not in self._alphabet
         ]
+
+
+def _joiners(pieces: Iterable[str]) -> str:
+    """The characters after which some piece goes on with a word mark."""
+    found = {char for piece in pieces for char in re.findall(f"(?s).(?={WORD_MARK})", piece)}
+    return "".join(sorted(found))
+
+
+def _not_after(characters: str) -> str:
+    return f"(?<![{re.escape(characters)}])" if characters else ""

@@ -24,7 +24,7 @@ def full_tokenizer(vocabulary: UnigramVocabulary) -> Tokenizer:
     single_bytes = [(f"<0x{byte:02X}>", 0.0) for byte in range(256) if vocabulary.byte_fallback]
     pieces = [("<unk>", 0.0), *single_bytes, *vocabulary.scores.items()]
     tokenizer = Tokenizer(models.Unigram(pieces, 0, vocabulary.byte_fallback))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace()
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(split=not vocabulary.spans_words)
     return tokenizer
 
 
@@ -45,6 +45,17 @@ def test_counts_equal_the_tokenizers_on_vocabularies_full_of_ties(scores, byte_f
     assert PieceCounter(vocabulary).count_text(text.encode()) == expected
 
 
+@settings(max_examples=500, deadline=None)
+@given(
+    st.dictionaries(st.text("ab▁]", min_size=2, max_size=4), st.sampled_from([-1.0, -2.0, -3.0])),
+    st.text("aab]   ▁\n"),
+)
+def test_pieces_may_span_words_as_in_a_tokenizer_that_does_not_split(scores, text):
+    vocabulary = UnigramVocabulary({"▁": -2.0} | scores, byte_fallback=True, spans_words=True)
+    expected = len(full_tokenizer(vocabulary).encode(text))
+    assert PieceCounter(vocabulary).count_text(text.encode()) == expected
+
+
 def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     scores = {"▁": -1.0, "a": -1.0, "bc": -1.0, "▁ab": -2.0, "c": -1.0, "b": -9.0}
     assert full_tokenizer(UnigramVocabulary(scores)).encode("abc").tokens == ["▁", "a", "bc"]
@@ -54,6 +65,7 @@ def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
 def test_every_row_is_counted_as_the_tokenizer_does(frame, model_file):
     vocabulary = UnigramVocabulary.from_sentencepiece(model_file)
     texts = [None, "", "  ", "😀\x00 <s>", "ab" * 20_000, prose(1, 30_000), prose(2), prose(2)]
+    texts.append("def f(x):\n        if x:\n                return x\n" * 20)
     tokenizer = full_tokenizer(vocabulary)
     documents = frame([(None, text, -1) for text in texts], f"{DOCS}, n_tokens int")
     counted = [tuple(row) for row in count_tokens(documents, vocabulary).collect()]
