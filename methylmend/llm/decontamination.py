@@ -1,7 +1,7 @@
 """Finds and removes documents that hold a benchmark item, word for word or slightly edited.
 
-The items go to the documents, which are never shuffled. A benchmark that is too large for one
-broadcast is matched in blocks, at the cost of one pass over the documents per block.
+The items go to the documents, which are never copied. A benchmark that is too large for one
+broadcast is matched in blocks, at the cost of one pass over the documents per block, and one join.
 """
 
 from __future__ import annotations
@@ -9,13 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.llm.edit_matching import EditMatcher
-from methylmend.llm.joins import fresh_name
-from methylmend.llm.tasks import map_texts
+from methylmend.llm.joins import fresh_name, look_up
+from methylmend.llm.tasks import map_texts, utf8_of
 from methylmend.runtime.scratch import materialise
 
 # What an item counts for in a block besides its text, so that tiny ones are bounded too.
@@ -69,7 +70,7 @@ def find_contamination(
 
     A match has the least ``distance`` in word edits, and the index of the ``last_word`` of the
     first passage at that distance. A null or empty text has no matches. Every input row gives
-    one output row, whatever its id. Other columns are ignored.
+    one output row, whatever its id, so an empty table gives none. Other columns are ignored.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return _with_matches(texts, benchmark, F.col("text"), "matches").select(
@@ -87,13 +88,21 @@ def drop_contaminated(
 
 
 def _with_matches(rows: DataFrame, benchmark: Benchmark, text: Column, name: str) -> DataFrame:
-    for number, block in enumerate(benchmark.blocks()):
-        found = _matches(text, block, benchmark.max_error_rate)
-        if number:
-            # Storing the rows between blocks keeps only one block in a task at a time.
-            rows, found = materialise(rows), F.concat(name, found)
-        rows = rows.withColumn(name, found)
-    return rows
+    """The last block is matched on the way. Of the others, only the matches are stored."""
+    *earlier, last = benchmark.blocks()
+    digest, found = F.sha2(utf8_of(text), 256), []
+    for block in earlier:
+        own = _matches(text, block, benchmark.max_error_rate)
+        # Before an inner generator, Spark would match each text once more to filter on the result.
+        each = rows.select(digest.alias("key"), F.explode_outer(own).alias("match")).dropna()
+        found.append(materialise(each.groupBy("key", "match").count()))
+    matches = _matches(text, last, benchmark.max_error_rate)
+    if found:
+        by_text = reduce(DataFrame.unionByName, found).groupBy("key")
+        table = by_text.agg(F.max("count").alias("n_rows"), F.collect_list("match").alias("value"))
+        rows = look_up(rows, digest, table, name, wide=True)
+        matches = F.concat(F.coalesce(name, F.array()), matches)
+    return rows.withColumn(name, matches)
 
 
 def _matches(text: Column, block: DataFrame, max_error_rate: float) -> Column:

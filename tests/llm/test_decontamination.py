@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 
 from methylmend.llm.decontamination import Benchmark, drop_contaminated, find_contamination
 from methylmend.llm.edit_matching import EditMatcher, best_occurrence, plain_words
+from methylmend.runtime import scratch
 from tests.llm.corpus import DOCS, made_up_words, prose
 from tests.support import rows
 
@@ -64,6 +65,17 @@ def test_edited_items_are_found_up_to_the_budget(frame, max_block_chars):
     assert rows(drop_contaminated(documents, benchmark)) == [(*row, 0) for row in clean]
 
 
+def test_many_blocks_store_no_text(frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "checkpoint_root", lambda spark: str(tmp_path))
+    items = [(i, " ".join(made_up_words(i, 12))) for i in range(6)]
+    benchmark = Benchmark(frame(items, ITEMS), max_block_chars=300)
+    texts = [(i, f"{prose(100 + i, 30_000)} {text}") for i, text in items]
+    found = find_contamination(frame(texts, DOCS), benchmark)
+    assert rows(found, "doc_id", "matches.item_id") == [(i, [i]) for i in range(6)]
+    stored = [file.stat().st_size for file in tmp_path.rglob("*.parquet")]
+    assert len(stored) > 3 and sum(stored) < sum(len(text) for _, text in texts) / 20
+
+
 def test_empty_tables_have_no_contamination(frame):
     no_items, one_item = Benchmark(frame([], ITEMS)), Benchmark(frame([(1, "a b")], ITEMS))
     assert rows(drop_contaminated(frame([(1, "a b")], DOCS), no_items)) == [(1, "a b")]
