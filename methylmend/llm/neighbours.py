@@ -1,30 +1,29 @@
 """Nearest neighbours by inner product, from one vantage-point tree per shard of the vectors.
 
-Shards are dealt by id, so copies of one vector spread evenly. Queries travel in blocks; each task
-holds one tree and one block at a time, and passes on only its best candidates.
+The trees stay where they are stored. Each task reads the queries a block at a time, and passes on
+only the candidates that beat those found so far (see ``shard_search``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.llm.tasks import as_matrix, pack, unpack
+from methylmend.llm.shard_search import BestK, BlockSearch, Shards
+from methylmend.llm.tasks import as_matrix
 from methylmend.llm.vp_tree import VantageTree
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import spread
 
 FACTORS = (1.25, 1.5, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0)
 
-_BUNDLES_PER_TASK = 8
-
 
 @dataclass(frozen=True)
 class VantageIndex:
@@ -36,8 +35,7 @@ class VantageIndex:
     ignored, and an empty index or query table gives an empty result.
     """
 
-    trees: DataFrame
-    n_shards: int
+    shards: Shards
 
     @classmethod
     def build(
@@ -53,9 +51,9 @@ class VantageIndex:
         if leaf_size < 2:
             raise ValueError("leaf_size must be at least 2")
         usable = _usable(vectors, id_column, vector_column)
-        grow = partial(VantageTree.build, leaf_size=leaf_size)
-        trees, n_shards = _bundle(usable, shard_size, grow)
-        return cls(trees.toDF("n_dims", "shard", "tree"), n_shards)
+        n_shards = math.ceil(usable.count() / shard_size)
+        rows = _one_per_id(usable).withColumn("n_dims", F.size("vector"))
+        return cls(Shards.deal(rows, n_shards, partial(_grow_tree, leaf_size), apart=["n_dims"]))
 
     def search(
         self,
@@ -84,8 +82,7 @@ class VantageIndex:
         if k < 1 or relaxation < 1:
             raise ValueError("k and relaxation must be at least 1")
         usable = _usable(queries, id_column, vector_column)
-        candidates = self._candidates(usable, k, [relaxation], exclude_self, block_size)
-        return _best(candidates, k, "query_id")
+        return self._nearest(usable, k, [relaxation], exclude_self, block_size).drop("relaxation")
 
     def recall_by_factor(
         self,
@@ -110,9 +107,8 @@ class VantageIndex:
         usable = _usable(queries, id_column, vector_column)
         drawn = usable.select("id").distinct().orderBy(F.hash("id"), "id").limit(n_trials)
         trials = usable.where(F.col("id").isin([row.id for row in drawn.collect()]))
-        candidates = self._candidates(trials, k, factors, exclude_self, n_trials)
         return (
-            _best(candidates, k, "relaxation", "query_id")
+            self._nearest(trials, k, factors, exclude_self, n_trials)
             .groupBy("query_id", "vec_id")
             .agg(F.collect_set("relaxation").alias("found_by"))
             .where(F.array_contains("found_by", 1.0))
@@ -144,7 +140,7 @@ class VantageIndex:
                 chosen = trial.relaxation
         return chosen
 
-    def _candidates(
+    def _nearest(
         self,
         queries: DataFrame,
         k: int,
@@ -152,20 +148,18 @@ class VantageIndex:
         exclude_self: bool,
         block_size: int,
     ) -> DataFrame:
-        """The ``k`` nearest that each tree has for each query, under each of ``factors``."""
-        blocks, n_blocks = _bundle(queries, block_size, lambda *arrays: arrays)
-        keys = ["n_dims", "shard", "block"]
-        trees = _repeated(self.trees, "block", n_blocks)
-        blocks = _repeated(blocks.toDF("n_dims", "block", "queries"), "shard", self.n_shards)
-        return (
-            spread(trees, *keys)
-            .join(spread(blocks, *keys).hint("merge"), keys)
-            .select("tree", "queries")
-            .mapInArrow(
-                partial(_search, k=k, factors=factors, exclude_self=exclude_self),
-                "relaxation double, query_id long, vec_id long, score double",
-            )
+        """The result of ``search`` for each ``relaxation`` in ``factors``."""
+        found = self.shards.search(
+            materialise(_one_per_id(queries).withColumnRenamed("id", "query")),
+            k,
+            partial(_open_tree, k, factors, exclude_self),
+            block_size=block_size,
+            n_slots=len(factors),
+            score_type="double",
         )
+        relaxation = F.get(F.lit([*map(float, factors)]), F.col("slot").cast("int"))
+        named = found.select(relaxation, "query", "rank", "id", "score")
+        return named.toDF("relaxation", "query_id", "rank", "vec_id", "score")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -183,47 +177,28 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     ).where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _bundle(
-    rows: DataFrame, size: int, arrange: Callable[[np.ndarray, np.ndarray], tuple]
-) -> tuple[DataFrame, int]:
-    """Deal ids and vectors into numbered bundles, and store what ``arrange`` makes of each."""
-    n_bundles = max(1, math.ceil(rows.count() / size))
-
-    def build(bundle: pa.Table) -> pa.Table:
-        packed = pack(*arrange(bundle["id"].to_numpy(), as_matrix(bundle["vector"])))
-        return bundle.select(["n_dims", "number"])[:1].append_column("packed", [[packed]])
-
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_bundles, n_cores), n_bundles // _BUNDLES_PER_TASK)
-    number = F.pmod(F.xxhash64("id"), F.lit(n_bundles))
-    bundles = (
-        rows.groupBy("id")
-        .agg(F.min("vector").alias("vector"))
-        .withColumns({"n_dims": F.size("vector"), "number": number})
-        .repartition(n_tasks, "n_dims", "number")
-        .groupBy("n_dims", "number")
-        .applyInArrow(build, "n_dims int, number long, packed binary")
-    )
-    return materialise(bundles), n_bundles
-
-
-def _repeated(rows: DataFrame, name: str, times: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(times - 1))))
-
-
-def _best(candidates: DataFrame, k: int, *keys: str) -> DataFrame:
-    nearest_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id")
-    rank = F.row_number().over(nearest_first).alias("rank")
-    return candidates.select(*keys, rank, "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch], k: int, factors: Sequence[float], exclude_self: bool
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for packed_tree, block in zip(batch["tree"], batch["queries"]):
-            tree, queries = VantageTree(*unpack(packed_tree.as_py())), unpack(block.as_py())
-            for factor in factors:
-                query_ids, ids, scores, _ = tree.search(*queries, k, factor, exclude_self)
-                columns = [np.full(len(ids), float(factor)), query_ids, ids, scores]
-                yield pa.record_batch(columns, ["relaxation", "query_id", "vec_id", "score"])
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _grow_tree(leaf_size: int, shard: pa.Table) -> VantageTree:
+    return VantageTree.build(shard["id"].to_numpy(), as_matrix(shard["vector"]), leaf_size)
+
+
+def _open_tree(
+    k: int, factors: Sequence[float], exclude_self: bool, *arrays: np.ndarray
+) -> BlockSearch:
+    tree = VantageTree(*arrays)
+
+    def search(block: pa.Table, best: BestK) -> None:
+        lengths = pc.list_value_length(block["vector"]).to_numpy()
+        rows, ids = np.flatnonzero(lengths == tree.vectors.shape[1]), block["query"].to_numpy()
+        if len(rows):
+            rows = rows[ids[rows].argsort()]
+            vectors = as_matrix(block["vector"].take(rows))
+            for slot, factor in enumerate(factors):
+                found = tree.search(ids[rows], vectors, k, factor, exclude_self)
+                own = rows[ids[rows].searchsorted(found.query_ids)]
+                best.admit(own * len(factors) + slot, found.ids, found.scores)
+
+    return search
