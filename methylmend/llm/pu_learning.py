@@ -3,30 +3,30 @@
 It minimises the non-negative risk of Kiryo et al. (2017). The share of positives among the
 unlabelled rows comes from the best-bin estimate of Garg et al. (2021).
 
-Every unlabelled row is used. From a common start, tasks fit random shards of them against a
-bounded set of positives, and Spark averages the weights (McDonald et al., 2010).
+In each step Spark sums the loss and its derivatives over every unlabelled row, so the model does
+not depend on how the rows are partitioned. Only a bounded set of positives is held in memory.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.llm.tasks import as_matrix, map_vectors
-
-Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+from methylmend.llm.tasks import as_matrix, map_vectors, sum_over_batches
+from methylmend.runtime.scratch import materialise
 
 # The model's inputs begin to rise so many standard deviations from the typical positive.
 _KNOTS = (2.0, 4.0)
 _MIN_SPREAD, _MIN_PRIOR = 0.02, 0.01
-_STEPS, _LEARNING_RATE, _RIDGE = 300, 0.2, 0.1
+_RIDGE, _MAX_STEPS = 0.1, 200
+_STEP_LENGTHS = (2, 1, 0.3, 0.05, 4, 8, 16)
 _SCORE_BINS = 200
 
 
@@ -56,49 +56,56 @@ class PUModel:
         return _sigmoid((self.inputs(features) * self.weights).sum(axis=1))
 
 
+class Mean(NamedTuple):
+    """A function's mean over some rows, with its gradient and a bound on its curvature."""
+
+    value: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+    def plus(self, share: float, other: Mean) -> Mean:
+        shares = share, share, abs(share)
+        return Mean(*(own + s * added for own, s, added in zip(self, shares, other)))
+
+
 def fit_pu_model(
     positives: np.ndarray,
     unlabelled: DataFrame,
     prior: float | None = None,
-    rows_per_shard: int = 50_000,
+    tolerance: float = 1e-5,
 ) -> PUModel:
-    """Fit to a matrix of one or more positives and a stored table with the column ``features``."""
+    """Fit to a matrix of one or more positives and a table with the column ``features``.
+
+    Fitting ends with the first step that lowers the risk by less than ``tolerance``.
+    """
     spread = np.maximum(positives.std(axis=0), _MIN_SPREAD)
     model = PUModel.undecided(np.median(positives, axis=0), spread)
-    n_unlabelled = unlabelled.count()
-    if not n_unlabelled:
+    unlabelled = materialise(unlabelled.select("features").hint("rebalance"))
+    if unlabelled.isEmpty():
         return model
-    shards = unlabelled.select("features").repartition(math.ceil(n_unlabelled / rows_per_shard))
     # A first model only ranks the rows. It is judged on the positives that it has not seen.
-    ranking = _fit_shards(model, positives[::2], shards, contrast_gradient)
+    ranking = _minimise(model, positives[::2], unlabelled, None, 100 * tolerance)
     if prior is None:
         unseen = _score_bins(ranking.predict(positives[1::2]))
         prior = best_bin_prior(unseen, _count_score_bins(ranking, unlabelled))
-    gradient = partial(non_negative_risk_gradient, prior=prior)
-    return replace(_fit_shards(ranking, positives, shards, gradient), prior=prior)
+    return replace(_minimise(ranking, positives, unlabelled, prior, tolerance), prior=prior)
 
 
-def non_negative_risk_gradient(
-    weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
-) -> np.ndarray:
-    """The gradient of ``prior * R+(P) + max(0, R-(U) - prior * R-(P))`` under the sigmoid loss.
+def risk_terms(
+    weights: np.ndarray, positive: np.ndarray, on_unlabelled: Mean, prior: float
+) -> tuple[Mean, Mean]:
+    """``prior * R+(P)`` and ``R-(U) - prior * R-(P)``, under the sigmoid loss.
 
     The second term is an unbiased estimate of the loss on negatives. Only overfitting can take
     it below zero, so there it stops counting.
     """
-    on_positive, on_unlabelled = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
-    up = prior * (on_positive * (1 - on_positive)) @ positive / len(positive)
-    if on_unlabelled.mean() < prior * on_positive.mean():
-        return -up
-    return (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled) - 2 * up
+    accepted = mean_loss(positive, weights)
+    return Mean(prior, 0, 0).plus(-prior, accepted), on_unlabelled.plus(-prior, accepted)
 
 
-def contrast_gradient(
-    weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray
-) -> np.ndarray:
-    """The gradient of the balanced logistic loss of telling positive from unlabelled rows."""
-    down = _sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-    return down - _sigmoid(-positive @ weights) @ positive / len(positive)
+def mean_loss(inputs: np.ndarray, weights: np.ndarray, logistic: bool = False) -> Mean:
+    """The sigmoid or logistic loss of these rows, if they are negatives."""
+    return _means(_loss_sums(inputs, weights[None], logistic), 1, len(weights))[0]
 
 
 def best_bin_prior(positive_bins: np.ndarray, unlabelled_bins: np.ndarray) -> float:
@@ -121,38 +128,71 @@ def best_bin_prior(positive_bins: np.ndarray, unlabelled_bins: np.ndarray) -> fl
     return float(np.clip((unlabelled[best] - error) / positive[best], _MIN_PRIOR, 1))
 
 
-def minimise(
-    gradient: Gradient, start: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray
-) -> np.ndarray:
-    """Adam with a falling rate, and a ridge penalty that fades as the positives grow in number."""
-    weights = start.astype(np.float32)
-    mean, square = np.zeros((2, len(weights)), np.float32)
-    ridge = _RIDGE / len(positive)
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights, positive, unlabelled) + ridge * weights
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        weights -= _LEARNING_RATE * (1 - step / _STEPS) * direction
-    return weights
-
-
-def _fit_shards(
-    model: PUModel, positives: np.ndarray, shards: DataFrame, gradient: Gradient
+def _minimise(
+    model: PUModel,
+    positives: np.ndarray,
+    unlabelled: DataFrame,
+    prior: float | None,
+    tolerance: float,
 ) -> PUModel:
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := [model.inputs(as_matrix(batch["features"])) for batch in batches]:
-            shard = np.vstack(held)
-            weights = minimise(gradient, model.weights, model.inputs(positives), shard)
-            yield pa.record_batch({"n_rows": [len(shard)], "weights": [weights.tolist()]})
-
-    averages = (
-        shards.mapInArrow(fit, "n_rows long, weights array<double>")
-        .select("n_rows", F.posexplode("weights").alias("input", "weight"))
-        .groupBy("input")
-        .agg(F.sum(F.col("n_rows") * F.col("weight")) / F.sum("n_rows"))
-    )
-    return replace(model, weights=np.array([weight for _, weight in sorted(averages.collect())]))
+    """Newton's method on the risk, or without a prior on the logistic loss of telling P from U.
+
+    One pass over the rows tries a step at several lengths. The ridge penalty fades as the positives
+    grow in number.
+    """
+    positive, n_weights = model.inputs(positives), len(model.weights)
+    ridge, logistic = _RIDGE / len(positive) * np.eye(n_weights), prior is None
+
+    def terms_at(weights: np.ndarray, on_unlabelled: Mean) -> tuple[Mean, Mean]:
+        penalty = Mean(weights @ ridge @ weights / 2, ridge @ weights, ridge)
+        if logistic:
+            return penalty.plus(1, mean_loss(-positive, weights, logistic)), on_unlabelled
+        on_positives, on_negatives = risk_terms(weights, positive, on_unlabelled, prior)
+        return penalty.plus(1, on_positives), on_negatives
+
+    trials, risk = model.weights[None], math.inf
+    for _ in range(_MAX_STEPS):
+        sums = sum_over_batches(unlabelled, partial(_sum_batch, model, trials, logistic))
+        terms = [*map(terms_at, trials, _means(sums, *trials.shape))]
+        risks = [first.value + max(second.value, 0) for first, second in terms]
+        best = int(np.argmin(risks))
+        if risks[best] < risk:
+            model = replace(model, weights=trials[best])
+        if risks[best] > risk - tolerance:
+            break
+        risk, trials = risks[best], model.weights + np.outer(_STEP_LENGTHS, _step(*terms[best]))
+    return model
+
+
+def _step(first: Mean, second: Mean) -> np.ndarray:
+    """The Newton step for ``first + max(0, second)``, which stops where the second reaches 0."""
+    curvature = first.curvature + second.curvature
+    own, other = np.linalg.solve(curvature, np.transpose([first.gradient, second.gradient])).T
+    share = (second.value - second.gradient @ own) / max(second.gradient @ other, 1e-300)
+    return -own - min(max(share, 0), 1) * other
+
+
+def _sum_batch(
+    model: PUModel, trials: np.ndarray, logistic: bool, batch: pa.RecordBatch
+) -> np.ndarray:
+    return _loss_sums(model.inputs(as_matrix(batch["features"])), trials, logistic)
+
+
+def _loss_sums(inputs: np.ndarray, trials: np.ndarray, logistic: bool) -> np.ndarray:
+    """The number of rows, each trial's loss, each one's gradient, and the first one's curvature."""
+    inputs = inputs.astype(float)
+    margins = trials @ inputs.T
+    chances = _sigmoid(margins)
+    bends = chances * (1 - chances)
+    losses, slopes = (np.logaddexp(0, margins), chances) if logistic else (chances, bends)
+    sums = len(inputs), losses.sum(axis=1), slopes @ inputs, inputs.T * bends[0] @ inputs
+    return np.concatenate([np.ravel(part) for part in sums])
+
+
+def _means(sums: np.ndarray, n_trials: int, n_weights: int) -> list[Mean]:
+    values, rows = np.split(sums[1:] / sums[0], [n_trials])
+    gradients, curvature = np.split(rows.reshape(-1, n_weights), [n_trials])
+    return [Mean(value, gradient, curvature) for value, gradient in zip(values, gradients)]
 
 
 def _score_bins(scores: np.ndarray) -> np.ndarray:

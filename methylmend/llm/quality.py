@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -60,11 +61,11 @@ class QualityClassifier:
         return cls(fit_pu_model(as_matrix(positives), unlabelled, prior))
 
     def score(self, text: Column) -> Column:
-        return map_vectors(text_features(text), self._predict)
+        return map_vectors(text_features(text), partial(_predict, self.model))
 
     def score_measured(self, measured: DataFrame) -> DataFrame:
         """``doc_id`` and ``score`` for a table of ``measure_documents``."""
-        score = map_vectors(F.col("features"), self._predict)
+        score = map_vectors(F.col("features"), partial(_predict, self.model))
         return measured.select("doc_id", score.alias("score"))
 
     def keep_good(
@@ -77,6 +78,7 @@ class QualityClassifier:
         """The rows that score ``threshold`` or more, with all their columns and no shuffle."""
         return documents.where(self.score(F.col(text_column)) >= threshold)
 
-    def _predict(self, features: np.ndarray) -> np.ndarray:
-        has_words = features[:, FEATURE_NAMES.index("length")] > 0
-        return self.model.predict(features) * has_words
+
+def _predict(model: PUModel, features: np.ndarray) -> np.ndarray:
+    has_words = features[:, FEATURE_NAMES.index("length")] > 0
+    return model.predict(features) * has_words

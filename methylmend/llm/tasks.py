@@ -10,7 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -57,6 +57,21 @@ def map_vectors(vectors: Column, function: Callable[[np.ndarray], np.ndarray]) -
     return F.arrow_udf(map_batch, "double")(vectors)
 
 
+def sum_over_batches(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    """The flat sum of the arrays, all of one size, that ``function`` makes of batches of rows."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(function(batch).ravel() for batch in batches if len(batch))
+        if np.ndim(total):
+            yield pa.record_batch({"place": np.arange(len(total)), "part": total})
+
+    parts = rows.mapInArrow(add_up, "place long, part double")
+    totals = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow()
+    return totals.sort_by("place")["total"].to_numpy()
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more equally long lists of numbers, as the rows of a matrix."""
     if isinstance(lists, pa.ChunkedArray):

@@ -1,8 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from methylmend.llm.pu_learning import best_bin_prior, fit_pu_model, non_negative_risk_gradient
+from methylmend.llm.pu_learning import best_bin_prior, fit_pu_model, mean_loss, risk_terms
 from methylmend.llm.quality import QualityClassifier, measure_documents
 from tests.llm.corpus import DOCS, junk, prose
 from tests.support import rows
@@ -26,7 +28,9 @@ def test_the_gradient_is_that_of_the_non_negative_risk(prior, clamped):
 
     assert (risks(weights)[1] == 0) == clamped
     slopes = [(sum(risks(weights + h)) - sum(risks(weights - h))) / 2e-6 for h in 1e-6 * np.eye(3)]
-    gradient = non_negative_risk_gradient(weights, *samples, prior)
+    first, second = risk_terms(weights, samples[0], mean_loss(samples[1], weights), prior)
+    assert (first.value, max(second.value, 0)) == pytest.approx(risks(weights))
+    gradient = first.gradient + (second.value > 0) * second.gradient
     np.testing.assert_allclose(gradient, slopes, atol=1e-7)
 
 
@@ -36,17 +40,36 @@ def test_the_prior_is_read_where_no_negatives_are():
     assert best_bin_prior(positives, unlabelled) == pytest.approx(0.6, abs=0.01)
 
 
-def test_averaged_shards_find_the_prior_and_the_classes(frame):
+def test_the_prior_and_the_classes_are_found(frame):
     draw = np.random.default_rng(0)
     good, bad = draw.normal(size=(3000, 2)), draw.normal([7, 0], 1, (3000, 2))
     mixed = [(row,) for row in [*good[:1200].tolist(), *bad[:1800].tolist()]]
-    model = fit_pu_model(good[1200:2000], frame(mixed, "features array<float>"), rows_per_shard=800)
+    model = fit_pu_model(good[1200:2000], frame(mixed, "features array<float>"))
 
     assert model.prior == pytest.approx(0.4, abs=0.04)
     assert (model.predict(good[2000:]) > 0.5).mean() > 0.98
     assert (model.predict(bad[2000:]) < 0.5).mean() > 0.98
 
 
+@pytest.mark.parametrize("prior", [0.35, 0.6])
+def test_the_weights_minimise_the_risk_over_all_rows_under_any_partitioning(frame, prior):
+    draw = np.random.default_rng(1)
+    good = draw.normal(size=(400, 2))
+    mixed = np.vstack([draw.normal(size=(800, 2)), draw.normal([4, -2], 1.5, (1200, 2))])
+    table = frame(zip(mixed.tolist()), "features array<double>")
+    model, other = (fit_pu_model(good, table.repartition(n), prior) for n in (1, 5))
+    assert model.predict(mixed) == pytest.approx(other.predict(mixed), abs=1e-8)
+
+    def risk(weights: np.ndarray) -> float:
+        predict = replace(model, weights=weights).predict
+        on_good, on_mixed = predict(good).mean(), predict(mixed).mean()
+        penalty = 0.05 / len(good) * weights @ weights
+        return prior * (1 - on_good) + max(0, on_mixed - prior * on_good) + penalty
+
+    nudges = draw.normal(size=(600, len(model.weights))) * np.logspace(-2, 0, 600)[:, None]
+    assert risk(model.weights) < min(map(risk, model.weights + nudges)) + 5e-5
+
+
 def test_unseen_junk_goes_and_unseen_prose_stays(frame, classifier):
     good = [(i, prose(i), 0.0) for i in range(1000, 1050)] + [(None, prose(1), 0.0)] * 2
     bad = [(i, junk(i), 1.0) for i in range(2000, 2030)] + [(1, None, 1.0), (2, " \n", 1.0)]
