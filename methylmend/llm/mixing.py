@@ -10,25 +10,22 @@ from __future__ import annotations
 
 import logging
 import math
-import zlib
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.llm.joins import fresh_name, look_up
-from methylmend.llm.raking import Target, Tempered, margins_of, rake, rake_in_spark
-from methylmend.llm.tasks import map_texts
+from methylmend.llm.raking import Target, Tempered, margins_of, rake, rake_in_spark, share_out
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import MAX_BROADCAST_ROWS
+from methylmend.runtime.sizing import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 
 _log = logging.getLogger(__name__)
 
-_MIN_KEYWORD_BYTES = 7
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -97,11 +94,12 @@ def fit_mixture(
     ``targets`` has for each dimension either the relative weights of its values or ``Tempered``.
     Null is a value like any other, and one that a list of weights leaves out is not sampled.
     No document is repeated: a value that has too few tokens gives them all, and the rest of its
-    share goes to the others. Targets that still conflict are logged and show in ``miss``.
+    share goes to the others. Targets that still conflict are logged and show in ``miss``. The
+    dimension with the most values is then the one that is met, and of equal ones the last.
 
     Null and negative token counts are 0, repeated rows count as often as they occur, and an
-    empty table gives an empty mixture. Up to ``max_local_cells`` cells are raked in memory, and more
-    by ``rake_in_spark``. Targets that can be met give the same probabilities either way.
+    empty table gives an empty mixture. Up to ``max_local_cells`` cells are raked in memory, and
+    more by ``rake_in_spark``. The probabilities are the same either way.
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("give at least one dimension, and a budget_share above 0 and at most 1")
@@ -109,43 +107,58 @@ def fit_mixture(
         numbers = [target.exponent] if isinstance(target, Tempered) else target.values()
         if not all(0 <= number < math.inf for number in numbers):
             raise ValueError(f"the target of {dimension} must be finite and not negative")
-    n_tokens = F.sum(F.greatest(F.col(tokens_column), F.lit(0))).cast("double")
-    cells = materialise(
-        documents.groupBy(F.struct(*targets).alias("cell")).agg(
-            F.count("*").alias("n_rows"), n_tokens.alias("tokens")
-        )
-    )
-    n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
-    budget, few_cells = budget_share * (total or 0), n_cells <= max_local_cells
+    cells = materialise(_cells_of(documents, list(targets), tokens_column))
+    sums = [F.sum("tokens"), F.sum(F.octet_length(F.col("cell").cast("string")))]
+    distinct = [F.count_distinct(F.struct(F.col("cell")[name])) for name in targets]
+    n_cells, total, n_bytes, *n_values = cells.agg(F.count("*"), *sums, *distinct).first()
+    sizes = dict(zip(targets, n_values))
+    finest_last = {name: targets[name] for name in sorted(targets, key=sizes.get)}
+    budget = budget_share * (total or 0)
+    few_cells = n_cells <= max_local_cells and (n_bytes or 0) <= MAX_BROADCAST_BYTES
     limits = tolerance * budget, max_sweeps
     if few_cells:
         table = cells.orderBy("cell").toArrow()
-        margins = margins_of(table, targets, budget)
+        margins = margins_of(table, finest_last, budget)
         probabilities, miss = rake(table["tokens"].to_numpy(), margins, *limits)
         table = table.append_column("probability", pa.array(probabilities, pa.float64()))
         cells = documents.sparkSession.createDataFrame(table)
     else:
-        cells, miss = rake_in_spark(cells, targets, budget, *limits)
+        cells, miss = rake_in_spark(cells, finest_last, budget, *limits)
     miss = miss / budget if budget else 0.0
     if miss > tolerance:
         _log.warning("the mixture misses a target by %.2g of the token budget", miss)
     return Mixture(list(targets), cells, miss, few_cells)
 
 
-def text_profile(text: Column, n_topics: int) -> Column:
-    """``n_tokens`` and ``topic``, for a corpus that comes with neither.
+def nested_weights(
+    documents: DataFrame,
+    nesting: Mapping[str, Tempered],
+    *,
+    budget_share: float,
+    tokens_column: str = "n_tokens",
+) -> dict[Hashable, float]:
+    """A target for the second of two dimensions, tempered within each value of the first.
 
-    Tokens are words between white space. The topic is a rough stand-in for a label: texts that
-    use the same long word most share one of ``n_topics`` numbers. Without a long word it is null.
+    Where one dimension nearly decides the other, tempering each alone gives conflicting targets.
     """
-
-    def profile(utf8: bytes) -> tuple[int, int | None]:
-        words = utf8.lower().split()
-        counts = Counter([word for word in words if len(word) >= _MIN_KEYWORD_BYTES])
-        keyword = max(counts, key=counts.get, default=None)
-        return len(words), None if keyword is None else zlib.crc32(keyword) % n_topics
-
-    return map_texts(text, lambda: profile, "struct<n_tokens: long, topic: int>")
+    (outer, outer_target), (inner, inner_target) = nesting.items()
+    cells = _cells_of(documents, [outer, inner], tokens_column)
+    table = cells.orderBy("cell").limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if table.num_rows > MAX_BROADCAST_ROWS:
+        raise ValueError(f"{outer} and {inner} make over {MAX_BROADCAST_ROWS} cells")
+    tokens, values, weights = table["tokens"].to_numpy(), table["cell"].to_pylist(), Counter()
+    ((codes, budgets),) = margins_of(table, {outer: outer_target}, budget_share * tokens.sum())
+    groups = np.split(np.arange(len(codes)), np.flatnonzero(np.diff(codes)) + 1)
+    for own, budget in zip(groups, budgets):
+        shares = share_out(budget, tokens[own] ** inner_target.exponent, tokens[own])
+        weights.update({values[cell][inner]: float(share) for cell, share in zip(own, shares)})
+    return dict(weights)
+
+
+def _cells_of(documents: DataFrame, dimensions: Sequence[str], tokens_column: str) -> DataFrame:
+    n_tokens = F.sum(F.greatest(F.col(tokens_column), F.lit(0))).cast("double")
+    by_cell = documents.groupBy(F.struct(*dimensions).alias("cell"))
+    return by_cell.agg(F.count("*").alias("n_rows"), n_tokens.alias("tokens"))
 
 
 def _draw(keys: Sequence[str], seed: int) -> Column:

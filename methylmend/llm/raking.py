@@ -3,12 +3,12 @@
 A cell is a combination of one value of each dimension. Its probability is the product of one
 factor for each of its values, held to 1 at most. A short table is raked in memory. In a long one,
 such as one with a source for every host, tasks fit the factors of the dimension with the most
-values, and only the sums over that dimension leave the cluster.
+values, and only the sums over that dimension leave the cluster. Both make the same sweeps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import MAX_BROADCAST_ROWS, local_frame
+from methylmend.runtime.sizing import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, local_frame
 
 # A sweep that moves fewer tokens than this share of the tolerance has met conflicting targets.
 _STANDSTILL = 1e-3
@@ -70,15 +70,23 @@ def share_out(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndar
 def rake(
     tokens: np.ndarray, margins: Sequence[Margin], tolerance: float, max_sweeps: int
 ) -> tuple[np.ndarray, float]:
-    """The cells' probabilities, and the most tokens by which they miss a wanted total."""
-    rates, kept = _first_rates(len(tokens), margins), np.inf
-    for _ in range(max_sweeps):
-        kept, before = tokens * np.minimum(rates, 1), kept
-        if _is_settled(kept, before, margins, tolerance):
-            break
-        for margin in margins:
-            rates = _limited(_scaled_to(margin, tokens, rates))
-    probabilities = np.minimum(rates, 1)
+    """The cells' probabilities, and the most tokens by which they miss a wanted total.
+
+    Where targets conflict, the last margin is the one that is met.
+    """
+    *others, last = margins
+    codes = np.array([np.zeros(len(tokens), int), *(own for own, _ in others)])
+    combinations, number = np.unique(codes, axis=1, return_inverse=True)
+    coarse = [(own, wanted) for own, (_, wanted) in zip(combinations[1:], others)]
+
+    def probabilities_at(rates: np.ndarray) -> np.ndarray:
+        return np.minimum(_scaled_to(last, tokens, rates[number.ravel()]), 1)
+
+    def kept_at(rates: np.ndarray) -> np.ndarray:
+        return np.bincount(number.ravel(), tokens * probabilities_at(rates))
+
+    rates = _settle(combinations.shape[1], coarse, kept_at, tolerance, max_sweeps)
+    probabilities = probabilities_at(rates)
     return probabilities, _miss(tokens * probabilities, margins)
 
 
@@ -89,44 +97,55 @@ def rake_in_spark(
     tolerance: float,
     max_sweeps: int,
 ) -> tuple[DataFrame, float]:
-    """Add ``probability`` to a stored table of ``cell``, ``n_rows`` and ``tokens``, as ``rake``.
+    """Add ``probability`` to a stored table of ``cell``, ``n_rows`` and ``tokens``.
 
-    A sweep is one scan of the cells. The dimension with the most values may have any number of
-    them, and where targets conflict it is the one that is met. The combinations of the other
-    dimensions must fit in a broadcast.
+    The sweeps are those of ``rake``, each as one scan of the cells. The last dimension may have any
+    number of values. The combinations of the others must fit in a broadcast.
     """
     cell, kept = F.col("cell"), F.sum(F.col("tokens") * F.col("probability"))
-    n_values = cells.agg(*[F.approx_count_distinct(cell[name]) for name in targets]).first()
-    _, fine = max(zip(n_values, targets))
+    *others, fine = targets
     rest = cell.withField(fine, F.lit(0))
     summed = cells.groupBy(rest.alias("cell")).agg(F.sum("tokens").alias("tokens"))
     coarse = summed.orderBy("cell").limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if coarse.num_rows > MAX_BROADCAST_ROWS:
-        raise ValueError(f"the dimensions besides {fine} make over {MAX_BROADCAST_ROWS} cells")
+    if coarse.num_rows > MAX_BROADCAST_ROWS or coarse.nbytes > MAX_BROADCAST_BYTES:
+        raise ValueError(f"the dimensions besides {fine} make more cells than a broadcast holds")
     numbers = pa.table({"rest": coarse["cell"], "number": np.arange(coarse.num_rows)})
     numbers = F.broadcast(cells.sparkSession.createDataFrame(numbers))
     lines = _lines(cells.join(numbers, rest == F.col("rest")), fine, targets[fine], budget)
 
-    margins = margins_of(coarse, {name: targets[name] for name in targets if name != fine}, budget)
-    rates, reached = _first_rates(coarse.num_rows, margins), np.inf
-    for _ in range(max_sweeps + 1):
-        fitted, before = _fitted(lines, rates), reached
-        sums = fitted.groupBy("number").agg(kept.alias("kept")).toArrow().sort_by("number")
-        reached = sums["kept"].to_numpy()
-        if _is_settled(reached, before, margins, tolerance):
-            break
-        step = np.ones(coarse.num_rows)
-        for codes, wanted in margins:
-            totals = np.bincount(codes, reached * step)
-            step *= np.divide(wanted, totals, out=np.ones(len(wanted)), where=totals > 0)[codes]
-        rates = _limited(rates * step)
+    def kept_at(rates: np.ndarray) -> np.ndarray:
+        sums = _fitted(lines, rates).groupBy("number").agg(kept.alias("kept"))
+        return sums.toArrow().sort_by("number")["kept"].to_numpy()
 
-    fitted = materialise(fitted)
+    margins = margins_of(coarse, {name: targets[name] for name in others}, budget)
+    rates = _settle(coarse.num_rows, margins, kept_at, tolerance, max_sweeps)
+    fitted = materialise(_fitted(lines, rates))
     misses = fitted.groupBy(cell[fine]).agg(F.abs(kept - F.max("wanted")).alias("miss"))
-    miss = max(_miss(reached, margins), misses.agg(F.max("miss")).first()[0])
+    miss = max(_miss(kept_at(rates), margins), misses.agg(F.max("miss")).first()[0])
     return fitted.select(*cells.columns, "probability"), miss
 
 
+def _settle(
+    n_combinations: int,
+    margins: Sequence[Margin],
+    kept_at: Callable[[np.ndarray], np.ndarray],
+    tolerance: float,
+    max_sweeps: int,
+) -> np.ndarray:
+    """A rate for each combination of all dimensions but the last, which ``kept_at`` fits itself."""
+    rates, kept = _first_rates(n_combinations, margins), np.inf
+    for _ in range(max_sweeps if margins else 0):
+        kept, before = kept_at(rates), kept
+        if _is_settled(kept, before, margins, tolerance):
+            break
+        step = np.ones(n_combinations)
+        for codes, wanted in margins:
+            totals = np.maximum(np.bincount(codes, kept * step), _RATE_LIMITS[0])
+            step = _limited(step * (wanted / totals)[codes])
+        rates = _limited(rates * step)
+    return rates
+
+
 def _lines(cells: DataFrame, dimension: str, target: Target, budget: float) -> DataFrame:
     """For each value of a dimension, its cells as lists and the tokens ``wanted`` of it."""
     lines = (

@@ -1,11 +1,16 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from methylmend.llm.mixing import Tempered, fit_mixture, text_profile
+from methylmend.llm.mixing import Tempered, fit_mixture
 from methylmend.llm.raking import rake, share_out
+from methylmend.llm.topics import TopicModel, word_profile
+from methylmend.runtime.scratch import materialise
+from tests.llm.corpus import DOCS, made_up_words
 from tests.support import rows
 
 PROFILES = "doc_id long, source string, lang string, topic int, n_tokens long"
@@ -100,8 +105,31 @@ def test_more_sources_than_a_broadcast_holds_are_evened_out(spark):
 def test_conflicting_targets_are_reported(frame, caplog, plan):
     documents = frame([(1, "a", "en", 0, 100), (2, "b", "de", 0, 100)], PROFILES)
     targets = {"source": {"a": 9, "b": 1}, "lang": {"en": 1, "de": 9}}
-    assert fit_mixture(documents, targets, budget_share=0.5, **plan).miss == pytest.approx(0.8)
+    mixture = fit_mixture(documents, targets, budget_share=0.5, **plan)
+    assert mixture.miss == pytest.approx(0.8)
     assert "misses a target" in caplog.text
+    found = rows(mixture.assign(documents), "doc_id", "probability")
+    assert dict(found) == pytest.approx({1: 0.1, 2: 0.9})
+
+
+@in_memory_and_in_spark
+def test_in_a_conflict_the_dimension_with_most_values_is_met(frame, plan):
+    cells = [(1, "a", "en", 0, 100), (2, "b", "de", 0, 100), (3, "c", "de", 0, 100)]
+    targets = {"source": {"a": 8, "b": 1, "c": 1}, "lang": {"en": 1, "de": 9}}
+    mixture = fit_mixture(frame(cells, PROFILES), targets, budget_share=1 / 3, **plan)
+    found = rows(mixture.cells, "cell.source", "probability")
+    assert dict(found) == pytest.approx({"a": 0.8, "b": 0.1, "c": 0.1})
+
+
+def test_raking_equals_the_textbook_fitting_of_a_dense_table():
+    draw = np.random.default_rng(2)
+    tokens = draw.uniform(100, 900, (4, 3, 5))
+    wanted, fitted = [50 * draw.dirichlet(np.ones(size)) for size in tokens.shape], tokens.copy()
+    for axis in [0, 1, 2] * 200:
+        turned = np.moveaxis(fitted, axis, -1)
+        turned *= wanted[axis] / turned.sum(axis=(0, 1))
+    margins = list(zip(np.indices(tokens.shape).reshape(3, -1), wanted))
+    assert rake(tokens.ravel(), margins, 1e-10, 999)[0] == pytest.approx((fitted / tokens).ravel())
 
 
 @in_memory_and_in_spark
@@ -118,9 +146,17 @@ def test_odd_rows_keep_their_columns(frame, plan):
     assert rows(empty.sample(nothing)) == rows(empty.sample(documents)) == []
 
 
-def test_texts_with_one_keyword_share_a_topic(frame):
-    texts = ["Glaciers move as glaciers do, downhill", "on GLACIERS " * 50_000, "so it is", None]
-    table = frame([(text,) for text in texts], "text string")
-    profiles = [row[0] for row in table.select(text_profile(F.col("text"), 1000)).collect()]
-    topic = profiles[0].topic
-    assert profiles == [(6, topic), (100_000, topic), (3, None), (0, None)]
+def test_planted_topics_are_found_under_any_partitioning(frame):
+    draw, common = random.Random(0), made_up_words(99, 300)
+    subjects = [[word + letter for word in made_up_words(1, 150)] for letter in "klmn"] * 100
+    texts = [" ".join(draw.choices(common, k=60) + draw.choices(own, k=50)) for own in subjects]
+    texts += [f"{'so ' * 200_000}{texts[0].upper()}", "so it is", "", None]
+    profiles = frame(enumerate(texts), DOCS).withColumn("p", word_profile(F.col("text")))
+    profiles = materialise(profiles.select("doc_id", "p.*"))
+
+    one, other = (TopicModel.fit(profiles.repartition(n), 4, n_seed_rows=120) for n in (1, 7))
+    assert np.array_equal(one.centres, other.centres)
+    _, n_words, topics = zip(*rows(profiles.withColumn("sketch", one.topic(F.col("sketch")))))
+    assert set(topics[:4]) == {0, 1, 2, 3}
+    assert np.mean(np.equal(topics[:400], topics[:4] * 100)) > 0.98
+    assert topics[400:] == (topics[0], None, None, None) and n_words[400:] == (200_110, 3, 0, 0)
