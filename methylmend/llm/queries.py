@@ -17,17 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylmend.llm.decontamination import Benchmark, find_contamination
-from methylmend.llm.html_extraction import extract_main_text
-from methylmend.llm.joins import fresh_name
+from methylmend.llm.html_extraction import extract_main_text, own_main_text
 from methylmend.llm.lexical_search import BM25, rank_documents
 from methylmend.llm.licences import labels_of, scan_licences
 from methylmend.llm.line_dedup import drop_shared_lines
-from methylmend.llm.mixing import Mixture, Tempered, fit_mixture, text_profile
+from methylmend.llm.mixing import Mixture, Tempered, fit_mixture, nested_weights
 from methylmend.llm.neighbours import VantageIndex
 from methylmend.llm.quality import DEFAULT_THRESHOLD, QualityClassifier, measure_documents
 from methylmend.llm.simhash import group_near_duplicates
 from methylmend.llm.token_counts import UnigramVocabulary, count_tokens
-from methylmend.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mentions_spam
+from methylmend.llm.topics import TopicModel, word_profile
+from methylmend.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from methylmend.llm.warc import archived_pages, read_index, read_records, write_archives
 from methylmend.llm.warc_normaliser import normalise_archives
 from methylmend.runtime.files import escape_pattern
@@ -46,6 +46,8 @@ MIXTURE_BUDGET_SHARE = 0.5
 N_TOPICS = 8
 N_RANKED, RANKING = 20, BM25(k1_tenths=12, b_percent=25)
 
+_PROFILE = ["doc_id", *MIXTURE_TARGETS, "n_tokens"]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_pattern(f"{data_dir}/{name}.parquet"))
@@ -145,16 +147,26 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by ``URL_RULES``, or else by how much spam its host carries."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, page_labels: DataFrame | None = None
+) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, or else by its host's share of bad pages.
+
+    ``page_labels`` has ``page_id`` and ``bad`` for some pages, and of two labels the worse holds.
+    Without it, a page is bad if a classifier of the trusted documents rejects its article. Such a
+    label knows nothing of the URL.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, mentions_spam(F.concat_ws(" ", "url", "html")), URL_RULES)
+    if page_labels is None:
+        page_labels = _label_articles(spark, data_dir, pages)
+    worst = page_labels.groupBy("page_id").agg(F.max("bad").alias("bad"))
+    labelled = pages.select("page_id", "url").join(worst, "page_id", "left")
+    return judge_urls(labelled, F.col("bad"), URL_RULES)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance to be in a balanced half of the corpus, and whether it is."""
-    documents = with_profile(read_corpus_table(spark, data_dir, "documents"))
-    profiles = materialise(documents.select("doc_id", *MIXTURE_TARGETS, "n_tokens"))
+    profiles, _ = profile_documents(read_corpus_table(spark, data_dir, "documents"))
     return balanced_mixture(profiles).assign(profiles)
 
 
@@ -178,18 +190,43 @@ def train_quality_classifier(measured: DataFrame, labels: DataFrame) -> QualityC
     return QualityClassifier.fit(usable.join(good, "doc_id", "left_semi"), usable)
 
 
-def with_profile(documents: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` and ``topic``, in place of any columns of those names."""
-    profile = fresh_name(documents, "profile")
-    return (
-        documents.withColumn(profile, text_profile(F.col("text"), N_TOPICS))
-        .withColumns({name: F.col(profile)[name] for name in ("n_tokens", "topic")})
-        .drop(profile)
-    )
+def profile_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's id, source, language, ``topic`` and ``n_tokens``: stored, and beside its ``row``.
+
+    A table's own topics and token counts are used. Without them, topics are found by clustering,
+    and words stand in for tokens.
+    """
+    own = [name for name in _PROFILE if name in documents.columns]
+    whole = documents.select(*own, F.struct("*").alias("row"))
+    if own != _PROFILE:
+        whole = whole.withColumn("words", word_profile(F.col("row.text")))
+    stored, added = materialise(whole.drop("row")), {}
+    if "n_tokens" not in own:
+        added["n_tokens"] = F.col("words.n_words")
+    if "topic" not in own:
+        model = TopicModel.fit(stored.select("words.sketch"), N_TOPICS)
+        added["topic"] = model.topic(F.col("words.sketch"))
+    return materialise(stored.withColumns(added).select(*_PROFILE)), whole.withColumns(added)
 
 
 def balanced_mixture(profiled: DataFrame) -> Mixture:
-    return fit_mixture(profiled, MIXTURE_TARGETS, budget_share=MIXTURE_BUDGET_SHARE)
+    """Topics mostly belong to one language, so they are evened out within each."""
+    nesting = {name: MIXTURE_TARGETS[name] for name in ("lang", "topic")}
+    topics = nested_weights(profiled, nesting, budget_share=MIXTURE_BUDGET_SHARE)
+    targets = MIXTURE_TARGETS | {"topic": topics}
+    return fit_mixture(profiled, targets, budget_share=MIXTURE_BUDGET_SHARE)
+
+
+def _label_articles(spark: SparkSession, data_dir: str, pages: DataFrame) -> DataFrame:
+    """The classifier learns from the documents alone.
+
+    With the articles as its unlabelled texts, it would learn to tell pages from documents instead.
+    """
+    documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
+    classifier = train_quality_classifier(measure_documents(documents), labels)
+    texts = pages.select("page_id", own_main_text(F.col("html")).alias("text"))
+    scores = classifier.score_measured(measure_documents(texts, id_column="page_id"))
+    return scores.select("doc_id", F.col("score") < DEFAULT_THRESHOLD).toDF("page_id", "bad")
 
 
 def _held_out() -> Column:

@@ -15,11 +15,6 @@ from methylmend.runtime.scratch import materialise
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark gambling, adult, pharmacy and other spam pages.
-SPAM_WORDS = (
-    "adult bets betting casino cialis escort jackpot payday pills poker porn spam viagra xxx"
-).split()
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -60,9 +55,9 @@ def judge_urls(
     The last two columns are the posterior mean of that rate and its lower bound.
 
     ``bad`` is a page's label, and null where it has none. A URL that is null or lacks ``://`` has
-    an empty host and path, and is judged with the others of its kind. Every input row gives one
-    output row, whatever its id. Other columns are ignored, and an empty table gives an empty
-    result.
+    an empty host and path, and is judged with the others of its kind. URLs may be of any length.
+    Every input row gives one output row, whatever its id. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     outcomes = materialise(
         pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), bad.alias("bad"))
@@ -93,15 +88,6 @@ def judge_urls(
     )
 
 
-def mentions_spam(text: Column, words: Sequence[str] = SPAM_WORDS) -> Column:
-    """A weak label for crawls that nobody has reviewed: whether a page has one of ``words``.
-
-    It is often wrong for a single page, but rarely for most pages of a host. Null stays null.
-    """
-    alternatives = "|".join(rf"\Q{word}\E" for word in words)
-    return text.rlike(rf"(?i)\b(?:{alternatives})\b")
-
-
 def _deciding_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     fitting = [

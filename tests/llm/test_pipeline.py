@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -48,6 +50,42 @@ def test_each_stage_removes_its_own_kind_only(spark, frame, corpus_dir):
     assert 0.4 < len(mixed) / 301 < 0.6 and sum(i % 5 == 0 for i in mixed) / len(mixed) > 0.26
 
 
+@pytest.mark.parametrize(
+    ("stage", "lost"),
+    [
+        (corpus_pipeline.keep_good_quality, [500, 501, 501, 502]),
+        (corpus_pipeline.keep_one_copy, [7, 501, 501, 502, 503, 505]),
+        (corpus_pipeline.keep_uncontaminated, [504, 505, 505]),
+        (corpus_pipeline.keep_balanced_sample, None),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, frame, corpus_dir, stage, lost):
+    texts = [(i, prose(i, 60 + 40 * i)) for i in range(120)]
+    texts += [texts[7], (500, None), (501, ""), (501, ""), (502, " \n"), (503, texts[9][1])]
+    texts += [(504, f"{prose(700, 60_000)}\n{ITEM}"), *[(505, f"{prose(701)}\n{ITEM}")] * 2]
+    given = [(i, text, None, f"s{i % 2}", None, *range(len(CLASHING))) for i, text in texts]
+    docs = frame(given, DOCUMENTS).drop("topic")
+
+    kept = stage(spark, docs, corpus_dir)
+    assert kept.dtypes == docs.dtypes
+    before, after = Counter(rows(docs)), Counter(rows(kept))
+    assert after <= before
+    if lost:
+        assert sorted(row[0] for row in (before - after).elements()) == lost
+    else:
+        assert 40 < after.total() < 90 and all(before[row] == n for row, n in after.items())
+
+
+def test_given_topics_and_token_counts_are_mixed_by(spark, corpus_dir):
+    docs = spark.range(4000).selectExpr(
+        *["id AS doc_id", "'same words' AS text", "'en' AS lang", "'web' AS source"],
+        *["id % 2 AS topic", "1 + id % 2 * 3 AS n_tokens"],
+    )
+    kept = corpus_pipeline.keep_balanced_sample(spark, docs, corpus_dir)
+    tokens = dict(rows(kept.groupBy("topic").sum("n_tokens")))
+    assert tokens[1] / tokens[0] == pytest.approx(4**0.7, rel=0.08)
+
+
 def test_an_empty_corpus_stays_empty(spark, frame, corpus_dir):
     nothing = frame([], DOCUMENTS)
     nothing.write.parquet(f"{corpus_dir}/documents.parquet")

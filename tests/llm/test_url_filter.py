@@ -2,9 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from methylmend.llm.queries import url_verdicts
 from methylmend.llm.reputation import host_reputation, lower_bound, prior_strength
-from methylmend.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mentions_spam
+from methylmend.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from methylmend.llm.urls import bare_host, public_suffix, registered_domain
+from tests.llm.corpus import DOCS, junk, prose
 from tests.support import rows
 
 # All hosts in these tests are made up.
@@ -86,9 +88,61 @@ def test_the_longest_fitting_rule_decides(frame):
     assert found == [(None, *expected[None])] * 2 + numbered
 
 
-def test_spam_words_count_only_whole(frame):
-    texts = frame([("Best CASINO-bonus",), ("alphabets",), (None,)], "text string")
-    assert texts.select(mentions_spam(F.col("text"))).collect() == [(True,), (False,), (None,)]
+def test_the_posteriors_equal_a_plain_recursion(frame):
+    draw = np.random.default_rng(3)
+    names = [(f"h{h}", f"d{d}", suffix) for suffix in "xyz" for d in range(3) for h in range(d + 2)]
+    rates = {name[1:]: draw.uniform(0.1, 0.9) for name in names}
+    sizes = draw.integers(1, 30, len(names)).tolist()
+    n_bad = draw.binomial(sizes, [rates[name[1:]] ** draw.uniform(0.3, 2) for name in names])
+    hosts = dict(zip(names, zip(sizes, n_bad.tolist())))
+
+    def posteriors(nodes: dict) -> dict:
+        if () in nodes:
+            return {(): (1 + nodes[()][1], 1 + nodes[()][0] - nodes[()][1])}
+        parents = {key[1:] for key in nodes}
+        families = {p: np.array([nodes[key] for key in nodes if key[1:] == p]) for p in parents}
+        excess = room = 0
+        for n, bad in (family.T for family in families.values()):
+            p = bad.sum() / n.sum()
+            excess += n @ (bad / n - p) ** 2 - p * (1 - p) * (len(n) - 1)
+            room += p * (1 - p) * (n.sum() - n @ n / n.sum() - len(n) + 1)
+        strength = np.clip(room / excess - 1, 2, 1000) if excess > 0 else 1000
+        told = {key: (strength + 1) / (strength + own[:, 0]) @ own for key, own in families.items()}
+        above, found = posteriors(told), {}
+        for key, (n, bad) in nodes.items():
+            others = above[key[1:]] - (strength + 1) / (strength + n) * np.array([bad, n - bad])
+            found[key] = strength * others / others.sum() + [bad, n - bad]
+        return found
+
+    pages = [(0, f"x://{'.'.join(k)}", i < bad) for k, (n, bad) in hosts.items() for i in range(n)]
+    expected = posteriors(hosts)
+    for host, *shape in rows(host_reputation(frame(pages, PAGES)), "host", "alpha", "beta"):
+        assert shape == pytest.approx(expected.pop(tuple(host.split("."))))
+    assert not expected
+
+
+def test_hosts_are_judged_by_their_articles_and_not_by_their_names(spark, frame, tmp_path):
+    texts = {"casino-spam.test": prose, "library.test": junk, "plain.test": prose}
+    pages = [
+        (3 * n + i, f"http://{host}/{'x' * 5000 * n}", text(900 + n).replace("\n", "<p>"))
+        for i, (host, text) in enumerate(texts.items())
+        for n in range(30)
+    ]
+    tables = {
+        "pages": frame(pages, "page_id long, url string, html string"),
+        "documents": frame([(n, prose(n)) for n in range(200)], DOCS),
+        "labels": frame([(n, 1) for n in range(200)], "doc_id long, quality int"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def blocked(**options) -> set:
+        verdicts = url_verdicts(spark, str(tmp_path), **options)
+        return {host for host, verdict in rows(verdicts, "host", "verdict") if verdict == BLOCK}
+
+    assert blocked() == {"library.test"}
+    reviewed = frame([(n, n % 3 == 2) for n in range(60)], "page_id long, bad boolean")
+    assert blocked(page_labels=reviewed) == {"plain.test"}
 
 
 def test_an_empty_crawl_has_no_verdicts(frame):
