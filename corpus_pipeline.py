@@ -2,47 +2,58 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and returns the rows of ``docs`` that it keeps, with all
 their columns unchanged. ``sf_dir`` is a corpus folder, as in ``methylmend.llm.queries``. In every
-stage a null text counts as empty, and an empty table gives an empty one.
+stage a text of any length is read whole, a null text counts as empty, further columns may have any
+name, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from methylmend.llm.decontamination import Benchmark, drop_contaminated
 from methylmend.llm.quality import measure_documents
 from methylmend.llm.queries import (
     balanced_mixture,
+    profile_documents,
     read_corpus_table,
     train_quality_classifier,
-    with_profile,
 )
 from methylmend.llm.simhash import SimHashOptions, drop_near_duplicates
 from methylmend.runtime.scratch import materialise
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the trusted documents rejects. Without any, all rows stay."""
+    """Drop what a classifier of the trusted documents rejects. Without any, all texts stay.
+
+    A text without words always goes. One exactly at the threshold stays, and repeats fare alike.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels")
     return train_quality_classifier(measure_documents(docs), labels).keep_good(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates and repeated rows, keep one with the smallest id."""
+    """Of each group of near duplicates and repeated rows, keep one with the smallest id.
+
+    All texts without words are one such group.
+    """
     return drop_near_duplicates(docs, SimHashOptions(shingle_words=4, max_distance=4))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item with up to a fifth of its words changed."""
+    """Drop the documents that hold a benchmark item with up to a fifth of its words changed.
+
+    An empty text holds none, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, Benchmark(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def keep_balanced_sample(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, evening out sources, languages and topics, null ones too."""
-    whole_row = F.struct("*").alias("row")
-    profiled = with_profile(docs.select("doc_id", "text", "source", "lang", whole_row))
-    return balanced_mixture(profiled).sample(profiled).select("row.*")
+    """Sample half of the tokens, evening out sources, languages and topics, null ones too.
+
+    The columns ``topic`` and ``n_tokens`` are used if there are such. Repeated rows share a draw.
+    """
+    profiles, rows = profile_documents(docs)
+    return balanced_mixture(profiles).sample(rows).select("row.*")
 
 
 STAGES = [
