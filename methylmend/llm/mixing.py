@@ -144,8 +144,8 @@ def nested_weights(
     (outer, outer_target), (inner, inner_target) = nesting.items()
     cells = _cells_of(documents, [outer, inner], tokens_column)
     table = cells.orderBy("cell").limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if table.num_rows > MAX_BROADCAST_ROWS:
-        raise ValueError(f"{outer} and {inner} make over {MAX_BROADCAST_ROWS} cells")
+    if table.num_rows > MAX_BROADCAST_ROWS or table.nbytes > MAX_BROADCAST_BYTES:
+        raise ValueError(f"{outer} and {inner} make more cells than a broadcast holds")
     tokens, values, weights = table["tokens"].to_numpy(), table["cell"].to_pylist(), Counter()
     ((codes, budgets),) = margins_of(table, {outer: outer_target}, budget_share * tokens.sum())
     groups = np.split(np.arange(len(codes)), np.flatnonzero(np.diff(codes)) + 1)
