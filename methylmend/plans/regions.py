@@ -34,7 +34,8 @@ def impute_regions(
     surroundings = widened(regions, options.reach)
     nearby_sites = materialise(keep_regions(sites, surroundings))
     nearby = prepared.where(covering_filter(surroundings))
-    result = Cohort.from_prepared(nearby, nearby_sites, options, roster=prepared).interpolated
+    roster = prepared if options.reach is None else nearby
+    result = Cohort.from_prepared(nearby, nearby_sites, options, roster).interpolated
     return join_sites(result, keep_regions(nearby_sites, regions), "left_semi", SITE)
 
 
