@@ -16,7 +16,7 @@ from methylmend.plans.regions import read_exported_regions
 from methylmend.sources import bgzf, schemas
 from methylmend.sources.bed import find_bed_files, read_bed_files
 from methylmend.sources.bed_export import read_exports, write_bed_files
-from tests.support import assert_same_rows, bed_line, rows
+from tests.support import assert_same_rows, bed_line
 
 SAMPLES = ["deep", "_a+b: c%20", "empty"]
 

@@ -121,8 +121,8 @@ def test_unselected_files_are_not_read(spark, job):
 def test_a_stopped_run_is_resumed(spark, job, monkeypatch):
     write = folder.write_bed_files
 
-    def stop_after_writing_b(result, samples, output_dir):
-        write(result, samples, output_dir)
+    def stop_after_writing_b(result, samples, output_dir, compress):
+        write(result, samples, output_dir, compress)
         if samples == ["b"]:
             raise InterruptedError
 
