@@ -130,7 +130,7 @@ def test_hosts_are_judged_by_their_articles_and_not_by_their_names(spark, frame,
     ]
     tables = {
         "pages": frame(pages, "page_id long, url string, html string"),
-        "documents": frame([(n, prose(n)) for n in range(200)], DOCS),
+        "documents": frame([(n, prose(n) if n < 200 else junk(n)) for n in range(260)], DOCS),
         "labels": frame([(n, 1) for n in range(200)], "doc_id long, quality int"),
     }
     for name, table in tables.items():
