@@ -154,7 +154,7 @@ class Cohort:
     @cached_property
     def aligned(self) -> DataFrame:
         """One row per sample and eligible site, measured or not."""
-        return join_catalogue(self.measured, self.sites, self.samples)
+        return join_catalogue(self._one_per_site, self.sites, self.samples)
 
     @cached_property
     def gaps(self) -> DataFrame:
@@ -220,6 +220,16 @@ class Cohort:
             self._store.append(_Stored(rows, site_grid(self.sites, n_samples)))
         return self._store[0]
 
+    @property
+    def _one_per_site(self) -> DataFrame:
+        """``measured`` for the steps that drop ineligible rows themselves, which saves a shuffle.
+
+        Half of all unmerged rows lie beside their site, so those are worth dropping first.
+        """
+        if self.options.collapse:
+            return self.judged
+        return deepest_strand(self.rated.where("eligible").drop("end_pos", "eligible"))
+
     @property
     def _grid(self) -> Grid:
         return self._stored(with_eligibility=False).grid
@@ -233,6 +243,5 @@ class Cohort:
         reach = self.options.reach
         if reach is None or reach > self._grid.series.tile_width:
             return self._on_every_site(choose(self.measured)).where(within_reach(reach))
-        # The search itself drops what is not eligible, which spares the rows a shuffle.
-        rows = choose(self.judged if self.options.collapse else deepest_strand(self.judged))
+        rows = choose(self._one_per_site)
         return reachable_sites(rows, self._grid, reach).fillna({"status": UNMEASURED})
