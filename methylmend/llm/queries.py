@@ -32,6 +32,7 @@ from methylmend.llm.warc import archived_pages, read_index, read_records, write_
 from methylmend.llm.warc_normaliser import normalise_archives
 from methylmend.runtime.files import escape_pattern
 from methylmend.runtime.scratch import materialise, scratch_path, scratch_scope
+from methylmend.runtime.session import RECOMMENDED_SETTINGS
 
 N_NEIGHBOURS, MIN_RECALL = 20, 0.97
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -49,7 +50,19 @@ N_RANKED, RANKING = 20, BM25(k1_tenths=12, b_percent=25)
 _PROFILE = ["doc_id", *MIXTURE_TARGETS, "n_tokens"]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own the recommended one for Python's batches.
+
+    With Spark's default, batches of texts can cost an executor a further gigabyte.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, RECOMMENDED_SETTINGS[setting])
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the folder's tables. Like every job here, this calls ``limit_batches``."""
+    limit_batches(spark)
     return spark.read.parquet(escape_pattern(f"{data_dir}/{name}.parquet"))
 
 
