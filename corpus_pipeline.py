@@ -14,15 +14,13 @@ from methylmend.llm.decontamination import Benchmark, drop_contaminated
 from methylmend.llm.quality import measure_documents
 from methylmend.llm.queries import (
     balanced_mixture,
+    limit_batches,
     profile_documents,
     read_corpus_table,
     train_quality_classifier,
 )
 from methylmend.llm.simhash import SimHashOptions, drop_near_duplicates
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.session import RECOMMENDED_SETTINGS
-
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A text without words always goes. One exactly at the threshold stays, and repeats fare alike.
     """
-    _limit_batches(spark)
+    limit_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels")
     return train_quality_classifier(measure_documents(docs), labels).keep_good(docs)
 
@@ -40,7 +38,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     All texts without words are one such group.
     """
-    _limit_batches(spark)
+    limit_batches(spark)
     return drop_near_duplicates(docs, SimHashOptions(shingle_words=4, max_distance=4))
 
 
@@ -49,7 +47,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     An empty text holds none, and repeated rows stay or go together.
     """
-    _limit_batches(spark)
+    limit_batches(spark)
     return drop_contaminated(docs, Benchmark(read_corpus_table(spark, sf_dir, "benchmark")))
 
 
@@ -58,7 +56,7 @@ def keep_balanced_sample(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The columns ``topic`` and ``n_tokens`` are used if there are such. Repeated rows share a draw.
     """
-    _limit_batches(spark)
+    limit_batches(spark)
     profiles, rows = profile_documents(docs)
     return balanced_mixture(profiles).sample(rows).select("row.*")
 
@@ -77,9 +75,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
-
-
-def _limit_batches(spark: SparkSession) -> None:
-    """Keep Python's batches of texts small, unless the session has a limit of its own."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, RECOMMENDED_SETTINGS[_BATCH_BYTES])
