@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.llm.segment_bounds import Summarised, exact_scores, sift_pairs
+from methylmend.llm.segment_bounds import Summarised, exact_scores, sift_pairs, smoothing_rotation
 from methylmend.llm.shard_search import BestK, Shards
 from methylmend.llm.tasks import as_matrix
 from methylmend.runtime.scratch import materialise
@@ -25,6 +25,8 @@ from methylmend.runtime.scratch import materialise
 # No inner product of two usable vectors reaches this.
 _SCORE_LIMIT = 2**62
 _ROWS_PER_STEP = 512
+# The rotation of vectors of this length takes 32 MB, and is sent to every executor.
+_MAX_TURNED_DIMS = 2048
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,7 @@ class SegmentIndex:
     shards: Shards
     scale: float
     columns: tuple[str, str, str]
+    rotation: np.ndarray
 
     @classmethod
     def build(
@@ -52,15 +55,23 @@ class SegmentIndex:
         vector_column: str = "embedding",
         label_column: str = "label",
         shard_components: int = 1 << 20,
+        n_sample_rows: int = 4096,
     ) -> SegmentIndex:
-        """Index integer ids with their vectors and labels, in shards of ``shard_components``."""
+        """Index integer ids with their vectors and labels, in shards of ``shard_components``.
+
+        Vectors of the commonest length are summarised after a ``smoothing_rotation``, which is
+        fitted on at most ``n_sample_rows``. It only saves work and never changes a result.
+        """
         if not 0 < scale < math.inf:
             raise ValueError("scale must be positive and finite")
         columns = id_column, vector_column, label_column
-        n_components = vectors.agg(F.sum(F.array_size(vector_column) + 1)).first()[0] or 0
+        length = F.array_size(vector_column)
+        n_components, usual_length = vectors.agg(F.sum(length + 1), F.mode(length)).first()
+        rotation = _fit_rotation(_scaled(vectors, scale, *columns), usual_length, n_sample_rows)
         rows = _usable(vectors, scale, *columns).withColumn("n_dims", F.size("vector"))
-        n_shards = math.ceil(n_components / shard_components)
-        return cls(Shards.deal(rows, n_shards, _arrange, apart=["n_dims"]), scale, columns)
+        n_shards = math.ceil((n_components or 0) / shard_components)
+        shards = Shards.deal(rows, n_shards, partial(_arrange, rotation), apart=["n_dims"])
+        return cls(shards, scale, columns, rotation)
 
     def mine(
         self,
@@ -89,7 +100,8 @@ class SegmentIndex:
         if min(n_positives, n_negatives) < 1 or not 0 <= band[0] < band[1] < 200:
             raise ValueError("counts must be positive, and the band a range within 0..199")
         usable = _usable(anchors, self.scale, *self.columns)
-        queries = materialise(usable.withColumnRenamed("id", "query"))
+        turned = usable.withColumn("turned", _turned(F.col("vector"), self.rotation))
+        queries = materialise(turned.withColumnRenamed("id", "query"))
         search = partial(self.shards.search, block_size=block_size)
 
         any_score = _band(F.lit(0), F.lit(-_SCORE_LIMIT), F.lit(_SCORE_LIMIT))
@@ -143,7 +155,8 @@ class ShardSearch:
         if not len(comparable):
             return 0
         block, lists = block.take(comparable), comparable[:, None] * n_slots + np.arange(n_slots)
-        anchors, (low, high) = Summarised.of(as_matrix(block["vector"])), _limits(block, n_slots)
+        anchors = Summarised.of(as_matrix(block["vector"]), as_matrix(block["turned"]))
+        low, high = _limits(block, n_slots)
         ids = block["query"].to_numpy()[:, None]
         labels = np.array([[self._labels.get(label, -1)] for label in block["label"].to_pylist()])
         n_scored = 0
@@ -162,7 +175,12 @@ class ShardSearch:
         return n_scored
 
 
-def _usable(
+def _usable(rows: DataFrame, scale: float, *columns: str) -> DataFrame:
+    first = F.min(F.struct("vector", "label")).alias("row")
+    return _scaled(rows, scale, *columns).groupBy("id").agg(first).select("id", "row.*")
+
+
+def _scaled(
     rows: DataFrame, scale: float, id_column: str, vector_column: str, label_column: str
 ) -> DataFrame:
     named = rows.select(
@@ -173,19 +191,37 @@ def _usable(
     # A null component makes this sum null, and NaN counts as larger than any number.
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x) * scale**2
     scaled = F.transform("vector", lambda x: F.floor(x * scale)).alias("vector")
-    return (
-        named.where(squared_norm < 0.99 * _SCORE_LIMIT)
-        .groupBy("id")
-        .agg(F.min(F.struct(scaled, "label")).alias("row"))
-        .select("id", "row.*")
-    )
+    return named.where(squared_norm < 0.99 * _SCORE_LIMIT).select("id", scaled, "label")
+
+
+def _fit_rotation(rows: DataFrame, n_dims: int | None, n_sample_rows: int) -> np.ndarray:
+    """An empty matrix where there is nothing to turn."""
+    if not n_dims or n_dims > _MAX_TURNED_DIMS:
+        return np.eye(0)
+    drawn = rows.where(F.size("vector") == n_dims).orderBy(F.xxhash64("id")).limit(n_sample_rows)
+    sample = drawn.toArrow()["vector"]
+    return smoothing_rotation(as_matrix(sample)) if len(sample) else np.eye(0)
+
+
+def _turned(vectors: Column, rotation: np.ndarray) -> Column:
+    """Anchors are turned once, and not for each shard. Those of another length stay as they are."""
+
+    def turn(batch: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(batch).to_numpy()
+        starts, flat = np.append(0, lengths.cumsum()), batch.flatten().to_numpy().astype(float)
+        places = starts[:-1][lengths == len(rotation), None] + np.arange(len(rotation))
+        flat[places] = flat[places] @ rotation
+        return pa.ListArray.from_arrays(starts.astype(np.int32), flat)
+
+    return F.arrow_udf(turn, "array<double>")(vectors)
 
 
-def _arrange(shard: pa.Table) -> list[np.ndarray]:
+def _arrange(rotation: np.ndarray, shard: pa.Table) -> list[np.ndarray]:
     vectors = as_matrix(shard["vector"])
     narrowest = np.min_scalar_type(-1 - np.abs(vectors).max(initial=0))
     labels = np.unique(np.array(shard["label"].to_pylist(), str), return_inverse=True)
-    levels = Summarised.of(vectors).levels
+    turned = vectors @ rotation if vectors.shape[1] == len(rotation) else None
+    levels = Summarised.of(vectors, turned).levels
     return [shard["id"].to_numpy(), *labels, vectors.astype(narrowest), *levels]
 
 

@@ -4,6 +4,9 @@ Over a segment of n components, the inner product is n times the product of the
 covariance, and the covariance lies within plus or minus the product of the deviations. Shorter
 segments give tighter bounds at a higher price, so a pair goes from level to level only while its
 bounds leave it a chance (Hwang, Han and Ahn, 2012).
+
+The bounds are tight where a segment's components are alike, which those of learned embeddings are
+not. A rotation changes no inner product, so vectors are first turned in a way that makes them so.
 """
 
 from __future__ import annotations
@@ -32,11 +35,10 @@ class Summarised:
     levels: tuple[np.ndarray, ...]
 
     @classmethod
-    def of(cls, vectors: np.ndarray) -> Summarised:
-        widths = [_BRANCHING]
-        while _BRANCHING**2 * widths[0] <= vectors.shape[1]:
-            widths.insert(0, _BRANCHING * widths[0])
-        return cls(vectors, tuple(_summarise(vectors.astype(float), width) for width in widths))
+    def of(cls, vectors: np.ndarray, turned: np.ndarray | None = None) -> Summarised:
+        """``turned`` are the vectors after a rotation, the same for all that will be compared."""
+        turned = vectors.astype(float) if turned is None else turned
+        return cls(vectors, tuple(_summarise(turned, width) for width in _widths(turned.shape[1])))
 
     def __getitem__(self, rows: slice) -> Summarised:
         return Summarised(self.vectors[rows], tuple(level[rows] for level in self.levels))
@@ -46,6 +48,19 @@ class Summarised:
         return np.linalg.norm(self.levels[0], axis=1)
 
 
+def smoothing_rotation(sample: np.ndarray) -> np.ndarray:
+    """The orthogonal matrix that moves most of such vectors' length into their segments' means.
+
+    The strongest principal directions become the means of the longest segments, the next ones the
+    differences between the means within those, and only the weakest are left to the deviations.
+    """
+    sample, places = sample.astype(float), np.arange(sample.shape[1])
+    together = [places // width == (places // width)[:, None] for width in _widths(len(places))]
+    # An eigenvalue of this sum is the number of levels whose means hold that direction.
+    averaging = sum(flags / flags.sum(axis=1) for flags in together)
+    return np.linalg.eigh(sample.T @ sample)[1] @ np.linalg.eigh(averaging)[1].T
+
+
 def sift_pairs(
     left: Summarised, right: Summarised, wanted: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +95,13 @@ def _products(own: np.ndarray, other: np.ndarray, row: np.ndarray, column: np.nd
     return np.einsum("ij,ij->i", own[row], other[column])
 
 
+def _widths(n_dims: int) -> list[int]:
+    widths = [_BRANCHING]
+    while _BRANCHING**2 * widths[0] <= n_dims:
+        widths.insert(0, _BRANCHING * widths[0])
+    return widths
+
+
 def _summarise(vectors: np.ndarray, width: int) -> np.ndarray:
     starts = np.arange(0, vectors.shape[1], width)
     lengths = np.diff(starts, append=vectors.shape[1])

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from methylmend.llm.hard_negatives import SegmentIndex
-from methylmend.llm.segment_bounds import Summarised, exact_scores, sift_pairs
+from methylmend.llm.segment_bounds import Summarised, exact_scores, sift_pairs, smoothing_rotation
 from tests.support import rows
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -59,6 +59,45 @@ def test_each_level_rules_out_more_where_nearby_components_are_alike():
     assert 11 * 40 <= n_left[2] < 0.03 * scores.size
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.data(), st.sampled_from([1, 5, 64, 70]), st.sampled_from([2, 300, 10**8]))
+def test_no_pair_is_lost_to_the_rounding_of_a_rotation(data, n_dims, size):
+    vectors = data.draw(arrays(np.int64, (6, n_dims), elements=st.integers(-size, size)))
+    turned = Summarised.of(vectors, vectors @ smoothing_rotation(vectors[:3]))
+    for other, own in enumerate(vectors @ vectors.T):
+        pairs = sift_pairs(turned, turned, np.ones((6, 6), bool), own, own)
+        assert {(row, other) for row in range(6)} <= set(zip(*pairs))
+
+
+def learned_embeddings(n_rows: int, n_dims: int) -> np.ndarray:
+    """Made-up unit vectors whose variance falls off along directions that are no components."""
+    draw = np.random.default_rng(0)
+    directions = np.linalg.qr(draw.normal(size=(n_dims, n_dims)))[0]
+    vectors = draw.normal(size=(n_rows, n_dims)) / np.sqrt(1 + np.arange(n_dims)) @ directions
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_a_rotation_lets_the_bounds_prune_where_nearby_components_are_unrelated():
+    vectors = np.floor(256 * learned_embeddings(4000, 256)).astype(int)
+    scores = np.sort(vectors[:40] @ vectors.T)
+
+    def share_scored(rows: Summarised) -> float:
+        pairs = sift_pairs(rows[:40], rows, np.ones(scores.shape, bool), *scores.T[[-12, -2]])
+        return len(pairs[0]) / scores.size
+
+    assert share_scored(Summarised.of(vectors)) > 0.9
+    assert share_scored(Summarised.of(vectors, vectors @ smoothing_rotation(vectors[2000:]))) < 0.15
+
+
+def test_triplets_of_turned_vectors_equal_brute_force(frame):
+    table = [(i, vector, i % 4) for i, vector in enumerate(learned_embeddings(600, 70).tolist())]
+    vectors = frame(table, VECTORS)
+    index = SegmentIndex.build(vectors, shard_components=15_000, n_sample_rows=200)
+    assert index.rotation.shape == (70, 70)
+    mined = index.mine(vectors.where("vec_id % 50 = 0"))
+    assert rows(mined) == brute_force(table, range(0, 600, 50))
+
+
 @pytest.mark.parametrize(
     ("shard_components", "options"),
     [(1 << 20, {}), (150, {"n_positives": 2, "n_negatives": 7, "band": (30, 120)})],
