@@ -7,6 +7,7 @@ the linear moments, however many training rows it stands for.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ from methylmend.options import SearchOptions
 # these two, so that the first three are of three families. The ensembles stand outside the count.
 LINEAR_NO, ABSOLUTE_NO = 1, 4
 FAMILY_ENSEMBLE_NO, FULL_ENSEMBLE_NO = 0, -1
+# The tree model whose place ``BoostedFolds`` take, in a search that has them.
+ABSOLUTE_BOOSTED_NO = 5
 
 # A model of one fold is ``offset`` plus the single models numbered ``parts``, weighted by
 # ``shares``. Only a single model has weights and trees. Its trial was fitted without the next fold
@@ -42,10 +45,23 @@ _SETTINGS = {
     FAMILY_ENSEMBLE_NO: "best of each family",
     FULL_ENSEMBLE_NO: "all models",
 }
+_ABSOLUTE_BOOSTED = {"family": "boosted", "settings": "absolute loss"}
 _SUMS = ["n", *FILLED_FEATURES, LABEL]
 _NO_WEIGHTS = np.zeros(len(FILLED_FEATURES) + 1)
 
 
+@dataclass(frozen=True)
+class BoostedFolds:
+    """Trees that were boosted beforehand on each fold alone, and the seconds that all took."""
+
+    trees: Sequence[Sequence[Tree]] = ()
+    seconds: float = 0.0
+
+    def mean_of(self, folds: Sequence[int]) -> list[Tree]:
+        chosen = [own for fold, own in enumerate(self.trees) if fold in folds]
+        return [tree.scaled(1 / len(chosen)) for own in chosen for tree in own]
+
+
 @dataclass(frozen=True)
 class _Groups:
     """Groups of rows, each in one cell. ``sums`` are their counts, features and labels."""
@@ -83,18 +99,23 @@ class _Folds:
     cells: _Groups
     bands: _Groups
     moments: np.ndarray
+    boosted: list[Tree]
 
     @classmethod
-    def pool(cls, summary: pa.Table, options: SearchOptions) -> _Folds:
+    def pool(cls, summary: pa.Table, options: SearchOptions, boosted: BoostedFolds) -> _Folds:
         summary = summary.sort_by("own_fold")
         moments = pc.list_flatten(summary["moments"]).to_numpy()
         per_fold = moments.reshape(-1, len(_SUMS) * (len(_SUMS) + 1) // 2)
         is_band = pc.field("band").is_valid()
         kinds = pc.field("cell").is_valid() & ~is_band, is_band
-        return cls(*(_Groups.of(summary.filter(k), options) for k in kinds), per_fold.sum(axis=0))
+        cells, bands = (_Groups.of(summary.filter(kind), options) for kind in kinds)
+        trees = boosted.mean_of(summary["own_fold"].unique().to_pylist())
+        return cls(cells, bands, per_fold.sum(axis=0), trees)
 
     def fit(self, model_no: int, seed: int) -> tuple[np.ndarray, list[Tree]]:
         cells, bands = self.cells, self.bands
+        if model_no == ABSOLUTE_BOOSTED_NO and self.boosted:
+            return _NO_WEIGHTS, self.boosted
         if recipe := _recipe(model_no, seed):
             return _NO_WEIGHTS, grow(recipe, cells.bins, cells.count, cells.label)
         if model_no == ABSOLUTE_NO and len(bands.count):
@@ -102,7 +123,9 @@ class _Folds:
         return solve_moments(self.moments), []
 
 
-def search_fold(summary: pa.Table, earlier: pa.Table, options: SearchOptions) -> list[dict]:
+def search_fold(
+    summary: pa.Table, earlier: pa.Table, options: SearchOptions, boosted: BoostedFolds
+) -> list[dict]:
     """Fit the models that ``earlier`` lacks until a budget is spent, and combine them.
 
     ``summary`` has only the other folds, so a fold's labels cannot reach its own models. The
@@ -110,28 +133,32 @@ def search_fold(summary: pa.Table, earlier: pa.Table, options: SearchOptions) ->
     """
     is_judge = summary["own_fold"].to_numpy() == (summary["fold"][0].as_py() + 1) % options.folds
     parts = (summary, summary.filter(~is_judge), summary.filter(is_judge))
-    others, rest, judge = (_Folds.pool(part, options) for part in parts)
+    others, rest, judge = (_Folds.pool(part, options, boosted) for part in parts)
     fits = {fit["model_no"]: fit for fit in read_models(earlier)}
     known, run_no = set(fits), 1 + max((fit["run_no"] for fit in fits.values()), default=0)
 
     # The folds and the final fit run in separate tasks, and each gets an equal share of the time.
-    deadline = time.monotonic() + options.max_runtime_secs / (options.folds + 1)
+    deadline = time.monotonic() + (options.max_runtime_secs - boosted.seconds) / (options.folds + 1)
     for number in range(LINEAR_NO, options.max_models + 1):
         if number > LINEAR_NO and time.monotonic() >= deadline:
             break
         if number not in known:
             fits[number] = _candidate(number, others, rest, options.seed)
+            if number == ABSOLUTE_BOOSTED_NO and boosted.trees:
+                fits[number] |= _ABSOLUTE_BOOSTED | {"seconds": boosted.seconds / options.folds}
     made = [fit for number, fit in fits.items() if number not in known]
     made += _ensembles([fits[number] for number in sorted(fits)], judge.bands)
     return [fit | {"run_no": run_no} for fit in made]
 
 
-def refit(summary: pa.Table, winners: pa.Table, options: SearchOptions) -> list[dict]:
+def refit(
+    summary: pa.Table, winners: pa.Table, options: SearchOptions, boosted: BoostedFolds
+) -> list[dict]:
     """Fit a sample's best model on all folds. An ensemble gets the mean of its folds' shares.
 
     A weighted sum of models is again linear weights and a list of trees.
     """
-    folds, shares = _Folds.pool(summary, options), {}
+    folds, shares = _Folds.pool(summary, options, boosted), {}
     for fit in winners.sort_by("fold").to_pylist():
         for number, share in zip(fit["parts"], fit["shares"]):
             shares[number] = shares.get(number, 0) + share / len(winners)

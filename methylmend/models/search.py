@@ -26,6 +26,7 @@ from methylmend.models.fitting import (
     FULL_ENSEMBLE_NO,
     LINEAR_NO,
     REFIT_FIELDS,
+    BoostedFolds,
     refit,
     search_fold,
 )
@@ -181,7 +182,7 @@ class ModelSearch:
             self._summary.join(winners.select(key), key),
             folds.select(key, "fold", "offset", "parts", "shares"),
             [key],
-            partial(refit, options=self.options),
+            partial(refit, options=self.options, boosted=self._boosted),
             REFIT_FIELDS,
         )
         described = fitted.join(winners.select(key, "model_id"), key).join(self._modelled, key)
@@ -218,6 +219,11 @@ class ModelSearch:
         cells = cells.withColumn("moments", F.array())
         return materialise(cells.unionByName(moments, allowMissingColumns=True))
 
+    @property
+    def _boosted(self) -> BoostedFolds:
+        """None here, since MLlib would take its own series of jobs for every sample."""
+        return BoostedFolds()
+
     @cached_property
     def _reused(self) -> DataFrame:
         fields = f"{self.key} string, fold int, {FIT_FIELDS}"
@@ -233,7 +239,7 @@ class ModelSearch:
         """This run's models for each ``fold``, from the summaries of the other folds."""
         others = F.explode(F.array_remove(F.lit(self._folds), F.col("own_fold")))
         summaries = self._summary.withColumn("fold", others)
-        fit = partial(search_fold, options=self.options)
+        fit = partial(search_fold, options=self.options, boosted=self._boosted)
         return materialise(
             _in_tasks(summaries, self._reused, [self.key, "fold"], fit, FIT_FIELDS, _FITTING_WAVES)
         )

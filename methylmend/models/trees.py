@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_NO_SPLIT = np.iinfo(np.int8).max
+NO_SPLIT = np.iinfo(np.int8).max
 
 
 class Tree(NamedTuple):
@@ -137,7 +137,7 @@ class _Grower:
                 gain[np.arange(n_nodes), random.integers(n_features, size=n_nodes)] = -1
             gain = gain.reshape(n_nodes, -1)
             feature, threshold = np.divmod(gain.argmax(1), n_bins)
-            threshold[gain.max(1) < 0] = _NO_SPLIT
+            threshold[gain.max(1) < 0] = NO_SPLIT
             splits.append((feature, threshold))
             node = _descend(node, feature * len(node), threshold, self.bins, self.cells)
 

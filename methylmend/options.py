@@ -50,6 +50,8 @@ class SearchOptions:
         min_rows: Fewest training rows with both neighbours for which a sample gets a model.
         distance_bins: Bins in which trees see each distance. Their edges follow the data.
         percent_bins: The same for each neighbour's methylation.
+        shared_boosting_rounds: Trees of the candidate that is boosted for absolute error. Only the
+            search for a shared model has it, and 0 leaves it out.
     """
 
     max_runtime_secs: float = 3600
@@ -59,10 +61,13 @@ class SearchOptions:
     min_rows: int = 20
     distance_bins: int = 16
     percent_bins: int = 16
+    shared_boosting_rounds: int = 16
 
     def __post_init__(self) -> None:
         if self.max_runtime_secs <= 0 or self.max_models < 1:
             raise ValueError("max_runtime_secs and max_models must be positive")
+        if self.shared_boosting_rounds < 0:
+            raise ValueError("shared_boosting_rounds must not be negative")
         if not 3 <= self.folds <= 10:
             raise ValueError(f"folds must lie in 3..10, not {self.folds}")
         if self.min_rows < 5 * self.folds:

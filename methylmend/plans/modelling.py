@@ -14,6 +14,7 @@ from methylmend.models.fitting import FIT_FIELDS
 from methylmend.models.linear import fit_linear, predict_linear
 from methylmend.models.scoring import MODEL_SCHEMA, predict, predict_stored
 from methylmend.models.search import ModelSearch
+from methylmend.models.shared import SharedSearch, pooled
 from methylmend.operators.filling import fill_from_predictions
 from methylmend.options import SearchOptions
 from methylmend.plans.cohort import Cohort
@@ -24,9 +25,6 @@ from methylmend.sources.sample_table import SampleTable, samples_without
 
 logger = logging.getLogger(__name__)
 
-# Stands for the sample in the reports on a model that all samples share.
-WHOLE_COHORT = "all samples"
-
 _LEADERBOARD_SCHEMA = (
     "sample_name string, model_id string, family string, model_rank int, n_train bigint, "
     "mae double, mse double, rmse double, rmsle double, "
@@ -135,12 +133,7 @@ def impute_with_shared_model(
     cohort: Cohort, options: SearchOptions = SearchOptions(), reports: ModelFolder | None = None
 ) -> DataFrame:
     """Fill all samples, however shallow, with one model searched on all their trusted sites."""
-
-    def pooled(rows: DataFrame) -> DataFrame:
-        # A plain literal would be folded away, and the joins on it would lose their key.
-        return rows.withColumn("pool", F.when(F.col(SAMPLE).isNotNull(), WHOLE_COHORT))
-
-    search = ModelSearch(pooled(cohort.training_rows), options, key="pool")
+    search = SharedSearch(pooled(cohort.training_rows), options)
     gaps, samples = pooled(cohort.scoring_rows), pooled(cohort.samples)
     predictions = _search_and_predict(search, gaps, samples, reports)
     return fill_from_predictions(cohort.aligned, predictions)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from methylmend import SearchOptions
 from methylmend.columns import FEATURES
 from methylmend.models import scoring
+from methylmend.models.absolute_boosting import as_tree
 from methylmend.models.constrained import non_negative_weights
 from methylmend.models.explain import permutation_importance
 from methylmend.models.least_absolute import fit_least_absolute, minimise_absolute_error
@@ -23,6 +24,7 @@ from methylmend.models.linear import WEIGHT_NAMES, describe_linear_fits, moments
 from methylmend.models.low_rank import complete_matrix
 from methylmend.models.scoring import predict
 from methylmend.models.search import ModelSearch
+from methylmend.models.shared import SharedSearch, pooled
 from methylmend.models.trees import Recipe, grow, sum_of_leaves
 
 SCHEMA = (
@@ -220,6 +222,44 @@ def test_absolute_error_wins_under_heavy_tails(training):
     assert unseen.prediction.to_numpy() == pytest.approx(5 + 0.3 * unseen.b_meth, abs=1)
 
 
+def test_absolute_boosting_wins_where_tails_are_heavy_and_the_relation_is_no_line(training):
+    tables = [sample(name, 3000, stepped, seed=seed) for seed, name in enumerate("ab")]
+    for seed, table in enumerate(tables):
+        table.loc[np.random.default_rng(seed).random(3000) < 0.2, "methylation"] = 100.0
+    search = SharedSearch(pooled(training(*tables)), SearchOptions(max_models=8))
+
+    trials = search.trials.where("family != 'ensemble'").toPandas().set_index("settings")
+    assert len(trials) == 8 and set(trials.n_train) == {6000}
+    assert trials.mae.drop("absolute loss").min() > 1.15 * trials.mae["absolute loss"]
+    gaps = pooled(training(sample("c", 400, stepped, seed=5)))
+    unseen = predict(gaps, search.leaders, search.key).toPandas()
+    assert (unseen.prediction - stepped(unseen)).abs().median() < 3
+
+
+def test_absolute_boosting_never_sees_the_fold_that_it_predicts(training):
+    def held_out(table: pd.DataFrame) -> pd.DataFrame:
+        options = SearchOptions(max_models=5, shared_boosting_rounds=2)
+        found = SharedSearch(pooled(training(table)), options).out_of_fold_by_model.toPandas()
+        return found.sort_values("start_pos", ignore_index=True)
+
+    table = sample("s", 600, stepped)
+    before = held_out(table)
+    after = held_out(table.assign(methylation=table.methylation.mask(before.fold == 0, 100.0)))
+    moved = np.abs(np.stack(after.model_preds) - np.stack(before.model_preds))[:, -1]
+    assert moved[before.fold == 0].max() < 1e-9 and moved[before.fold != 0].mean() > 10
+
+
+def test_an_uneven_mllib_tree_predicts_the_same_when_stored(frame):
+    bins = np.random.default_rng(0).integers(0, 8, (4, 300)) * 2
+    labels = np.where(bins[0] > 8, 90.0, bins[2] * 1e-5 - bins[3] * (bins[1] > 2))
+    table = frame(zip(*bins.tolist(), labels.tolist()), "a int, b int, c int, d int, label double")
+    table = VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(table)
+    model = DecisionTreeRegressor(maxDepth=4).fit(table)
+    expected = model.transform(table).select("prediction").toPandas().prediction
+    assert model.numNodes < 31
+    assert sum_of_leaves([as_tree(model)], bins.astype(np.int8)).tolist() == expected.tolist()
+
+
 def test_the_ensemble_of_all_is_a_blend_of_the_listed_models_that_are_ranked(search):
     found = search.out_of_fold_by_model.where("sample_name = 'stepped'").toPandas()
     trials = search.trials.where("sample_name = 'stepped'").toPandas()
