@@ -21,6 +21,9 @@ from methylmend.sources import schemas
 from methylmend.sources.sample_table import SampleTable, restrict_to, samples_without
 from methylmend.sources.stretches import covering_filter
 
+# A patch works on some dozens of sites around each revision, and does so several times.
+SITES_PER_PATCH = 100
+
 _COLUMNS = [*RESULT_COLUMNS, "imputed"]
 _STRETCH = [SAMPLE, "chr", "stretch"]
 
@@ -35,6 +38,9 @@ class RevisedImputation:
     Calls and results are stored by site, so only the pages around a revision are read, unless it
     moves the ceiling: the sites that this affects have to be searched in the whole sample.
 
+    Where revisions are so dense that their surroundings make up the samples, these are imputed
+    whole instead, in one pass. The rows that are appended are the same.
+
     A ledger has each sample's coverage histogram and the last merge that it reflects. It is
     written last, so work that was cut short is simply done again.
     """
@@ -53,23 +59,26 @@ class RevisedImputation:
         merges = broadcast_if_small(self.store.last_merges(samples))
         cohort = self.store.cohort(self.sites, self.options, samples)
         self._rows.replace(_as_base(cohort.interpolated), cohort.without_result)
-        histograms = count_coverages(cohort.rated).join(merges, SAMPLE, "left").fillna(0)
-        self._ledger.replace(histograms, samples_without(cohort.roster, histograms))
+        self._record(cohort, merges)
 
     def refresh(self, samples: DataFrame | None = None) -> DataFrame:
         """Catch up with the store's revisions. Without any news nothing is written.
 
         Returns the samples that were behind, with the merge that each had ``done`` until now.
         """
-        reflected = self._ledger.read(samples).groupBy(SAMPLE).agg(F.max("merge_no").alias("done"))
+        recorded = self._ledger.read(samples).groupBy(SAMPLE)
+        reflected = recorded.agg(F.max("merge_no").alias("done"), F.sum("n").alias("n_sites"))
         states = self.store.last_merges(samples).join(reflected, SAMPLE, "left")
         stale = evaluate(states.where("done IS NULL OR done < merge_no"))
         unknown, behind = stale.where("done IS NULL"), stale.where("done IS NOT NULL")
-        if not unknown.isEmpty():
-            self.rebuild(unknown.select(SAMPLE))
-        if not behind.isEmpty():
-            self._patch(broadcast_if_small(behind))
-        return stale.drop("merge_no")
+        if behind.isEmpty() or self._is_worth_patching(behind):
+            if not unknown.isEmpty():
+                self.rebuild(unknown.select(SAMPLE))
+            if not behind.isEmpty():
+                self._patch(broadcast_if_small(behind))
+        else:
+            self._redo(broadcast_if_small(stale))
+        return stale.select(SAMPLE, "done")
 
     def changes_of(self, refreshed: DataFrame) -> DataFrame:
         """The ``result_changes`` since the ``refresh`` that returned ``refreshed`` began.
@@ -105,6 +114,28 @@ class RevisedImputation:
         schema = "sample_name string, total_coverage bigint, n bigint, merge_no bigint"
         return SampleTable(self.store.spark, f"{self.path}/ledger", schema, few_rows=True)
 
+    def _record(self, cohort: Cohort, merges: DataFrame) -> None:
+        histograms = count_coverages(cohort.judged).join(merges, SAMPLE, "left").fillna(0)
+        self._ledger.replace(histograms, samples_without(cohort.roster, histograms))
+
+    def _append(self, changes: DataFrame, merges: DataFrame) -> None:
+        numbered = materialise(changes).join(merges, SAMPLE)
+        self._rows.append(numbered.withColumnRenamed("merge_no", "version"))
+
+    def _is_worth_patching(self, behind: DataFrame) -> bool:
+        """Without a distance limit, a revision's surroundings have no bound."""
+        if self.options.reach is None:
+            return False
+        revisions = self.store.revisions.read(behind.select(SAMPLE))
+        news = revisions.join(behind.drop("merge_no"), SAMPLE).where("merge_no > done")
+        return SITES_PER_PATCH * news.count() <= behind.agg(F.sum("n_sites")).first()[0]
+
+    def _redo(self, stale: DataFrame) -> None:
+        samples = stale.select(SAMPLE)
+        cohort = self.store.cohort(self.sites, self.options, samples)
+        self._append(_differences(self.read(samples), cohort.interpolated), stale)
+        self._record(cohort, stale)
+
     def _patch(self, behind: DataFrame) -> None:
         samples, options, site = behind.select(SAMPLE), self.options, self._site_of_call()
         loaded, revisions = self.store.loaded.read(samples), self.store.revisions.read(samples)
@@ -138,8 +169,7 @@ class RevisedImputation:
             )
             touched = revised.unionByName(_stretches(crossed, F.col("start_pos")))
 
-        changes = materialise(self._changes_around(touched, current, samples, ceilings))
-        self._rows.append(changes.join(behind, SAMPLE).withColumnRenamed("merge_no", "version"))
+        self._append(self._changes_around(touched, current, samples, ceilings), behind)
         self._ledger.replace(histograms.join(behind, SAMPLE), samples_without(samples, ceilings))
 
     def _changes_around(
@@ -147,8 +177,6 @@ class RevisedImputation:
     ) -> DataFrame:
         """Rows within reach of a touched site may change, and their neighbours lie within twice."""
         stored, reach = self.read(samples), self.options.reach
-        if reach is None:
-            return _differences(stored, self._interpolate(calls, samples, ceilings))
 
         def stretch_of(position: Column) -> Column:
             return F.call_function("div", position, F.lit(reach))

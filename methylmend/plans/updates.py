@@ -18,6 +18,7 @@ from methylmend.operators.revisions import (
 )
 from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
+from methylmend.runtime.concurrency import side_by_side
 from methylmend.runtime.scratch import materialise
 from methylmend.sources import schemas
 from methylmend.sources.sample_table import SampleTable, restrict_to, samples_without
@@ -57,8 +58,11 @@ class CallStore:
     def load(self, calls: DataFrame) -> None:
         """Replace the cleaned calls and the quarantined rows of the samples in ``calls``."""
         valid, invalid = valid_calls(calls), invalid_calls(calls)
-        self.loaded.replace(best_calls(valid), samples_without(calls, valid))
-        self.rejected_calls.replace(invalid, samples_without(calls, invalid))
+        side_by_side(
+            self.spark,
+            lambda: self.loaded.replace(best_calls(valid), samples_without(calls, valid)),
+            lambda: self.rejected_calls.replace(invalid, samples_without(calls, invalid)),
+        )
 
     def last_merges(self, samples: DataFrame | None = None) -> DataFrame:
         """The highest ``merge_no`` of each sample that has been revised."""
@@ -72,10 +76,13 @@ class CallStore:
         known = self.revisions.read(delivery.select(SAMPLE))
         merge_no = F.lit(1 + (known.agg(F.max("merge_no")).first()[0] or 0)).cast("bigint")
         news = newer_revisions(valid_calls(delivery), known)
-        self.revisions.append(news.withColumn("merge_no", merge_no))
         rejected = self.rejected_revisions.read()
         invalid = invalid_calls(delivery).distinct().join(rejected, "revision_id", "left_anti")
-        self.rejected_revisions.append(invalid)
+        side_by_side(
+            self.spark,
+            lambda: self.revisions.append(news.withColumn("merge_no", merge_no)),
+            lambda: self.rejected_revisions.append(invalid),
+        )
 
     def read(self, samples: DataFrame | None = None) -> DataFrame:
         """The calls as they stand, with the id of the revision that decided each, if one did."""

@@ -140,8 +140,15 @@ def test_a_revision_writes_its_surroundings_and_an_old_one_nothing(
     assert_same_rows(spark.read.parquet(f"{results.path}/rows").select(before.column_names), before)
 
 
-@pytest.mark.parametrize(("max_distance", "collapse"), [(30, True), (0, False)])
-def test_patches_follow_a_moving_ceiling(frame, revised, max_distance, collapse):
+@pytest.mark.parametrize(
+    ("max_distance", "collapse", "sites_per_patch", "unused_plan"),
+    [(30, True, 0, "_redo"), (30, True, 100, "_patch"), (0, False, 0, "_patch")],
+)
+def test_patches_follow_a_moving_ceiling(
+    frame, revised, monkeypatch, max_distance, collapse, sites_per_patch, unused_plan
+):
+    monkeypatch.setattr("methylmend.plans.revised.SITES_PER_PATCH", sites_per_patch)
+    monkeypatch.delattr(RevisedImputation, unused_plan)
     results = revised(ImputeOptions(10, max_distance, collapse, ceiling_quantile=0.8))
     draw = random.Random(1)
     revisions = [
@@ -149,3 +156,14 @@ def test_patches_follow_a_moving_ceiling(frame, revised, max_distance, collapse)
         for n in range(90)
     ]
     take_in(results, frame([*revisions, revision(99, "new", 0, 1, 12)], schemas.REVISIONS))
+
+
+def test_a_patch_builds_on_a_dense_delivery_that_was_cut_short(frame, revised):
+    results = revised(ImputeOptions(max_distance=30, collapse=False, ceiling_quantile=0.8))
+    dense = [revision(n, "s", 20 * n, day=1, coverage=90) for n in range(60)]
+    results.store.merge(frame(dense, schemas.REVISIONS))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError, match="_record"):
+        patch.delattr(RevisedImputation, "_record")
+        results.refresh()
+    assert rows(results.refresh()) == [("s", 0)]
+    take_in(results, frame([revision(99, "s", 200, day=2, coverage=12)], schemas.REVISIONS))
