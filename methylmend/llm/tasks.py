@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -36,6 +36,22 @@ def map_texts(
     return F.arrow_udf(map_batches, spark_type)(utf8_of(text), *others)
 
 
+def map_text_lists(
+    text: Column, prepare: Callable[[], Callable[[list[bytes]], Iterable]], return_type: str
+) -> Column:
+    """``map_texts`` for a function of a list of whole texts, of about two megabytes together."""
+    spark_type = DataType.fromDDL(return_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def map_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = prepare()
+        for batch in batches:
+            lists = (piece.to_pylist() for piece in in_pieces(batch))
+            yield pa.array([result for texts in lists for result in function(texts)], arrow_type)
+
+    return F.arrow_udf(map_batches, spark_type)(utf8_of(text))
+
+
 def utf8_of(text: Column) -> Column:
     """A text's bytes, and none for null."""
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")

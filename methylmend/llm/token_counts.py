@@ -10,17 +10,19 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.llm.tasks import map_texts
+from methylmend.llm.tasks import map_text_lists
 
 WORD_MARK = "▁"
 
@@ -37,7 +39,7 @@ class UnigramVocabulary:
     With ``byte_fallback`` an unknown character takes one token per UTF-8 byte. Without it, a
     run of unknown characters is one token. ``split`` turns a text into words as the pieces spell
     them. Without it nothing is normalised, and the text's start and every space begin a word.
-    With ``spans_words``, a space begins none where a piece could reach across it.
+    With ``spans_words``, the text is one word, which is cut only where no piece can reach across.
     """
 
     scores: dict[str, float]
@@ -105,7 +107,7 @@ def token_count(text: Column, vocabulary: UnigramVocabulary) -> Column:
     """The number of tokens of each whole text; 0 for a null or empty one."""
     if not vocabulary.scores:
         raise ValueError("the vocabulary has no pieces")
-    return map_texts(text, lambda: PieceCounter(vocabulary).count_text, "long")
+    return map_text_lists(text, lambda: PieceCounter(vocabulary).count_texts, "long")
 
 
 def count_tokens(
@@ -135,24 +137,34 @@ class PieceCounter(dict):
         for piece, score in vocabulary.scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
-        joiners = _joiners(vocabulary.scores) if vocabulary.spans_words else ""
-        self._joints = [joiner + WORD_MARK for joiner in joiners]
-        self._free_mark = re.compile(_not_after(joiners) + WORD_MARK)
+        self._cuts = _cut_table(vocabulary)
 
     def count_text(self, utf8: bytes) -> int:
-        if not utf8:
-            return 0
-        text, split = utf8.decode(errors="replace"), self._vocabulary.split
-        return sum(map(self.__getitem__, split(text) if split else self._unmarked_words(text)))
-
-    def _unmarked_words(self, text: str) -> list[str]:
-        """Marking a word only when it is not yet remembered saves a string for every word."""
-        marked = WORD_MARK + text.replace(" ", WORD_MARK).removeprefix(WORD_MARK)
-        has_joint = any(joint in marked for joint in self._joints)
-        return (self._free_mark.split(marked) if has_joint else marked.split(WORD_MARK))[1:]
+        return self.count_texts([utf8])[0]
+
+    def count_texts(self, utf8: Sequence[bytes]) -> list[int]:
+        texts, split = (text.decode(errors="replace") for text in utf8), self._vocabulary.split
+        if split:
+            return [sum(map(self.__getitem__, split(text))) if text else 0 for text in texts]
+        return self._count_spaced([*map(_spaced, texts)])
+
+    def _count_spaced(self, texts: list[bytes]) -> list[int]:
+        """Cut all texts at once, so that only their distinct words become Python strings."""
+        data, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._cuts[_byte_pairs(data)]
+        is_cut[bounds] = True
+        offsets = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))
+        running = np.append(0, counts[encoded.indices.to_numpy()].cumsum())
+        return np.diff(running[offsets.searchsorted(bounds)]).tolist()
 
     def __missing__(self, word: str) -> int:
-        count = self._viterbi(word if self._vocabulary.split else WORD_MARK + word)
+        count = self._viterbi(word if self._vocabulary.split else word.replace(" ", WORD_MARK))
         if len(word) <= _CACHED_WORD_CHARS:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
@@ -191,6 +203,33 @@ class PieceCounter(dict):
         ]
 
 
+def _spaced(text: str) -> bytes:
+    """A text with a space for each word mark, including the one at its start."""
+    return (" " + text.replace(WORD_MARK, " ").removeprefix(" ")).encode() if text else b""
+
+
+def _byte_pairs(data: bytes) -> np.ndarray:
+    codes = np.frombuffer(data, np.uint8)
+    return codes[:-1].astype(np.uint16) << 8 | codes[1:]
+
+
+def _cut_table(vocabulary: UnigramVocabulary) -> np.ndarray:
+    """For each pair of bytes, whether a spaced text may be cut between them.
+
+    Cutting at punctuation too leaves far fewer distinct words. It would part a run of unknown
+    characters, so it is done only where these are counted by their bytes.
+    """
+    second = np.arange(1 << 16) & 0xFF
+    if not vocabulary.spans_words:
+        return second == ord(" ")
+    begins_character = second >> 6 != 0b10
+    cuts = begins_character if vocabulary.byte_fallback else second == ord(" ")
+    # No UTF-8 holds this byte, so it keeps the pieces apart.
+    pieces = b"\xff".join(piece.replace(WORD_MARK, " ").encode() for piece in vocabulary.scores)
+    cuts[_byte_pairs(pieces)] = False
+    return cuts
+
+
 def _joiners(pieces: Iterable[str]) -> str:
     """The characters after which some piece goes on with a word mark."""
     found = {char for piece in pieces for char in re.findall(f"(?s).(?={WORD_MARK})", piece)}

@@ -56,6 +56,18 @@ def test_pieces_may_span_words_as_in_a_tokenizer_that_does_not_split(scores, tex
     assert PieceCounter(vocabulary).count_text(text.encode()) == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.dictionaries(st.text("aéè.▁", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0])),
+    st.booleans(),
+    st.lists(st.text("aaéèĩ.  ▁\n字"), max_size=6),
+)
+def test_texts_that_are_counted_together_do_not_affect_each_other(scores, byte_fallback, texts):
+    vocabulary = UnigramVocabulary({"▁": -2.0} | scores, byte_fallback, spans_words=True)
+    expected = [len(full_tokenizer(vocabulary).encode(text)) for text in texts]
+    assert PieceCounter(vocabulary).count_texts([text.encode() for text in texts]) == expected
+
+
 def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     scores = {"▁": -1.0, "a": -1.0, "bc": -1.0, "▁ab": -2.0, "c": -1.0, "b": -9.0}
     assert full_tokenizer(UnigramVocabulary(scores)).encode("abc").tokens == ["▁", "a", "bc"]
