@@ -113,10 +113,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document's unigram token count, by default with the pieces in ``TOKENIZER_DIR``."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     documents = read_corpus_table(spark, data_dir, "documents")
-    counted = count_tokens(documents, UnigramVocabulary.from_sentencepiece(model_file))
-    return counted.select("doc_id", "n_tokens")
+    return count_tokens(documents, _vocabulary(model_file)).select("doc_id", "n_tokens")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +175,9 @@ def url_verdicts(
     return judge_urls(labelled, F.col("bad"), URL_RULES)
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mixture(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document's chance to be in a balanced half of the corpus, and whether it is."""
-    profiles, _ = profile_documents(read_corpus_table(spark, data_dir, "documents"))
+    profiles, _ = profile_documents(read_corpus_table(spark, data_dir, "documents"), model_file)
     return balanced_mixture(profiles).assign(profiles)
 
 
@@ -203,19 +201,22 @@ def train_quality_classifier(measured: DataFrame, labels: DataFrame) -> QualityC
     return QualityClassifier.fit(usable.join(good, "doc_id", "left_semi"), usable)
 
 
-def profile_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+def profile_documents(
+    documents: DataFrame, model_file: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Each row's id, source, language, ``topic`` and ``n_tokens``: stored, and beside its ``row``.
 
     A table's own topics and token counts are used. Without them, topics are found by clustering,
-    and words stand in for tokens.
+    and tokens are counted as in ``document_tokens``.
     """
     own = [name for name in _PROFILE if name in documents.columns]
     whole = documents.select(*own, F.struct("*").alias("row"))
     if own != _PROFILE:
-        whole = whole.withColumn("words", word_profile(F.col("row.text")))
+        vocabulary = None if "n_tokens" in own else _vocabulary(model_file)
+        whole = whole.withColumn("words", word_profile(F.col("row.text"), vocabulary))
     stored, added = materialise(whole.drop("row")), {}
     if "n_tokens" not in own:
-        added["n_tokens"] = F.col("words.n_words")
+        added["n_tokens"] = F.col("words.n_tokens")
     if "topic" not in own:
         model = TopicModel.fit(stored.select("words.sketch"), N_TOPICS)
         added["topic"] = model.topic(F.col("words.sketch"))
@@ -242,5 +243,10 @@ def _label_articles(spark: SparkSession, data_dir: str, pages: DataFrame) -> Dat
     return scores.select("doc_id", F.col("score") < DEFAULT_THRESHOLD).toDF("page_id", "bad")
 
 
+def _vocabulary(model_file: str | None) -> UnigramVocabulary:
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return UnigramVocabulary.from_sentencepiece(path)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -7,6 +7,7 @@ integers, so Spark's sums are exact, and the topics do not depend on how the row
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from methylmend.llm.tasks import map_texts, sum_over_batches
+from methylmend.llm.tasks import map_text_lists, sum_over_batches
+from methylmend.llm.token_counts import PieceCounter, UnigramVocabulary
 
 N_BUCKETS = 256
 
@@ -24,12 +26,18 @@ _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).l
 _N_STARTS, _STEPS_PER_START, _MAX_PASSES = 8, 15, 50
 
 
-def word_profile(text: Column) -> Column:
-    """A whole text's ``n_words`` between white space, and the ``sketch`` of its distinct words.
+def word_profile(text: Column, vocabulary: UnigramVocabulary | None = None) -> Column:
+    """A whole text's ``n_tokens`` and the ``sketch`` of its distinct words, from one pass.
 
-    The sketch is null for a text without a word of four bytes, such as a null or empty one.
+    Without a vocabulary, the tokens are the words between white space. The sketch is null for a
+    text without a word of four bytes, such as a null or empty one.
     """
-    return map_texts(text, lambda: _profile, "struct<n_words: long, sketch: binary>")
+
+    def prepare() -> Callable[[list[bytes]], Iterable]:
+        count = PieceCounter(vocabulary).count_texts if vocabulary else _count_words
+        return lambda texts: zip(count(texts), map(_sketch, texts))
+
+    return map_text_lists(text, prepare, "struct<n_tokens: long, sketch: binary>")
 
 
 @dataclass(frozen=True)
@@ -99,13 +107,17 @@ class TopicModel:
         return self._sums(_points(batch["sketch"]))
 
 
-def _profile(text: bytes) -> tuple[int, bytes | None]:
+def _count_words(texts: list[bytes]) -> list[int]:
+    return [len(text.split()) for text in texts]
+
+
+def _sketch(text: bytes) -> bytes | None:
     words = [word for word in set(text.translate(_LETTERS).split()) if len(word) >= _MIN_WORD_BYTES]
     hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
     # Random signs let the words that share a bucket cancel out on average.
     vector = np.bincount(hashes % N_BUCKETS, (hashes >> 31) - 0.5, N_BUCKETS)
     scaled = np.rint(vector * (127 / (np.linalg.norm(vector) or 1))).astype(np.int8)
-    return len(text.split()), scaled.tobytes() if words else None
+    return scaled.tobytes() if words else None
 
 
 def _points(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:

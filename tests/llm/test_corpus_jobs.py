@@ -115,6 +115,12 @@ def test_the_mixture_is_half_of_the_tokens_in_tempered_shares(result):
     assert shares.tolist() == pytest.approx((tempered / tempered.sum()).tolist(), abs=1e-5)
 
 
+@of(queries.source_mixture)
+def test_the_mixture_weighs_documents_by_their_token_counts(spark, result, data_dir):
+    counted = queries.document_tokens(spark, data_dir)
+    assert_same_rows(result.select(counted.columns), counted)
+
+
 @of(queries.ranked_documents)
 def test_documents_are_ranked_as_in_sql(result, data_dir):
     assert_same_rows(result, run_sql(queries_sql.RANKED_DOCUMENTS, data_dir))
