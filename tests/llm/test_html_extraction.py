@@ -4,11 +4,13 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from methylmend.llm import joins
 from methylmend.llm.html_extraction import extract_main_text
 from methylmend.llm.html_page import Page
 from tests.llm.corpus import prose
-from tests.support import rows
+from tests.support import plan_of, rows
 
 # All pages in these tests are made up.
 PAGES = "page_id long, url string, html string"
@@ -161,3 +163,19 @@ def test_the_vote_equals_a_plain_count(frame, max_listed_paths):
 
 def test_no_pages_give_no_texts(frame):
     assert rows(extract_main_text(frame([], PAGES))) == []
+
+
+def test_a_large_host_beside_a_crowded_one_makes_no_large_task(frame, conf, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    layouts = [("large", "story")] * 3000 + [("crowded", "story"), ("crowded", "essay")] * 4
+    pages = [
+        (number, f"https://{host}.example/{number}", f"<div class={name}><p>{LONG}<p>{LONG}</div>")
+        for number, (host, name) in enumerate(layouts)
+    ]
+    found = extract_main_text(frame(pages, PAGES), max_listed_paths=1)
+    assert "sha1" in plan_of(found)
+    found = found.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == len(pages) and found.by_consensus.all()
+    assert found.task.value_counts().max() < len(pages) / 5
