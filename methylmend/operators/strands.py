@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methylmend.columns import SAMPLE, SAMPLE_SITE
-from methylmend.functions.calls import MINUS, PLUS, reading
+from methylmend.functions.calls import MINUS, NO_STRAND, PLUS, reading
 from methylmend.functions.strands import (
+    BOTH_STRANDS,
     site_start,
     strand_label,
     total_coverage,
@@ -15,6 +16,8 @@ from methylmend.functions.strands import (
 )
 from methylmend.operators.rivals import best_readings
 
+_BY_PREFERENCE = [PLUS, MINUS, BOTH_STRANDS, NO_STRAND]
+
 
 def split_strands(valid: DataFrame) -> DataFrame:
     """Move each call to its site and its reading to ``plus`` or ``minus``.
@@ -77,12 +80,23 @@ def keep_strands(best: DataFrame) -> DataFrame:
 
 
 def deepest_strand(unmerged: DataFrame) -> DataFrame:
-    """Where several strands claim one position, keep the deepest; ``+`` then ``-`` win ties."""
-    strand = F.col("strand")
-    preference = F.when(strand == PLUS, 2).when(strand == MINUS, 1).otherwise(0)
-    others = F.struct(*[name for name in unmerged.columns if name not in SAMPLE_SITE])
+    """Where several strands claim one position, keep the deepest; ``+`` then ``-`` win ties.
+
+    A strand has at most one row there, so each gets columns of its own. As long as these are
+    numbers, Spark aggregates them by hashing, where choosing among whole rows would take a sort.
+    """
+    others = [name for name in unmerged.columns if name not in (*SAMPLE_SITE, "strand")]
+    strand, claims = F.col("strand"), []
+    for preference, label in enumerate(_BY_PREFERENCE):
+        own = {name: F.max(F.when(strand == label, F.col(name))).alias(name) for name in others}
+        order = own.pop("total_coverage"), F.lit(-preference).alias("preference")
+        claim = F.struct(*order, F.lit(label).alias("strand"), *own.values())
+        claims.append(F.when(F.bool_or(strand == label), claim))
+    labelled = F.when(strand.isin(_BY_PREFERENCE), strand).otherwise(NO_STRAND)
     return (
-        unmerged.groupBy(*SAMPLE_SITE)
-        .agg(F.max_by(others, F.struct("total_coverage", preference)).alias("deepest"))
+        unmerged.withColumn("strand", labelled)
+        .groupBy(*SAMPLE_SITE)
+        .agg(F.greatest(*claims).alias("deepest"))
         .select(*SAMPLE_SITE, "deepest.*")
+        .select(*unmerged.columns)
     )

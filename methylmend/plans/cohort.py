@@ -144,7 +144,7 @@ class Cohort:
     def measured(self) -> DataFrame:
         """One row per sample and eligible site that the sample measured."""
         eligible = self.rated.where("eligible").drop("eligible")
-        return eligible if self.options.collapse else materialise(deepest_strand(eligible))
+        return eligible if self.options.collapse else materialise(self._deepest(eligible))
 
     @cached_property
     def trusted(self) -> DataFrame:
@@ -228,7 +228,12 @@ class Cohort:
         """
         if self.options.collapse:
             return self.judged
-        return deepest_strand(self.rated.where("eligible").drop("end_pos", "eligible"))
+        return self._deepest(self.rated.where("eligible").drop("end_pos", "eligible"))
+
+    def _deepest(self, judged: DataFrame) -> DataFrame:
+        """The status is text, so it is cheaper to work it out again than to aggregate it."""
+        chosen = deepest_strand(judged.drop("status"))
+        return chosen.withColumn("status", measurement_status(self.options.min_cov))
 
     @property
     def _grid(self) -> Grid:

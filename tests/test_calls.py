@@ -18,7 +18,7 @@ from methylmend.operators.strands import (
     split_strands,
 )
 from methylmend.sources import schemas
-from tests.support import rows, site_calls
+from tests.support import plan_of, rows, site_calls
 
 
 def test_only_the_first_chr_is_removed(frame):
@@ -99,6 +99,21 @@ def test_unmerged_ties_prefer_plus_then_minus(frame):
     assert rows(deepest_strand(keep_strands(best)), "start_pos", "strand") == [(0, "+"), (2, "-")]
 
 
+def test_the_deepest_strand_keeps_its_own_values_and_is_found_without_a_sort(frame):
+    draw, depths = random.Random(0), [None, 0, 7, 2**63 - 2, 2**63 - 1]
+    calls = [
+        ("s", "1", at, at + 1, strand, draw.choice(depths), draw.choice([None, draw.random()]))
+        for at in range(300)
+        for strand in draw.sample("+-.", draw.randint(1, 3))
+    ]
+    ranked = sorted(calls, key=lambda call: (depths.index(call[5]), ".-+".index(call[4])))
+    expected = {at: (at, *values) for _, _, at, _, *values in ranked}
+    found = deepest_strand(keep_strands(frame(calls, schemas.CALLS)))
+    columns = "start_pos", "strand", "total_coverage", "methylation"
+    assert rows(found, *columns) == sorted(expected.values())
+    assert "Sort" not in plan_of(found)
+
+
 def test_the_ceiling_is_the_value_at_the_nearest_rank(frame):
     sites = [(str(n), coverage) for n in (1, 501, 502, 1600) for coverage in range(1, n + 1)]
     ceilings = coverage_ceilings(frame(sites, "sample_name string, total_coverage bigint"))
