@@ -204,23 +204,24 @@ def train_quality_classifier(measured: DataFrame, labels: DataFrame) -> QualityC
 def profile_documents(
     documents: DataFrame, model_file: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's id, source, language, ``topic`` and ``n_tokens``: stored, and beside its ``row``.
+    """Each row's id, source, language and topic: stored with ``n_tokens``, and beside its ``row``.
 
     A table's own topics and token counts are used. Without them, topics are found by clustering,
-    and tokens are counted as in ``document_tokens``.
+    and tokens are counted as in ``document_tokens``. The second table finds each text's topic anew,
+    which spares the texts a join, but it counts no tokens.
     """
-    own = [name for name in _PROFILE if name in documents.columns]
-    whole = documents.select(*own, F.struct("*").alias("row"))
+    own, text = [name for name in _PROFILE if name in documents.columns], F.col("row.text")
+    profiles = rows = documents.select(*own, F.struct("*").alias("row"))
     if own != _PROFILE:
         vocabulary = None if "n_tokens" in own else _vocabulary(model_file)
-        whole = whole.withColumn("words", word_profile(F.col("row.text"), vocabulary))
-    stored, added = materialise(whole.drop("row")), {}
+        profiles = materialise(rows.select(*own, word_profile(text, vocabulary).alias("words")))
     if "n_tokens" not in own:
-        added["n_tokens"] = F.col("words.n_tokens")
+        profiles = profiles.withColumn("n_tokens", F.col("words.n_tokens"))
     if "topic" not in own:
-        model = TopicModel.fit(stored.select("words.sketch"), N_TOPICS)
-        added["topic"] = model.topic(F.col("words.sketch"))
-    return materialise(stored.withColumns(added).select(*_PROFILE)), whole.withColumns(added)
+        model = TopicModel.fit(profiles.select("words.sketch"), N_TOPICS)
+        profiles = profiles.withColumn("topic", model.topic(F.col("words.sketch")))
+        rows = rows.withColumn("topic", model.topic_of_text(text))
+    return materialise(profiles.select(*_PROFILE)), rows
 
 
 def balanced_mixture(profiled: DataFrame) -> Mixture:

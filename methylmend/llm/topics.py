@@ -72,11 +72,22 @@ class TopicModel:
     def topic(self, sketch: Column) -> Column:
         """Null for a null sketch."""
 
-        def nearest(batch: pa.Array) -> pa.Array:
-            numbers = self._nearest(_points(batch.fill_null(bytes(N_BUCKETS))))
-            return pa.array(numbers, pa.int32(), mask=np.asarray(batch.is_null()))
+        def topics(batch: pa.Array) -> pa.Array:
+            return self._topics(batch)
 
-        return F.arrow_udf(nearest, "int")(sketch)
+        return F.arrow_udf(topics, "int")(sketch)
+
+    def topic_of_text(self, text: Column) -> Column:
+        """The ``topic`` of each whole text's sketch, from a single visit to Python."""
+
+        def topics(texts: list[bytes]) -> list[int | None]:
+            return self._topics(pa.array(map(_sketch, texts), pa.binary())).to_pylist()
+
+        return map_text_lists(text, lambda: topics, "int")
+
+    def _topics(self, sketches: pa.Array) -> pa.Array:
+        numbers = self._nearest(_points(sketches.fill_null(bytes(N_BUCKETS))))
+        return pa.array(numbers, pa.int32(), mask=np.asarray(sketches.is_null()))
 
     @classmethod
     def _start(cls, points: np.ndarray, n_topics: int, random: np.random.Generator) -> TopicModel:
