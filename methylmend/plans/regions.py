@@ -16,7 +16,7 @@ from methylmend.plans.cohort import Cohort
 from methylmend.runtime.scratch import materialise
 from methylmend.sources.bed_export import list_exports, parse_export_lines, read_export_files
 from methylmend.sources.indexed_text import read_blocks, read_index
-from methylmend.sources.stretches import covering_filter
+from methylmend.sources.stretches import covering_filter, read_covering
 
 
 def impute_regions(
@@ -33,7 +33,7 @@ def impute_regions(
     """
     surroundings = widened(regions, options.reach)
     nearby_sites = materialise(keep_regions(sites, surroundings))
-    nearby = prepared.where(covering_filter(surroundings))
+    nearby = read_covering(prepared, surroundings)
     roster = prepared if options.reach is None else nearby
     result = Cohort.from_prepared(nearby, nearby_sites, options, roster).interpolated
     return join_sites(result, keep_regions(nearby_sites, regions), "left_semi", SITE)

@@ -7,17 +7,21 @@ first turned into a filter of bounded size that covers it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_STRETCHES = 64
+MAX_STRETCHES, MAX_SCANS = 64, 16
 MAX_LISTED_BINS = 20_000
 
 _BIN_BITS = (12, 18, 24, 63)
+# About the length of genome that a stored page holds. Leaving out a shorter gap skips nothing.
+_PAGE_BASES = 1 << 18
 
 
 class Stretch(NamedTuple):
@@ -34,33 +38,53 @@ def covering_filter(regions: DataFrame) -> Column:
     It only saves reading. Follow it with the exact join.
     """
     stretches = covering_stretches(regions)
+    return F.lit(True) if stretches is None else _inside(stretches)
+
+
+def read_covering(stored: DataFrame, regions: DataFrame) -> DataFrame:
+    """Like ``covering_filter`` on a plain scan, but it also skips between hundreds of regions.
+
+    Scattered regions, such as the genes of a panel, leave one filter little to skip. So they are
+    shared in order among up to ``MAX_SCANS`` scans, as many as the gaps between them are worth.
+    No two scans return the same row, and each leaves the others' row groups unread.
+    """
+    stretches = covering_stretches(regions, MAX_SCANS)
     if stretches is None:
-        return F.lit(True)
-    on_chromosomes = []
-    for name, own in groupby(stretches, lambda stretch: stretch.chr):
-        ranges = [f"start_pos >= {start} AND start_pos < {end}" for _, start, end in own]
-        on_chromosomes.append((F.col("chr") == name) & _any_of([*map(F.expr, ranges)]))
-    return _any_of(on_chromosomes)
+        return stored
+    n_scans = max(math.ceil(len(_joined(stretches, _PAGE_BASES)) / MAX_STRETCHES), 1)
+    stretches = _bridged(stretches, n_scans)
+    firsts = range(0, max(len(stretches), 1), MAX_STRETCHES)
+    scans = (stored.where(_inside(stretches[first : first + MAX_STRETCHES])) for first in firsts)
+    return reduce(DataFrame.union, scans)
 
 
-def covering_stretches(regions: DataFrame) -> list[Stretch] | None:
-    """At most ``MAX_STRETCHES``, in order, that hold all ``regions`` and skip the widest gaps.
+def covering_stretches(regions: DataFrame, n_scans: int = 1) -> list[Stretch] | None:
+    """At most ``MAX_STRETCHES`` a scan, in order, that hold all ``regions``.
 
-    None if the regions lie on more chromosomes than that.
+    They skip the widest gaps. None if the regions lie on more chromosomes than that.
     """
     proper = regions.where(F.col("chr").isNotNull() & (F.col("start_pos") < F.col("end_pos")))
     for bits in _BIN_BITS:
         by_bin = proper.groupBy("chr", F.shiftright("start_pos", bits))
         listed = by_bin.agg(F.min("start_pos"), F.max("end_pos")).head(MAX_LISTED_BINS + 1)
         if len(listed) <= MAX_LISTED_BINS:
-            return _bridged(sorted(Stretch(name, start, end) for name, _, start, end in listed))
+            ordered = sorted(Stretch(name, start, end) for name, _, start, end in listed)
+            return _bridged(ordered, n_scans)
     return None
 
 
-def _bridged(ordered: Sequence[Stretch]) -> list[Stretch] | None:
+def _inside(stretches: Sequence[Stretch]) -> Column:
+    on_chromosomes = []
+    for name, own in groupby(stretches, lambda stretch: stretch.chr):
+        ranges = [f"start_pos >= {start} AND start_pos < {end}" for _, start, end in own]
+        on_chromosomes.append((F.col("chr") == name) & _any_of([*map(F.expr, ranges)]))
+    return _any_of(on_chromosomes)
+
+
+def _bridged(ordered: Sequence[Stretch], n_scans: int) -> list[Stretch] | None:
     apart = _joined(ordered, max_gap=0)
     gaps = sorted(b.start_pos - a.end_pos for a, b in pairwise(apart) if a.chr == b.chr)
-    n_too_many = len(apart) - MAX_STRETCHES
+    n_too_many = len(apart) - n_scans * MAX_STRETCHES
     if n_too_many > len(gaps):
         return None
     return _joined(apart, gaps[n_too_many - 1]) if n_too_many > 0 else apart

@@ -14,7 +14,8 @@ from methylmend import Cohort, ImputeOptions, impute_regions, load_folder
 from methylmend.plans.revised import RevisedImputation
 from methylmend.plans.updates import CallStore
 from methylmend.sources import schemas, stretches
-from methylmend.sources.stretches import covering_filter, covering_stretches
+from methylmend.sources.sample_table import SampleTable
+from methylmend.sources.stretches import covering_filter, covering_stretches, read_covering
 from tests.support import assert_same_rows, revision, rows, scanned_rows, site_calls, write_bed
 
 N_SITES = 60_000
@@ -115,3 +116,32 @@ def test_any_number_of_regions_is_covered_by_a_few_stretches(frame, monkeypatch,
     scattered = frame([(str(name), 0, 1) for name in range(7)], schemas.CATALOGUE)
     assert scattered.where(covering_filter(scattered)).count() == 7
     assert scattered.where(covering_filter(scattered.limit(0))).count() == 0
+
+
+def test_a_scattered_panel_is_read_from_a_small_share_of_the_rows(spark, frame, conf, tmp_path):
+    n_sites, schema = 2_000_000, "sample_name string, chr string, start_pos long, reads long"
+    table = SampleTable(spark, str(tmp_path / "deep"), schema, by_site=True)
+    sites = spark.range(n_sites).selectExpr("'s'", "string(id % 2)", "id * 100", "id")
+    table.append(sites.toDF(*table.columns))
+    wanted = [n * 10_001 + random.Random(n).randrange(0, 2000, 2) for n in range(190)]
+    panel = frame([(str(n % 2), n * 100, n * 100 + 1) for n in wanted], schemas.CATALOGUE)
+
+    conf("spark.sql.adaptive.enabled", "false")
+    found = read_covering(table.read(), panel)
+    assert rows(found, "reads") == [(n,) for n in wanted]
+    assert scanned_rows(found, "reads") < n_sites / 5
+    assert table.read().where(covering_filter(panel)).count() > n_sites / 2
+
+
+def test_scans_of_many_regions_lose_and_repeat_no_row(spark, frame, monkeypatch):
+    monkeypatch.setattr(stretches, "MAX_STRETCHES", 2)
+    monkeypatch.setattr(stretches, "MAX_SCANS", 3)
+    sites = spark.range(700).selectExpr("string(id % 7) AS chr", "id * 100000 AS start_pos")
+    regions = [(c, at, at + 2 * 10**6) for c in "012" for at in (0, 10**6, 10**7, 5 * 10**7)]
+    found = rows(read_covering(sites, frame(regions, schemas.CATALOGUE)))
+    inside = {(c, at) for c, at in rows(sites) for own, a, b in regions if c == own and a <= at < b}
+    assert inside <= set(found) and len(set(found)) == len(found) < 70
+
+    everywhere = frame([(str(name), 0, 1) for name in range(7)], schemas.CATALOGUE)
+    assert read_covering(sites, everywhere).count() == 700
+    assert read_covering(sites, everywhere.limit(0)).count() == 0
