@@ -2,6 +2,7 @@
 
 A file is block gzip, so any gzip reader can unpack it. Each of its blocks holds whole lines of one
 chromosome, and has a tab-separated line in ``<file>.idx``, with the fields of ``INDEX_SCHEMA``.
+Spark reads that index as a table. For other tools, ``<file>.csi`` lists the same blocks.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from methylmend.runtime.files import FileInfo, Folder, scanned_name
 from methylmend.runtime.scratch import scratch_path, scratch_scope
 from methylmend.runtime.sizing import broadcast_if_small, local_frame, spread
 from methylmend.runtime.task_files import open_location, whole_file
-from methylmend.sources import bgzf
+from methylmend.sources import bgzf, csi
 from methylmend.sources.text_files import (
     in_file_order,
     join_in_tasks,
@@ -52,7 +53,7 @@ def write_indexed_files(
     """``write_text_files`` in order of site, compressed, and with an index beside each file.
 
     The tasks that sort the rows also compress them. One task per file then only puts the finished
-    blocks end to end, and notes their offsets.
+    blocks end to end, and notes their offsets. A ``line`` must begin with its site, as in BED.
     """
     spark = rows.sparkSession
     target = Folder(spark, folder).create().location
@@ -134,16 +135,22 @@ def _in_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _assemble(target: str, pieces: Sequence[tuple[str, int]], head: bytes) -> None:
-    entries = []
-    with whole_file(target + INDEX_SUFFIX) as index, whole_file(target) as writer:
+    places, checksums = [], []
+    with (
+        whole_file(target + INDEX_SUFFIX) as index,
+        whole_file(target + csi.SUFFIX) as standard_index,
+        whole_file(target) as writer,
+    ):
         offset = writer.write(bgzf.compress(head))
         for block in _stored_blocks(pieces):
             data = block["data"]
-            place = [block["chr"], block["first"], block["last"], offset, len(data)]
-            entries.append("\t".join(map(str, [*place, zlib.crc32(data)])))
+            places.append(csi.Block(block["chr"], block["first"], block["last"], offset, len(data)))
+            checksums.append(zlib.crc32(data))
             offset += writer.write(data)
         size = offset + writer.write(bgzf.END_OF_FILE)
-        index.write("".join(f"{entry}\t{size}\n" for entry in entries).encode())
+        for place, checksum in zip(places, checksums):
+            index.write(("\t".join(map(str, [*place, checksum, size])) + "\n").encode())
+        standard_index.write(csi.encode(places))
 
 
 def _stored_blocks(pieces: Sequence[tuple[str, int]]) -> Iterator[dict]:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import gzip
+import io
 import random
 import shutil
+import struct
 from itertools import pairwise
 
 import pytest
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from methylmend.plans.regions import read_exported_regions
-from methylmend.sources import bgzf, schemas
+from methylmend.sources import bgzf, csi, schemas
 from methylmend.sources.bed import find_bed_files, read_bed_files
 from methylmend.sources.bed_export import read_exports, write_bed_files
 from tests.support import assert_same_rows, bed_line
@@ -29,6 +31,35 @@ def read(spark, folder):
     return read_bed_files(spark, find_bed_files(spark, str(folder)))
 
 
+def listed_ranges(index: bytes, name: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The byte ranges that a reader who follows the CSI specification takes for a region."""
+    stream = io.BytesIO(gzip.decompress(index))
+
+    def take(layout: str) -> tuple:
+        return struct.unpack(layout, stream.read(struct.calcsize(layout)))
+
+    magic, min_shift, depth, n_aux, *settings, n_name_bytes = take("<4s10i")
+    assert (magic, n_aux, settings) == (b"CSI\1", 28 + n_name_bytes, [0x10000, 1, 2, 2, 35, 1])
+    names, bins = stream.read(n_name_bytes).decode().split("\0")[:-1], {}
+    assert take("<i") == (len(names),)
+    for own in names:
+        for _ in range(*take("<i")):
+            number, earliest, n_chunks = take("<IQi")
+            bins[own, number] = earliest, [take("<2Q") for _ in range(n_chunks)]
+    assert not stream.read()
+
+    chunks, skip_to, level_start = [], 0, 0
+    for level in range(depth + 1):
+        shift = min_shift + 3 * (depth - level)
+        low, high = start >> shift, min(end - 1 >> shift, 8**level - 1)
+        for (own, number), (earliest, listed) in bins.items():
+            if own == name and low <= number - level_start <= high:
+                chunks += listed
+                skip_to = earliest if number - level_start == low else skip_to
+        level_start += 8**level
+    return sorted((begin >> 16, stop >> 16) for begin, stop in chunks if stop > skip_to)
+
+
 @pytest.fixture(scope="module")
 def result(spark):
     return spark.range(40_000).selectExpr(
@@ -135,3 +166,28 @@ def test_an_outdated_index_is_refused(spark, frame, exported, tmp_path, change):
     file.write_bytes(change(file.read_bytes()))
     with pytest.raises(Exception, match="has changed since it was indexed"):
         read_exported_regions(spark, str(file.parent), frame([("1", 0, 10**9)], schemas.CATALOGUE))
+
+
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.sets(st.integers(0, 999)), st.integers(0, 999), st.integers(1, 99), st.integers(0, 50))
+def test_the_standard_index_lists_every_block_of_a_region(ends, start, length, bits):
+    positions, region = sorted(at << bits for at in ends), (start << bits, start + length << bits)
+    spans = [(name, *span) for name in "12" for span in zip(positions[::2], positions[1::2])]
+    blocks = [csi.Block(*span, 40 + 7 * number, 7) for number, span in enumerate(spans)]
+    needed = [b for b in blocks if b.chr == "2" and b.last >= region[0] and b.first < region[1]]
+    listed = listed_ranges(csi.encode(blocks), "2", *region)
+    assert {(block.offset, block.offset + 7) for block in needed} <= set(listed)
+
+
+@pytest.mark.parametrize(("name", "start"), [("1", 10**10), ("", 0), ('"é', 2**32 - 10**8)])
+def test_a_region_is_fetched_through_the_standard_index(exported, name, start):
+    def inside(text: bytes) -> list[list[str]]:
+        lines = (line.split("\t") for line in text.decode().splitlines())
+        return [line for line in lines if line[0] == name and start <= int(line[1]) < end]
+
+    file, end = exported / "imputed_deep.bed.gz", start + 3 * 10**8
+    content, index = file.read_bytes(), file.with_suffix(".gz.csi").read_bytes()
+    fetched = b"".join(content[a:b] for a, b in listed_ranges(index, name, start, end))
+    assert inside(gzip.decompress(fetched)) == inside(gzip.decompress(content)) != []
+    assert len(fetched) < len(content) / 3
+    assert listed_ranges((exported / "imputed_empty.bed.gz.csi").read_bytes(), name, 0, end) == []
