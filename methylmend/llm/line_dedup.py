@@ -60,7 +60,7 @@ class LineIndex:
     often they are inserted. A row whose id is null is not indexed, and keeps its lines. An empty
     table changes nothing.
 
-    An update stores the filter and the counts that it changes, in scratch space. ``save`` an index
+    An update stores the shards and the counts that it changes, in scratch space. ``save`` an index
     to keep it, and after some dozens of updates, which each add a step to its tables' plans.
 
     Attributes:
@@ -112,14 +112,27 @@ class LineIndex:
         return self._with(self._references_of(documents))
 
     def delete(self, documents: DataFrame) -> LineIndex:
-        """Take out documents, of which only the ids are needed. Unknown ones are skipped."""
+        """Take out documents, of which only the ids are needed. Unknown and null ones are skipped.
+
+        Their references are subtracted from the counts. The other documents' references are
+        searched only if a key that stays has lost its first or last holder.
+        """
         ids = materialise(documents.select(self._id.alias("doc_id")).distinct())
-        touched = self.references.join(ids, "doc_id", "left_semi").select(*KEY)
-        touched = materialise(touched.distinct())
+        # Unlike the join, a range of ids reaches the scan, which then skips row groups.
+        in_range = F.col("doc_id").between(*ids.agg(F.min("doc_id"), F.max("doc_id")).first())
+        gone = materialise(_counted(self.references.where(in_range).join(ids, "doc_id", "semi")))
+        touched = materialise(_as_struct(self.counts, "old").join(_as_struct(gone, "gone"), KEY))
+
+        n_left = F.col("old.n_references") - F.col("gone.n_references")
+        keeps_ends = F.expr("old.first_doc < gone.first_doc AND gone.last_doc < old.last_doc")
+        vacated = materialise(touched.where((n_left > 0) & ~keeps_ends).select(*KEY))
         remaining = self.references.join(ids, "doc_id", "left_anti")
-        old = _as_struct(self.counts.join(touched, KEY, "left_semi"), "old")
-        new = _as_struct(_counted(remaining).join(touched, KEY, "left_semi"), "new")
-        return self._updated(remaining, old.join(new, KEY, "left"))
+        searched = remaining.limit(0) if vacated.isEmpty() else remaining
+        recounted = _as_struct(_counted(searched).join(vacated, KEY, "left_semi"), "new")
+
+        lowered = F.when(keeps_ends, F.col("old").withField("n_references", n_left))
+        changes = touched.join(recounted, KEY, "left").withColumn("new", F.coalesce(lowered, "new"))
+        return self._updated(remaining, changes.drop("gone"))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Drop each line that several indexed documents hold, except in the one of smallest id.

@@ -50,7 +50,10 @@ class ShardedFilter:
         return self.n_marks + n_more <= _MAX_LOAD * n_slots
 
     def changed(self, changes: DataFrame, balance: int) -> ShardedFilter:
-        """Store the filter that has ``change`` marks more for each key, and ``balance`` in all."""
+        """The filter that has ``change`` marks more for each key, and ``balance`` in all.
+
+        Only the shards of those keys are shuffled and stored anew. ``changes`` is read twice.
+        """
         bucket_bits = self.bucket_bits
 
         def update(key: tuple, own: pa.Table, stored: pa.Table) -> pa.Table:
@@ -61,8 +64,12 @@ class ShardedFilter:
             return pa.table({"shard": [key[0].as_py()], "packed": [pack(shard.slots, shard.stash)]})
 
         routed = self._routed(changes.where(F.col("change") != 0)).select("shard", "low", "change")
-        both = routed.groupBy("shard").cogroup(self.shards.groupBy("shard"))
-        shards = materialise(both.applyInArrow(update, _SHARD_SCHEMA))
+        old, untouched = self.shards, self.shards.limit(0)
+        if self.n_marks:
+            touched = materialise(routed.select("shard").distinct())
+            old, untouched = (self.shards.join(touched, "shard", how) for how in ("semi", "anti"))
+        both = routed.groupBy("shard").cogroup(old.groupBy("shard"))
+        shards = materialise(both.applyInArrow(update, _SHARD_SCHEMA)).unionByName(untouched)
         return replace(self, shards=shards, n_marks=self.n_marks + balance)
 
     def passing(self, rows: DataFrame, min_marks: int = 1) -> DataFrame:

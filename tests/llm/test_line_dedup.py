@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -134,5 +135,21 @@ def test_insertions_and_deletions_give_what_starting_afresh_would(spark, frame,
     assert not any(a.any() for row in emptied.filter.shards.collect() for a in unpack(row.packed))
 
 
+def test_a_small_deletion_lowers_the_counts_and_stores_few_shards(spark, frame):
+    """Document 30 has a line of its own, and is neither the footer's first nor its last holder."""
+    empty = LineIndex.empty(spark, LineOptions(bucket_bits=2))
+    index = empty.insert(frame(corpus(range(60)), DOCS))
+    smaller = index.delete(frame([(30,), (None,), (999,)], "doc_id long"))
+    afresh = empty.insert(frame(corpus({*range(60)} - {30}), DOCS))
+    assert rows(smaller.counts) == rows(afresh.counts)
+    assert smaller.filter.n_marks == afresh.filter.n_marks
+
+    before, after = index.filter.shards, smaller.filter.shards
+    written = map(pq.read_table, {*after.inputFiles()} - {*before.inputFiles()})
+    assert 1 <= sum(len(table) for table in written if "packed" in table.column_names) <= 3
+    assert rows(after, "shard") == rows(before, "shard") and index.filter.n_shards > 20
+    assert rows(index.delete(frame([], "doc_id long")).counts) == rows(index.counts)
+
+
 def test_an_empty_table_stays_empty(frame):
     assert rows(drop_shared_lines(frame([], DOCS)), *RESULT) == []

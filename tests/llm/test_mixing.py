@@ -160,3 +160,5 @@ def test_planted_topics_are_found_under_any_partitioning(frame):
     assert set(topics[:4]) == {0, 1, 2, 3}
     assert np.mean(np.equal(topics[:400], topics[:4] * 100)) > 0.98
     assert topics[400:] == (topics[0], None, None, None) and n_words[400:] == (200_110, 3, 0, 0)
+    direct = frame(enumerate(texts), DOCS).withColumn("text", one.topic_of_text(F.col("text")))
+    assert rows(direct) == [*enumerate(topics)]
