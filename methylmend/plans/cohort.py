@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,7 @@ from methylmend.operators.neighbours import (
 )
 from methylmend.operators.strands import deepest_strand, keep_strands, merge_strands
 from methylmend.options import ImputeOptions
+from methylmend.runtime.concurrency import side_by_side
 from methylmend.runtime.scratch import materialise
 from methylmend.runtime.sizing import evaluate
 from methylmend.sources.parquet import read_blacklist, read_catalogue
@@ -80,14 +81,15 @@ class Cohort:
 
     Attributes:
         measurements: The output of ``measure``, or a stored table of prepared samples.
-        sites: The output of ``load_sites``. Several stages read it.
+        catalogue: The output of ``load_sites``, or a function that returns it. Where a stage allows
+            it, the function runs while the calls are being merged.
         roster: Rows that name every sample, also those without a usable call.
         options: The thresholds.
         prepared: Whether the measurements' own ``coverage_excess`` holds, or ceilings are taken.
     """
 
     measurements: DataFrame
-    sites: DataFrame
+    catalogue: DataFrame | Callable[[], DataFrame]
     roster: DataFrame
     options: ImputeOptions = ImputeOptions()
     prepared: bool = False
@@ -97,7 +99,7 @@ class Cohort:
     def from_calls(
         cls,
         calls: DataFrame,
-        sites: DataFrame,
+        sites: DataFrame | Callable[[], DataFrame],
         options: ImputeOptions = ImputeOptions(),
         roster: DataFrame | None = None,
     ) -> Cohort:
@@ -121,6 +123,11 @@ class Cohort:
         checked = prepared.withColumn("methylation", F.when(value.between(0, 100), value))
         return cls(checked, sites, prepared if roster is None else roster, options, prepared=True)
 
+    @cached_property
+    def sites(self) -> DataFrame:
+        """The eligible sites. Several stages read them."""
+        return self.catalogue() if callable(self.catalogue) else self.catalogue
+
     @cached_property
     def samples(self) -> DataFrame:
         """One row per sample."""
@@ -213,13 +220,19 @@ class Cohort:
             if self.prepared:
                 n_samples = self.samples.count()
             else:
-                rows = rows if with_eligibility else materialise(rows)
+                rows = rows if with_eligibility else self._store_beside_sites(rows)
                 ceilings, n_samples = ceiling_lookup(rows, self.options.ceiling_quantile)
                 rows = with_excess_over(rows, ceilings)
             rows = rows.withColumn("status", measurement_status(self.options.min_cov))
             self._store.append(_Stored(rows, site_grid(self.sites, n_samples)))
         return self._store[0]
 
+    def _store_beside_sites(self, rows: DataFrame) -> DataFrame:
+        """The catalogue's small jobs would leave most cores idle if they ran on their own."""
+        if not callable(self.catalogue):
+            return materialise(rows)
+        return side_by_side(rows.sparkSession, partial(materialise, rows), lambda: self.sites)[0]
+
     @property
     def _one_per_site(self) -> DataFrame:
         """``measured`` for the steps that drop ineligible rows themselves, which saves a shuffle.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +70,7 @@ class Study:
     ) -> Cohort:
         """All samples, or ``only`` those that a table names."""
         calls = self.calls() if only is None else restrict_to(self.calls(), only.select(SAMPLE))
-        return Cohort.from_calls(calls, self.sites(use_blacklist), options)
+        return Cohort.from_calls(calls, partial(self.sites, use_blacklist), options)
 
     def capture_cohort(self) -> Cohort:
         """The stored, prepared samples on the catalogue and thresholds of their capture kit."""
