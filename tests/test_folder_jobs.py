@@ -70,7 +70,8 @@ def test_the_command_line_writes_one_file_per_sample(spark, job):
 
 def test_a_compressed_run_can_be_read_by_region_and_resumed(spark, frame, job):
     cli.main([job.input_dir, job.sites, job.output_dir, "--compress"])
-    assert len(list(Path(job.output_dir).glob("imputed_*.bed.gz*"))) == 6
+    kinds = [file.suffix for file in sorted(Path(job.output_dir).glob("imputed_*.bed.gz*"))]
+    assert kinds == [".gz", ".csi", ".idx"] * 3
 
     before = snapshot(job.output_dir)
     output = impute_folder(spark, replace(job, blacklist=None, compress=True), resume=True)
