@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from methylmend.columns import CALL_COLUMNS, CALL_KEY, SAMPLE_SITE, SITE
+from methylmend.functions.calls import MINUS, PLUS, reading
 from methylmend.functions.estimates import interpolated_methylation
 from methylmend.functions.statistics import NOISE
+from methylmend.functions.strands import site_start
 from methylmend.operators.alignment import placed
 from methylmend.operators.joins import join_sites
 from methylmend.operators.neighbours import with_neighbours
@@ -44,6 +46,24 @@ def apply_revisions(calls: DataFrame, revisions: DataFrame) -> DataFrame:
     return revised.unionByName(untouched, allowMissingColumns=True)
 
 
+def revise_pairs(pairs: DataFrame, revisions: DataFrame) -> DataFrame:
+    """``apply_revisions`` for the output of ``pair_strands``, which need not be shuffled again."""
+    strand, strands = F.col("strand"), {"plus": PLUS, "minus": MINUS}
+    decision = F.struct(_precedence(), F.when(~F.col("withdrawn"), reading()).alias("reading"))
+    deciding = (
+        revisions.where(strand.isin(PLUS, MINUS))
+        .withColumn("start_pos", site_start(F.col("start_pos"), strand))
+        .groupBy(*SAMPLE_SITE)
+        .agg(*[F.max(F.when(strand == s, decision)).alias(f"_{n}") for n, s in strands.items()])
+    )
+    readings = [
+        F.when(F.isnull(f"_{name}"), F.col(name)).otherwise(F.col(f"_{name}.reading")).alias(name)
+        for name in strands
+    ]
+    revised = join_sites(pairs, deciding, "full").select(*SAMPLE_SITE, *readings)
+    return revised.where("plus IS NOT NULL OR minus IS NOT NULL")
+
+
 def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows to insert, update and delete in order to get from one result to another."""
     compared = ["strand", "sample_label", "total_coverage"]

@@ -16,7 +16,7 @@ from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
 from methylmend.plans.updates import CallStore
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, evaluate
+from methylmend.runtime.sizing import PART, broadcast_if_small, evaluate
 from methylmend.sources import schemas
 from methylmend.sources.sample_table import SampleTable, restrict_to, samples_without
 from methylmend.sources.stretches import covering_filter
@@ -52,7 +52,10 @@ class RevisedImputation:
 
     def read(self, samples: DataFrame | None = None) -> DataFrame:
         """The current result, of all samples or of the given ones."""
-        return _latest(self._rows.read(samples))
+        stored = self._rows.read(samples)
+        patched = broadcast_if_small(stored.where("version > 0").select(SAMPLE).distinct())
+        as_built = stored.join(patched, SAMPLE, "left_anti").select(*_COLUMNS)
+        return as_built.unionByName(_latest(stored.join(patched, SAMPLE, "left_semi")))
 
     def rebuild(self, samples: DataFrame | None = None) -> None:
         """Impute all or some samples from scratch: at first, and after their calls are reloaded."""
@@ -133,7 +136,7 @@ class RevisedImputation:
     def _redo(self, stale: DataFrame) -> None:
         samples = stale.select(SAMPLE)
         cohort = self.store.cohort(self.sites, self.options, samples)
-        self._append(_differences(self.read(samples), cohort.interpolated), stale)
+        self._append(_differences(*cohort.beside_interpolated(self._rows.read(samples))), stale)
         self._record(cohort, stale)
 
     def _patch(self, behind: DataFrame) -> None:
@@ -176,7 +179,7 @@ class RevisedImputation:
         self, touched: DataFrame, calls: DataFrame, samples: DataFrame, ceilings: DataFrame
     ) -> DataFrame:
         """Rows within reach of a touched site may change, and their neighbours lie within twice."""
-        stored, reach = self.read(samples), self.options.reach
+        stored, reach = self._rows.read(samples), self.options.reach
 
         def stretch_of(position: Column) -> Column:
             return F.call_function("div", position, F.lit(reach))
@@ -235,12 +238,18 @@ def _within(rows: DataFrame, stretch: Column, stretches: DataFrame) -> DataFrame
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The fresh rows that are not stored as they are, and ``deleted`` rows for those gone."""
+    """The fresh rows that are not stored as they are, and ``deleted`` rows for those gone.
+
+    ``stored`` has every version of its rows. Tables that have a ``PART`` are compared in place.
+    """
+    keys = [*SAMPLE_SITE[::-1], *([PART] if PART in fresh.columns else [])]
     values = F.struct(*[name for name in _COLUMNS if name not in SAMPLE_SITE])
-    old = stored.select(*SAMPLE_SITE, values.alias("old"))
-    new = fresh.select(*SAMPLE_SITE, values.alias("new"))
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("version")))
+    current = stored.withColumn("age", age).where((F.col("age") == 1) & ~F.col("deleted"))
+    old = current.select(*keys, values.alias("old"))
+    new = fresh.select(*keys, values.alias("new"))
     return (
-        join_sites(old, new, "full")
+        join_sites(old, new, "full", keys)
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(*SAMPLE_SITE, "new.*", F.col("new").isNull().alias("deleted"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from methylmend.operators.revisions import (
     blacklist_changes,
     newer_revisions,
     result_changes,
+    revise_pairs,
 )
+from methylmend.operators.strands import merge_pairs, pair_strands, split_strands
 from methylmend.options import ImputeOptions
 from methylmend.plans.cohort import Cohort, measure
 from methylmend.runtime.concurrency import side_by_side
@@ -58,9 +60,10 @@ class CallStore:
     def load(self, calls: DataFrame) -> None:
         """Replace the cleaned calls and the quarantined rows of the samples in ``calls``."""
         valid, invalid = valid_calls(calls), invalid_calls(calls)
+        loaded, best = replace(self.loaded, in_ranges=True), best_calls(valid, in_ranges=True)
         side_by_side(
             self.spark,
-            lambda: self.loaded.replace(best_calls(valid), samples_without(calls, valid)),
+            lambda: loaded.replace(best, samples_without(calls, valid)),
             lambda: self.rejected_calls.replace(invalid, samples_without(calls, invalid)),
         )
 
@@ -97,7 +100,11 @@ class CallStore:
         """All stored samples, or the given ones, with their calls as they stand."""
         calls = self.read(samples)
         roster = calls if samples is None else samples
-        return Cohort(measure(calls, options), sites, roster, options)
+        if not options.collapse:
+            return Cohort(measure(calls, options), sites, roster, options)
+        pairs = pair_strands(split_strands(self.loaded.read(samples)))
+        revised = revise_pairs(pairs, self.revisions.read(samples))
+        return Cohort(merge_pairs(revised, options.keep_single_strand), sites, roster, options)
 
 
 def in_order_of_arrival(revisions: DataFrame, n_deliveries: int) -> list[DataFrame]:

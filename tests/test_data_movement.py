@@ -6,9 +6,11 @@ import pytest
 
 from methylmend import Cohort
 from methylmend.analysis.accuracy import sweep_thresholds
+from methylmend.plans.cohort import measure
+from methylmend.plans.updates import CallStore
 from methylmend.runtime.scratch import materialise
 from methylmend.sources import schemas
-from tests.support import executed_nodes, rows, site_calls
+from tests.support import assert_same_rows, executed_nodes, revision, rows, site_calls
 
 BORDER = 1 << 18
 # Start, reads per strand and percentage. The third is not in the catalogue, and the last only
@@ -73,3 +75,20 @@ def test_a_sweep_shuffles_the_measurements_and_its_totals_but_no_gaps(frame, sit
 
 def test_interpolation_takes_one_shuffle_in_any_session(cohort):
     assert n_shuffles(cohort.interpolated, "methylation") == 1
+
+
+def test_revisions_add_no_shuffle_of_the_stored_calls(spark, frame, calls, sites, tmp_path):
+    store = CallStore(spark, str(tmp_path))
+    store.loaded.append(calls)
+    news = [
+        revision(1, "s", BORDER - 30, day=2, coverage=None),
+        revision(2, "s", BORDER - 30, day=1, coverage=7),
+        revision(3, "s", BORDER - 29, day=1, coverage=None, strand="-"),
+        revision(4, "s", BORDER + 21, day=1, coverage=1, strand="-"),
+        revision(5, "new", BORDER, day=1, coverage=3),
+    ]
+    store.revisions.append(frame(news, schemas.REVISIONS).selectExpr("*", "1L AS merge_no"))
+    merged = store.cohort(sites).measurements
+    # One of the calls and one of the revisions.
+    assert n_shuffles(merged, "percent_methylated") == 2
+    assert_same_rows(merged, measure(store.read()))
