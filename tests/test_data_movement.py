@@ -6,8 +6,10 @@ import pytest
 
 from methylmend import Cohort
 from methylmend.analysis.accuracy import sweep_thresholds
+from methylmend.columns import SAMPLE_SITE
 from methylmend.plans.cohort import measure
 from methylmend.plans.updates import CallStore
+from methylmend.runtime import sizing
 from methylmend.runtime.scratch import materialise
 from methylmend.sources import schemas
 from tests.support import assert_same_rows, executed_nodes, revision, rows, site_calls
@@ -92,3 +94,14 @@ def test_revisions_add_no_shuffle_of_the_stored_calls(spark, frame, calls, sites
     # One of the calls and one of the revisions.
     assert n_shuffles(merged, "percent_methylated") == 2
     assert_same_rows(merged, measure(store.read()))
+
+
+def test_a_fresh_result_is_compared_where_it_is_made(frame, cohort):
+    known = [("s", "1", at) for at in STARTS]
+    stored = frame(known, "sample_name string, chr string, start_pos long")
+    old, new = cohort.beside_interpolated(stored)
+    both = old.join(new, [*SAMPLE_SITE, sizing.PART], "full")
+    assert n_shuffles(both, "methylation") == 1
+    assert rows(both, "start_pos", "methylation") == [
+        *zip(STARTS, [None, 10, 20, 30, 40, 50, 60, None, 30])
+    ]
