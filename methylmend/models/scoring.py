@@ -1,26 +1,31 @@
 """Predicting with fitted models, which are rows of a table.
 
-Each sample's rows are dealt into even slices by a hash of the site, and its model is sent to each
-slice. So neither a large sample nor a common combination of features makes a large task, and
-nothing that grows with the number of models is broadcast.
+Models that are measured to be small are broadcast, and the rows are predicted where they are.
+Otherwise each sample's rows are dealt into even slices by a hash of the site, and its model is sent
+to each slice. Either way, neither a large sample nor a common combination of features makes a
+large task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from methylmend.columns import FEATURES, SAMPLE, SAMPLE_SITE
 from methylmend.models.trees import Tree, distinct_cells, sum_of_leaves
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, spread
+from methylmend.runtime.sizing import MAX_BROADCAST_BYTES, broadcast_if_small, spread
 
 ROWS_PER_SLICE = 200_000
 
+# Ten bytes for each leaf and its split, and an allowance for each tree and for the other columns.
+_MODEL_BYTES = "aggregate(trees, 2000L, (total, tree) -> total + 16 + 10 * size(tree.leaves))"
+
 TREES = "array<struct<features: array<tinyint>, thresholds: array<tinyint>, leaves: array<double>>>"
 
 # A model predicts the linear function in ``weights`` plus the sum of its ``trees``, which split
@@ -36,25 +41,31 @@ def predict(rows: DataFrame, models: DataFrame, key: str = SAMPLE) -> DataFrame:
 
     The other columns travel with the features, so a prediction never has to find its site again.
     """
-    return predict_stored(materialise(rows), models, key)
+    return predict_in_place(rows, models, F.lit(True), key).where(F.isnotnull("prediction"))
 
 
-def predict_stored(rows: DataFrame, models: DataFrame, key: str = SAMPLE) -> DataFrame:
-    """``predict`` for rows that are cheap to read twice."""
+def predict_in_place(
+    rows: DataFrame, models: DataFrame, wanted: Column, key: str = SAMPLE
+) -> DataFrame:
+    """``predict`` the ``wanted`` rows that have a model, and keep the others with nulls."""
 
     def score(block: pa.Table, own: list[dict]) -> pa.Table:
-        prediction = predictor(block, own[0])(own[0])
-        named = block.append_column("model_id", pa.repeat(own[0]["model_id"], len(block)))
-        return named.append_column("prediction", [prediction])
-
-    sizes = rows.groupBy(key).count().join(models.select(key), key, "left_semi")
+        chosen, values = block["_wanted"].to_numpy() & bool(own), np.zeros(len(block))
+        if chosen.any():
+            values[chosen] = predictor(block.select(FEATURES).filter(chosen), own[0])(own[0])
+        names = pa.array([model["model_id"] for model in own], pa.string())
+        model_id = names.take(pa.array(np.zeros(len(block), np.int8), mask=~chosen))
+        named = block.drop_columns("_wanted").append_column("model_id", model_id)
+        return named.append_column("prediction", pa.array(values, mask=~chosen))
+
+    marked = rows.withColumn("_wanted", F.coalesce(wanted, F.lit(False)))
     schema = f"{rows.schema.toDDL()}, model_id string, prediction double"
-    return apply_models(rows, sizes, models, [key], score, schema)
+    return apply_models(marked, None, models, [key], score, schema)
 
 
 def apply_models(
     rows: DataFrame,
-    sizes: DataFrame,
+    sizes: DataFrame | None,
     models: DataFrame,
     keys: Sequence[str],
     function: Callable[[pa.Table, list[dict]], pa.Table],
@@ -62,14 +73,66 @@ def apply_models(
 ) -> DataFrame:
     """Call ``function`` with each slice of the rows of one value of ``keys``, and their models.
 
-    ``sizes`` lists the first key's values that have models, with the ``count`` of rows to slice.
+    ``sizes`` has the ``count`` of rows to slice for each value of the first key, if that is known.
     """
+    if (models.agg(F.sum(F.expr(_MODEL_BYTES))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return _send_models(rows, models, keys, function, schema)
+    if sizes is None:
+        rows = materialise(rows)
+        sizes = rows.groupBy(keys[0]).count()
+    return _deal_rows(rows, sizes, models, keys, function, schema)
+
+
+def _send_models(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], function: Callable, schema: str
+) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(dict(_grouped(models.toArrow(), keys)))
+    names = StructType.fromDDL(schema).names
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            for group, block in _grouped(part, keys):
+                own = read_models(shared.value[group]) if group in shared.value else []
+                yield from function(block, own).select(names).to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= ROWS_PER_SLICE:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _grouped(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Each value of ``keys`` with its rows."""
+    table = table.combine_chunks()
+    numbered = table.select(keys).append_column("_row", [np.arange(len(table))])
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    for group, places in zip(groups.select(keys).to_pylist(), groups["_row_list"]):
+        yield tuple(group.values()), table.take(places.values)
+
+
+def _deal_rows(
+    rows: DataFrame,
+    sizes: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    function: Callable,
+    schema: str,
+) -> DataFrame:
     key, group = keys[0], [*keys, "_slice"]
     n_slices = F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slice")
     counts = broadcast_if_small(sizes.select(key, n_slices))
     own_slice = F.pmod(F.xxhash64(*SAMPLE_SITE), "_slice")
     every_slice = F.explode(F.sequence(F.lit(0), F.col("_slice") - 1))
-    sliced = spread(rows.join(counts, key).withColumn("_slice", own_slice), *group)
+    sliced = spread(rows.join(counts, key, "left").withColumn("_slice", own_slice), *group)
     copied = spread(models.join(counts, key).withColumn("_slice", every_slice), *group)
 
     def apply(block: pa.Table, own: pa.Table) -> pa.Table:

@@ -67,8 +67,8 @@ class ModelSearch:
 
     @cached_property
     def stored_training(self) -> DataFrame:
-        """The training rows, computed once."""
-        return materialise(self.training)
+        """The training rows, computed once. Long runs of one sample are cheaper to predict."""
+        return materialise(self.training.sortWithinPartitions(self.key))
 
     @cached_property
     def census(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from methylmend.columns import SAMPLE
 from methylmend.models.fitting import FIT_FIELDS
 from methylmend.models.linear import fit_linear, predict_linear
-from methylmend.models.scoring import MODEL_SCHEMA, predict, predict_stored
+from methylmend.models.scoring import MODEL_SCHEMA, predict, predict_in_place
 from methylmend.models.search import ModelSearch
 from methylmend.models.shared import SharedSearch, pooled
 from methylmend.operators.filling import fill_from_predictions
@@ -125,8 +125,8 @@ def impute_with_search(
     Every eligible site stays in the result; one that cannot be predicted has no value.
     """
     search = ModelSearch(cohort.training_rows, options)
-    predictions = _search_and_predict(search, cohort.scoring_rows, cohort.samples, reports)
-    return fill_from_predictions(cohort.aligned, predictions)
+    predicted = _search_and_predict(search, cohort.aligned_for_scoring, cohort.samples, reports)
+    return fill_from_predictions(predicted)
 
 
 def impute_with_shared_model(
@@ -134,9 +134,8 @@ def impute_with_shared_model(
 ) -> DataFrame:
     """Fill all samples, however shallow, with one model searched on all their trusted sites."""
     search = SharedSearch(pooled(cohort.training_rows), options)
-    gaps, samples = pooled(cohort.scoring_rows), pooled(cohort.samples)
-    predictions = _search_and_predict(search, gaps, samples, reports)
-    return fill_from_predictions(cohort.aligned, predictions)
+    aligned, samples = pooled(cohort.aligned_for_scoring), pooled(cohort.samples)
+    return fill_from_predictions(_search_and_predict(search, aligned, samples, reports))
 
 
 def least_squares_predictions(cohort: Cohort) -> DataFrame:
@@ -150,13 +149,12 @@ def impute_with_least_squares(cohort: Cohort) -> DataFrame:
 
 
 def _search_and_predict(
-    search: ModelSearch, gaps: DataFrame, samples: DataFrame, reports: ModelFolder | None
+    search: ModelSearch, aligned: DataFrame, samples: DataFrame, reports: ModelFolder | None
 ) -> DataFrame:
-    """Gaps are described while models are ranked, and reports written while the best are refit."""
-    spark = gaps.sparkSession
-    winners, stored = side_by_side(spark, lambda: search.winners, lambda: materialise(gaps))
+    """The reports are written while the best models are refit."""
+    spark, winners = aligned.sparkSession, search.winners
     steps = [lambda: search.fit_on_all_rows(winners)]
     if reports:
         steps.append(lambda: reports.report(search, samples))
     leaders, *_ = side_by_side(spark, *steps)
-    return predict_stored(stored, leaders, search.key)
+    return predict_in_place(aligned, leaders, F.col("scored"), search.key)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from methylmend import Cohort
+from methylmend import Cohort, ImputeOptions
 from methylmend.analysis.accuracy import sweep_thresholds
 from methylmend.columns import SAMPLE_SITE
+from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.plans.cohort import measure
 from methylmend.plans.updates import CallStore
 from methylmend.runtime import sizing
@@ -105,3 +106,11 @@ def test_a_fresh_result_is_compared_where_it_is_made(frame, cohort):
     assert rows(both, "start_pos", "methylation") == [
         *zip(STARTS, [None, 10, 20, 30, 40, 50, 60, None, 30])
     ]
+
+
+def test_training_rows_at_any_distance_need_no_table_of_their_own(calls, sites):
+    unlimited = Cohort.from_calls(calls, sites, ImputeOptions(max_distance=0))
+    training = unlimited.training_rows
+    assert set(training.inputFiles()) == set(unlimited.trusted.inputFiles())
+    expected = with_other_neighbours(unlimited.trusted, None)
+    assert_same_rows(training, expected.select(*training.columns))
