@@ -16,7 +16,11 @@ import pyarrow.compute as pc
 
 from methylmend.columns import LABEL
 from methylmend.models.cells import FILLED_FEATURES
-from methylmend.models.least_absolute import blend_for_absolute_error, minimise_absolute_error
+from methylmend.models.least_absolute import (
+    blend_for_absolute_error,
+    column_blocks,
+    minimise_absolute_error,
+)
 from methylmend.models.linear import solve_moments
 from methylmend.models.scoring import TREES, read_models
 from methylmend.models.trees import Recipe, Tree, distinct_cells, draw_recipe, grow, sum_of_leaves
@@ -70,12 +74,14 @@ class _Groups:
     sums: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, options: SearchOptions) -> _Groups:
-        """Pool the summary rows of equal cell and band."""
-        cells = rows["cell"].to_numpy().astype(np.int64)
-        keys = cells << 32 | rows["band"].fill_null(0).to_numpy().astype(np.uint32)
+    def of(cls, summary: pa.Table, rows: np.ndarray, options: SearchOptions) -> _Groups:
+        """Pool these rows of a summary by cell and band, copying one column at a time."""
+        cells, bands = (summary[name].fill_null(0).to_numpy()[rows] for name in ("cell", "band"))
+        keys = cells.astype(np.int64) << 32 | bands.astype(np.uint32)
         _, first, index = np.unique(keys, return_index=True, return_inverse=True)
-        sums = np.array([np.bincount(index, rows[name]) for name in _SUMS], float)
+        sums = np.empty((len(_SUMS), len(first)))
+        for total, name in zip(sums, _SUMS):
+            total[:] = np.bincount(index, summary[name].to_numpy()[rows])
         return cls(np.array(np.unravel_index(cells[first], options.grid_shape), np.int8), sums)
 
     @property
@@ -89,7 +95,10 @@ class _Groups:
     def predict(self, models: list[tuple[np.ndarray, list[Tree]]]) -> np.ndarray:
         """Each model's mean prediction for each group."""
         (cells, index), terms = distinct_cells(self.bins), self.sums[:-1] / self.count
-        return np.array([w @ terms + sum_of_leaves(trees, cells)[index] for w, trees in models])
+        predictions = np.empty((len(models), len(index)))
+        for predicted, (weights, trees) in zip(predictions, models):
+            predicted[:] = weights @ terms + sum_of_leaves(trees, cells)[index]
+        return predictions
 
 
 @dataclass(frozen=True)
@@ -102,14 +111,17 @@ class _Folds:
     boosted: list[Tree]
 
     @classmethod
-    def pool(cls, summary: pa.Table, options: SearchOptions, boosted: BoostedFolds) -> _Folds:
-        summary = summary.sort_by("own_fold")
-        moments = pc.list_flatten(summary["moments"]).to_numpy()
+    def pool(
+        cls, summary: pa.Table, folds: Sequence[int], options: SearchOptions, boosted: BoostedFolds
+    ) -> _Folds:
+        own_fold = summary["own_fold"].to_numpy()
+        rows = np.concatenate([np.flatnonzero(own_fold == fold) for fold in folds])
+        is_sum, is_band = (summary[name].is_valid().to_numpy()[rows] for name in ("cell", "band"))
+        moments = np.array([summary["moments"][row].as_py() for row in rows[~is_sum]], float)
         per_fold = moments.reshape(-1, len(_SUMS) * (len(_SUMS) + 1) // 2)
-        is_band = pc.field("band").is_valid()
-        kinds = pc.field("cell").is_valid() & ~is_band, is_band
-        cells, bands = (_Groups.of(summary.filter(kind), options) for kind in kinds)
-        trees = boosted.mean_of(summary["own_fold"].unique().to_pylist())
+        kinds = is_sum & ~is_band, is_band
+        cells, bands = (_Groups.of(summary, rows[kind], options) for kind in kinds)
+        trees = boosted.mean_of(np.unique(own_fold[rows]).tolist())
         return cls(cells, bands, per_fold.sum(axis=0), trees)
 
     def fit(self, model_no: int, seed: int) -> tuple[np.ndarray, list[Tree]]:
@@ -131,9 +143,9 @@ def search_fold(
     ``summary`` has only the other folds, so a fold's labels cannot reach its own models. The
     ensembles' members and weights are chosen on the next fold, by trials that did not see it.
     """
-    is_judge = summary["own_fold"].to_numpy() == (summary["fold"][0].as_py() + 1) % options.folds
-    parts = (summary, summary.filter(~is_judge), summary.filter(is_judge))
-    others, rest, judge = (_Folds.pool(part, options, boosted) for part in parts)
+    folds, next_fold = range(options.folds), (summary["fold"][0].as_py() + 1) % options.folds
+    parts = folds, [fold for fold in folds if fold != next_fold], [next_fold]
+    others, rest, judge = (_Folds.pool(summary, part, options, boosted) for part in parts)
     fits = {fit["model_no"]: fit for fit in read_models(earlier)}
     known, run_no = set(fits), 1 + max((fit["run_no"] for fit in fits.values()), default=0)
 
@@ -158,7 +170,7 @@ def refit(
 
     A weighted sum of models is again linear weights and a list of trees.
     """
-    folds, shares = _Folds.pool(summary, options, boosted), {}
+    folds, shares = _Folds.pool(summary, range(options.folds), options, boosted), {}
     for fit in winners.sort_by("fold").to_pylist():
         for number, share in zip(fit["parts"], fit["shares"]):
             shares[number] = shares.get(number, 0) + share / len(winners)
@@ -192,13 +204,16 @@ def _candidate(number: int, others: _Folds, rest: _Folds, seed: int) -> dict:
 def _ensembles(fits: list[dict], judge: _Groups) -> list[dict]:
     """Of the best model of each family if there are several, and of all if there are more."""
     trials = judge.predict([(fit["trial_weights"], fit["trial_trees"]) for fit in fits])
-    best = {}
-    for place in np.argsort(np.abs(trials - judge.label) @ judge.count, kind="stable"):
+    label, errors, best = judge.label, np.zeros(len(fits)), {}
+    for block in column_blocks(len(label)):
+        errors += np.abs(trials[:, block] - label[block]) @ judge.count[block]
+    for place in np.argsort(errors, kind="stable"):
         best.setdefault(fits[place]["family"], place)
 
     def combine(number: int, places: list[int]) -> dict:
         started = time.monotonic()
-        offset, *shares = blend_for_absolute_error(trials[places], judge.label, judge.count)
+        members = trials if places == list(range(len(fits))) else trials[places]
+        offset, *shares = blend_for_absolute_error(members, label, judge.count)
         return dict.fromkeys(["weights", "trees", "trial_weights", "trial_trees"], []) | {
             "model_no": number,
             "family": "ensemble",

@@ -28,6 +28,7 @@ from methylmend.runtime.sizing import sized_lookup, spread
 _MAX_PASSES, _MAX_REWEIGHTINGS = 60, 40
 # Residuals below this share of their mean all weigh alike.
 _SMALL_RESIDUAL = 0.02
+_BLOCK_COLUMNS = 8192
 _STEP_SCHEMA = f"{SAMPLE} string, mae double, bound double, next_plane array<double>"
 
 
@@ -126,6 +127,11 @@ def minimise_absolute_error(
     return rotation[independent].T @ (fit / singular[independent]) / scale, float(residual @ dual)
 
 
+def column_blocks(n_columns: int) -> list[slice]:
+    """Pieces in which to work through a wide matrix, so that no copy of the whole is made."""
+    return [slice(first, first + _BLOCK_COLUMNS) for first in range(0, n_columns, _BLOCK_COLUMNS)]
+
+
 def blend_for_absolute_error(members: np.ndarray, y: np.ndarray, count: np.ndarray) -> np.ndarray:
     """An offset, then a non-negative weight per row of ``members``, for the least absolute error.
 
@@ -134,11 +140,16 @@ def blend_for_absolute_error(members: np.ndarray, y: np.ndarray, count: np.ndarr
     """
     if not len(y):
         return np.append(0, np.full(len(members), 1 / len(members)))
-    terms, weight, error = np.vstack([np.ones(len(y)), members, y]), count, np.inf
+
+    def terms_of(block: slice) -> np.ndarray:
+        return np.vstack([np.ones(len(y[block])), members[:, block], y[block]])
+
+    blocks, weight, error = column_blocks(len(y)), count, np.inf
     for _ in range(_MAX_REWEIGHTINGS):
-        products = (terms * (weight / weight.sum())) @ terms.T
-        blend = solve_moments(products[np.triu_indices(len(terms))], non_negative=True)
-        missed = np.abs(y - blend @ terms[:-1])
+        share, pieces = weight / weight.sum(), zip(blocks, map(terms_of, blocks))
+        products = sum((terms * share[block]) @ terms.T for block, terms in pieces)
+        blend = solve_moments(products[np.triu_indices(len(products))], non_negative=True)
+        missed = np.abs(y - np.concatenate([blend @ terms_of(block)[:-1] for block in blocks]))
         error, before = count @ missed / count.sum(), error
         if error >= (1 - 2e-5) * before or error < 1e-9:
             break

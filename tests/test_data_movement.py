@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 
 from methylmend import Cohort, ImputeOptions
 from methylmend.analysis.accuracy import sweep_thresholds
 from methylmend.columns import SAMPLE_SITE
+from methylmend.models.least_absolute import blend_for_absolute_error
 from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.plans.cohort import measure
 from methylmend.plans.updates import CallStore
@@ -114,3 +118,19 @@ def test_training_rows_at_any_distance_need_no_table_of_their_own(calls, sites):
     assert set(training.inputFiles()) == set(unlimited.trusted.inputFiles())
     expected = with_other_neighbours(unlimited.trusted, None)
     assert_same_rows(training, expected.select(*training.columns))
+
+
+def peak_bytes(step) -> int:
+    tracemalloc.start()
+    try:
+        step()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_blending_makes_no_copy_of_its_members():
+    members = np.random.default_rng(0).uniform(0, 100, (40, 100_000))
+    problem = members, 3 + 0.25 * members[0] + 0.75 * members[39], np.ones(100_000)
+    assert peak_bytes(lambda: blend_for_absolute_error(*problem)) < members.nbytes / 2
+    assert blend_for_absolute_error(*problem) == pytest.approx([3, 0.25, *[0] * 38, 0.75], abs=1e-6)
