@@ -10,6 +10,7 @@ import pytest
 from methylmend import Cohort, ImputeOptions
 from methylmend.analysis.accuracy import sweep_thresholds
 from methylmend.columns import SAMPLE_SITE
+from methylmend.models import scoring
 from methylmend.models.least_absolute import blend_for_absolute_error
 from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.plans.cohort import measure
@@ -134,3 +135,25 @@ def test_blending_makes_no_copy_of_its_members():
     problem = members, 3 + 0.25 * members[0] + 0.75 * members[39], np.ones(100_000)
     assert peak_bytes(lambda: blend_for_absolute_error(*problem)) < members.nbytes / 2
     assert blend_for_absolute_error(*problem) == pytest.approx([3, 0.25, *[0] * 38, 0.75], abs=1e-6)
+
+
+@pytest.fixture(scope="module")
+def models(frame):
+    stump = {"features": [2], "thresholds": [0], "leaves": [0.0, 5.0]}
+    model = ("s", "made", 0, [1.0] * 4, [[50.0]] * 4, [1.0, 0.0, 0.0, 1.0, 0.0], [stump])
+    return frame([model], scoring.MODEL_SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def gaps(frame):
+    return frame(
+        [(name, "1", at, 3, 4, 30.0 * at, 7.0) for at, name in enumerate("ssst")],
+        "sample_name string, chr string, start_pos long, "
+        "b_dist long, f_dist long, b_meth double, f_meth double",
+    )
+
+
+def test_small_models_travel_to_the_rows(gaps, models):
+    found = scoring.predict(gaps, models)
+    assert n_shuffles(found, "b_meth") == 0
+    assert rows(found, "start_pos", "prediction") == [(0, 1), (1, 31), (2, 66)]
