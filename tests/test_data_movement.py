@@ -6,6 +6,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from methylmend import Cohort, ImputeOptions
 from methylmend.analysis.accuracy import sweep_thresholds
@@ -157,3 +158,17 @@ def test_small_models_travel_to_the_rows(gaps, models):
     found = scoring.predict(gaps, models)
     assert n_shuffles(found, "b_meth") == 0
     assert rows(found, "start_pos", "prediction") == [(0, 1), (1, 31), (2, 66)]
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_rows_that_are_not_predicted_stay_beside_the_others(gaps, models, monkeypatch, max_bytes):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_BYTES", max_bytes)
+    pooled = (table.withColumn("pool", F.col("sample_name")) for table in (gaps, models))
+    found = scoring.predict_in_place(*pooled, F.col("start_pos") > 0, "pool")
+    assert n_shuffles(found, "b_meth") == (0 if max_bytes else 1)
+    assert rows(found, "start_pos", "model_id", "prediction") == [
+        (0, None, None),
+        (1, "made", 31),
+        (2, "made", 66),
+        (3, None, None),
+    ]
