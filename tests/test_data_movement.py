@@ -5,13 +5,15 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from methylmend import Cohort, ImputeOptions
+from methylmend import Cohort, ImputeOptions, SearchOptions
 from methylmend.analysis.accuracy import sweep_thresholds
 from methylmend.columns import SAMPLE_SITE
-from methylmend.models import scoring
+from methylmend.models import fitting, scoring
+from methylmend.models.cells import FILLED_FEATURES
 from methylmend.models.least_absolute import blend_for_absolute_error
 from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.plans.cohort import measure
@@ -172,3 +174,14 @@ def test_rows_that_are_not_predicted_stay_beside_the_others(gaps, models, monkey
         (2, "made", 66),
         (3, None, None),
     ]
+
+
+def test_the_final_fit_needs_single_columns_and_no_copy_of_its_summary():
+    sums = dict.fromkeys([*FILLED_FEATURES, "methylation"], [40.0, 80.0, None])
+    summary = {"own_fold": [1, 0, 0], "cell": [0, 1, None], "n": [1, 2, None], **sums}
+    summary |= {"band": pa.nulls(3, pa.int32()), "moments": [[], [], [1.0] * 21]}
+    table = pa.table(summary)
+    columns = {name: table[name] for name in summary}
+    winner = pa.Table.from_pylist([{"fold": 0, "offset": 0.0, "parts": [3], "shares": [1.0]}])
+    (fit,) = fitting.refit(columns, winner, SearchOptions(), fitting.BoostedFolds())
+    assert fit["trees"][0].leaves.tolist() == [40]
