@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from methylmend.columns import CALL_COLUMNS, CALL_KEY, SAMPLE_SITE, SITE
+from methylmend.columns import CALL_COLUMNS, CALL_KEY, SAMPLE, SAMPLE_SITE, SITE
 from methylmend.functions.calls import MINUS, PLUS, reading
-from methylmend.functions.estimates import interpolated_methylation
+from methylmend.functions.estimates import interpolated_methylation, within_reach
 from methylmend.functions.statistics import NOISE
 from methylmend.functions.strands import site_start
 from methylmend.operators.alignment import placed
 from methylmend.operators.joins import join_sites
-from methylmend.operators.neighbours import with_neighbours
+from methylmend.operators.neighbours import site_grid
 
 
 def _precedence() -> Column:
@@ -90,62 +90,67 @@ def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def blacklist_changes(result: DataFrame, blacklist: DataFrame, reach: int) -> DataFrame:
-    """What a further blacklist does to an interpolated result, without going back to the calls.
+def mark_blacklist_changes(result: DataFrame, blacklist: DataFrame, reach: int) -> DataFrame:
+    """Add the ``change_type`` and ``new_methylation`` that a further blacklist gives each row.
 
-    Blacklisting takes neighbours away and adds none, and ceilings ignore it. So only rows within
-    ``reach`` of a listed position can change, and their new neighbours are stored rows within
-    twice that distance. Only those surroundings are interpolated again.
+    Blacklisting takes neighbours away and adds none, and ceilings ignore it. So the calls are not
+    needed: only rows that lose a neighbour are interpolated again, from the stored rows that stay.
+    Finding the listed rows and the new neighbours takes one shuffle together.
     """
     listed = placed(blacklist).select(*SITE).distinct()
-    stretch = F.expr(f"start_pos div {int(reach)}")
-    surroundings = (
-        listed.withColumn("_step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
-        .groupBy("chr", (stretch + F.col("_step")).alias("_stretch"))
-        .agg(F.bool_or(F.abs("_step") <= 1).alias("_exposed"))
-    )
-    nearby = (
-        result.withColumn("_stretch", stretch)
-        .join(surroundings, ["chr", "_stretch"])
-        .join(listed.withColumn("_listed", F.lit(True)), SITE, "left")
-        .select(
-            *SAMPLE_SITE,
-            "imputed",
-            "_exposed",
-            "_listed",
-            F.col("methylation").alias("old_methylation"),
-            F.when(~F.col("imputed") & F.col("_listed").isNull(), F.col("methylation")).alias(
-                "methylation"
-            ),
+    grid = site_grid(listed, result.select(SAMPLE).distinct().count(), result)
+    ranked = grid.ranked(result, ~F.col("imputed"), reach, {"_rank": 0}, "left")
+
+    def nearest(side: str, value: str) -> Column:
+        return F.expr(f"{side}(if(imputed, NULL, {value})) IGNORE NULLS").over(grid.along_series)
+
+    start, staying = F.col("start_pos"), "if(_listed, NULL, struct(start_pos, methylation))"
+    searched = (
+        ranked.withColumn("_listed", F.isnotnull("_rank"))
+        .withColumns(
+            {
+                "_exposed": nearest("lag", "_listed") | nearest("lead", "_listed"),
+                "_before": nearest("lag", staying),
+                "_after": nearest("lead", staying),
+            }
+        )
+        .where(grid.in_own_tile)
+        .withColumns(
+            {
+                "b_dist": start - F.col("_before.start_pos"),
+                "f_dist": F.col("_after.start_pos") - start,
+                "b_meth": F.col("_before.methylation"),
+                "f_meth": F.col("_after.methylation"),
+            }
         )
     )
-    estimate = interpolated_methylation()
+    estimate = F.when(within_reach(reach), interpolated_methylation())
+    exposed = F.col("imputed") & F.col("_exposed")
     change_type = (
         F.when(F.col("_listed"), "blacklisted")
-        .when(~F.col("imputed"), None)
-        .when(estimate.isNull(), "unreachable")
-        .when(~_same_value(F.col("old_methylation"), estimate), "update")
+        .when(exposed & estimate.isNull(), "unreachable")
+        .when(exposed & ~_same_value(F.col("methylation"), estimate), "update")
     )
-    return (
-        with_neighbours(nearby, reach)
-        .where(F.col("_exposed") & change_type.isNotNull())
-        .select(
-            *SAMPLE_SITE,
-            change_type.alias("change_type"),
-            "old_methylation",
-            F.when(change_type == "update", estimate).alias("new_methylation"),
-        )
+    new_value = F.when(change_type == "update", estimate)
+    return searched.select(
+        *result.columns, change_type.alias("change_type"), new_value.alias("new_methylation")
     )
 
 
-def apply_blacklist_changes(result: DataFrame, changes: DataFrame) -> DataFrame:
+def blacklist_changes(marked: DataFrame) -> DataFrame:
+    """The rows of ``mark_blacklist_changes`` that change, with their old and new value."""
+    old_value = F.col("methylation").alias("old_methylation")
+    changed = marked.where(F.col("change_type").isNotNull())
+    return changed.select(*SAMPLE_SITE, "change_type", old_value, "new_methylation")
+
+
+def apply_blacklist_changes(marked: DataFrame) -> DataFrame:
     """Give the updated rows their new value and drop the other changed rows."""
     new_value = F.col("new_methylation")
     return (
-        join_sites(result, changes, "left")
-        .where(F.col("change_type").isNull() | new_value.isNotNull())
+        marked.where(F.col("change_type").isNull() | new_value.isNotNull())
         .withColumn("methylation", F.coalesce(new_value, "methylation"))
-        .select(*result.columns)
+        .drop("change_type", "new_methylation")
     )
 
 

@@ -13,6 +13,7 @@ from methylmend.operators.revisions import (
     apply_blacklist_changes,
     apply_revisions,
     blacklist_changes,
+    mark_blacklist_changes,
     newer_revisions,
     result_changes,
     revise_pairs,
@@ -151,8 +152,9 @@ def apply_blacklist(
     if max_distance <= 0:
         raise ValueError("a result without a distance limit must be imputed again instead")
     results.recover()
-    changes = materialise(blacklist_changes(results.read(), blacklist, max_distance))
+    marked = materialise(mark_blacklist_changes(results.read(), blacklist, max_distance))
+    changes = blacklist_changes(marked)
     changed = changes.select(SAMPLE).distinct()
-    remaining = apply_blacklist_changes(results.read(changed), changes)
+    remaining = apply_blacklist_changes(restrict_to(marked, changed))
     results.rewrite(remaining, samples_without(changed, remaining))
     return changes

@@ -16,6 +16,7 @@ from methylmend.models import fitting, scoring
 from methylmend.models.cells import FILLED_FEATURES
 from methylmend.models.least_absolute import blend_for_absolute_error
 from methylmend.operators.neighbours import with_other_neighbours
+from methylmend.operators.revisions import blacklist_changes, mark_blacklist_changes
 from methylmend.plans.cohort import measure
 from methylmend.plans.updates import CallStore
 from methylmend.runtime import sizing
@@ -185,3 +186,21 @@ def test_the_final_fit_needs_single_columns_and_no_copy_of_its_summary():
     winner = pa.Table.from_pylist([{"fold": 0, "offset": 0.0, "parts": [3], "shares": [1.0]}])
     (fit,) = fitting.refit(columns, winner, SearchOptions(), fitting.BoostedFolds())
     assert fit["trees"][0].leaves.tolist() == [40]
+
+
+def test_a_blacklist_is_applied_in_one_shuffle_across_tiles(frame):
+    stored = [(-30, 0.0, False), (-10, 80.0, False), (5, 65.0, True), (20, 50.0, False)]
+    stored += [(30, 50.0, True), (40, 50.0, False)]
+    result = frame(
+        [("s", "1", BORDER + at, *rest) for at, *rest in stored],
+        "sample_name string, chr string, start_pos long, methylation double, imputed boolean",
+    )
+    listed = frame([("1", BORDER - 10), ("1", BORDER + 40), (None, 3)] * 2, schemas.BLACKLIST)
+    marked = mark_blacklist_changes(result, listed, 40)
+    assert n_shuffles(marked, "methylation") == 1
+    assert rows(blacklist_changes(marked), "start_pos", "change_type", "new_methylation") == [
+        (BORDER - 10, "blacklisted", None),
+        (BORDER + 5, "update", 35),
+        (BORDER + 30, "unreachable", None),
+        (BORDER + 40, "blacklisted", None),
+    ]
