@@ -22,9 +22,7 @@ from methylmend.models.constrained import convex_weights
 from methylmend.operators.joins import join_sites
 from methylmend.operators.numbering import number_rows
 from methylmend.runtime.scratch import materialise
-from methylmend.runtime.sizing import broadcast_if_small, sized_lookup, spread
-
-_SLICES_PER_SAMPLE = 16
+from methylmend.runtime.sizing import broadcast_if_small, sized_lookup
 
 
 def tissue_profiles(values: DataFrame, sample_sheet: DataFrame) -> DataFrame:
@@ -51,15 +49,16 @@ def tissue_shares(values: DataFrame, profiles: DataFrame, min_sites: int = 20) -
     in_order = F.sort_array(F.collect_list(F.struct("tissue", "methylation")))["methylation"]
     complete = profiles.groupBy(*SITE).agg(in_order.alias("levels"))
     complete = complete.where(F.size("levels") == n_tissues)
-    differences = F.transform("levels", lambda level: level - F.col("methylation"))
+    # A site's levels are the same in every sample and so take little room, unlike the differences.
     rows = materialise(
         join_sites(values.dropna(subset="methylation"), complete, "inner", SITE).select(
-            SAMPLE, "start_pos", differences.alias("differences")
+            SAMPLE, "methylation", "levels"
         )
     )
 
     fits = broadcast_if_small(_fit_shares(rows).where(F.col("n_sites") >= min_sites))
-    weighted = F.zip_with("differences", "shares", lambda difference, share: difference * share)
+    own = F.col("methylation")
+    weighted = F.zip_with("levels", "shares", lambda level, share: (level - own) * share)
     error = F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term)
     # The products would give the error too, but lose half of its digits near a perfect fit.
     errors = rows.join(fits, SAMPLE).groupBy(SAMPLE).agg(root_mean_square(error).alias("rmse"))
@@ -77,12 +76,9 @@ def _fit_shares(rows: DataFrame) -> DataFrame:
         squares = (flat.reshape(math.isqrt(len(flat)), -1) for flat in matrices)
         return pd.Series([convex_weights(products) for products in squares], dtype=object)
 
-    own_slice = F.pmod(F.hash("start_pos"), F.lit(_SLICES_PER_SAMPLE))
     in_order = F.sort_array(F.collect_list(F.struct("place", "product")))["product"]
     return (
-        spread(rows, SAMPLE, own_slice)
-        .sortWithinPartitions(SAMPLE)
-        .mapInArrow(_sum_products, f"{SAMPLE} string, n bigint, products array<double>")
+        rows.mapInArrow(_sum_products, f"{SAMPLE} string, n bigint, products array<double>")
         .select(SAMPLE, "n", F.posexplode("products").alias("place", "product"))
         .groupBy(SAMPLE, "place")
         .agg(F.sum("n").alias("n"), F.sum("product").alias("product"))
@@ -92,10 +88,12 @@ def _fit_shares(rows: DataFrame) -> DataFrame:
 
 
 def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of a sample's rows."""
-    for batch in filter(len, batches):
+    """One row for each sample of each batch, so that only these sums are shuffled."""
+    for unsorted in filter(len, batches):
+        batch = unsorted.sort_by(SAMPLE)
         runs = pc.run_end_encode(batch[SAMPLE])
-        differences = batch["differences"].flatten().to_numpy().reshape(len(batch), -1)
+        levels = batch["levels"].flatten().to_numpy().reshape(len(batch), -1)
+        differences = levels - batch["methylation"].to_numpy()[:, None]
         blocks = np.split(differences, runs.run_ends.to_numpy()[:-1])
         sums = {"n": [len(b) for b in blocks], "products": [(b.T @ b).ravel() for b in blocks]}
         yield pa.record_batch({SAMPLE: runs.values} | sums)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from methylmend import Cohort, ImputeOptions, SearchOptions
+from methylmend.analysis import deconvolution
 from methylmend.analysis.accuracy import sweep_thresholds
 from methylmend.columns import SAMPLE_SITE
 from methylmend.models import fitting, scoring
@@ -204,3 +205,14 @@ def test_a_blacklist_is_applied_in_one_shuffle_across_tiles(frame):
         (BORDER + 30, "unreachable", None),
         (BORDER + 40, "blacklisted", None),
     ]
+
+
+def test_tissue_shares_are_fitted_without_gathering_a_sample(frame):
+    levels = [[10.0, 90.0], [70.0, 20.0], [0.0, 40.0]]
+    shares = {"a": 0.25, "b": 0.5}
+    mixed = [(s, w * x + (1 - w) * y, [x, y]) for x, y in levels for s, w in shares.items()]
+    table = frame(mixed, "sample_name string, methylation double, levels array<double>")
+    fits = deconvolution._fit_shares(table.coalesce(2))
+    (summing,) = (node for node in executed_nodes(fits) if node.name == "MapInArrow")
+    assert "Exchange" not in summing.text
+    assert rows(fits) == [(s, 3, pytest.approx([w, 1 - w])) for s, w in shares.items()]
