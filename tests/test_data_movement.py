@@ -216,3 +216,9 @@ def test_tissue_shares_are_fitted_without_gathering_a_sample(frame):
     (summing,) = (node for node in executed_nodes(fits) if node.name == "MapInArrow")
     assert "Exchange" not in summing.text
     assert rows(fits) == [(s, 3, pytest.approx([w, 1 - w])) for s, w in shares.items()]
+
+
+def test_the_predictions_of_all_trials_are_held_once():
+    groups = fitting._Groups(np.zeros((4, 50_000), np.int8), np.ones((6, 50_000)))
+    trials = [(np.ones(5), [])] * 40
+    assert peak_bytes(lambda: groups.predict(trials)) < 1.5 * groups.predict(trials).nbytes
