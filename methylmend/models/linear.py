@@ -44,9 +44,12 @@ def fit_linear(training: DataFrame, min_rows: int = SearchOptions.min_rows) -> D
     )
 
 
-def predict_linear(rows: DataFrame, fits: DataFrame) -> DataFrame:
-    """Add ``prediction`` to the rows of the samples in ``fits``, along with their fit."""
-    return rows.join(broadcast_if_small(fits), SAMPLE).withColumn(
+def predict_linear(rows: DataFrame, fits: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``prediction`` to the rows of the samples in ``fits``, along with their fit.
+
+    The rows of other samples are dropped, or get nulls if ``how`` is ``left``.
+    """
+    return rows.join(broadcast_if_small(fits), SAMPLE, how).withColumn(
         "prediction", linear_prediction(F.col("weights"))
     )
 

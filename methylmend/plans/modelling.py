@@ -145,7 +145,9 @@ def least_squares_predictions(cohort: Cohort) -> DataFrame:
 
 def impute_with_least_squares(cohort: Cohort) -> DataFrame:
     """Model mode without a search: one aggregation to fit, and nothing left to chance."""
-    return fill_from_predictions(cohort.aligned, least_squares_predictions(cohort))
+    rows = predict_linear(cohort.aligned_for_scoring, fit_linear(cohort.training_rows), "left")
+    prediction = F.when(F.col("scored"), F.col("prediction"))
+    return fill_from_predictions(rows.withColumn("prediction", prediction))
 
 
 def _search_and_predict(

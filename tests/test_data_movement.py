@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from methylmend import Cohort, ImputeOptions, SearchOptions
+from methylmend import Cohort, ImputeOptions, SearchOptions, impute_with_least_squares
 from methylmend.analysis import deconvolution
 from methylmend.analysis.accuracy import sweep_thresholds
 from methylmend.columns import SAMPLE_SITE
@@ -222,3 +222,7 @@ def test_the_predictions_of_all_trials_are_held_once():
     groups = fitting._Groups(np.zeros((4, 50_000), np.int8), np.ones((6, 50_000)))
     trials = [(np.ones(5), [])] * 40
     assert peak_bytes(lambda: groups.predict(trials)) < 1.5 * groups.predict(trials).nbytes
+
+
+def test_least_squares_predictions_are_not_joined_back(cohort):
+    assert n_shuffles(impute_with_least_squares(cohort), "methylation") == 1
