@@ -77,7 +77,7 @@ def write_samples(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Export the interpolated cohort as one BED file per sample, and list what each file holds."""
     cohort = Study(spark, data_dir).cohort()
     folder = Output(spark, output_dir).path("export")
-    export_samples(cohort.interpolated, cohort.samples, folder)
+    export_samples(cohort.interpolated, cohort.samples, folder, sites=cohort.sites)
     return summarise_exports(spark, folder)
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylmend.columns import IMPUTED_LABEL, RESULT_COLUMNS, SAMPLE, SITE
+from methylmend.operators.numbering import number_rows
 from methylmend.runtime.files import FileInfo, Folder, scanned_name
-from methylmend.runtime.sizing import broadcast_if_small, local_frame
+from methylmend.runtime.sizing import broadcast_if_small, local_frame, sized_lookup
 from methylmend.sources import bgzf
 from methylmend.sources.indexed_text import write_indexed_files
-from methylmend.sources.text_files import readable_name, readable_paths, write_text_files
+from methylmend.sources.text_files import PROGRESS, readable_name, readable_paths, write_text_files
 
 # The fields of an exported line: name in the header, column in the result, and type.
 EXPORT_FIELDS = [
@@ -30,6 +31,7 @@ _EXPORT_NAME = r"imputed_(.*)\.bed(?:\.gz)?"
 _EXPORT_SCHEMA = ", ".join(f"`{title}` {data_type}" for title, _, data_type in EXPORT_FIELDS)
 _HEADER = "\t".join(title for title, _, _ in EXPORT_FIELDS)
 _TAB_SEPARATED = {"sep": "\t", "quote": "", "mode": "FAILFAST"}
+_STRETCH_BITS = 20
 
 MAX_FILES_PER_FOLDER = 1_000_000
 
@@ -62,15 +64,35 @@ def write_bed_files(
 
 
 def export_samples(
-    result: DataFrame, samples: DataFrame, output_dir: str, compress: bool = False
+    result: DataFrame,
+    samples: DataFrame,
+    output_dir: str,
+    compress: bool = False,
+    sites: DataFrame | None = None,
 ) -> None:
-    """``write_bed_files`` for every sample that occurs in the table ``samples``."""
+    """``write_bed_files`` for every sample that occurs in the table ``samples``.
+
+    Given the ``sites`` on which the result lies, it is computed once instead of twice.
+    """
+    if sites is not None:
+        result = with_progress(result, sites)
     names = samples.select(SAMPLE).distinct().limit(MAX_FILES_PER_FOLDER + 1).collect()
     if len(names) > MAX_FILES_PER_FOLDER:
         raise ValueError(f"over {MAX_FILES_PER_FOLDER} samples; export them to several folders")
     write_bed_files(result, [row[SAMPLE] for row in names], output_dir, compress)
 
 
+def with_progress(result: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add ``PROGRESS``: the share of the catalogue's stretches that come before a row's own."""
+    stretch, keys = F.shiftright("start_pos", _STRETCH_BITS), ["chr", "_stretch"]
+    stretches = sites.withColumn("_stretch", stretch).select(*keys).distinct()
+    numbers, n_stretches = sized_lookup(number_rows(stretches, keys, PROGRESS))
+    unknown = F.raise_error("a row to export lies outside the given sites")
+    progress = F.coalesce(F.col(PROGRESS) / max(n_stretches, 1), unknown).alias(PROGRESS)
+    numbered = result.withColumn("_stretch", stretch).join(numbers, keys, "left")
+    return numbered.select(*result.columns, progress)
+
+
 def list_exports(spark: SparkSession, output_dir: str) -> dict[str, FileInfo]:
     """The exported files of a folder, by sample. Of a plain and a compressed one, the newer."""
     return {

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from methylmend.runtime.files import FileInfo, Folder, escape_pattern
 from methylmend.runtime.scratch import scratch_path, scratch_scope
-from methylmend.runtime.sizing import broadcast_if_small, local_frame
+from methylmend.runtime.sizing import broadcast_if_small, cluster_width, local_frame, task_count
 from methylmend.runtime.task_files import open_location, whole_file
 from methylmend.sources import bgzf
 
+PROGRESS = "_progress"
+
 _COPY_BUFFER_BYTES = 8 << 20
 
 
@@ -65,9 +67,20 @@ def write_text_files(
 def in_file_order(
     rows: DataFrame, key: str, keys: Iterable[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add ``file_no``, the place of a row's ``key`` among ``keys``, and sort in even ranges."""
-    numbers = local_frame(rows.sparkSession, enumerate(keys), f"file_no int, {key} string")
-    ranged = rows.join(broadcast_if_small(numbers), key).repartitionByRange("file_no", *order)
+    """Add ``file_no``, the place of a row's ``key`` among ``keys``, and sort in even ranges.
+
+    Spark computes the rows one more time to find the ranges, unless they have a ``PROGRESS``: a
+    number from 0 to below 1 that never falls along a file.
+    """
+    spark, places = rows.sparkSession, list(enumerate(keys))
+    numbers = local_frame(spark, places, f"file_no int, {key} string")
+    numbered = rows.join(broadcast_if_small(numbers), key)
+    if PROGRESS in rows.columns:
+        n_tasks = max(task_count(rows), cluster_width(spark))
+        task = F.floor((F.col("file_no") + F.col(PROGRESS)) * n_tasks / max(len(places), 1))
+        ranged = numbered.repartitionById(n_tasks, task.cast("int"))
+    else:
+        ranged = numbered.repartitionByRange("file_no", *order)
     return ranged.sortWithinPartitions("file_no", *order)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from methylmend import Cohort, ImputeOptions, SearchOptions, impute_with_least_squares
 from methylmend.analysis import deconvolution
 from methylmend.analysis.accuracy import sweep_thresholds
-from methylmend.columns import SAMPLE_SITE
+from methylmend.columns import SAMPLE_SITE, SITE
 from methylmend.models import fitting, scoring
 from methylmend.models.cells import FILLED_FEATURES
 from methylmend.models.least_absolute import blend_for_absolute_error
@@ -23,7 +23,9 @@ from methylmend.plans.updates import CallStore
 from methylmend.runtime import sizing
 from methylmend.runtime.scratch import materialise
 from methylmend.sources import schemas
-from tests.support import assert_same_rows, executed_nodes, revision, rows, site_calls
+from methylmend.sources.bed_export import with_progress
+from methylmend.sources.text_files import in_file_order
+from tests.support import assert_same_rows, executed_nodes, plan_of, revision, rows, site_calls
 
 BORDER = 1 << 18
 # Start, reads per strand and percentage. The third is not in the catalogue, and the last only
@@ -226,3 +228,13 @@ def test_the_predictions_of_all_trials_are_held_once():
 
 def test_least_squares_predictions_are_not_joined_back(cohort):
     assert n_shuffles(impute_with_least_squares(cohort), "methylation") == 1
+
+
+def test_an_export_takes_its_ranges_from_the_catalogue(frame):
+    places = [(name, n << 19) for name in ("1", "10", "2") for n in range(9)]
+    wanted = [(name, *place) for name in "ab" for place in places]
+    result = frame(wanted[::-1], "sample_name string, chr string, start_pos long")
+    placed = with_progress(result, frame(places, schemas.BLACKLIST))
+    ordered = in_file_order(placed, "sample_name", ["a", "b"], SITE)
+    assert "rangepartitioning" not in plan_of(ordered)
+    assert [tuple(row) for row in ordered.select(*SAMPLE_SITE).collect()] == wanted
