@@ -16,6 +16,7 @@ from methylmend.columns import SAMPLE_SITE, SITE
 from methylmend.models import fitting, scoring
 from methylmend.models.cells import FILLED_FEATURES
 from methylmend.models.least_absolute import blend_for_absolute_error
+from methylmend.operators.alignment import mark_eligible
 from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.operators.revisions import blacklist_changes, mark_blacklist_changes
 from methylmend.plans.cohort import measure
@@ -238,3 +239,8 @@ def test_an_export_takes_its_ranges_from_the_catalogue(frame):
     ordered = in_file_order(placed, "sample_name", ["a", "b"], SITE)
     assert "rangepartitioning" not in plan_of(ordered)
     assert [tuple(row) for row in ordered.select(*SAMPLE_SITE).collect()] == wanted
+
+
+def test_unmerged_calls_meet_the_catalogue_in_the_shuffle_that_cleans_them(calls, sites):
+    rated = mark_eligible(measure(calls, ImputeOptions(collapse=False)), sites)
+    assert n_shuffles(rated, "percent_methylated") == 1
