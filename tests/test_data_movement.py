@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -17,6 +18,7 @@ from methylmend.models import fitting, scoring
 from methylmend.models.cells import FILLED_FEATURES
 from methylmend.models.least_absolute import blend_for_absolute_error
 from methylmend.operators.alignment import mark_eligible
+from methylmend.operators.calls import best_calls
 from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.operators.revisions import blacklist_changes, mark_blacklist_changes
 from methylmend.plans.cohort import measure
@@ -244,3 +246,20 @@ def test_an_export_takes_its_ranges_from_the_catalogue(frame):
 def test_unmerged_calls_meet_the_catalogue_in_the_shuffle_that_cleans_them(calls, sites):
     rated = mark_eligible(measure(calls, ImputeOptions(collapse=False)), sites)
     assert n_shuffles(rated, "percent_methylated") == 1
+
+
+@pytest.fixture
+def large_calls(calls, monkeypatch):
+    """Calls of at least a hundred times the size that suits one task."""
+    monkeypatch.setattr(sizing, "MAX_TASK_BYTES", sizing._input_bytes(calls) // 100)
+    return calls
+
+
+def assert_settled_in_small_tasks(table) -> None:
+    (shuffle,) = (node for node in executed_nodes(table) if node.name == "Exchange")
+    assert "Aggregate" not in shuffle.text
+    assert int(re.search(r"partitioning\(.*, (\d+)\)", shuffle.text)[1]) >= 100
+
+
+def test_cleaning_takes_more_tasks_and_not_larger_ones(large_calls):
+    assert_settled_in_small_tasks(best_calls(large_calls))
