@@ -21,6 +21,7 @@ from methylmend.operators.alignment import mark_eligible
 from methylmend.operators.calls import best_calls
 from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.operators.revisions import blacklist_changes, mark_blacklist_changes
+from methylmend.operators.strands import split_strands
 from methylmend.plans.cohort import measure
 from methylmend.plans.updates import CallStore
 from methylmend.runtime import sizing
@@ -263,3 +264,7 @@ def assert_settled_in_small_tasks(table) -> None:
 
 def test_cleaning_takes_more_tasks_and_not_larger_ones(large_calls):
     assert_settled_in_small_tasks(best_calls(large_calls))
+
+
+def test_strands_are_split_in_the_small_tasks_that_clean_them(large_calls):
+    assert_settled_in_small_tasks(split_strands(best_calls(large_calls)))
