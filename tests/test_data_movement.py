@@ -268,3 +268,7 @@ def test_cleaning_takes_more_tasks_and_not_larger_ones(large_calls):
 
 def test_strands_are_split_in_the_small_tasks_that_clean_them(large_calls):
     assert_settled_in_small_tasks(split_strands(best_calls(large_calls)))
+
+
+def test_calls_to_store_are_cleaned_in_small_ranges(large_calls):
+    assert_settled_in_small_tasks(best_calls(large_calls, in_ranges=True))
