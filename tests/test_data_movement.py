@@ -21,7 +21,7 @@ from methylmend.operators.alignment import mark_eligible
 from methylmend.operators.calls import best_calls
 from methylmend.operators.neighbours import with_other_neighbours
 from methylmend.operators.revisions import blacklist_changes, mark_blacklist_changes
-from methylmend.operators.strands import split_strands
+from methylmend.operators.strands import keep_strands, split_strands
 from methylmend.plans.cohort import measure
 from methylmend.plans.updates import CallStore
 from methylmend.runtime import sizing
@@ -272,3 +272,7 @@ def test_strands_are_split_in_the_small_tasks_that_clean_them(large_calls):
 
 def test_calls_to_store_are_cleaned_in_small_ranges(large_calls):
     assert_settled_in_small_tasks(best_calls(large_calls, in_ranges=True))
+
+
+def test_unmerged_strands_stay_in_the_small_tasks_that_clean_them(large_calls):
+    assert_settled_in_small_tasks(keep_strands(best_calls(large_calls)))
