@@ -276,3 +276,8 @@ def test_calls_to_store_are_cleaned_in_small_ranges(large_calls):
 
 def test_unmerged_strands_stay_in_the_small_tasks_that_clean_them(large_calls):
     assert_settled_in_small_tasks(keep_strands(best_calls(large_calls)))
+
+
+def test_rows_to_score_are_not_stored_first(gaps, models):
+    assert scoring.predict(gaps, models).inputFiles() == []
+    assert scoring.predict(gaps, models.limit(0)).collect() == []
