@@ -281,3 +281,9 @@ def test_unmerged_strands_stay_in_the_small_tasks_that_clean_them(large_calls):
 def test_rows_to_score_are_not_stored_first(gaps, models):
     assert scoring.predict(gaps, models).inputFiles() == []
     assert scoring.predict(gaps, models.limit(0)).collect() == []
+
+
+def test_one_pass_gives_the_aligned_sites_and_the_rows_to_score(cohort):
+    both, aligned, gaps = cohort.aligned_for_scoring, cohort.aligned, cohort.scoring_rows
+    assert_same_rows(both.select(*aligned.columns), aligned)
+    assert_same_rows(both.where("scored").select(*gaps.columns), gaps)
