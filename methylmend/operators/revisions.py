@@ -13,6 +13,7 @@ from methylmend.functions.strands import site_start
 from methylmend.operators.alignment import placed
 from methylmend.operators.joins import join_sites
 from methylmend.operators.neighbours import site_grid
+from methylmend.runtime.sizing import hash_if_bounded
 
 
 def _precedence() -> Column:
@@ -60,7 +61,7 @@ def revise_pairs(pairs: DataFrame, revisions: DataFrame) -> DataFrame:
         F.when(F.isnull(f"_{name}"), F.col(name)).otherwise(F.col(f"_{name}.reading")).alias(name)
         for name in strands
     ]
-    revised = join_sites(pairs, deciding, "full").select(*SAMPLE_SITE, *readings)
+    revised = join_sites(pairs, hash_if_bounded(deciding), "full").select(*SAMPLE_SITE, *readings)
     return revised.where("plus IS NOT NULL OR minus IS NOT NULL")
 
 
