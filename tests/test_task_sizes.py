@@ -101,3 +101,9 @@ def test_results_are_compared_in_smaller_tasks_than_a_search_takes(study, monkey
     assert old.rdd.getNumPartitions() == new.rdd.getNumPartitions() == 4
     both = old.join(new, [*SAMPLE_SITE, sizing.PART])
     assert rows(both, "start_pos", "methylation") == [(100, 20), (120, 40), (140, 80)]
+
+
+def test_strands_are_combined_from_small_splits(study):
+    merged = study.cohort().measurements
+    assert largest_split(merged, "coverage") <= SPLIT_BYTES
+    assert rows(merged, "start_pos", "methylation") == [(at, value) for at, _, value in LEVELS]
