@@ -107,3 +107,9 @@ def test_strands_are_combined_from_small_splits(study):
     merged = study.cohort().measurements
     assert largest_split(merged, "coverage") <= SPLIT_BYTES
     assert rows(merged, "start_pos", "methylation") == [(at, value) for at, _, value in LEVELS]
+
+
+def test_training_rows_come_from_small_splits_of_the_measurements(study):
+    training = study.cohort().training_rows
+    assert largest_split(training, "methylation") <= SPLIT_BYTES
+    assert rows(training) == [("s", "1", 120, 40, 20, 20, 20, 80)]
