@@ -7,6 +7,7 @@ import pytest
 from methylmend import ImputeOptions
 from methylmend.columns import SAMPLE_SITE
 from methylmend.plans.updates import CallStore
+from methylmend.queries import preparation
 from methylmend.queries.study import Study
 from methylmend.runtime import sizing, splits
 from methylmend.sources import schemas
@@ -113,3 +114,9 @@ def test_training_rows_come_from_small_splits_of_the_measurements(study):
     training = study.cohort().training_rows
     assert largest_split(training, "methylation") <= SPLIT_BYTES
     assert rows(training) == [("s", "1", 120, 40, 20, 20, 20, 80)]
+
+
+def test_calls_are_cleaned_from_small_splits(spark, study):
+    cleaned = preparation.clean_calls(spark, study.data_dir)
+    assert largest_split(cleaned, "coverage") <= SPLIT_BYTES
+    assert rows(cleaned) == CALLS
