@@ -7,7 +7,7 @@ import pytest
 from methylmend import ImputeOptions
 from methylmend.columns import SAMPLE_SITE
 from methylmend.plans.updates import CallStore
-from methylmend.queries import preparation
+from methylmend.queries import preparation, stages
 from methylmend.queries.study import Study
 from methylmend.runtime import sizing, splits
 from methylmend.sources import schemas
@@ -120,3 +120,10 @@ def test_calls_are_cleaned_from_small_splits(spark, study):
     cleaned = preparation.clean_calls(spark, study.data_dir)
     assert largest_split(cleaned, "coverage") <= SPLIT_BYTES
     assert rows(cleaned) == CALLS
+
+
+def test_strands_are_split_from_small_splits(spark, study):
+    split = stages.split_strands(spark, study.data_dir)
+    assert largest_split(split, "coverage") <= SPLIT_BYTES
+    expected = [(at, *reads) for at, n, _ in LEVELS for reads in [(None, n), (n, None)]]
+    assert rows(split, "start_pos", "plus_coverage", "minus_coverage") == expected
