@@ -43,7 +43,8 @@ def apply_revisions(calls: DataFrame, revisions: DataFrame) -> DataFrame:
     """Replace, add and withdraw calls. ``revision_id`` is null for an untouched call."""
     deciding = deciding_revisions(revisions)
     revised = deciding.where(~F.col("withdrawn")).select(*CALL_COLUMNS, "revision_id")
-    untouched = join_sites(calls, deciding.select(*CALL_KEY), "left_anti", CALL_KEY)
+    touched = hash_if_bounded(deciding.select(*CALL_KEY))
+    untouched = join_sites(calls, touched, "left_anti", CALL_KEY)
     return revised.unionByName(untouched, allowMissingColumns=True)
 
 

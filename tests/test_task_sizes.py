@@ -127,3 +127,10 @@ def test_strands_are_split_from_small_splits(spark, study):
     assert largest_split(split, "coverage") <= SPLIT_BYTES
     expected = [(at, *reads) for at, n, _ in LEVELS for reads in [(None, n), (n, None)]]
     assert rows(split, "start_pos", "plus_coverage", "minus_coverage") == expected
+
+
+def test_calls_meet_their_revisions_without_a_sort(store):
+    current = store.read()
+    assert joins_of(current) == ["ShuffledHashJoin"]
+    plus = current.where("strand = '+'")
+    assert rows(plus, "start_pos", "revision_id") == [(100, 1), (120, None), (9000, None)]
