@@ -134,3 +134,9 @@ def test_calls_meet_their_revisions_without_a_sort(store):
     assert joins_of(current) == ["ShuffledHashJoin"]
     plus = current.where("strand = '+'")
     assert rows(plus, "start_pos", "revision_id") == [(100, 1), (120, None), (9000, None)]
+
+
+def test_unmerged_strands_come_from_small_splits(spark, study):
+    kept = stages.keep_strands(spark, study.data_dir)
+    assert largest_split(kept, "coverage") <= SPLIT_BYTES
+    assert rows(kept, "start_pos", "strand", "methylation") == [call[2::2] for call in CALLS]
