@@ -140,3 +140,9 @@ def test_unmerged_strands_come_from_small_splits(spark, study):
     kept = stages.keep_strands(spark, study.data_dir)
     assert largest_split(kept, "coverage") <= SPLIT_BYTES
     assert rows(kept, "start_pos", "strand", "methylation") == [call[2::2] for call in CALLS]
+
+
+def test_rows_to_score_come_from_small_splits_of_the_measurements(study):
+    gaps = study.cohort().scoring_rows
+    assert largest_split(gaps, "methylation") <= SPLIT_BYTES
+    assert rows(gaps, "start_pos", "b_meth", "f_meth") == [(110, 20, 40), (130, 40, 80)]
