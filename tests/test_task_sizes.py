@@ -146,3 +146,9 @@ def test_rows_to_score_come_from_small_splits_of_the_measurements(study):
     gaps = study.cohort().scoring_rows
     assert largest_split(gaps, "methylation") <= SPLIT_BYTES
     assert rows(gaps, "start_pos", "b_meth", "f_meth") == [(110, 20, 40), (130, 40, 80)]
+
+
+def test_clamped_values_come_from_small_splits_of_the_measurements(spark, study):
+    clamped = stages.clip_percent(spark, study.data_dir)
+    assert largest_split(clamped, "methylation") <= SPLIT_BYTES
+    assert rows(clamped, "start_pos", "methylation") == [*zip(STARTS, [20, None, 40, None, 80])]
